@@ -20,4 +20,4 @@ def cluster_topics(searches: DataFrame, n_topics: int = 20) -> DataFrame:
         F.count("*").alias("topic_size"),
         F.min_by("query_text", F.struct("distance", "search_id")).alias("typical_query"),
     )
-    return members.select("search_id", "topic_id").join(F.broadcast(topics), "topic_id")
+    return members.join(F.broadcast(topics), "topic_id").select("search_id", *topics.columns)

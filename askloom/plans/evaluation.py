@@ -7,7 +7,7 @@ from askloom.models import OFFLINE_MODELS, Models
 from askloom.operators import examples
 from askloom.operators.evaluation import evaluate_program, summarize_run
 from askloom.operators.requests import last_message
-from askloom.plans.indexing import searchable_entries
+from askloom.plans.inputs import searchable_entries
 from askloom.program import PLAIN_PROGRAM, Program
 from askloom.session import materialize
 from askloom.sources import catalog

@@ -18,7 +18,7 @@ from askloom.operators.answering import limit_context, respond, with_own_program
 from askloom.operators.candidates import candidate_grid
 from askloom.operators.chunks import CHUNK_KEY, keyed_chunks
 from askloom.operators.evaluation import example_cases, judge_correctness
-from askloom.operators.examples import curated_examples, in_split
+from askloom.operators.examples import in_split
 from askloom.operators.index import IndexNotReady, embed_text
 from askloom.operators.optimization import guided_search
 from askloom.operators.requests import distinct_requests, logged_question
@@ -26,7 +26,8 @@ from askloom.operators.retrieval import retrieve_context
 from askloom.operators.runs import with_expected_response
 from askloom.operators.skew import join_hot_keys
 from askloom.plans.evaluation import synthesize_eval_set
-from askloom.plans.optimization import load_programs, record_search
+from askloom.plans.inputs import load_curated, load_programs
+from askloom.plans.optimization import record_search
 from askloom.program import PLAIN_PROGRAM, programs_literal
 from askloom.session import materialize, materialize_measured
 from askloom.sources.catalog import overwrite_table
@@ -138,7 +139,7 @@ def optimize_with_hosted_models(
     """Search instructions and demos in a few trials, each guided by the scores so far, and save the best."""
     workspace, models = open_workspace(spark, workspace), models or hosted_models(spark)
     index = _searchable_entries(spark, data_dir, workspace, models)
-    cases = materialize(example_cases(curated_examples(read_table(spark, data_dir, "qa_pairs")), index, models.embedder))
+    cases = materialize(example_cases(load_curated(spark, data_dir), index, models.embedder))
     programs = candidate_grid(PLAIN_PROGRAM, in_split(cases, "train"), models)
     scores = guided_search(programs, in_split(cases, "val"), models, n_trials)
     return (

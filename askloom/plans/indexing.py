@@ -10,21 +10,13 @@ from askloom.operators.changes import latest_changes
 from askloom.operators.chunks import CHUNK_COLUMNS, CHUNK_KEY, chunks_without_keys, keyed_chunks
 from askloom.operators.neighbors import as_entries
 from askloom.operators.requests import last_message
+from askloom.plans.inputs import CURRENT_MODEL, CURRENT_SPACE
 from askloom.session import materialize
 from askloom.sources.catalog import overwrite_table
 from askloom.sources.folders import write_version
 from askloom.sources.tables import read_table
 from askloom.workspace import Workspace, open_workspace
 
-# The hosted embedding model in use, and its vector space.
-CURRENT_MODEL = "embed-v2"
-CURRENT_SPACE = f"{CURRENT_MODEL}/64"
-
-
-def searchable_entries(spark: SparkSession, data_dir: str, models: Models) -> DataFrame:
-    """The index entries under the given embedder, since questions can only be compared with its vectors."""
-    return index.embed_chunks(read_table(spark, data_dir, "index_entries", spread=True), models.embedder)
-
 
 def store_index(chunks: DataFrame, workspace: Workspace, models: Models) -> DataFrame:
     """Index a chunk table, quarantine the rows with unsound keys, and confirm that the stored index is ready."""

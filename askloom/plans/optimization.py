@@ -11,11 +11,11 @@ from askloom.operators import candidates, examples, optimization
 from askloom.operators.evaluation import eval_cases, example_cases, release_gate, side_by_side
 from askloom.operators.examples import in_split
 from askloom.operators.feedback import weekly_trainsets
-from askloom.plans.indexing import searchable_entries
+from askloom.plans.inputs import load_curated, load_programs, searchable_entries
 from askloom.program import DEFAULT_K, PLAIN_PROGRAM, Program, iterate_programs, program_table
-from askloom.session import materialize, materialize_measured
+from askloom.session import materialize
 from askloom.sources.folders import write_version
-from askloom.sources.program_files import newest_program, program_state, readable_programs, state_json
+from askloom.sources.program_files import newest_program, program_state, state_json
 from askloom.sources.qa_sheets import read_qa_csv
 from askloom.sources.tables import read_table
 from askloom.sources.uploads import land_sheets
@@ -31,15 +31,6 @@ WEEKLY_SCHEMA = """
     incumbent_correct bigint, challenger_correct bigint, n_wins bigint, n_losses bigint, promoted boolean"""
 
 
-def _curated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return examples.curated_examples(read_table(spark, data_dir, "qa_pairs"))
-
-
-def load_programs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    """The readable programs, and the most hits that any of them asks for."""
-    return materialize_measured(readable_programs(read_table(spark, data_dir, "saved_programs")), F.max("program.k"))
-
-
 def save_program(spark: SparkSession, program: Program, path: str) -> None:
     """Save a program as a JSON file and confirm that it loads back unchanged."""
     reloaded = list(iterate_programs(program_state(spark, path, program_table(spark, [program]))))
@@ -63,13 +54,13 @@ def load_curated_examples(spark: SparkSession, data_dir: str, workspace: Workspa
 
 def split_train_val(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the curated pairs 70/30 by key, so a pair keeps its side on any cluster and as the sheet grows."""
-    curated = _curated(spark, data_dir)
+    curated = load_curated(spark, data_dir)
     return curated.select(F.col("example_id").alias("qa_id"), "inputs.question", "labels.response", "split")
 
 
 def sample_labeled_demos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three sets of four labelled training pairs to show as worked examples."""
-    demos = candidates.sample_labeled_demos(in_split(_curated(spark, data_dir), "train"))
+    demos = candidates.sample_labeled_demos(in_split(load_curated(spark, data_dir), "train"))
     return demos.select("set_no", "demo_no", F.col("example_id").alias("qa_id"), "question", "response")
 
 
@@ -77,7 +68,7 @@ def bootstrap_demos(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, models: Models = OFFLINE_MODELS
 ) -> DataFrame:
     """Three sets of the plain program's own correct answers to training questions, stored with their context."""
-    train = in_split(_curated(spark, data_dir), "train")
+    train = in_split(load_curated(spark, data_dir), "train")
     cases = example_cases(train, searchable_entries(spark, data_dir, models), models.embedder)
     demos = candidates.bootstrap_demos(cases, PLAIN_PROGRAM, models).withColumnRenamed("example_id", "qa_id")
     return write_version(demos, open_workspace(spark, workspace).path("demos")).select(
@@ -87,7 +78,7 @@ def bootstrap_demos(
 
 def propose_instructions(spark: SparkSession, data_dir: str, models: Models = OFFLINE_MODELS) -> DataFrame:
     """Three candidate instructions, each grounded in themes of the training answers."""
-    train = in_split(_curated(spark, data_dir), "train")
+    train = in_split(load_curated(spark, data_dir), "train")
     return candidates.propose_instructions(train, PLAIN_PROGRAM, models.instruction_writer).select(
         "candidate_no", F.array_join("terms", " ").alias("terms"), "instructions", "n_supporting"
     )
@@ -115,7 +106,7 @@ def optimize_program(
     run_name: str = "grid_search",
 ) -> DataFrame:
     """Try three instructions with three demo sets on the validation pairs, and save the best program."""
-    cases = example_cases(_curated(spark, data_dir), searchable_entries(spark, data_dir, models), models.embedder)
+    cases = example_cases(load_curated(spark, data_dir), searchable_entries(spark, data_dir, models), models.embedder)
     programs, scores = optimization.optimize_program(PLAIN_PROGRAM, materialize(cases), models)
     recorded = record_search(programs, scores, open_workspace(spark, workspace), run_name)
     return recorded.select("candidate_id", "state_json", "n_val", "n_correct", "chosen")
@@ -124,7 +115,7 @@ def optimize_program(
 def score_candidates(spark: SparkSession, data_dir: str, models: Models = OFFLINE_MODELS) -> DataFrame:
     """Score every readable saved program on all curated pairs."""
     programs, k = load_programs(spark, data_dir)
-    cases = example_cases(_curated(spark, data_dir), searchable_entries(spark, data_dir, models), models.embedder, k)
+    cases = example_cases(load_curated(spark, data_dir), searchable_entries(spark, data_dir, models), models.embedder, k)
     return optimization.score_candidates(iterate_programs(programs), materialize(cases), models)
 
 
@@ -133,7 +124,7 @@ def race_candidates(
 ) -> DataFrame:
     """Find a near-best saved program with fewer model calls by dropping weak ones early. Stores all standings."""
     programs, k = load_programs(spark, data_dir)
-    cases = example_cases(_curated(spark, data_dir), searchable_entries(spark, data_dir, models), models.embedder, k)
+    cases = example_cases(load_curated(spark, data_dir), searchable_entries(spark, data_dir, models), models.embedder, k)
     history = write_version(
         optimization.race_programs(programs, materialize(cases), models), open_workspace(spark, workspace).path("races")
     )
@@ -155,7 +146,7 @@ def promote_best_program(
         save_program(spark, PLAIN_PROGRAM, workspace.path(SERVING_PROGRAM))
         return spark.createDataFrame([], PROMOTION_SCHEMA)
     index = materialize(searchable_entries(spark, data_dir, models))
-    curated = materialize(example_cases(_curated(spark, data_dir), index, models.embedder, k))
+    curated = materialize(example_cases(load_curated(spark, data_dir), index, models.embedder, k))
     best_id = optimization.best_program_id(optimization.score_candidates(iterate_programs(programs), curated, models))
     best = Program.from_row(programs.where(F.col("program_id") == best_id).first().program)
     held_out = eval_cases(read_table(spark, data_dir, "eval_set"), index, models.embedder, max(best.k, DEFAULT_K))

@@ -12,7 +12,7 @@ from askloom.operators.chunks import CHUNK_KEY, chunk_documents
 from askloom.operators.index import embed_text
 from askloom.operators.neighbors import as_entries
 from askloom.operators.topics import cluster_topics
-from askloom.plans.indexing import CURRENT_SPACE, searchable_entries
+from askloom.plans.inputs import CURRENT_SPACE, searchable_entries
 from askloom.program import DEFAULT_K
 from askloom.session import materialize
 from askloom.sources.tables import read_table

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from askloom.models import OFFLINE_MODELS, Models
 from askloom.operators.chunks import CHUNK_COLUMNS
-from askloom.plans.indexing import searchable_entries
+from askloom.plans.inputs import searchable_entries
 from askloom.program import PLAIN_PROGRAM, Program
 from askloom.session import materialize
 from askloom.sources.tables import read_table, stream_table

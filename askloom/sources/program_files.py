@@ -94,8 +94,9 @@ def program_state(spark: SparkSession, path: str, programs: DataFrame | None = N
     folder = latest_version_folder(spark, path)
     if folder is None:
         raise FileNotFoundError(f"No programs are saved under {path}")
-    files = spark.read.schema("state_json string, program_id bigint").text(folder, wholetext=True)
-    return parse_programs(files)
+    program_id = F.regexp_extract("_metadata.file_path", r"/program_id=(-?\d+)/[^/]+$", 1).cast("bigint")
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    return parse_programs(files.select(program_id.alias("program_id"), F.col("value").alias("state_json")))
 
 
 def read_program_file(spark: SparkSession, path: str, program_id: int = 0) -> Program:

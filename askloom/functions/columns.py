@@ -47,7 +47,7 @@ def comma_joined(ids: ColumnOrName) -> Column:
     return F.concat_ws(",", as_column(ids).cast("array<string>"))
 
 
-def collect_in_order(position: ColumnOrName, item: Column) -> Column:
-    """Aggregate a small group's items into a list ordered by ``position``."""
+def collect_in_order(position: ColumnOrName, item: Column, where: Column | None = None) -> Column:
+    """Aggregate a small group's items, or those ``where`` a condition holds, into a list ordered by ``position``."""
     entry = F.struct(as_column(position).alias("position"), item.alias("item"))
-    return F.sort_array(F.collect_list(entry))["item"]
+    return F.sort_array(F.collect_list(entry if where is None else F.when(where, entry)))["item"]

@@ -1,5 +1,8 @@
 """Vector arithmetic in double precision."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,10 +11,15 @@ from askloom.functions.columns import ColumnOrName, is_true
 SCORE_DECIMALS = 6
 
 
-def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """The dot product of two vectors; null if their lengths differ."""
-    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+def dot_constant(vector: ColumnOrName, numbers: Sequence[float]) -> Column:
+    """The dot product with a constant vector, visiting only the slots in which that is not zero."""
+    slots = [slot for slot, number in enumerate(numbers) if number]
+    terms = F.zip_with(
+        F.lit(slots).cast("array<int>"),
+        F.lit([numbers[slot] for slot in slots]).cast("array<double>"),
+        lambda slot, number: F.get(vector, slot) * number,
+    )
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
 
 def squared_norm(vector: ColumnOrName) -> Column:
@@ -21,7 +29,10 @@ def squared_norm(vector: ColumnOrName) -> Column:
 
 def is_usable(vector: ColumnOrName) -> Column:
     """Whether a vector has a direction: present, not all zero, and only finite numbers."""
-    return is_true(squared_norm(vector).between(5e-324, 1.7976931348623157e308))
+    low, high = F.array_min(vector), F.array_max(vector)
+    # Spark ranks NaN above infinity, and a search for an absent value is null if the list has a null.
+    is_finite = (high < math.inf) & ~F.array_contains(vector, F.lit(-math.inf).cast("float"))
+    return is_true(is_finite & ((low != 0) | (high != 0)))
 
 
 def vector_space(model_id: ColumnOrName, vector: ColumnOrName) -> Column:

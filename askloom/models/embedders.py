@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askloom.functions.text import tokens
+from askloom.functions.vectors import squared_norm
 from askloom.models.batch import ModelRole
 
 
@@ -21,7 +22,7 @@ class Embedder(Protocol):
     number_type: str
 
     def embed(self, rows: DataFrame, text_col: str) -> DataFrame:
-        """Add ``embedding``, and ``embedding_error`` where the model failed."""
+        """Add ``embedding``, its sum of squares ``norm2``, and ``embedding_error`` where the model failed."""
 
 
 def hash_tokens(token_lists: pa.Array, slots: int) -> np.ndarray:
@@ -52,17 +53,19 @@ class HashEmbedder:
         return f"token-hash-{self.slots}"
 
     def embed(self, rows: DataFrame, text_col: str) -> DataFrame:
-        """Add ``embedding``. Spark finds the tokens; NumPy fills the slots, several times faster."""
+        """Add ``embedding`` and ``norm2``. Spark finds the tokens; NumPy fills the slots, several times faster."""
         slots = self.slots
 
-        @F.arrow_udf("array<float>")
+        @F.arrow_udf("embedding array<float>, norm2 double")
         def hash_embedding(token_lists: pa.Array) -> pa.Array:
-            offsets = np.arange(len(token_lists) + 1, dtype=np.int32) * slots
-            return pa.ListArray.from_arrays(offsets, hash_tokens(token_lists, slots).ravel())
+            matrix = hash_tokens(token_lists, slots)
+            vectors = pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * slots, matrix.ravel())
+            norm2 = np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64)
+            return pa.StructArray.from_arrays([vectors, norm2], ["embedding", "norm2"])
 
-        return rows.withColumns(
-            {"embedding": hash_embedding(tokens(text_col)), "embedding_error": F.lit(None).cast("string")}
-        )
+        hashed = rows.withColumn("_hashed", hash_embedding(tokens(text_col)))
+        added = {name: F.col("_hashed")[name] for name in ("embedding", "norm2")}
+        return hashed.withColumns({**added, "embedding_error": F.lit(None).cast("string")}).drop("_hashed")
 
 
 class ModelEmbedder(ModelRole):
@@ -72,4 +75,5 @@ class ModelEmbedder(ModelRole):
 
     def embed(self, rows: DataFrame, text_col: str) -> DataFrame:
         """Add ``embedding``, which is null for null text and where ``embedding_error`` says why."""
-        return self.model.call(rows, F.col(text_col), "array<float>", "embedding", "embedding_error")
+        embedded = self.model.call(rows, F.col(text_col), "array<float>", "embedding", "embedding_error")
+        return embedded.withColumn("norm2", squared_norm("embedding"))

@@ -1,6 +1,7 @@
 """Models that complete prompts."""
 
 from abc import ABC, abstractmethod
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,46 +50,53 @@ class ExtractiveModel(LanguageModel):
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         """Split every hit into sentences and compare those with the question."""
+        return rows.withColumn("_sentences", _compared_sentences())
 
-        def compare(asked: Column) -> Column:
-            def describe(held: Column) -> Column:
-                return F.struct(held.alias("tokens"), shared_count(held, asked).alias("n_asked"))
+    def complete(self, prompts: DataFrame) -> DataFrame:
+        """Quote the best passage behind the program's response prefix."""
+        return prompts.withColumn("_best", _best_sentence()).withColumns(_quotation()).drop("_sentences", "_best")
 
-            return F.transform(
-                F.col("context")["page_content"],
-                lambda text: F.transform(F.transform(sentences(text), token_runs), describe),
-            )
 
-        return rows.withColumn("_sentences", let(tokens("question"), compare))
+# The expressions below are the same for every table, and building them takes many calls into the JVM.
+@cache
+def _compared_sentences() -> Column:
+    def compare(asked: Column) -> Column:
+        def describe(held: Column) -> Column:
+            return F.struct(held.alias("tokens"), shared_count(held, asked).alias("n_asked"))
 
-    def complete(self, prompts: DataFrame) -> DataFrame:
-        """Quote the best passage behind the program's response prefix."""
-        program, best = F.col("program"), F.col("_best")
-        cited = F.get(F.col("context")["page_content"], best["hit"])
-        passage = F.slice(sentences(cited), best["sentence"] + 1, _usual_length(program["demos"]))
-        return (
-            prompts.withColumn("_best", computed_once(let(tokens(program["instructions"]), _best_sentence)))
-            .withColumns(
-                {
-                    "completion": F.concat(field_prefix(program, "response"), F.lit(" "), F.array_join(passage, " ")),
-                    "error": F.when(best.isNull(), "no_context"),
-                    "cited_hit": best["hit"],
-                }
-            )
-            .drop("_sentences", "_best")
+        return F.transform(
+            "context.page_content", lambda text: F.transform(F.transform(sentences(text), token_runs), describe)
         )
 
+    return let(tokens("question"), compare)
+
+
+@cache
+def _best_sentence() -> Column:
+    def best_under(instructed: Column) -> Column:
+        def best_of_hit(described: Column, hit: Column) -> Column:
+            def rate(sentence: Column, position: Column) -> Column:
+                n_instructed = F.when(F.size(instructed) > 0, shared_count(sentence["tokens"], instructed))
+                merit = 2 * sentence["n_asked"] + n_instructed.otherwise(0)
+                return F.struct((-merit).alias("order"), hit.alias("hit"), position.alias("sentence"))
+
+            return F.array_min(F.transform(described, rate))
+
+        return F.array_min(F.transform(F.slice("_sentences", 1, F.array_size("context")), best_of_hit))
 
-def _best_sentence(instructed: Column) -> Column:
-    def best_of_hit(described: Column, hit: Column) -> Column:
-        def rate(sentence: Column, position: Column) -> Column:
-            merit = 2 * sentence["n_asked"] + shared_count(sentence["tokens"], instructed)
-            return F.struct((-merit).alias("order"), hit.alias("hit"), position.alias("sentence"))
+    return computed_once(let(tokens("program.instructions"), best_under))
 
-        return F.array_min(F.transform(described, rate))
 
-    in_context = F.slice("_sentences", 1, F.array_size("context"))
-    return F.array_min(F.transform(in_context, best_of_hit))
+@cache
+def _quotation() -> dict[str, Column]:
+    program, best = F.col("program"), F.col("_best")
+    cited = F.get("context.page_content", best["hit"])
+    passage = F.slice(sentences(cited), best["sentence"] + 1, _usual_length(program["demos"]))
+    return {
+        "completion": F.concat(field_prefix(program, "response"), F.lit(" "), F.array_join(passage, " ")),
+        "error": F.when(best.isNull(), "no_context"),
+        "cited_hit": best["hit"],
+    }
 
 
 def _usual_length(demos: Column) -> Column:

@@ -1,6 +1,7 @@
 """The question-answering program over a table: retrieve, format, call the model, parse."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,12 +36,8 @@ def with_own_program(requests: DataFrame, programs: DataFrame, how: str = "inner
     return join_hot_keys(requests, programs.select("program_id", "program"), "program_id", how, spread_by="request_id")
 
 
-def render_prompt(rows: DataFrame) -> DataFrame:
-    """Add ``prompt``, the chat messages for a row's ``program``, ``context`` and ``question``.
-
-    The instructions are the system message, each demo is an exchange, and the request comes last.
-    Without a question there is no prompt.
-    """
+@cache
+def _prompt() -> Column:
     program = F.col("program")
 
     def ask(context: Column, question: Column) -> Column:
@@ -56,22 +53,31 @@ def render_prompt(rows: DataFrame) -> DataFrame:
         F.flatten(F.transform(program["demos"], exchange)),
         F.array(ask(context_text(F.col("context")), F.col("question"))),
     )
-    return rows.withColumn("prompt", F.when(F.col("question").isNotNull(), messages))
+    return F.when(F.col("question").isNotNull(), messages)
+
+
+def render_prompt(rows: DataFrame) -> DataFrame:
+    """Add ``prompt``, the chat messages for a row's ``program``, ``context`` and ``question``.
+
+    The instructions are the system message, each demo is an exchange, and the request comes last.
+    Without a question there is no prompt.
+    """
+    return rows.withColumn("prompt", _prompt())
 
 
 def generate(rows: DataFrame, model: LanguageModel, programs: Sequence[Program] | None = None) -> DataFrame:
     """Prompt the model for every row and add ``prompt`` and either ``completion`` or ``error``.
 
-    Each row is run under each of ``programs``, or else under its own ``program`` column.
+    Each row is run under each of ``programs``, or else under its own ``program`` column. The model is
+    not called for a row without a question or with a ``retrieval_error``.
     """
+    obstacle = F.when(F.col("question").isNull(), "no_question")
+    if "retrieval_error" in rows.columns:
+        obstacle = obstacle.otherwise(F.col("retrieval_error"))
     prepared = model.prepare(rows)
     prompts = render_prompt(prepared if programs is None else with_programs(prepared, programs))
-    asked = F.col("question").isNotNull()
-    return model.complete(prompts).withColumns(
-        {
-            "completion": F.when(asked, F.col("completion")),
-            "error": F.when(asked, F.col("error")).otherwise("no_question"),
-        }
+    return model.complete(prompts.withColumn("prompt", F.when(obstacle.isNull(), F.col("prompt")))).withColumns(
+        {"completion": F.when(obstacle.isNull(), F.col("completion")), "error": F.coalesce(obstacle, "error")}
     )
 
 

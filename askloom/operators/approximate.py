@@ -18,7 +18,7 @@ from askloom.functions.hashing import DEFAULT_SEED, lot
 from askloom.functions.vectors import is_usable
 from askloom.operators.cells import UNTRAINED_CELL, Cells, assign_cells, remoteness, train_cells
 from askloom.operators.matrices import VectorBlock, vector_blocks
-from askloom.operators.neighbors import nearest_neighbors, nearest_within_cells
+from askloom.operators.neighbors import QUERY_COLUMNS, Queries, nearest_neighbors, nearest_within_cells
 from askloom.session import materialize
 
 TARGET_RECALL = 0.95
@@ -54,7 +54,7 @@ def _visits(block: VectorBlock, cells: Cells) -> Iterator[tuple[pa.Table, np.nda
         start += len(matrix)
 
 
-def search_cells(queries: DataFrame, index: CellIndex, n_probes: int) -> DataFrame:
+def search_cells(queries: Queries, index: CellIndex, n_probes: int) -> DataFrame:
     """Search each query's ``n_probes`` nearest cells, and further ones until they hold ``k`` entries."""
     trained = index.cells
 
@@ -72,9 +72,9 @@ def search_cells(queries: DataFrame, index: CellIndex, n_probes: int) -> DataFra
                 read = np.arange(order.shape[1]) < np.maximum(needed, n_probes)[:, None]
                 yield from with_cells(rows, order[read] + cells.first_id, read.sum(axis=1))
 
-    schema = StructType(list(queries.schema)).add("cell_ids", ArrayType(LongType()))
-    probes = materialize(queries.mapInArrow(choose, schema))
-    probes = probes.select(*queries.columns, F.explode("cell_ids").alias("cell_id"))
+    asked = queries.rows.select(*QUERY_COLUMNS)
+    schema = StructType(list(asked.schema)).add("cell_ids", ArrayType(LongType()))
+    probes = materialize(asked.mapInArrow(choose, schema)).select(*QUERY_COLUMNS, F.explode("cell_ids").alias("cell_id"))
     return nearest_within_cells(probes, index.entries, index.keys)
 
 
@@ -84,7 +84,7 @@ def _probe_counts(cells: dict[str, Cells]) -> np.ndarray:
     return np.unique(np.minimum(np.ceil(1.3 ** np.arange(64)), most)).astype(np.int64)
 
 
-def recall_curve(queries: DataFrame, index: CellIndex) -> DataFrame:
+def recall_curve(queries: Queries, index: CellIndex) -> DataFrame:
     """For each ``n_probes``, the ``recall`` against exact search and the ``share_read`` of the index.
 
     An exact hit is found precisely if its cell is read, so one exact search prices every setting.
@@ -116,7 +116,7 @@ def recall_curve(queries: DataFrame, index: CellIndex) -> DataFrame:
                 yield tally(found, len(query), read.sum(axis=0), len(rows) * cells.sizes.sum())
 
     return (
-        queries.join(hit_cells, "query_id")
+        queries.rows.join(hit_cells, "query_id")
         .mapInArrow(measure, "n_probes bigint, found bigint, wanted bigint, read bigint, held bigint")
         .groupBy("n_probes")
         .agg(
@@ -131,10 +131,7 @@ def cheapest_setting(curve: DataFrame, target_recall: float) -> int:
     return curve.where(F.col("recall") >= target_recall).agg(F.min("n_probes")).first()[0] or 1
 
 
-def approximate_neighbors(
-    queries: DataFrame, index: CellIndex, target_recall: float = TARGET_RECALL
-) -> DataFrame:
+def approximate_neighbors(queries: Queries, index: CellIndex, target_recall: float = TARGET_RECALL) -> DataFrame:
     """Answer all queries with the fewest probes that reach ``target_recall`` on a draw of them."""
-    queries = materialize(queries)
-    drawn = queries.orderBy(lot(DEFAULT_SEED, "query_id"), "query_id").limit(CALIBRATION_QUERIES)
+    drawn = Queries.of(queries.rows.orderBy(lot(DEFAULT_SEED, "query_id"), "query_id").limit(CALIBRATION_QUERIES))
     return search_cells(queries, index, cheapest_setting(recall_curve(drawn, index), target_recall))

@@ -5,7 +5,6 @@ Prompts have no bearing on retrieval, so cases are made once and serve any numbe
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from askloom.operators.answering import respond
 from askloom.operators.requests import last_message
 from askloom.operators.retrieval import retrieve_context
 from askloom.program import DEFAULT_K, Program
+from askloom.session import materialize
 
 
 def is_yes(verdict: str = "verdict") -> Column:
@@ -41,16 +41,27 @@ def judge_correctness(rows: DataFrame, judge: Judge) -> DataFrame:
     return judge.assess(rows).withColumn("correct", is_yes())
 
 
+def _from_examples(examples: DataFrame) -> DataFrame:
+    return examples.withColumns({"question": F.col("inputs.question"), "expected_response": F.col("labels.response")})
+
+
+def _from_eval_set(eval_set: DataFrame) -> DataFrame:
+    return last_message(eval_set).drop("messages").withColumnRenamed("eval_id", "example_id")
+
+
 def example_cases(examples: DataFrame, index: DataFrame, embedder: Embedder, k: int = DEFAULT_K) -> DataFrame:
     """Cases from examples. The label only ever reaches the judge."""
-    flat = examples.withColumns({"question": F.col("inputs.question"), "expected_response": F.col("labels.response")})
-    return retrieve_context(flat, "example_id", index, embedder, k)
+    return retrieve_context(_from_examples(examples), "example_id", index, embedder, k)
 
 
-def eval_cases(eval_set: DataFrame, index: DataFrame, embedder: Embedder, k: int = DEFAULT_K) -> DataFrame:
-    """Cases from evaluation records, which also keep their ``expected_doc_uris``."""
-    flat = last_message(eval_set).drop("messages").withColumnRenamed("eval_id", "example_id")
-    return retrieve_context(flat, "example_id", index, embedder, k)
+def tuning_and_eval_cases(
+    examples: DataFrame, eval_set: DataFrame, index: DataFrame, embedder: Embedder, k: int
+) -> tuple[DataFrame, DataFrame]:
+    """Materialized cases from examples and from evaluation records, found in one pass over the index."""
+    held_out = _from_eval_set(eval_set).withColumn("held_out", F.lit(True))
+    both = _from_examples(examples).unionByName(held_out, allowMissingColumns=True)
+    cases = materialize(retrieve_context(both, "example_id", index, embedder, k))
+    return cases.where(F.col("held_out").isNull()), cases.where("held_out")
 
 
 def assess_programs(cases: DataFrame, programs: Sequence[Program], models: Models) -> DataFrame:
@@ -63,7 +74,7 @@ def evaluate_program(
     eval_set: DataFrame, program: Program, index: DataFrame, models: Models, run_id: int
 ) -> DataFrame:
     """Answer every evaluation question and assess both the response and the retrieval."""
-    cases = eval_cases(eval_set, index, models.embedder, program.k)
+    cases = retrieve_context(_from_eval_set(eval_set), "example_id", index, models.embedder, program.k)
     return assess_programs(cases, [program], models).select(
         F.lit(run_id).cast("bigint").alias("run_id"),
         F.col("example_id").alias("eval_id"),
@@ -89,16 +100,16 @@ def summarize_run(results: DataFrame) -> DataFrame:
     )
 
 
-def side_by_side(cases: DataFrame, incumbent: Program, challenger: Program, models: Models) -> DataFrame:
-    """One row per case with both programs' ``response`` and ``correct``, as ``incumbent`` and ``challenger``."""
-    roles = {"incumbent": incumbent, "challenger": challenger}
-    # Their own ids may be equal, so the two run under their positions.
-    programs = [replace(program, program_id=position) for position, program in enumerate(roles.values())]
+def judged_responses(cases: DataFrame, program: Program, models: Models) -> DataFrame:
+    """One program's ``response`` to each case and whether it is ``correct``, stored so it is asked only once."""
+    return materialize(assess_programs(cases, [program], models).select("example_id", "response", "correct"))
+
+
+def side_by_side(incumbent: DataFrame, challenger: DataFrame) -> DataFrame:
+    """Two programs' ``judged_responses`` to the same cases, as ``incumbent`` and ``challenger`` in one row."""
     outcome = F.struct("response", "correct")
-    return (
-        assess_programs(cases, programs, models)
-        .groupBy("example_id")
-        .agg(*[F.max(F.when(F.col("program_id") == n, outcome)).alias(role) for n, role in enumerate(roles)])
+    return incumbent.select("example_id", outcome.alias("incumbent")).join(
+        challenger.select("example_id", outcome.alias("challenger")), "example_id"
     )
 
 

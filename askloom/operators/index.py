@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from askloom.functions.columns import is_true
 from askloom.functions.hashing import digest
-from askloom.functions.vectors import squared_norm
 from askloom.models.embedders import Embedder
 from askloom.operators.chunks import CHUNK_COLUMNS, CHUNK_KEY, keyed_chunks
 from askloom.operators.skew import join_hot_keys
@@ -19,9 +18,7 @@ class IndexNotReady(RuntimeError):
 
 def embed_text(rows: DataFrame, text_col: str, embedder: Embedder) -> DataFrame:
     """Add ``embedding``, its sum of squares ``norm2``, ``model_id`` and any ``embedding_error``."""
-    return embedder.embed(rows, text_col).withColumns(
-        {"norm2": squared_norm("embedding"), "model_id": F.lit(embedder.model_id)}
-    )
+    return embedder.embed(rows, text_col).withColumn("model_id", F.lit(embedder.model_id))
 
 
 def embed_chunks(chunks: DataFrame, embedder: Embedder) -> DataFrame:

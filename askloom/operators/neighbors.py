@@ -7,46 +7,53 @@ and emits only each query's ``k`` best, and a window merges those.
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from askloom.functions.columns import ColumnOrName, as_column
 from askloom.functions.vectors import vector_space
 from askloom.operators.matrices import best_matches
 from askloom.session import materialize, materialize_measured, task_slots
 
-# Sizes are counted in vector numbers, of four bytes each.
-MAX_BROADCAST_NUMBERS = 8_000_000
-NUMBERS_PER_BLOCK = 8_000_000
+QUERY_COLUMNS = ("query_id", "space", "vector", "k")
+
+# Sizes are counted in vector numbers, of four bytes each, so both limits are 64 MB.
+MAX_BROADCAST_NUMBERS = 16_000_000
+NUMBERS_PER_BLOCK = 16_000_000
 NUMBERS_PER_ROW_OVERHEAD = 16
 ENTRIES_AT_ONCE = 8_192
+MAX_TILE_TASKS = 200_000
 
 
-def as_queries(rows: DataFrame, query_id: str, vector: str, k: ColumnOrName) -> DataFrame:
-    """Rows with a ``model_id`` in the layout of queries. Those that can have no hit are left out."""
-    return rows.select(
-        F.col(query_id).alias("query_id"),
-        vector_space("model_id", vector).alias("space"),
-        F.col(vector).cast("array<float>").alias("vector"),
-        as_column(k).cast("bigint").alias("k"),
-    ).where(F.col("k") > 0)
+def _total_numbers() -> Column:
+    return F.sum(F.coalesce(F.array_size("vector"), F.lit(0)) + NUMBERS_PER_ROW_OVERHEAD)
 
 
-def as_entries(index: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An index in the layout of entries."""
-    return index.select(
-        *keys,
-        vector_space("model_id", "embedding").alias("space"),
-        F.col("embedding").cast("array<float>").alias("vector"),
-    )
+@dataclass(frozen=True)
+class Queries:
+    """Materialized queries and their measured size, which decides how they meet the index."""
 
+    rows: DataFrame
+    n_numbers: int
 
-def _total_numbers() -> Column:
-    return F.sum(F.coalesce(F.array_size("vector"), F.lit(0)) + NUMBERS_PER_ROW_OVERHEAD)
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Queries":
+        """Store and measure rows that have the ``QUERY_COLUMNS``. Those that want no hit are left out."""
+        return cls(*materialize_measured(rows.where(F.col("k") > 0), _total_numbers()))
+
+
+def space_and_vector(vector: str) -> list[Column]:
+    """The ``space`` and ``vector`` of rows that have a ``model_id`` and the named vector."""
+    return [vector_space("model_id", vector).alias("space"), F.col(vector).cast("array<float>").alias("vector")]
+
+
+def as_entries(index: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An index in the layout of entries."""
+    return index.select(*keys, *space_and_vector("embedding"))
 
 
 def _match_schema(queries: DataFrame, entries: DataFrame, keys: Sequence[str]) -> StructType:
@@ -62,7 +69,7 @@ def _rank(matches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def nearest_neighbors(
-    queries: DataFrame,
+    queries: Queries,
     entries: DataFrame,
     keys: Sequence[str],
     max_broadcast: int = MAX_BROADCAST_NUMBERS,
@@ -71,43 +78,40 @@ def nearest_neighbors(
     """``query_id``, ``rank``, the keys and ``score`` of each query's ``k`` nearest entries.
 
     The score is the cosine rounded to six decimals, and ties go to the lower key. Vectors that are
-    null, zero or not finite match nothing. Queries measured to fit in ``max_broadcast`` are sent to
-    the index, which is then scanned in place. More queries meet the index in tiles.
+    null, zero or not finite match nothing. Queries that fit in ``max_broadcast`` are sent to the
+    index, which is then scanned in place. More queries meet the index in tiles.
     """
-    queries, size = materialize_measured(queries, _total_numbers())
-    if size > max_broadcast:
-        everything = F.lit(0)
-        return nearest_within_cells(
-            queries.withColumn("cell_id", everything),
-            materialize(entries).withColumn("cell_id", everything),
-            keys,
-            numbers_per_block,
-        )
-    shared = queries.sparkSession.sparkContext.broadcast(queries.toArrow())
+    asked = queries.rows.select(*QUERY_COLUMNS)
+    if queries.n_numbers > max_broadcast:
+        one_cell = F.lit(0)
+        held = materialize(entries).withColumn("cell_id", one_cell)
+        return nearest_within_cells(asked.withColumn("cell_id", one_cell), held, keys, numbers_per_block)
+    shared = asked.sparkSession.sparkContext.broadcast(asked.toArrow())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return best_matches(shared.value, batches, keys)
 
-    return _rank(entries.mapInArrow(scan, _match_schema(queries, entries, keys)), keys)
+    return _rank(entries.mapInArrow(scan, _match_schema(asked, entries, keys)), keys)
 
 
 def _tile_layout(queries: DataFrame, entries: DataFrame, numbers_per_block: int) -> tuple[DataFrame, int]:
-    """Into how many blocks each cell's queries and entries are cut, and the number of tiles in all.
+    """Into how many blocks each cell's queries and entries are cut, and how many tasks should share the tiles.
 
     Blocks are as large as memory allows, since that replicates least, unless cores would stand idle.
+    The window runs over one row per cell.
     """
     asked = queries.groupBy("cell_id").agg(_total_numbers().alias("asked"))
     held = entries.groupBy("cell_id").agg(_total_numbers().alias("held"))
-    work = F.sum(F.col("asked").cast("double") * F.col("held"))
-    sizes, total_work = materialize_measured(asked.join(held, "cell_id"), work)
-    wanted_tiles = 4 * task_slots(queries.sparkSession)
-    side = max(min(numbers_per_block, math.sqrt(total_work / wanted_tiles)), 1)
-    layout = sizes.select(
-        "cell_id",
-        F.ceil(F.col("asked") / side).alias("query_blocks"),
-        F.ceil(F.col("held") / side).alias("entry_blocks"),
-    )
-    return layout, max(math.ceil(total_work / side**2), 1)
+    work = F.col("asked").cast("double") * F.col("held")
+    sizes, total_work = materialize_measured(asked.join(held, "cell_id"), F.sum(work))
+    n_tasks = max(task_slots(queries.sparkSession), math.ceil(total_work / numbers_per_block**2))
+    side = max(math.sqrt(total_work / n_tasks / 2), 1)
+    n_tiles = F.col("query_blocks") * F.col("entry_blocks")
+    largest_tiles_first = Window.orderBy((work / n_tiles).desc(), "cell_id")
+    layout = sizes.withColumns(
+        {"query_blocks": F.ceil(F.col("asked") / side), "entry_blocks": F.ceil(F.col("held") / side)}
+    ).withColumn("first_tile", F.sum(n_tiles).over(largest_tiles_first) - n_tiles)
+    return layout, min(n_tasks, MAX_TILE_TASKS)
 
 
 def nearest_within_cells(
@@ -116,22 +120,22 @@ def nearest_within_cells(
     """Like ``nearest_neighbors``, comparing a query only with entries of the same ``cell_id``.
 
     A query may be listed under several cells. Each cell is cut into tiles of one query block and one
-    entry block by hashing ids, so a crowded or popular cell is shared among many tasks. The layout
-    is broadcast: it has one row per cell, and callers bound the number of cells.
+    entry block by hashing ids, so a crowded or popular cell is shared among many tasks, and tiles are
+    dealt to tasks in turn. The layout is broadcast: it has one row per cell, and cells are bounded.
     """
-    layout, n_tiles = _tile_layout(queries, entries, numbers_per_block)
-    tile = ["cell_id", "query_block", "entry_block"]
+    layout, n_tasks = _tile_layout(queries, entries, numbers_per_block)
+    tile = F.col("first_tile") + F.col("query_block") * F.col("entry_blocks") + F.col("entry_block")
 
-    def place(rows: DataFrame, identity: Sequence[str], own: str, other: str) -> DataFrame:
+    def by_tile(rows: DataFrame, identity: Sequence[str], own: str, other: str) -> GroupedData:
         return (
             rows.join(F.broadcast(layout), "cell_id")
             .withColumn(own, F.pmod(F.xxhash64(*identity), f"{own}s"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .drop("query_blocks", "entry_blocks")
-            .repartition(n_tasks, *tile)
+            .select(*rows.columns, tile.alias("tile"), (tile % n_tasks).cast("int").alias("task"))
+            .repartitionById(n_tasks, "task")
+            .groupBy("task", "tile")
         )
 
-    n_tasks = min(n_tiles, 64 * task_slots(queries.sparkSession))
     schema = _match_schema(queries, entries, keys)
     arrow_schema = to_arrow_schema(schema)
 
@@ -139,6 +143,6 @@ def nearest_within_cells(
         matches = best_matches(asked, held.to_batches(ENTRIES_AT_ONCE), keys)
         return pa.Table.from_batches([batch.cast(arrow_schema) for batch in matches], arrow_schema)
 
-    asked = place(queries, ["query_id"], "query_block", "entry_block").groupBy(tile)
-    held = place(entries, keys, "entry_block", "query_block").groupBy(tile)
+    asked = by_tile(queries, ["query_id"], "query_block", "entry_block")
+    held = by_tile(entries, keys, "entry_block", "query_block")
     return _rank(asked.cogroup(held).applyInArrow(search, schema), keys)

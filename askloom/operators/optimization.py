@@ -1,9 +1,10 @@
 """Choosing among programs by their scores. Cases are materialized, since they are read more than once."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import reduce
-from itertools import islice
+from itertools import batched
 from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
@@ -12,12 +13,15 @@ from pyspark.sql import functions as F
 from askloom.functions.hashing import DEFAULT_SEED, lot
 from askloom.models import Models
 from askloom.operators.candidates import candidate_grid
-from askloom.operators.evaluation import assess_programs
+from askloom.operators.evaluation import assess_programs, judged_responses, release_gate, side_by_side
 from askloom.operators.examples import in_split
 from askloom.program import Program, iterate_programs
 from askloom.session import materialize, materialize_measured, single_row
 
 PROGRAMS_PER_PASS = 32
+WEEKLY_SCHEMA = """
+    week_start date, n_examples bigint, incumbent_id bigint, challenger_id bigint, n_questions bigint,
+    incumbent_correct bigint, challenger_correct bigint, n_wins bigint, n_losses bigint, promoted boolean"""
 
 # A race ends with a stage on all cases, run by at most a third of the programs. The stage before it
 # covers this share of the cases, and each earlier one a quarter of the next.
@@ -28,12 +32,6 @@ RACE_TOLERANCE = 0.01
 RACE_SIGMAS = 3
 
 
-def _pages(programs: Iterable[Program]) -> Iterator[list[Program]]:
-    remaining = iter(programs)
-    while page := list(islice(remaining, PROGRAMS_PER_PASS)):
-        yield page
-
-
 def _score_page(programs: Sequence[Program], cases: DataFrame, models: Models) -> DataFrame:
     ids = F.lit([program.program_id for program in programs]).cast("array<bigint>")
     entrants = single_row(cases.sparkSession, F.explode(ids).alias("program_id"))
@@ -56,8 +54,8 @@ def score_candidates(programs: Iterable[Program], cases: DataFrame, models: Mode
 
     One pass without a shuffle scores a page of programs, and only its counts leave the tasks.
     """
-    scored = [_score_page(page, cases, models) for page in _pages(programs)] or [_score_page([], cases, models)]
-    return reduce(DataFrame.unionByName, scored).withColumn("accuracy", accuracy())
+    scored = [_score_page(page, cases, models) for page in batched(programs, PROGRAMS_PER_PASS)]
+    return reduce(DataFrame.unionByName, scored or [_score_page([], cases, models)]).withColumn("accuracy", accuracy())
 
 
 def best_program_id(scores: DataFrame) -> int | None:
@@ -76,6 +74,27 @@ def optimize_program(start: Program, cases: DataFrame, models: Models) -> tuple[
     return candidates, score_candidates(candidates, in_split(cases, "val"), models)
 
 
+def optimize_weekly(
+    start: Program, cases: DataFrame, held_out: DataFrame, models: Models, first_free_id: int
+) -> tuple[Program, DataFrame]:
+    """For each ``week_start`` of the cases in turn, tune the serving program and put the result to the gate.
+
+    Returns the program that serves after the last week, and one decision per week.
+    """
+    serving, decisions = start, []
+    incumbent = judged_responses(held_out, serving, models)
+    weeks = sorted(cases.groupBy("week_start").count().collect())
+    for challenger_id, (week_start, n_examples) in enumerate(weeks, start=first_free_id):
+        candidates, scores = optimize_program(serving, cases.where(F.col("week_start") == week_start), models)
+        best = candidates[best_program_id(scores)]
+        challenger = incumbent if best is candidates[0] else judged_responses(held_out, best, models)
+        gate = release_gate(side_by_side(incumbent, challenger)).first()
+        decisions.append((week_start, n_examples, serving.program_id, challenger_id, *gate))
+        if gate.promoted:
+            serving, incumbent = replace(best, program_id=challenger_id), challenger
+    return serving, cases.sparkSession.createDataFrame(decisions, WEEKLY_SCHEMA)
+
+
 def _race_shares(n_cases: int) -> list[float]:
     """The share of the cases that has been used after each stage."""
     shares = [RACE_SEMIFINAL_SHARE, 1.0]

@@ -8,21 +8,23 @@ from pyspark.sql import functions as F
 from askloom.functions.columns import collect_in_order, comma_joined, computed_once, length_or_zero
 from askloom.functions.hashing import digest
 from askloom.functions.text import shared_count
-from askloom.functions.vectors import SCORE_DECIMALS, dot
+from askloom.functions.vectors import SCORE_DECIMALS, dot_constant
 from askloom.models.embedders import Embedder
 from askloom.operators.approximate import approximate_neighbors, build_cell_index
 from askloom.operators.chunks import CHUNK_KEY
 from askloom.operators.index import embed_text
-from askloom.operators.neighbors import as_entries, as_queries, nearest_neighbors
+from askloom.operators.neighbors import Queries, as_entries, nearest_neighbors, space_and_vector
 from askloom.operators.skew import join_hot_keys
 from askloom.program import DEFAULT_K
 from askloom.session import materialize, single_row
 
 HIT_FIELDS = ("chunk_id", "score", "source", "page_content")
 SEARCH_METHODS = ("exact", "ivf")
+# Every row of a popular question is answered on its own, which is slow work, so they are spread finely.
+QUESTIONS_PER_SALT = 250
 
 
-def _search(queries: DataFrame, index: DataFrame, keys: Sequence[str], method: str) -> DataFrame:
+def _search(queries: Queries, index: DataFrame, keys: Sequence[str], method: str) -> DataFrame:
     if method not in SEARCH_METHODS:
         raise ValueError(f"The search method must be one of {SEARCH_METHODS}, not {method!r}.")
     entries = as_entries(index, keys)
@@ -43,10 +45,7 @@ def similarity_search(
     query = embed_text(question, "text", embedder).first()
     if query.embedding_error:
         raise RuntimeError(f"The query could not be embedded: {query.embedding_error}")
-    cosine = F.try_divide(
-        dot("embedding", F.lit(query.embedding).cast("array<double>")),
-        F.sqrt(F.col("norm2") * F.lit(query.norm2)),
-    )
+    cosine = F.try_divide(dot_constant("embedding", query.embedding or []), F.sqrt(F.col("norm2") * F.lit(query.norm2)))
     order = [F.desc("score"), CHUNK_KEY]
     best = (
         index.where(F.col("model_id") == embedder.model_id)
@@ -59,9 +58,10 @@ def similarity_search(
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"), "*")
 
 
-def search_queries(searches: DataFrame) -> DataFrame:
-    """Searches that bring their own ``query_vector`` and ``num_results``, in the layout of queries."""
-    return as_queries(searches, "search_id", "query_vector", F.coalesce("num_results", F.lit(DEFAULT_K)))
+def search_queries(searches: DataFrame) -> Queries:
+    """The queries of searches that bring their own ``query_vector`` and ``num_results``."""
+    k = F.coalesce("num_results", F.lit(DEFAULT_K)).cast("bigint").alias("k")
+    return Queries.of(searches.select(F.col("search_id").alias("query_id"), *space_and_vector("query_vector"), k))
 
 
 def vector_search(searches: DataFrame, index: DataFrame, method: str = "exact") -> DataFrame:
@@ -70,16 +70,27 @@ def vector_search(searches: DataFrame, index: DataFrame, method: str = "exact")
     return hits.withColumnRenamed("query_id", "search_id")
 
 
-def _question_queries(questions: DataFrame, embedder: Embedder, k: int) -> DataFrame:
-    """Each different question once, embedded, under its digest as ``query_id``."""
+def _question_queries(questions: DataFrame, embedder: Embedder, k: int, strict: bool = True) -> Queries:
+    """Each different question once, embedded, under its digest as ``query_id``.
+
+    A question that cannot be embedded fails the job if ``strict``, and otherwise keeps its ``embedding_error``.
+    """
     distinct = questions.select("question").where(F.col("question").isNotNull()).distinct()
-    embedded = embed_text(distinct, "question", embedder).withColumn("query_id", digest("question"))
-    return as_queries(embedded, "query_id", "embedding", F.lit(k))
+    error = F.col("embedding_error")
+    return Queries.of(
+        embed_text(distinct, "question", embedder).select(
+            digest("question").alias("query_id"),
+            *space_and_vector("embedding"),
+            F.lit(k).cast("bigint").alias("k"),
+            F.when(error.isNotNull(), F.raise_error(error)).cast("string").alias("embedding_error") if strict else error,
+        )
+    )
 
 
 def _join_by_question(questions: DataFrame, id_col: str, per_question: DataFrame, how: str) -> DataFrame:
     keyed = questions.withColumn("query_id", digest("question"))
-    return join_hot_keys(keyed, per_question, "query_id", how, spread_by=id_col).drop("query_id")
+    joined = join_hot_keys(keyed, per_question, "query_id", how, spread_by=id_col, rows_per_salt=QUESTIONS_PER_SALT)
+    return joined.drop("query_id")
 
 
 def retrieve_topk(
@@ -108,12 +119,16 @@ def attach_chunks(hits: DataFrame, id_col: str, index: DataFrame) -> DataFrame:
     return join_hot_keys(hits, chunks, "chunk_id", spread_by=id_col)
 
 
+def _ranked_hits() -> Column:
+    return collect_in_order("rank", F.struct(*HIT_FIELDS), where=F.col("rank").isNotNull())
+
+
 def collect_context(hits: DataFrame, id_col: str, agent_mode: bool = True) -> DataFrame:
     """Pack each id's hits into one ``context`` in ``rank`` order.
 
     In agent mode it is a list of records, and otherwise one record of parallel lists.
     """
-    packed = hits.groupBy(id_col).agg(collect_in_order("rank", F.struct(*HIT_FIELDS)).alias("context"))
+    packed = hits.groupBy(id_col).agg(_ranked_hits().alias("context"))
     if agent_mode:
         return packed
     return packed.withColumn("context", F.struct(*[F.col("context")[name].alias(name) for name in HIT_FIELDS]))
@@ -134,11 +149,18 @@ def retrieve_context(
 ) -> DataFrame:
     """Add to every row the ``context`` for its ``question``, an empty list if nothing matches.
 
-    Only keys and scores are ranked; texts are fetched for the winners alone.
+    Only keys and scores are ranked; texts are fetched for the winners alone. ``retrieval_error`` says
+    why a question could not be embedded.
     """
-    hits = _search(_question_queries(questions, embedder, k), index, [CHUNK_KEY], method)
-    hits = materialize(hits.withColumnRenamed(CHUNK_KEY, "chunk_id"))
-    contexts = collect_context(attach_chunks(hits, "query_id", index), "query_id")
+    queries = _question_queries(questions, embedder, k, strict=False)
+    hits = materialize(_search(queries, index, [CHUNK_KEY], method).withColumnRenamed(CHUNK_KEY, "chunk_id"))
+    failures = queries.rows.select("query_id", "embedding_error").dropna()
+    contexts = (
+        attach_chunks(hits, "query_id", index)
+        .unionByName(failures, allowMissingColumns=True)
+        .groupBy("query_id")
+        .agg(_ranked_hits().alias("context"), F.max("embedding_error").alias("retrieval_error"))
+    )
     found = _join_by_question(questions, id_col, contexts, "left")
     return found.withColumn("context", F.coalesce("context", F.array()))
 
@@ -158,11 +180,12 @@ def retrieval_shift(
     own_space = F.concat_ws("/", "space", "part")
     embedded = embed_text(present.unionByName(incoming), "page_content", embedder)
     entries = as_entries(embedded, keys).withColumn("space", own_space)
-    queries = (
-        _question_queries(questions, embedder, k)
-        .withColumn("part", F.explode(F.lit(["untouched", "outgoing", "incoming"])))
-        .select(F.struct("query_id", "part").alias("query_id"), own_space.alias("space"), "vector", "k")
+    parts = ["untouched", "outgoing", "incoming"]
+    asked = _question_queries(questions, embedder, k)
+    per_part = asked.rows.withColumn("part", F.explode(F.lit(parts))).select(
+        F.struct("query_id", "part").alias("query_id"), own_space.alias("space"), "vector", "k"
     )
+    queries = Queries(per_part, asked.n_numbers * len(parts))
 
     def best_without(part: str) -> Column:
         hit = F.when(F.col("part") != part, F.struct((-F.col("score")).alias("order"), CHUNK_KEY))

@@ -1,6 +1,7 @@
 """Joins and running aggregates that stay spread out when one key holds much of the data."""
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,19 @@ MAX_SALTS = 4_096
 MAX_HOT_KEYS = 1_000
 
 
+def _salts_per_key(rows: DataFrame, key: str, rows_per_salt: int) -> Column | None:
+    """How many salts each key needs, rounded up to a power of two; None if no key is hot."""
+    counts = rows.groupBy(key).count().where(F.col("count") > rows_per_salt)
+    tiers = defaultdict(list)
+    for value, count in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS):
+        tiers[min(2 ** math.ceil(math.log2(count / rows_per_salt)), MAX_SALTS)].append(value)
+    cases = [
+        F.when(F.col(key).isin(values) | (F.col(key).isNull() & (None in values)), n_salts)
+        for n_salts, values in tiers.items()
+    ]
+    return F.coalesce(*cases, F.lit(1)) if cases else None
+
+
 def join_hot_keys(
     rows: DataFrame,
     lookup: DataFrame,
@@ -26,21 +40,12 @@ def join_hot_keys(
 
     A pass over the key column finds the hottest keys. Their rows are dealt out by a hash of
     ``spread_by``, which a retried task computes alike, and only their lookup rows are replicated.
-    Any other key holds under a thousandth of the rows. ``rows`` is read twice, so materialize it if
+    Any other key holds few rows, or under a thousandth of all. ``rows`` is read twice, so materialize it if
     its key is costly to compute.
     """
-    hot = (
-        rows.groupBy(key)
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    if not hot:
+    salts = _salts_per_key(rows, key, rows_per_salt)
+    if salts is None:
         return rows.join(lookup, key, how)
-    n_salts = min(math.ceil(hot[0]["count"] / rows_per_salt), MAX_SALTS)
-    is_hot = F.col(key).isNull() | F.col(key).isin([row[key] for row in hot])
-    salts = F.when(is_hot, n_salts).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
     replicated = lookup.where(F.col(key).isNotNull()).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))

@@ -1,18 +1,22 @@
 """Jobs that prepare curated examples, search for better programs and decide which one to serve."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askloom.functions.columns import comma_joined
 from askloom.models import OFFLINE_MODELS, Models
 from askloom.operators import candidates, examples, optimization
-from askloom.operators.evaluation import eval_cases, example_cases, release_gate, side_by_side
+from askloom.operators.evaluation import (
+    example_cases,
+    judged_responses,
+    release_gate,
+    side_by_side,
+    tuning_and_eval_cases,
+)
 from askloom.operators.examples import in_split
 from askloom.operators.feedback import weekly_trainsets
 from askloom.plans.inputs import load_curated, load_programs, searchable_entries
-from askloom.program import DEFAULT_K, PLAIN_PROGRAM, Program, iterate_programs, program_table
+from askloom.program import PLAIN_PROGRAM, Program, iterate_programs, program_table
 from askloom.session import materialize
 from askloom.sources.folders import write_version
 from askloom.sources.program_files import newest_program, program_state, state_json
@@ -26,9 +30,6 @@ SERVING_PROGRAM = "programs/serving"
 PROMOTION_SCHEMA = """
     program_id bigint, n_questions bigint, plain_correct bigint, best_correct bigint, n_wins bigint,
     n_losses bigint, promoted boolean"""
-WEEKLY_SCHEMA = """
-    week_start date, n_examples bigint, incumbent_id bigint, challenger_id bigint, n_questions bigint,
-    incumbent_correct bigint, challenger_correct bigint, n_wins bigint, n_losses bigint, promoted boolean"""
 
 
 def save_program(spark: SparkSession, program: Program, path: str) -> None:
@@ -145,12 +146,17 @@ def promote_best_program(
     if programs.isEmpty():
         save_program(spark, PLAIN_PROGRAM, workspace.path(SERVING_PROGRAM))
         return spark.createDataFrame([], PROMOTION_SCHEMA)
-    index = materialize(searchable_entries(spark, data_dir, models))
-    curated = materialize(example_cases(load_curated(spark, data_dir), index, models.embedder, k))
+    curated, held_out = tuning_and_eval_cases(
+        load_curated(spark, data_dir),
+        read_table(spark, data_dir, "eval_set"),
+        searchable_entries(spark, data_dir, models),
+        models.embedder,
+        max(k, PLAIN_PROGRAM.k),
+    )
     best_id = optimization.best_program_id(optimization.score_candidates(iterate_programs(programs), curated, models))
     best = Program.from_row(programs.where(F.col("program_id") == best_id).first().program)
-    held_out = eval_cases(read_table(spark, data_dir, "eval_set"), index, models.embedder, max(best.k, DEFAULT_K))
-    paired = write_version(side_by_side(held_out, PLAIN_PROGRAM, best, models), workspace.path("promotions"))
+    paired = side_by_side(judged_responses(held_out, PLAIN_PROGRAM, models), judged_responses(held_out, best, models))
+    paired = write_version(paired, workspace.path("promotions"))
     decision = materialize(release_gate(paired).select(F.lit(best_id).cast("bigint").alias("program_id"), "*"))
     save_program(spark, best if decision.first().promoted else PLAIN_PROGRAM, workspace.path(SERVING_PROGRAM))
     return decision.withColumnsRenamed({"incumbent_correct": "plain_correct", "challenger_correct": "best_correct"})
@@ -167,20 +173,16 @@ def optimize_from_feedback(
     """
     workspace = open_workspace(spark, workspace)
     saved = read_table(spark, data_dir, "saved_programs")
-    serving = newest_program(saved) or PLAIN_PROGRAM
+    start = newest_program(saved) or PLAIN_PROGRAM
     first_free_id = (saved.agg(F.max("program_id")).first()[0] or 0) + 1
-    index = materialize(searchable_entries(spark, data_dir, models))
-    approved = weekly_trainsets(read_table(spark, data_dir, "inference_log"), read_table(spark, data_dir, "review_feedback"))
-    cases = materialize(example_cases(materialize(approved), index, models.embedder, serving.k))
-    held_out = materialize(eval_cases(read_table(spark, data_dir, "eval_set"), index, models.embedder, serving.k))
-    decisions = []
-    weeks = sorted(cases.groupBy("week_start").count().collect())
-    for challenger_id, (week_start, n_examples) in enumerate(weeks, start=first_free_id):
-        programs, scores = optimization.optimize_program(serving, cases.where(F.col("week_start") == week_start), models)
-        challenger = replace(programs[optimization.best_program_id(scores)], program_id=challenger_id)
-        gate = release_gate(side_by_side(held_out, serving, challenger, models)).first()
-        decisions.append((week_start, n_examples, serving.program_id, challenger_id, *gate))
-        if gate.promoted:
-            serving = challenger
+    log, feedback = read_table(spark, data_dir, "inference_log"), read_table(spark, data_dir, "review_feedback")
+    cases, held_out = tuning_and_eval_cases(
+        materialize(weekly_trainsets(log, feedback)),
+        read_table(spark, data_dir, "eval_set"),
+        searchable_entries(spark, data_dir, models),
+        models.embedder,
+        start.k,
+    )
+    serving, decisions = optimization.optimize_weekly(start, cases, held_out, models, first_free_id)
     save_program(spark, serving, workspace.path(SERVING_PROGRAM))
-    return write_version(spark.createDataFrame(decisions, WEEKLY_SCHEMA), workspace.path("weekly_decisions"))
+    return write_version(decisions, workspace.path("weekly_decisions"))

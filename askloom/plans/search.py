@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askloom.functions.vectors import is_usable, vector_space
+from askloom.functions.vectors import is_usable
 from askloom.models import OFFLINE_MODELS, Models
 from askloom.operators import approximate, retrieval
 from askloom.operators.chunks import CHUNK_KEY, chunk_documents
 from askloom.operators.index import embed_text
-from askloom.operators.neighbors import as_entries
+from askloom.operators.neighbors import as_entries, space_and_vector
 from askloom.operators.topics import cluster_topics
 from askloom.plans.inputs import CURRENT_SPACE, searchable_entries
 from askloom.program import DEFAULT_K
@@ -69,10 +69,6 @@ def tune_search_recall(
 
 def cluster_search_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the searches into twenty topics, each shown by a typical query."""
-    searches = read_table(spark, data_dir, "search_requests").select(
-        "search_id",
-        "query_text",
-        vector_space("model_id", "query_vector").alias("space"),
-        F.col("query_vector").alias("vector"),
-    )
+    searches = read_table(spark, data_dir, "search_requests")
+    searches = searches.select("search_id", "query_text", *space_and_vector("query_vector"))
     return cluster_topics(searches.where((F.col("space") == CURRENT_SPACE) & is_usable("vector")))

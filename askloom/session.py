@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# What the jobs rely on: a name given twice in a JSON object takes its last value,
-# and stream state lives on disk instead of the heap.
 JOB_DEFAULTS = {
+    # A name given twice in a JSON object takes its last value.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Text costs far more to process than to shuffle, so even small shuffles should use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Stream state lives on disk instead of the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -22,8 +24,6 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Text costs far more to process than to shuffle, so even small shuffles should use every core.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -65,7 +65,9 @@ def active_users(log: DataFrame) -> DataFrame:
     same_day = F.col("days_later") == 0
 
     def estimate(sketches: Column) -> Column:
-        return F.hll_sketch_estimate(F.hll_union_agg(sketches, allowDifferentLgConfigK=True))
+        merged = F.hll_union_agg(sketches, allowDifferentLgConfigK=True)
+        # A sketch that has never been merged estimates from the order in which its rows came.
+        return F.hll_sketch_estimate(F.hll_union(merged, merged))
 
     return (
         daily.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(6))))

@@ -27,6 +27,7 @@ NUMBERS_PER_BLOCK = 16_000_000
 NUMBERS_PER_ROW_OVERHEAD = 16
 ENTRIES_AT_ONCE = 8_192
 MAX_TILE_TASKS = 200_000
+SPACE_BUCKETS = 1_024
 
 
 def _total_numbers() -> Column:
@@ -83,9 +84,9 @@ def nearest_neighbors(
     """
     asked = queries.rows.select(*QUERY_COLUMNS)
     if queries.n_numbers > max_broadcast:
-        one_cell = F.lit(0)
-        held = materialize(entries).withColumn("cell_id", one_cell)
-        return nearest_within_cells(asked.withColumn("cell_id", one_cell), held, keys, numbers_per_block)
+        by_space = F.pmod(F.xxhash64("space"), F.lit(SPACE_BUCKETS))
+        held = materialize(entries).withColumn("cell_id", by_space)
+        return nearest_within_cells(asked.withColumn("cell_id", by_space), held, keys, numbers_per_block)
     shared = asked.sparkSession.sparkContext.broadcast(asked.toArrow())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

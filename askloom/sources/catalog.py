@@ -22,15 +22,20 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _create_schema(spark: SparkSession, workspace: Workspace) -> None:
-    schema = qualified_name(workspace.catalog, workspace.schema)
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_literal(workspace.path('tables'))}")
-
-
-def _set_properties(spark: SparkSession, table: str, properties: Mapping[str, str] | None) -> None:
-    if properties:
-        pairs = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({pairs})")
+def _register(
+    spark: SparkSession, workspace: Workspace, name: str, folder: str, schema: StructType, properties: Mapping[str, str]
+) -> None:
+    """Make a name stand for the Parquet files in a folder. The table is external, so no files are ever deleted."""
+    namespace = qualified_name(workspace.catalog, workspace.schema)
+    table = qualified_name(workspace.catalog, workspace.schema, name)
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {_literal(workspace.path('tables'))}")
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is not an external table, so replacing it would delete its data.")
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, folder, "parquet", schema)
+    for key, value in properties.items():
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({_literal(key)} = {_literal(value)})")
 
 
 def scan_table(spark: SparkSession, catalog: str, schema: str, name: str) -> DataFrame:
@@ -43,14 +48,13 @@ def overwrite_table(
 ) -> DataFrame:
     """Replace a table of the workspace's schema, creating the schema if needed, and read it back.
 
-    The rows go to a new folder, so queries that still read the previous load are not disturbed.
+    The rows go to a new folder, and the name moves only once they are all there. A load that fails
+    leaves the previous table, and queries that are still reading that one are not disturbed.
     """
     spark = rows.sparkSession
-    table = qualified_name(workspace.catalog, workspace.schema, name)
-    _create_schema(spark, workspace)
     folder = new_version_folder(spark, workspace.path("tables", name))
-    rows.write.format("parquet").mode("overwrite").option("path", folder).saveAsTable(table)
-    _set_properties(spark, table, properties)
+    rows.write.parquet(folder)
+    _register(spark, workspace, name, folder, rows.schema, properties or {})
     return scan_table(spark, workspace.catalog, workspace.schema, name)
 
 
@@ -62,11 +66,10 @@ def restore_table(
     folder = latest_version_folder(spark, workspace.path("tables", name))
     if folder is None:
         raise FileNotFoundError(f"The workspace holds no load of {table}")
+    rows = spark.read.parquet(folder)
     if not spark.catalog.tableExists(table):
-        _create_schema(spark, workspace)
-        spark.catalog.createTable(table, folder, "parquet")
-        _set_properties(spark, table, properties)
-    return spark.read.parquet(folder)
+        _register(spark, workspace, name, folder, rows.schema, properties or {})
+    return rows
 
 
 def save_eval_set(spark: SparkSession, records: DataFrame | Sequence, workspace: Workspace) -> DataFrame:

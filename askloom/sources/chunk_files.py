@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from askloom.functions.columns import computed_once
 from askloom.functions.strict_json import is_optional, parse_object, typed
 from askloom.functions.text import has_content
+from askloom.sources.folders import source_file_name
 
 CHUNK_FILE_SCHEMA = "chunk_index bigint, page_content string, source string, metadata map<string, string>"
 CHECKED_TYPES = ("bigint", "string", "boolean")
@@ -50,7 +51,7 @@ def read_chunks_jsonl(
     if schema is None:
         schema = spark.read.json(path).drop("_corrupt_record", "file_name").schema
     files = spark.read.text(path, lineSep="\n")
-    file_name = F.col("file_name" if "file_name" in files.columns else "_metadata.file_name")
+    file_name = F.col("file_name") if "file_name" in files.columns else source_file_name()
     lines = files.select(file_name.cast("string").alias("file_name"), F.col("value").alias("line_text"))
     return parse_chunk_lines(lines, schema)
 

@@ -8,7 +8,7 @@ nothing is ever overwritten or deleted.
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -114,6 +114,11 @@ class KeyedTable:
         return in_range.join(rows.select(key).distinct(), key, "left_semi")
 
 
+def source_file_name() -> Column:
+    """The plain name of the file that a row was read from. Spark reports it escaped as in a URI."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order, on any Hadoop file system."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from askloom.functions.clock import floor_div
+from askloom.sources.folders import source_file_name
 
 SHEET_HEADER = "Question,Answer"
 SHEET_SCHEMA = "Question string, Answer string"
@@ -20,7 +21,7 @@ def read_qa_csv(spark: SparkSession, path: str) -> DataFrame:
     from the sheet (its partition folders, or else its file name) and the record's position in it.
     """
     records = spark.read.csv(path, schema=SHEET_SCHEMA, header=True, multiLine=True, escape='"')
-    sheet = F.concat_ws("/", *(records.columns[2:] or ["_metadata.file_name"]))
+    sheet = F.concat_ws("/", *(records.columns[2:] or [source_file_name()]))
     # A file with multi-line cells is always read whole and in order, so a retried task counts alike.
     placed = records.withColumns({"sheet": sheet, "read_order": F.monotonically_increasing_id()})
     position = F.row_number().over(Window.partitionBy("sheet").orderBy("read_order"))

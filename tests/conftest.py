@@ -1,12 +1,16 @@
 import os
 
 import pytest
+from pyspark import cloudpickle
 
+import tests
 from askloom.session import create_session
 from askloom.workspace import Workspace
 from tests.odd_tables import ODD_TABLES
 from tests.support import write_tables
 
+cloudpickle.register_pickle_by_value(tests)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,6 +20,7 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # Days and hours are UTC whatever the session's zone, so the tests run in an awkward one.

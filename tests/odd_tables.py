@@ -9,7 +9,7 @@ BIG = 2**63 - 1
 GATEWAY = "Rotate the gateway token every ninety days or sooner. Never share a gateway token!\nLogs list who did."
 BUCKET = "Each bucket keeps up to 500 files in every region.  Billing counts files after day 30... Really?"
 QUOTED = "Replies start with a marker\nResponse: like this one here. Then they end."
-FOREIGN = "Vélorivé ミロユユ ЗОТЕ snake_case word 🚧 x² done"
+FOREIGN = "Ve\u0301lorive\u0301 ミロユユ ЗОТЕ snake_case\xa0word 🚧 x² done"
 LONG = " ".join(f"Sentence {n} mentions widget{n} and nothing else at all." for n in range(400))
 
 
@@ -91,7 +91,7 @@ EXPORT = [
     ("brumel", "null"),
     ("brumel", ""),
     ("brumel", " \t\r"),
-    ("brumel", " "),
+    ("brumel", "\xa0"),
     ("cirrox", "{}"),
     ("qa", "Question,Answer"),
     ("qa", '"How, exactly?","Like ""this""'),

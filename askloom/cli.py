@@ -23,7 +23,7 @@ from askloom.plans import (
     traffic,
 )
 from askloom.session import create_session
-from askloom.workspace import Workspace, open_workspace
+from askloom.workspace import Workspace
 
 JOB_MODULES = (
     corpus,
@@ -77,8 +77,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser(jobs).parse_args(arguments)
     spark = spark or create_session(settings=dict(setting.split("=", 1) for setting in options.conf))
     job = jobs[options.job]
-    root = options.workspace or open_workspace(spark).root
-    offered = {"workspace": Workspace(root, options.catalog, options.schema)}
+    offered = {}
+    if options.workspace:
+        offered["workspace"] = Workspace(options.workspace, options.catalog, options.schema)
     if options.hosted:
         offered["models"] = hosted_models(spark)
     accepted = inspect.signature(job).parameters

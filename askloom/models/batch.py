@@ -94,7 +94,8 @@ class BatchModel:
                     for start in range(0, len(present), limits.batch_size)
                     for outcome in caller.outcomes(present.slice(start, limits.batch_size).to_pylist())
                 )
-                yield pa.array([next(outcomes) if valid else None for valid in batch.is_valid().to_pylist()], arrow_type)
+                was_sent = batch.is_valid().to_pylist()
+                yield pa.array([next(outcomes) if sent else None for sent in was_sent], arrow_type)
 
         return (
             rows.repartition(limits.concurrency)

@@ -6,6 +6,7 @@ executors' environment variable that holds the bearer token, ``.concurrency`` an
 """
 
 import json
+import logging
 import os
 import urllib.error
 import urllib.request
@@ -21,6 +22,8 @@ from askloom.models.judges import ChatJudge
 from askloom.models.language import ChatModel
 from askloom.models.writers import ChatInstructionWriter, ChatQuestionWriter
 
+logger = logging.getLogger(__name__)
+
 WORTH_RETRYING = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
 
 
@@ -67,6 +70,7 @@ def _configured(spark: SparkSession, role: str, stand_in: Client) -> BatchModel:
         inputs_per_second=float(rate) if rate else None,
     )
     if setting("url") is None:
+        logger.warning("spark.askloom.%s.url is not set; a dry-run client stands in.", role)
         return BatchModel(f"dry-run-{role}", lambda: stand_in, limits)
     if setting("model") is None:
         raise ValueError(f"spark.askloom.{role}.url is set, but spark.askloom.{role}.model is not.")

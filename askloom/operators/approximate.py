@@ -46,7 +46,7 @@ def build_cell_index(entries: DataFrame, keys: Sequence[str]) -> CellIndex:
 def _visits(block: VectorBlock, cells: Cells) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
     """For stretches of queries: the rows, their cells nearest first, and how many hold ``k`` entries."""
     start = 0
-    for matrix in remoteness(block.unit, cells.centres):
+    for matrix in remoteness(block.unit(), cells.centres):
         rows = block.rows.slice(start, len(matrix))
         order = matrix.argsort(axis=1, kind="stable")
         too_few = cells.sizes[order].cumsum(axis=1) < rows["k"].to_numpy()[:, None]
@@ -74,7 +74,8 @@ def search_cells(queries: Queries, index: CellIndex, n_probes: int) -> DataFrame
 
     asked = queries.rows.select(*QUERY_COLUMNS)
     schema = StructType(list(asked.schema)).add("cell_ids", ArrayType(LongType()))
-    probes = materialize(asked.mapInArrow(choose, schema)).select(*QUERY_COLUMNS, F.explode("cell_ids").alias("cell_id"))
+    chosen = materialize(asked.mapInArrow(choose, schema))
+    probes = chosen.select(*QUERY_COLUMNS, F.explode("cell_ids").alias("cell_id"))
     return nearest_within_cells(probes, index.entries, index.keys)
 
 

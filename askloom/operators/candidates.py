@@ -4,7 +4,7 @@ from collections import defaultdict
 from dataclasses import replace
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askloom.functions.columns import computed_once
@@ -43,20 +43,18 @@ def bootstrap_demos(
 ) -> DataFrame:
     """Run the program on all training cases and draw sets from its own responses that the judge accepts."""
     accepted = assess_programs(train_cases, [program], models).where("correct")
-    return draw_sets(accepted.select("example_id", "question", "response", "context"), "example_id", max_demos, sets, seed)
+    demos = accepted.select("example_id", "question", "response", "context")
+    return draw_sets(demos, "example_id", max_demos, sets, seed)
 
 
-def _theme_terms(answers: DataFrame, n_terms: int) -> list[str]:
+def _theme_terms(answers: DataFrame, n_answers: int, n_terms: int) -> list[str]:
     """The tokens that best mark themes: recurring, not short, and common without being everywhere."""
-    n_answers = F.lit(answers.count())
     spread = F.col("count")
     ranked = (
         answers.select(F.explode("tokens").alias("term"))
         .groupBy("term")
         .count()
-        .orderBy(
-            spread < 2, F.length("term") < MIN_THEME_LENGTH, (spread * F.log(n_answers / spread)).desc(), "term"
-        )
+        .orderBy(spread < 2, F.length("term") < MIN_THEME_LENGTH, (spread * F.log(n_answers / spread)).desc(), "term")
     )
     return [row.term for row in ranked.take(n_terms)]
 
@@ -68,19 +66,23 @@ def propose_instructions(
 
     The leading terms of the training answers are dealt out in turn, and are shared only if too few exist.
     """
-    answers = train.select(tokens("labels.response").alias("tokens"))
-    terms = _theme_terms(answers, n * TERMS_PER_PROPOSAL)
-    hands = [list(dict.fromkeys(terms[first::n] + terms))[:TERMS_PER_PROPOSAL] for first in range(n)]
-    themes = []
-    for candidate_no, hand in enumerate(hands, start=1):
-        dealt = F.lit(hand).cast("array<string>")
-        supporting = F.count_if(F.arrays_overlap("tokens", dealt)).alias("n_supporting")
-        themes.append(F.struct(F.lit(candidate_no).cast("bigint").alias("candidate_no"), dealt.alias("terms"), supporting))
-    counted = answers.select(computed_once(F.col("tokens")).alias("tokens")).agg(F.array(*themes).alias("themes"))
+    answers = train.select(computed_once(tokens("labels.response")).alias("tokens"))
+    leading = _theme_terms(answers, train.count(), n * TERMS_PER_PROPOSAL)
+
+    def theme(position: int) -> Column:
+        dealt = list(dict.fromkeys(leading[position::n] + leading))[:TERMS_PER_PROPOSAL]
+        terms = F.lit(dealt).cast("array<string>")
+        return F.struct(
+            F.lit(position + 1).cast("bigint").alias("candidate_no"),
+            terms.alias("terms"),
+            F.count_if(F.arrays_overlap("tokens", terms)).alias("n_supporting"),
+        )
+
+    counted = answers.agg(F.array(*map(theme, range(n))).alias("themes"))
     return writer.write(counted.select(F.inline("themes")), program.instructions)
 
 
-def demo_sets(train_cases: DataFrame, program: Program, models: Models, sets: int = DEMO_SETS) -> list[tuple[Demo, ...]]:
+def _demo_sets(train_cases: DataFrame, program: Program, models: Models, sets: int) -> list[tuple[Demo, ...]]:
     """Sets of bootstrapped demos with their context, each filled up with other, labelled pairs."""
     bootstrapped = bootstrap_demos(train_cases, program, models, sets=sets)
     labelled = sample_labeled_demos(train_cases, sets=sets, seed=DEFAULT_SEED + 1)
@@ -102,7 +104,7 @@ def candidate_grid(
     """
     proposed = propose_instructions(train_cases, start, models.instruction_writer, proposals).collect()
     wordings = [row.instructions or start.instructions for row in sorted(proposed, key=lambda row: row.candidate_no)]
-    grid = product(wordings, demo_sets(train_cases, start, models, sets))
+    grid = product(wordings, _demo_sets(train_cases, start, models, sets))
     return [replace(start, program_id=0)] + [
         replace(start, program_id=number, instructions=instructions, demos=demos)
         for number, (instructions, demos) in enumerate(grid, start=1)

@@ -94,9 +94,10 @@ def _refine(vectors: DataFrame, cells: dict[str, Cells]) -> tuple[dict[str, Cell
         totals = {space: np.zeros(np.add(old.centres.shape, (0, 2))) for space, old in cells.items()}
         for space, block in vector_blocks(batches):
             if space in totals:
-                cell = _nearest(block.unit, cells[space].centres)
-                moved = cell != _nearest(block.unit, cells[space].anchors)
-                np.add.at(totals[space], cell, np.column_stack([block.unit, np.ones(len(block)), moved]))
+                unit = block.unit()
+                cell = _nearest(unit, cells[space].centres)
+                moved = cell != _nearest(unit, cells[space].anchors)
+                np.add.at(totals[space], cell, np.column_stack([unit, np.ones(len(block)), moved]))
         for space, matrix in totals.items():
             slots = np.flatnonzero(matrix)
             columns = [pa.repeat(space, len(slots)), slots, matrix.ravel()[slots]]
@@ -149,9 +150,10 @@ def assign_cells(vectors: DataFrame, cells: dict[str, Cells]) -> DataFrame:
         for space, block in vector_blocks(batches):
             cell_id, distance = np.full(len(block), UNTRAINED_CELL), pa.nulls(len(block), pa.float64())
             if trained := cells.get(space):
-                cell = _nearest(block.unit, trained.anchors)
+                unit = block.unit()
+                cell = _nearest(unit, trained.anchors)
                 cell_id = cell + trained.first_id
-                distance = pa.array(np.square(block.unit - trained.centres[cell]).sum(axis=1))
+                distance = pa.array(np.square(unit - trained.centres[cell]).sum(axis=1))
             rows = block.rows.append_column("cell_id", pa.array(cell_id))
             yield from rows.append_column("distance", distance).to_batches()
 

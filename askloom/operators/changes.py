@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askloom.functions.clock import HOUR, SECOND, micros_between, period, total_time, utc_day
-from askloom.operators.chunks import CHUNK_COLUMNS, CHUNK_KEY, chunks_without_keys
-from askloom.operators.skew import preceding_max
+from askloom.operators.chunks import CHUNK_COLUMNS, CHUNK_KEY, keyed_chunks
+from askloom.operators.skew import KeySet, preceding_max
 
 
 def change_order() -> Column:
@@ -13,21 +13,21 @@ def change_order() -> Column:
     return F.struct("commit_version", "change_id")
 
 
-def change_feed(old: DataFrame, new: DataFrame, version: int, key: str = CHUNK_KEY) -> DataFrame:
-    """The inserts, updates and deletes that turn one snapshot into another. Both hold each key once."""
-    payload = [name for name in new.columns if name != key]
+def change_feed(old: DataFrame, new: DataFrame, version: int) -> DataFrame:
+    """The inserts, updates and deletes that turn one chunk table's sound rows into another's.
+
+    Rows are compared by digest, so only the new table's texts are shuffled.
+    """
+    state = F.struct("text_digest", "source")
     before, after = F.col("before"), F.col("after")
     change_type = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
     return (
-        old.select(key, F.struct(*payload).alias("before"))
-        .join(new.select(key, F.struct(*payload).alias("after")), key, "full")
+        keyed_chunks(old)
+        .select(CHUNK_KEY, state.alias("before"))
+        .join(keyed_chunks(new).withColumn("after", state), CHUNK_KEY, "full")
         .where(~before.eqNullSafe(after))
-        .select(
-            key,
-            change_type.alias("change_type"),
-            "after.*",
-            F.lit(version).cast("bigint").alias("commit_version"),
-        )
+        .select(CHUNK_KEY, change_type.alias("change_type"), "page_content", "source")
+        .withColumn("commit_version", F.lit(version).cast("bigint"))
     )
 
 
@@ -50,7 +50,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def apply_changes(chunks: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge changes into a chunk table. Untouched rows stay as they are, with a null ``commit_version``."""
-    untouched = chunks_without_keys(chunks.select(*CHUNK_COLUMNS), changes.select(CHUNK_KEY).distinct())
+    untouched = KeySet.of(changes.select(CHUNK_KEY).distinct()).exclude(chunks.select(*CHUNK_COLUMNS))
     upserts = latest_changes(changes).where(~F.col("deleted")).select(*CHUNK_COLUMNS, "commit_version")
     return untouched.unionByName(upserts, allowMissingColumns=True)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from askloom.functions.columns import let
 from askloom.functions.hashing import digest
 from askloom.functions.text import words
-from askloom.operators.skew import join_hot_keys
+from askloom.operators.skew import KeySet
 
 CHUNK_KEY = "unique_chunk_index"
 CHUNK_COLUMNS = (CHUNK_KEY, "page_content", "source")
@@ -57,9 +57,14 @@ def rename_chunk_key(chunks: DataFrame) -> DataFrame:
     return chunks.withColumnRenamed("chunk_index", CHUNK_KEY)
 
 
-def chunk_fingerprint() -> Column:
+def text_digest() -> Column:
+    """The ``text_digest`` by which chunks' texts are compared."""
+    return digest("page_content").alias("text_digest")
+
+
+def _fingerprint() -> Column:
     """A short value that is equal for rows of equal text and source, null being a value of its own."""
-    return F.struct(digest("page_content").alias("text_digest"), "source")
+    return F.struct(text_digest(), "source")
 
 
 def check_primary_key(chunks: DataFrame, key: str = CHUNK_KEY) -> DataFrame:
@@ -68,7 +73,7 @@ def check_primary_key(chunks: DataFrame, key: str = CHUNK_KEY) -> DataFrame:
         F.when(F.col(key).isNull(), "null_key").when(F.col("n_variants") > 1, "conflict").otherwise("repeat")
     )
     return (
-        chunks.groupBy(key, chunk_fingerprint())
+        chunks.groupBy(key, _fingerprint())
         .count()
         .groupBy(key)
         .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_variants"))
@@ -78,26 +83,26 @@ def check_primary_key(chunks: DataFrame, key: str = CHUNK_KEY) -> DataFrame:
 
 
 def keyed_chunks(chunks: DataFrame) -> DataFrame:
-    """One row per sound key: equal rows count once; null keys and keys of differing rows are left out."""
+    """One row per sound key: equal rows count once; null keys and keys of differing rows are left out.
+
+    Adds ``text_digest``. A caller that reads it instead of ``page_content`` has no text shuffled.
+    """
     return (
         chunks.where(F.col(CHUNK_KEY).isNotNull())
-        .withColumn("fingerprint", chunk_fingerprint())
+        .withColumn("fingerprint", _fingerprint())
         .groupBy(CHUNK_KEY)
         .agg(
             F.any_value("page_content").alias("page_content"),
-            F.any_value("source").alias("source"),
-            (F.min("fingerprint") == F.max("fingerprint")).alias("sound"),
+            F.min("fingerprint").alias("lowest"),
+            F.max("fingerprint").alias("highest"),
         )
-        .where("sound")
-        .drop("sound")
+        .where(F.col("lowest") == F.col("highest"))
+        .select(CHUNK_KEY, "page_content", "lowest.source", "lowest.text_digest")
     )
 
 
-def chunks_without_keys(chunks: DataFrame, keyed: DataFrame) -> DataFrame:
-    """The rows of a chunk table whose key is not in ``keyed``, which holds each key once.
-
-    Copies differ in no column, so a hot key's rows are spread by the file split they were read from.
-    """
-    return join_hot_keys(
-        chunks, keyed.select(CHUNK_KEY), CHUNK_KEY, "left_anti", spread_by=F.spark_partition_id()
-    )
+def rejected_chunks(chunks: DataFrame) -> DataFrame:
+    """The rows that ``keyed_chunks`` leaves out, each with its ``problem``."""
+    conflicts = KeySet.of(check_primary_key(chunks).where(F.col("problem") == "conflict").select(CHUNK_KEY))
+    keyless = chunks.where(F.col(CHUNK_KEY).isNull()).withColumn("problem", F.lit("null_key"))
+    return keyless.unionByName(conflicts.keep(chunks).withColumn("problem", F.lit("conflict")))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askloom.functions.columns import is_true
-from askloom.functions.hashing import digest
 from askloom.models.embedders import Embedder
-from askloom.operators.chunks import CHUNK_COLUMNS, CHUNK_KEY, keyed_chunks
+from askloom.operators.chunks import CHUNK_COLUMNS, CHUNK_KEY, keyed_chunks, text_digest
 from askloom.operators.skew import join_hot_keys
+from askloom.session import materialize
 
 INDEX_COLUMNS = (*CHUNK_COLUMNS, "model_id", "embedding", "norm2")
 
@@ -31,18 +31,14 @@ def build_index(chunks: DataFrame, embedder: Embedder) -> DataFrame:
     return embed_chunks(keyed_chunks(chunks), embedder)
 
 
-def index_status(chunks: DataFrame, index: DataFrame, model_id: str) -> DataFrame:
-    """One row that counts current, missing, stale and orphaned keys and says if the index is ``ready``.
-
-    Both tables are stacked and counted instead of joined, so a hot key shrinks before the shuffle.
-    """
-    text = digest("page_content").alias("text")
+def _status(chunks: DataFrame, index: DataFrame, model_id: str) -> DataFrame:
+    """Both tables are stacked and counted instead of joined, so a hot key shrinks before the shuffle."""
     is_embedded = F.col("embedding").isNotNull() | F.col("page_content").isNull()
     is_sound = (F.col("model_id") == model_id) & is_embedded
     per_key = (
-        chunks.select(CHUNK_KEY, text, F.lit(None).cast("boolean").alias("sound"))
-        .unionByName(index.select(CHUNK_KEY, text, is_true(is_sound).alias("sound")))
-        .groupBy(CHUNK_KEY, "text")
+        chunks.select(CHUNK_KEY, "text_digest", F.lit(None).cast("boolean").alias("sound"))
+        .unionByName(index.select(CHUNK_KEY, text_digest(), is_true(is_sound).alias("sound")))
+        .groupBy(CHUNK_KEY, "text_digest")
         .agg(F.count_if(F.col("sound").isNull()).alias("n_chunks"), F.max("sound").alias("sound"))
         .groupBy(CHUNK_KEY)
         .agg(
@@ -64,9 +60,14 @@ def index_status(chunks: DataFrame, index: DataFrame, model_id: str) -> DataFram
     ).withColumn("ready", F.col("n_missing") + F.col("n_stale") + F.col("n_orphaned") == 0)
 
 
+def index_status(chunks: DataFrame, index: DataFrame, model_id: str) -> DataFrame:
+    """One row that counts current, missing, stale and orphaned keys and says if the index is ``ready``."""
+    return _status(chunks.select(CHUNK_KEY, text_digest()), index, model_id)
+
+
 def require_ready(chunks: DataFrame, index: DataFrame, model_id: str) -> None:
     """Raise ``IndexNotReady`` unless the index holds exactly the chunk table's accepted rows."""
-    status = index_status(keyed_chunks(chunks), index, model_id).first()
+    status = _status(keyed_chunks(chunks), index, model_id).first()
     if not status.ready:
         raise IndexNotReady(f"The index does not match its chunks: {status.asDict()}")
 
@@ -78,19 +79,19 @@ def plan_refresh(wanted: DataFrame, index: DataFrame, model_id: str) -> DataFram
     the same text, or needs to be embedded. Texts are compared by digest and never shuffled.
     """
     can_donate = (F.col("model_id") == model_id) & F.col("embedding").isNotNull()
-    entries = index.select(CHUNK_KEY, F.when(can_donate, digest("page_content")).alias("offered"))
-    donors = entries.groupBy(F.col("offered").alias("text")).agg(F.min(CHUNK_KEY).alias("lowest_donor"))
-    needs = wanted.select(CHUNK_KEY, digest("page_content").alias("text"), F.lit(True).alias("wanted"))
+    entries = index.select(CHUNK_KEY, F.when(can_donate, text_digest()).alias("offered"))
+    donors = entries.groupBy(F.col("offered").alias("text_digest")).agg(F.min(CHUNK_KEY).alias("lowest_donor"))
+    needs = materialize(wanted.select(CHUNK_KEY, "text_digest", F.lit(True).alias("wanted")))
     action = (
         F.when(F.col("wanted").isNull(), "drop")
-        .when(F.col("text").isNull(), "no_text")
-        .when(F.col("offered") == F.col("text"), "keep")
+        .when(F.col("text_digest").isNull(), "no_text")
+        .when(F.col("offered") == F.col("text_digest"), "keep")
         .when(F.col("lowest_donor").isNotNull(), "copy")
         .otherwise("embed")
     )
     donor_key = F.when(action == "keep", F.col(CHUNK_KEY)).when(action == "copy", F.col("lowest_donor"))
     return (
-        join_hot_keys(needs, donors, "text", "left", spread_by=CHUNK_KEY)
+        join_hot_keys(needs, donors, "text_digest", "left", spread_by=CHUNK_KEY)
         .join(entries, CHUNK_KEY, "full")
         .select(CHUNK_KEY, action.alias("action"), donor_key.alias("donor_key"))
     )

@@ -31,14 +31,17 @@ class VectorBlock:
         matrix = pc.list_flatten(table["vector"]).to_numpy(zero_copy_only=False).reshape(len(table), -1)
         norm2 = np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64)
         usable = np.isfinite(norm2) & (norm2 > 0)
-        self.rows = table.filter(usable)
-        self.matrix = matrix[usable]
-        self.norm2 = norm2[usable]
-        self.unit = self.matrix / np.sqrt(self.norm2)[:, None]
+        if not usable.all():
+            table, matrix, norm2 = table.filter(usable), matrix[usable], norm2[usable]
+        self.rows, self.matrix, self.norm2 = table, matrix, norm2
 
     def __len__(self) -> int:
         return len(self.rows)
 
+    def unit(self, precision: type = np.float64) -> np.ndarray:
+        """The vectors scaled to length 1."""
+        return np.divide(self.matrix, np.sqrt(self.norm2)[:, None], out=np.empty(self.matrix.shape, precision))
+
 
 def vector_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, VectorBlock]]:
     """The usable vectors of a task's batches, space by space."""
@@ -71,7 +74,7 @@ class _Leaders:
 
     def __init__(self, queries: VectorBlock, k: int, keys: Sequence[str]):
         self.queries, self.k, self.keys = queries, k, keys
-        self.rough = queries.unit.astype(np.float32)
+        self.rough = queries.unit(np.float32)
         # Covers the error of two single-precision cosines and one step of rounding.
         self.margin = np.float32(2e-6 + 2.4e-7 * queries.matrix.shape[1])
         self.score_to_beat = np.full(len(queries), -2.0, dtype=np.float32)
@@ -104,7 +107,7 @@ class _Leaders:
     def consider(self, entries: VectorBlock, copy_numbers: np.ndarray) -> None:
         """Take a block of entries into account. Of equal vectors only the ``k`` lowest keys can win."""
         eligible = np.flatnonzero(copy_numbers < self.k)
-        query, position = self._contenders(entries.unit[eligible].astype(np.float32))
+        query, position = self._contenders(entries.unit(np.float32)[eligible])
         entry = eligible[position]
         pairs = entries.rows.select(self.keys).take(entry)
         pairs = pairs.append_column("score", pa.array(self._exact_scores(query, entries, entry)))

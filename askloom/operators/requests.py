@@ -7,8 +7,7 @@ from pyspark.sql.types import StringType, StructType
 from askloom.functions.chat import final_message, inspect_request, request_question
 from askloom.functions.clock import floor_div, utc_day
 from askloom.functions.columns import ColumnOrName, collect_in_order, computed_once, length_or_zero
-from askloom.operators.skew import join_hot_keys
-from askloom.session import materialize_measured
+from askloom.operators.skew import KeySet
 
 MESSAGES_PER_PART = 10_000
 STATUS_OK = 200
@@ -67,19 +66,15 @@ def assemble_requests(turns: DataFrame, messages_per_part: int = MESSAGES_PER_PA
     A conversation is one row. One too long for that is sorted across the cluster and continues over
     several rows, in the order of ``part``.
     """
-    overlong, n_overlong = materialize_measured(
-        turns.groupBy("conv_id").count().where(F.col("count") > messages_per_part).select("conv_id")
-    )
+    sizes = turns.groupBy("conv_id").count()
+    overlong = KeySet.of(sizes.where(F.col("count") > messages_per_part).select("conv_id"))
     parts = turns.withColumn("part", F.lit(0))
-    if n_overlong:
-        spread = F.spark_partition_id()
-        usual = join_hot_keys(parts, overlong, "conv_id", "left_anti", spread_by=spread)
+    if overlong.size:
         # The sort is on every column, so a retried task numbers the same rows alike.
-        ordered = join_hot_keys(turns, overlong, "conv_id", "left_semi", spread_by=spread).orderBy(
-            "conv_id", "turn", "role", "text"
-        )
-        position = ordered.withColumn("part", F.monotonically_increasing_id())
-        parts = usual.unionByName(position.withColumn("part", floor_div(F.col("part"), messages_per_part)))
+        ordered = overlong.keep(turns).orderBy("conv_id", "turn", "role", "text")
+        numbered = ordered.withColumn("position", F.monotonically_increasing_id())
+        cut = numbered.select(*turns.columns, floor_div(F.col("position"), messages_per_part).alias("part"))
+        parts = overlong.exclude(parts).unionByName(cut)
     message = F.struct("role", F.col("text").alias("content"))
     return parts.groupBy("conv_id", "part").agg(collect_in_order("turn", message).alias("messages"))
 

@@ -14,9 +14,9 @@ from askloom.operators.approximate import approximate_neighbors, build_cell_inde
 from askloom.operators.chunks import CHUNK_KEY
 from askloom.operators.index import embed_text
 from askloom.operators.neighbors import Queries, as_entries, nearest_neighbors, space_and_vector
-from askloom.operators.skew import join_hot_keys
+from askloom.operators.skew import KeySet, join_hot_keys
 from askloom.program import DEFAULT_K
-from askloom.session import materialize, single_row
+from askloom.session import is_few, materialize_measured, single_row
 
 HIT_FIELDS = ("chunk_id", "score", "source", "page_content")
 SEARCH_METHODS = ("exact", "ivf")
@@ -77,12 +77,14 @@ def _question_queries(questions: DataFrame, embedder: Embedder, k: int, strict:
     """
     distinct = questions.select("question").where(F.col("question").isNotNull()).distinct()
     error = F.col("embedding_error")
+    if strict:
+        error = F.when(error.isNotNull(), F.raise_error(error)).cast("string")
     return Queries.of(
         embed_text(distinct, "question", embedder).select(
             digest("question").alias("query_id"),
             *space_and_vector("embedding"),
             F.lit(k).cast("bigint").alias("k"),
-            F.when(error.isNotNull(), F.raise_error(error)).cast("string").alias("embedding_error") if strict else error,
+            error.alias("embedding_error"),
         )
     )
 
@@ -111,11 +113,16 @@ def retrieve_topk(
     return _join_by_question(questions, id_col, listed, "inner").select(id_col, F.inline("hits"))
 
 
-def attach_chunks(hits: DataFrame, id_col: str, index: DataFrame) -> DataFrame:
-    """Add ``page_content`` and ``source`` to hits. Hits on unknown keys or null texts are dropped."""
+def attach_chunks(hits: DataFrame, id_col: str, index: DataFrame, n_hits: int) -> DataFrame:
+    """Add ``page_content`` and ``source`` to ``n_hits`` hits. Hits on unknown keys or null texts are dropped.
+
+    Few enough hits are sent to the index, so that a small batch never has the corpus shuffled.
+    """
     chunks = index.where(F.col("page_content").isNotNull()).select(
         F.col(CHUNK_KEY).alias("chunk_id"), "page_content", "source"
     )
+    if is_few(n_hits):
+        return chunks.join(F.broadcast(hits), "chunk_id")
     return join_hot_keys(hits, chunks, "chunk_id", spread_by=id_col)
 
 
@@ -153,10 +160,10 @@ def retrieve_context(
     why a question could not be embedded.
     """
     queries = _question_queries(questions, embedder, k, strict=False)
-    hits = materialize(_search(queries, index, [CHUNK_KEY], method).withColumnRenamed(CHUNK_KEY, "chunk_id"))
+    hits, n_hits = materialize_measured(_search(queries, index, [CHUNK_KEY], method))
     failures = queries.rows.select("query_id", "embedding_error").dropna()
     contexts = (
-        attach_chunks(hits, "query_id", index)
+        attach_chunks(hits.withColumnRenamed(CHUNK_KEY, "chunk_id"), "query_id", index, n_hits)
         .unionByName(failures, allowMissingColumns=True)
         .groupBy("query_id")
         .agg(_ranked_hits().alias("context"), F.max("embedding_error").alias("retrieval_error"))
@@ -173,8 +180,9 @@ def retrieval_shift(
     The best ``k`` of a union are among the best ``k`` of its parts. So the untouched entries, which
     are most of the index, are searched once and merged with the outgoing and the incoming ones.
     """
-    touched = changes.select(CHUNK_KEY, F.lit("outgoing").alias("part"))
-    present = chunks.select(CHUNK_KEY, "page_content").join(touched, CHUNK_KEY, "left").fillna({"part": "untouched"})
+    present = KeySet.of(changes.select(CHUNK_KEY)).flag(chunks, "touched").select(
+        CHUNK_KEY, "page_content", F.when(F.col("touched"), "outgoing").otherwise("untouched").alias("part")
+    )
     incoming = changes.where(~F.col("deleted")).select(CHUNK_KEY, "page_content", F.lit("incoming").alias("part"))
     keys = [CHUNK_KEY, "part"]
     own_space = F.concat_ws("/", "space", "part")

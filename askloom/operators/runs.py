@@ -80,14 +80,14 @@ def gain_intervals(final: DataFrame) -> DataFrame:
         "eval_id", F.col("run_id").alias("baseline_run"), F.col("correct").alias("baseline_correct")
     )
     difference = F.col("correct").cast("int") - F.col("baseline_correct").cast("int")
-    gain = F.avg(difference)
+    gain, n_pairs = F.avg(difference), F.count("*")
     # A difference is -1, 0 or 1, so its mean square is the mean of its absolute value.
-    reach = Z_95 * F.sqrt((F.avg(F.abs(difference)) - gain * gain) / F.count("*"))
+    reach = Z_95 * F.sqrt((F.avg(F.abs(difference)) - gain * gain) / n_pairs)
     return (
         final.join(baseline, "eval_id")
         .where(F.col("run_id") != F.col("baseline_run"))
         .groupBy("run_id")
-        .agg(F.count("*").alias("n_pairs"), gain.alias("gain"), (gain - reach).alias("low"), (gain + reach).alias("high"))
+        .agg(n_pairs.alias("n_pairs"), gain.alias("gain"), (gain - reach).alias("low"), (gain + reach).alias("high"))
         .withColumn("material", (F.col("low") > 0) | (F.col("high") < 0))
     )
 

@@ -3,11 +3,13 @@
 import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askloom.functions.columns import ColumnOrName
+from askloom.session import is_few, materialize_measured
 
 ROWS_PER_SALT = 20_000
 MAX_SALTS = 4_096
@@ -53,6 +55,41 @@ def join_hot_keys(
     return salted.join(replicated, [key, "_salt"], how).drop("_salt")
 
 
+@dataclass(frozen=True)
+class KeySet:
+    """Distinct values of one id column, stored and counted, by which a large table can be divided.
+
+    Few keys are broadcast, and the table is not shuffled at all. Many are joined with salt.
+    """
+
+    keys: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> "KeySet":
+        """Store and count a column of distinct ids."""
+        return cls(*materialize_measured(keys))
+
+    def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        (key,) = self.keys.columns
+        if is_few(self.size):
+            return rows.join(F.broadcast(keys), key, how)
+        # Copies of a row differ in no column, so they are spread by the file split they were read from.
+        return join_hot_keys(rows, keys, key, how, spread_by=F.spark_partition_id())
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return self._join(rows, self.keys, "left_semi")
+
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        """The rows that have another key, or none."""
+        return self._join(rows, self.keys, "left_anti")
+
+    def flag(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add whether each row has one of the keys."""
+        return self._join(rows, self.keys.withColumn(name, F.lit(True)), "left").fillna({name: False})
+
+
 def first_per_group(
     rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName], n: int, name: str
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from askloom.functions.clock import MILLISECOND, SECOND, floor_div, total_time
 from askloom.functions.columns import computed_once, is_true
-from askloom.operators.skew import join_hot_keys, preceding_max
+from askloom.operators.skew import KeySet, join_hot_keys, preceding_max
 from askloom.operators.traces import distinct_spans
 from askloom.session import materialize, materialize_measured
 
@@ -143,9 +143,7 @@ def tree_paths(spans: DataFrame, max_spans_walked: int = MAX_SPANS_WALKED) -> Da
     """
     links = spans.select("span_id", "request_id", "parent_span_id", "step")
     sizes = links.groupBy("request_id").count()
-    large, n_large = materialize_measured(sizes.where(F.col("count") > max_spans_walked).select("request_id"))
-    if not n_large:
+    large = KeySet.of(sizes.where(F.col("count") > max_spans_walked).select("request_id"))
+    if not large.size:
         return _walk_traces(links)
-    spread = F.spark_partition_id()
-    walked = _walk_traces(join_hot_keys(links, large, "request_id", "left_anti", spread_by=spread))
-    return walked.unionByName(_double_chains(join_hot_keys(links, large, "request_id", "left_semi", spread_by=spread)))
+    return _walk_traces(large.exclude(links)).unionByName(_double_chains(large.keep(links)))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askloom.functions.clock import HOUR, MILLISECOND, SECOND, floor_div, micros_between, total_time, utc_day
-from askloom.functions.columns import ColumnOrName, computed_once, is_true, let, zero_if_null
+from askloom.functions.columns import ColumnOrName, computed_once, let, zero_if_null
 from askloom.functions.strict_json import member, parse_object, typed
 from askloom.operators.requests import distinct_requests, succeeded
 from askloom.operators.skew import first_per_group, join_hot_keys, running_sum
@@ -15,6 +15,7 @@ PERCENTILES = (50, 95, 99)
 PERCENTILE_ACCURACY = 1_000
 TIMED_STEPS = ("root", "retrieve", "format", "lm_call", "parse")
 WRAPPING_STEPS = ("root", "predict")
+TOKEN_KINDS = ("prompt_tokens", "completion_tokens")
 
 
 def duration() -> Column:
@@ -42,9 +43,7 @@ def token_counts() -> Column:
     """A call's ``prompt_tokens`` and ``completion_tokens``, each null unless its outputs hold an integer."""
     return let(
         parse_object("outputs", ["usage"])["usage"],
-        lambda usage: F.struct(
-            *[typed(member(usage, f"$.{name}"), "bigint").alias(name) for name in ("prompt_tokens", "completion_tokens")]
-        ),
+        lambda usage: F.struct(*[typed(member(usage, f"$.{name}"), "bigint").alias(name) for name in TOKEN_KINDS]),
     )
 
 
@@ -55,43 +54,51 @@ def logged_completions(spans: DataFrame) -> DataFrame:
     return calls.withColumn("error", F.when(F.col("completion").isNull(), "no_completion"))
 
 
+def _exact_percentiles(histogram: DataFrame) -> DataFrame:
+    """Each step's percentiles from its count ``n_timed`` of each duration.
+
+    Counts per whole second show in which second each percentile lies, and only those are sorted.
+    """
+    n_timed, percent = F.col("n_timed"), F.col("percent")
+    timed = histogram.dropna(subset="micros").withColumn("second", floor_div(F.col("micros"), SECOND))
+    of_step = Window.partitionBy("step")
+    position = floor_div(percent * F.col("n_all") + 99, 100) - F.col("n_before")
+    targets = (
+        timed.groupBy("step", "second")
+        .agg(F.sum(n_timed).alias("n_timed"))
+        .withColumn("n_all", F.sum(n_timed).over(of_step))
+        .withColumn("n_before", F.sum(n_timed).over(of_step.orderBy("second")) - n_timed)
+        .withColumn("percent", F.explode(F.lit(list(PERCENTILES))))
+        .where(position.between(1, n_timed))
+        .select("step", "second", "percent", position.alias("position"))
+    )
+    rising = Window.partitionBy("step", "second", "percent").orderBy("micros")
+    return (
+        timed.join(targets, ["step", "second"])
+        .withColumn("n_so_far", F.sum(n_timed).over(rising))
+        .where(F.col("n_so_far") >= F.col("position"))
+        .groupBy("step")
+        .agg(*[F.min(F.when(percent == p, F.col("micros") / MILLISECOND)).alias(f"p{p}_ms") for p in PERCENTILES])
+    )
+
+
 def span_stats(spans: DataFrame) -> DataFrame:
     """Per step: spans, failures, and the mean, maximum and exact percentiles of the durations.
 
-    There are only a few steps, so a step's durations are never gathered. They are counted by value,
-    and each value's rank comes from a running sum that many tasks share.
+    There are only a few steps, so a step's durations are counted by value and never gathered.
     """
-    micros, n_spans = F.col("micros"), F.col("n_spans")
-    by_duration = (
+    micros = F.col("micros")
+    histogram = materialize(
         distinct_spans(spans, "step", duration(), has_failed())
         .groupBy("step", "micros")
         .agg(F.count("*").alias("n_spans"), F.count_if("failed").alias("n_errors"), F.count(micros).alias("n_timed"))
     )
-    by_duration = materialize(by_duration)
-    totals = by_duration.groupBy("step").agg(
+    totals = histogram.groupBy("step").agg(
         *[F.sum(name).alias(name) for name in ("n_spans", "n_errors", "n_timed")],
-        F.try_divide(total_time(micros * n_spans, MILLISECOND), F.sum("n_timed")).alias("mean_ms"),
+        F.try_divide(total_time(micros * F.col("n_timed"), MILLISECOND), F.sum("n_timed")).alias("mean_ms"),
         (F.max(micros) / MILLISECOND).alias("max_ms"),
     )
-    ranked = running_sum(
-        by_duration.where(micros.isNotNull()).select("step", "micros", "n_spans"),
-        "last_rank",
-        "n_spans",
-        keys=["step"],
-        order=["micros"],
-        block=floor_div(micros, SECOND),
-    )
-    percentiles = (
-        ranked.join(totals.select("step", "n_timed"), "step")
-        .groupBy("step")
-        .agg(
-            *[
-                (F.min(F.when(100 * F.col("last_rank") >= p * F.col("n_timed"), micros)) / MILLISECOND).alias(f"p{p}_ms")
-                for p in PERCENTILES
-            ]
-        )
-    )
-    return totals.join(percentiles, "step", "left").select(
+    return totals.join(_exact_percentiles(histogram), "step", "left").select(
         "step", "n_spans", "n_errors", "n_timed", "mean_ms", *[f"p{p}_ms" for p in PERCENTILES], "max_ms"
     )
 
@@ -112,13 +119,13 @@ def daily_latency(spans: DataFrame) -> DataFrame:
 
 def trace_timings(spans: DataFrame) -> DataFrame:
     """One row per request: the time spent in each step, its retries and whether its root failed."""
-    step = F.col("step")
+    step, micros = F.col("step"), F.col("micros")
     return (
         distinct_spans(spans, "request_id", "step", duration(), has_failed())
         .groupBy("request_id")
         .agg(
             F.count("*").alias("n_spans"),
-            *[total_time(F.when(step == name, F.col("micros")), MILLISECOND).alias(f"{name}_ms") for name in TIMED_STEPS],
+            *[total_time(F.when(step == name, micros), MILLISECOND).alias(f"{name}_ms") for name in TIMED_STEPS],
             F.greatest(F.count_if(step == "predict") - 1, F.lit(0)).alias("n_retries"),
             F.bool_or(F.when(step == "root", F.col("failed"))).alias("failed"),
         )
@@ -161,10 +168,7 @@ def daily_token_usage(spans: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_calls"),
             F.count_if(~metered).alias("n_unmetered"),
-            *[
-                F.sum(F.when(metered, F.col("usage")[name]).otherwise(0)).alias(name)
-                for name in ("prompt_tokens", "completion_tokens")
-            ],
+            *[F.sum(F.when(metered, F.col("usage")[name]).otherwise(0)).alias(name) for name in TOKEN_KINDS],
         )
         .withColumn("tokens_to_date", F.sum(F.col("prompt_tokens") + F.col("completion_tokens")).over(to_date))
     )
@@ -224,10 +228,10 @@ def reconcile(log: DataFrame, spans: DataFrame) -> DataFrame:
     Each span mentions its own id and its parent's. A parent is lost if its id is mentioned only by
     children, which grouping shows without joining spans to spans.
     """
-    parent = F.col("parent_span_id")
+    parent, unknown = F.col("parent_span_id"), F.lit(None).cast("boolean")
     mentions = F.array(
         F.struct("span_id", F.lit(True).alias("exists"), F.when(parent.isNull(), has_failed()).alias("root_failed")),
-        F.struct(parent.alias("span_id"), F.lit(False).alias("exists"), F.lit(None).cast("boolean").alias("root_failed")),
+        F.struct(parent.alias("span_id"), F.lit(False).alias("exists"), unknown.alias("root_failed")),
     )
     traces = (
         spans.select("request_id", F.inline(mentions))
@@ -246,7 +250,7 @@ def reconcile(log: DataFrame, spans: DataFrame) -> DataFrame:
         .when(F.col("served").isNull(), "not_logged")
         .when(F.col("root_failed").isNull(), "no_root")
         .when(~F.col("whole"), "lost_parent")
-        .when(is_true(F.col("served") == F.col("root_failed")), "status_differs")
+        .when(F.col("served") == F.col("root_failed"), "status_differs")
     )
     return (
         distinct_requests(log, succeeded().alias("served"))

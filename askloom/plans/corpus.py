@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askloom.operators import changes, chunks, exports
-from askloom.operators.chunks import CHUNK_COLUMNS
-from askloom.session import materialize
 from askloom.sources.catalog import CHANGE_TRACKING, overwrite_table
 from askloom.sources.chunk_files import bad_lines, good_records, parse_chunk_lines, read_chunks_jsonl
 from askloom.sources.folders import next_version, write_version
@@ -26,22 +24,18 @@ def _read_feeds(spark: SparkSession, data_dir: str, workspace: Workspace) -> lis
 
 
 def read_chunk_files(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Every line of the JSONL exports as the loader sees it: its file, its status and its fields."""
-    feeds = _read_feeds(spark, data_dir, open_workspace(spark, workspace))
-    return chunks.union_sources(*feeds).select(
-        "file_name", "status", "chunk_index", "page_content", "source", F.col("metadata")["title"].alias("title")
-    )
+    """Every line of the JSONL exports as the loader sees it: its status and its fields."""
+    lines = chunks.union_sources(*_read_feeds(spark, data_dir, open_workspace(spark, workspace)))
+    return lines.select("status", "chunk_index", "page_content", "source", F.col("metadata")["title"].alias("title"))
 
 
 def ingest_chunk_files(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Replace the chunk table by the good lines of all clouds' JSONL exports, and quarantine the bad ones."""
     workspace = open_workspace(spark, workspace)
-    feeds = _read_feeds(spark, data_dir, workspace)
-    lines = chunks.union_sources(*[chunks.align_columns(chunks.drop_metadata(feed)) for feed in feeds])
-    # Parsed once for both outputs. Only the lines that will be quarantined keep their raw text.
-    lines = materialize(lines.withColumn("line_text", F.when(F.col("status") != "good", F.col("line_text"))))
-    write_version(bad_lines(lines), workspace.path(BAD_LINES))
-    return overwrite_table(chunks.rename_chunk_key(good_records(lines)), workspace, workspace.chunk_table, CHANGE_TRACKING)
+    write_version(bad_lines(parse_chunk_lines(_export_lines(spark, data_dir))), workspace.path(BAD_LINES))
+    feeds = [good_records(feed) for feed in _read_feeds(spark, data_dir, workspace)]
+    combined = chunks.union_sources(*[chunks.align_columns(chunks.drop_metadata(feed)) for feed in feeds])
+    return overwrite_table(chunks.rename_chunk_key(combined), workspace, workspace.chunk_table, CHANGE_TRACKING)
 
 
 def chunk_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,10 +61,8 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def diff_chunk_export(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Compare the newest export with the chunk table and add the differences to a change feed as one version."""
     feed = open_workspace(spark, workspace).path("change_feed")
-    stored = chunks.keyed_chunks(read_table(spark, data_dir, "doc_chunks"))
-    records = good_records(parse_chunk_lines(_export_lines(spark, data_dir)))
-    exported = chunks.keyed_chunks(chunks.rename_chunk_key(records).select(*CHUNK_COLUMNS))
-    differences = changes.change_feed(stored, exported, next_version(spark, feed))
+    exported = chunks.rename_chunk_key(good_records(parse_chunk_lines(_export_lines(spark, data_dir))))
+    differences = changes.change_feed(read_table(spark, data_dir, "doc_chunks"), exported, next_version(spark, feed))
     return write_version(differences, feed).drop("commit_version")
 
 

@@ -3,7 +3,7 @@
 from askloom.plans import shared_sql as sql
 
 READ_CHUNK_FILES = f"""
-SELECT file_name, status, unique_chunk_index AS chunk_index, page_content, source,
+SELECT status, unique_chunk_index AS chunk_index, page_content, source,
        json_extract_string(body, '$.metadata.title') AS title
 FROM {sql.EXPORT_LINES}
 """

@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askloom.functions.columns import comma_joined
-from askloom.functions.hashing import digest
 from askloom.models import Models
 from askloom.models.hosted import hosted_models
 from askloom.operators.answering import limit_context, respond, with_own_program
 from askloom.operators.candidates import candidate_grid
-from askloom.operators.chunks import CHUNK_KEY, keyed_chunks
+from askloom.operators.chunks import CHUNK_KEY, keyed_chunks, text_digest
 from askloom.operators.evaluation import example_cases, judge_correctness
 from askloom.operators.examples import in_split
 from askloom.operators.index import IndexNotReady, embed_text
@@ -38,7 +37,7 @@ from askloom.workspace import Workspace, open_workspace
 VECTOR_SCHEMA = "text_digest binary, model_id string, embedding array<float>, norm2 double, error string"
 ANSWER_SCHEMA = "request_id bigint, program_id bigint, question string, chunk_ids string, response string, error string"
 VERDICT_SCHEMA = "attempt_id bigint, verdict string, correct boolean, error string"
-QUESTION_GUIDELINES = "Write as a newcomer or a seasoned operator would: short, natural, and without quoting the passage."
+QUESTION_GUIDELINES = "Ask as a newcomer or a seasoned operator would: briefly, and without quoting the passage."
 SEARCH_TRIALS = 6
 
 
@@ -52,7 +51,7 @@ def _embed_once_per_text(chunks: DataFrame, workspace: Workspace, models: Models
     def embed(texts: DataFrame) -> DataFrame:
         return embed_text(texts, "page_content", models.embedder).withColumnRenamed("embedding_error", "error")
 
-    keyed = chunks.select(CHUNK_KEY, "page_content", "source", digest("page_content").alias("text_digest"))
+    keyed = chunks.select(CHUNK_KEY, "page_content", "source", text_digest())
     texts = keyed.select("text_digest", "page_content").dropna().distinct()
     folder = _results_folder(workspace, "vectors", models.embedder.model_id)
     vectors = compute_resumably(texts, "text_digest", embed, VECTOR_SCHEMA, folder)
@@ -70,11 +69,11 @@ def _searchable_entries(spark: SparkSession, data_dir: str, workspace: Workspace
 def embed_with_hosted_model(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, models: Models | None = None
 ) -> DataFrame:
-    """Embed the chunk table into the index. Returns each key's vector length and sum of squares, or error."""
+    """Store a vector for every sound chunk. Returns each key's vector length and sum of squares, or error."""
     workspace, models = open_workspace(spark, workspace), models or hosted_models(spark)
     chunks = materialize(keyed_chunks(read_table(spark, data_dir, "doc_chunks")))
     entries = _embed_once_per_text(chunks, workspace, models).withColumn("model_id", F.lit(models.embedder.model_id))
-    return overwrite_table(entries, workspace, workspace.index_table).select(
+    return overwrite_table(entries, workspace, "chunk_vectors").select(
         CHUNK_KEY, "model_id", F.array_size("embedding").cast("bigint").alias("n_dimensions"), "norm2", "error"
     )
 
@@ -100,7 +99,8 @@ def answer_with_hosted_model(
 
     requests = distinct_requests(read_table(spark, data_dir, "inference_log"), "program_id", logged_question())
     model_id = models.language_model.model_id
-    answers = compute_resumably(requests, "request_id", answer, ANSWER_SCHEMA, _results_folder(workspace, "answers", model_id))
+    folder = _results_folder(workspace, "answers", model_id)
+    answers = compute_resumably(requests, "request_id", answer, ANSWER_SCHEMA, folder)
     return answers.withColumn("model_id", F.lit(model_id))
 
 
@@ -109,7 +109,8 @@ def judge_with_hosted_model(
 ) -> DataFrame:
     """Have the judge model say of every recorded response whether it means the same as the expected one."""
     workspace, models = open_workspace(spark, workspace), models or hosted_models(spark)
-    attempts = with_expected_response(read_table(spark, data_dir, "judged_responses"), read_table(spark, data_dir, "eval_set"))
+    recorded = read_table(spark, data_dir, "judged_responses")
+    attempts = with_expected_response(recorded, read_table(spark, data_dir, "eval_set"))
     verdicts = compute_resumably(
         attempts.select("attempt_id", "question", "response", "expected_response"),
         "attempt_id",

@@ -7,9 +7,10 @@ from askloom.functions.vectors import is_usable
 from askloom.models import OFFLINE_MODELS, Models
 from askloom.operators import cells, index, retrieval
 from askloom.operators.changes import latest_changes
-from askloom.operators.chunks import CHUNK_COLUMNS, CHUNK_KEY, chunks_without_keys, keyed_chunks
+from askloom.operators.chunks import CHUNK_COLUMNS, CHUNK_KEY, keyed_chunks, rejected_chunks
 from askloom.operators.neighbors import as_entries
 from askloom.operators.requests import last_message
+from askloom.operators.skew import KeySet
 from askloom.plans.inputs import CURRENT_MODEL, CURRENT_SPACE
 from askloom.session import materialize
 from askloom.sources.catalog import overwrite_table
@@ -19,11 +20,14 @@ from askloom.workspace import Workspace, open_workspace
 
 
 def store_index(chunks: DataFrame, workspace: Workspace, models: Models) -> DataFrame:
-    """Index a chunk table, quarantine the rows with unsound keys, and confirm that the stored index is ready."""
-    entries = overwrite_table(index.build_index(chunks, models.embedder), workspace, workspace.index_table)
-    write_version(chunks_without_keys(chunks, entries), workspace.path("quarantine/chunks"))
-    index.require_ready(chunks, entries, models.embedder.model_id)
-    return entries
+    """Index a chunk table and quarantine the rows with unsound keys. Only a ready index replaces the last one."""
+    write_version(rejected_chunks(chunks), workspace.path("quarantine/chunks"))
+    return overwrite_table(
+        index.build_index(chunks, models.embedder),
+        workspace,
+        workspace.index_table,
+        check=lambda written: index.require_ready(chunks, written, models.embedder.model_id),
+    )
 
 
 def build_vector_index(
@@ -55,9 +59,9 @@ def index_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_index_refresh(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """What to do per key to bring the index up to date, reusing vectors. Stores the texts left to embed."""
-    wanted = materialize(keyed_chunks(read_table(spark, data_dir, "doc_chunks")).drop("source"))
-    plan = materialize(index.plan_refresh(wanted, read_table(spark, data_dir, "index_entries"), CURRENT_MODEL))
-    to_embed = wanted.join(plan.where(F.col("action") == "embed"), CHUNK_KEY, "left_semi")
+    chunks, entries = read_table(spark, data_dir, "doc_chunks"), read_table(spark, data_dir, "index_entries")
+    plan = materialize(index.plan_refresh(keyed_chunks(chunks), entries, CURRENT_MODEL))
+    to_embed = KeySet.of(plan.where(F.col("action") == "embed").select(CHUNK_KEY)).keep(chunks)
     write_version(to_embed.select("page_content").distinct(), open_workspace(spark, workspace).path("texts_to_embed"))
     return plan
 

@@ -32,6 +32,11 @@ PROMOTION_SCHEMA = """
     n_losses bigint, promoted boolean"""
 
 
+def _curated_cases(spark: SparkSession, data_dir: str, models: Models, k: int) -> DataFrame:
+    index = searchable_entries(spark, data_dir, models)
+    return materialize(example_cases(load_curated(spark, data_dir), index, models.embedder, k))
+
+
 def save_program(spark: SparkSession, program: Program, path: str) -> None:
     """Save a program as a JSON file and confirm that it loads back unchanged."""
     reloaded = list(iterate_programs(program_state(spark, path, program_table(spark, [program]))))
@@ -50,7 +55,8 @@ def load_curated_examples(spark: SparkSession, data_dir: str, workspace: Workspa
     workspace = open_workspace(spark, workspace)
     records = examples.split_train_val(read_qa_sheets(spark, data_dir, workspace), key="example_id")
     marked = examples.to_examples(records, {"Question": "question", "Answer": "response"})
-    return write_version(marked, workspace.path("examples/curated")).select("inputs.question", "labels.response", "split")
+    stored = write_version(marked, workspace.path("examples/curated"))
+    return stored.select("inputs.question", "labels.response", "split")
 
 
 def split_train_val(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +113,8 @@ def optimize_program(
     run_name: str = "grid_search",
 ) -> DataFrame:
     """Try three instructions with three demo sets on the validation pairs, and save the best program."""
-    cases = example_cases(load_curated(spark, data_dir), searchable_entries(spark, data_dir, models), models.embedder)
-    programs, scores = optimization.optimize_program(PLAIN_PROGRAM, materialize(cases), models)
+    cases = _curated_cases(spark, data_dir, models, PLAIN_PROGRAM.k)
+    programs, scores = optimization.optimize_program(PLAIN_PROGRAM, cases, models)
     recorded = record_search(programs, scores, open_workspace(spark, workspace), run_name)
     return recorded.select("candidate_id", "state_json", "n_val", "n_correct", "chosen")
 
@@ -116,8 +122,8 @@ def optimize_program(
 def score_candidates(spark: SparkSession, data_dir: str, models: Models = OFFLINE_MODELS) -> DataFrame:
     """Score every readable saved program on all curated pairs."""
     programs, k = load_programs(spark, data_dir)
-    cases = example_cases(load_curated(spark, data_dir), searchable_entries(spark, data_dir, models), models.embedder, k)
-    return optimization.score_candidates(iterate_programs(programs), materialize(cases), models)
+    cases = _curated_cases(spark, data_dir, models, k)
+    return optimization.score_candidates(iterate_programs(programs), cases, models)
 
 
 def race_candidates(
@@ -125,9 +131,9 @@ def race_candidates(
 ) -> DataFrame:
     """Find a near-best saved program with fewer model calls by dropping weak ones early. Stores all standings."""
     programs, k = load_programs(spark, data_dir)
-    cases = example_cases(load_curated(spark, data_dir), searchable_entries(spark, data_dir, models), models.embedder, k)
+    cases = _curated_cases(spark, data_dir, models, k)
     history = write_version(
-        optimization.race_programs(programs, materialize(cases), models), open_workspace(spark, workspace).path("races")
+        optimization.race_programs(programs, cases, models), open_workspace(spark, workspace).path("races")
     )
     winner = history.orderBy(F.desc("round_no"), F.desc("n_correct"), "program_id").limit(1).select("program_id")
     return (
@@ -140,7 +146,7 @@ def race_candidates(
 def promote_best_program(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, models: Models = OFFLINE_MODELS
 ) -> DataFrame:
-    """Pick the best saved program on the curated pairs, and serve it if it beats the plain one on the evaluation set."""
+    """Pick the best saved program on curated pairs; release it if it beats the plain one on the evaluation set."""
     workspace = open_workspace(spark, workspace)
     programs, k = load_programs(spark, data_dir)
     if programs.isEmpty():

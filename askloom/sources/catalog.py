@@ -1,6 +1,6 @@
 """Tables known by a qualified ``catalog.schema.table`` name."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -44,16 +44,23 @@ def scan_table(spark: SparkSession, catalog: str, schema: str, name: str) -> Dat
 
 
 def overwrite_table(
-    rows: DataFrame, workspace: Workspace, name: str, properties: Mapping[str, str] | None = None
+    rows: DataFrame,
+    workspace: Workspace,
+    name: str,
+    properties: Mapping[str, str] | None = None,
+    check: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Replace a table of the workspace's schema, creating the schema if needed, and read it back.
 
-    The rows go to a new folder, and the name moves only once they are all there. A load that fails
-    leaves the previous table, and queries that are still reading that one are not disturbed.
+    The rows go to a new folder, and the name moves only once they are all there and ``check``, if
+    given, has not raised on them. So a load that fails leaves the previous table, and queries that
+    are still reading that one are not disturbed.
     """
     spark = rows.sparkSession
     folder = new_version_folder(spark, workspace.path("tables", name))
     rows.write.parquet(folder)
+    if check:
+        check(spark.read.schema(rows.schema).parquet(folder))
     _register(spark, workspace, name, folder, rows.schema, properties or {})
     return scan_table(spark, workspace.catalog, workspace.schema, name)
 

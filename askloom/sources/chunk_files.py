@@ -49,10 +49,9 @@ def read_chunks_jsonl(
     No line stops the read. With ``schema=None`` the fields are inferred from all lines first.
     """
     if schema is None:
-        schema = spark.read.json(path).drop("_corrupt_record", "file_name").schema
+        schema = spark.read.json(path).drop("_corrupt_record").schema
     files = spark.read.text(path, lineSep="\n")
-    file_name = F.col("file_name") if "file_name" in files.columns else source_file_name()
-    lines = files.select(file_name.cast("string").alias("file_name"), F.col("value").alias("line_text"))
+    lines = files.select(source_file_name().alias("file_name"), F.col("value").alias("line_text"))
     return parse_chunk_lines(lines, schema)
 
 

@@ -12,7 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from askloom.session import is_few
+
 COMPACT_AFTER_BATCHES = 16
+COMPACT_AT_SHARE = 0.1
 
 
 class BatchLog:
@@ -50,8 +53,9 @@ class BatchLog:
 class KeyedTable:
     """A table with one row per key, where an upsert writes only the rows that it changes.
 
-    A key's row is the one from the latest batch. Every ``compact_after`` batches the table is
-    written out as a snapshot, so a read merges one snapshot with a few small batches.
+    A key's row is the one from the latest batch. A read merges the last snapshot with the batches
+    since. Every ``compact_after`` batches a new snapshot is written if those have grown to a tenth
+    of the old one, so a large table is not rewritten for a trickle of changes.
     """
 
     def __init__(
@@ -70,7 +74,7 @@ class KeyedTable:
 
     def is_started(self) -> bool:
         """Whether anything has been stored."""
-        return bool(self.snapshots.batches() or self.upserts.batches())
+        return any(self._live_folders())
 
     def start_from(self, rows: DataFrame) -> None:
         """Store the rows that the table holds before batch 0."""
@@ -79,15 +83,23 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace ``rows``, which hold each key once. Replaying a batch changes nothing."""
         self.upserts.append(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        if batch_id + 1 - max(self.snapshots.batches(), default=0) >= self.compact_after:
-            self.snapshots.append(self.read().orderBy(self.keys), batch_id + 1)
-
-    def read(self) -> DataFrame:
-        """The current row of every key. Snapshot ``n`` holds the batches numbered below ``n``."""
+        if (batch_id + 1) % self.compact_after == 0:
+            snapshots, folders = self._live_folders()
+            n_settled = self.snapshots.read_folders(snapshots).count()
+            if self.upserts.read_folders(folders).count() >= COMPACT_AT_SHARE * n_settled:
+                self.snapshots.append(self.read().orderBy(self.keys), batch_id + 1)
+
+    def _live_folders(self) -> tuple[list[str], list[str]]:
+        """The last snapshot, if any, and the batches since. Snapshot ``n`` holds the batches below ``n``."""
         snapshots = self.snapshots.batches()
         covered = max(snapshots, default=0)
-        settled = self.snapshots.read_folders([snapshots[covered]] if snapshots else [])
-        folders = [folder for n, folder in self.upserts.batches().items() if n >= covered]
+        later = [folder for n, folder in self.upserts.batches().items() if n >= covered]
+        return [snapshots[covered]] if snapshots else [], later
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        snapshots, folders = self._live_folders()
+        settled = self.snapshots.read_folders(snapshots)
         if not folders:
             return settled
         written = self.upserts.read_folders(folders)
@@ -109,9 +121,10 @@ class KeyedTable:
         if not self.is_started():
             return self.read().limit(0)
         key = self.keys[0]
-        low, high = rows.agg(F.min(key), F.max(key)).first()
+        low, high, n_wanted = rows.agg(F.min(key), F.max(key), F.count(key)).first()
+        wanted = rows.select(key).distinct()
         in_range = self.read().where(F.col(key).between(low, high))
-        return in_range.join(rows.select(key).distinct(), key, "left_semi")
+        return in_range.join(F.broadcast(wanted) if is_few(n_wanted) else wanted, key, "left_semi")
 
 
 def source_file_name() -> Column:

@@ -19,11 +19,11 @@ def chunk_export_lines(uploads: DataFrame) -> DataFrame:
 def land_chunk_exports(uploads: DataFrame, path: str) -> list[str]:
     """Write the exports as JSONL files under ``path`` and return one folder per feed.
 
-    Line order means nothing in JSONL, so each task writes the lines it holds, without a shuffle.
+    Neither line order nor file bounds mean anything in JSONL. So each task writes one file per feed,
+    which needs no shuffle and makes no small files.
     """
     folder = new_version_folder(uploads.sparkSession, path)
-    lines = chunk_export_lines(uploads).select("feed", "file_name", "line_text")
-    lines.write.partitionBy("feed", "file_name").text(folder)
+    chunk_export_lines(uploads).select("feed", "line_text").write.partitionBy("feed").text(folder)
     return matching_paths(uploads.sparkSession, f"{folder}/feed=*") or [folder]
 
 

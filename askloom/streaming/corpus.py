@@ -63,8 +63,8 @@ def _changed_entries(winners: DataFrame, stored: DataFrame, embedder: Embedder)
         & (F.col("old.model_id") == embedder.model_id)
         & F.col("old.embedding").isNotNull()
     )
-    embedded = embed_text(newer.withColumn("new_text", F.when(live & ~reusable, F.col("page_content"))), "new_text", embedder)
-    return embedded.withColumns(
+    new_text = F.when(live & ~reusable, F.col("page_content"))
+    return embed_text(newer.withColumn("new_text", new_text), "new_text", embedder).withColumns(
         {name: F.when(live & reusable, F.col("old")[name]).when(live, F.col(name)) for name in ("embedding", "norm2")}
     )
 

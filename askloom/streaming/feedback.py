@@ -7,7 +7,7 @@ from askloom.functions.clock import HOUR, SECOND, micros_between
 from askloom.operators.feedback import latest_votes
 from askloom.operators.skew import join_hot_keys
 from askloom.sources.folders import BatchLog, KeyedTable
-from askloom.streaming.runner import run_available
+from askloom.streaming.runner import first_arrivals, run_available
 
 RATING_PERIOD = 168 * HOUR
 
@@ -15,7 +15,8 @@ VOTE_SCHEMA = "request_id bigint, reviewer_id bigint, given_at timestamp, feedba
 TALLY_SCHEMA = "request_id bigint, n_positive bigint, n_negative bigint, last_feedback_id bigint, last_positive boolean"
 ANSWER_SCHEMA = "request_id bigint, program_id bigint, requested_at timestamp, response string"
 RATING_SCHEMA = "request_id bigint, feedback_id bigint, given_at timestamp, positive boolean"
-PAIR_SCHEMA = "feedback_id bigint, request_id bigint, program_id bigint, response string, positive boolean, delay_s double"
+PAIR_SCHEMA = """
+    feedback_id bigint, request_id bigint, program_id bigint, response string, positive boolean, delay_s double"""
 
 
 def vote_tallies(feedback: DataFrame, path: str) -> DataFrame:
@@ -67,7 +68,7 @@ def rated_answers(log: DataFrame, feedback: DataFrame, path: str, rating_period:
         answers.upsert(new_answers, batch_id)
         ratings.upsert(new_ratings, batch_id)
 
-    logged = log.select(answers.columns).dropDuplicates(["request_id"])
-    given = feedback.dropna(subset="request_id").select(ratings.columns).dropDuplicates(["feedback_id"])
+    logged = first_arrivals(log.select(answers.columns), "request_id")
+    given = first_arrivals(feedback.dropna(subset="request_id").select(ratings.columns), "feedback_id")
     run_available(logged.unionByName(given, allowMissingColumns=True), path, pair_up)
     return pairs.read()

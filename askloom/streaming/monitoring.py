@@ -9,9 +9,9 @@ from askloom.functions.clock import MINUTE, micros_between, period, utc_hour
 from askloom.functions.columns import is_true, let
 from askloom.operators.answering import TRACE_STEPS
 from askloom.operators.requests import succeeded
-from askloom.operators.traces import has_failed, model_calls, token_counts
+from askloom.operators.traces import TOKEN_KINDS, has_failed, model_calls, token_counts
 from askloom.sources.folders import KeyedTable
-from askloom.streaming.runner import run_available
+from askloom.streaming.runner import first_arrivals, run_available
 
 SESSION_GAP = 30 * MINUTE
 SESSION_SCHEMA = (
@@ -30,9 +30,9 @@ def serving_health(log: DataFrame, path: str) -> DataFrame:
     """Requests, refusals, failures and latency per hour and program."""
     status = F.col("status_code")
     totals = (
-        log.select("request_id", "program_id", "status_code", "latency_ms", utc_hour("requested_at").alias("hour_start"))
-        .dropDuplicates(["request_id"])
-        .groupBy("hour_start", "program_id")
+        log.select("request_id", "program_id", "status_code", "latency_ms", "requested_at")
+        .transform(first_arrivals, "request_id")
+        .groupBy(utc_hour("requested_at").alias("hour_start"), "program_id")
         .agg(
             F.count("*").alias("n_requests"),
             F.count_if(status.between(400, 499)).alias("n_rejected"),
@@ -46,14 +46,11 @@ def serving_health(log: DataFrame, path: str) -> DataFrame:
 
 def token_load(spans: DataFrame, path: str, length: str = "60 minutes", slide: str = "15 minutes") -> DataFrame:
     """Model calls, failures and tokens in sliding windows."""
-    zero = F.lit(0)
-    used = let(
-        token_counts(), lambda usage: F.coalesce(usage["prompt_tokens"], zero) + F.coalesce(usage["completion_tokens"], zero)
-    )
+    used = let(token_counts(), lambda usage: sum(F.coalesce(usage[kind], F.lit(0)) for kind in TOKEN_KINDS))
     totals = (
         model_calls(spans)
         .select("span_id", "started_at", has_failed(), used.alias("tokens"))
-        .dropDuplicates(["span_id"])
+        .transform(first_arrivals, "span_id")
         .groupBy(F.window("started_at", length, slide))
         .agg(F.count("*").alias("n_calls"), F.count_if("failed").alias("n_errors"), F.sum("tokens").alias("tokens"))
         .select(F.col("window.start").alias("window_start"), "n_calls", "n_errors", "tokens")
@@ -66,7 +63,7 @@ def assemble_traces(spans: DataFrame, path: str) -> DataFrame:
     missing = [F.when(~F.bool_or(F.col("step") == step), step) for step, _ in TRACE_STEPS]
     totals = (
         spans.select("span_id", "request_id", "step", "started_at", "ended_at", has_failed())
-        .dropDuplicates(["span_id"])
+        .transform(first_arrivals, "span_id")
         .groupBy("request_id")
         .agg(
             F.count("*").alias("n_spans"),
@@ -124,5 +121,5 @@ def user_sessions(log: DataFrame, path: str, gap: int = SESSION_GAP) -> DataFram
         table.upsert(_merge_sessions(requests, table.read_matching(requests).where(is_live), gap), batch_id)
 
     named = log.dropna(subset="user_id").select("request_id", "user_id", "requested_at", "status_code")
-    run_available(named.dropDuplicates(["request_id"]), path, merge)
+    run_available(named.transform(first_arrivals, "request_id"), path, merge)
     return table.read().where(is_live).drop("absorbed")

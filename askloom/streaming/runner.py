@@ -1,10 +1,25 @@
-"""Running a stream until it has caught up."""
+"""What all streams share: taking each row once, and running until they have caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Each ``key``'s row once, however late a copy of it comes.
+
+    Streaming deduplication has no partial step, so a flood of copies would all go to one task. They
+    are thinned out where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1]) for batch in batches)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def run_available(
     stream: DataFrame, path: str, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
 ) -> None:

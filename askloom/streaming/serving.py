@@ -9,7 +9,7 @@ from askloom.operators.requests import validate_requests
 from askloom.operators.retrieval import summarize_hits, vector_search
 from askloom.program import Program
 from askloom.sources.folders import BatchLog
-from askloom.streaming.runner import run_available
+from askloom.streaming.runner import first_arrivals, run_available
 
 ANSWER_SCHEMA = """
     request_id bigint, program_id bigint, question string, hits array<struct<chunk_id: bigint, score: double>>,
@@ -33,7 +33,7 @@ def answer_stream(requests: DataFrame, program: Program, index: DataFrame, model
         hits = F.transform("context", lambda hit: hit.dropFields("source", "page_content"))
         log.append(answers.withColumns({"hits": hits, "program_id": F.col("program.program_id")}), batch_id)
 
-    new_requests = requests.select("request_id", "request_json").dropDuplicates(["request_id"])
+    new_requests = first_arrivals(requests.select("request_id", "request_json"), "request_id")
     run_available(validate_requests(new_requests), path, serve)
     logged = log.read().unionByName(quarantine.read().drop("request_json"), allowMissingColumns=True)
     return logged.withColumn("valid", F.col("reason").isNull())
@@ -46,5 +46,5 @@ def search_stream(searches: DataFrame, index: DataFrame, path: str) -> DataFrame
     def search(batch: DataFrame, batch_id: int) -> None:
         log.append(summarize_hits(batch, vector_search(batch, index)), batch_id)
 
-    run_available(searches.dropDuplicates(["search_id"]), path, search)
+    run_available(first_arrivals(searches.drop("requested_at", "query_text"), "search_id"), path, search)
     return log.read()

@@ -32,14 +32,14 @@ def two_sentence_tables():
     }
 
 
-def test_the_grid_is_built_from_training_rows_and_scored_on_validation_rows(spark, sample_dir, workspace, tmp_path):
-    rows = sorted(optimization.optimize_program(spark, sample_dir, workspace).collect())
+def test_the_grid_is_built_from_training_rows_and_scored_on_validation_rows(spark, large_dir, workspace, tmp_path):
+    rows = sorted(optimization.optimize_program(spark, large_dir, workspace).collect())
     states = [json.loads(row.state_json)["response_generator"] for row in rows]
     assert [row.candidate_id for row in rows] == list(range(10))
     assert (states[0]["signature"]["instructions"], states[0]["demos"]) == ("", [])
     grid = {(s["signature"]["instructions"], json.dumps(s["demos"])) for s in states[1:]}
     assert len(grid) == 9 and [len(set(part)) for part in zip(*grid, strict=True)] == [3, 3]
-    pairs = tuples(run_sql(optimization_sql.SPLIT_TRAIN_VAL, sample_dir))
+    pairs = tuples(run_sql(optimization_sql.SPLIT_TRAIN_VAL, large_dir))
     training = {pair[1:3] for pair in pairs if pair[3] == "train"}
     for *bootstrapped, labelled in (s["demos"] for s in states[1:]):
         assert len(bootstrapped) == 3 and all(demo["response"] in demo["context"] for demo in bootstrapped)
@@ -50,7 +50,7 @@ def test_the_grid_is_built_from_training_rows_and_scored_on_validation_rows(spar
         tmp_path / "tables",
         qa_pairs=[pair[:3] for pair in pairs if pair[3] == "val"],
         saved_programs=[(row.candidate_id, at(), row.state_json) for row in rows],
-        index_entries=table_rows(sample_dir, "index_entries"),
+        index_entries=table_rows(large_dir, "index_entries"),
     )
     scores = [score[:3] for score in tuples(run_sql(optimization_sql.SCORE_CANDIDATES, rescored))]
     assert [(row.candidate_id, row.n_val, row.n_correct) for row in rows] == scores

@@ -16,6 +16,7 @@ from askloom.plans import (
     hosted,
     indexing,
     optimization,
+    release,
     runs,
     search,
     streams,
@@ -34,6 +35,7 @@ JOB_MODULES = (
     end_to_end,
     runs,
     optimization,
+    release,
     traces,
     traffic,
     feedback,

@@ -38,7 +38,7 @@ class CellIndex:
 
 def build_cell_index(entries: DataFrame, keys: Sequence[str]) -> CellIndex:
     """Group entries into cells. Spaces too small to need cells share one, and are searched exactly."""
-    vectors = materialize(entries.where(is_usable("vector")))
+    vectors = materialize(entries).where(is_usable("vector"))
     cells = train_cells(vectors, max_misplaced=MAX_MISPLACED, min_vectors=MIN_VECTORS_FOR_CELLS)
     return CellIndex(materialize(assign_cells(vectors, cells).drop("distance")), keys, cells)
 

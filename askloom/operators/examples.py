@@ -86,6 +86,7 @@ def synthesize_evals(
         .groupBy("passage")
         .agg(F.sort_array(F.collect_set("doc_uri")).alias("expected_doc_uris"))
     )
+    # The window without partitions numbers only the ``num_evals`` drawn rows.
     eval_id = F.row_number().over(Window.orderBy("lot", "passage")).cast("bigint")
     numbered = drawn.withColumn("eval_id", eval_id).join(pages, "passage")
     return writer.write(numbered, agent_description, guidelines).select(

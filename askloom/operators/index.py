@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askloom.functions.columns import is_true
+from askloom.functions.vectors import squared_norm
 from askloom.models.embedders import Embedder
 from askloom.operators.chunks import CHUNK_COLUMNS, CHUNK_KEY, keyed_chunks, text_digest
 from askloom.operators.skew import join_hot_keys
@@ -16,19 +17,34 @@ class IndexNotReady(RuntimeError):
     """The index lacks chunks, or holds entries that no longer match theirs."""
 
 
-def embed_text(rows: DataFrame, text_col: str, embedder: Embedder) -> DataFrame:
-    """Add ``embedding``, its sum of squares ``norm2``, ``model_id`` and any ``embedding_error``."""
-    return embedder.embed(rows, text_col).withColumn("model_id", F.lit(embedder.model_id))
+def embed_text(rows: DataFrame, text_col: str, embedder: Embedder, keep_errors: bool = False) -> DataFrame:
+    """Add ``embedding``, its sum of squares ``norm2`` and ``model_id``.
 
-
-def embed_chunks(chunks: DataFrame, embedder: Embedder) -> DataFrame:
-    """Index entries for chunks whose keys are already unique. Any stored vectors are replaced."""
-    return embed_text(chunks.select(*CHUNK_COLUMNS), "page_content", embedder).select(*INDEX_COLUMNS)
+    A text that cannot be embedded fails the job, or with ``keep_errors`` gets an ``embedding_error``.
+    """
+    embedded = embedder.embed(rows, text_col).withColumn("model_id", F.lit(embedder.model_id))
+    if keep_errors:
+        return embedded
+    error = F.col("embedding_error")
+    return embedded.withColumn("embedding", F.when(error.isNull(), F.col("embedding")).otherwise(F.raise_error(error)))
 
 
 def build_index(chunks: DataFrame, embedder: Embedder) -> DataFrame:
-    """Index entries for the rows of a chunk table that pass the primary key check."""
-    return embed_chunks(keyed_chunks(chunks), embedder)
+    """Index entries for the rows of a chunk table that pass the primary key check. Failed ones have no vector."""
+    return embed_text(keyed_chunks(chunks), "page_content", embedder, keep_errors=True).select(*INDEX_COLUMNS)
+
+
+def under_embedder(entries: DataFrame, embedder: Embedder) -> DataFrame:
+    """An index with all vectors from the given embedder. Those that it made before are not made again."""
+    reusable = F.col("model_id") == embedder.model_id
+    if entries.where(reusable).isEmpty():
+        return embed_text(entries, "page_content", embedder).select(*INDEX_COLUMNS)
+    stored = entries.select(*CHUNK_COLUMNS, F.when(reusable, F.col("embedding")).alias("stored"))
+    is_missing = F.col("stored").isNull()
+    embedded = embed_text(stored.withColumn("text", F.when(is_missing, F.col("page_content"))), "text", embedder)
+    return embedded.withColumns(
+        {"embedding": F.coalesce("stored", "embedding"), "norm2": F.coalesce(squared_norm("stored"), "norm2")}
+    ).select(*INDEX_COLUMNS)
 
 
 def _status(chunks: DataFrame, index: DataFrame, model_id: str) -> DataFrame:

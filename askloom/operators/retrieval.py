@@ -14,7 +14,7 @@ from askloom.operators.approximate import approximate_neighbors, build_cell_inde
 from askloom.operators.chunks import CHUNK_KEY
 from askloom.operators.index import embed_text
 from askloom.operators.neighbors import Queries, as_entries, nearest_neighbors, space_and_vector
-from askloom.operators.skew import KeySet, join_hot_keys
+from askloom.operators.skew import ROWS_PER_SALT, KeySet, join_hot_keys
 from askloom.program import DEFAULT_K
 from askloom.session import is_few, materialize_measured, single_row
 
@@ -43,8 +43,6 @@ def similarity_search(
     """``rank``, key, ``score`` and ``columns`` of the entries nearest to one text, in one scan."""
     question = single_row(index.sparkSession, F.lit(query_text).cast("string").alias("text"))
     query = embed_text(question, "text", embedder).first()
-    if query.embedding_error:
-        raise RuntimeError(f"The query could not be embedded: {query.embedding_error}")
     cosine = F.try_divide(dot_constant("embedding", query.embedding or []), F.sqrt(F.col("norm2") * F.lit(query.norm2)))
     order = [F.desc("score"), CHUNK_KEY]
     best = (
@@ -55,6 +53,7 @@ def similarity_search(
         .orderBy(*order)
         .limit(num_results)
     )
+    # The window without partitions numbers only the ``num_results`` rows that are left.
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"), "*")
 
 
@@ -70,21 +69,14 @@ def vector_search(searches: DataFrame, index: DataFrame, method: str = "exact")
     return hits.withColumnRenamed("query_id", "search_id")
 
 
-def _question_queries(questions: DataFrame, embedder: Embedder, k: int, strict: bool = True) -> Queries:
-    """Each different question once, embedded, under its digest as ``query_id``.
-
-    A question that cannot be embedded fails the job if ``strict``, and otherwise keeps its ``embedding_error``.
-    """
-    distinct = questions.select("question").where(F.col("question").isNotNull()).distinct()
-    error = F.col("embedding_error")
-    if strict:
-        error = F.when(error.isNotNull(), F.raise_error(error)).cast("string")
+def _question_queries(questions: DataFrame, embedder: Embedder, k: int, keep_errors: bool = False) -> Queries:
+    """Each different question once, embedded, under its digest as ``query_id``."""
     return Queries.of(
-        embed_text(distinct, "question", embedder).select(
+        embed_text(questions.select("question").dropna().distinct(), "question", embedder, keep_errors).select(
             digest("question").alias("query_id"),
             *space_and_vector("embedding"),
             F.lit(k).cast("bigint").alias("k"),
-            error.alias("embedding_error"),
+            "embedding_error",
         )
     )
 
@@ -116,13 +108,15 @@ def retrieve_topk(
 def attach_chunks(hits: DataFrame, id_col: str, index: DataFrame, n_hits: int) -> DataFrame:
     """Add ``page_content`` and ``source`` to ``n_hits`` hits. Hits on unknown keys or null texts are dropped.
 
-    Few enough hits are sent to the index, so that a small batch never has the corpus shuffled.
+    The keys of few enough hits are sent to the index, so that a small batch never has the corpus shuffled.
     """
     chunks = index.where(F.col("page_content").isNotNull()).select(
         F.col(CHUNK_KEY).alias("chunk_id"), "page_content", "source"
     )
     if is_few(n_hits):
-        return chunks.join(F.broadcast(hits), "chunk_id")
+        chunks = chunks.join(F.broadcast(hits.select("chunk_id")), "chunk_id", "left_semi")
+    if n_hits <= ROWS_PER_SALT:
+        return hits.join(chunks, "chunk_id")
     return join_hot_keys(hits, chunks, "chunk_id", spread_by=id_col)
 
 
@@ -159,7 +153,7 @@ def retrieve_context(
     Only keys and scores are ranked; texts are fetched for the winners alone. ``retrieval_error`` says
     why a question could not be embedded.
     """
-    queries = _question_queries(questions, embedder, k, strict=False)
+    queries = _question_queries(questions, embedder, k, keep_errors=True)
     hits, n_hits = materialize_measured(_search(queries, index, [CHUNK_KEY], method))
     failures = queries.rows.select("query_id", "embedding_error").dropna()
     contexts = (
@@ -180,9 +174,9 @@ def retrieval_shift(
     The best ``k`` of a union are among the best ``k`` of its parts. So the untouched entries, which
     are most of the index, are searched once and merged with the outgoing and the incoming ones.
     """
-    present = KeySet.of(changes.select(CHUNK_KEY)).flag(chunks, "touched").select(
-        CHUNK_KEY, "page_content", F.when(F.col("touched"), "outgoing").otherwise("untouched").alias("part")
-    )
+    flagged = KeySet.of(changes.select(CHUNK_KEY)).flag(chunks, "touched")
+    fate = F.when(F.col("touched"), "outgoing").otherwise("untouched")
+    present = flagged.select(CHUNK_KEY, "page_content", fate.alias("part"))
     incoming = changes.where(~F.col("deleted")).select(CHUNK_KEY, "page_content", F.lit("incoming").alias("part"))
     keys = [CHUNK_KEY, "part"]
     own_space = F.concat_ws("/", "space", "part")

@@ -1,4 +1,4 @@
-"""From uploaded chunk files to evaluation figures in one run that can be stopped and resumed."""
+"""Jobs that run several stages in order, from a corpus to its evaluation."""
 
 from collections.abc import Callable
 
@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from askloom.models import OFFLINE_MODELS, Models
 from askloom.plans.corpus import BAD_LINES, ingest_chunk_files
-from askloom.plans.evaluation import record_evaluation
+from askloom.plans.evaluation import record_evaluation, synthesize_eval_set
 from askloom.plans.indexing import store_index
 from askloom.program import PLAIN_PROGRAM
 from askloom.session import single_row
-from askloom.sources.catalog import CHANGE_TRACKING, restore_table
+from askloom.sources.catalog import CHANGE_TRACKING, restore_table, scan_table
 from askloom.sources.folders import latest_version_folder, read_latest_version, write_version
 from askloom.sources.tables import read_table
 from askloom.workspace import Workspace, open_workspace
@@ -65,3 +65,15 @@ def run_files_to_evaluation(
         else:
             figures.append(write_version(stage(spark, data_dir, workspace, models), path))
     return single_row(spark, *[row.select(name).scalar().alias(name) for row in figures for name in row.columns])
+
+
+def evaluate_synthetic_questions(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, models: Models = OFFLINE_MODELS
+) -> DataFrame:
+    """Measure a corpus that has no labelled questions yet: index it, make questions from it and answer them."""
+    workspace = open_workspace(spark, workspace)
+    index = store_index(read_table(spark, data_dir, "doc_chunks"), workspace, models)
+    synthesize_eval_set(spark, data_dir, workspace, models)
+    eval_set = scan_table(spark, workspace.catalog, workspace.schema, workspace.eval_table)
+    results = record_evaluation(eval_set, PLAIN_PROGRAM, index, workspace, models)
+    return results.select("eval_id", "question", "response", "correct", "doc_recall")

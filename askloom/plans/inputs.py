@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from askloom.models import Models
 from askloom.operators.examples import curated_examples
-from askloom.operators.index import embed_chunks
+from askloom.operators.index import under_embedder
 from askloom.session import materialize_measured
 from askloom.sources.program_files import readable_programs
 from askloom.sources.tables import read_table
@@ -17,7 +17,7 @@ CURRENT_SPACE = f"{CURRENT_MODEL}/64"
 
 def searchable_entries(spark: SparkSession, data_dir: str, models: Models) -> DataFrame:
     """The index entries under the given embedder, since questions can only be compared with its vectors."""
-    return embed_chunks(read_table(spark, data_dir, "index_entries", spread=True), models.embedder)
+    return under_embedder(read_table(spark, data_dir, "index_entries", spread=True), models.embedder)
 
 
 def load_programs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:

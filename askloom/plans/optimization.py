@@ -1,4 +1,4 @@
-"""Jobs that prepare curated examples, search for better programs and decide which one to serve."""
+"""Jobs that prepare curated examples and search for better programs."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,30 +6,20 @@ from pyspark.sql import functions as F
 from askloom.functions.columns import comma_joined
 from askloom.models import OFFLINE_MODELS, Models
 from askloom.operators import candidates, examples, optimization
-from askloom.operators.evaluation import (
-    example_cases,
-    judged_responses,
-    release_gate,
-    side_by_side,
-    tuning_and_eval_cases,
-)
+from askloom.operators.evaluation import example_cases
 from askloom.operators.examples import in_split
-from askloom.operators.feedback import weekly_trainsets
 from askloom.plans.inputs import load_curated, load_programs, searchable_entries
 from askloom.program import PLAIN_PROGRAM, Program, iterate_programs, program_table
 from askloom.session import materialize
 from askloom.sources.folders import write_version
-from askloom.sources.program_files import newest_program, program_state, state_json
+from askloom.sources.program_files import save_program, state_json
 from askloom.sources.qa_sheets import read_qa_csv
 from askloom.sources.tables import read_table
 from askloom.sources.uploads import land_sheets
 from askloom.workspace import Workspace, open_workspace
 
+CURATED_EXAMPLES = "examples/curated"
 OPTIMIZED_PROGRAM = "programs/optimized"
-SERVING_PROGRAM = "programs/serving"
-PROMOTION_SCHEMA = """
-    program_id bigint, n_questions bigint, plain_correct bigint, best_correct bigint, n_wins bigint,
-    n_losses bigint, promoted boolean"""
 
 
 def _curated_cases(spark: SparkSession, data_dir: str, models: Models, k: int) -> DataFrame:
@@ -37,13 +27,6 @@ def _curated_cases(spark: SparkSession, data_dir: str, models: Models, k: int) -
     return materialize(example_cases(load_curated(spark, data_dir), index, models.embedder, k))
 
 
-def save_program(spark: SparkSession, program: Program, path: str) -> None:
-    """Save a program as a JSON file and confirm that it loads back unchanged."""
-    reloaded = list(iterate_programs(program_state(spark, path, program_table(spark, [program]))))
-    if reloaded != [program]:
-        raise RuntimeError(f"The program saved under {path} does not load back unchanged.")
-
-
 def read_qa_sheets(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """The records of the uploaded CSV sheets, each with an id made of its sheet and position."""
     landing = open_workspace(spark, workspace).path("landing/sheets")
@@ -55,7 +38,7 @@ def load_curated_examples(spark: SparkSession, data_dir: str, workspace: Workspa
     workspace = open_workspace(spark, workspace)
     records = examples.split_train_val(read_qa_sheets(spark, data_dir, workspace), key="example_id")
     marked = examples.to_examples(records, {"Question": "question", "Answer": "response"})
-    stored = write_version(marked, workspace.path("examples/curated"))
+    stored = write_version(marked, workspace.path(CURATED_EXAMPLES))
     return stored.select("inputs.question", "labels.response", "split")
 
 
@@ -141,54 +124,3 @@ def race_candidates(
         .agg(F.count("*").alias("n_rounds"), F.max("n_pairs").alias("n_scored"), F.max("n_correct").alias("n_correct"))
         .withColumn("chosen", F.col("program_id") == winner.scalar())
     )
-
-
-def promote_best_program(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, models: Models = OFFLINE_MODELS
-) -> DataFrame:
-    """Pick the best saved program on curated pairs; release it if it beats the plain one on the evaluation set."""
-    workspace = open_workspace(spark, workspace)
-    programs, k = load_programs(spark, data_dir)
-    if programs.isEmpty():
-        save_program(spark, PLAIN_PROGRAM, workspace.path(SERVING_PROGRAM))
-        return spark.createDataFrame([], PROMOTION_SCHEMA)
-    curated, held_out = tuning_and_eval_cases(
-        load_curated(spark, data_dir),
-        read_table(spark, data_dir, "eval_set"),
-        searchable_entries(spark, data_dir, models),
-        models.embedder,
-        max(k, PLAIN_PROGRAM.k),
-    )
-    best_id = optimization.best_program_id(optimization.score_candidates(iterate_programs(programs), curated, models))
-    best = Program.from_row(programs.where(F.col("program_id") == best_id).first().program)
-    paired = side_by_side(judged_responses(held_out, PLAIN_PROGRAM, models), judged_responses(held_out, best, models))
-    paired = write_version(paired, workspace.path("promotions"))
-    decision = materialize(release_gate(paired).select(F.lit(best_id).cast("bigint").alias("program_id"), "*"))
-    save_program(spark, best if decision.first().promoted else PLAIN_PROGRAM, workspace.path(SERVING_PROGRAM))
-    return decision.withColumnsRenamed({"incumbent_correct": "plain_correct", "challenger_correct": "best_correct"})
-
-
-def optimize_from_feedback(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, models: Models = OFFLINE_MODELS
-) -> DataFrame:
-    """Week by week, tune the serving program on that week's approved answers and keep the result only if better.
-
-    Starts from the newest saved program. A week's best candidate must beat the incumbent on the
-    evaluation set, which takes no part in the tuning. Returns one decision per week, and saves the
-    program that serves after the last.
-    """
-    workspace = open_workspace(spark, workspace)
-    saved = read_table(spark, data_dir, "saved_programs")
-    start = newest_program(saved) or PLAIN_PROGRAM
-    first_free_id = (saved.agg(F.max("program_id")).first()[0] or 0) + 1
-    log, feedback = read_table(spark, data_dir, "inference_log"), read_table(spark, data_dir, "review_feedback")
-    cases, held_out = tuning_and_eval_cases(
-        materialize(weekly_trainsets(log, feedback)),
-        read_table(spark, data_dir, "eval_set"),
-        searchable_entries(spark, data_dir, models),
-        models.embedder,
-        start.k,
-    )
-    serving, decisions = optimization.optimize_weekly(start, cases, held_out, models, first_free_id)
-    save_program(spark, serving, workspace.path(SERVING_PROGRAM))
-    return write_version(decisions, workspace.path("weekly_decisions"))

@@ -16,18 +16,3 @@ FROM {sql.READABLE_PROGRAMS} LEFT JOIN (
     FROM {sql.responses(sql.CURATED_QUESTIONS, sql.READABLE_PROGRAMS)} JOIN qa_pairs ON id = qa_id
     WHERE {sql.token_f1("response", "answer")} >= 0.5 GROUP BY program_id) USING (program_id)
 """
-
-PROMOTE_BEST_PROGRAM = f"""
-WITH best AS MATERIALIZED (
-    SELECT p.* FROM ({SCORE_CANDIDATES}) JOIN {sql.READABLE_PROGRAMS} p USING (program_id)
-    ORDER BY n_correct DESC, program_id LIMIT 1),
-paired AS (
-    SELECT {sql.token_f1("p.response", "expected_response")} >= 0.5 AS plain,
-           {sql.token_f1("b.response", "expected_response")} >= 0.5 AS tuned
-    FROM eval_set LEFT JOIN {sql.responses(sql.EVAL_QUESTIONS)} p ON p.id = eval_id
-    LEFT JOIN {sql.responses(sql.EVAL_QUESTIONS, "(SELECT * FROM best)")} b ON b.id = eval_id)
-SELECT program_id, count(plain) AS n_questions, count(*) FILTER (plain) AS plain_correct,
-       count(*) FILTER (tuned) AS best_correct, count(*) FILTER (tuned AND NOT plain) AS n_wins,
-       count(*) FILTER (plain AND NOT tuned) AS n_losses, n_wins > n_losses AS promoted
-FROM best LEFT JOIN paired ON true GROUP BY program_id
-"""

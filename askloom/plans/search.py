@@ -37,6 +37,12 @@ def retrieve_topk(spark: SparkSession, data_dir: str, models: Models = OFFLINE_M
     return retrieval.retrieve_topk(read_table(spark, data_dir, "qa_pairs"), "qa_id", index, models.embedder)
 
 
+def retrieve_topk_approx(spark: SparkSession, data_dir: str, models: Models = OFFLINE_MODELS) -> DataFrame:
+    """Five near chunks for every curated question from its nearest cells, with enough of them for 95% recall."""
+    index, questions = searchable_entries(spark, data_dir, models), read_table(spark, data_dir, "qa_pairs")
+    return retrieval.retrieve_topk(questions, "qa_id", index, models.embedder, method="ivf")
+
+
 def search_raw_documents(spark: SparkSession, data_dir: str, models: Models = OFFLINE_MODELS) -> DataFrame:
     """Chunk and embed raw documents, and find the five best passages for each benchmark text."""
     chunks = chunk_documents(read_table(spark, data_dir, "documents", spread=True))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from askloom.models import OFFLINE_MODELS, Models
 from askloom.operators.chunks import CHUNK_COLUMNS
 from askloom.plans.inputs import searchable_entries
-from askloom.program import PLAIN_PROGRAM, Program
+from askloom.plans.release import released_program
 from askloom.session import materialize
 from askloom.sources.tables import read_table, stream_table
 from askloom.sources.uploads import chunk_export_lines
@@ -34,14 +34,11 @@ def sync_index_stream(
 
 
 def serve_request_stream(
-    spark: SparkSession,
-    data_dir: str,
-    workspace: Workspace | None = None,
-    models: Models = OFFLINE_MODELS,
-    program: Program = PLAIN_PROGRAM,
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, models: Models = OFFLINE_MODELS
 ) -> DataFrame:
-    """Validate, answer and log each arriving chat request once."""
-    requests = stream_table(spark, data_dir, "inference_log")
+    """Validate, answer and log each arriving chat request once, with the workspace's released program."""
+    workspace = open_workspace(spark, workspace)
+    requests, program = stream_table(spark, data_dir, "inference_log"), released_program(spark, workspace)
     index = materialize(searchable_entries(spark, data_dir, models))
     log = serving.answer_stream(requests, program, index, models, _stream_folder(spark, workspace, "serving"))
     return log.select("request_id", "valid", "response")

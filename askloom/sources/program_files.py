@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from askloom.functions.columns import computed_once, is_true, let
 from askloom.functions.strict_json import elements, is_optional, json_type, member, parse_value, typed
-from askloom.program import PROGRAM_TYPE, SIGNATURE, Program
+from askloom.program import PROGRAM_TYPE, SIGNATURE, Program, iterate_programs, program_table
 from askloom.sources.folders import latest_version_folder, new_version_folder
 
 
@@ -99,6 +99,18 @@ def program_state(spark: SparkSession, path: str, programs: DataFrame | None = N
     return parse_programs(files.select(program_id.alias("program_id"), F.col("value").alias("state_json")))
 
 
+def load_program(spark: SparkSession, path: str) -> Program:
+    """The program that ``save_program`` last saved under ``path``."""
+    (program,) = iterate_programs(program_state(spark, path))
+    return program
+
+
+def save_program(spark: SparkSession, program: Program, path: str) -> None:
+    """Save one program as a JSON file under ``path`` and confirm that it loads back unchanged."""
+    if list(iterate_programs(program_state(spark, path, program_table(spark, [program])))) != [program]:
+        raise RuntimeError(f"The program saved under {path} does not load back unchanged.")
+
+
 def read_program_file(spark: SparkSession, path: str, program_id: int = 0) -> Program:
     """Load the program in one JSON file, which may be spread over many lines."""
     saved = spark.read.schema("state_json string").text(path, wholetext=True)

@@ -77,7 +77,8 @@ def test_synthetic_questions_expect_their_sentence_and_all_its_pages(spark, requ
 @both_tables
 def test_labelled_demos_are_training_pairs_that_are_not_blank(spark, request, tables, tmp_path):
     data_dir = request.getfixturevalue(tables)
-    eligible = {k: pair for k, pair in training_pairs(data_dir).items() if all((c or "").strip(WHITE_SPACE) for c in pair)}
+    pairs = training_pairs(data_dir).items()
+    eligible = {qa_id: pair for qa_id, pair in pairs if all((cell or "").strip(WHITE_SPACE) for cell in pair)}
     rows = tuples(optimization.sample_labeled_demos(spark, data_dir))
     check_sets(rows, eligible, 4)
     reordered = write_tables(tmp_path, qa_pairs=table_rows(data_dir, "qa_pairs")[::-1])
@@ -126,4 +127,5 @@ def test_the_queue_draws_unrated_answers_from_every_day_and_program(spark, reque
     for day, program_id, pick_no, request_id, n_eligible in tuples(feedback.sample_review_queue(spark, data_dir)):
         picked[day, program_id].append(request_id)
         assert (pick_no, n_eligible) == (len(picked[day, program_id]), len(eligible[day, program_id]))
-    assert all(len(ids & set(picked[group])) == len(picked[group]) == min(20, len(ids)) for group, ids in eligible.items())
+    for group, ids in eligible.items():
+        assert len(ids & set(picked[group])) == len(picked[group]) == min(20, len(ids))

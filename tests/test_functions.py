@@ -52,9 +52,12 @@ def test_only_standard_json_is_well_formed(spark, parse):
 
 
 def test_a_labelled_value_ends_at_the_next_marker_or_runs_to_the_end(spark):
+    def value(reply, to_end=False):
+        return chat.labelled_value(reply, F.lit("A.*:"), to_end)
+
     replies = "Hm\nA.*: one\nA.*: two", "A.*:", " A.*: indented", "Ab: other", None
-    assert apply(spark, lambda v: chat.labelled_value(v, F.lit("A.*:")), "string", *replies) == ["one", "", None, None, None]
-    assert apply(spark, lambda v: chat.labelled_value(v, F.lit("A.*:"), True), "string", replies[0]) == ["one\nA.*: two"]
+    assert apply(spark, value, "string", *replies) == ["one", "", None, None, None]
+    assert apply(spark, lambda reply: value(reply, to_end=True), "string", replies[0]) == ["one\nA.*: two"]
 
 
 def test_days_and_weeks_are_utc_also_before_1970(spark):

@@ -3,9 +3,9 @@
 import io
 import json
 import time
-import urllib.error
 import urllib.request
 from dataclasses import replace
+from urllib.error import HTTPError
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from askloom.sources.folders import read_latest_version
 from tests.support import frame, tuples
 
 QUICK = CallLimits(concurrency=2, batch_size=4, first_backoff_s=0)
+ONE_BY_ONE = replace(QUICK, batch_size=1)
 
 
 def model(client, counter=None, limits=QUICK):
@@ -73,9 +74,8 @@ def test_passing_failures_are_retried_and_refusals_are_not(spark, calls):
             raise ConnectionError("busy")
         return inputs
 
-    limits = replace(QUICK, batch_size=1)
     rows = frame(spark, "text string", [("good",), ("bad",)])
-    result = model(refusing(flaky, "bad"), calls, limits).call(rows, F.col("text"), "string", "value", "error")
+    result = model(refusing(flaky, "bad"), calls, ONE_BY_ONE).call(rows, F.col("text"), "string", "value", "error")
     assert tuples(result) == [("bad", None, "Refused: bad"), ("good", "good", None)]
     assert calls.value == 3 + 1
 
@@ -101,7 +101,8 @@ def test_an_endpoint_sends_and_reads_the_common_formats(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     monkeypatch.setenv("TEST_MODEL_TOKEN", "made-up")
-    endpoint, prompt = Endpoint("https://models.example/v1", "m", "TEST_MODEL_TOKEN"), [{"role": "user", "content": "Hi"}]
+    endpoint = Endpoint("https://models.example/v1", "m", "TEST_MODEL_TOKEN")
+    prompt = [{"role": "user", "content": "Hi"}]
     assert endpoint.embed(["a", "b"]) == [[1.0], [2.0]]
     assert endpoint.chat([prompt]) == ["Hello"]
     assert sent == [
@@ -110,10 +111,10 @@ def test_an_endpoint_sends_and_reads_the_common_formats(monkeypatch):
     ]
 
 
-@pytest.mark.parametrize(("code", "raised"), [(400, Refused), (429, urllib.error.HTTPError), (503, urllib.error.HTTPError)])
+@pytest.mark.parametrize(("code", "raised"), [(400, Refused), (429, HTTPError), (503, HTTPError)])
 def test_only_the_callers_own_faults_are_final(monkeypatch, code, raised):
     def urlopen(request, timeout):
-        raise urllib.error.HTTPError(request.full_url, code, "no", None, None)
+        raise HTTPError(request.full_url, code, "no", None, None)
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     with pytest.raises(raised):
@@ -141,7 +142,7 @@ def test_a_chat_judge_counts_only_a_clear_yes(spark):
 
 
 def test_stored_completions_are_read_without_calling_the_model_again(spark, odd_dir, calls):
-    models = Models(language_model=ChatModel(model(refusing(dry_run.answer, "marker"), calls, replace(QUICK, batch_size=1))))
+    models = Models(language_model=ChatModel(model(refusing(dry_run.answer, "marker"), calls, ONE_BY_ONE)))
     completions = answering.generate_responses(spark, odd_dir, models=models)
     errors = {row.request_id: row.error for row in completions.collect()}
     assert (errors[1], errors[3], errors[20]) == (None, "Refused: marker", "no_question")
@@ -149,10 +150,18 @@ def test_stored_completions_are_read_without_calling_the_model_again(spark, odd_
 
 
 def test_tracing_calls_the_model_once_per_question(spark, odd_dir, calls):
-    spans = answering.trace_answers(spark, odd_dir, models=Models(language_model=ChatModel(model(dry_run.answer, calls))))
+    models = Models(language_model=ChatModel(model(dry_run.answer, calls)))
+    spans = answering.trace_answers(spark, odd_dir, models=models)
     assert spans.count() == 60 and calls.value == 9
 
 
+def test_vectors_that_the_embedder_made_before_are_reused(spark, odd_dir, calls):
+    embedder = ModelEmbedder(replace(model(dry_run.embed, calls), model_id="embed-v2"))
+    assert search.similarity_search(spark, odd_dir, models=Models(embedder=embedder)).count() == 5
+    query, of_an_old_model, without_vector = 1, 1, 1
+    assert calls.value == query + of_an_old_model + without_vector
+
+
 def test_an_index_with_failed_embeddings_is_not_ready(spark, odd_dir):
     models = Models(embedder=ModelEmbedder(model(refusing(dry_run.embed, "bucket"))))
     with pytest.raises(IndexNotReady, match="'n_stale': 2"):
@@ -171,7 +180,7 @@ def test_a_question_that_cannot_be_embedded_is_never_passed_over_in_silence(spar
 def test_hosted_embedding_pays_once_per_text_and_later_only_for_failures(spark, odd_dir, workspace, calls):
     def run(client):
         calls.value = 0
-        models = Models(embedder=ModelEmbedder(model(client, calls, replace(QUICK, batch_size=1))))
+        models = Models(embedder=ModelEmbedder(model(client, calls, ONE_BY_ONE)))
         return hosted.embed_with_hosted_model(spark, odd_dir, workspace, models).collect()
 
     assert {row.unique_chunk_index for row in run(refusing(dry_run.embed, "bucket")) if row.error} == {2, 20}
@@ -191,7 +200,8 @@ def test_the_dry_run_judge_agrees_with_the_offline_judge(spark, sample_dir):
 def test_the_question_writer_is_briefed_and_its_failures_are_quarantined(spark, odd_dir, workspace):
     def write(prompts):
         assert all("A help desk." in p[0]["content"] and "Be short." in p[0]["content"] for p in prompts)
-        return ["I refuse." if "widget1" in p[1]["content"] else "Question: Why?\nAnswer: Because.\nReally." for p in prompts]
+        reply = "Question: Why?\nAnswer: Because.\nReally."
+        return ["I refuse." if "widget1" in prompt[1]["content"] else reply for prompt in prompts]
 
     models = Models(question_writer=ChatQuestionWriter(model(write)))
     written = evaluation.synthesize_eval_set(spark, odd_dir, workspace, models, "A help desk.", "Be short.")

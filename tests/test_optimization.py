@@ -4,19 +4,14 @@ import json
 
 import pytest
 
-from askloom.plans import hosted, optimization, optimization_sql
-from askloom.program import PLAIN_PROGRAM, iterate_programs
+from askloom.plans import hosted, optimization, optimization_sql, release, streams
+from askloom.program import PLAIN_PROGRAM
 from askloom.sources.folders import read_latest_version
-from askloom.sources.program_files import program_state
+from askloom.sources.program_files import load_program
 from tests.odd_tables import chat, request, state
 from tests.support import at, run_sql, table_rows, tuples, write_tables
 
 
-def saved_program(spark, workspace, name):
-    (program,) = iterate_programs(program_state(spark, workspace.path(name)))
-    return program
-
-
 @pytest.fixture
 def two_sentence_tables():
     """Right answers are two sentences long, which the extractive model can only learn from demos."""
@@ -57,7 +52,7 @@ def test_the_grid_is_built_from_training_rows_and_scored_on_validation_rows(spar
     assert len({row.n_correct for row in rows}) > 1
     best = max(rows, key=lambda row: row.n_correct)
     assert [row for row in rows if row.chosen] == [best]
-    assert saved_program(spark, workspace, optimization.OPTIMIZED_PROGRAM).program_id == best.candidate_id
+    assert load_program(spark, workspace.path(optimization.OPTIMIZED_PROGRAM)).program_id == best.candidate_id
 
 
 def test_a_race_finds_a_near_best_program_with_fewer_calls(spark, large_dir, workspace):
@@ -74,19 +69,19 @@ def test_a_race_finds_a_near_best_program_with_fewer_calls(spark, large_dir, wor
 @pytest.mark.parametrize(("demo", "promoted"), [("One. Two.", True), ("One.", False)])
 def test_the_plain_program_serves_until_it_is_beaten(spark, two_sentence_tables, workspace, tmp_path, demo, promoted):
     tables = two_sentence_tables | {"saved_programs": [(7, at(), state(demos=[{"response": demo}]))]}
-    decision = optimization.promote_best_program(spark, write_tables(tmp_path, **tables), workspace).first()
+    decision = release.promote_best_program(spark, write_tables(tmp_path, **tables), workspace).first()
     assert decision.promoted is promoted
-    serving = saved_program(spark, workspace, optimization.SERVING_PROGRAM)
+    serving = release.released_program(spark, workspace)
     assert serving.program_id == (7 if promoted else PLAIN_PROGRAM.program_id)
 
 
 def test_feedback_improves_the_serving_program_once_and_it_then_stays(spark, two_sentence_tables, workspace, tmp_path):
     data_dir = write_tables(tmp_path, **two_sentence_tables)
-    first, second = sorted(optimization.optimize_from_feedback(spark, data_dir, workspace).collect())
+    first, second = sorted(release.optimize_from_feedback(spark, data_dir, workspace).collect())
     assert (first.n_examples, first.incumbent_id, first.incumbent_correct, first.promoted) == (15, 1, 0, True)
     assert (second.incumbent_id, second.incumbent_correct) == (first.challenger_id, first.challenger_correct)
     assert not second.promoted
-    serving = saved_program(spark, workspace, optimization.SERVING_PROGRAM)
+    serving = release.released_program(spark, workspace)
     assert serving.program_id == first.challenger_id and len(serving.demos) == 4
 
 
@@ -96,4 +91,14 @@ def test_guided_search_starts_plain_and_tries_no_candidate_twice(spark, sample_d
     assert trials[0].candidate_id == 0 and len({row.candidate_id for row in trials}) == 4
     (chosen,) = [row for row in trials if row.chosen]
     assert chosen.n_correct == max(row.n_correct for row in trials) > 0
-    assert saved_program(spark, workspace, optimization.OPTIMIZED_PROGRAM).program_id == chosen.candidate_id
+    assert load_program(spark, workspace.path(optimization.OPTIMIZED_PROGRAM)).program_id == chosen.candidate_id
+
+
+def test_a_program_tuned_on_the_sheets_is_released_and_then_serves(spark, two_sentence_tables, workspace, tmp_path):
+    lines = ["Question,Answer", *[f"{question},{answer}" for _, question, answer in two_sentence_tables["qa_pairs"]]]
+    sheet = [(n, "qa", "sheet.csv", line) for n, line in enumerate(lines)]
+    data_dir = write_tables(tmp_path, upload_lines=sheet, **two_sentence_tables)
+    decision = release.run_sheets_to_release(spark, data_dir, workspace).first()
+    assert (decision.plain_correct, decision.best_correct, decision.promoted) == (0, 10, True)
+    served = tuples(streams.serve_request_stream(spark, data_dir, workspace))
+    assert served == [(n, True, answer) for n, _, answer in two_sentence_tables["qa_pairs"]]

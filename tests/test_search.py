@@ -15,7 +15,6 @@ from askloom.operators.neighbors import Queries, nearest_neighbors
 from askloom.plans import indexing, search
 from askloom.plans.inputs import searchable_entries
 from askloom.sources.folders import read_latest_version
-from askloom.sources.tables import read_table
 from tests.support import assert_same_rows, frame, plan_of, table_rows, tuples
 
 QUERY_SCHEMA = "query_id bigint, space string, vector array<float>, k bigint"
@@ -105,7 +104,8 @@ def test_reading_every_cell_is_exact_and_the_curve_tells_the_true_recall(spark,
 @pytest.mark.parametrize("tables", ["sample_dir", "large_dir", "odd_dir"])
 def test_approximate_search_gives_true_scores_and_nine_good_hits_in_ten(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    exact, hits = tuples(search.vector_search_exact(spark, data_dir)), tuples(search.vector_search_approx(spark, data_dir))
+    exact = tuples(search.vector_search_exact(spark, data_dir))
+    hits = tuples(search.vector_search_approx(spark, data_dir))
     assert [hit[:2] for hit in hits] == [hit[:2] for hit in exact]
     assert hits == sorted(hits, key=lambda hit: (hit[0], -hit[3], hit[2]))
     assert len({(hit[0], hit[2]) for hit in hits}) == len(hits)
@@ -117,8 +117,7 @@ def test_approximate_search_gives_true_scores_and_nine_good_hits_in_ten(spark, r
 
 
 def test_questions_can_be_searched_approximately_too(spark, sample_dir):
-    index, questions = searchable_entries(spark, sample_dir, OFFLINE_MODELS), read_table(spark, sample_dir, "qa_pairs")
-    hits = retrieval.retrieve_topk(questions, "qa_id", index, OFFLINE_MODELS.embedder, method="ivf")
+    hits = search.retrieve_topk_approx(spark, sample_dir)
     exact = set(tuples(search.retrieve_topk(spark, sample_dir).drop("rank")))
     assert len(exact & set(tuples(hits.drop("rank")))) >= 0.95 * len(exact)
 
@@ -132,8 +131,8 @@ def test_tuning_chooses_the_cheapest_setting_that_meets_the_target(spark, large_
 
 
 def test_index_cells_are_settled_and_can_be_reloaded(spark, sample_dir, workspace):
-    entries = table_rows(sample_dir, "index_entries")
-    vectors = {e["unique_chunk_index"]: e["embedding"] for e in entries if e["model_id"] == "embed-v2" and any(e["embedding"] or [])}
+    entries = [entry for entry in table_rows(sample_dir, "index_entries") if entry["model_id"] == "embed-v2"]
+    vectors = {entry["unique_chunk_index"]: entry["embedding"] for entry in entries if any(entry["embedding"] or [])}
     result = indexing.train_index_cells(spark, sample_dir, workspace)
     keys, cell_ids, distances = zip(*tuples(result), strict=True)
     n_cells = math.ceil(math.sqrt(len(vectors)))
@@ -159,7 +158,8 @@ def test_topics_are_settled_and_shown_by_their_most_central_search(spark, reques
     data_dir = request.getfixturevalue(tables)
     searches = {row["search_id"]: row for row in table_rows(data_dir, "search_requests")}
     rows = search.cluster_search_topics(spark, data_dir).collect()
-    own, nearest = distances_to_centres([searches[row.search_id]["query_vector"] for row in rows], [row.topic_id for row in rows])
+    vectors = [searches[row.search_id]["query_vector"] for row in rows]
+    own, nearest = distances_to_centres(vectors, [row.topic_id for row in rows])
     assert np.mean(own <= nearest + 1e-12) >= 0.95
     members = defaultdict(list)
     for row, distance in zip(rows, own, strict=True):

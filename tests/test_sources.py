@@ -38,9 +38,13 @@ def random_sheet(seed, n_records):
     return "".join(record + draw.choice(["\n", "\r\n", "\n\r\n"]) for record in ["", "Question,Answer", *records])
 
 
-def sheet_records(text):
-    rows = [row for row in csv.reader(io.StringIO(text, newline="")) if row][1:]
-    return [tuple(cell or None for cell in [*row, ""][:2]) for row in rows]
+def count_records(sheets):
+    """The sheets' records as Python's own CSV reader finds them."""
+    records = Counter()
+    for text in sheets.values():
+        rows = [row for row in csv.reader(io.StringIO(text, newline="")) if row][1:]
+        records.update(tuple(cell or None for cell in [*row, ""][:2]) for row in rows)
+    return records
 
 
 def as_uploads(sheets):
@@ -49,8 +53,8 @@ def as_uploads(sheets):
 
 
 def test_jsonl_files_are_read_with_a_declared_or_an_inferred_schema(spark, tmp_path):
-    lines = ['{"source": "a", "chunk_index": 1, "page_content": "x", "words": 2, "metadata": {"lang": "en"}}', "{oops", ""]
-    (tmp_path / "part one.jsonl").write_text("\n".join(lines) + "\n")
+    good = '{"source": "a", "chunk_index": 1, "page_content": "x", "words": 2, "metadata": {"lang": "en"}}'
+    (tmp_path / "part one.jsonl").write_text(good + "\n{oops\n\n")
     declared = read_chunks_jsonl(spark, str(tmp_path))
     assert [tuple(row) for row in good_records(declared).collect()] == [(1, "x", "a", {"lang": "en"})]
     assert tuples(bad_lines(declared)) == [("part one.jsonl", "malformed", "{oops")]
@@ -92,7 +96,7 @@ def test_sheets_cut_into_parts_keep_every_record(spark, tmp_path):
     sheets = {f"qa/Tab {n} [50%].csv": random_sheet(n, 150 * n) for n in range(4)}
     folder = land_sheets(frame(spark, "upload_lines", as_uploads(sheets)), str(tmp_path), records_per_part=100)
     records = read_qa_csv(spark, folder).collect()
-    assert Counter(tuple(row)[1:] for row in records) == Counter(r for text in sheets.values() for r in sheet_records(text))
+    assert Counter(tuple(row)[1:] for row in records) == count_records(sheets)
     assert len({row.example_id for row in records}) == len(records)
 
 
@@ -108,7 +112,7 @@ def test_curated_examples_are_the_sheets_records_split_seventy_thirty(spark, sam
         if row["feed"] == "qa":
             sheets[row["file_name"]] += row["line_text"] + "\n"
     examples = tuples(optimization.load_curated_examples(spark, sample_dir))
-    assert Counter(row[:2] for row in examples) == Counter(r for text in sheets.values() for r in sheet_records(text))
+    assert Counter(row[:2] for row in examples) == count_records(sheets)
     assert abs(sum(row[2] == "train" for row in examples) - 0.7 * len(examples)) <= 2 * math.sqrt(len(examples))
     assert tuples(optimization.load_curated_examples(spark, sample_dir)) == examples
 

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 
-from askloom.plans import corpus, end_to_end, end_to_end_sql, evaluation, indexing
+from askloom.plans import corpus, end_to_end, end_to_end_sql, evaluation, evaluation_sql, indexing, shared_sql
 from askloom.sources.folders import read_latest_version
 from tests.odd_tables import BUCKET
 from tests.support import assert_matches_sql, assert_same_rows, table_rows, tuples, write_tables
@@ -70,3 +70,11 @@ def test_evaluations_are_recorded_under_rising_run_ids(spark, odd_dir, workspace
         n_correct = job(spark, odd_dir, workspace).where("correct").count()
         summary = read_latest_version(spark, workspace.path(evaluation.RUN_SUMMARIES)).first()
         assert (summary.run_id, summary.accuracy) == (run_id, n_correct / 7) and n_correct > 0
+
+
+def test_synthetic_questions_are_evaluated_from_their_stored_table(spark, sample_dir, workspace, tmp_path):
+    results = end_to_end.evaluate_synthetic_questions(spark, sample_dir, workspace)
+    stored = {"eval_set": spark.table("askloom.eval_set").toArrow(), "doc_chunks": table_rows(sample_dir, "doc_chunks")}
+    statement = evaluation_sql.plain_evaluation(shared_sql.keyed("doc_chunks"))
+    assert_matches_sql(results.drop("question"), statement, write_tables(tmp_path / "tables", **stored))
+    assert 0 < results.where("correct").count() < 100

@@ -42,7 +42,9 @@ def run_until_first_write(job, spark, data_dir, workspace, monkeypatch):
 
 
 @pytest.mark.parametrize(("job", "statement", "streamed", "still"), STREAMS, ids=[job.__name__ for job, *_ in STREAMS])
-def test_shuffled_batches_and_a_stop_midway(spark, sample_dir, tmp_path, workspace, monkeypatch, job, statement, streamed, still):
+def test_shuffled_batches_and_a_stop_midway(
+    spark, sample_dir, tmp_path, workspace, monkeypatch, job, statement, streamed, still
+):
     data_dir = write_tables(tmp_path / "tables", **{name: table_rows(sample_dir, name) for name in still})
     tables = {name: table_rows(sample_dir, name) for name in streamed}
     for rows in tables.values():
@@ -85,6 +87,7 @@ def test_sync_embeds_only_new_texts_and_revives_no_deleted_key(spark, tmp_path,
 
     add_file(tmp_path, "doc_chunks", [(1, "one", "a.html"), (2, "two", "a.html"), (3, "three", "a.html")])
     assert sync((5, 1, "delete", "one")) == ({2: ("two", 1), 3: ("three", 1)}, 3)
-    late_and_moved = (4, 1, "update", "late"), (6, 2, "update", "two"), (7, 3, "update", "draft"), (8, 3, "update", "final")
-    assert sync(*late_and_moved) == ({2: ("two", 1), 3: ("final", 1)}, 1)
+    late, moved = (4, 1, "update", "late"), (6, 2, "update", "two")
+    revised = (7, 3, "update", "draft"), (8, 3, "update", "final")
+    assert sync(late, moved, *revised) == ({2: ("two", 1), 3: ("final", 1)}, 1)
     assert sync((9, 1, "insert", "one")) == ({1: ("one", 1), 2: ("two", 1), 3: ("final", 1)}, 1)

@@ -18,7 +18,7 @@ from askloom.functions.hashing import DEFAULT_SEED, lot
 from askloom.functions.vectors import is_usable
 from askloom.operators.cells import UNTRAINED_CELL, Cells, assign_cells, remoteness, train_cells
 from askloom.operators.matrices import VectorBlock, vector_blocks
-from askloom.operators.neighbors import QUERY_COLUMNS, Queries, nearest_neighbors, nearest_within_cells
+from askloom.operators.neighbors import QUERY_COLUMNS, Queries, nearest_neighbors, nearest_within_buckets
 from askloom.session import materialize
 
 TARGET_RECALL = 0.95
@@ -75,8 +75,8 @@ def search_cells(queries: Queries, index: CellIndex, n_probes: int) -> DataFrame
     asked = queries.rows.select(*QUERY_COLUMNS)
     schema = StructType(list(asked.schema)).add("cell_ids", ArrayType(LongType()))
     chosen = materialize(asked.mapInArrow(choose, schema))
-    probes = chosen.select(*QUERY_COLUMNS, F.explode("cell_ids").alias("cell_id"))
-    return nearest_within_cells(probes, index.entries, index.keys)
+    probes = chosen.select(*QUERY_COLUMNS, F.explode("cell_ids").alias("bucket"))
+    return nearest_within_buckets(probes, index.entries.withColumnRenamed("cell_id", "bucket"), index.keys)
 
 
 def _probe_counts(cells: dict[str, Cells]) -> np.ndarray:

@@ -58,8 +58,9 @@ def tuning_and_eval_cases(
     examples: DataFrame, eval_set: DataFrame, index: DataFrame, embedder: Embedder, k: int
 ) -> tuple[DataFrame, DataFrame]:
     """Materialized cases from examples and from evaluation records, found in one pass over the index."""
-    held_out = _from_eval_set(eval_set).withColumn("held_out", F.lit(True))
-    both = _from_examples(examples).unionByName(held_out, allowMissingColumns=True)
+    text_id = F.col("example_id").cast("string")
+    held_out = _from_eval_set(eval_set).withColumns({"example_id": text_id, "held_out": F.lit(True)})
+    both = _from_examples(examples).withColumn("example_id", text_id).unionByName(held_out, allowMissingColumns=True)
     cases = materialize(retrieve_context(both, "example_id", index, embedder, k))
     return cases.where(F.col("held_out").isNull()), cases.where("held_out")
 

@@ -10,7 +10,7 @@ from askloom.operators.chunks import CHUNK_COLUMNS, CHUNK_KEY, keyed_chunks, tex
 from askloom.operators.skew import join_hot_keys
 from askloom.session import materialize
 
-INDEX_COLUMNS = (*CHUNK_COLUMNS, "model_id", "embedding", "norm2")
+INDEX_COLUMNS = (*CHUNK_COLUMNS, "model_id", "embedding", "norm2", "embedding_error")
 
 
 class IndexNotReady(RuntimeError):

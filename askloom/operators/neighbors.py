@@ -16,14 +16,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from askloom.functions.vectors import vector_space
+from askloom.limits import size_limit
 from askloom.operators.matrices import best_matches
 from askloom.session import materialize, materialize_measured, task_slots
 
 QUERY_COLUMNS = ("query_id", "space", "vector", "k")
 
-# Sizes are counted in vector numbers, of four bytes each, so both limits are 64 MB.
-MAX_BROADCAST_NUMBERS = 16_000_000
-NUMBERS_PER_BLOCK = 16_000_000
+# Sizes are counted in vector numbers. A row's ids take about as much room as this many of them.
 NUMBERS_PER_ROW_OVERHEAD = 16
 ENTRIES_AT_ONCE = 8_192
 MAX_TILE_TASKS = 200_000
@@ -69,24 +68,18 @@ def _rank(matches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ranked.where(F.col("rank") <= F.col("k")).select("query_id", "rank", *keys, "score")
 
 
-def nearest_neighbors(
-    queries: Queries,
-    entries: DataFrame,
-    keys: Sequence[str],
-    max_broadcast: int = MAX_BROADCAST_NUMBERS,
-    numbers_per_block: int = NUMBERS_PER_BLOCK,
-) -> DataFrame:
+def nearest_neighbors(queries: Queries, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``query_id``, ``rank``, the keys and ``score`` of each query's ``k`` nearest entries.
 
     The score is the cosine rounded to six decimals, and ties go to the lower key. Vectors that are
-    null, zero or not finite match nothing. Queries that fit in ``max_broadcast`` are sent to the
+    null, zero or not finite match nothing. Queries within the broadcast limit are sent to the
     index, which is then scanned in place. More queries meet the index in tiles.
     """
     asked = queries.rows.select(*QUERY_COLUMNS)
-    if queries.n_numbers > max_broadcast:
+    if queries.n_numbers > size_limit(asked, "broadcastNumbers"):
         by_space = F.pmod(F.xxhash64("space"), F.lit(SPACE_BUCKETS))
-        held = materialize(entries).withColumn("cell_id", by_space)
-        return nearest_within_cells(asked.withColumn("cell_id", by_space), held, keys, numbers_per_block)
+        held = materialize(entries).withColumn("bucket", by_space)
+        return nearest_within_buckets(asked.withColumn("bucket", by_space), held, keys)
     shared = asked.sparkSession.sparkContext.broadcast(asked.toArrow())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,41 +88,40 @@ def nearest_neighbors(
     return _rank(entries.mapInArrow(scan, _match_schema(asked, entries, keys)), keys)
 
 
-def _tile_layout(queries: DataFrame, entries: DataFrame, numbers_per_block: int) -> tuple[DataFrame, int]:
-    """Into how many blocks each cell's queries and entries are cut, and how many tasks should share the tiles.
+def _tile_layout(queries: DataFrame, entries: DataFrame) -> tuple[DataFrame, int]:
+    """Into how many blocks each bucket's queries and entries are cut, and how many tasks should share the tiles.
 
     Blocks are as large as memory allows, since that replicates least, unless cores would stand idle.
-    The window runs over one row per cell.
+    The window runs over one row per bucket.
     """
-    asked = queries.groupBy("cell_id").agg(_total_numbers().alias("asked"))
-    held = entries.groupBy("cell_id").agg(_total_numbers().alias("held"))
+    asked = queries.groupBy("bucket").agg(_total_numbers().alias("asked"))
+    held = entries.groupBy("bucket").agg(_total_numbers().alias("held"))
     work = F.col("asked").cast("double") * F.col("held")
-    sizes, total_work = materialize_measured(asked.join(held, "cell_id"), F.sum(work))
-    n_tasks = max(task_slots(queries.sparkSession), math.ceil(total_work / numbers_per_block**2))
+    sizes, total_work = materialize_measured(asked.join(held, "bucket"), F.sum(work))
+    n_tasks = max(task_slots(queries.sparkSession), math.ceil(total_work / size_limit(queries, "numbersPerBlock") ** 2))
     side = max(math.sqrt(total_work / n_tasks / 2), 1)
     n_tiles = F.col("query_blocks") * F.col("entry_blocks")
-    largest_tiles_first = Window.orderBy((work / n_tiles).desc(), "cell_id")
+    largest_tiles_first = Window.orderBy((work / n_tiles).desc(), "bucket")
     layout = sizes.withColumns(
         {"query_blocks": F.ceil(F.col("asked") / side), "entry_blocks": F.ceil(F.col("held") / side)}
     ).withColumn("first_tile", F.sum(n_tiles).over(largest_tiles_first) - n_tiles)
     return layout, min(n_tasks, MAX_TILE_TASKS)
 
 
-def nearest_within_cells(
-    queries: DataFrame, entries: DataFrame, keys: Sequence[str], numbers_per_block: int = NUMBERS_PER_BLOCK
-) -> DataFrame:
-    """Like ``nearest_neighbors``, comparing a query only with entries of the same ``cell_id``.
+def nearest_within_buckets(queries: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``nearest_neighbors``, comparing a query only with entries of the same ``bucket``.
 
-    A query may be listed under several cells. Each cell is cut into tiles of one query block and one
-    entry block by hashing ids, so a crowded or popular cell is shared among many tasks, and tiles are
-    dealt to tasks in turn. The layout is broadcast: it has one row per cell, and cells are bounded.
+    A query may be listed under several buckets. Each bucket is cut into tiles of one query block and
+    one entry block by hashing ids, so a crowded or popular one is shared among many tasks, and tiles
+    are dealt to tasks in turn. The layout is broadcast: it has one row per bucket, and there are at
+    most ``SPACE_BUCKETS`` of those, or as many as cells, whose number is bounded.
     """
-    layout, n_tasks = _tile_layout(queries, entries, numbers_per_block)
+    layout, n_tasks = _tile_layout(queries, entries)
     tile = F.col("first_tile") + F.col("query_block") * F.col("entry_blocks") + F.col("entry_block")
 
     def by_tile(rows: DataFrame, identity: Sequence[str], own: str, other: str) -> GroupedData:
         return (
-            rows.join(F.broadcast(layout), "cell_id")
+            rows.join(F.broadcast(layout), "bucket")
             .withColumn(own, F.pmod(F.xxhash64(*identity), f"{own}s"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
             .select(*rows.columns, tile.alias("tile"), (tile % n_tasks).cast("int").alias("task"))

@@ -7,9 +7,9 @@ from pyspark.sql.types import StringType, StructType
 from askloom.functions.chat import final_message, inspect_request, request_question
 from askloom.functions.clock import floor_div, utc_day
 from askloom.functions.columns import ColumnOrName, collect_in_order, computed_once, length_or_zero
+from askloom.limits import size_limit
 from askloom.operators.skew import KeySet
 
-MESSAGES_PER_PART = 10_000
 STATUS_OK = 200
 
 
@@ -60,12 +60,13 @@ def validate_requests(requests: DataFrame, json_col: str = "request_json") -> Da
     return inspected.select(*requests.columns, F.col("_body.reason").isNull().alias("valid"), "_body.*")
 
 
-def assemble_requests(turns: DataFrame, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:
+def assemble_requests(turns: DataFrame) -> DataFrame:
     """Gather conversation turns into ``conv_id``, ``part`` and ordered ``messages``.
 
     A conversation is one row. One too long for that is sorted across the cluster and continues over
     several rows, in the order of ``part``.
     """
+    messages_per_part = size_limit(turns, "messagesPerPart")
     sizes = turns.groupBy("conv_id").count()
     overlong = KeySet.of(sizes.where(F.col("count") > messages_per_part).select("conv_id"))
     parts = turns.withColumn("part", F.lit(0))

@@ -9,19 +9,18 @@ from askloom.functions.columns import collect_in_order, comma_joined, computed_o
 from askloom.functions.hashing import digest
 from askloom.functions.text import shared_count
 from askloom.functions.vectors import SCORE_DECIMALS, dot_constant
+from askloom.limits import size_limit
 from askloom.models.embedders import Embedder
 from askloom.operators.approximate import approximate_neighbors, build_cell_index
 from askloom.operators.chunks import CHUNK_KEY
 from askloom.operators.index import embed_text
 from askloom.operators.neighbors import Queries, as_entries, nearest_neighbors, space_and_vector
-from askloom.operators.skew import ROWS_PER_SALT, KeySet, join_hot_keys
+from askloom.operators.skew import KeySet, join_hot_keys
 from askloom.program import DEFAULT_K
-from askloom.session import is_few, materialize_measured, single_row
+from askloom.session import materialize_measured, single_row
 
 HIT_FIELDS = ("chunk_id", "score", "source", "page_content")
 SEARCH_METHODS = ("exact", "ivf")
-# Every row of a popular question is answered on its own, which is slow work, so they are spread finely.
-QUESTIONS_PER_SALT = 250
 
 
 def _search(queries: Queries, index: DataFrame, keys: Sequence[str], method: str) -> DataFrame:
@@ -83,7 +82,7 @@ def _question_queries(questions: DataFrame, embedder: Embedder, k: int, keep_err
 
 def _join_by_question(questions: DataFrame, id_col: str, per_question: DataFrame, how: str) -> DataFrame:
     keyed = questions.withColumn("query_id", digest("question"))
-    joined = join_hot_keys(keyed, per_question, "query_id", how, spread_by=id_col, rows_per_salt=QUESTIONS_PER_SALT)
+    joined = join_hot_keys(keyed, per_question, "query_id", how, spread_by=id_col, limit="questionsPerSalt")
     return joined.drop("query_id")
 
 
@@ -113,9 +112,9 @@ def attach_chunks(hits: DataFrame, id_col: str, index: DataFrame, n_hits: int) -
     chunks = index.where(F.col("page_content").isNotNull()).select(
         F.col(CHUNK_KEY).alias("chunk_id"), "page_content", "source"
     )
-    if is_few(n_hits):
+    if n_hits <= size_limit(hits, "broadcastKeys"):
         chunks = chunks.join(F.broadcast(hits.select("chunk_id")), "chunk_id", "left_semi")
-    if n_hits <= ROWS_PER_SALT:
+    if n_hits <= size_limit(hits, "rowsPerSalt"):
         return hits.join(chunks, "chunk_id")
     return join_hot_keys(hits, chunks, "chunk_id", spread_by=id_col)
 

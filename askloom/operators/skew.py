@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from askloom.functions.columns import ColumnOrName
-from askloom.session import is_few, materialize_measured
+from askloom.limits import size_limit
+from askloom.session import materialize_measured
 
-ROWS_PER_SALT = 20_000
 MAX_SALTS = 4_096
 MAX_HOT_KEYS = 1_000
 
@@ -36,16 +36,16 @@ def join_hot_keys(
     how: str = "inner",
     *,
     spread_by: ColumnOrName,
-    rows_per_salt: int = ROWS_PER_SALT,
+    limit: str = "rowsPerSalt",
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that holds each key once, salting the keys that are hot in ``rows``.
 
-    A pass over the key column finds the hottest keys. Their rows are dealt out by a hash of
-    ``spread_by``, which a retried task computes alike, and only their lookup rows are replicated.
-    Any other key holds few rows, or under a thousandth of all. ``rows`` is read twice, so materialize it if
-    its key is costly to compute.
+    A pass over the key column finds the hottest keys that exceed the named ``limit``. Their rows are
+    dealt out by a hash of ``spread_by``, which a retried task computes alike, and only their lookup
+    rows are replicated. Any other key holds few rows, or under a thousandth of all. ``rows`` is read
+    twice, so materialize it if its key is costly to compute.
     """
-    salts = _salts_per_key(rows, key, rows_per_salt)
+    salts = _salts_per_key(rows, key, size_limit(rows, limit))
     if salts is None:
         return rows.join(lookup, key, how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
@@ -72,7 +72,7 @@ class KeySet:
 
     def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         (key,) = self.keys.columns
-        if is_few(self.size):
+        if self.size <= size_limit(rows, "broadcastKeys"):
             return rows.join(F.broadcast(keys), key, how)
         # Copies of a row differ in no column, so they are spread by the file split they were read from.
         return join_hot_keys(rows, keys, key, how, spread_by=F.spark_partition_id())

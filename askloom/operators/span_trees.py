@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from askloom.functions.clock import MILLISECOND, SECOND, floor_div, total_time
 from askloom.functions.columns import computed_once, is_true
+from askloom.limits import size_limit
 from askloom.operators.skew import KeySet, join_hot_keys, preceding_max
 from askloom.operators.traces import distinct_spans
 from askloom.session import materialize, materialize_measured
 
-MAX_SPANS_WALKED = 128
-
 
 def self_time_by_step(spans: DataFrame) -> DataFrame:
     """Per step, the spans' total time and the part of it that no direct child covers.
@@ -135,15 +134,15 @@ def _double_chains(spans: DataFrame) -> DataFrame:
     return chains.select(_chain_columns(finished))
 
 
-def tree_paths(spans: DataFrame, max_spans_walked: int = MAX_SPANS_WALKED) -> DataFrame:
+def tree_paths(spans: DataFrame) -> DataFrame:
     """Each span's topmost ancestor, its depth and path below it, and whether that is a true root.
 
-    Usual traces take one shuffle. Traces of more than ``max_spans_walked`` rows stay spread over the
-    cluster and are resolved by joins. Spans in or below a cycle get nulls.
+    Usual traces take one shuffle. Very large ones stay spread over the cluster and are resolved by
+    joins. Spans in or below a cycle get nulls.
     """
     links = spans.select("span_id", "request_id", "parent_span_id", "step")
     sizes = links.groupBy("request_id").count()
-    large = KeySet.of(sizes.where(F.col("count") > max_spans_walked).select("request_id"))
+    large = KeySet.of(sizes.where(F.col("count") > size_limit(spans, "spansPerTrace")).select("request_id"))
     if not large.size:
         return _walk_traces(links)
     return _walk_traces(large.exclude(links)).unionByName(_double_chains(large.keep(links)))

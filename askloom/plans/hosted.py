@@ -49,7 +49,8 @@ def _embed_once_per_text(chunks: DataFrame, workspace: Workspace, models: Models
     """Add vectors to keyed chunks. A text that several clouds share, or an earlier run embedded, costs no call."""
 
     def embed(texts: DataFrame) -> DataFrame:
-        return embed_text(texts, "page_content", models.embedder).withColumnRenamed("embedding_error", "error")
+        embedded = embed_text(texts, "page_content", models.embedder, keep_errors=True)
+        return embedded.withColumnRenamed("embedding_error", "error")
 
     keyed = chunks.select(CHUNK_KEY, "page_content", "source", text_digest())
     texts = keyed.select("text_digest", "page_content").dropna().distinct()

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_ROWS = 500_000
 
 JOB_DEFAULTS = {
     # A name given twice in a JSON object takes its last value.
@@ -25,6 +24,7 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -75,11 +75,6 @@ def materialize_measured(rows: DataFrame, measure: Column | None = None) -> tupl
     return stored, observation.get["measure"] or 0
 
 
-def is_few(n_rows: int) -> bool:
-    """Whether this many rows of a few ids and numbers, some tens of megabytes at most, may be broadcast."""
-    return n_rows <= MAX_BROADCAST_ROWS
-
-
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from askloom.session import is_few
+from askloom.limits import size_limit
 
 COMPACT_AFTER_BATCHES = 16
 COMPACT_AT_SHARE = 0.1
@@ -123,8 +123,9 @@ class KeyedTable:
         key = self.keys[0]
         low, high, n_wanted = rows.agg(F.min(key), F.max(key), F.count(key)).first()
         wanted = rows.select(key).distinct()
-        in_range = self.read().where(F.col(key).between(low, high))
-        return in_range.join(F.broadcast(wanted) if is_few(n_wanted) else wanted, key, "left_semi")
+        if n_wanted <= size_limit(rows, "broadcastKeys"):
+            wanted = F.broadcast(wanted)
+        return self.read().where(F.col(key).between(low, high)).join(wanted, key, "left_semi")
 
 
 def source_file_name() -> Column:

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from askloom.functions.clock import floor_div
+from askloom.limits import size_limit
 from askloom.sources.folders import source_file_name
 
 SHEET_HEADER = "Question,Answer"
 SHEET_SCHEMA = "Question string, Answer string"
-LINES_PER_BLOCK = 65_536
 
 _QUOTED = r'"(?:[^"]++|"")*+'
 ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
@@ -45,7 +45,7 @@ def _track_quotes(rows: DataFrame, order: WindowSpec, starts_open: Column, name:
     )
 
 
-def number_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+def number_records(lines: DataFrame) -> DataFrame:
     """Give each physical line of a sheet its ``record_no``, 0 for the header, and mark ``starts_record``.
 
     Whether a line continues a cell depends on all lines before it. Each block of lines is first
@@ -59,7 +59,7 @@ def number_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) ->
         "file_name",
         "line_id",
         "line_text",
-        floor_div(F.col("line_id"), lines_per_block).alias("block"),
+        floor_div(F.col("line_id"), size_limit(lines, "linesPerBlock")).alias("block"),
         text.rlike(ENDS_INSIDE_QUOTES).alias("if_closed"),
         F.concat(F.lit('"'), text).rlike(ENDS_INSIDE_QUOTES).alias("if_open"),
     )

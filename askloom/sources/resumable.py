@@ -6,10 +6,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from askloom.limits import size_limit
 from askloom.session import materialize_measured
 from askloom.sources.folders import BatchLog, new_version_folder
 
-ROWS_PER_INSTALMENT = 1_000_000
 MAX_INSTALMENTS = 1_000
 
 
@@ -25,12 +25,7 @@ def _instalments(rows: DataFrame, key: str, n: int, path: str) -> list[DataFrame
 
 
 def compute_resumably(
-    rows: DataFrame,
-    key: str,
-    work: Callable[[DataFrame], DataFrame],
-    schema: str,
-    path: str,
-    rows_per_instalment: int = ROWS_PER_INSTALMENT,
+    rows: DataFrame, key: str, work: Callable[[DataFrame], DataFrame], schema: str, path: str
 ) -> DataFrame:
     """Apply ``work`` to the rows that have no good result under ``path`` yet, and return every row's result.
 
@@ -41,7 +36,7 @@ def compute_resumably(
     earlier = results.batches()
     done = results.read().where(F.col("error").isNull())
     pending, n_pending = materialize_measured(rows.join(done, key, "left_anti") if earlier else rows)
-    n_instalments = min(math.ceil(n_pending / rows_per_instalment), MAX_INSTALMENTS)
+    n_instalments = min(math.ceil(n_pending / size_limit(rows, "rowsPerInstalment")), MAX_INSTALMENTS)
     parts = _instalments(pending, key, n_instalments, f"{path}/pending")
     for batch_id, part in enumerate(parts, start=max(earlier, default=-1) + 1):
         results.append(work(part).withColumn("attempt", F.lit(batch_id).cast("bigint")), batch_id)

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askloom.functions.clock import floor_div
+from askloom.limits import size_limit
 from askloom.sources.folders import matching_paths, new_version_folder
 from askloom.sources.qa_sheets import SHEET_HEADER, number_records
 
 SHEET_FEED = "qa"
-RECORDS_PER_PART = 100_000
+# What not every file system takes in a name: characters beyond printable ASCII, and great length.
+UNSAFE_IN_NAMES = "[^ -~]|(?<=.{60})."
 
 
 def chunk_export_lines(uploads: DataFrame) -> DataFrame:
@@ -27,23 +29,24 @@ def land_chunk_exports(uploads: DataFrame, path: str) -> list[str]:
     return matching_paths(uploads.sparkSession, f"{folder}/feed=*") or [folder]
 
 
-def land_sheets(uploads: DataFrame, path: str, records_per_part: int = RECORDS_PER_PART) -> str:
+def land_sheets(uploads: DataFrame, path: str) -> str:
     """Write the sheets as CSV files under ``path`` and return their folder.
 
     A CSV file with multi-line cells can only be read by one task, so a long sheet is cut between
     records into parts, each with its own header.
     """
     folder = new_version_folder(uploads.sparkSession, path)
-    position = F.col("record_no") - 1
+    sheet = F.concat_ws(" ", F.regexp_replace("file_name", UNSAFE_IN_NAMES, ""), F.hex(F.xxhash64("file_name")))
+    position, records_per_part = F.col("record_no") - 1, size_limit(uploads, "recordsPerPart")
     starts_part = F.col("starts_record") & (position % records_per_part == 0)
     (
         number_records(uploads.where(F.col("feed") == SHEET_FEED))
         .where(position >= 0)
-        .withColumn("part", floor_div(position, records_per_part))
-        .repartition("file_name", "part")
-        .sortWithinPartitions("file_name", "part", "line_id")
-        .select("file_name", "part", F.concat_ws("\n", F.when(starts_part, SHEET_HEADER), "line_text"))
-        .write.partitionBy("file_name", "part")
+        .withColumns({"sheet": sheet, "part": floor_div(position, records_per_part)})
+        .repartition("sheet", "part")
+        .sortWithinPartitions("sheet", "part", "line_id")
+        .select("sheet", "part", F.concat_ws("\n", F.when(starts_part, SHEET_HEADER), "line_text"))
+        .write.partitionBy("sheet", "part")
         .option("maxRecordsPerFile", 0)
         .text(folder)
     )

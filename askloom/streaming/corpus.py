@@ -16,7 +16,7 @@ CHUNK_SCHEMA = f"{CHUNK_KEY} bigint, page_content string, source string, feed st
 QUARANTINE_SCHEMA = "line_id bigint, feed string, file_name string, status string, line_text string"
 INDEX_SCHEMA = f"""
     {CHUNK_KEY} bigint, page_content string, source string, model_id string, embedding array<float>,
-    norm2 double, commit_version bigint, change_id bigint, deleted boolean"""
+    norm2 double, embedding_error string, commit_version bigint, change_id bigint, deleted boolean"""
 
 
 def ingest_lines(lines: DataFrame, path: str) -> DataFrame:
@@ -64,7 +64,7 @@ def _changed_entries(winners: DataFrame, stored: DataFrame, embedder: Embedder)
         & F.col("old.embedding").isNotNull()
     )
     new_text = F.when(live & ~reusable, F.col("page_content"))
-    return embed_text(newer.withColumn("new_text", new_text), "new_text", embedder).withColumns(
+    return embed_text(newer.withColumn("new_text", new_text), "new_text", embedder, keep_errors=True).withColumns(
         {name: F.when(live & reusable, F.col("old")[name]).when(live, F.col(name)) for name in ("embedding", "norm2")}
     )
 
@@ -73,7 +73,8 @@ def sync_index(changes: DataFrame, chunks: DataFrame, embedder: Embedder, path:
     """Apply a stream of changes to the index under ``path``, first building it from ``chunks`` if it is new.
 
     Every key keeps the version of its last change, deletes included, so an older change that arrives
-    late neither overwrites a newer one nor revives a deleted key. Returns the live entries.
+    late neither overwrites a newer one nor revives a deleted key. A text that the model refuses is
+    stored with its ``embedding_error`` and does not hold up the feed. Returns the live entries.
     """
     table = _index_table(changes.sparkSession, path)
     if not table.is_started():

@@ -4,6 +4,7 @@ import pytest
 from pyspark import cloudpickle
 
 import tests
+from askloom.limits import DEFAULT_LIMITS
 from askloom.session import create_session
 from askloom.workspace import Workspace
 from tests.odd_tables import ODD_TABLES
@@ -55,3 +56,17 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def workspace(tmp_path):
     return Workspace(str(tmp_path / "work space"))
+
+
+@pytest.fixture
+def set_limits(spark):
+    """Lower size limits for one test, so that small tables take the paths meant for large ones."""
+
+    def lower(**limits):
+        for name, value in limits.items():
+            assert name in DEFAULT_LIMITS
+            spark.conf.set(f"spark.askloom.limits.{name}", value)
+
+    yield lower
+    for name in DEFAULT_LIMITS:
+        spark.conf.unset(f"spark.askloom.limits.{name}")

@@ -9,6 +9,7 @@ from askloom.cli import all_jobs, main
 ROWS_FROM_NOTHING = {
     "index_status": 1,
     "run_files_to_evaluation": 1,
+    "run_sheets_to_release": 1,
     "judge_threshold_sweep": 20,
     "propose_instructions": 3,
     "optimize_program": 10,

@@ -49,7 +49,8 @@ def test_a_keyed_table_equals_a_dictionary_across_compactions(spark, workspace):
     assert tuples(matching) == [row for row in rows if row[0] in (1, 9)]
 
 
-def test_resumed_work_covers_only_what_is_missing_or_failed(spark, workspace):
+def test_resumed_work_covers_only_what_is_missing_or_failed(spark, workspace, set_limits):
+    set_limits(rowsPerInstalment=10)
     handled = []
 
     def run(stop_after=None, failing_id=None):
@@ -63,7 +64,7 @@ def test_resumed_work_covers_only_what_is_missing_or_failed(spark, workspace):
             return part.withColumns({"square": F.when(error.isNull(), F.col("id") * F.col("id")), "error": error})
 
         schema = "id bigint, square bigint, error string"
-        return tuples(compute_resumably(spark.range(40), "id", square, schema, workspace.root, rows_per_instalment=10))
+        return tuples(compute_resumably(spark.range(40), "id", square, schema, workspace.root))
 
     with pytest.raises(InterruptedError):
         run(stop_after=2)

@@ -20,6 +20,9 @@ from tests.support import assert_same_rows, frame, plan_of, table_rows, tuples
 QUERY_SCHEMA = "query_id bigint, space string, vector array<float>, k bigint"
 ENTRY_SCHEMA = "page string, part bigint, space string, vector array<float>"
 KEYS = ["page", "part"]
+both_strategies = pytest.mark.parametrize(
+    "limits", [{}, {"broadcastNumbers": 0, "numbersPerBlock": 2_000}], ids=["broadcast", "tiles"]
+)
 
 
 @pytest.fixture(scope="module")
@@ -60,13 +63,14 @@ def distances_to_centres(vectors, groups):
     return distances[np.arange(len(unit)), own], distances.min(axis=1)
 
 
-@pytest.mark.parametrize("limits", [{}, {"max_broadcast": 0, "numbers_per_block": 2_000}], ids=["broadcast", "tiles"])
-def test_nearest_neighbors_equal_brute_force(spark, tied_vectors, limits):
+@both_strategies
+def test_nearest_neighbors_equal_brute_force(spark, tied_vectors, set_limits, limits):
+    set_limits(**limits)
     queries, entries = tied_vectors
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
     try:
         asked, held = Queries.of(frame(spark, QUERY_SCHEMA, queries)), frame(spark, ENTRY_SCHEMA, entries)
-        assert tuples(nearest_neighbors(asked, held.repartition(3), KEYS, **limits)) == brute_force(queries, entries)
+        assert tuples(nearest_neighbors(asked, held.repartition(3), KEYS)) == brute_force(queries, entries)
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
@@ -86,7 +90,9 @@ def test_one_search_equals_the_search_of_a_table(spark, sample_dir):
     assert search.similarity_search(spark, sample_dir, "?!").isEmpty()
 
 
-def test_reading_every_cell_is_exact_and_the_curve_tells_the_true_recall(spark, tied_vectors):
+@both_strategies
+def test_reading_every_cell_is_exact_and_the_curve_tells_the_true_recall(spark, tied_vectors, set_limits, limits):
+    set_limits(**limits)
     queries, entries = tied_vectors
     asked = Queries.of(frame(spark, QUERY_SCHEMA, queries))
     index = build_cell_index(frame(spark, ENTRY_SCHEMA, entries), KEYS)

@@ -24,15 +24,17 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_the_plain_join(spark, skewed, how):
+def test_a_salted_join_equals_the_plain_join(spark, skewed, set_limits, how):
+    set_limits(rowsPerSalt=30)
     lookup = frame(spark, "key bigint, name string", [(key, str(key)) for key in [None, *range(50)]])
-    salted = join_hot_keys(skewed, lookup, "key", how, spread_by="id", rows_per_salt=30)
+    salted = join_hot_keys(skewed, lookup, "key", how, spread_by="id")
     assert_same_rows(salted, skewed.join(lookup, "key", how))
 
 
-def test_a_salted_join_spreads_the_hot_key(spark, skewed):
+def test_a_salted_join_spreads_the_hot_key(spark, skewed, set_limits):
+    set_limits(rowsPerSalt=30)
     lookup = spark.range(100).toDF("key").hint("merge")
-    joined = join_hot_keys(skewed, lookup, "key", "left", spread_by="id", rows_per_salt=30)
+    joined = join_hot_keys(skewed, lookup, "key", "left", spread_by="id")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
@@ -57,9 +59,10 @@ def test_a_group_is_cut_to_its_first_rows_before_the_shuffle(skewed, capsys):
     assert "row_number(), 3, Partial" in plan_of(first_per_group(skewed, ["key"], ["id"], 3, "n"), capsys)
 
 
-def test_an_overlong_conversation_continues_over_parts_in_order(spark):
+def test_an_overlong_conversation_continues_over_parts_in_order(spark, set_limits):
+    set_limits(messagesPerPart=8)
     turns = [(1, n % 30, "user", f"text {n % 7}") for n in range(100)] + [(2, 1, "assistant", "b"), (2, 0, "user", "a")]
-    parts = sorted(assemble_requests(frame(spark, "conversations", turns), messages_per_part=8).collect())
+    parts = sorted(assemble_requests(frame(spark, "conversations", turns)).collect())
     assembled = defaultdict(list)
     for conv_id, _, messages in parts:
         assert len(messages) <= 8
@@ -67,9 +70,10 @@ def test_an_overlong_conversation_continues_over_parts_in_order(spark):
     assert assembled == {conv_id: [turn[2:] for turn in sorted(turns) if turn[0] == conv_id] for conv_id in (1, 2)}
 
 
-@pytest.mark.parametrize("max_spans_walked", [0, 6])
-def test_paths_by_joins_handle_cycles_and_lost_parents(spark, odd_dir, max_spans_walked):
-    paths = tree_paths(read_table(spark, odd_dir, "request_spans"), max_spans_walked)
+@pytest.mark.parametrize("spans_per_trace", [0, 6])
+def test_paths_by_joins_handle_cycles_and_lost_parents(spark, odd_dir, set_limits, spans_per_trace):
+    set_limits(spansPerTrace=spans_per_trace)
+    paths = tree_paths(read_table(spark, odd_dir, "request_spans"))
     assert_matches_sql(paths, traces_sql.SPAN_TREE_PATHS, odd_dir)
 
 

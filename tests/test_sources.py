@@ -92,18 +92,21 @@ def test_a_plain_sheet_with_crlf_and_a_space_in_its_name(spark, tmp_path):
     ]
 
 
-def test_sheets_cut_into_parts_keep_every_record(spark, tmp_path):
-    sheets = {f"qa/Tab {n} [50%].csv": random_sheet(n, 150 * n) for n in range(4)}
-    folder = land_sheets(frame(spark, "upload_lines", as_uploads(sheets)), str(tmp_path), records_per_part=100)
+def test_sheets_cut_into_parts_keep_every_record(spark, set_limits, tmp_path):
+    set_limits(recordsPerPart=100)
+    sheets = {f"qa/Tab é [50%] {'long ' * 60}{n}.csv": random_sheet(n, 150 * n) for n in range(4)}
+    folder = land_sheets(frame(spark, "upload_lines", as_uploads(sheets)), str(tmp_path))
     records = read_qa_csv(spark, folder).collect()
     assert Counter(tuple(row)[1:] for row in records) == count_records(sheets)
     assert len({row.example_id for row in records}) == len(records)
 
 
 @pytest.mark.parametrize("lines_per_block", [1, 7, 40])
-def test_record_numbers_do_not_depend_on_the_block_size(spark, lines_per_block):
+def test_record_numbers_do_not_depend_on_the_block_size(spark, set_limits, lines_per_block):
     lines = frame(spark, "upload_lines", as_uploads({"a": random_sheet(5, 200), "b": random_sheet(6, 200)}))
-    assert_same_rows(number_records(lines, lines_per_block), number_records(lines, 10**6))
+    in_one_block = number_records(lines)
+    set_limits(linesPerBlock=lines_per_block)
+    assert_same_rows(number_records(lines), in_one_block)
 
 
 def test_curated_examples_are_the_sheets_records_split_seventy_thirty(spark, sample_dir):

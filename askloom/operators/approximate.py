@@ -134,5 +134,6 @@ def cheapest_setting(curve: DataFrame, target_recall: float) -> int:
 
 def approximate_neighbors(queries: Queries, index: CellIndex, target_recall: float = TARGET_RECALL) -> DataFrame:
     """Answer all queries with the fewest probes that reach ``target_recall`` on a draw of them."""
-    drawn = Queries.of(queries.rows.orderBy(lot(DEFAULT_SEED, "query_id"), "query_id").limit(CALIBRATION_QUERIES))
+    share = CALIBRATION_QUERIES / max(queries.rows.count(), 1)
+    drawn = queries if share >= 1 else Queries.of(queries.rows.where(lot(DEFAULT_SEED, "query_id") < share))
     return search_cells(queries, index, cheapest_setting(recall_curve(drawn, index), target_recall))

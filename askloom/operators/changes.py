@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askloom.functions.clock import HOUR, SECOND, micros_between, period, total_time, utc_day
+from askloom.functions.clock import SECOND, micros_between, total_time, utc_day
 from askloom.operators.chunks import CHUNK_COLUMNS, CHUNK_KEY, keyed_chunks
-from askloom.operators.skew import KeySet, preceding_max
+from askloom.operators.requests import distinct_requests, hit_keys
+from askloom.operators.skew import KeySet, max_as_of
+from askloom.session import materialize
 
 
 def change_order() -> Column:
@@ -57,22 +59,12 @@ def apply_changes(chunks: DataFrame, changes: DataFrame) -> DataFrame:
 
 def delivery_lag(changes: DataFrame) -> DataFrame:
     """Per day and change type: changes, replays, changes that a newer one overtook, and their delay."""
-    once = changes.groupBy(
-        "change_id", CHUNK_KEY, "commit_version", "change_type", "committed_at", "delivered_at"
-    ).count()
-    has_key = F.col(CHUNK_KEY).isNotNull()
-    # Changes delivered together are ordered by version, so none of them overtakes another.
-    compared = preceding_max(
-        once.where(has_key),
-        "newest_delivered",
-        "commit_version",
-        keys=[CHUNK_KEY],
-        order=["delivered_at", "commit_version"],
-        block=period("delivered_at", HOUR),
-    )
-    lag = micros_between("committed_at", "delivered_at")
+    deliveries = changes.withColumnRenamed("delivered_at", "at")
+    once = deliveries.groupBy("change_id", CHUNK_KEY, "commit_version", "change_type", "committed_at", "at").count()
+    versions = deliveries.withColumnRenamed("commit_version", "newest_delivered")
+    lag = micros_between("committed_at", "at")
     return (
-        compared.unionByName(once.where(~has_key), allowMissingColumns=True)
+        max_as_of(materialize(once), versions, CHUNK_KEY, "newest_delivered", inclusive=False, spread_by="change_id")
         .groupBy(utc_day("committed_at").alias("day"), "change_type")
         .agg(
             F.count("*").alias("n_changes"),
@@ -85,32 +77,19 @@ def delivery_lag(changes: DataFrame) -> DataFrame:
 
 
 def stale_hits(log: DataFrame, changes: DataFrame) -> DataFrame:
-    """The hits whose chunk was ``deleted``, or had an ``edit_pending``, when the request was made.
-
-    This is an as-of join. Changes and hits are laid on one timeline per chunk, and each hit takes the
-    newest change before it, so a much-edited and much-retrieved chunk never meets itself in pairs.
-    """
+    """The hits whose chunk was ``deleted``, or had an ``edit_pending``, when the request was made."""
     edits = changes.select(
         F.col(CHUNK_KEY).alias("chunk_id"),
         F.col("committed_at").alias("at"),
-        F.struct("commit_version", "change_id", "change_type", "committed_at", "delivered_at").alias("change"),
-    )
-    uses = log.select(
-        F.explode("hits.chunk_id").alias("chunk_id"), F.col("requested_at").alias("at"), "request_id"
-    )
-    timeline = edits.unionByName(uses, allowMissingColumns=True).where(F.col("chunk_id").isNotNull())
-    matched = preceding_max(
-        timeline.distinct(),
-        "newest",
-        "change",
-        keys=["chunk_id"],
-        order=["at", F.asc_nulls_first("request_id")],
-        block=period("at", HOUR),
+        F.struct("commit_version", "change_id", "change_type", "committed_at", "delivered_at").alias("newest"),
     )
+    requests = materialize(distinct_requests(log, F.col("requested_at").alias("at"), hit_keys()))
+    uses = requests.select("request_id", "at", F.explode(F.array_distinct("chunk_ids")).alias("chunk_id"))
+    matched = max_as_of(uses, edits, "chunk_id", "newest", inclusive=True, spread_by="request_id")
     problem = F.when(F.col("newest.change_type") == "delete", "deleted").when(
         F.col("newest.delivered_at") > F.col("at"), "edit_pending"
     )
-    return matched.where(F.col("request_id").isNotNull() & problem.isNotNull()).select(
+    return matched.where(problem.isNotNull()).select(
         "request_id",
         "chunk_id",
         "newest.change_id",

@@ -9,7 +9,7 @@ from askloom.functions.hashing import DEFAULT_SEED, lot
 from askloom.functions.text import has_content, question_key
 from askloom.operators.chunks import CHUNK_KEY
 from askloom.operators.examples import split_train_val, to_examples
-from askloom.operators.requests import distinct_requests, logged_question, succeeded
+from askloom.operators.requests import distinct_requests, hit_keys, logged_question, succeeded
 from askloom.operators.skew import first_per_group, join_hot_keys
 from askloom.session import materialize
 
@@ -17,7 +17,7 @@ PICKS_PER_GROUP = 20
 
 
 def latest_votes(feedback: DataFrame, *also_by: str) -> DataFrame:
-    """``given_at``, ``feedback_id`` and ``positive`` of the last vote on each request. Works on streams too."""
+    """``given_at``, ``feedback_id`` and ``positive`` of the last vote on each request."""
     return (
         feedback.dropna(subset=["request_id", "positive"])
         .groupBy("request_id", *also_by)
@@ -99,10 +99,11 @@ def merge_corrections(qa_pairs: DataFrame, log: DataFrame, feedback: DataFrame)
 
 def votes_by_page(log: DataFrame, feedback: DataFrame, index: DataFrame) -> DataFrame:
     """For each manual page, the requests that cited it and the rate of negative votes among them."""
-    pages = index.select(F.col(CHUNK_KEY).alias("chunk_id"), "source").dropna(subset="source")
-    hits = log.select("request_id", F.explode("hits.chunk_id").alias("chunk_id"))
+    pages = index.select(CHUNK_KEY, "source").dropna(subset="source")
+    requests = materialize(distinct_requests(log, hit_keys()))
+    hits = requests.select("request_id", F.explode("chunk_ids").alias(CHUNK_KEY))
     return (
-        join_hot_keys(hits, pages, "chunk_id", spread_by=F.spark_partition_id())
+        join_hot_keys(hits, pages, CHUNK_KEY, spread_by="request_id")
         .groupBy("request_id")
         .agg(F.collect_set("source").alias("sources"))
         .join(latest_votes(feedback), "request_id", "left")

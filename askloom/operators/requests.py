@@ -28,6 +28,11 @@ def top_score() -> Column:
     return F.array_max("hits.score").alias("top_score")
 
 
+def hit_keys() -> Column:
+    """The ``chunk_ids`` of a log row's hits, best first."""
+    return F.col("hits.chunk_id").alias("chunk_ids")
+
+
 def distinct_requests(log: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """``request_id`` and ``columns`` of each logged request once.
 
@@ -36,10 +41,10 @@ def distinct_requests(log: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return log.select("request_id", *columns).distinct()
 
 
-def logged_hits(requests: DataFrame, *columns: str) -> DataFrame:
-    """One row per logged hit: ``request_id``, ``columns``, ``rank`` from 1, ``chunk_id`` and ``score``."""
-    listed = requests.select("request_id", *columns, F.posexplode("hits").alias("position", "hit"))
-    return listed.select("request_id", *columns, (F.col("position") + 1).alias("rank"), "hit.*")
+def logged_hits(requests: DataFrame) -> DataFrame:
+    """One row per logged hit: ``request_id``, ``rank`` from 1, ``chunk_id`` and ``score``."""
+    listed = requests.select("request_id", F.posexplode("hits").alias("position", "hit"))
+    return listed.select("request_id", (F.col("position") + 1).alias("rank"), "hit.*")
 
 
 def last_message(requests: DataFrame, column: str = "messages") -> DataFrame:
@@ -72,7 +77,9 @@ def assemble_requests(turns: DataFrame) -> DataFrame:
     parts = turns.withColumn("part", F.lit(0))
     if overlong.size:
         # The sort is on every column, so a retried task numbers the same rows alike.
-        ordered = overlong.keep(turns).orderBy("conv_id", "turn", "role", "text")
+        # Its last key lets a flood of copies be divided between tasks.
+        placed = overlong.keep(turns.withColumn("split", F.spark_partition_id()))
+        ordered = placed.orderBy("conv_id", "turn", "role", "text", "split")
         numbered = ordered.withColumn("position", F.monotonically_increasing_id())
         cut = numbered.select(*turns.columns, floor_div(F.col("position"), messages_per_part).alias("part"))
         parts = overlong.exclude(parts).unionByName(cut)

@@ -8,31 +8,33 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from askloom.functions.clock import MINUTE, period
 from askloom.functions.columns import ColumnOrName
 from askloom.limits import size_limit
-from askloom.session import materialize_measured
+from askloom.session import materialize, materialize_measured
 
 MAX_SALTS = 4_096
 MAX_HOT_KEYS = 1_000
 
 
-def _salts_per_key(rows: DataFrame, key: str, rows_per_salt: int) -> Column | None:
-    """How many salts each key needs, rounded up to a power of two; None if no key is hot."""
-    counts = rows.groupBy(key).count().where(F.col("count") > rows_per_salt)
+def _salt_counts(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> Column | None:
+    """How many salts a row's key needs, rounded up to a power of two; None if no key is hot.
+
+    Keys are counted by their hash. A collision would only salt a key that does not need it.
+    """
+    key_hash = F.xxhash64(*keys)
+    counts = rows.groupBy(key_hash).count().where(F.col("count") > rows_per_salt)
     tiers = defaultdict(list)
     for value, count in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS):
         tiers[min(2 ** math.ceil(math.log2(count / rows_per_salt)), MAX_SALTS)].append(value)
-    cases = [
-        F.when(F.col(key).isin(values) | (F.col(key).isNull() & (None in values)), n_salts)
-        for n_salts, values in tiers.items()
-    ]
+    cases = [F.when(key_hash.isin(values), n_salts) for n_salts, values in tiers.items()]
     return F.coalesce(*cases, F.lit(1)) if cases else None
 
 
 def join_hot_keys(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
+    on: str | list[str],
     how: str = "inner",
     *,
     spread_by: ColumnOrName,
@@ -40,19 +42,20 @@ def join_hot_keys(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that holds each key once, salting the keys that are hot in ``rows``.
 
-    A pass over the key column finds the hottest keys that exceed the named ``limit``. Their rows are
+    A pass over the key columns finds the hottest keys that exceed the named ``limit``. Their rows are
     dealt out by a hash of ``spread_by``, which a retried task computes alike, and only their lookup
     rows are replicated. Any other key holds few rows, or under a thousandth of all. ``rows`` is read
     twice, so materialize it if its key is costly to compute.
     """
-    salts = _salts_per_key(rows, key, size_limit(rows, limit))
+    keys = [on] if isinstance(on, str) else on
+    salts = _salt_counts(rows, keys, size_limit(rows, limit))
     if salts is None:
-        return rows.join(lookup, key, how)
+        return rows.join(lookup, keys, how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
-    replicated = lookup.where(F.col(key).isNotNull()).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return salted.join(replicated, [key, "_salt"], how).drop("_salt")
+    # Equal keys have equal hashes only if they have the same type.
+    alike = lookup.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
+    replicated = alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
 @dataclass(frozen=True)
@@ -156,3 +159,17 @@ def preceding_max(
     """Add the highest ``value`` among each key's earlier rows, or null. See ``running_sum`` for ``block``."""
     parts = _running_parts(rows, F.max, value, keys, order, block, -1)
     return parts.select(*rows.columns, F.greatest("_earlier", "_inside").alias(name))
+
+
+def max_as_of(rows: DataFrame, events: DataFrame, key: str, name: str, *, inclusive: bool, spread_by: str) -> DataFrame:
+    """An as-of join: add to each row the highest ``name`` among its key's events before its instant ``at``.
+
+    With ``inclusive``, events at that very instant count too. Both sides are reduced to one timeline
+    with a row per key and instant, so rows and events never meet in pairs, not even in a burst.
+    """
+    moments = events.select(key, "at", name).unionByName(rows.select(key, "at"), allowMissingColumns=True)
+    timeline = materialize(moments.dropna(subset=key).groupBy(key, "at").agg(F.max(name).alias("_now")))
+    timeline = preceding_max(timeline, "_before", "_now", keys=[key], order=["at"], block=period("at", MINUTE))
+    highest = F.greatest("_before", "_now") if inclusive else F.col("_before")
+    known = timeline.select(key, "at", highest.alias(name)).dropna(subset=name)
+    return join_hot_keys(rows, known, [key, "at"], "left", spread_by=spread_by)

@@ -57,11 +57,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table's files as they arrive, in micro-batches sized to the cluster."""
-    apply_job_defaults(spark)
     # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
-    pattern = f"{data_dir}/{{{name}}}.parquet"
+    # A pattern may match nothing, so the batch read is there to fail on a table that does not exist.
     return (
-        spark.readStream.schema(SCHEMAS[name])
+        spark.readStream.schema(read_table(spark, data_dir, name).schema)
         .option("maxBytesPerTrigger", MICRO_BATCH_MB_PER_TASK * 2**20 * task_slots(spark))
-        .parquet(pattern)
+        .parquet(f"{data_dir}/{{{name}}}.parquet")
     )

@@ -4,6 +4,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from askloom.models import Models, dry_run
 from askloom.models.batch import BatchModel
@@ -60,6 +61,11 @@ def test_shuffled_batches_and_a_stop_midway(
     assert_matches_sql(result, statement, sample_dir)
 
 
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        streams.stream_serving_health(spark, str(tmp_path))
+
+
 def test_a_late_request_joins_two_sessions(spark, tmp_path, workspace):
     def sessions_after(*minutes):
         add_file(tmp_path, "inference_log", [logged_request(int(when * 1e3), None, when=when) for when in minutes])

@@ -1 +1,4 @@
-"""Column expressions, all evaluated inside the JVM."""
+"""Column expressions, all evaluated inside the JVM.
+
+Building a large expression takes many calls into the JVM, so those that are used often are cached.
+"""

@@ -1,5 +1,7 @@
 """Chat requests: lists of ``{role, content}`` messages, bare or under ``messages``."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,12 +61,14 @@ def _refusal(body: Column, messages: Column) -> Column:
     )
 
 
-def request_question(request_json: ColumnOrName) -> Column:
+@cache
+def request_question(request_json: str) -> Column:
     """The content of a raw body's last message; null unless it is a string in well-formed JSON."""
     return let(let(parse_value(request_json), lambda body: final_message(_message_list(body))), _content)
 
 
-def inspect_request(request_json: ColumnOrName) -> Column:
+@cache
+def inspect_request(request_json: str) -> Column:
     """Parse a raw body once into ``question``, ``n_messages`` and the ``reason`` to refuse it, if any."""
 
     def describe(body: Column) -> Column:

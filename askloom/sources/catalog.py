@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from askloom.sources.folders import latest_version_folder, new_version_folder
+from askloom.sources.folders import latest_version_folder, matching_paths, new_version_folder
 from askloom.sources.tables import SCHEMAS
 from askloom.workspace import Workspace
 
@@ -28,12 +28,14 @@ def _register(
     """Make a name stand for the Parquet files in a folder. The table is external, so no files are ever deleted."""
     namespace = qualified_name(workspace.catalog, workspace.schema)
     table = qualified_name(workspace.catalog, workspace.schema, name)
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {_literal(workspace.path('tables'))}")
+    # The catalog would look for a relative path in its warehouse, so it is given full ones.
+    (tables,), (location,) = matching_paths(spark, workspace.path("tables")), matching_paths(spark, folder)
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {_literal(tables)}")
     if spark.catalog.tableExists(table):
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} is not an external table, so replacing it would delete its data.")
         spark.sql(f"DROP TABLE {table}")
-    spark.catalog.createTable(table, folder, "parquet", schema)
+    spark.catalog.createTable(table, location, "parquet", schema)
     for key, value in properties.items():
         spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({_literal(key)} = {_literal(value)})")
 

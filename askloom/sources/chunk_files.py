@@ -1,6 +1,8 @@
 """JSONL chunk exports: one JSON object per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,43 +15,46 @@ CHUNK_FILE_SCHEMA = "chunk_index bigint, page_content string, source string, met
 CHECKED_TYPES = ("bigint", "string", "boolean")
 
 
-def parse_chunk_lines(lines: DataFrame, schema: StructType | str = CHUNK_FILE_SCHEMA) -> DataFrame:
-    """Add the schema's fields, read from ``line_text``, and each line's ``status``.
-
-    A line is ``blank``, ``malformed`` (not one JSON object), ``mistyped`` (a scalar field of another
-    JSON type than declared) or ``good``. Null and absent fields are no fault. Nested fields are not
-    checked, and are not even decoded unless a later step reads them.
-    """
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    types = {field.name: field.dataType.simpleString() for field in schema}
+@cache
+def _line_parser(schema: str) -> tuple[Column, dict[str, Column]]:
+    """The expression that parses a line into ``_record``, and those for the columns read from that."""
+    fields = StructType.fromDDL(schema)
+    types = {field.name: field.dataType.simpleString() for field in fields}
     checked = {name: data_type for name, data_type in types.items() if data_type in CHECKED_TYPES}
     record = F.col("_record")
     fits = F.array(*[is_optional(record[name], data_type) for name, data_type in checked.items()])
-    status = (
-        F.when(~has_content("line_text"), "blank")
+    columns = {
+        "status": F.when(~has_content("line_text"), "blank")
         .when(record.isNull(), "malformed")
         .when(F.array_contains(fits, False), "mistyped")
         .otherwise("good")
-    )
-    fields = {
-        name: typed(record[name], checked[name])
-        if name in checked
-        else F.from_json("line_text", StructType([schema[name]]))[name]
-        for name in types
     }
-    parsed = lines.withColumn("_record", computed_once(parse_object("line_text", checked)))
-    return parsed.withColumns({"status": status, **fields}).drop("_record")
+    for name in types:
+        if name in checked:
+            columns[name] = typed(record[name], checked[name])
+        else:
+            columns[name] = F.from_json("line_text", StructType([fields[name]]))[name]
+    return computed_once(parse_object("line_text", checked)), columns
+
+
+def parse_chunk_lines(lines: DataFrame, schema: str = CHUNK_FILE_SCHEMA) -> DataFrame:
+    """Add the schema's fields, read from ``line_text``, and each line's ``status``.
+
+    A line is ``blank``, ``malformed`` (not one JSON object), ``mistyped`` (a scalar field of another
+    JSON type than declared) or ``good``. Null and absent fields are no fault. Nested fields are not
+    checked, and are not even decoded unless a later step reads them.
+    """
+    record, columns = _line_parser(schema)
+    return lines.withColumn("_record", record).withColumns(columns).drop("_record")
 
 
-def read_chunks_jsonl(
-    spark: SparkSession, path: str | list[str], schema: StructType | str | None = CHUNK_FILE_SCHEMA
-) -> DataFrame:
+def read_chunks_jsonl(spark: SparkSession, path: str | list[str], schema: str | None = CHUNK_FILE_SCHEMA) -> DataFrame:
     """Read JSONL files into ``file_name``, ``line_text``, ``status`` and the schema's fields.
 
     No line stops the read. With ``schema=None`` the fields are inferred from all lines first.
     """
     if schema is None:
-        schema = spark.read.json(path).drop("_corrupt_record").schema
+        schema = spark.read.json(path).drop("_corrupt_record").schema.toDDL()
     files = spark.read.text(path, lineSep="\n")
     lines = files.select(source_file_name().alias("file_name"), F.col("value").alias("line_text"))
     return parse_chunk_lines(lines, schema)

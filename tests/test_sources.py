@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import math
+import os
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
@@ -137,6 +138,11 @@ def test_a_table_can_be_replaced_from_itself_and_restored_to_the_catalog(spark,
     assert tuples(spark.table("replaced.numbers")) == [(0,), (2,), (4,)]
 
 
+def test_a_workspace_may_be_a_relative_path(spark, workspace):
+    relative = replace(workspace, root=os.path.relpath(workspace.root))
+    assert overwrite_table(spark.range(3), relative, "nearby").count() == 3
+
+
 def test_a_load_that_fails_leaves_the_previous_table(spark, workspace):
     overwrite_table(spark.range(3), workspace, "survivor")
     with pytest.raises(Exception, match="midway"):

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from askloom.functions.columns import ColumnOrName, is_true
+from askloom.functions.columns import ColumnOrName, is_true, length_or_zero
 
 SCORE_DECIMALS = 6
 
@@ -37,4 +37,4 @@ def is_usable(vector: ColumnOrName) -> Column:
 
 def vector_space(model_id: ColumnOrName, vector: ColumnOrName) -> Column:
     """A label that is equal exactly for vectors that may be compared: same model, same length."""
-    return F.concat_ws("/", model_id, F.array_size(vector))
+    return F.concat_ws("/", model_id, length_or_zero(vector))

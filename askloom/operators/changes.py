@@ -30,6 +30,7 @@ def change_feed(old: DataFrame, new: DataFrame, version: int) -> DataFrame:
         .where(~before.eqNullSafe(after))
         .select(CHUNK_KEY, change_type.alias("change_type"), "page_content", "source")
         .withColumn("commit_version", F.lit(version).cast("bigint"))
+        .withColumn("change_id", F.xxhash64("commit_version", CHUNK_KEY))
     )
 
 

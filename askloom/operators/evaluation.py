@@ -67,8 +67,8 @@ def tuning_and_eval_cases(
 
 def assess_programs(cases: DataFrame, programs: Sequence[Program], models: Models) -> DataFrame:
     """One row per case and program, with ``program_id``, ``response``, ``error`` and ``correct``."""
-    answers = respond(cases, models.language_model, programs)
-    return judge_correctness(answers.withColumn("program_id", F.col("program.program_id")), models.judge)
+    judged = judge_correctness(respond(cases, models.language_model, programs), models.judge)
+    return judged.withColumns({"program_id": F.col("program.program_id"), "error": F.coalesce("error", "judge_error")})
 
 
 def evaluate_program(
@@ -82,7 +82,7 @@ def evaluate_program(
         "program_id",
         "question",
         "response",
-        F.coalesce("error", "judge_error").alias("error_text"),
+        F.col("error").alias("error_text"),
         F.col("context.source").alias("retrieved_uris"),
         "verdict",
         "correct",

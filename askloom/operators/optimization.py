@@ -4,10 +4,10 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from functools import reduce
-from itertools import batched
+from itertools import batched, pairwise
 from statistics import fmean
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askloom.functions.hashing import DEFAULT_SEED, lot
@@ -16,15 +16,15 @@ from askloom.operators.candidates import candidate_grid
 from askloom.operators.evaluation import assess_programs, judged_responses, release_gate, side_by_side
 from askloom.operators.examples import in_split
 from askloom.program import Program, iterate_programs
-from askloom.session import materialize, materialize_measured, single_row
+from askloom.session import materialize, single_row
 
 PROGRAMS_PER_PASS = 32
 WEEKLY_SCHEMA = """
     week_start date, n_examples bigint, incumbent_id bigint, challenger_id bigint, n_questions bigint,
     incumbent_correct bigint, challenger_correct bigint, n_wins bigint, n_losses bigint, promoted boolean"""
 
-# A race ends with a stage on all cases, run by at most a third of the programs. The stage before it
-# covers this share of the cases, and each earlier one a quarter of the next.
+# A race ends with a stage on all cases, run by a third of the programs or by two. The stage before
+# it covers this share of the cases, and each earlier one a quarter of the next.
 RACE_SEMIFINAL_SHARE = 0.45
 RACE_GROWTH = 4
 RACE_MIN_CASES = 100
@@ -33,34 +33,39 @@ RACE_SIGMAS = 3
 
 
 def _score_page(programs: Sequence[Program], cases: DataFrame, models: Models) -> DataFrame:
+    # A row without a verdict for each program gives it a score even if there are no cases.
     ids = F.lit([program.program_id for program in programs]).cast("array<bigint>")
     entrants = single_row(cases.sparkSession, F.explode(ids).alias("program_id"))
     return materialize(
         assess_programs(cases, programs, models)
-        .select("program_id", "correct")
+        .select("program_id", "correct", "error")
         .unionByName(entrants, allowMissingColumns=True)
         .groupBy("program_id")
-        .agg(F.count("correct").alias("n_pairs"), F.count_if("correct").alias("n_correct"))
+        .agg(
+            F.count("correct").alias("n_pairs"),
+            F.count_if("correct").alias("n_correct"),
+            F.count("error").alias("n_errors"),
+        )
     )
 
 
-def accuracy() -> Column:
-    """The share of correct responses in a row of scores; null without cases."""
-    return F.try_divide("n_correct", "n_pairs")
-
-
 def score_candidates(programs: Iterable[Program], cases: DataFrame, models: Models) -> DataFrame:
-    """Each program's ``n_pairs``, ``n_correct`` and ``accuracy`` on all cases.
+    """Each program's ``n_pairs``, ``n_correct``, ``n_errors`` and ``accuracy`` on all cases.
 
     One pass without a shuffle scores a page of programs, and only its counts leave the tasks.
     """
     scored = [_score_page(page, cases, models) for page in batched(programs, PROGRAMS_PER_PASS)]
-    return reduce(DataFrame.unionByName, scored or [_score_page([], cases, models)]).withColumn("accuracy", accuracy())
+    scores = reduce(DataFrame.unionByName, scored or [_score_page([], cases, models)])
+    return scores.withColumn("accuracy", F.try_divide("n_correct", "n_pairs"))
+
+
+def _best_first(scores: DataFrame) -> DataFrame:
+    return scores.orderBy(F.desc("n_correct"), "program_id")
 
 
 def best_program_id(scores: DataFrame) -> int | None:
     """The program with most correct responses, the lowest id among equals."""
-    best = scores.orderBy(F.desc("n_correct"), "program_id").first()
+    best = _best_first(scores).first()
     return best and best.program_id
 
 
@@ -105,7 +110,7 @@ def _race_shares(n_cases: int) -> list[float]:
 
 def _still_in_the_race(standings: DataFrame) -> DataFrame:
     """The leader, and the programs that could still be better than it by more than the tolerance."""
-    leader = standings.orderBy(F.desc("n_correct"), "program_id").first()
+    leader = _best_first(standings).first()
     # The difference of two accuracies on n cases has a standard error of about sqrt(1 / 2n) at most.
     allowance = RACE_SIGMAS * math.sqrt(leader.n_pairs / 2) - RACE_TOLERANCE * leader.n_pairs
     return standings.where(
@@ -119,26 +124,22 @@ def race_programs(programs: DataFrame, cases: DataFrame, models: Models, seed: i
     Returns each stage's standings: ``round_no``, ``program_id`` and its ``n_pairs`` and ``n_correct``
     so far. No case is answered twice by one program.
     """
-    programs, n_programs = materialize_measured(programs)
-    standings = score_candidates([], cases.limit(0), models).drop("accuracy")
-    history = standings.withColumn("round_no", F.lit(0).cast("bigint"))
-    used = 0.0
-    for round_no, share in enumerate(_race_shares(cases.count()) if n_programs else [], start=1):
-        if round_no > 1:
+    n_programs, drawn = programs.count(), lot(seed, "example_id")
+    standings, history = None, []
+    for round_no, (used, share) in enumerate(pairwise([0.0, *_race_shares(cases.count())]), start=1):
+        if standings is not None and n_programs:
             standings = _still_in_the_race(standings)
             if share == 1.0:
-                standings = standings.orderBy(F.desc("n_correct"), "program_id").limit(max(n_programs // 3, 2))
+                standings = _best_first(standings).limit(max(n_programs // 3, 2))
             programs = programs.join(standings, "program_id", "left_semi")
-        drawn = lot(seed, "example_id")
         fresh = score_candidates(iterate_programs(programs), cases.where((drawn >= used) & (drawn < share)), models)
         standings = materialize(
-            standings.unionByName(fresh.drop("accuracy"))
+            (fresh if standings is None else fresh.unionByName(standings, allowMissingColumns=True))
             .groupBy("program_id")
             .agg(F.sum("n_pairs").alias("n_pairs"), F.sum("n_correct").alias("n_correct"))
         )
-        history = history.unionByName(standings.withColumn("round_no", F.lit(round_no).cast("bigint")))
-        used = share
-    return history
+        history.append(standings.withColumn("round_no", F.lit(round_no).cast("bigint")))
+    return reduce(DataFrame.unionByName, history)
 
 
 def _promise(candidate: Program, tried: Sequence[tuple[Program, float]]) -> float:

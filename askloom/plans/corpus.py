@@ -63,7 +63,7 @@ def diff_chunk_export(spark: SparkSession, data_dir: str, workspace: Workspace |
     feed = open_workspace(spark, workspace).path("change_feed")
     exported = chunks.rename_chunk_key(good_records(parse_chunk_lines(_export_lines(spark, data_dir))))
     differences = changes.change_feed(read_table(spark, data_dir, "doc_chunks"), exported, next_version(spark, feed))
-    return write_version(differences, feed).drop("commit_version")
+    return write_version(differences, feed).drop("commit_version", "change_id")
 
 
 def merge_chunk_changes(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from askloom.functions.vectors import is_usable
 from askloom.models import OFFLINE_MODELS, Models
 from askloom.operators import cells, index, retrieval
+from askloom.operators.approximate import CellIndex
 from askloom.operators.changes import latest_changes
 from askloom.operators.chunks import CHUNK_COLUMNS, CHUNK_KEY, keyed_chunks, rejected_chunks
 from askloom.operators.neighbors import as_entries
@@ -14,10 +15,13 @@ from askloom.operators.skew import KeySet
 from askloom.plans.inputs import CURRENT_MODEL, CURRENT_SPACE
 from askloom.session import materialize
 from askloom.sources.catalog import overwrite_table
-from askloom.sources.folders import write_version
+from askloom.sources.folders import read_latest_version, write_version
 from askloom.sources.tables import read_table
 from askloom.workspace import Workspace, open_workspace
 
+CELL_CENTRES = "cells/centres"
+CELL_ENTRIES = "cells/entries"
+
 
 def store_index(chunks: DataFrame, workspace: Workspace, models: Models) -> DataFrame:
     """Index a chunk table and quarantine the rows with unsound keys. Only a ready index replaces the last one."""
@@ -80,7 +84,13 @@ def train_index_cells(spark: SparkSession, data_dir: str, workspace: Workspace |
     entries = as_entries(read_table(spark, data_dir, "index_entries"), [CHUNK_KEY])
     vectors = materialize(entries.where((F.col("space") == CURRENT_SPACE) & is_usable("vector")))
     trained = cells.train_cells(vectors)
-    write_version(cells.centre_table(spark, trained), workspace.path("cells/centres"))
+    write_version(cells.centre_table(spark, trained), workspace.path(CELL_CENTRES))
     # Ranges of cell and key keep a cell's entries together, yet split a crowded cell over several files.
     by_cell = materialize(cells.assign_cells(vectors, trained)).orderBy("cell_id", CHUNK_KEY)
-    return write_version(by_cell, workspace.path("cells/entries")).select(CHUNK_KEY, "cell_id", "distance")
+    return write_version(by_cell, workspace.path(CELL_ENTRIES)).select(CHUNK_KEY, "cell_id", "distance")
+
+
+def load_cell_index(spark: SparkSession, workspace: Workspace) -> CellIndex:
+    """The cells that ``train_index_cells`` last stored, ready for approximate search without training again."""
+    trained = cells.cells_from_table(read_latest_version(spark, workspace.path(CELL_CENTRES)))
+    return CellIndex(read_latest_version(spark, workspace.path(CELL_ENTRIES)).drop("distance"), [CHUNK_KEY], trained)

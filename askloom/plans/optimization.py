@@ -106,7 +106,7 @@ def score_candidates(spark: SparkSession, data_dir: str, models: Models = OFFLIN
     """Score every readable saved program on all curated pairs."""
     programs, k = load_programs(spark, data_dir)
     cases = _curated_cases(spark, data_dir, models, k)
-    return optimization.score_candidates(iterate_programs(programs), cases, models)
+    return optimization.score_candidates(iterate_programs(programs), cases, models).drop("n_errors")
 
 
 def race_candidates(

@@ -28,5 +28,6 @@ class Workspace:
 
 
 def open_workspace(spark: SparkSession, workspace: Workspace | None = None) -> Workspace:
-    """The given workspace, or else a new one in the shared folder, whose tables go to a scratch schema."""
-    return workspace or Workspace(f"{shared_folder(spark)}/askloom-{uuid.uuid4().hex}", schema="askloom_scratch")
+    """The given workspace, or else a new one in the cluster's shared folder, with a schema of its own."""
+    name = f"askloom_{uuid.uuid4().hex[:16]}"
+    return workspace or Workspace(f"{shared_folder(spark)}/{name}", schema=name)

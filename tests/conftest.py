@@ -44,12 +44,12 @@ def large_dir():
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory):
+def odd_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **ODD_TABLES)
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
+def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(ODD_TABLES, []))
 
 

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from askloom.models import OFFLINE_MODELS
 from askloom.operators import retrieval
 from askloom.operators.approximate import build_cell_index, recall_curve, search_cells
-from askloom.operators.cells import assign_cells, cells_from_table, train_cells
+from askloom.operators.cells import assign_cells, train_cells
 from askloom.operators.neighbors import Queries, nearest_neighbors
 from askloom.plans import indexing, search
 from askloom.plans.inputs import searchable_entries
-from askloom.sources.folders import read_latest_version
 from tests.support import assert_same_rows, frame, plan_of, table_rows, tuples
 
 QUERY_SCHEMA = "query_id bigint, space string, vector array<float>, k bigint"
@@ -147,9 +146,10 @@ def test_index_cells_are_settled_and_can_be_reloaded(spark, sample_dir, workspac
     own, nearest = distances_to_centres([vectors[key] for key in keys], cell_ids)
     assert distances == pytest.approx(own, abs=1e-12)
     assert np.mean(own <= nearest) >= 0.95
-    cells = cells_from_table(read_latest_version(spark, workspace.path("cells/centres")))
-    stored = read_latest_version(spark, workspace.path("cells/entries")).drop("cell_id", "distance")
-    assert_same_rows(assign_cells(stored, cells).select(result.columns), result)
+    stored = indexing.load_cell_index(spark, workspace)
+    assert_same_rows(assign_cells(stored.entries.drop("cell_id"), stored.cells).select(result.columns), result)
+    itself = stored.entries.selectExpr("unique_chunk_index AS query_id", "space", "vector", "1L AS k")
+    assert tuples(search_cells(Queries.of(itself), stored, n_probes=3).select("score")) == [(1.0,)] * len(keys)
 
 
 def test_cells_do_not_depend_on_row_order_and_hold_equal_vectors_together(spark, tied_vectors):

@@ -4,8 +4,11 @@ from dataclasses import replace
 
 import pytest
 
+from askloom.operators.changes import apply_changes, change_feed
+from askloom.operators.chunks import CHUNK_COLUMNS, keyed_chunks
 from askloom.plans import corpus, end_to_end, end_to_end_sql, evaluation, evaluation_sql, indexing, shared_sql
 from askloom.sources.folders import read_latest_version
+from askloom.sources.tables import read_table
 from tests.odd_tables import BUCKET
 from tests.support import assert_matches_sql, assert_same_rows, table_rows, tuples, write_tables
 
@@ -58,6 +61,12 @@ def test_each_comparison_adds_one_version_to_the_change_feed(spark, odd_dir, wor
         assert tuples(stored.select("commit_version").distinct()) == [(version,)]
 
 
+def test_a_change_feed_turns_the_old_table_into_the_new_one(spark, odd_dir):
+    old, new = read_table(spark, odd_dir, "doc_chunks"), read_table(spark, odd_dir, "index_entries")
+    changed = apply_changes(keyed_chunks(old), change_feed(old, new, version=1))
+    assert_same_rows(changed.select(*CHUNK_COLUMNS), new.select(*CHUNK_COLUMNS))
+
+
 def test_merging_the_same_changes_again_changes_nothing(spark, sample_dir, tmp_path):
     merged = corpus.merge_chunk_changes(spark, sample_dir)
     changes = table_rows(sample_dir, "chunk_changes")

@@ -45,9 +45,9 @@ class _Caller:
             raise ValueError("The model did not give one result for each input.")
         return values
 
-    def outcomes(self, inputs: list) -> list[dict]:
-        """A ``value`` or an ``error`` per input. A failing batch is halved until the bad rows stand alone."""
-        attempts = self.limits.attempts if len(inputs) == 1 else 1
+    def outcomes(self, inputs: list, retried: bool = False) -> list[dict]:
+        """A ``value`` or an ``error`` per input. A batch that keeps failing is halved to single out bad rows."""
+        attempts = 1 if retried and len(inputs) > 1 else self.limits.attempts
         for attempt in range(attempts):
             if attempt:
                 time.sleep(self.limits.first_backoff_s * 2 ** (attempt - 1))
@@ -60,7 +60,7 @@ class _Caller:
         if len(inputs) == 1:
             return [{"error": failure}]
         half = len(inputs) // 2
-        return self.outcomes(inputs[:half]) + self.outcomes(inputs[half:])
+        return self.outcomes(inputs[:half], retried=True) + self.outcomes(inputs[half:], retried=True)
 
 
 @dataclass(frozen=True)

@@ -24,6 +24,7 @@ from askloom.models.writers import ChatInstructionWriter, ChatQuestionWriter
 
 logger = logging.getLogger(__name__)
 
+ROLES = ("embedding", "chat", "judge", "writer")
 WORTH_RETRYING = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
 
 
@@ -70,7 +71,6 @@ def _configured(spark: SparkSession, role: str, stand_in: Client) -> BatchModel:
         inputs_per_second=float(rate) if rate else None,
     )
     if setting("url") is None:
-        logger.warning("spark.askloom.%s.url is not set; a dry-run client stands in.", role)
         return BatchModel(f"dry-run-{role}", lambda: stand_in, limits)
     if setting("model") is None:
         raise ValueError(f"spark.askloom.{role}.url is set, but spark.askloom.{role}.model is not.")
@@ -80,6 +80,8 @@ def _configured(spark: SparkSession, role: str, stand_in: Client) -> BatchModel:
 
 def hosted_models(spark: SparkSession) -> Models:
     """The endpoints that the session names. A role without one gets a dry-run client, as its model id shows."""
+    if unset := [role for role in ROLES if spark.conf.get(f"spark.askloom.{role}.url", None) is None]:
+        logger.warning("No endpoint is set for %s; dry-run clients stand in.", ", ".join(unset))
     return Models(
         embedder=ModelEmbedder(_configured(spark, "embedding", dry_run.embed)),
         language_model=ChatModel(_configured(spark, "chat", dry_run.answer)),

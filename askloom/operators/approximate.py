@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
@@ -25,6 +25,7 @@ TARGET_RECALL = 0.95
 CALIBRATION_QUERIES = 1_000
 MIN_VECTORS_FOR_CELLS = 256
 MAX_MISPLACED = 0.15
+MAX_SHARE_READ = 0.5
 
 
 @dataclass(frozen=True)
@@ -43,14 +44,28 @@ def build_cell_index(entries: DataFrame, keys: Sequence[str]) -> CellIndex:
     return CellIndex(materialize(assign_cells(vectors, cells).drop("distance")), keys, cells)
 
 
-def _visits(block: VectorBlock, cells: Cells) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
-    """For stretches of queries: the rows, their cells nearest first, and how many hold ``k`` entries."""
+def _nearest_first(matrix: np.ndarray, depth: int | None) -> np.ndarray:
+    """The positions of each row's ``depth`` lowest values in rising order, or of all its values."""
+    if depth is None or depth >= matrix.shape[1]:
+        return matrix.argsort(axis=1, kind="stable")
+    lowest = np.sort(matrix.argpartition(depth - 1, axis=1)[:, :depth])
+    return np.take_along_axis(lowest, _nearest_first(np.take_along_axis(matrix, lowest, axis=1), None), axis=1)
+
+
+def _visits(
+    block: VectorBlock, cells: Cells, depth: int | None = None
+) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """For stretches of queries: the rows, their cells nearest first, and how many of those hold ``k`` entries.
+
+    Only ``depth`` cells are listed where that many hold enough.
+    """
     start = 0
-    for matrix in remoteness(block.unit(), cells.centres):
+    for matrix in remoteness(block.unit(), cells.anchors):
         rows = block.rows.slice(start, len(matrix))
-        order = matrix.argsort(axis=1, kind="stable")
-        too_few = cells.sizes[order].cumsum(axis=1) < rows["k"].to_numpy()[:, None]
-        yield rows, order, too_few.sum(axis=1) + 1
+        wanted, order = rows["k"].to_numpy(), _nearest_first(matrix, depth)
+        if (cells.sizes[order].sum(axis=1) < wanted).any():
+            order = _nearest_first(matrix, None)
+        yield rows, order, (cells.sizes[order].cumsum(axis=1) < wanted[:, None]).sum(axis=1) + 1
         start += len(matrix)
 
 
@@ -68,7 +83,7 @@ def search_cells(queries: Queries, index: CellIndex, n_probes: int) -> DataFrame
             if cells is None:
                 yield from with_cells(block.rows, np.full(len(block), UNTRAINED_CELL), np.ones(len(block)))
                 continue
-            for rows, order, needed in _visits(block, cells):
+            for rows, order, needed in _visits(block, cells, n_probes):
                 read = np.arange(order.shape[1]) < np.maximum(needed, n_probes)[:, None]
                 yield from with_cells(rows, order[read] + cells.first_id, read.sum(axis=1))
 
@@ -89,7 +104,7 @@ def recall_curve(queries: Queries, index: CellIndex) -> DataFrame:
     """For each ``n_probes``, the ``recall`` against exact search and the ``share_read`` of the index.
 
     An exact hit is found precisely if its cell is read, so one exact search prices every setting.
-    Spaces without cells miss nothing and have no bearing on ``share_read``.
+    Spaces without cells miss nothing. They count for ``share_read`` only if no space has cells.
     """
     exact = nearest_neighbors(queries, index.entries, [*index.keys, "cell_id"])
     hit_cells = exact.groupBy("query_id").agg(F.collect_list("cell_id").alias("hit_cells"))
@@ -122,18 +137,25 @@ def recall_curve(queries: Queries, index: CellIndex) -> DataFrame:
         .groupBy("n_probes")
         .agg(
             (F.sum("found") / F.sum("wanted")).alias("recall"),
-            F.try_divide(F.avg("read"), F.avg("held")).alias("share_read"),
+            F.coalesce(F.try_divide(F.avg("read"), F.avg("held")), F.lit(1.0)).alias("share_read"),
         )
     )
 
 
-def cheapest_setting(curve: DataFrame, target_recall: float) -> int:
-    """The fewest probes on a recall curve that reach the target. Reading every cell always does."""
-    return curve.where(F.col("recall") >= target_recall).agg(F.min("n_probes")).first()[0] or 1
+def cheapest_setting(curve: DataFrame, target_recall: float) -> Row | None:
+    """The first point of a recall curve that reaches the target, as reading every cell does. None if it is empty."""
+    return curve.where(F.col("recall") >= target_recall).orderBy("n_probes").first()
 
 
 def approximate_neighbors(queries: Queries, index: CellIndex, target_recall: float = TARGET_RECALL) -> DataFrame:
-    """Answer all queries with the fewest probes that reach ``target_recall`` on a draw of them."""
+    """Answer all queries with the fewest probes that reach ``target_recall`` on a draw of them.
+
+    Vectors that hardly cluster would have most of the index read cell by cell. They are searched
+    exactly instead, which is cheaper.
+    """
     share = CALIBRATION_QUERIES / max(queries.rows.count(), 1)
     drawn = queries if share >= 1 else Queries.of(queries.rows.where(lot(DEFAULT_SEED, "query_id") < share))
-    return search_cells(queries, index, cheapest_setting(recall_curve(drawn, index), target_recall))
+    setting = cheapest_setting(recall_curve(drawn, index), target_recall)
+    if setting is None or setting.share_read > MAX_SHARE_READ:
+        return nearest_neighbors(queries, index.entries, index.keys)
+    return search_cells(queries, index, setting.n_probes)

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from askloom.functions.chat import message
 from askloom.functions.hashing import DEFAULT_SEED, SPLIT_BUCKETS, digest, split_bucket
 from askloom.functions.text import sentences, tokens
+from askloom.limits import size_limit
 from askloom.models.writers import QuestionWriter
 from askloom.operators.chunks import CHUNK_KEY
 from askloom.operators.sampling import draw_distinct
 
 SPLIT_WEIGHTS = (0.7, 0.3)
 NUM_EVALS = 100
-MAX_BROADCAST_EVALS = 100_000
 MIN_PASSAGE_TOKENS = 8
 AGENT_DESCRIPTION = "The agent answers questions about a product from its manuals, which cover three clouds."
 
@@ -79,7 +79,7 @@ def synthesize_evals(
     eligible = F.size(tokens("passage")) >= MIN_PASSAGE_TOKENS
     drawn = draw_distinct(passages.select("passage"), num_evals, seed, docs.count(), eligible)
     wanted = drawn.select(F.xxhash64("passage").alias("passage_hash"))
-    if num_evals <= MAX_BROADCAST_EVALS:
+    if num_evals <= size_limit(docs, "broadcastKeys"):
         wanted = F.broadcast(wanted)
     pages = (
         passages.join(wanted, F.xxhash64("passage") == F.col("passage_hash"), "left_semi")

@@ -7,8 +7,8 @@ from askloom.functions.clock import HOUR, MILLISECOND, SECOND, floor_div, micros
 from askloom.functions.columns import ColumnOrName, computed_once, let, zero_if_null
 from askloom.functions.strict_json import member, parse_object, typed
 from askloom.operators.requests import distinct_requests, succeeded
-from askloom.operators.skew import first_per_group, join_hot_keys, running_sum
-from askloom.session import materialize
+from askloom.operators.skew import KeySet, first_per_group, join_hot_keys, running_sum
+from askloom.session import materialize, materialize_measured
 
 PERCENTILES = (50, 95, 99)
 # The approximate percentiles are off by at most one part in this many of the ranks.
@@ -205,13 +205,14 @@ def hourly_concurrency(spans: DataFrame) -> DataFrame:
 
 
 def slowest_per_day(log: DataFrame, spans: DataFrame, n: int = 10) -> DataFrame:
-    """Each day's ``n`` slowest requests with their longest step. The broadcast holds ``n`` ids per day."""
+    """Each day's ``n`` slowest requests with their longest step."""
     timed = distinct_requests(log, utc_day("requested_at").alias("day"), "latency_ms").dropna(subset="latency_ms")
-    slowest = materialize(first_per_group(timed, ["day"], [F.desc("latency_ms"), "request_id"], n, "rank"))
+    ranked = first_per_group(timed, ["day"], [F.desc("latency_ms"), "request_id"], n, "rank")
+    slowest, n_slowest = materialize_measured(ranked)
     longest_first = F.struct((-F.col("micros")).alias("order"), "span_id")
     longest = (
-        spans.where(~F.col("step").isin(*WRAPPING_STEPS))
-        .join(F.broadcast(slowest.select("request_id")), "request_id", "left_semi")
+        KeySet(slowest.select("request_id"), n_slowest)
+        .keep(spans.where(~F.col("step").isin(*WRAPPING_STEPS)))
         .select("request_id", "span_id", "step", duration())
         .dropna(subset="micros")
         .groupBy("request_id")

@@ -38,7 +38,7 @@ def retrieve_topk(spark: SparkSession, data_dir: str, models: Models = OFFLINE_M
 
 
 def retrieve_topk_approx(spark: SparkSession, data_dir: str, models: Models = OFFLINE_MODELS) -> DataFrame:
-    """Five near chunks for every curated question from its nearest cells, with enough of them for 95% recall."""
+    """Five chunks per curated question at 95% recall: from its nearest cells, or exactly if cells save nothing."""
     index, questions = searchable_entries(spark, data_dir, models), read_table(spark, data_dir, "qa_pairs")
     return retrieval.retrieve_topk(questions, "qa_id", index, models.embedder, method="ivf")
 
@@ -70,7 +70,8 @@ def tune_search_recall(
     entries = as_entries(read_table(spark, data_dir, "index_entries"), [CHUNK_KEY])
     queries = retrieval.search_queries(read_table(spark, data_dir, "search_requests"))
     curve = materialize(approximate.recall_curve(queries, approximate.build_cell_index(entries, [CHUNK_KEY])))
-    return curve.withColumn("chosen", F.col("n_probes") == approximate.cheapest_setting(curve, target_recall))
+    cheapest = approximate.cheapest_setting(curve, target_recall)
+    return curve.withColumn("chosen", F.col("n_probes").eqNullSafe(cheapest and cheapest.n_probes))
 
 
 def cluster_search_topics(spark: SparkSession, data_dir: str) -> DataFrame:

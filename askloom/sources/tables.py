@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from askloom.session import apply_job_defaults, task_slots
 
 MICRO_BATCH_MB_PER_TASK = 256
+# By default a file stream skips a file that arrives with a modification time over a week old.
+MAX_FILE_AGE = "36500d"
 
 SCHEMAS = {
     "upload_lines": "line_id bigint, feed string, file_name string, line_text string",
@@ -62,5 +64,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return (
         spark.readStream.schema(read_table(spark, data_dir, name).schema)
         .option("maxBytesPerTrigger", MICRO_BATCH_MB_PER_TASK * 2**20 * task_slots(spark))
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(f"{data_dir}/{{{name}}}.parquet")
     )

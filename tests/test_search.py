@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from askloom.models import OFFLINE_MODELS
-from askloom.operators import retrieval
+from askloom.operators import approximate, retrieval
 from askloom.operators.approximate import build_cell_index, recall_curve, search_cells
 from askloom.operators.cells import assign_cells, train_cells
 from askloom.operators.neighbors import Queries, nearest_neighbors
@@ -121,10 +121,12 @@ def test_approximate_search_gives_true_scores_and_nine_good_hits_in_ten(spark, r
     assert sum(score >= last_exact[search_id] for search_id, _, _, score in hits) >= 0.9 * len(hits)
 
 
-def test_questions_can_be_searched_approximately_too(spark, sample_dir):
-    hits = search.retrieve_topk_approx(spark, sample_dir)
+def test_questions_are_searched_by_cells_only_where_that_pays(spark, sample_dir, monkeypatch):
     exact = set(tuples(search.retrieve_topk(spark, sample_dir).drop("rank")))
-    assert len(exact & set(tuples(hits.drop("rank")))) >= 0.95 * len(exact)
+    assert set(tuples(search.retrieve_topk_approx(spark, sample_dir).drop("rank"))) == exact
+    monkeypatch.setattr(approximate, "MAX_SHARE_READ", 1.0)
+    by_cells = set(tuples(search.retrieve_topk_approx(spark, sample_dir).drop("rank")))
+    assert 0.95 * len(exact) <= len(exact & by_cells) < len(exact)
 
 
 def test_tuning_chooses_the_cheapest_setting_that_meets_the_target(spark, large_dir):
@@ -149,7 +151,7 @@ def test_index_cells_are_settled_and_can_be_reloaded(spark, sample_dir, workspac
     stored = indexing.load_cell_index(spark, workspace)
     assert_same_rows(assign_cells(stored.entries.drop("cell_id"), stored.cells).select(result.columns), result)
     itself = stored.entries.selectExpr("unique_chunk_index AS query_id", "space", "vector", "1L AS k")
-    assert tuples(search_cells(Queries.of(itself), stored, n_probes=3).select("score")) == [(1.0,)] * len(keys)
+    assert tuples(search_cells(Queries.of(itself), stored, n_probes=1).select("score")) == [(1.0,)] * len(keys)
 
 
 def test_cells_do_not_depend_on_row_order_and_hold_equal_vectors_together(spark, tied_vectors):

@@ -1,5 +1,6 @@
 """Streams end in the same table whatever the arrival order, the batch bounds and the restarts."""
 
+import os
 import random
 from pathlib import Path
 
@@ -66,6 +67,15 @@ def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
         streams.stream_serving_health(spark, str(tmp_path))
 
 
+def test_a_file_that_arrives_with_an_old_modification_time_is_read(spark, tmp_path, workspace):
+    for request_id in (0, 1):
+        add_file(tmp_path, "inference_log", [logged_request(request_id, None)])
+        if request_id:
+            os.utime(tmp_path / "inference_log.parquet/part-1.parquet", (1e9, 1e9))
+        health = streams.stream_serving_health(spark, str(tmp_path), workspace)
+    assert health.first().n_requests == 2
+
+
 def test_a_late_request_joins_two_sessions(spark, tmp_path, workspace):
     def sessions_after(*minutes):
         add_file(tmp_path, "inference_log", [logged_request(int(when * 1e3), None, when=when) for when in minutes])

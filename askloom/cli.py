@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +78,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run the job that the arguments name, in the given session or a new one."""
     jobs = all_jobs()
     options = _parser(jobs).parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("askloom").setLevel(logging.INFO)
     spark = spark or create_session(settings=dict(setting.split("=", 1) for setting in options.conf))
     job = jobs[options.job]
     offered = {}

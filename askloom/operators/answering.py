@@ -109,8 +109,9 @@ def rag_answer(
     twice is answered once, and the prediction is a string. Otherwise a row has a bare ``question``,
     and the prediction is a record.
     """
-    questions = materialize(last_message(requests).drop("messages").distinct()) if agent_mode else requests
-    found = retrieve_context(questions, id_col, index, models.embedder, program.k, method)
+    if agent_mode:
+        requests = materialize(last_message(requests).drop("messages").dropDuplicates([id_col]))
+    found = retrieve_context(requests, id_col, index, models.embedder, program.k, method)
     answers = respond(found, models.language_model, [program])
     return answers.withColumn("prediction", F.col("response") if agent_mode else F.struct("response"))
 

@@ -4,6 +4,7 @@ With about the square root of ``n`` cells, a query is compared with a few times
 instead of all ``n``. Scores are exact; only neighbours in unread cells can be missed.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ from askloom.operators.matrices import VectorBlock, vector_blocks
 from askloom.operators.neighbors import QUERY_COLUMNS, Queries, nearest_neighbors, nearest_within_buckets
 from askloom.session import materialize
 
+logger = logging.getLogger(__name__)
+
 TARGET_RECALL = 0.95
 CALIBRATION_QUERIES = 1_000
 MIN_VECTORS_FOR_CELLS = 256
@@ -157,5 +160,7 @@ def approximate_neighbors(queries: Queries, index: CellIndex, target_recall: flo
     drawn = queries if share >= 1 else Queries.of(queries.rows.where(lot(DEFAULT_SEED, "query_id") < share))
     setting = cheapest_setting(recall_curve(drawn, index), target_recall)
     if setting is None or setting.share_read > MAX_SHARE_READ:
+        logger.info("Searching exactly, since cells would save too little: %s", setting)
         return nearest_neighbors(queries, index.entries, index.keys)
+    logger.info("Searching by cells: %s", setting)
     return search_cells(queries, index, setting.n_probes)

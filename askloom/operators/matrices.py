@@ -8,11 +8,12 @@ import pyarrow.compute as pc
 
 from askloom.functions.vectors import SCORE_DECIMALS
 
-SCORES_AT_ONCE = 1 << 20
+SCORES_AT_ONCE = 1 << 22
+MIN_GROUPS = 256
 
 
 def row_slices(n_rows: int, n_columns: int) -> Iterator[slice]:
-    """Stretches of rows small enough that a matrix of ``n_columns`` for each stays in cache."""
+    """Stretches of rows for which a matrix of ``n_columns`` takes some tens of megabytes at most."""
     step = max(SCORES_AT_ONCE // max(n_columns, 1), 32)
     return (slice(start, start + step) for start in range(0, n_rows, step))
 
@@ -81,19 +82,25 @@ class _Leaders:
         self.best: pa.Table | None = None
 
     def _contenders(self, rough_entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Screen in single precision for the pairs that could be among the best."""
+        """Screen in single precision for the queries and entries of the pairs that could be among the best.
+
+        Entries are dealt into groups. The ``k``-th best of a query's group maxima is a close bound on
+        its ``k``-th best score, and only the groups that reach the bound are looked into.
+        """
         n_entries = len(rough_entries)
+        n_groups = min(max(MIN_GROUPS, 16 * self.k), n_entries)
+        padded = np.pad(rough_entries, ((0, -n_entries % n_groups), (0, 0)), constant_values=np.nan)
         found = []
         for part in row_slices(len(self.queries), n_entries):
-            scores = self.rough[part] @ rough_entries.T
-            cut = self.score_to_beat[part]
-            if n_entries > self.k:
-                # The k-th best of some groups' maxima is a cheap and close bound on the k-th best score.
-                n_groups = min(16 * self.k, n_entries)
-                groups = scores[:, : n_entries - n_entries % n_groups].reshape(len(scores), -1, n_groups)
-                cut = np.maximum(cut, np.partition(groups.max(axis=1), -self.k, axis=1)[:, -self.k])
-            found.append(np.flatnonzero(scores >= (cut - self.margin)[:, None]) + part.start * n_entries)
-        return np.divmod(np.concatenate(found), n_entries)
+            scores = (self.rough[part] @ padded.T).reshape(-1, len(padded) // n_groups, n_groups)
+            maxima, cut = np.fmax.reduce(scores, axis=1), self.score_to_beat[part]
+            if n_groups > self.k:
+                cut = np.maximum(cut, np.partition(maxima, -self.k, axis=1)[:, -self.k])
+            cut = (cut - self.margin)[:, None]
+            query, group = np.nonzero(maxima >= cut)
+            pair, member = np.nonzero(scores[query, :, group] >= cut[query])
+            found.append([query[pair] + part.start, member * n_groups + group[pair]])
+        return tuple(np.hstack(found))
 
     def _exact_scores(self, query: np.ndarray, entries: VectorBlock, entry: np.ndarray) -> np.ndarray:
         cosines = np.empty(len(query))

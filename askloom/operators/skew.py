@@ -98,7 +98,7 @@ def first_per_group(
 ) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 in ``name``.
 
-    Spark applies the limit in each task before the shuffle, so no large group reaches one task.
+    Spark applies a limit of up to 1,000 in each task before the shuffle, so no large group reaches one task.
     """
     numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(name) <= n).withColumn(name, F.col(name).cast("bigint"))

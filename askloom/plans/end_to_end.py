@@ -1,5 +1,6 @@
 """Jobs that run several stages in order, from a corpus to its evaluation."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from askloom.sources.folders import latest_version_folder, read_latest_version,
 from askloom.sources.tables import read_table
 from askloom.workspace import Workspace, open_workspace
 
+logger = logging.getLogger(__name__)
+
 Stage = Callable[[SparkSession, str, Workspace, Models], DataFrame]
 
 
@@ -61,8 +64,10 @@ def run_files_to_evaluation(
     for name, stage in STAGES.items():
         path = workspace.path("runs", run_name, name)
         if latest_version_folder(spark, path):
+            logger.info("Run %s: skipping stage %s, which finished earlier.", run_name, name)
             figures.append(read_latest_version(spark, path))
         else:
+            logger.info("Run %s: starting stage %s.", run_name, name)
             figures.append(write_version(stage(spark, data_dir, workspace, models), path))
     return single_row(spark, *[row.select(name).scalar().alias(name) for row in figures for name in row.columns])
 

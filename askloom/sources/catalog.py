@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from askloom.sources.folders import latest_version_folder, matching_paths, new_version_folder
+from askloom.sources.folders import latest_version_folder, matching_paths, new_folder
 from askloom.sources.tables import SCHEMAS
 from askloom.workspace import Workspace
 
@@ -59,10 +59,10 @@ def overwrite_table(
     are still reading that one are not disturbed.
     """
     spark = rows.sparkSession
-    folder = new_version_folder(spark, workspace.path("tables", name))
-    rows.write.parquet(folder)
-    if check:
-        check(spark.read.schema(rows.schema).parquet(folder))
+    with new_folder(spark, workspace.path("tables", name)) as folder:
+        rows.write.parquet(folder)
+        if check:
+            check(spark.read.schema(rows.schema).parquet(folder))
     _register(spark, workspace, name, folder, rows.schema, properties or {})
     return scan_table(spark, workspace.catalog, workspace.schema, name)
 

@@ -1,131 +1,31 @@
-"""Parquet tables that change by adding folders.
+"""Tables that change by adding folders.
 
-Every write goes to a new folder, which counts only once Spark has marked it with ``_SUCCESS``.
+Every write goes to a new, numbered folder, which counts only once it has been marked as complete.
 Readers therefore see complete states only, a stop midway leaves the previous state readable, and
-nothing is ever overwritten or deleted.
+nothing is ever overwritten or deleted. A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from askloom.limits import size_limit
+COMPLETE_MARKER = "_COMPLETE"
 
-COMPACT_AFTER_BATCHES = 16
-COMPACT_AT_SHARE = 0.1
 
-
-class BatchLog:
-    """An append-only table of numbered batches. Appending a batch a second time changes nothing."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self.spark = spark
-        self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-    def batches(self) -> dict[int, str]:
-        """The folder of each complete batch."""
-        return complete_batches(self.spark, self.path)
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Store a batch, by default under the next free number, and return its stored rows."""
-        batches = self.batches()
-        if batch_id is None:
-            batch_id = max(batches, default=-1) + 1
-        if batch_id not in batches:
-            batches[batch_id] = new_batch_folder(self.path, batch_id)
-            rows.select(self.schema.names).write.parquet(batches[batch_id])
-        return self.read_folders([batches[batch_id]])
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all complete batches, or of those numbered below ``before``."""
-        batches = self.batches()
-        return self.read_folders(batches[n] for n in batches if before is None or n < before)
-
-    def read_folders(self, folders: Iterable[str]) -> DataFrame:
-        """The rows in the given batch folders, of which there may be none."""
-        return self.spark.read.schema(self.schema).parquet(*folders)
+def _locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds a path, and the path in its terms."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
-class KeyedTable:
-    """A table with one row per key, where an upsert writes only the rows that it changes.
-
-    A key's row is the one from the latest batch. A read merges the last snapshot with the batches
-    since. Every ``compact_after`` batches a new snapshot is written if those have grown to a tenth
-    of the old one, so a large table is not rewritten for a trickle of changes.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        compact_after: int = COMPACT_AFTER_BATCHES,
-    ):
-        self.keys = list(keys)
-        self.compact_after = compact_after
-        self.snapshots = BatchLog(spark, f"{path}/snapshots", schema)
-        self.upserts = BatchLog(spark, f"{path}/upserts", f"{schema}, batch_id bigint")
-        self.columns = self.snapshots.schema.names
-
-    def is_started(self) -> bool:
-        """Whether anything has been stored."""
-        return any(self._live_folders())
-
-    def start_from(self, rows: DataFrame) -> None:
-        """Store the rows that the table holds before batch 0."""
-        self.snapshots.append(rows, 0)
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace ``rows``, which hold each key once. Replaying a batch changes nothing."""
-        self.upserts.append(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        if (batch_id + 1) % self.compact_after == 0:
-            snapshots, folders = self._live_folders()
-            n_settled = self.snapshots.read_folders(snapshots).count()
-            if self.upserts.read_folders(folders).count() >= COMPACT_AT_SHARE * n_settled:
-                self.snapshots.append(self.read().orderBy(self.keys), batch_id + 1)
-
-    def _live_folders(self) -> tuple[list[str], list[str]]:
-        """The last snapshot, if any, and the batches since. Snapshot ``n`` holds the batches below ``n``."""
-        snapshots = self.snapshots.batches()
-        covered = max(snapshots, default=0)
-        later = [folder for n, folder in self.upserts.batches().items() if n >= covered]
-        return [snapshots[covered]] if snapshots else [], later
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        snapshots, folders = self._live_folders()
-        settled = self.snapshots.read_folders(snapshots)
-        if not folders:
-            return settled
-        written = self.upserts.read_folders(folders)
-        recent = written.drop("batch_id")
-        if len(folders) > 1:
-            values = F.struct(*[name for name in self.columns if name not in self.keys])
-            newest = written.groupBy(self.keys).agg(F.max_by(values, "batch_id").alias("newest"))
-            recent = newest.select(*self.keys, "newest.*")
-        if not snapshots:
-            return recent.select(self.columns)
-        same_key = [settled[key].eqNullSafe(written[key]) for key in self.keys]
-        return settled.join(written, same_key, "left_anti").unionByName(recent)
-
-    def read_matching(self, rows: DataFrame) -> DataFrame:
-        """The current rows whose first key column occurs in ``rows``.
-
-        Snapshots are sorted by key, so the range of the wanted keys lets Parquet skip the rest.
-        """
-        if not self.is_started():
-            return self.read().limit(0)
-        key = self.keys[0]
-        low, high, n_wanted = rows.agg(F.min(key), F.max(key), F.count(key)).first()
-        wanted = rows.select(key).distinct()
-        if n_wanted <= size_limit(rows, "broadcastKeys"):
-            wanted = F.broadcast(wanted)
-        return self.read().where(F.col(key).between(low, high)).join(wanted, key, "left_semi")
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that match a glob pattern, in order."""
+    file_system, located = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(located) or [])
 
 
 def source_file_name() -> Column:
@@ -133,48 +33,70 @@ def source_file_name() -> Column:
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, in order, on any Hadoop file system."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
-    return sorted(status.getPath().toString() for status in found)
+def complete_folders(spark: SparkSession, path: str) -> dict[int, str]:
+    """The complete folders under ``path`` by their number."""
+    markers = matching_paths(spark, f"{path}/batch-*/{COMPLETE_MARKER}")
+    folders = [marker.removesuffix(f"/{COMPLETE_MARKER}") for marker in markers]
+    return {int(folder.rsplit("-", 2)[1]): folder for folder in folders}
 
 
-def complete_batches(spark: SparkSession, path: str) -> dict[int, str]:
-    """The numbered folders under ``path`` whose write finished."""
-    markers = matching_paths(spark, f"{path}/batch-*/_SUCCESS")
-    folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
-    return {int(folder.rsplit("-", 2)[1]): folder for folder in folders}
+def next_version(spark: SparkSession, path: str) -> int:
+    """The number that the next folder under ``path`` will get."""
+    return max(complete_folders(spark, path), default=-1) + 1
 
 
-def new_batch_folder(path: str, batch_id: int) -> str:
-    """A folder for one attempt at writing a batch."""
-    return f"{path}/batch-{batch_id:010d}-{uuid.uuid4().hex[:12]}"
+def latest_version_folder(spark: SparkSession, path: str) -> str | None:
+    """The complete folder with the highest number under ``path``, if there is one."""
+    versions = complete_folders(spark, path)
+    return versions[max(versions)] if versions else None
 
 
-def next_version(spark: SparkSession, path: str) -> int:
-    """The number that the next version of whatever is kept under ``path`` will get."""
-    return max(complete_batches(spark, path), default=-1) + 1
+@contextmanager
+def new_folder(spark: SparkSession, path: str, number: int | None = None) -> Iterator[str]:
+    """Name a folder to write to, by default under the next number. It is complete if the block does not raise."""
+    number = next_version(spark, path) if number is None else number
+    folder = f"{path}/batch-{number:010d}-{uuid.uuid4().hex[:12]}"
+    yield folder
+    file_system, marker = _locate(spark, f"{folder}/{COMPLETE_MARKER}")
+    file_system.createNewFile(marker)
 
 
-def new_version_folder(spark: SparkSession, path: str) -> str:
-    """A folder for that next version."""
-    return new_batch_folder(path, next_version(spark, path))
+class BatchLog:
+    """An append-only Parquet table of numbered batches. Appending a batch a second time changes nothing."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.path = path
+        self.schema = StructType.fromDDL(schema)
 
-def latest_version_folder(spark: SparkSession, path: str) -> str | None:
-    """The folder of the newest complete version under ``path``, if there is one."""
-    versions = complete_batches(spark, path)
-    return versions[max(versions)] if versions else None
+    def batches(self) -> dict[int, str]:
+        """The folder of each complete batch."""
+        return complete_folders(self.spark, self.path)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the table's columns of ``rows`` as a batch, unless that batch is stored already."""
+        if batch_id not in self.batches():
+            with new_folder(self.spark, self.path, batch_id) as folder:
+                rows.select(self.schema.names).write.parquet(folder)
+
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
+        return self.read_folders(self.batches().values())
+
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in the given batch folders, of which there may be none."""
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
 
 def write_version(rows: DataFrame, path: str) -> DataFrame:
-    """Store ``rows`` as the new version of the table at ``path`` and return the stored copy."""
-    return BatchLog(rows.sparkSession, path, rows.schema).append(rows)
+    """Store ``rows`` as the new version of the Parquet table at ``path`` and return the stored copy."""
+    with new_folder(rows.sparkSession, path) as folder:
+        rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete version of the table at ``path``."""
+    """The newest complete version of the Parquet table at ``path``."""
     folder = latest_version_folder(spark, path)
     if folder is None:
         raise FileNotFoundError(f"No complete version under {path}")

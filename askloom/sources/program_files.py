@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from askloom.functions.columns import computed_once, is_true, let
 from askloom.functions.strict_json import elements, is_optional, json_type, member, parse_value, typed
 from askloom.program import PROGRAM_TYPE, SIGNATURE, Program, iterate_programs, program_table
-from askloom.sources.folders import latest_version_folder, new_version_folder
+from askloom.sources.folders import latest_version_folder, new_folder
 
 
 def _string(value: Column, name: str) -> Column:
@@ -90,7 +90,8 @@ def program_state(spark: SparkSession, path: str, programs: DataFrame | None = N
     """
     if programs is not None:
         states = programs.select("program_id", *_state_sections(F.col("program")))
-        states.write.partitionBy("program_id").json(new_version_folder(spark, path), ignoreNullFields=True)
+        with new_folder(spark, path) as folder:
+            states.write.partitionBy("program_id").json(folder, ignoreNullFields=True)
     folder = latest_version_folder(spark, path)
     if folder is None:
         raise FileNotFoundError(f"No programs are saved under {path}")

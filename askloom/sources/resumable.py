@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from askloom.limits import size_limit
 from askloom.session import materialize_measured
-from askloom.sources.folders import BatchLog, new_version_folder
+from askloom.sources.folders import BatchLog, new_folder
 
 MAX_INSTALMENTS = 1_000
 
@@ -17,9 +17,9 @@ def _instalments(rows: DataFrame, key: str, n: int, path: str) -> list[DataFrame
     """Cut rows into ``n`` parts that can each be read without reading the others."""
     if n <= 1:
         return [rows] * n
-    folder = new_version_folder(rows.sparkSession, path)
     numbered = rows.withColumn("instalment", F.pmod(F.xxhash64(key), F.lit(n)))
-    numbered.hint("rebalance", "instalment").write.partitionBy("instalment").parquet(folder)
+    with new_folder(rows.sparkSession, path) as folder:
+        numbered.hint("rebalance", "instalment").write.partitionBy("instalment").parquet(folder)
     stored = rows.sparkSession.read.schema(numbered.schema).parquet(folder)
     return [stored.where(F.col("instalment") == number).drop("instalment") for number in range(n)]
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from askloom.functions.clock import floor_div
 from askloom.limits import size_limit
-from askloom.sources.folders import matching_paths, new_version_folder
+from askloom.sources.folders import matching_paths, new_folder
 from askloom.sources.qa_sheets import SHEET_HEADER, number_records
 
 SHEET_FEED = "qa"
@@ -24,8 +24,8 @@ def land_chunk_exports(uploads: DataFrame, path: str) -> list[str]:
     Neither line order nor file bounds mean anything in JSONL. So each task writes one file per feed,
     which needs no shuffle and makes no small files.
     """
-    folder = new_version_folder(uploads.sparkSession, path)
-    chunk_export_lines(uploads).select("feed", "line_text").write.partitionBy("feed").text(folder)
+    with new_folder(uploads.sparkSession, path) as folder:
+        chunk_export_lines(uploads).select("feed", "line_text").write.partitionBy("feed").text(folder)
     return matching_paths(uploads.sparkSession, f"{folder}/feed=*") or [folder]
 
 
@@ -35,19 +35,17 @@ def land_sheets(uploads: DataFrame, path: str) -> str:
     A CSV file with multi-line cells can only be read by one task, so a long sheet is cut between
     records into parts, each with its own header.
     """
-    folder = new_version_folder(uploads.sparkSession, path)
     sheet = F.concat_ws(" ", F.regexp_replace("file_name", UNSAFE_IN_NAMES, ""), F.hex(F.xxhash64("file_name")))
     position, records_per_part = F.col("record_no") - 1, size_limit(uploads, "recordsPerPart")
     starts_part = F.col("starts_record") & (position % records_per_part == 0)
-    (
+    lines = (
         number_records(uploads.where(F.col("feed") == SHEET_FEED))
         .where(position >= 0)
         .withColumns({"sheet": sheet, "part": floor_div(position, records_per_part)})
         .repartition("sheet", "part")
         .sortWithinPartitions("sheet", "part", "line_id")
         .select("sheet", "part", F.concat_ws("\n", F.when(starts_part, SHEET_HEADER), "line_text"))
-        .write.partitionBy("sheet", "part")
-        .option("maxRecordsPerFile", 0)
-        .text(folder)
     )
+    with new_folder(uploads.sparkSession, path) as folder:
+        lines.write.partitionBy("sheet", "part").option("maxRecordsPerFile", 0).text(folder)
     return folder

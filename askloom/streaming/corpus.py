@@ -9,7 +9,8 @@ from askloom.operators.changes import change_order, latest_changes
 from askloom.operators.chunks import CHUNK_KEY, rename_chunk_key
 from askloom.operators.index import build_index, embed_text
 from askloom.sources.chunk_files import parse_chunk_lines
-from askloom.sources.folders import BatchLog, KeyedTable
+from askloom.sources.folders import BatchLog
+from askloom.streaming.keyed_table import KeyedTable
 from askloom.streaming.runner import run_available
 
 CHUNK_SCHEMA = f"{CHUNK_KEY} bigint, page_content string, source string, feed string, line_id bigint"

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from askloom.functions.clock import HOUR, SECOND, micros_between
 from askloom.operators.feedback import latest_votes
 from askloom.operators.skew import join_hot_keys
-from askloom.sources.folders import BatchLog, KeyedTable
+from askloom.sources.folders import BatchLog
+from askloom.streaming.keyed_table import KeyedTable
 from askloom.streaming.runner import first_arrivals, run_available
 
 RATING_PERIOD = 168 * HOUR

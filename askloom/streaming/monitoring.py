@@ -10,7 +10,7 @@ from askloom.functions.columns import is_true, let
 from askloom.operators.answering import TRACE_STEPS
 from askloom.operators.requests import succeeded
 from askloom.operators.traces import TOKEN_KINDS, has_failed, model_calls, token_counts
-from askloom.sources.folders import KeyedTable
+from askloom.streaming.keyed_table import KeyedTable
 from askloom.streaming.runner import first_arrivals, run_available
 
 SESSION_GAP = 30 * MINUTE

@@ -1,5 +1,8 @@
 """What holds for every job, and the command line that runs them."""
 
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -33,3 +36,8 @@ def test_command_line_help_describes_every_job(capsys):
         main(["--help"])
     text = capsys.readouterr().out
     assert all(name in text for name in all_jobs())
+
+
+def test_the_documentation_lists_every_job():
+    text = (Path(__file__).parents[1] / "docs/jobs.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", text, re.MULTILINE) == list(all_jobs())

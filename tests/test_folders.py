@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from askloom.session import shared_folder
-from askloom.sources.folders import BatchLog, KeyedTable, read_latest_version, write_version
+from askloom.sources.folders import BatchLog, read_latest_version, write_version
 from askloom.sources.resumable import compute_resumably
+from askloom.streaming.keyed_table import KeyedTable
 from tests.support import frame, tuples
 
 

@@ -20,6 +20,7 @@ from askloom.models.writers import ChatInstructionWriter, ChatQuestionWriter
 from askloom.operators.evaluation import judge_correctness
 from askloom.operators.index import IndexNotReady
 from askloom.plans import answering, evaluation, hosted, indexing, optimization, search
+from askloom.sources.catalog import restore_table
 from askloom.sources.folders import read_latest_version
 from tests.support import frame, tuples
 
@@ -162,10 +163,13 @@ def test_vectors_that_the_embedder_made_before_are_reused(spark, odd_dir, calls)
     assert calls.value == query + of_an_old_model + without_vector
 
 
-def test_an_index_with_failed_embeddings_is_not_ready(spark, odd_dir):
+def test_an_index_with_failed_embeddings_does_not_replace_the_last_one(spark, odd_dir, workspace):
+    indexing.build_vector_index(spark, odd_dir, workspace)
     models = Models(embedder=ModelEmbedder(model(refusing(dry_run.embed, "bucket"))))
     with pytest.raises(IndexNotReady, match="'n_stale': 2"):
-        indexing.build_vector_index(spark, odd_dir, models=models)
+        indexing.build_vector_index(spark, odd_dir, workspace, models)
+    for index in spark.table("askloom.chunk_index"), restore_table(spark, workspace, workspace.index_table):
+        assert index.first().model_id == "token-hash-256"
 
 
 def test_a_question_that_cannot_be_embedded_is_never_passed_over_in_silence(spark, odd_dir):

@@ -19,7 +19,13 @@ from askloom.functions.hashing import DEFAULT_SEED, lot
 from askloom.functions.vectors import is_usable
 from askloom.operators.cells import UNTRAINED_CELL, Cells, assign_cells, remoteness, train_cells
 from askloom.operators.matrices import VectorBlock, vector_blocks
-from askloom.operators.neighbors import QUERY_COLUMNS, Queries, nearest_neighbors, nearest_within_buckets
+from askloom.operators.neighbors import (
+    QUERY_COLUMNS,
+    Queries,
+    nearest_neighbors,
+    nearest_within_buckets,
+    without_surplus_copies,
+)
 from askloom.session import materialize
 
 logger = logging.getLogger(__name__)
@@ -29,6 +35,7 @@ CALIBRATION_QUERIES = 1_000
 MIN_VECTORS_FOR_CELLS = 256
 MAX_MISPLACED = 0.15
 MAX_SHARE_READ = 0.5
+CROWDED_TIMES_MEAN = 8
 
 
 @dataclass(frozen=True)
@@ -72,6 +79,20 @@ def _visits(
         start += len(matrix)
 
 
+def _thinned_entries(index: CellIndex, queries: Queries) -> DataFrame:
+    """The entries, less the surplus copies in cells that are so crowded that they probably hold many."""
+    crowded = [
+        cells.first_id + int(position)
+        for cells in index.cells.values()
+        for position in np.flatnonzero(cells.sizes > CROWDED_TIMES_MEAN * cells.sizes.mean())
+    ]
+    if not crowded:
+        return index.entries
+    is_crowded = F.col("cell_id").isin(crowded)
+    thinned = without_surplus_copies(index.entries.where(is_crowded), index.keys, queries)
+    return index.entries.where(~is_crowded).unionByName(materialize(thinned))
+
+
 def search_cells(queries: Queries, index: CellIndex, n_probes: int) -> DataFrame:
     """Search each query's ``n_probes`` nearest cells, and further ones until they hold ``k`` entries."""
     trained = index.cells
@@ -94,7 +115,8 @@ def search_cells(queries: Queries, index: CellIndex, n_probes: int) -> DataFrame
     schema = StructType(list(asked.schema)).add("cell_ids", ArrayType(LongType()))
     chosen = materialize(asked.mapInArrow(choose, schema))
     probes = chosen.select(*QUERY_COLUMNS, F.explode("cell_ids").alias("bucket"))
-    return nearest_within_buckets(probes, index.entries.withColumnRenamed("cell_id", "bucket"), index.keys)
+    entries = _thinned_entries(index, queries).withColumnRenamed("cell_id", "bucket")
+    return nearest_within_buckets(probes, entries, index.keys)
 
 
 def _probe_counts(cells: dict[str, Cells]) -> np.ndarray:

@@ -1,9 +1,9 @@
 """Grouping unit vectors into cells by k-means.
 
-In each pass over the vectors, tasks add up their share of every cell. Starting
-points are drawn by hash and distances are compared on a fixed grid, so the grouping is the same
-however the rows are ordered or partitioned. MLlib's k-means promises neither, and cannot stop on
-the share of vectors that still move.
+In each pass over the vectors, tasks add up their share of every cell. Starting points are drawn by
+hash and distances are compared on a fixed grid, so the grouping is the same however the rows are
+ordered or partitioned. MLlib's k-means does not promise that, and cannot stop on the share of
+vectors that still move.
 """
 
 import math

@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from askloom.functions.vectors import vector_space
 from askloom.limits import size_limit
 from askloom.operators.matrices import best_matches
+from askloom.operators.skew import MAX_EARLY_LIMIT, first_per_group
 from askloom.session import materialize, materialize_measured, task_slots
 
 QUERY_COLUMNS = ("query_id", "space", "vector", "k")
@@ -68,6 +69,17 @@ def _rank(matches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ranked.where(F.col("rank") <= F.col("k")).select("query_id", "rank", *keys, "score")
 
 
+def without_surplus_copies(entries: DataFrame, keys: Sequence[str], queries: Queries) -> DataFrame:
+    """Leave out the entries that can be no query's hit because ``k`` lower keys have the very same vector.
+
+    Otherwise a flood of copies would be replicated to every block of queries.
+    """
+    most = queries.rows.agg(F.max("k")).first()[0] or 0
+    if most > MAX_EARLY_LIMIT:
+        return entries
+    return first_per_group(entries, [F.xxhash64("vector"), "space", "vector"], keys, most, "copy_no").drop("copy_no")
+
+
 def nearest_neighbors(queries: Queries, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``query_id``, ``rank``, the keys and ``score`` of each query's ``k`` nearest entries.
 
@@ -78,7 +90,7 @@ def nearest_neighbors(queries: Queries, entries: DataFrame, keys: Sequence[str])
     asked = queries.rows.select(*QUERY_COLUMNS)
     if queries.n_numbers > size_limit(asked, "broadcastNumbers"):
         by_space = F.pmod(F.xxhash64("space"), F.lit(SPACE_BUCKETS))
-        held = materialize(entries).withColumn("bucket", by_space)
+        held = materialize(without_surplus_copies(entries, keys, queries)).withColumn("bucket", by_space)
         return nearest_within_buckets(asked.withColumn("bucket", by_space), held, keys)
     shared = asked.sparkSession.sparkContext.broadcast(asked.toArrow())
 

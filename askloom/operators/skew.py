@@ -15,6 +15,8 @@ from askloom.session import materialize, materialize_measured
 
 MAX_SALTS = 4_096
 MAX_HOT_KEYS = 1_000
+# The largest limit on a group's rows that Spark applies in each task before the shuffle.
+MAX_EARLY_LIMIT = 1_000
 
 
 def _salt_counts(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> Column | None:
@@ -98,7 +100,7 @@ def first_per_group(
 ) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 in ``name``.
 
-    Spark applies a limit of up to 1,000 in each task before the shuffle, so no large group reaches one task.
+    Up to ``MAX_EARLY_LIMIT``, no large group reaches one task.
     """
     numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(name) <= n).withColumn(name, F.col(name).cast("bigint"))

@@ -11,7 +11,7 @@ from askloom.models import OFFLINE_MODELS
 from askloom.operators import approximate, retrieval
 from askloom.operators.approximate import build_cell_index, recall_curve, search_cells
 from askloom.operators.cells import assign_cells, train_cells
-from askloom.operators.neighbors import Queries, nearest_neighbors
+from askloom.operators.neighbors import Queries, nearest_neighbors, without_surplus_copies
 from askloom.plans import indexing, search
 from askloom.plans.inputs import searchable_entries
 from tests.support import assert_same_rows, frame, plan_of, table_rows, tuples
@@ -74,6 +74,16 @@ def test_nearest_neighbors_equal_brute_force(spark, tied_vectors, set_limits, li
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_a_flood_of_copies_is_thinned_out_without_changing_a_hit(spark, tied_vectors, set_limits):
+    set_limits(broadcastNumbers=0)
+    queries = [query for query in tied_vectors[0] if query[3] <= 40] + [(1_000, "m/5", [2.0] * 5, 40)]
+    asked, held = Queries.of(frame(spark, QUERY_SCHEMA, queries)), frame(spark, ENTRY_SCHEMA, tied_vectors[1])
+    assert without_surplus_copies(held, KEYS, asked).groupBy("vector").count().agg(F.max("count")).first()[0] == 40
+    exact = brute_force(queries, tied_vectors[1])
+    assert tuples(nearest_neighbors(asked, held, KEYS)) == exact
+    assert tuples(search_cells(asked, build_cell_index(held, KEYS), n_probes=10**6)) == exact
+
+
 def test_searching_reads_no_more_of_the_index_than_keys_and_texts(spark, sample_dir, capsys):
     plan = plan_of(search.retrieve_topk(spark, sample_dir), capsys)
     assert "ReadSchema: struct<unique_chunk_index:bigint,page_content:string>" in plan

@@ -9,7 +9,7 @@ from askloom.operators.evaluation import evaluate_program, summarize_run
 from askloom.operators.requests import last_message
 from askloom.plans.inputs import searchable_entries
 from askloom.program import PLAIN_PROGRAM, Program
-from askloom.session import materialize
+from askloom.session import materialize_measured
 from askloom.sources import catalog
 from askloom.sources.folders import next_version, write_version
 from askloom.sources.program_files import newest_program
@@ -47,18 +47,17 @@ def synthesize_eval_set(
 ) -> DataFrame:
     """Make 100 questions from the corpus and store them as the evaluation table, so later runs score the same ones.
 
-    Passages that the writer failed on are quarantined with the error.
+    Questions that the writer failed on are quarantined. If it failed on all, the stored table is kept.
     """
     workspace = open_workspace(spark, workspace)
-    written = materialize(
-        examples.synthesize_evals(
-            project_eval_docs(spark, data_dir),
-            models.question_writer,
-            agent_description=agent_description,
-            guidelines=guidelines,
-        )
+    docs = project_eval_docs(spark, data_dir)
+    written, all_failed = materialize_measured(
+        examples.synthesize_evals(docs, models.question_writer, examples.NUM_EVALS, agent_description, guidelines),
+        F.min(F.col("error").isNotNull().cast("int")),
     )
-    write_version(written.dropna(subset="error"), workspace.path("quarantine/evals"))
+    failures = write_version(written.dropna(subset="error"), workspace.path("quarantine/evals"))
+    if all_failed:
+        raise RuntimeError(f"The question writer failed on every passage: {failures.first().error}")
     stored = catalog.save_eval_set(spark, written.where(F.col("error").isNull()), workspace)
     return last_message(stored).select(
         F.col("eval_id").alias("eval_no"),

@@ -38,9 +38,17 @@ def create_session(master: str | None = None, settings: dict[str, str] | None =
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def apply_job_defaults(spark: SparkSession) -> None:
-    """Set those of ``JOB_DEFAULTS`` that the session's owner has left unset."""
-    for name, value in JOB_DEFAULTS.items():
+    """Set those of ``JOB_DEFAULTS`` that the session's owner has left unset.
+
+    A local session also gets one shuffle partition per core, since a stream keeps a state store for each.
+    """
+    local_defaults = {"spark.sql.shuffle.partitions": str(task_slots(spark))} if _is_local(spark) else {}
+    for name, value in (JOB_DEFAULTS | local_defaults).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
 
@@ -52,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="askloom-")
         spark.conf.set(CHECKPOINT_SETTING, folder)

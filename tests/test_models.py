@@ -213,6 +213,10 @@ def test_the_question_writer_is_briefed_and_its_failures_are_quarantined(spark,
     failed = read_latest_version(spark, workspace.path("quarantine/evals"))
     assert tuples(failed.select("error").distinct()) == [("missing_field",)]
     assert written.count() + failed.count() == 100
+    broken = Models(question_writer=ChatQuestionWriter(model(refusing(write, "Passage"))))
+    with pytest.raises(RuntimeError, match="every passage"):
+        evaluation.synthesize_eval_set(spark, odd_dir, workspace, broken)
+    assert spark.table("askloom.eval_set").count() == written.count()
 
 
 def test_a_chat_model_can_propose_instructions(spark, sample_dir):

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from askloom.session import materialize
+
 Client = Callable[[list], Sequence]
 
 
@@ -67,8 +69,8 @@ class _Caller:
 class BatchModel:
     """A model behind a function from a list of inputs to a list of results.
 
-    ``connect`` runs once in each task and returns that function. Nothing is cached, and a task that
-    is retried calls again, so store the results before reading them twice.
+    ``connect`` runs once in each task and returns that function. Equal inputs are each sent, and a
+    task that is retried calls again.
     """
 
     model_id: str
@@ -78,7 +80,8 @@ class BatchModel:
     def call(self, rows: DataFrame, argument: Column, value_type: str, value: str, error: str) -> DataFrame:
         """Add the model's result for ``argument`` as column ``value``, or why it failed as ``error``.
 
-        A null argument causes no call and leaves both null.
+        A null argument causes no call and leaves both null. The calls are made at once and their results
+        checkpointed. A model may answer differently each time, so no later step or lost executor may ask again.
         """
         outcome_type = StructType.fromDDL(f"value {value_type}, error string")
         arrow_type = to_arrow_type(outcome_type)
@@ -97,7 +100,7 @@ class BatchModel:
                 was_sent = batch.is_valid().to_pylist()
                 yield pa.array([next(outcomes) if sent else None for sent in was_sent], arrow_type)
 
-        return (
+        return materialize(
             rows.repartition(limits.concurrency)
             .withColumn("_outcome", call_model.asNondeterministic()(argument))
             .withColumns({value: F.col("_outcome.value"), error: F.col("_outcome.error")})

@@ -170,6 +170,7 @@ def threshold_sweep(labelled: DataFrame) -> DataFrame:
         return F.aggregate("bins", F.lit(0).cast("bigint"), add)
 
     marks = F.sequence(F.lit(THRESHOLD_STEP_PCT).cast("bigint"), F.lit(100), F.lit(THRESHOLD_STEP_PCT))
+    # The window without partitions orders only the twenty marks.
     best_first = Window.orderBy((F.col("true_yes") + F.col("true_no")).desc(), threshold)
     return (
         histogram.withColumn("threshold_pct", F.explode(marks))

@@ -78,6 +78,7 @@ def test_passing_failures_are_retried_and_refusals_are_not(spark, calls):
     rows = frame(spark, "text string", [("good",), ("bad",)])
     result = model(refusing(flaky, "bad"), calls, ONE_BY_ONE).call(rows, F.col("text"), "string", "value", "error")
     assert tuples(result) == [("bad", None, "Refused: bad"), ("good", "good", None)]
+    assert result.where("error IS NULL").count() == 1
     assert calls.value == 3 + 1
 
 

@@ -1,4 +1,4 @@
-"""Chat requests: lists of ``{role, content}`` messages, bare or under ``messages``."""
+"""Chat messages, the labelled lines in them, and requests: message lists, bare or under ``messages``."""
 
 from functools import cache
 

@@ -58,13 +58,13 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session, where one machine does everything, falls back to a temporary folder.
     """
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
+    if named := spark.conf.get(CHECKPOINT_SETTING, None):
+        return named.rstrip("/")
+    if spark.sparkContext.getCheckpointDir() is None:
         if not _is_local(spark):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="askloom-")
-        spark.conf.set(CHECKPOINT_SETTING, folder)
-    return folder.rstrip("/")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="askloom-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

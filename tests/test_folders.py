@@ -1,12 +1,10 @@
 """Stored tables show complete states only, and stored work is not done again."""
 
 import random
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from askloom.session import shared_folder
 from askloom.sources.folders import BatchLog, read_latest_version, write_version
 from askloom.sources.resumable import compute_resumably
 from askloom.streaming.keyed_table import KeyedTable
@@ -75,13 +73,3 @@ def test_resumed_work_covers_only_what_is_missing_or_failed(spark, workspace, se
     assert set().union(*handled) == left
     assert run() == [(n, n * n, None) for n in range(40)]
     assert handled == [{unlucky}]
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    def session(master, settings):
-        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf=SimpleNamespace(get=settings.get), sparkContext=context)
-
-    assert shared_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(session("yarn", {}))

@@ -1,9 +1,8 @@
 """Joins and running aggregates that stay spread out when one key holds much of the data."""
 
-import math
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,24 +12,53 @@ from askloom.functions.columns import ColumnOrName
 from askloom.limits import size_limit
 from askloom.session import materialize, materialize_measured
 
-MAX_SALTS = 4_096
-MAX_HOT_KEYS = 1_000
 # The largest limit on a group's rows that Spark applies in each task before the shuffle.
 MAX_EARLY_LIMIT = 1_000
+# So many hot keys are written into the plan. More are joined as a table.
+_INLINE_HOT_KEYS = 100
+# That table's own join is salted this many times more coarsely.
+_COARSER = 32
 
 
-def _salt_counts(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> Column | None:
-    """How many salts a row's key needs, rounded up to a power of two; None if no key is hot.
+def _salter(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> Callable[..., DataFrame] | None:
+    """A function that adds to a table the number of ``_salts`` that each key needs in ``rows``; None if none is hot.
 
     Keys are counted by their hash. A collision would only salt a key that does not need it.
     """
     key_hash = F.xxhash64(*keys)
-    counts = rows.groupBy(key_hash).count().where(F.col("count") > rows_per_salt)
-    tiers = defaultdict(list)
-    for value, count in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS):
-        tiers[min(2 ** math.ceil(math.log2(count / rows_per_salt)), MAX_SALTS)].append(value)
-    cases = [F.when(key_hash.isin(values), n_salts) for n_salts, values in tiers.items()]
-    return F.coalesce(*cases, F.lit(1)) if cases else None
+    needed = F.ceil(F.count("*") / rows_per_salt).cast("int")
+    hot = rows.groupBy(key_hash.alias("_key")).agg(needed.alias("_needed")).where(F.col("_needed") > 1)
+    few = hot.orderBy("_key").take(_INLINE_HOT_KEYS + 1)
+    if not few:
+        return None
+    if len(few) <= _INLINE_HOT_KEYS:
+        salts = F.create_map(*(F.lit(number) for entry in few for number in entry))[key_hash]
+        return lambda table, _: table.withColumn("_salts", F.coalesce(salts, F.lit(1)))
+
+    hot, n_hot = materialize_measured(hot)
+
+    def add_salts(table: DataFrame, spread_by: ColumnOrName) -> DataFrame:
+        keyed = table.select(F.struct("*").alias("_row"), key_hash.alias("_key"), F.xxhash64(spread_by).alias("_by"))
+        if n_hot <= size_limit(rows, "broadcastKeys"):
+            joined = keyed.join(F.broadcast(hot), "_key", "left")
+        else:
+            joined = _salted_join(keyed, hot, ["_key"], "left", "_by", rows_per_salt * _COARSER)
+        return joined.select("_row.*", F.coalesce("_needed", F.lit(1)).alias("_salts"))
+
+    return add_salts
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: ColumnOrName, rows_per_salt: int
+) -> DataFrame:
+    add_salts = _salter(rows, keys, rows_per_salt)
+    if add_salts is None:
+        return rows.join(lookup, keys, how)
+    salted = add_salts(rows, spread_by).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_salts").cast("int"))
+    # Equal keys have equal hashes only if they have the same type.
+    alike = lookup.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys})
+    replicated = add_salts(alike, keys[0]).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return salted.drop("_salts").join(replicated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
 def join_hot_keys(
@@ -44,55 +72,51 @@ def join_hot_keys(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that holds each key once, salting the keys that are hot in ``rows``.
 
-    A pass over the key columns finds the hottest keys that exceed the named ``limit``. Their rows are
-    dealt out by a hash of ``spread_by``, which a retried task computes alike, and only their lookup
-    rows are replicated. Any other key holds few rows, or under a thousandth of all. ``rows`` is read
-    twice, so materialize it if its key is costly to compute.
+    A pass over the key columns finds every key that exceeds the named ``limit``. Its rows are dealt
+    out by a hash of ``spread_by``, which a retried task computes alike, and only its lookup row is
+    replicated. ``rows`` is read more than once, so materialize it if its key is costly to compute.
     """
-    keys = [on] if isinstance(on, str) else on
-    salts = _salt_counts(rows, keys, size_limit(rows, limit))
-    if salts is None:
-        return rows.join(lookup, keys, how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
-    # Equal keys have equal hashes only if they have the same type.
-    alike = lookup.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
-    replicated = alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    return _salted_join(rows, lookup, [on] if isinstance(on, str) else on, how, spread_by, size_limit(rows, limit))
 
 
 @dataclass(frozen=True)
-class KeySet:
-    """Distinct values of one id column, stored and counted, by which a large table can be divided.
+class Lookup:
+    """A table that holds each key once, stored and measured, for a large table to be joined to.
 
-    Few keys are broadcast, and the table is not shuffled at all. Many are joined with salt.
+    A small one is broadcast, and the large table is not shuffled at all. Any other is joined with salt.
     """
 
-    keys: DataFrame
+    table: DataFrame
     size: int
 
     @classmethod
-    def of(cls, keys: DataFrame) -> "KeySet":
-        """Store and count a column of distinct ids."""
-        return cls(*materialize_measured(keys))
+    def of(cls, table: DataFrame, size: Column | None = None) -> Self:
+        """Store a table and count its rows. If rows hold lists, let ``size`` add up their items instead."""
+        return cls(*materialize_measured(table, size))
 
-    def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        (key,) = self.keys.columns
+    def attach(self, rows: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+        """Join ``rows`` to the table."""
         if self.size <= size_limit(rows, "broadcastKeys"):
-            return rows.join(F.broadcast(keys), key, how)
+            return rows.join(F.broadcast(self.table), on, how)
         # Copies of a row differ in no column, so they are spread by the file split they were read from.
-        return join_hot_keys(rows, keys, key, how, spread_by=F.spark_partition_id())
+        return join_hot_keys(rows, self.table, on, how, spread_by=F.spark_partition_id())
+
+
+class KeySet(Lookup):
+    """Distinct values of one id column, by which a large table can be divided."""
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
-        return self._join(rows, self.keys, "left_semi")
+        return self.attach(rows, self.table.columns, "left_semi")
 
     def exclude(self, rows: DataFrame) -> DataFrame:
         """The rows that have another key, or none."""
-        return self._join(rows, self.keys, "left_anti")
+        return self.attach(rows, self.table.columns, "left_anti")
 
     def flag(self, rows: DataFrame, name: str) -> DataFrame:
         """Add whether each row has one of the keys."""
-        return self._join(rows, self.keys.withColumn(name, F.lit(True)), "left").fillna({name: False})
+        flags = Lookup(self.table.withColumn(name, F.lit(True)), self.size)
+        return flags.attach(rows, self.table.columns, "left").fillna({name: False})
 
 
 def first_per_group(

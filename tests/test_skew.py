@@ -43,6 +43,21 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed, set_limits):
     assert len(sizes) == 4 and max(sizes) < 2_000
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 10_000])
+def test_every_one_of_very_many_hot_keys_is_salted(spark, set_limits, broadcast_keys):
+    set_limits(rowsPerSalt=2, broadcastKeys=broadcast_keys)
+    rows = spark.range(60_000).withColumn("key", F.col("id") % 1_500)
+    joined = join_hot_keys(rows, spark.range(1_500).toDF("key").hint("merge"), "key", spread_by="id")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        placed = joined.select("id", "key", F.spark_partition_id().alias("task")).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(placed["id"]) == list(range(60_000)) and placed.groupby("key")["task"].nunique().min() > 1
+
+
 def test_running_aggregates_in_blocks_equal_one_window(skewed):
     rows = skewed.dropna().withColumn("value", F.when(F.col("id") % 7 > 0, F.hash("id") % 1000))
     in_blocks = {"keys": ["key"], "order": ["id"], "block": F.floor(F.col("id") / 170)}

@@ -12,6 +12,8 @@ JOB_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Text costs far more to process than to shuffle, so even small shuffles should use every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Batches of long texts must not fill a Python worker's memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # Stream state lives on disk instead of the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from askloom.session import apply_job_defaults, task_slots
+from askloom.sources.folders import stored_bytes
 
+SMALL_TABLE_MB_PER_TASK = 4
 MICRO_BATCH_MB_PER_TASK = 256
 # By default a file stream skips a file that arrives with a modification time over a week old.
 MAX_FILE_AGE = "36500d"
@@ -47,13 +49,19 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder of files.
 
-    Pass ``spread`` ahead of costly work per row: a table with fewer splits than the cluster has
-    cores is then dealt out to all of them. Larger tables are never shuffled for this.
+    Pass ``spread`` ahead of costly work per row: a table too small to give each of the cluster's
+    cores a split is then dealt out to all of them. Larger tables are never shuffled for this.
     """
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name], spread)
+
+
+def read_parquet(spark: SparkSession, path: str, schema: str, spread: bool = False) -> DataFrame:
+    """``read_table`` for any path and schema."""
     apply_job_defaults(spark)
-    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    if spread and table.rdd.getNumPartitions() < task_slots(spark):
-        return table.repartition(task_slots(spark))
+    table, slots = spark.read.schema(schema).parquet(path), task_slots(spark)
+    has_few_files = spread and len(table.inputFiles()) < slots
+    if has_few_files and stored_bytes(spark, path) < slots * SMALL_TABLE_MB_PER_TASK * 2**20:
+        return table.repartition(slots)
     return table
 
 

@@ -75,7 +75,8 @@ def _significant_terms(vocabulary: DataFrame, n_words: int) -> list[str]:
 def _weighed(terms: list[str], known_terms: set[str], vocabulary: DataFrame, toxic_share: float) -> ToxicityModel:
     """Weigh each term by how much more often than chance it is in toxic texts.
 
-    Its unseen misspellings are weighed by those seen in just one text, which resemble them most.
+    Its unseen misspellings are weighed by those seen in just one text, which resemble them most. The more
+    ordinary words look like the term, the less is expected of a new word that does.
     """
     trie = LexiconTrie(terms)
 
@@ -84,16 +85,18 @@ def _weighed(terms: list[str], known_terms: set[str], vocabulary: DataFrame, tox
         return record(term=term, edits=edits)
 
     matched = with_fields(vocabulary, sliced_udf(closest, "term bigint, edits bigint")(F.col("word")))
-    excess, seen, ordinary = Counter(), Counter(), set()
+    excess, seen, n_lookalikes, ordinary = Counter(), Counter(), Counter(), set()
     for row in matched.where(F.col("term") >= 0).collect():
         if row.edits and row.evidence < 0:
             ordinary.add(row.word)
+            n_lookalikes[row.term] += 1
         if row.n_toxic + row.n_clean == 1 if row.edits else row.word not in known_terms:
             excess[row.term, row.edits] += row.n_toxic - row.n_clean * toxic_share / (1 - toxic_share)
             seen[row.term, row.edits] += row.n_toxic + row.n_clean
 
     def weight(term: int, edits: int) -> float:
-        total = excess[term, edits] + _PRIOR_OBSERVATIONS * PRIOR_WEIGHTS[edits]
+        prior = PRIOR_WEIGHTS[edits] / (1 + n_lookalikes[term] if edits else 1)
+        total = excess[term, edits] + _PRIOR_OBSERVATIONS * prior
         return round(max(total, 0) / (seen[term, edits] + _PRIOR_OBSERVATIONS), 6)
 
     weights = {term: tuple(weight(n, edits) for edits in range(len(PRIOR_WEIGHTS))) for n, term in enumerate(terms)}

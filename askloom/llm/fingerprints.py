@@ -99,6 +99,8 @@ class EditDistance:
 
     def within(self, one: str, other: str) -> bool:
         """Follow each diagonal of the edit table as far as 0, 1, 2 and more edits reach (Ukkonen, 1985)."""
+        if one == other:
+            return True
         left, right = code_points(one), code_points(other)
 
         def slide(row: int, diagonal: int) -> int:
@@ -150,15 +152,20 @@ class EditEmbedding:
                 stays[here] = waits.T
             done = lengths[n_active - 1]
 
-        waits = self._waits.tobytes() * 2
         for text in range(min(_FEW_TEXTS, len(lengths))):
             rest = slice(starts[text] + done, starts[text] + lengths[text])
-            characters = tape_offsets[rest].tolist()
-            for walk, clock in enumerate(clocks[:, text].tolist()):
-                times = [clock] + [clock := (clock + waits[clock + offset]) & 0xFFFF for offset in characters]
-                stays[rest, walk] = np.diff(np.array(times, np.uint16))
+            self._walk_alone(tape_offsets[rest], clocks[:, text].tolist(), stays[rest])
         return stays
 
+    def _walk_alone(self, tape_offsets: np.ndarray, clocks: list[int], stays: np.ndarray) -> None:
+        """Fill in ``stays`` for the rest of one text, from where each walk stands on the tape."""
+        waits = self._waits.tobytes() * 2
+        for start in range(0, len(tape_offsets), _TAPE_LENGTH):
+            characters = tape_offsets[start : start + _TAPE_LENGTH].tolist()
+            for walk, clock in enumerate(clocks):
+                times = [clock] + [clock := (clock + waits[clock + offset]) & 0xFFFF for offset in characters]
+                stays[start : start + _TAPE_LENGTH, walk], clocks[walk] = np.diff(np.array(times, np.uint16)), clock
+
     def _embed_slice(self, texts: pa.Array) -> Fingerprints:
         n_chars = pc.utf8_length(texts).to_numpy()
         characters, offsets, levels = code_points("".join(texts.to_pylist())), offsets_of(n_chars), _levels(n_chars)

@@ -48,7 +48,7 @@ class ShingleSimilarity:
 
         def shingle_set(start: int, end: int) -> np.ndarray:
             if end - start < self.width or hashes[start] == no_word:
-                return window_hashes(hashes[start:end][hashes[start:end] != no_word], end - start)
+                return window_hashes(hashes[start:end][hashes[start:end] != no_word], max(end - start, 1))
             ordered = np.sort(shingles[start : end - self.width + 1])
             return ordered[np.append(True, ordered[1:] != ordered[:-1])]
 

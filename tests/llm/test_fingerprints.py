@@ -30,6 +30,7 @@ def with_typos(text, count, seed):
 
 def test_a_fingerprint_does_not_depend_on_the_texts_around_it():
     texts = [sentence(n, n * 3) for n in range(40)] + [text or "" for text in ODD_TEXTS]
+    texts += [sentence(n, 10_000) for n in range(14)]
     together = EditEmbedding().embed(pa.array(texts)).to_strings().to_pylist()
     assert together == [EditEmbedding().embed(pa.array([text])).to_strings()[0].as_py() for text in texts]
     assert len(set(together)) == len(set(texts))

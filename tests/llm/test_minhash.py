@@ -6,9 +6,10 @@ import pytest
 
 from askloom.llm.components import connected_components
 from askloom.llm.jobs import group_near_duplicates
+from askloom.llm.jobs_sql import NEAR_DUPLICATE_GROUPS
 from askloom.llm.minhash import ShingleSimilarity, TensoredBanding, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sentence, smallest_reachable
-from tests.support import frame, table_rows, tuples
+from tests.support import assert_matches_sql, frame, tuples
 
 
 def shingles(text):
@@ -38,8 +39,7 @@ def family(seed, count, most_changes):
 
 
 def test_the_sample_is_grouped_as_by_all_pairs(spark, sample_dir):
-    texts = [row["text"] for row in sorted(table_rows(sample_dir, "documents"), key=lambda row: row["doc_id"])]
-    assert tuples(group_near_duplicates(spark, sample_dir)) == expected_rows(texts, 85)
+    assert_matches_sql(group_near_duplicates(spark, sample_dir), NEAR_DUPLICATE_GROUPS, sample_dir)
 
 
 def test_chains_borders_and_odd_texts(spark):

@@ -11,7 +11,7 @@ from askloom.functions.columns import comma_joined, computed_once, let
 from askloom.models import Models
 from askloom.models.language import LanguageModel
 from askloom.operators.requests import last_message
-from askloom.operators.retrieval import context_text, retrieve_context
+from askloom.operators.retrieval import Method, context_text, retrieve_context
 from askloom.operators.skew import join_hot_keys
 from askloom.program import PLAIN_PROGRAM, Program, field_prefix, programs_literal
 from askloom.session import materialize
@@ -101,7 +101,7 @@ def rag_answer(
     models: Models,
     program: Program = PLAIN_PROGRAM,
     agent_mode: bool = True,
-    method: str = "exact",
+    method: Method = "exact",
 ) -> DataFrame:
     """Answer every row, keeping each step's result beside the ``prediction``. Failures stay in their row.
 

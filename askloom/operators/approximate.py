@@ -2,187 +2,186 @@
 
 With about the square root of ``n`` cells, a query is compared with a few times that many vectors
 instead of all ``n``. Scores are exact; only neighbours in unread cells can be missed.
+
+Each vector space has a stored *effort*. A query that wants ``k`` hits reads its nearest cells until they
+hold ``effort * (mean cell size * k ** 0.25 + k)`` entries, and at least ``k``.
 """
 
-import logging
+import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
 
 from askloom.functions.hashing import DEFAULT_SEED, lot
 from askloom.functions.vectors import is_usable
-from askloom.operators.cells import UNTRAINED_CELL, Cells, assign_cells, remoteness, train_cells
-from askloom.operators.matrices import VectorBlock, vector_blocks
+from askloom.limits import size_limit
+from askloom.operators.cells import Cells, Centres, remoteness, train_cells, with_values
+from askloom.operators.matrices import VectorBlock
 from askloom.operators.neighbors import (
     QUERY_COLUMNS,
     Queries,
+    nearest_in_place,
     nearest_neighbors,
     nearest_within_buckets,
+    search_by_depth,
     without_surplus_copies,
 )
+from askloom.operators.skew import KeySet, first_per_group
 from askloom.session import materialize
 
-logger = logging.getLogger(__name__)
-
 TARGET_RECALL = 0.95
-CALIBRATION_QUERIES = 1_000
-MIN_VECTORS_FOR_CELLS = 256
-MAX_MISPLACED = 0.15
-MAX_SHARE_READ = 0.5
+# Until it is tuned on real searches, a space's effort is fitted by searching for so many of its own entries.
+# Searches are vaguer than entries, so these keep only a share of their numbers, and the effort gets a margin.
+FITTING_ENTRIES, FITTING_K, FITTING_SHARE, FITTING_RECALL, FITTING_MARGIN = 200, 20, 0.25, 0.98, 1.25
+MAX_MISPLACED = 0.3
 CROWDED_TIMES_MEAN = 8
+_EFFORT_STEP = 1.25
+_VISIT_COLUMNS = {"cell_ids": "bigint", "remoteness": "double", "sizes": "bigint"}
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """Entries with their ``cell_id``, the columns that identify them, and the cells."""
+    """Entries with their ``cell_id``, the columns that identify them, and centres with ``mean_size`` and ``effort``."""
 
     entries: DataFrame
     keys: Sequence[str]
-    cells: dict[str, Cells]
-
-
-def build_cell_index(entries: DataFrame, keys: Sequence[str]) -> CellIndex:
-    """Group entries into cells. Spaces too small to need cells share one, and are searched exactly."""
-    vectors = materialize(entries).where(is_usable("vector"))
-    cells = train_cells(vectors, max_misplaced=MAX_MISPLACED, min_vectors=MIN_VECTORS_FOR_CELLS)
-    return CellIndex(materialize(assign_cells(vectors, cells).drop("distance")), keys, cells)
+    centres: Centres
+
+    def with_effort(self, effort: DataFrame | float) -> "CellIndex":
+        """The index with one effort everywhere, or with that of each ``space`` that a table lists."""
+        table = self.centres.table
+        if not isinstance(effort, DataFrame):
+            return replace(self, centres=replace(self.centres, table=table.withColumn("effort", F.lit(float(effort)))))
+        tuned = table.join(effort.select("space", F.col("effort").alias("tuned")), "space", "left")
+        updated = tuned.withColumn("effort", F.coalesce("tuned", "effort")).drop("tuned")
+        return replace(self, centres=Centres.of(updated))
+
+
+def _entries_to_read(effort: np.ndarray | float, mean_size: float, k: np.ndarray | int) -> np.ndarray:
+    return np.maximum(effort * (mean_size * k**0.25 + k), k)
+
+
+def _padded(lists: pa.ChunkedArray, filler: float) -> np.ndarray:
+    lengths, values = pc.list_value_length(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
+    matrix = np.full((len(lengths), lengths.max()), filler, values.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
+    return matrix
+
+
+def _keep_nearest_cells(block: VectorBlock, centres: pa.Table) -> Iterator[pa.Table]:
+    """Merge a page's cells into each query's list of the cells to read, nearest first."""
+    effort, mean_size = centres["effort"][0].as_py(), centres["mean_size"][0].as_py()
+    for part, matrix in remoteness(block, centres):
+        rows = block.rows[part]
+        wanted = _entries_to_read(effort, mean_size, rows["k"].to_numpy())[:, None]
+        offered = centres["cell_id"].to_numpy(), matrix, centres["size"].to_numpy()
+        columns = [
+            np.hstack([_padded(rows[name], filler), np.broadcast_to(new, matrix.shape)])
+            for name, filler, new in zip(_VISIT_COLUMNS, (-1, math.inf, 0), offered, strict=True)
+        ]
+        # Sorting every cell is needless where a few times the expected number hold enough.
+        depth = int(min(3 * wanted.max() / mean_size + 8, columns[1].shape[1]))
+        closest = columns[1].argpartition(depth - 1, axis=1)[:, :depth]
+        shortlist = [np.take_along_axis(column, closest, axis=1) for column in columns]
+        columns = shortlist if (shortlist[2].sum(axis=1, keepdims=True) >= wanted).all() else columns
+        order = np.lexsort(columns[:2])
+        *_, sizes = columns = [np.take_along_axis(column, order, axis=1) for column in columns]
+        is_read = (sizes.cumsum(axis=1) - sizes < wanted) & (sizes > 0)
+        offsets = np.append(0, is_read.sum(axis=1).cumsum()).astype(np.int32)
+        lists = (pa.ListArray.from_arrays(offsets, column[is_read]) for column in columns)
+        yield with_values(rows, **dict(zip(_VISIT_COLUMNS, lists, strict=True)))
+
+
+def _visits(queries: Queries, index: CellIndex) -> DataFrame:
+    none_yet = {name: F.array().cast(f"array<{item}>") for name, item in _VISIT_COLUMNS.items()}
+    return index.centres.sweep(queries.rows.select(*QUERY_COLUMNS).withColumns(none_yet), _keep_nearest_cells)
+
+
+def _search_in_tiles(probes: Queries, index: CellIndex) -> DataFrame:
+    """Send each query to its cells. Those so crowded that they probably hold many copies are thinned out first."""
+    bucket = F.xxhash64("space", "cell_id").alias("bucket")
+    entries = index.entries.select(*index.keys, "space", "vector", bucket)
+    is_crowded = F.col("size") > CROWDED_TIMES_MEAN * F.col("mean_size")
+    crowded = KeySet.of(index.centres.table.where(is_crowded).select(bucket))
+    if crowded.size:
+        thinned = without_surplus_copies(crowded.keep(entries), index.keys, probes)
+        entries = crowded.exclude(entries).unionByName(materialize(thinned))
+    asked = probes.rows.withColumn("cell_id", F.explode("cell_ids")).select(*QUERY_COLUMNS, bucket)
+    return nearest_within_buckets(replace(probes, rows=asked), entries, index.keys)
+
+
+def search_cells(queries: Queries, index: CellIndex) -> DataFrame:
+    """Like ``nearest_neighbors``, comparing each query only with the entries of its nearest cells."""
+    probes = Queries.of(_visits(queries, index).select(*QUERY_COLUMNS, "cell_ids"))
+    if probes.n_numbers <= size_limit(probes.rows, "broadcastNumbers"):
+        return nearest_in_place(probes, index.entries.select(*index.keys, "space", "vector", "cell_id"), index.keys)
+    return search_by_depth(probes, lambda alike: _search_in_tiles(alike, index))
+
+
+def _curve_for_hits(queries: Queries, exact_hits: DataFrame, index: CellIndex) -> DataFrame:
+    per_cell = exact_hits.groupBy("query_id", "cell_id").count()
+    hit_cells = per_cell.groupBy("query_id").agg(F.flatten(F.collect_list(F.array("cell_id", "count"))).alias("hits"))
 
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ladders, totals = {}, {}
+        for batch in batches:
+            for space, k, *lists in zip(*batch.columns, strict=True):
+                space, (cell_ids, sizes, hits) = space.as_py(), (items.values.to_numpy() for items in lists)
+                steps = np.arange(-3, math.log(len(sizes), _EFFORT_STEP) + 1)
+                efforts = ladders[space] = np.round(_EFFORT_STEP**steps, 3)
+                held = sizes.cumsum()
+                n_read = np.searchsorted(held - sizes, _entries_to_read(efforts, sizes.mean(), k.as_py()))
+                found = np.bincount(hits[::2], hits[1::2], cell_ids.max() + 1)[cell_ids].cumsum()
+                tally = np.broadcast_arrays(found[n_read - 1], found[-1], held[n_read - 1], held[-1])
+                totals[space] = totals.get(space, 0) + np.array(tally)
+        for space, efforts in ladders.items():
+            columns = [[space] * len(efforts), efforts, *totals[space]]
+            yield pa.record_batch(columns, ["space", "effort", "found", "wanted", "read", "held"])
 
-def _nearest_first(matrix: np.ndarray, depth: int | None) -> np.ndarray:
-    """The positions of each row's ``depth`` lowest values in rising order, or of all its values."""
-    if depth is None or depth >= matrix.shape[1]:
-        return matrix.argsort(axis=1, kind="stable")
-    lowest = np.sort(matrix.argpartition(depth - 1, axis=1)[:, :depth])
-    return np.take_along_axis(lowest, _nearest_first(np.take_along_axis(matrix, lowest, axis=1), None), axis=1)
-
-
-def _visits(
-    block: VectorBlock, cells: Cells, depth: int | None = None
-) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
-    """For stretches of queries: the rows, their cells nearest first, and how many of those hold ``k`` entries.
-
-    Only ``depth`` cells are listed where that many hold enough.
-    """
-    start = 0
-    for matrix in remoteness(block.unit(), cells.anchors):
-        rows = block.rows.slice(start, len(matrix))
-        wanted, order = rows["k"].to_numpy(), _nearest_first(matrix, depth)
-        if (cells.sizes[order].sum(axis=1) < wanted).any():
-            order = _nearest_first(matrix, None)
-        yield rows, order, (cells.sizes[order].cumsum(axis=1) < wanted[:, None]).sum(axis=1) + 1
-        start += len(matrix)
-
-
-def _thinned_entries(index: CellIndex, queries: Queries) -> DataFrame:
-    """The entries, less the surplus copies in cells that are so crowded that they probably hold many."""
-    crowded = [
-        cells.first_id + int(position)
-        for cells in index.cells.values()
-        for position in np.flatnonzero(cells.sizes > CROWDED_TIMES_MEAN * cells.sizes.mean())
-    ]
-    if not crowded:
-        return index.entries
-    is_crowded = F.col("cell_id").isin(crowded)
-    thinned = without_surplus_copies(index.entries.where(is_crowded), index.keys, queries)
-    return index.entries.where(~is_crowded).unionByName(materialize(thinned))
-
-
-def search_cells(queries: Queries, index: CellIndex, n_probes: int) -> DataFrame:
-    """Search each query's ``n_probes`` nearest cells, and further ones until they hold ``k`` entries."""
-    trained = index.cells
-
-    def with_cells(rows: pa.Table, cell_ids: np.ndarray, counts: np.ndarray) -> list[pa.RecordBatch]:
-        offsets = np.append(0, counts.cumsum()).astype(np.int32)
-        return rows.append_column("cell_ids", pa.ListArray.from_arrays(offsets, cell_ids)).to_batches()
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for space, block in vector_blocks(batches):
-            cells = trained.get(space)
-            if cells is None:
-                yield from with_cells(block.rows, np.full(len(block), UNTRAINED_CELL), np.ones(len(block)))
-                continue
-            for rows, order, needed in _visits(block, cells, n_probes):
-                read = np.arange(order.shape[1]) < np.maximum(needed, n_probes)[:, None]
-                yield from with_cells(rows, order[read] + cells.first_id, read.sum(axis=1))
-
-    asked = queries.rows.select(*QUERY_COLUMNS)
-    schema = StructType(list(asked.schema)).add("cell_ids", ArrayType(LongType()))
-    chosen = materialize(asked.mapInArrow(choose, schema))
-    probes = chosen.select(*QUERY_COLUMNS, F.explode("cell_ids").alias("bucket"))
-    entries = _thinned_entries(index, queries).withColumnRenamed("cell_id", "bucket")
-    return nearest_within_buckets(probes, entries, index.keys)
-
-
-def _probe_counts(cells: dict[str, Cells]) -> np.ndarray:
-    """The settings worth trying: from one cell to all, growing by about a third."""
-    most = max((len(space.sizes) for space in cells.values()), default=1)
-    return np.unique(np.minimum(np.ceil(1.3 ** np.arange(64)), most)).astype(np.int64)
+    return (
+        _visits(queries, index.with_effort(math.inf))
+        .select("query_id", "space", "k", "cell_ids", "sizes")
+        .join(hit_cells, "query_id")
+        .drop("query_id")
+        .mapInArrow(measure, "space string, effort double, found double, wanted double, read double, held double")
+        .groupBy("space", "effort")
+        .agg((F.sum("found") / F.sum("wanted")).alias("recall"), (F.sum("read") / F.sum("held")).alias("share_read"))
+    )
 
 
 def recall_curve(queries: Queries, index: CellIndex) -> DataFrame:
-    """For each ``n_probes``, the ``recall`` against exact search and the ``share_read`` of the index.
+    """For each ``space`` and ``effort``, all queries' ``recall`` against exact search and their ``share_read`` of it.
 
     An exact hit is found precisely if its cell is read, so one exact search prices every setting.
-    Spaces without cells miss nothing. They count for ``share_read`` only if no space has cells.
     """
-    exact = nearest_neighbors(queries, index.entries, [*index.keys, "cell_id"])
-    hit_cells = exact.groupBy("query_id").agg(F.collect_list("cell_id").alias("hit_cells"))
-    settings = _probe_counts(index.cells)
-    trained = index.cells
+    return _curve_for_hits(queries, nearest_neighbors(queries, index.entries, [*index.keys, "cell_id"]), index)
 
-    def tally(*counts: np.ndarray | int) -> pa.RecordBatch:
-        columns = [np.ascontiguousarray(column) for column in np.broadcast_arrays(settings, *counts)]
-        return pa.record_batch(columns, names=["n_probes", "found", "wanted", "read", "held"])
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for space, block in vector_blocks(batches):
-            cells = trained.get(space)
-            if cells is None:
-                n_hits = len(pc.list_flatten(block.rows["hit_cells"]))
-                yield tally(n_hits, n_hits, 0, 0)
-                continue
-            for rows, order, needed in _visits(block, cells):
-                hits = rows["hit_cells"].combine_chunks()
-                query = np.repeat(np.arange(len(rows)), hits.value_lengths().to_numpy())
-                hit_depth = order.argsort(axis=1)[query, hits.flatten().to_numpy() - cells.first_id]
-                depth = np.minimum(np.maximum(needed[:, None], settings), order.shape[1])
-                read = np.take_along_axis(cells.sizes[order].cumsum(axis=1), depth - 1, axis=1)
-                found = (hit_depth[:, None] < depth[query]).sum(axis=0)
-                yield tally(found, len(query), read.sum(axis=0), len(rows) * cells.sizes.sum())
+def cheapest_efforts(curve: DataFrame, target_recall: float) -> DataFrame:
+    """Each space's least effort that reaches the target, as the highest on a curve does."""
+    return curve.where(F.col("recall") >= target_recall).groupBy("space").agg(F.min("effort").alias("effort"))
 
-    return (
-        queries.rows.join(hit_cells, "query_id")
-        .mapInArrow(measure, "n_probes bigint, found bigint, wanted bigint, read bigint, held bigint")
-        .groupBy("n_probes")
-        .agg(
-            (F.sum("found") / F.sum("wanted")).alias("recall"),
-            F.coalesce(F.try_divide(F.avg("read"), F.avg("held")), F.lit(1.0)).alias("share_read"),
-        )
-    )
 
+def index_cells(cells: Cells, keys: Sequence[str]) -> CellIndex:
+    """Make cells searchable, with each space's effort fitted on at most ``FITTING_ENTRIES`` of its entries."""
+    in_space = Window.partitionBy("space")
+    # A space of nothing but copies gives nothing to fit on, and keeps an effort that reads all of it.
+    defaults = {"mean_size": F.avg("size").over(in_space), "effort": F.count("*").over(in_space).cast("double")}
+    index = CellIndex(cells.members, keys, replace(cells.centres, table=cells.centres.table.withColumns(defaults)))
+    drawn = first_per_group(cells.members, ["space"], [lot(DEFAULT_SEED, *keys)], FITTING_ENTRIES, "number")
+    query_id, k = F.xxhash64("space", "number").alias("query_id"), F.lit(FITTING_K).cast("bigint").alias("k")
+    vague = F.transform("vector", lambda x, slot: x * (lot(DEFAULT_SEED, "number", slot) < FITTING_SHARE).cast("float"))
+    queries = Queries.of(drawn.select(query_id, "space", vague.alias("vector"), k))
+    other_entries = nearest_neighbors(queries, cells.members, [*keys, "cell_id"]).where(F.col("score") < 1)
+    fitted = cheapest_efforts(_curve_for_hits(queries, other_entries, index), FITTING_RECALL)
+    return index.with_effort(fitted.withColumn("effort", F.col("effort") * FITTING_MARGIN))
 
-def cheapest_setting(curve: DataFrame, target_recall: float) -> Row | None:
-    """The first point of a recall curve that reaches the target, as reading every cell does. None if it is empty."""
-    return curve.where(F.col("recall") >= target_recall).orderBy("n_probes").first()
 
-
-def approximate_neighbors(queries: Queries, index: CellIndex, target_recall: float = TARGET_RECALL) -> DataFrame:
-    """Answer all queries with the fewest probes that reach ``target_recall`` on a draw of them.
-
-    Vectors that hardly cluster would have most of the index read cell by cell. They are searched
-    exactly instead, which is cheaper.
-    """
-    share = CALIBRATION_QUERIES / max(queries.rows.count(), 1)
-    drawn = queries if share >= 1 else Queries.of(queries.rows.where(lot(DEFAULT_SEED, "query_id") < share))
-    setting = cheapest_setting(recall_curve(drawn, index), target_recall)
-    if setting is None or setting.share_read > MAX_SHARE_READ:
-        logger.info("Searching exactly, since cells would save too little: %s", setting)
-        return nearest_neighbors(queries, index.entries, index.keys)
-    logger.info("Searching by cells: %s", setting)
-    return search_cells(queries, index, setting.n_probes)
+def build_cell_index(entries: DataFrame, keys: Sequence[str]) -> CellIndex:
+    """Group the usable entries of every space into rough cells, which suffice for searching."""
+    return index_cells(train_cells(materialize(entries).where(is_usable("vector")), max_misplaced=MAX_MISPLACED), keys)

@@ -1,187 +1,181 @@
-"""Grouping unit vectors into cells by k-means.
+"""Grouping unit vectors into cells by k-means, in every vector space at once.
 
-In each pass over the vectors, tasks add up their share of every cell. Starting points are drawn by
-hash and distances are compared on a fixed grid, so the grouping is the same however the rows are
-ordered or partitioned. MLlib's k-means does not promise that, and cannot stop on the share of
-vectors that still move.
+The centres are a table. Vectors are never shuffled: they pass by the centres one bounded page at a time,
+and tasks add up their share of every cell. Starting points are drawn by hash and distances are compared on
+a fixed grid, so the grouping is the same however the rows are ordered or partitioned. MLlib's k-means does
+not promise that, and cannot stop on the share of vectors that still move.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from askloom.functions.columns import let
-from askloom.functions.hashing import DEFAULT_SEED
+from askloom.functions.hashing import DEFAULT_SEED, lot
 from askloom.functions.vectors import squared_norm
-from askloom.operators.matrices import row_slices, split_by, vector_blocks
-from askloom.operators.sampling import draw_distinct
+from askloom.limits import size_limit
+from askloom.operators.matrices import VectorBlock, as_matrix, row_slices, split_by, vector_blocks
+from askloom.operators.skew import Lookup
+from askloom.session import materialize, materialize_measured
 
-# Centres are collected and sent to every task, so their size is bounded: 128 MB for each of a few spaces.
-MAX_CENTRE_NUMBERS = 16_000_000
-MAX_SPACES = 4
 MAX_PASSES = 200
-UNTRAINED_CELL = -1
 # Products of unit vectors on this grid add up exactly in doubles, in any order.
 GRID = float(2**24)
+_TOTALS = "space string, cell_id bigint, total array<double>"
+
+# Takes the vectors and the centres of one space, and gives the vectors' rows with some columns updated.
+Step = Callable[[VectorBlock, pa.Table], Iterator[pa.Table]]
+
+
+def with_values(rows: pa.Table, **columns: np.ndarray | pa.Array) -> pa.Table:
+    """A table with some of its columns replaced."""
+    return pa.table({name: columns.get(name, rows[name]) for name in rows.column_names}, rows.schema)
+
+
+def remoteness(block: VectorBlock, centres: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
+    """For stretches of the vectors, a matrix that orders the centres as their Euclidean distance does."""
+    unit, points = (np.round(matrix * GRID) / GRID for matrix in (block.unit(), as_matrix(centres["centre"])))
+    half_norms = np.einsum("ij,ij->i", points, points) / 2
+    for part in row_slices(len(unit), len(points)):
+        yield part, half_norms - unit[part] @ points.T
+
+
+def _pass_page(page: Broadcast, step: Step, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    by_space = dict(split_by(page.value, "space"))
+    for space, block in vector_blocks(batches):
+        for rows in step(block, by_space[space]) if space in by_space else [block.rows]:
+            yield from rows.to_batches()
 
 
 @dataclass(frozen=True)
-class Cells:
-    """The cells of one vector space, numbered from ``first_id``.
+class Centres:
+    """A stored table of ``space``, ``cell_id``, ``centre`` and more, and how many numbers its centres hold."""
 
-    A vector belongs to the cell of its nearest anchor. ``centres`` and ``sizes`` are the mean and
-    the number of the vectors that the cells hold.
-    """
+    table: DataFrame
+    n_numbers: int
 
-    first_id: int
-    anchors: np.ndarray
-    centres: np.ndarray
-    sizes: np.ndarray
+    @classmethod
+    def of(cls, table: DataFrame) -> "Centres":
+        """Store and measure a table of centres."""
+        return cls(*materialize_measured(table, F.sum(F.size("centre"))))
 
+    def sweep(self, rows: DataFrame, step: Step) -> DataFrame:
+        """Apply ``step`` to the rows with a usable ``vector``, once for each page of centres. Only a page is sent."""
+        n_pages = max(math.ceil(2 * self.n_numbers / size_limit(rows, "numbersPerBlock")), 1)
+        for number in range(n_pages):
+            page = self.table.where(F.pmod(F.xxhash64("space", "cell_id"), F.lit(n_pages)) == number).toArrow()
+            shared = rows.sparkSession.sparkContext.broadcast(page.sort_by("cell_id"))
+            rows = (materialize(rows) if number else rows).mapInArrow(partial(_pass_page, shared, step), rows.schema)
+        return rows
 
-def square_root_cells(n_vectors: int) -> int:
-    """The cell count that balances the work of choosing cells against that of reading them."""
-    return math.isqrt(n_vectors - 1) + 1
 
+@dataclass(frozen=True)
+class Cells:
+    """Vectors with their ``cell_id`` and squared ``distance`` to its centre, and each cell's mean and ``size``."""
 
-def remoteness(unit: np.ndarray, points: np.ndarray) -> Iterator[np.ndarray]:
-    """For stretches of ``unit``, a matrix that orders ``points`` as their Euclidean distance does."""
-    points = np.round(points * GRID) / GRID
-    half_norms = np.einsum("ij,ij->i", points, points) / 2
-    for part in row_slices(len(unit), len(points)):
-        yield half_norms - (np.round(unit[part] * GRID) / GRID) @ points.T
+    members: DataFrame
+    centres: Centres
 
 
-def _nearest(unit: np.ndarray, points: np.ndarray) -> np.ndarray:
-    return np.concatenate([matrix.argmin(axis=1) for matrix in remoteness(unit, points)])
+def square_root_cells(n_vectors: Column) -> Column:
+    """The cell count that balances the work of choosing cells against that of reading them."""
+    return F.ceil(F.sqrt(n_vectors))
 
 
-def _starting_cells(
-    vectors: DataFrame, n_cells: Callable[[int], int], min_vectors: int, seed: int
-) -> dict[str, Cells]:
-    largest = (
-        vectors.groupBy("space", F.size("vector").alias("length"))
-        .count()
-        .where(F.col("count") >= min_vectors)
-        .orderBy(F.desc("count"), "space")
-        .take(MAX_SPACES)
-    )
+def _starting_centres(vectors: DataFrame, n_cells: Callable[[Column], Column], seed: int) -> Centres:
+    """In each space, the distinct directions with the lowest lots. Only about twice as many are shuffled."""
     direction = let(
         F.sqrt(squared_norm("vector")), lambda norm: F.transform("vector", lambda x: (x / norm).cast("float"))
     )
-    cells, first_id = {}, 0
-    for space, length, n_vectors in largest:
-        wanted = min(n_cells(n_vectors), MAX_CENTRE_NUMBERS // length)
-        directions = vectors.where(F.col("space") == space).select(direction.alias("direction"))
-        drawn = draw_distinct(directions, wanted, seed, n_vectors).toArrow().sort_by("lot")
-        points = np.stack(drawn["direction"].to_numpy()).astype(np.float64)
-        cells[space] = Cells(first_id, points, points, np.zeros(len(points), dtype=np.int64))
-        first_id += len(points)
-    return cells
-
-
-def _refine(vectors: DataFrame, cells: dict[str, Cells]) -> tuple[dict[str, Cells], float]:
-    """Regroup the vectors around the present centres; also return the share that changed cell."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A cell's row holds the sum of its vectors, their number and how many of them are new to it.
-        totals = {space: np.zeros(np.add(old.centres.shape, (0, 2))) for space, old in cells.items()}
-        for space, block in vector_blocks(batches):
-            if space in totals:
-                unit = block.unit()
-                cell = _nearest(unit, cells[space].centres)
-                moved = cell != _nearest(unit, cells[space].anchors)
-                np.add.at(totals[space], cell, np.column_stack([unit, np.ones(len(block)), moved]))
-        for space, matrix in totals.items():
-            slots = np.flatnonzero(matrix)
-            columns = [pa.repeat(space, len(slots)), slots, matrix.ravel()[slots]]
-            yield pa.record_batch(columns, names=["space", "slot", "total"])
-
-    partial = vectors.select("space", "vector").mapInArrow(add_up, "space string, slot bigint, total double")
-    sums = partial.groupBy("space", "slot").agg(F.sum("total").alias("total")).toArrow()
-    refined, n_moved = {}, 0.0
-    for space, rows in split_by(sums, "space"):
-        old = cells[space]
-        totals = np.zeros(np.add(old.centres.shape, (0, 2)))
-        totals.flat[rows["slot"].to_numpy()] = rows["total"].to_numpy()
-        sizes = totals[:, [-2]]
-        centres = np.where(sizes > 0, totals[:, :-2] / np.maximum(sizes, 1), old.centres)
-        refined[space] = Cells(old.first_id, old.centres, centres, sizes.ravel().astype(np.int64))
-        n_moved += totals[:, -1].sum()
-    return refined, n_moved / sum(space.sizes.sum() for space in refined.values())
+    drawn = vectors.select("space", direction.alias("centre")).withColumn("lot", lot(seed, "centre"))
+    wanted = n_cells(F.count("*"))
+    quotas = drawn.groupBy("space").agg(
+        wanted.alias("wanted"), ((2 * wanted + 64) / F.approx_count_distinct("lot")).alias("limit")
+    )
+    contenders = Lookup.of(quotas).attach(drawn, "space").where(F.col("lot") < F.col("limit")).distinct()
+    cell_id = F.row_number().over(Window.partitionBy("space").orderBy("lot", "centre")).cast("bigint") - 1
+    chosen = contenders.withColumn("cell_id", cell_id).where(F.col("cell_id") < F.col("wanted"))
+    return Centres.of(chosen.select("space", "cell_id", F.col("centre").cast("array<double>")))
+
+
+def _find_nearest(block: VectorBlock, centres: pa.Table) -> Iterator[pa.Table]:
+    """Update each vector's ``nearest`` centre so far, and measure its ``distance`` if its own centre is here."""
+    cell_ids, own_id = centres["cell_id"].to_numpy(), block.rows["cell_id"].to_numpy()
+    nearest, least, distance = (block.rows[name].to_numpy().copy() for name in ("nearest", "least", "distance"))
+    for part, matrix in remoteness(block, centres):
+        here, lowest = cell_ids[matrix.argmin(axis=1)], matrix.min(axis=1)
+        wins = (lowest < least[part]) | ((lowest == least[part]) & (here < nearest[part]))
+        nearest[part][wins], least[part][wins] = here[wins], lowest[wins]
+    is_here = np.isin(own_id, cell_ids)
+    own_centre = as_matrix(centres["centre"])[np.searchsorted(cell_ids, own_id[is_here])]
+    distance[is_here] = np.square(block.unit()[is_here] - own_centre).sum(axis=1)
+    yield with_values(block.rows, nearest=nearest, least=least, distance=distance)
+
+
+def _totals_by_cell(parts: Iterable[tuple[str, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Add up the rows of matrices, each given with its space and its rows' cells."""
+    totals = defaultdict(float)
+    for space, cell_ids, matrix in parts:
+        order = np.argsort(cell_ids)
+        cells, starts = np.unique(cell_ids[order], return_index=True)
+        for cell, total in zip(cells.tolist(), np.add.reduceat(matrix[order], starts), strict=True):
+            totals[space, cell] += total
+    if totals:
+        spaces, cells = zip(*totals, strict=True)
+        yield pa.record_batch({"space": spaces, "cell_id": cells, "total": list(totals.values())})
+
+
+def _means(members: DataFrame) -> Centres:
+    """Each task emits one array for each of its cells: the sum of the unit vectors, and then their number."""
+
+    def add_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _totals_by_cell(
+            (space, block.rows["cell_id"].to_numpy(), np.column_stack([block.unit(), np.ones(len(block))]))
+            for space, block in vector_blocks(batches)
+        )
+
+    def add_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _totals_by_cell(
+            (space, rows["cell_id"].to_numpy(), as_matrix(rows["total"]))
+            for batch in batches
+            for space, rows in split_by(pa.table(batch), "space")
+        )
+
+    shares = members.select("space", "cell_id", "vector").mapInArrow(add_vectors, _TOTALS)
+    totals = shares.repartition("space", "cell_id").mapInArrow(add_totals, _TOTALS)
+    centre = F.transform(F.slice("total", 1, F.size("total") - 1), lambda number: number / F.col("size"))
+    sized = totals.withColumn("size", F.element_at("total", -1).cast("bigint"))
+    return Centres.of(sized.select("space", "cell_id", "size", centre.alias("centre")))
 
 
 def train_cells(
     vectors: DataFrame,
-    n_cells: Callable[[int], int] = square_root_cells,
+    n_cells: Callable[[Column], Column] = square_root_cells,
     max_misplaced: float = 0.04,
-    min_vectors: int = 1,
+    settled_space: str | None = None,
     seed: int = DEFAULT_SEED,
-) -> dict[str, Cells]:
-    """Learn cells for the largest spaces among usable, materialized ``vectors``.
+) -> Cells:
+    """Group usable, materialized ``vectors`` into cells, which are numbered from 0 in each ``space``.
 
-    Refines until at most the share ``max_misplaced`` of them has another centre nearer than its own.
+    Refines until at most the share ``max_misplaced`` of them has another centre nearer than its own, and
+    also of those in ``settled_space``.
     """
-    cells = _starting_cells(vectors, n_cells, min_vectors, seed)
-    if not cells:
-        return cells
-    cells, _ = _refine(vectors, cells)
-    for _ in range(MAX_PASSES):
-        refined, misplaced = _refine(vectors, cells)
-        if misplaced <= max_misplaced:
-            return cells
-        cells = refined
+    moved = (F.col("nearest") != F.col("cell_id")).cast("int")
+    misplaced = F.greatest(F.avg(moved), F.avg(F.when(F.col("space") == settled_space, moved)))
+    unknown = {"nearest": F.lit(-1).cast("bigint"), "least": F.lit(math.inf), "distance": F.lit(0.0)}
+    members, centres = vectors.withColumn("cell_id", unknown["nearest"]), _starting_centres(vectors, n_cells, seed)
+    for n_passes in range(MAX_PASSES):
+        members, share = materialize_measured(centres.sweep(members.withColumns(unknown), _find_nearest), misplaced)
+        if n_passes and share <= max_misplaced:
+            return Cells(members.drop("nearest", "least"), centres)
+        members = members.withColumn("cell_id", F.col("nearest"))
+        centres = _means(members)
     raise RuntimeError(f"The cells did not settle within {MAX_PASSES} passes.")
-
-
-def assign_cells(vectors: DataFrame, cells: dict[str, Cells]) -> DataFrame:
-    """Add each usable vector's ``cell_id`` and its squared ``distance`` to that cell's centre.
-
-    Vectors of spaces without cells share ``UNTRAINED_CELL``.
-    """
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for space, block in vector_blocks(batches):
-            cell_id, distance = np.full(len(block), UNTRAINED_CELL), pa.nulls(len(block), pa.float64())
-            if trained := cells.get(space):
-                unit = block.unit()
-                cell = _nearest(unit, trained.anchors)
-                cell_id = cell + trained.first_id
-                distance = pa.array(np.square(unit - trained.centres[cell]).sum(axis=1))
-            rows = block.rows.append_column("cell_id", pa.array(cell_id))
-            yield from rows.append_column("distance", distance).to_batches()
-
-    schema = StructType(list(vectors.schema)).add("cell_id", "long").add("distance", "double")
-    return vectors.mapInArrow(assign, schema)
-
-
-def centre_table(spark: SparkSession, cells: dict[str, Cells]) -> DataFrame:
-    """One row per cell, from which ``cells_from_table`` restores the cells."""
-    columns = {
-        "space": [space for space, trained in cells.items() for _ in trained.sizes],
-        "cell_id": [trained.first_id + n for trained in cells.values() for n in range(len(trained.sizes))],
-        "size": [size for trained in cells.values() for size in trained.sizes],
-        "anchor": [anchor for trained in cells.values() for anchor in trained.anchors],
-        "centre": [centre for trained in cells.values() for centre in trained.centres],
-    }
-    schema = "space string, cell_id bigint, size bigint, anchor array<double>, centre array<double>"
-    return spark.createDataFrame(pa.table(columns), schema)
-
-
-def cells_from_table(centres: DataFrame) -> dict[str, Cells]:
-    """The cells that ``centre_table`` stored."""
-    return {
-        space: Cells(
-            rows["cell_id"][0].as_py(),
-            np.stack(rows["anchor"].to_numpy()),
-            np.stack(rows["centre"].to_numpy()),
-            rows["size"].to_numpy(),
-        )
-        for space, rows in split_by(centres.toArrow().sort_by("cell_id"), "space")
-    }

@@ -82,11 +82,8 @@ def check_primary_key(chunks: DataFrame, key: str = CHUNK_KEY) -> DataFrame:
     )
 
 
-def keyed_chunks(chunks: DataFrame) -> DataFrame:
-    """One row per sound key: equal rows count once; null keys and keys of differing rows are left out.
-
-    Adds ``text_digest``. A caller that reads it instead of ``page_content`` has no text shuffled.
-    """
+def checked_keys(chunks: DataFrame) -> DataFrame:
+    """One row per key that is not null, with its ``text_digest``, and whether its rows are in ``conflict``."""
     return (
         chunks.where(F.col(CHUNK_KEY).isNotNull())
         .withColumn("fingerprint", _fingerprint())
@@ -94,15 +91,27 @@ def keyed_chunks(chunks: DataFrame) -> DataFrame:
         .agg(
             F.any_value("page_content").alias("page_content"),
             F.min("fingerprint").alias("lowest"),
-            F.max("fingerprint").alias("highest"),
+            (F.min("fingerprint") != F.max("fingerprint")).alias("conflict"),
         )
-        .where(F.col("lowest") == F.col("highest"))
-        .select(CHUNK_KEY, "page_content", "lowest.source", "lowest.text_digest")
+        .select(CHUNK_KEY, "page_content", "lowest.source", "lowest.text_digest", "conflict")
     )
 
 
-def rejected_chunks(chunks: DataFrame) -> DataFrame:
-    """The rows that ``keyed_chunks`` leaves out, each with its ``problem``."""
-    conflicts = KeySet.of(check_primary_key(chunks).where(F.col("problem") == "conflict").select(CHUNK_KEY))
+def sound_keys(checked: DataFrame) -> DataFrame:
+    """The rows of ``checked_keys`` that can be indexed."""
+    return checked.where(~F.col("conflict")).drop("conflict")
+
+
+def keyed_chunks(chunks: DataFrame) -> DataFrame:
+    """One row per sound key: equal rows count once; null keys and keys of differing rows are left out.
+
+    Adds ``text_digest``. A caller that reads it instead of ``page_content`` has no text shuffled.
+    """
+    return sound_keys(checked_keys(chunks))
+
+
+def rejected_chunks(chunks: DataFrame, checked: DataFrame) -> DataFrame:
+    """The rows that ``keyed_chunks`` leaves out, each with its ``problem``, given their ``checked_keys``."""
+    conflicts = KeySet.of(checked.where("conflict").select(CHUNK_KEY))
     keyless = chunks.where(F.col(CHUNK_KEY).isNull()).withColumn("problem", F.lit("null_key"))
     return keyless.unionByName(conflicts.keep(chunks).withColumn("problem", F.lit("conflict")))

@@ -31,7 +31,12 @@ def embed_text(rows: DataFrame, text_col: str, embedder: Embedder, keep_errors:
 
 def build_index(chunks: DataFrame, embedder: Embedder) -> DataFrame:
     """Index entries for the rows of a chunk table that pass the primary key check. Failed ones have no vector."""
-    return embed_text(keyed_chunks(chunks), "page_content", embedder, keep_errors=True).select(*INDEX_COLUMNS)
+    return index_entries(keyed_chunks(chunks), embedder)
+
+
+def index_entries(keyed: DataFrame, embedder: Embedder) -> DataFrame:
+    """``build_index`` for chunks that have passed the check already."""
+    return embed_text(keyed, "page_content", embedder, keep_errors=True).select(*INDEX_COLUMNS)
 
 
 def under_embedder(entries: DataFrame, embedder: Embedder) -> DataFrame:
@@ -81,9 +86,9 @@ def index_status(chunks: DataFrame, index: DataFrame, model_id: str) -> DataFram
     return _status(chunks.select(CHUNK_KEY, text_digest()), index, model_id)
 
 
-def require_ready(chunks: DataFrame, index: DataFrame, model_id: str) -> None:
-    """Raise ``IndexNotReady`` unless the index holds exactly the chunk table's accepted rows."""
-    status = _status(keyed_chunks(chunks), index, model_id).first()
+def require_ready(keyed: DataFrame, index: DataFrame, model_id: str) -> None:
+    """Raise ``IndexNotReady`` unless the index holds exactly the given ``keyed_chunks``."""
+    status = _status(keyed, index, model_id).first()
     if not status.ready:
         raise IndexNotReady(f"The index does not match its chunks: {status.asDict()}")
 

@@ -1,6 +1,7 @@
 """The matrix arithmetic that search tasks do on their Arrow batches."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pyarrow.compute as pc
 from askloom.functions.vectors import SCORE_DECIMALS
 
 SCORES_AT_ONCE = 1 << 22
-MIN_GROUPS = 256
+ENTRIES_PER_GROUP = 32
 
 
 def row_slices(n_rows: int, n_columns: int) -> Iterator[slice]:
@@ -19,17 +20,25 @@ def row_slices(n_rows: int, n_columns: int) -> Iterator[slice]:
 
 
 def split_by(table: pa.Table, name: str) -> Iterator[tuple[object, pa.Table]]:
-    """Each value of a column with the rows that have it."""
-    values = pc.unique(table[name]).to_pylist()
-    for value in values:
-        yield value, table if len(values) == 1 else table.filter(pc.equal(table[name], value))
+    """Each value of a column with the rows that have it, in their order."""
+    if len(pc.unique(table[name])) > 1:
+        table = table.sort_by(name)
+    start = 0
+    for counted in pc.value_counts(table[name]).to_pylist():
+        yield counted["values"], table.slice(start, counted["counts"])
+        start += counted["counts"]
+
+
+def as_matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    """Lists of one length as the rows of a matrix."""
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
 class VectorBlock:
     """The rows of one space whose ``vector`` is usable: not all zero and only finite numbers."""
 
     def __init__(self, table: pa.Table):
-        matrix = pc.list_flatten(table["vector"]).to_numpy(zero_copy_only=False).reshape(len(table), -1)
+        matrix = as_matrix(table["vector"])
         norm2 = np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64)
         usable = np.isfinite(norm2) & (norm2 > 0)
         if not usable.all():
@@ -79,19 +88,35 @@ class _Leaders:
         # Covers the error of two single-precision cosines and one step of rounding.
         self.margin = np.float32(2e-6 + 2.4e-7 * queries.matrix.shape[1])
         self.score_to_beat = np.full(len(queries), -2.0, dtype=np.float32)
-        self.best: pa.Table | None = None
-
-    def _contenders(self, rough_entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # The best pairs in order, and then the pairs found since they were sorted.
+        self.pairs: list[pa.Table] = []
+
+    @cached_property
+    def _visits(self) -> tuple[np.ndarray, np.ndarray]:
+        """The cells that the queries read in ascending order, and the query that reads each."""
+        lists = self.queries.rows["cell_ids"]
+        cells = pc.list_flatten(lists).to_numpy()
+        order = np.argsort(cells, kind="stable")
+        return cells[order], np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())[order]
+
+    def visitors(self, cell: int | None) -> np.ndarray:
+        """The queries that read a cell, or all of them if the entries are not in cells."""
+        if cell is None:
+            return np.arange(len(self.queries))
+        cells, queries = self._visits
+        return queries[slice(*np.searchsorted(cells, [cell, cell + 1]))]
+
+    def _contenders(self, among: np.ndarray, rough_entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Screen in single precision for the queries and entries of the pairs that could be among the best.
 
         Entries are dealt into groups. The ``k``-th best of a query's group maxima is a close bound on
         its ``k``-th best score, and only the groups that reach the bound are looked into.
         """
         n_entries = len(rough_entries)
-        n_groups = min(max(MIN_GROUPS, 16 * self.k), n_entries)
+        n_groups = min(max(n_entries // ENTRIES_PER_GROUP, 8 * self.k), n_entries)
         padded = np.pad(rough_entries, ((0, -n_entries % n_groups), (0, 0)), constant_values=np.nan)
         found = []
-        for part in row_slices(len(self.queries), n_entries):
+        for part in map(among.__getitem__, row_slices(len(among), n_entries)):
             scores = (self.rough[part] @ padded.T).reshape(-1, len(padded) // n_groups, n_groups)
             maxima, cut = np.fmax.reduce(scores, axis=1), self.score_to_beat[part]
             if n_groups > self.k:
@@ -99,7 +124,7 @@ class _Leaders:
             cut = (cut - self.margin)[:, None]
             query, group = np.nonzero(maxima >= cut)
             pair, member = np.nonzero(scores[query, :, group] >= cut[query])
-            found.append([query[pair] + part.start, member * n_groups + group[pair]])
+            found.append([part[query[pair]], member * n_groups + group[pair]])
         return tuple(np.hstack(found))
 
     def _exact_scores(self, query: np.ndarray, entries: VectorBlock, entry: np.ndarray) -> np.ndarray:
@@ -111,44 +136,56 @@ class _Leaders:
         scale = 10.0**SCORE_DECIMALS
         return np.trunc(cosines * scale + np.copysign(0.5, cosines)) / scale + 0.0
 
-    def consider(self, entries: VectorBlock, copy_numbers: np.ndarray) -> None:
-        """Take a block of entries into account. Of equal vectors only the ``k`` lowest keys can win."""
+    def consider(self, among: np.ndarray, entries: VectorBlock, copy_numbers: np.ndarray) -> None:
+        """Compare some queries with a block of entries. Of equal vectors only the ``k`` lowest keys can win."""
         eligible = np.flatnonzero(copy_numbers < self.k)
-        query, position = self._contenders(entries.unit(np.float32)[eligible])
+        query, position = self._contenders(among, entries.unit(np.float32)[eligible])
         entry = eligible[position]
         pairs = entries.rows.select(self.keys).take(entry)
         pairs = pairs.append_column("score", pa.array(self._exact_scores(query, entries, entry)))
-        pairs = pairs.append_column("_query", pa.array(query))
-        if self.best is not None:
-            pairs = pa.concat_tables([self.best, pairs])
+        self.pairs.append(pairs.append_column("_query", pa.array(query)))
+        if sum(map(len, self.pairs[1:] or self.pairs)) >= len(self.pairs[0]):
+            self._keep_best()
+
+    def _keep_best(self) -> pa.Table:
         order = [("_query", "ascending"), ("score", "descending"), *[(key, "ascending") for key in self.keys]]
-        pairs = pairs.combine_chunks().sort_by(order)
+        pairs = pa.concat_tables(self.pairs).combine_chunks().sort_by(order)
         query = pairs["_query"].to_numpy()
         rank = _rank_in_runs(query) + 1
         self.score_to_beat[query[rank == self.k]] = pairs["score"].to_numpy()[rank == self.k]
-        self.best = pairs.filter(rank <= self.k)
+        self.pairs = [pairs.filter(rank <= self.k)]
+        return self.pairs[0]
 
     def matches(self) -> list[pa.RecordBatch]:
         """The entries' keys, ``score``, ``query_id`` and ``k`` of the best pairs."""
-        if self.best is None:
+        if not self.pairs:
             return []
-        asked = self.queries.rows.select(["query_id", "k"]).take(self.best["_query"])
-        pairs = self.best.drop_columns("_query").append_column("query_id", asked["query_id"])
+        best = self._keep_best()
+        asked = self.queries.rows.select(["query_id", "k"]).take(best["_query"])
+        pairs = best.drop_columns("_query").append_column("query_id", asked["query_id"])
         return pairs.append_column("k", asked["k"]).to_batches()
 
 
 def best_matches(
     queries: pa.Table, entries: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Each query's ``k`` best entries of its own space by rounded cosine, ties to the lower key."""
+    """Each query's ``k`` best entries of its own space by rounded cosine, ties to the lower key.
+
+    Queries with ``cell_ids`` are compared only with the entries whose ``cell_id`` they list.
+    """
     leaders: dict[str, list[_Leaders]] = {}
     for space, in_space in split_by(queries, "space"):
         blocks = [(VectorBlock(rows), k) for k, rows in split_by(in_space, "k")]
         leaders[space] = [_Leaders(block, k, keys) for block, k in blocks if len(block)]
     for space, block in vector_blocks(entries):
-        copy_numbers = _copy_numbers(block, keys)
-        for group in leaders.get(space, []):
-            group.consider(block, copy_numbers)
+        by_cell = split_by(block.rows, "cell_id") if "cell_ids" in queries.column_names else [(None, block.rows)]
+        for cell, rows in by_cell:
+            visits = [(group, among) for group in leaders.get(space, []) if len(among := group.visitors(cell))]
+            if visits:
+                held = block if cell is None else VectorBlock(rows)
+                copy_numbers = _copy_numbers(held, keys)
+                for group, among in visits:
+                    group.consider(among, held, copy_numbers)
     for groups in leaders.values():
         for group in groups:
             yield from group.matches()

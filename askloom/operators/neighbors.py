@@ -6,10 +6,11 @@ and emits only each query's ``k`` best, and a window merges those.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,7 +19,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from askloom.functions.vectors import vector_space
 from askloom.limits import size_limit
 from askloom.operators.matrices import best_matches
-from askloom.operators.skew import MAX_EARLY_LIMIT, first_per_group
+from askloom.operators.skew import MAX_EARLY_LIMIT, Lookup, first_per_group, running_sum
 from askloom.session import materialize, materialize_measured, task_slots
 
 QUERY_COLUMNS = ("query_id", "space", "vector", "k")
@@ -28,6 +29,9 @@ NUMBERS_PER_ROW_OVERHEAD = 16
 ENTRIES_AT_ONCE = 8_192
 MAX_TILE_TASKS = 200_000
 SPACE_BUCKETS = 1_024
+SCORE_BANDS = 10_000
+# Up to so many cells are named in the scan's filter, so that Parquet skips the others.
+MAX_NAMED_CELLS = 1_000
 
 
 def _total_numbers() -> Column:
@@ -36,15 +40,17 @@ def _total_numbers() -> Column:
 
 @dataclass(frozen=True)
 class Queries:
-    """Materialized queries and their measured size, which decides how they meet the index."""
+    """Materialized queries, their measured size, which decides how they meet the index, and their largest ``k``."""
 
     rows: DataFrame
     n_numbers: int
+    max_k: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Queries":
         """Store and measure rows that have the ``QUERY_COLUMNS``. Those that want no hit are left out."""
-        return cls(*materialize_measured(rows.where(F.col("k") > 0), _total_numbers()))
+        size = _total_numbers() + (2 * F.sum(F.size("cell_ids")) if "cell_ids" in rows.columns else 0)
+        return cls(*materialize_measured(rows.where(F.col("k") > 0), size, F.max("k")))
 
 
 def space_and_vector(vector: str) -> list[Column]:
@@ -63,21 +69,53 @@ def _match_schema(queries: DataFrame, entries: DataFrame, keys: Sequence[str]) -
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
-def _rank(matches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), *keys))
-    ranked = matches.withColumn("rank", rank.cast("bigint"))
+def _rank(matches: DataFrame, keys: Sequence[str], max_k: int) -> DataFrame:
+    """Keep each query's best ``k`` matches. Those of a query that wants very many are ranked by bands of scores."""
+    order, most_in_one_task = [F.desc("score"), *keys], size_limit(matches, "rowsPerSalt")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(*order)).cast("bigint")
+    if max_k <= most_in_one_task:
+        ranked = matches.withColumn("rank", rank)
+    else:
+        matches, is_deep = materialize(matches), F.col("k") > most_in_one_task
+        band = F.floor(-F.col("score") * SCORE_BANDS)
+        deep = running_sum(matches.where(is_deep), "rank", F.lit(1), keys=["query_id"], order=order, block=band)
+        ranked = matches.where(~is_deep).withColumn("rank", rank).unionByName(deep)
     return ranked.where(F.col("rank") <= F.col("k")).select("query_id", "rank", *keys, "score")
 
 
 def without_surplus_copies(entries: DataFrame, keys: Sequence[str], queries: Queries) -> DataFrame:
     """Leave out the entries that can be no query's hit because ``k`` lower keys have the very same vector.
 
-    Otherwise a flood of copies would be replicated to every block of queries.
+    Otherwise a flood of copies would be replicated to every block of queries. For a very large ``k``
+    that would gather the copies in one task, so they all stay.
     """
-    most = queries.rows.agg(F.max("k")).first()[0] or 0
-    if most > MAX_EARLY_LIMIT:
+    if queries.max_k > MAX_EARLY_LIMIT:
         return entries
-    return first_per_group(entries, [F.xxhash64("vector"), "space", "vector"], keys, most, "copy_no").drop("copy_no")
+    same_vector = [F.xxhash64("vector"), "space", "vector"]
+    return first_per_group(entries, same_vector, keys, queries.max_k, "copy_no").drop("copy_no")
+
+
+def search_by_depth(queries: Queries, search: Callable[[Queries], DataFrame]) -> DataFrame:
+    """Search the queries with a very large ``k`` apart, so that copies are still thinned out for all others."""
+    if queries.max_k <= MAX_EARLY_LIMIT:
+        return search(queries)
+    is_deep = F.col("k") > MAX_EARLY_LIMIT
+    return search(Queries.of(queries.rows.where(~is_deep))).unionByName(search(Queries.of(queries.rows.where(is_deep))))
+
+
+def nearest_in_place(queries: Queries, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Send queries within the broadcast limit to the entries. If they list ``cell_ids``, they read only those."""
+    asked = queries.rows.toArrow()
+    if "cell_ids" in asked.column_names:
+        cells = pc.unique(pc.list_flatten(asked["cell_ids"])).to_pylist()
+        if len(cells) <= MAX_NAMED_CELLS:
+            entries = entries.where(f"cell_id IN ({', '.join(map(str, cells)) or 'NULL'})")
+    shared = entries.sparkSession.sparkContext.broadcast(asked)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return best_matches(shared.value, batches, keys)
+
+    return _rank(entries.mapInArrow(scan, _match_schema(queries.rows, entries, keys)), keys, queries.max_k)
 
 
 def nearest_neighbors(queries: Queries, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -87,20 +125,19 @@ def nearest_neighbors(queries: Queries, entries: DataFrame, keys: Sequence[str])
     null, zero or not finite match nothing. Queries within the broadcast limit are sent to the
     index, which is then scanned in place. More queries meet the index in tiles.
     """
-    asked = queries.rows.select(*QUERY_COLUMNS)
-    if queries.n_numbers > size_limit(asked, "broadcastNumbers"):
-        by_space = F.pmod(F.xxhash64("space"), F.lit(SPACE_BUCKETS))
-        held = materialize(without_surplus_copies(entries, keys, queries)).withColumn("bucket", by_space)
-        return nearest_within_buckets(asked.withColumn("bucket", by_space), held, keys)
-    shared = asked.sparkSession.sparkContext.broadcast(asked.toArrow())
+    queries = replace(queries, rows=queries.rows.select(*QUERY_COLUMNS))
+    if queries.n_numbers <= size_limit(entries, "broadcastNumbers"):
+        return nearest_in_place(queries, entries, keys)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return best_matches(shared.value, batches, keys)
+    def search_in_tiles(alike: Queries) -> DataFrame:
+        by_space = F.pmod(F.xxhash64("space"), F.lit(SPACE_BUCKETS))
+        held = materialize(without_surplus_copies(entries, keys, alike)).withColumn("bucket", by_space)
+        return nearest_within_buckets(replace(alike, rows=alike.rows.withColumn("bucket", by_space)), held, keys)
 
-    return _rank(entries.mapInArrow(scan, _match_schema(asked, entries, keys)), keys)
+    return search_by_depth(queries, search_in_tiles)
 
 
-def _tile_layout(queries: DataFrame, entries: DataFrame) -> tuple[DataFrame, int]:
+def _tile_layout(queries: DataFrame, entries: DataFrame) -> tuple[Lookup, int]:
     """Into how many blocks each bucket's queries and entries are cut, and how many tasks should share the tiles.
 
     Blocks are as large as memory allows, since that replicates least, unless cores would stand idle.
@@ -117,37 +154,38 @@ def _tile_layout(queries: DataFrame, entries: DataFrame) -> tuple[DataFrame, int
     layout = sizes.withColumns(
         {"query_blocks": F.ceil(F.col("asked") / side), "entry_blocks": F.ceil(F.col("held") / side)}
     ).withColumn("first_tile", F.sum(n_tiles).over(largest_tiles_first) - n_tiles)
-    return layout, min(n_tasks, MAX_TILE_TASKS)
+    return Lookup.of(layout), min(n_tasks, MAX_TILE_TASKS)
 
 
-def nearest_within_buckets(queries: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+def nearest_within_buckets(queries: Queries, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like ``nearest_neighbors``, comparing a query only with entries of the same ``bucket``.
 
     A query may be listed under several buckets. Each bucket is cut into tiles of one query block and
     one entry block by hashing ids, so a crowded or popular one is shared among many tasks, and tiles
-    are dealt to tasks in turn. The layout is broadcast: it has one row per bucket, and there are at
-    most ``SPACE_BUCKETS`` of those, or as many as cells, whose number is bounded.
+    are dealt to tasks in turn.
     """
-    layout, n_tasks = _tile_layout(queries, entries)
+    layout, n_tasks = _tile_layout(queries.rows, entries)
     tile = F.col("first_tile") + F.col("query_block") * F.col("entry_blocks") + F.col("entry_block")
 
     def by_tile(rows: DataFrame, identity: Sequence[str], own: str, other: str) -> GroupedData:
+        # Queries may be drawn from the entries, and a cogroup refuses columns that both its sides share.
+        fresh_columns = [F.col(name).alias(name) for name in rows.columns]
         return (
-            rows.join(F.broadcast(layout), "bucket")
+            layout.attach(rows, "bucket")
             .withColumn(own, F.pmod(F.xxhash64(*identity), f"{own}s"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .select(*rows.columns, tile.alias("tile"), (tile % n_tasks).cast("int").alias("task"))
+            .select(*fresh_columns, tile.alias("tile"), (tile % n_tasks).cast("int").alias("task"))
             .repartitionById(n_tasks, "task")
             .groupBy("task", "tile")
         )
 
-    schema = _match_schema(queries, entries, keys)
+    schema = _match_schema(queries.rows, entries, keys)
     arrow_schema = to_arrow_schema(schema)
 
     def search(asked: pa.Table, held: pa.Table) -> pa.Table:
         matches = best_matches(asked, held.to_batches(ENTRIES_AT_ONCE), keys)
         return pa.Table.from_batches([batch.cast(arrow_schema) for batch in matches], arrow_schema)
 
-    asked = by_tile(queries, ["query_id"], "query_block", "entry_block")
+    asked = by_tile(queries.rows, ["query_id"], "query_block", "entry_block")
     held = by_tile(entries, keys, "entry_block", "query_block")
-    return _rank(asked.cogroup(held).applyInArrow(search, schema), keys)
+    return _rank(asked.cogroup(held).applyInArrow(search, schema), keys, queries.max_k)

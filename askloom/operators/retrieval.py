@@ -11,7 +11,7 @@ from askloom.functions.text import shared_count
 from askloom.functions.vectors import SCORE_DECIMALS, dot_constant
 from askloom.limits import size_limit
 from askloom.models.embedders import Embedder
-from askloom.operators.approximate import approximate_neighbors, build_cell_index
+from askloom.operators.approximate import CellIndex, build_cell_index, search_cells
 from askloom.operators.chunks import CHUNK_KEY
 from askloom.operators.index import embed_text
 from askloom.operators.neighbors import Queries, as_entries, nearest_neighbors, space_and_vector
@@ -19,16 +19,21 @@ from askloom.operators.skew import KeySet, join_hot_keys
 from askloom.program import DEFAULT_K
 from askloom.session import materialize_measured, single_row
 
-HIT_FIELDS = ("chunk_id", "score", "source", "page_content")
+HIT_COLUMNS = ("source",)
+HIT_FIELDS = ("chunk_id", "score", *HIT_COLUMNS, "page_content")
 SEARCH_METHODS = ("exact", "ivf")
+# One of ``SEARCH_METHODS``, or cells that were built from the index before, which ``ivf`` would build anew.
+Method = str | CellIndex
 
 
-def _search(queries: Queries, index: DataFrame, keys: Sequence[str], method: str) -> DataFrame:
+def _search(queries: Queries, index: DataFrame, keys: Sequence[str], method: Method) -> DataFrame:
+    if isinstance(method, CellIndex):
+        return search_cells(queries, method)
     if method not in SEARCH_METHODS:
         raise ValueError(f"The search method must be one of {SEARCH_METHODS}, not {method!r}.")
     entries = as_entries(index, keys)
     if method == "ivf":
-        return approximate_neighbors(queries, build_cell_index(entries, keys))
+        return search_cells(queries, build_cell_index(entries, keys))
     return nearest_neighbors(queries, entries, keys)
 
 
@@ -62,7 +67,7 @@ def search_queries(searches: DataFrame) -> Queries:
     return Queries.of(searches.select(F.col("search_id").alias("query_id"), *space_and_vector("query_vector"), k))
 
 
-def vector_search(searches: DataFrame, index: DataFrame, method: str = "exact") -> DataFrame:
+def vector_search(searches: DataFrame, index: DataFrame, method: Method = "exact") -> DataFrame:
     """``search_id``, ``rank``, key and ``score`` of each search's hits among its own model's vectors."""
     hits = _search(search_queries(searches), index, [CHUNK_KEY], method)
     return hits.withColumnRenamed("query_id", "search_id")
@@ -93,7 +98,7 @@ def retrieve_topk(
     embedder: Embedder,
     k: int = DEFAULT_K,
     keys: Sequence[str] = (CHUNK_KEY,),
-    method: str = "exact",
+    method: Method = "exact",
 ) -> DataFrame:
     """One row of id, ``rank``, index keys and ``score`` for each of a ``question``'s ``k`` nearest entries.
 
@@ -104,13 +109,20 @@ def retrieve_topk(
     return _join_by_question(questions, id_col, listed, "inner").select(id_col, F.inline("hits"))
 
 
-def attach_chunks(hits: DataFrame, id_col: str, index: DataFrame, n_hits: int) -> DataFrame:
-    """Add ``page_content`` and ``source`` to ``n_hits`` hits. Hits on unknown keys or null texts are dropped.
+def attach_chunks(
+    hits: DataFrame,
+    id_col: str,
+    index: DataFrame,
+    n_hits: int,
+    text_col: str = "page_content",
+    columns: Sequence[str] = HIT_COLUMNS,
+) -> DataFrame:
+    """Add the text as ``page_content``, and ``columns``, to ``n_hits`` hits. Hits without a text are dropped.
 
     The keys of few enough hits are sent to the index, so that a small batch never has the corpus shuffled.
     """
-    chunks = index.where(F.col("page_content").isNotNull()).select(
-        F.col(CHUNK_KEY).alias("chunk_id"), "page_content", "source"
+    chunks = index.where(F.col(text_col).isNotNull()).select(
+        F.col(CHUNK_KEY).alias("chunk_id"), F.col(text_col).alias("page_content"), *columns
     )
     if n_hits <= size_limit(hits, "broadcastKeys"):
         chunks = chunks.join(F.broadcast(hits.select("chunk_id")), "chunk_id", "left_semi")
@@ -119,8 +131,9 @@ def attach_chunks(hits: DataFrame, id_col: str, index: DataFrame, n_hits: int) -
     return join_hot_keys(hits, chunks, "chunk_id", spread_by=id_col)
 
 
-def _ranked_hits() -> Column:
-    return collect_in_order("rank", F.struct(*HIT_FIELDS), where=F.col("rank").isNotNull())
+def _ranked_hits(columns: Sequence[str] = HIT_COLUMNS) -> Column:
+    hit = F.struct("chunk_id", "score", *columns, "page_content")
+    return collect_in_order("rank", hit, where=F.col("rank").isNotNull())
 
 
 def collect_context(hits: DataFrame, id_col: str, agent_mode: bool = True) -> DataFrame:
@@ -145,21 +158,23 @@ def retrieve_context(
     index: DataFrame,
     embedder: Embedder,
     k: int = DEFAULT_K,
-    method: str = "exact",
+    method: Method = "exact",
+    text_col: str = "page_content",
+    columns: Sequence[str] = HIT_COLUMNS,
 ) -> DataFrame:
     """Add to every row the ``context`` for its ``question``, an empty list if nothing matches.
 
-    Only keys and scores are ranked; texts are fetched for the winners alone. ``retrieval_error`` says
-    why a question could not be embedded.
+    A hit holds its key and score, the index's ``columns``, and its ``text_col`` as ``page_content``. These
+    are fetched for the winners alone. ``retrieval_error`` says why a question could not be embedded.
     """
     queries = _question_queries(questions, embedder, k, keep_errors=True)
     hits, n_hits = materialize_measured(_search(queries, index, [CHUNK_KEY], method))
     failures = queries.rows.select("query_id", "embedding_error").dropna()
     contexts = (
-        attach_chunks(hits.withColumnRenamed(CHUNK_KEY, "chunk_id"), "query_id", index, n_hits)
+        attach_chunks(hits.withColumnRenamed(CHUNK_KEY, "chunk_id"), "query_id", index, n_hits, text_col, columns)
         .unionByName(failures, allowMissingColumns=True)
         .groupBy("query_id")
-        .agg(_ranked_hits().alias("context"), F.max("embedding_error").alias("retrieval_error"))
+        .agg(_ranked_hits(columns).alias("context"), F.max("embedding_error").alias("retrieval_error"))
     )
     found = _join_by_question(questions, id_col, contexts, "left")
     return found.withColumn("context", F.coalesce("context", F.array()))
@@ -186,7 +201,7 @@ def retrieval_shift(
     per_part = asked.rows.withColumn("part", F.explode(F.lit(parts))).select(
         F.struct("query_id", "part").alias("query_id"), own_space.alias("space"), "vector", "k"
     )
-    queries = Queries(per_part, asked.n_numbers * len(parts))
+    queries = Queries(per_part, asked.n_numbers * len(parts), asked.max_k)
 
     def best_without(part: str) -> Column:
         hit = F.when(F.col("part") != part, F.struct((-F.col("score")).alias("order"), CHUNK_KEY))

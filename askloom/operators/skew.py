@@ -92,7 +92,7 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, size: Column | None = None) -> Self:
         """Store a table and count its rows. If rows hold lists, let ``size`` add up their items instead."""
-        return cls(*materialize_measured(table, size))
+        return cls(*materialize_measured(table, F.count("*") if size is None else size))
 
     def attach(self, rows: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` to the table."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askloom.operators.cells import assign_cells, train_cells
+from askloom.operators.cells import train_cells
 from askloom.session import materialize
 
 
@@ -13,9 +13,8 @@ def cluster_topics(searches: DataFrame, n_topics: int = 20) -> DataFrame:
     Each search gets its ``topic_id``, the ``topic_size`` and the ``typical_query``, which is that of
     the member nearest to the topic's centre. The broadcast has at most ``n_topics`` rows.
     """
-    searches = materialize(searches)
-    cells = train_cells(searches, lambda _: n_topics)
-    members = materialize(assign_cells(searches, cells).drop("vector").withColumnRenamed("cell_id", "topic_id"))
+    cells = train_cells(materialize(searches), lambda _: F.lit(n_topics))
+    members = cells.members.withColumnRenamed("cell_id", "topic_id")
     topics = members.groupBy("topic_id").agg(
         F.count("*").alias("topic_size"),
         F.min_by("query_text", F.struct("distance", "search_id")).alias("typical_query"),

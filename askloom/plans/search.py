@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from askloom.functions.vectors import is_usable
 from askloom.models import OFFLINE_MODELS, Models
 from askloom.operators import approximate, retrieval
-from askloom.operators.chunks import CHUNK_KEY, chunk_documents
+from askloom.operators.chunks import chunk_documents
 from askloom.operators.index import embed_text
-from askloom.operators.neighbors import as_entries, space_and_vector
+from askloom.operators.neighbors import space_and_vector
 from askloom.operators.topics import cluster_topics
+from askloom.plans.indexing import cell_index_path, save_efforts, stored_cell_index
 from askloom.plans.inputs import CURRENT_SPACE, searchable_entries
 from askloom.program import DEFAULT_K
 from askloom.session import materialize
 from askloom.sources.tables import read_table
+from askloom.workspace import Workspace, open_workspace
 
 
 def similarity_search(
@@ -37,10 +39,14 @@ def retrieve_topk(spark: SparkSession, data_dir: str, models: Models = OFFLINE_M
     return retrieval.retrieve_topk(read_table(spark, data_dir, "qa_pairs"), "qa_id", index, models.embedder)
 
 
-def retrieve_topk_approx(spark: SparkSession, data_dir: str, models: Models = OFFLINE_MODELS) -> DataFrame:
-    """Five chunks per curated question at 95% recall: from its nearest cells, or exactly if cells save nothing."""
-    index, questions = searchable_entries(spark, data_dir, models), read_table(spark, data_dir, "qa_pairs")
-    return retrieval.retrieve_topk(questions, "qa_id", index, models.embedder, method="ivf")
+def retrieve_topk_approx(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, models: Models = OFFLINE_MODELS
+) -> DataFrame:
+    """Five chunks for every curated question from its nearest cells, which are built once for each index and model."""
+    path = cell_index_path(spark, data_dir, open_workspace(spark, workspace), models.embedder.model_id)
+    cells = stored_cell_index(spark, path, lambda: searchable_entries(spark, data_dir, models))
+    questions = read_table(spark, data_dir, "qa_pairs")
+    return retrieval.retrieve_topk(questions, "qa_id", cells.entries, models.embedder, method=cells)
 
 
 def search_raw_documents(spark: SparkSession, data_dir: str, models: Models = OFFLINE_MODELS) -> DataFrame:
@@ -57,21 +63,27 @@ def vector_search_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.vector_search(read_table(spark, data_dir, "search_requests"), index)
 
 
-def vector_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer all searches from the few cells nearest to each, with enough of them for 95% recall."""
-    index = read_table(spark, data_dir, "index_entries")
-    return retrieval.vector_search(read_table(spark, data_dir, "search_requests"), index, method="ivf")
+def vector_search_approx(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Answer all searches from the cells nearest to each. The cells are built once for each version of the index."""
+    path = cell_index_path(spark, data_dir, open_workspace(spark, workspace))
+    cells = stored_cell_index(spark, path, lambda: read_table(spark, data_dir, "index_entries"))
+    return retrieval.vector_search(read_table(spark, data_dir, "search_requests"), cells.entries, method=cells)
 
 
 def tune_search_recall(
-    spark: SparkSession, data_dir: str, target_recall: float = approximate.TARGET_RECALL
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    target_recall: float = approximate.TARGET_RECALL,
 ) -> DataFrame:
-    """Recall over all searches against the share of the index read, with the cheapest sufficient setting ``chosen``."""
-    entries = as_entries(read_table(spark, data_dir, "index_entries"), [CHUNK_KEY])
+    """Recall over all searches against the share read. Each space's cheapest sufficient effort is kept for searches."""
+    path = cell_index_path(spark, data_dir, open_workspace(spark, workspace))
+    cells = stored_cell_index(spark, path, lambda: read_table(spark, data_dir, "index_entries"))
     queries = retrieval.search_queries(read_table(spark, data_dir, "search_requests"))
-    curve = materialize(approximate.recall_curve(queries, approximate.build_cell_index(entries, [CHUNK_KEY])))
-    cheapest = approximate.cheapest_setting(curve, target_recall)
-    return curve.withColumn("chosen", F.col("n_probes").eqNullSafe(cheapest and cheapest.n_probes))
+    curve = materialize(approximate.recall_curve(queries, cells))
+    cheapest = approximate.cheapest_efforts(curve, target_recall)
+    save_efforts(cells.with_effort(cheapest), path)
+    return curve.join(cheapest.withColumn("chosen", F.lit(True)), ["space", "effort"], "left").fillna({"chosen": False})
 
 
 def cluster_search_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,12 +77,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and take an aggregate of them, by default their number, in the same pass."""
+def materialize_measured(rows: DataFrame, *measures: Column) -> tuple:
+    """Materialize ``rows`` and take aggregates of them, by default their number, in the same pass."""
     observation = Observation()
-    measure = F.count("*") if measure is None else measure
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"] or 0
+    named = {f"measure_{n}": measure for n, measure in enumerate(measures or [F.count("*")])}
+    stored = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in named.items())))
+    return stored, *(observation.get[name] or 0 for name in named)
 
 
 def task_slots(spark: SparkSession) -> int:

@@ -1,10 +1,16 @@
 """The service's input tables: their declared schemas, read in batch or as a stream."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from askloom.session import apply_job_defaults, task_slots
 from askloom.sources.folders import stored_bytes
 
+# The session setting ``<this>.<table>`` names a catalog table or view to read in place of that input table.
+REPLACEMENT_SETTING = "spark.askloom.tables"
 SMALL_TABLE_MB_PER_TASK = 4
 MICRO_BATCH_MB_PER_TASK = 256
 # By default a file stream skips a file that arrives with a modification time over a week old.
@@ -46,15 +52,33 @@ SCHEMAS = {
 }
 
 
+def _replacement(spark: SparkSession, name: str) -> DataFrame | None:
+    other = spark.conf.get(f"{REPLACEMENT_SETTING}.{name}", None)
+    return spark.table(other).to(StructType.fromDDL(SCHEMAS[name])) if other else None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder of files.
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, or the table that the session puts in its place.
 
     Pass ``spread`` ahead of costly work per row: a table too small to give each of the cluster's
     cores a split is then dealt out to all of them. Larger tables are never shuffled for this.
     """
+    if (replacement := _replacement(spark, name)) is not None:
+        apply_job_defaults(spark)
+        return replacement
     return read_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name], spread)
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A short name that changes whenever a file of the table does. No row is read for it."""
+    if (replacement := _replacement(spark, name)) is not None:
+        state = sorted(replacement.inputFiles()) or replacement.semanticHash()
+    else:
+        files = spark.read.format("binaryFile").load(f"{data_dir}/{name}.parquet")
+        state = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
+
+
 def read_parquet(spark: SparkSession, path: str, schema: str, spread: bool = False) -> DataFrame:
     """``read_table`` for any path and schema."""
     apply_job_defaults(spark)

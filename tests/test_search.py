@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from askloom.models import OFFLINE_MODELS
-from askloom.operators import approximate, retrieval
+from askloom.operators import retrieval
 from askloom.operators.approximate import build_cell_index, recall_curve, search_cells
-from askloom.operators.cells import assign_cells, train_cells
+from askloom.operators.cells import train_cells
 from askloom.operators.neighbors import Queries, nearest_neighbors, without_surplus_copies
 from askloom.plans import indexing, search
 from askloom.plans.inputs import searchable_entries
-from tests.support import assert_same_rows, frame, plan_of, table_rows, tuples
+from tests.support import add_file, assert_same_rows, at, frame, plan_of, table_rows, tuples, write_tables
 
 QUERY_SCHEMA = "query_id bigint, space string, vector array<float>, k bigint"
 ENTRY_SCHEMA = "page string, part bigint, space string, vector array<float>"
@@ -81,7 +81,7 @@ def test_a_flood_of_copies_is_thinned_out_without_changing_a_hit(spark, tied_vec
     assert without_surplus_copies(held, KEYS, asked).groupBy("vector").count().agg(F.max("count")).first()[0] == 40
     exact = brute_force(queries, tied_vectors[1])
     assert tuples(nearest_neighbors(asked, held, KEYS)) == exact
-    assert tuples(search_cells(asked, build_cell_index(held, KEYS), n_probes=10**6)) == exact
+    assert tuples(search_cells(asked, build_cell_index(held, KEYS).with_effort(10**6))) == exact
 
 
 def test_searching_reads_no_more_of_the_index_than_keys_and_texts(spark, sample_dir, capsys):
@@ -106,14 +106,55 @@ def test_reading_every_cell_is_exact_and_the_curve_tells_the_true_recall(spark,
     asked = Queries.of(frame(spark, QUERY_SCHEMA, queries))
     index = build_cell_index(frame(spark, ENTRY_SCHEMA, entries), KEYS)
     exact = brute_force(queries, entries)
-    assert list(index.cells) == ["m/5"]
-    assert tuples(search_cells(asked, index, n_probes=10**6)) == exact
-    cheap = tuples(search_cells(asked, index, n_probes=1))
-    assert Counter(hit[0] for hit in cheap) == Counter(hit[0] for hit in exact)
-    found = {(hit[0], hit[3]) for hit in cheap} & {(hit[0], hit[3]) for hit in exact}
+    assert tuples(search_cells(asked, index.with_effort(10**6))) == exact
     curve = tuples(recall_curve(asked, index))
-    assert curve[0][:2] == (1, pytest.approx(len(found) / len(exact)))
-    assert curve[-1][1:] == (1.0, 1.0)
+    cheap = tuples(search_cells(asked, index.with_effort(curve[0][1])))
+    assert Counter(hit[0] for hit in cheap) == Counter(hit[0] for hit in exact)
+    for space in ("m/3", "m/5"):
+        wanted = {(hit[0], hit[3]) for hit in exact if queries[hit[0]][1] == space}
+        points = [point[2:] for point in curve if point[0] == space]
+        assert points[0][0] == pytest.approx(len(wanted & {(hit[0], hit[3]) for hit in cheap}) / len(wanted))
+        assert points[0][0] < 1 and points[-1] == (1.0, 1.0)
+
+
+def test_one_search_for_very_many_hits_is_ranked_by_many_tasks(spark, set_limits):
+    set_limits(rowsPerSalt=100)
+    draw = np.random.default_rng(1)
+    entries = [("p", n, "m/4", draw.normal(size=4).astype(np.float32).tolist()) for n in range(4_000)]
+    queries = [(1, "m/4", [1.0, 2.0, 3.0, 4.0], 3_000), (2, "m/4", [1.0, 0.0, 0.0, 0.0], 5)]
+    hits = nearest_neighbors(Queries.of(frame(spark, QUERY_SCHEMA, queries)), frame(spark, ENTRY_SCHEMA, entries), KEYS)
+    assert tuples(hits) == brute_force(queries, entries)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert max(row["count"] for row in hits.groupBy(F.spark_partition_id()).count().collect()) < 1_000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def good_share(hits, exact):
+    last_exact = {search_id: score for search_id, _, _, score in exact}
+    return np.mean([score >= last_exact[search_id] for search_id, _, _, score in hits])
+
+
+def test_searches_of_every_depth_in_six_spaces_get_nine_good_hits_in_ten(spark, tmp_path, workspace):
+    draw, depths = np.random.default_rng(2), (1, 5, 50, 1_000)
+    topics = draw.normal(size=(6, 30, 16))
+
+    def vector(model):
+        return (topics[model, draw.integers(30)] + 0.5 * draw.normal(size=16)).tolist()
+
+    entries = [(n, None, None, f"m{n % 6}", vector(n % 6)) for n in range(24_000)]
+    searches = [(n, at(), None, depths[n // 6 % 4], f"m{n % 6}", vector(n % 6)) for n in range(480)]
+    data_dir = write_tables(tmp_path, index_entries=entries, search_requests=searches)
+    exact = tuples(search.vector_search_exact(spark, data_dir))
+    hits = tuples(search.vector_search_approx(spark, data_dir, workspace))
+    assert [hit[:2] for hit in hits] == [hit[:2] for hit in exact]
+    for depth in depths:
+        assert good_share([hit for hit in hits if searches[hit[0]][3] == depth], exact) >= 0.9
+    for model in range(6):
+        assert good_share([hit for hit in hits if hit[0] % 6 == model], exact) >= 0.9
+    stored = indexing.stored_cell_index(spark, indexing.cell_index_path(spark, data_dir, workspace), None)
+    assert [n_cells > 50 for _, n_cells in stored.centres.table.groupBy("space").count().collect()] == [True] * 6
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "large_dir", "odd_dir"])
@@ -127,27 +168,36 @@ def test_approximate_search_gives_true_scores_and_nine_good_hits_in_ten(spark, r
     asked = {row["search_id"]: row["query_vector"] for row in table_rows(data_dir, "search_requests")}
     held = {row["unique_chunk_index"]: row["embedding"] for row in table_rows(data_dir, "index_entries")}
     assert all(score == round(cosine(asked[search_id], held[key]), 6) for search_id, _, key, score in hits)
-    last_exact = {search_id: score for search_id, _, _, score in exact}
-    assert sum(score >= last_exact[search_id] for search_id, _, _, score in hits) >= 0.9 * len(hits)
+    assert good_share(hits, exact) >= 0.9
 
 
-def test_questions_are_searched_by_cells_only_where_that_pays(spark, sample_dir, monkeypatch):
-    exact = set(tuples(search.retrieve_topk(spark, sample_dir).drop("rank")))
-    assert set(tuples(search.retrieve_topk_approx(spark, sample_dir).drop("rank"))) == exact
-    monkeypatch.setattr(approximate, "MAX_SHARE_READ", 1.0)
-    by_cells = set(tuples(search.retrieve_topk_approx(spark, sample_dir).drop("rank")))
+def test_questions_are_searched_by_cells_even_where_vectors_hardly_cluster(spark, large_dir):
+    exact = set(tuples(search.retrieve_topk(spark, large_dir).drop("rank")))
+    by_cells = set(tuples(search.retrieve_topk_approx(spark, large_dir).drop("rank")))
     assert 0.95 * len(exact) <= len(exact & by_cells) < len(exact)
 
 
-def test_tuning_chooses_the_cheapest_setting_that_meets_the_target(spark, large_dir):
-    curve = sorted(search.tune_search_recall(spark, large_dir, target_recall=0.9).collect())
+def test_tuning_stores_the_cheapest_effort_and_later_searches_train_nothing(spark, large_dir, workspace, monkeypatch):
+    tuned = search.tune_search_recall(spark, large_dir, workspace, target_recall=0.8)
+    curve = sorted(tuned.where("space = 'embed-v2/64'").collect())
     assert [row.recall for row in curve] == sorted(row.recall for row in curve)
-    cheapest = next(row for row in curve if row.recall >= 0.9)
+    cheapest = next(row for row in curve if row.recall >= 0.8)
     assert [row for row in curve if row.chosen] == [cheapest]
     assert cheapest.share_read < 0.25
+    monkeypatch.delattr(indexing, "build_cell_index")
+    hits = set(tuples(search.vector_search_approx(spark, large_dir, workspace).drop("rank")))
+    exact = set(tuples(search.vector_search_exact(spark, large_dir).drop("rank")))
+    assert len(hits & exact) / len(exact) == pytest.approx(cheapest.recall, abs=0.01)
 
 
-def test_index_cells_are_settled_and_can_be_reloaded(spark, sample_dir, workspace):
+def test_stored_cells_are_not_used_for_a_changed_index(spark, tmp_path, workspace):
+    add_file(tmp_path, "search_requests", [(1, at(), None, 5, "m", [1.0, 0.0])])
+    for key in (1, 2):
+        add_file(tmp_path, "index_entries", [(key, None, None, "m", [1.0, key])])
+        assert search.vector_search_approx(spark, str(tmp_path), workspace).count() == key
+
+
+def test_index_cells_are_settled_and_then_serve_searches(spark, sample_dir, workspace, monkeypatch):
     entries = [entry for entry in table_rows(sample_dir, "index_entries") if entry["model_id"] == "embed-v2"]
     vectors = {entry["unique_chunk_index"]: entry["embedding"] for entry in entries if any(entry["embedding"] or [])}
     result = indexing.train_index_cells(spark, sample_dir, workspace)
@@ -158,15 +208,25 @@ def test_index_cells_are_settled_and_can_be_reloaded(spark, sample_dir, workspac
     own, nearest = distances_to_centres([vectors[key] for key in keys], cell_ids)
     assert distances == pytest.approx(own, abs=1e-12)
     assert np.mean(own <= nearest) >= 0.95
-    stored = indexing.load_cell_index(spark, workspace)
-    assert_same_rows(assign_cells(stored.entries.drop("cell_id"), stored.cells).select(result.columns), result)
-    itself = stored.entries.selectExpr("unique_chunk_index AS query_id", "space", "vector", "1L AS k")
-    assert tuples(search_cells(Queries.of(itself), stored, n_probes=1).select("score")) == [(1.0,)] * len(keys)
+    monkeypatch.delattr(indexing, "build_cell_index")
+    hits = tuples(search.vector_search_approx(spark, sample_dir, workspace))
+    assert good_share(hits, tuples(search.vector_search_exact(spark, sample_dir))) >= 0.9
+
+
+def test_centres_in_several_pages_give_the_same_cells_and_hits(spark, tied_vectors, set_limits):
+    asked = Queries.of(frame(spark, QUERY_SCHEMA, tied_vectors[0]))
+    entries = frame(spark, ENTRY_SCHEMA, tied_vectors[1])
+    in_one_page = build_cell_index(entries, KEYS)
+    expected = tuples(search_cells(asked, in_one_page.with_effort(1)))
+    set_limits(numbersPerBlock=150)
+    in_pages = build_cell_index(entries, KEYS)
+    assert_same_rows(in_pages.entries, in_one_page.entries)
+    assert tuples(search_cells(asked, in_pages.with_effort(1))) == expected
 
 
 def test_cells_do_not_depend_on_row_order_and_hold_equal_vectors_together(spark, tied_vectors):
     entries = frame(spark, ENTRY_SCHEMA, [entry for entry in tied_vectors[1] if any(entry[3])])
-    first, second = (assign_cells(rows, train_cells(rows)) for rows in (entries.coalesce(1), entries.repartition(5)))
+    first, second = (train_cells(rows).members for rows in (entries.coalesce(1), entries.repartition(5)))
     assert_same_rows(first, second)
     assert first.groupBy("vector").agg(F.count_distinct("cell_id").alias("n")).where("n > 1").isEmpty()
 

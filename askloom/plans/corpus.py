@@ -1,11 +1,16 @@
 """Jobs that load, check and change the chunk table."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askloom.functions.hashing import digest
 from askloom.operators import changes, chunks, exports
+from askloom.operators.skew import Lookup
+from askloom.session import materialize
 from askloom.sources.catalog import CHANGE_TRACKING, overwrite_table
-from askloom.sources.chunk_files import bad_lines, good_records, parse_chunk_lines, read_chunks_jsonl
+from askloom.sources.chunk_files import bad_lines, good_records, is_bad, parse_chunk_lines, read_chunks_jsonl
 from askloom.sources.folders import next_version, write_version
 from askloom.sources.tables import read_table
 from askloom.sources.uploads import chunk_export_lines, land_chunk_exports
@@ -20,22 +25,30 @@ def _export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _read_feeds(spark: SparkSession, data_dir: str, workspace: Workspace) -> list[DataFrame]:
     folders = land_chunk_exports(read_table(spark, data_dir, "upload_lines"), workspace.path("landing/chunks"))
-    return [read_chunks_jsonl(spark, folder) for folder in folders]
+    feeds = {folder: F.lit(unquote(folder.rpartition("feed=")[2])) for folder in folders}
+    return [read_chunks_jsonl(spark, folder).withColumn("feed", feed) for folder, feed in feeds.items()]
 
 
 def read_chunk_files(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Every line of the JSONL exports as the loader sees it: its status and its fields."""
+    """Every line of the JSONL exports as the loader sees it: its feed, its status and all its fields."""
     lines = chunks.union_sources(*_read_feeds(spark, data_dir, open_workspace(spark, workspace)))
-    return lines.select("status", "chunk_index", "page_content", "source", F.col("metadata")["title"].alias("title"))
+    return lines.select("feed", "status", "chunk_index", "page_content", "source", "metadata")
 
 
 def ingest_chunk_files(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Replace the chunk table by the good lines of all clouds' JSONL exports, and quarantine the bad ones."""
+    """Replace the chunk table by the good lines of all clouds' JSONL exports, and quarantine the bad ones.
+
+    Each line is parsed once. A bad one is traced back to the file that it was uploaded in by its digest.
+    """
     workspace = open_workspace(spark, workspace)
-    write_version(bad_lines(parse_chunk_lines(_export_lines(spark, data_dir))), workspace.path(BAD_LINES))
-    feeds = [good_records(feed) for feed in _read_feeds(spark, data_dir, workspace)]
-    combined = chunks.union_sources(*[chunks.align_columns(chunks.drop_metadata(feed)) for feed in feeds])
-    return overwrite_table(chunks.rename_chunk_key(combined), workspace, workspace.chunk_table, CHANGE_TRACKING)
+    feeds = [chunks.align_columns(chunks.drop_metadata(feed)) for feed in _read_feeds(spark, data_dir, workspace)]
+    lines = chunks.union_sources(*feeds).withColumn("bad_line", F.when(is_bad(), digest("line_text")))
+    parsed = materialize(lines.drop("feed", "file_name", "line_text"))
+    uploaded = _export_lines(spark, data_dir).withColumn("bad_line", digest("line_text"))
+    faults = Lookup.of(parsed.where(is_bad()).select("bad_line", "status").distinct())
+    write_version(bad_lines(faults.attach(uploaded, "bad_line")), workspace.path(BAD_LINES))
+    loadable = chunks.rename_chunk_key(good_records(parsed).drop("bad_line"))
+    return overwrite_table(loadable, workspace, workspace.chunk_table, CHANGE_TRACKING)
 
 
 def chunk_load_report(spark: SparkSession, data_dir: str) -> DataFrame:

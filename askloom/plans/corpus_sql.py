@@ -3,8 +3,8 @@
 from askloom.plans import shared_sql as sql
 
 READ_CHUNK_FILES = f"""
-SELECT status, unique_chunk_index AS chunk_index, page_content, source,
-       json_extract_string(body, '$.metadata.title') AS title
+SELECT feed, status, unique_chunk_index AS chunk_index, page_content, source,
+       json_transform(json_extract(body, '$.metadata'), '"MAP(VARCHAR, VARCHAR)"') AS metadata
 FROM {sql.EXPORT_LINES}
 """
 

@@ -34,8 +34,13 @@ def _register(
     if spark.catalog.tableExists(table):
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
             raise ValueError(f"{table} is not an external table, so replacing it would delete its data.")
-        spark.sql(f"DROP TABLE {table}")
-    spark.catalog.createTable(table, location, "parquet", schema)
+        # While its columns stay the same, the name never stops resolving.
+        if spark.table(table).schema.simpleString() == schema.simpleString():
+            spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(location)}")
+        else:
+            spark.sql(f"DROP TABLE {table}")
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, location, "parquet", schema)
     for key, value in properties.items():
         spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({_literal(key)} = {_literal(value)})")
 

@@ -65,8 +65,11 @@ def good_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == "good").drop("file_name", "line_text", "status")
 
 
+def is_bad() -> Column:
+    """Whether a parsed line is neither loadable nor blank."""
+    return F.col("status").isin("malformed", "mistyped")
+
+
 def bad_lines(parsed: DataFrame) -> DataFrame:
     """The lines to quarantine, each with its file and what is wrong with it."""
-    return parsed.where(F.col("status").isin("malformed", "mistyped")).select(
-        "file_name", "status", "line_text"
-    )
+    return parsed.where(is_bad()).select("file_name", "status", "line_text")

@@ -7,25 +7,47 @@ from askloom.functions.clock import floor_div
 from askloom.limits import size_limit
 from askloom.sources.folders import source_file_name
 
-SHEET_HEADER = "Question,Answer"
-SHEET_SCHEMA = "Question string, Answer string"
+SHEET_COLUMNS = ("Question", "Answer")
+# A partition folder of this name says how many of a sheet's records come before those of its file.
+RECORDS_BEFORE = "records_before"
 
 _QUOTED = r'"(?:[^"]++|"")*+'
 ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 
 
-def read_qa_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_qa_csv(spark: SparkSession, path: str, max_columns: int = 32) -> DataFrame:
     """Read sheets into ``Question`` and ``Answer``, with an ``example_id`` that tells repeats apart.
 
-    A doubled quote is one quote, backslashes are ordinary and empty cells are null. The id comes
-    from the sheet (its partition folders, or else its file name) and the record's position in it.
+    Each file's own header says where those two are among its first ``max_columns``, in any letter case.
+    A sheet that has records but lacks one of them fails the job. A doubled quote is one quote, backslashes
+    are ordinary and empty cells are null. The id comes from the sheet (its partition folders, or else its
+    file name) and the record's number in it.
     """
-    records = spark.read.csv(path, schema=SHEET_SCHEMA, header=True, multiLine=True, escape='"')
-    sheet = F.concat_ws("/", *(records.columns[2:] or [source_file_name()]))
+    cell_names = [f"_cell{number}" for number in range(max_columns)]
+    schema = ", ".join(f"{name} string" for name in cell_names)
+    records = spark.read.csv(path, schema=schema, multiLine=True, escape='"')
+    folders = [name for name in records.columns[max_columns:] if name != RECORDS_BEFORE]
     # A file with multi-line cells is always read whole and in order, so a retried task counts alike.
-    placed = records.withColumns({"sheet": sheet, "read_order": F.monotonically_increasing_id()})
-    position = F.row_number().over(Window.partitionBy("sheet").orderBy("read_order"))
-    return placed.select(F.concat_ws("#", "sheet", position).alias("example_id"), "Question", "Answer")
+    placed = records.select(
+        F.concat_ws("/", *(folders or [source_file_name()])).alias("sheet"),
+        F.col("_metadata.file_path").alias("file"),
+        (F.col(RECORDS_BEFORE) if RECORDS_BEFORE in records.columns else F.lit(0)).cast("bigint").alias("before"),
+        F.monotonically_increasing_id().alias("read_order"),
+        F.array(*cell_names).alias("cells"),
+    )
+    in_file = Window.partitionBy("file").orderBy("read_order")
+    names = F.transform("cells", lambda cell: F.lower(F.btrim(cell, F.lit(" \ufeff"))))
+    headed = placed.withColumn("position", F.row_number().over(in_file) - 1).withColumn(
+        "header", F.first(F.when(F.col("position") == 0, names)).over(in_file)
+    )
+
+    def cell(name: str) -> Column:
+        place = F.array_position("header", name.lower()).cast("int")
+        absent = F.raise_error(F.format_string(f"The sheet %s has no column {name}.", "sheet"))
+        return F.when(place > 0, F.get("cells", place - 1)).otherwise(absent).alias(name)
+
+    example_id = F.concat_ws("#", "sheet", F.col("before") + F.col("position")).alias("example_id")
+    return headed.where(F.col("position") > 0).select(example_id, *map(cell, SHEET_COLUMNS))
 
 
 def _track_quotes(rows: DataFrame, order: WindowSpec, starts_open: Column, name: str) -> DataFrame:
@@ -46,7 +68,7 @@ def _track_quotes(rows: DataFrame, order: WindowSpec, starts_open: Column, name:
 
 
 def number_records(lines: DataFrame) -> DataFrame:
-    """Give each physical line of a sheet its ``record_no``, 0 for the header, and mark ``starts_record``.
+    """Give each physical line of a sheet its ``record_no``, 0 for the header.
 
     Whether a line continues a cell depends on all lines before it. Each block of lines is first
     summed up for both states it could begin in; the summaries then settle how each block does
@@ -89,7 +111,6 @@ def number_records(lines: DataFrame) -> DataFrame:
             "file_name",
             "line_id",
             (F.col("earlier") + F.count_if(starts_record).over(in_block) - 1).alias("record_no"),
-            starts_record.alias("starts_record"),
             F.when(F.col("open_after"), text).otherwise(F.regexp_replace(text, r"\r\z", "")).alias("line_text"),
         )
     )

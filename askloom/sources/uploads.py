@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from askloom.functions.clock import floor_div
 from askloom.limits import size_limit
+from askloom.session import materialize
 from askloom.sources.folders import matching_paths, new_folder
-from askloom.sources.qa_sheets import SHEET_HEADER, number_records
+from askloom.sources.qa_sheets import RECORDS_BEFORE, number_records
 
 SHEET_FEED = "qa"
 # What not every file system takes in a name: characters beyond printable ASCII, and great length.
@@ -33,19 +34,22 @@ def land_sheets(uploads: DataFrame, path: str) -> str:
     """Write the sheets as CSV files under ``path`` and return their folder.
 
     A CSV file with multi-line cells can only be read by one task, so a long sheet is cut between
-    records into parts, each with its own header.
+    records into parts, each with the sheet's header.
     """
     sheet = F.concat_ws(" ", F.regexp_replace("file_name", UNSAFE_IN_NAMES, ""), F.hex(F.xxhash64("file_name")))
-    position, records_per_part = F.col("record_no") - 1, size_limit(uploads, "recordsPerPart")
-    starts_part = F.col("starts_record") & (position % records_per_part == 0)
+    records_per_part = size_limit(uploads, "recordsPerPart")
+    numbered = materialize(number_records(uploads.where(F.col("feed") == SHEET_FEED)))
+    records = numbered.where(F.col("record_no") > 0).withColumn(
+        RECORDS_BEFORE, floor_div(F.col("record_no") - 1, records_per_part) * records_per_part
+    )
+    parts = records.select("file_name", RECORDS_BEFORE).distinct()
     lines = (
-        number_records(uploads.where(F.col("feed") == SHEET_FEED))
-        .where(position >= 0)
-        .withColumns({"sheet": sheet, "part": floor_div(position, records_per_part)})
-        .repartition("sheet", "part")
-        .sortWithinPartitions("sheet", "part", "line_id")
-        .select("sheet", "part", F.concat_ws("\n", F.when(starts_part, SHEET_HEADER), "line_text"))
+        records.unionByName(numbered.where(F.col("record_no") == 0).join(parts, "file_name"))
+        .withColumn("sheet", sheet)
+        .repartition("sheet", RECORDS_BEFORE)
+        .sortWithinPartitions("sheet", RECORDS_BEFORE, "line_id")
+        .select("sheet", RECORDS_BEFORE, "line_text")
     )
     with new_folder(uploads.sparkSession, path) as folder:
-        lines.write.partitionBy("sheet", "part").option("maxRecordsPerFile", 0).text(folder)
+        lines.write.partitionBy("sheet", RECORDS_BEFORE).option("maxRecordsPerFile", 0).text(folder)
     return folder

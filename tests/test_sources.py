@@ -21,7 +21,7 @@ from askloom.sources.folders import read_latest_version
 from askloom.sources.program_files import program_state, read_program_file
 from askloom.sources.qa_sheets import number_records, read_qa_csv
 from askloom.sources.uploads import land_sheets
-from tests.odd_tables import state
+from tests.odd_tables import chunk_line, state
 from tests.support import assert_same_rows, frame, table_rows, tuples, write_tables
 
 
@@ -93,6 +93,34 @@ def test_a_plain_sheet_with_crlf_and_a_space_in_its_name(spark, tmp_path):
     ]
 
 
+def test_cells_are_found_by_each_sheets_own_header(spark, set_limits, tmp_path):
+    set_limits(recordsPerPart=1)
+    sheets = {"a": 'Id,"Last\nedit",Question,Answer\n7,,q1,a1\n8,,q2,a2\n', "b": "\ufeffanswer,question\na3,q3\n"}
+    records = optimization.read_qa_sheets(spark, write_tables(tmp_path / "good", upload_lines=as_uploads(sheets)))
+    assert [row[1:] for row in tuples(records)] == [("q1", "a1"), ("q2", "a2"), ("q3", "a3")]
+    lacking = write_tables(tmp_path / "bad", upload_lines=as_uploads({"c": "Question,Reply\nq,a\n"}))
+    with pytest.raises(Exception, match="has no column Answer"):
+        optimization.load_curated_examples(spark, lacking)
+
+
+def test_the_split_does_not_depend_on_the_size_of_the_parts(spark, sample_dir, set_limits):
+    in_one_part = tuples(optimization.load_curated_examples(spark, sample_dir))
+    set_limits(recordsPerPart=17)
+    assert tuples(optimization.load_curated_examples(spark, sample_dir)) == in_one_part
+
+
+def test_every_line_shows_its_feed_and_all_its_metadata(spark, tmp_path):
+    line = (1, "my feed/2", "a.jsonl", chunk_line(1, "x", metadata={"title": "T", "lang": "en"}))
+    row = corpus.read_chunk_files(spark, write_tables(tmp_path, upload_lines=[line])).first()
+    assert (row.feed, row.metadata) == ("my feed/2", {"title": "T", "lang": "en"})
+
+
+def test_a_name_keeps_resolving_while_its_table_is_replaced(spark, workspace):
+    overwrite_table(spark.range(2), workspace, "steady", {"first": "load"})
+    assert overwrite_table(spark.range(5), workspace, "steady").count() == 5
+    assert dict(spark.sql("SHOW TBLPROPERTIES askloom.steady").collect())["first"] == "load"
+
+
 def test_sheets_cut_into_parts_keep_every_record(spark, set_limits, tmp_path):
     set_limits(recordsPerPart=100)
     sheets = {f"qa/Tab é [50%] {'long ' * 60}{n}.csv": random_sheet(n, 150 * n) for n in range(4)}

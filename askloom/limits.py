@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 DEFAULT_LIMITS = {
     # Ids that may be broadcast: some tens of megabytes.
     "broadcastKeys": 500_000,
-    # Numbers of query vectors that may be broadcast, and numbers per side of a search tile: 64 MB each.
+    # Numbers of query vectors that may be broadcast, and per side of a tile or page of centres: 64 MB each.
     "broadcastNumbers": 16_000_000,
     "numbersPerBlock": 16_000_000,
     # Rows of one join key that one task takes. A key with more is salted.
@@ -20,8 +20,9 @@ DEFAULT_LIMITS = {
     "messagesPerPart": 10_000,
     "linesPerBlock": 65_536,
     "recordsPerPart": 100_000,
-    # Rows sent to a hosted model before their results are stored.
-    "rowsPerInstalment": 1_000_000,
+    # A hosted model's results are stored after so many rows at first, and later about this often.
+    "firstInstalment": 100,
+    "secondsPerInstalment": 120,
 }
 
 

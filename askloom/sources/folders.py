@@ -6,7 +6,7 @@ nothing is ever overwritten or deleted. A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,22 +68,27 @@ def new_folder(spark: SparkSession, path: str, number: int | None = None) -> Ite
 
 
 class BatchLog:
-    """An append-only Parquet table of numbered batches. Appending a batch a second time changes nothing."""
+    """An append-only Parquet table of numbered batches. Appending a batch a second time changes nothing.
+
+    The folder is listed once, when the log is opened. From then on it sees only its own appends.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
+        self._batches = complete_folders(spark, path)
 
-    def batches(self) -> dict[int, str]:
+    def batches(self) -> Mapping[int, str]:
         """The folder of each complete batch."""
-        return complete_folders(self.spark, self.path)
+        return self._batches
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the table's columns of ``rows`` as a batch, unless that batch is stored already."""
         if batch_id not in self.batches():
             with new_folder(self.spark, self.path, batch_id) as folder:
                 rows.select(self.schema.names).write.parquet(folder)
+            self._batches[batch_id] = folder
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""

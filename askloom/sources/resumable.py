@@ -1,27 +1,34 @@
 """Costly work per row that is stored as it goes, so that a stop loses only the part in hand."""
 
-import math
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from askloom.functions.hashing import DEFAULT_SEED, lot
 from askloom.limits import size_limit
 from askloom.session import materialize_measured
-from askloom.sources.folders import BatchLog, new_folder
+from askloom.sources.folders import BatchLog, write_version
 
-MAX_INSTALMENTS = 1_000
 
+def _instalments(rows: DataFrame, n_rows: int, key: str, path: str) -> Iterator[DataFrame]:
+    """Hand out rows in parts, each sized by how long the caller took over the one before.
 
-def _instalments(rows: DataFrame, key: str, n: int, path: str) -> list[DataFrame]:
-    """Cut rows into ``n`` parts that can each be read without reading the others."""
-    if n <= 1:
-        return [rows] * n
-    numbered = rows.withColumn("instalment", F.pmod(F.xxhash64(key), F.lit(n)))
-    with new_folder(rows.sparkSession, path) as folder:
-        numbered.hint("rebalance", "instalment").write.partitionBy("instalment").parquet(folder)
-    stored = rows.sparkSession.read.schema(numbered.schema).parquet(folder)
-    return [stored.where(F.col("instalment") == number).drop("instalment") for number in range(n)]
+    A part is at most twice the last, so a stop never loses much more than was already kept. Parts are
+    ranges of a stored, sorted column, so each is read without reading the others.
+    """
+    share = size_limit(rows, "firstInstalment") / max(n_rows, 1)
+    if share >= 1:
+        yield from [rows] if n_rows else []
+        return
+    stored = write_version(rows.withColumn("_lot", lot(DEFAULT_SEED, key)).orderBy("_lot"), path)
+    done = 0.0
+    while done < 1:
+        started = time.monotonic()
+        yield stored.where((F.col("_lot") >= done) & (F.col("_lot") < done + share)).drop("_lot")
+        growth = min(size_limit(rows, "secondsPerInstalment") / (time.monotonic() - started), 2)
+        done, share = done + share, max(share * growth, 1 / n_rows)
 
 
 def compute_resumably(
@@ -29,18 +36,17 @@ def compute_resumably(
 ) -> DataFrame:
     """Apply ``work`` to the rows that have no good result under ``path`` yet, and return every row's result.
 
-    ``rows`` hold each ``key`` once, and ``work`` gives one row of ``schema`` per key, whose ``error``
-    is null on success. Rows that failed in an earlier run are tried again.
+    ``rows`` hold each ``key`` once, and it must change whenever anything does that the result depends on.
+    ``work`` gives one row of ``schema`` per key, whose ``error`` is null on success. Rows that failed in an
+    earlier run are tried again.
     """
     results = BatchLog(rows.sparkSession, f"{path}/results", f"{schema}, attempt bigint")
-    earlier = results.batches()
+    first_id = max(results.batches(), default=-1) + 1
     done = results.read().where(F.col("error").isNull())
-    pending, n_pending = materialize_measured(rows.join(done, key, "left_anti") if earlier else rows)
-    n_instalments = min(math.ceil(n_pending / size_limit(rows, "rowsPerInstalment")), MAX_INSTALMENTS)
-    parts = _instalments(pending, key, n_instalments, f"{path}/pending")
-    for batch_id, part in enumerate(parts, start=max(earlier, default=-1) + 1):
+    pending, n_pending = materialize_measured(rows.join(done, key, "left_anti") if first_id else rows)
+    for batch_id, part in enumerate(_instalments(pending, n_pending, key, f"{path}/pending"), start=first_id):
         results.append(work(part).withColumn("attempt", F.lit(batch_id).cast("bigint")), batch_id)
-    if not earlier:
+    if not first_id:
         return results.read().drop("attempt")
     wanted = results.read().join(rows, key, "left_semi")
     return wanted.groupBy(key).agg(F.max_by(F.struct("*"), "attempt").alias("last")).select("last.*").drop("attempt")

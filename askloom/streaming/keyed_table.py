@@ -1,21 +1,26 @@
 """The sink of streams that update rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askloom.limits import size_limit
+from askloom.operators.skew import KeySet
+from askloom.session import materialize_measured
 from askloom.sources.folders import BatchLog
 
 COMPACT_AFTER_BATCHES = 16
 COMPACT_AT_SHARE = 0.1
+# So many wanted keys are named in the scan's filter, so that Parquet skips all else in a sorted snapshot.
+MAX_NAMED_KEYS = 200
+# Writes are numbered in order. Batches take multiples of this, and amendments the numbers between them.
+_NUMBERS_PER_BATCH = 1_000_000
 
 
 class KeyedTable:
     """A table with one row per key, where an upsert writes only the rows that it changes.
 
-    A key's row is the one from the latest batch. A read merges the last snapshot with the batches
+    A key's row is the one from the latest write. A read merges the last snapshot with the writes
     since. Every ``compact_after`` batches a new snapshot is written if those have grown to a tenth
     of the old one, so a large table is not rewritten for a trickle of changes.
     """
@@ -31,7 +36,7 @@ class KeyedTable:
         self.keys = list(keys)
         self.compact_after = compact_after
         self.snapshots = BatchLog(spark, f"{path}/snapshots", schema)
-        self.upserts = BatchLog(spark, f"{path}/upserts", f"{schema}, batch_id bigint")
+        self.upserts = BatchLog(spark, f"{path}/upserts", f"{schema}, write_no bigint")
         self.columns = self.snapshots.schema.names
 
     def is_started(self) -> bool:
@@ -40,51 +45,66 @@ class KeyedTable:
 
     def start_from(self, rows: DataFrame) -> None:
         """Store the rows that the table holds before batch 0."""
-        self.snapshots.append(rows, 0)
+        self.snapshots.append(rows.sortWithinPartitions(self.keys), 0)
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether that batch has been upserted."""
+        return (batch_id + 1) * _NUMBERS_PER_BATCH in self.upserts.batches()
+
+    def _write(self, rows: DataFrame, number: int) -> None:
+        self.upserts.append(rows.withColumn("write_no", F.lit(number).cast("bigint")), number)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace ``rows``, which hold each key once. Replaying a batch changes nothing."""
-        self.upserts.append(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        self._write(rows, (batch_id + 1) * _NUMBERS_PER_BATCH)
         if (batch_id + 1) % self.compact_after == 0:
             snapshots, folders = self._live_folders()
             n_settled = self.snapshots.read_folders(snapshots).count()
             if self.upserts.read_folders(folders).count() >= COMPACT_AT_SHARE * n_settled:
                 self.snapshots.append(self.read().orderBy(self.keys), batch_id + 1)
 
+    def amend(self, rows: DataFrame) -> None:
+        """Insert or replace ``rows`` between two batches."""
+        self._write(rows, max(self.upserts.batches(), default=0) + 1)
+
     def _live_folders(self) -> tuple[list[str], list[str]]:
-        """The last snapshot, if any, and the batches since. Snapshot ``n`` holds the batches below ``n``."""
+        """The last snapshot, if any, and the writes since. Snapshot ``n`` holds the batches below ``n``."""
         snapshots = self.snapshots.batches()
         covered = max(snapshots, default=0)
-        later = [folder for n, folder in self.upserts.batches().items() if n >= covered]
+        later = [folder for n, folder in self.upserts.batches().items() if n > covered * _NUMBERS_PER_BATCH]
         return [snapshots[covered]] if snapshots else [], later
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current row of every key, or of the keys that ``narrow`` keeps. It is applied before any shuffle."""
         snapshots, folders = self._live_folders()
-        settled = self.snapshots.read_folders(snapshots)
+        settled = narrow(self.snapshots.read_folders(snapshots))
         if not folders:
-            return settled
-        written = self.upserts.read_folders(folders)
-        recent = written.drop("batch_id")
+            return settled.select(self.columns)
+        written = narrow(self.upserts.read_folders(folders))
+        recent = written.drop("write_no")
         if len(folders) > 1:
             values = F.struct(*[name for name in self.columns if name not in self.keys])
-            newest = written.groupBy(self.keys).agg(F.max_by(values, "batch_id").alias("newest"))
+            newest = written.groupBy(self.keys).agg(F.max_by(values, "write_no").alias("newest"))
             recent = newest.select(*self.keys, "newest.*")
         if not snapshots:
             return recent.select(self.columns)
         same_key = [settled[key].eqNullSafe(written[key]) for key in self.keys]
-        return settled.join(written, same_key, "left_anti").unionByName(recent)
+        return settled.join(written, same_key, "left_anti").unionByName(recent).select(self.columns)
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
-        """The current rows whose first key column occurs in ``rows``.
-
-        Snapshots are sorted by key, so the range of the wanted keys lets Parquet skip the rest.
-        """
+        """The current rows whose first key column occurs in ``rows``. Only they are merged."""
         if not self.is_started():
             return self.read().limit(0)
-        key = self.keys[0]
-        low, high, n_wanted = rows.agg(F.min(key), F.max(key), F.count(key)).first()
-        wanted = rows.select(key).distinct()
-        if n_wanted <= size_limit(rows, "broadcastKeys"):
-            wanted = F.broadcast(wanted)
-        return self.read().where(F.col(key).between(low, high)).join(wanted, key, "left_semi")
+        key = F.col(self.keys[0])
+        keys = rows.select(key).dropna().distinct()
+        keys, n_keys, low, high = materialize_measured(keys, F.count("*"), F.min(key), F.max(key))
+        if n_keys <= MAX_NAMED_KEYS:
+            is_named = key.isin([value for (value,) in keys.collect()])
+            return self.read(lambda stored: stored.where(is_named))
+        return self.read(lambda stored: KeySet(keys, n_keys).keep(stored.where(key.between(low, high))))
+
+    def read_where(self, condition: Column) -> DataFrame:
+        """The current rows that meet a rare condition, which Parquet's statistics find without a merge of the rest."""
+        snapshots, folders = self._live_folders()
+        ever = self.snapshots.read_folders(snapshots + folders).where(condition)
+        return self.read_matching(ever).where(condition)

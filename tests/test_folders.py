@@ -1,14 +1,17 @@
 """Stored tables show complete states only, and stored work is not done again."""
 
 import random
+import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from askloom.sources import resumable
 from askloom.sources.folders import BatchLog, read_latest_version, write_version
 from askloom.sources.resumable import compute_resumably
 from askloom.streaming.keyed_table import KeyedTable
-from tests.support import frame, tuples
+from tests.support import frame, plan_of, tuples
 
 
 def failing(spark):
@@ -48,8 +51,36 @@ def test_a_keyed_table_equals_a_dictionary_across_compactions(spark, workspace):
     assert tuples(matching) == [row for row in rows if row[0] in (1, 9)]
 
 
+@pytest.mark.parametrize("n_wanted", [50, 500])
+def test_a_lookup_shuffles_only_the_wanted_rows(spark, workspace, capsys, n_wanted):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = KeyedTable(session, workspace.root, "id bigint, value bigint", ["id"])
+    table.start_from(session.range(10_000).withColumn("value", F.col("id")))
+    for batch_id in (0, 1):
+        table.upsert(session.range(0, 10_000, 2).withColumn("value", F.col("id") * -batch_id), batch_id)
+    matching = table.read_matching(session.range(0, 7 * n_wanted, 7))
+    steps = re.findall(r"(\w+)[\w ]* \(\d+\)$", plan_of(matching, capsys), re.MULTILINE)
+    above_scans = [steps[n - 2 : n] for n, step in enumerate(steps) if step == "Scan"]
+    assert above_scans and (n_wanted == 50 or all("Exchange" not in above for above in above_scans))
+    assert n_wanted == 500 or plan_of(matching, capsys).count("PushedFilters: [In(id") == len(above_scans)
+    assert tuples(matching) == [(n, n if n % 2 else -n) for n in range(0, 7 * n_wanted, 7)]
+
+
+def test_instalments_grow_until_they_take_the_set_time(spark, workspace, monkeypatch):
+    sizes = []
+
+    def one_second_a_row(part):
+        sizes.append(part.count())
+        return part.withColumn("error", F.lit(None).cast("string"))
+
+    monkeypatch.setattr(resumable, "time", SimpleNamespace(monotonic=lambda: sum(sizes)))
+    done = compute_resumably(spark.range(900), "id", one_second_a_row, "id bigint, error string", workspace.root)
+    assert done.count() == sum(sizes) == 900 and 120 < max(sizes) < 180
+
+
 def test_resumed_work_covers_only_what_is_missing_or_failed(spark, workspace, set_limits):
-    set_limits(rowsPerInstalment=10)
+    set_limits(firstInstalment=5)
     handled = []
 
     def run(stop_after=None, failing_id=None):

@@ -3,6 +3,7 @@
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from askloom.session import materialize
+from askloom.session import materialize, materialize_measured
 
 Client = Callable[[list], Sequence]
 
@@ -19,6 +20,18 @@ class Refused(Exception):
     """The model rejected the input itself, so trying it again is pointless."""
 
 
+class Busy(Exception):
+    """The model asks to be left alone for ``seconds`` before the next try."""
+
+    def __init__(self, message: str, seconds: float):
+        super().__init__(message)
+        self.seconds = seconds
+
+
+class ModelUnavailable(RuntimeError):
+    """The model cannot be used at all, as with a bad token or address. No row is at fault, so the job fails."""
+
+
 @dataclass(frozen=True)
 class CallLimits:
     """``concurrency`` tasks call the model at once and share ``inputs_per_second`` between them."""
@@ -30,6 +43,11 @@ class CallLimits:
     first_backoff_s: float = 1.0
 
 
+def is_failed_call(error: str) -> Column:
+    """Whether a row's error is a call that went wrong, and not a fault of the row or a refusal of it."""
+    return F.col(error).rlike(rf"\A(?!{Refused.__name__}:)\w+: ")
+
+
 class _Caller:
     """One task's connection to the model."""
 
@@ -38,8 +56,8 @@ class _Caller:
         self.free_at = time.monotonic()
 
     def _call(self, inputs: list) -> list:
+        time.sleep(max(self.free_at - time.monotonic(), 0))
         if self.limits.inputs_per_second:
-            time.sleep(max(self.free_at - time.monotonic(), 0))
             own_rate = self.limits.inputs_per_second / self.limits.concurrency
             self.free_at = time.monotonic() + len(inputs) / own_rate
         values = list(self.client(inputs))
@@ -55,10 +73,14 @@ class _Caller:
                 time.sleep(self.limits.first_backoff_s * 2 ** (attempt - 1))
             try:
                 return [{"value": value} for value in self._call(inputs)]
+            except ModelUnavailable:
+                raise
             except Exception as error:
                 failure = f"{type(error).__name__}: {error}"
                 if isinstance(error, Refused):
                     break
+                if isinstance(error, Busy):
+                    self.free_at = max(self.free_at, time.monotonic() + error.seconds)
         if len(inputs) == 1:
             return [{"error": failure}]
         half = len(inputs) // 2
@@ -82,6 +104,7 @@ class BatchModel:
 
         A null argument causes no call and leaves both null. The calls are made at once and their results
         checkpointed. A model may answer differently each time, so no later step or lost executor may ask again.
+        Only row numbers and arguments pass through the few tasks that call the model.
         """
         outcome_type = StructType.fromDDL(f"value {value_type}, error string")
         arrow_type = to_arrow_type(outcome_type)
@@ -91,21 +114,20 @@ class BatchModel:
         def call_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             caller = _Caller(connect(), limits, arrow_type.field("value").type)
             for batch in batches:
-                present = batch.drop_null()
-                outcomes = (
-                    outcome
-                    for start in range(0, len(present), limits.batch_size)
-                    for outcome in caller.outcomes(present.slice(start, limits.batch_size).to_pylist())
-                )
-                was_sent = batch.is_valid().to_pylist()
-                yield pa.array([next(outcomes) if sent else None for sent in was_sent], arrow_type)
-
-        return materialize(
-            rows.repartition(limits.concurrency)
-            .withColumn("_outcome", call_model.asNondeterministic()(argument))
-            .withColumns({value: F.col("_outcome.value"), error: F.col("_outcome.error")})
-            .drop("_outcome")
-        )
+                groups = batched(batch.to_pylist(), limits.batch_size)
+                yield pa.array([outcome for inputs in groups for outcome in caller.outcomes(list(inputs))], arrow_type)
+
+        numbered = rows.withColumns({"_argument": argument, "_row": F.monotonically_increasing_id()})
+        numbered, n_calls = materialize_measured(numbered, F.count("_argument"))
+        if n_calls:
+            calls = numbered.select("_row", "_argument").where(F.col("_argument").isNotNull())
+            outcome = call_model.asNondeterministic()("_argument").alias("_outcome")
+            outcomes = materialize(calls.repartition(limits.concurrency).select("_row", outcome))
+            answered = numbered.join(outcomes, "_row", "left")
+        else:
+            answered = numbered.withColumn("_outcome", F.lit(None).cast(outcome_type))
+        results = {value: F.col("_outcome.value"), error: F.col("_outcome.error")}
+        return answered.withColumns(results).drop("_row", "_argument", "_outcome")
 
 
 @dataclass(frozen=True)

@@ -8,15 +8,17 @@ executors' environment variable that holds the bearer token, ``.concurrency`` an
 import json
 import logging
 import os
+import time
 import urllib.error
 import urllib.request
 from dataclasses import dataclass
+from email.utils import mktime_tz, parsedate_tz
 from http import HTTPStatus
 
 from pyspark.sql import SparkSession
 
 from askloom.models import Models, dry_run
-from askloom.models.batch import BatchModel, CallLimits, Client, Refused
+from askloom.models.batch import BatchModel, Busy, CallLimits, Client, ModelUnavailable, Refused
 from askloom.models.embedders import ModelEmbedder
 from askloom.models.judges import ChatJudge
 from askloom.models.language import ChatModel
@@ -26,6 +28,15 @@ logger = logging.getLogger(__name__)
 
 ROLES = ("embedding", "chat", "judge", "writer")
 WORTH_RETRYING = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
+MISCONFIGURED = (HTTPStatus.UNAUTHORIZED, HTTPStatus.FORBIDDEN, HTTPStatus.NOT_FOUND)
+
+
+def _requested_pause(error: urllib.error.HTTPError) -> float:
+    """The seconds that a ``Retry-After`` header asks for, as a number or as a date; 0 without one."""
+    value = (error.headers or {}).get("Retry-After", "")
+    if date := parsedate_tz(value):
+        return max(mktime_tz(date) - time.time(), 0)
+    return float(value) if value.isdecimal() else 0
 
 
 @dataclass(frozen=True)
@@ -40,12 +51,18 @@ class Endpoint:
     def _post(self, **body: object) -> dict:
         headers = {"Content-Type": "application/json", "Cache-Control": "no-cache"}
         if self.token_variable:
+            if self.token_variable not in os.environ:
+                raise ModelUnavailable(f"The variable {self.token_variable} is not set on the executor.")
             headers["Authorization"] = f"Bearer {os.environ[self.token_variable]}"
         request = urllib.request.Request(self.url, json.dumps({"model": self.model, **body}).encode(), headers)
         try:
             with urllib.request.urlopen(request, timeout=self.timeout_s) as reply:
                 return json.load(reply)
         except urllib.error.HTTPError as error:
+            if error.code in MISCONFIGURED:
+                raise ModelUnavailable(f"HTTP {error.code} {error.reason} from {self.model}") from error
+            if pause := _requested_pause(error):
+                raise Busy(f"HTTP {error.code} {error.reason}", pause) from error
             if error.code < HTTPStatus.INTERNAL_SERVER_ERROR and error.code not in WORTH_RETRYING:
                 raise Refused(f"HTTP {error.code} {error.reason}") from error
             raise

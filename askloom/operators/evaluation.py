@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from askloom.functions.columns import ColumnOrName, is_true
 from askloom.functions.text import shared_count
 from askloom.models import Models
+from askloom.models.batch import ModelUnavailable, is_failed_call
 from askloom.models.embedders import Embedder
 from askloom.models.judges import Judge
 from askloom.operators.answering import respond
 from askloom.operators.requests import last_message
 from askloom.operators.retrieval import retrieve_context
 from askloom.program import DEFAULT_K, Program
-from askloom.session import materialize
+from askloom.session import materialize, materialize_measured
 
 
 def is_yes(verdict: str = "verdict") -> Column:
@@ -79,6 +80,8 @@ def evaluate_program(
     return assess_programs(cases, [program], models).select(
         F.lit(run_id).cast("bigint").alias("run_id"),
         F.col("example_id").alias("eval_id"),
+        F.xxhash64(F.lit(run_id), "example_id").alias("attempt_id"),
+        F.now().alias("finished_at"),
         "program_id",
         "question",
         "response",
@@ -102,8 +105,15 @@ def summarize_run(results: DataFrame) -> DataFrame:
 
 
 def judged_responses(cases: DataFrame, program: Program, models: Models) -> DataFrame:
-    """One program's ``response`` to each case and whether it is ``correct``, stored so it is asked only once."""
-    return materialize(assess_programs(cases, [program], models).select("example_id", "response", "correct"))
+    """One program's ``response`` to each case and whether it is ``correct``, stored so it is asked only once.
+
+    Releases are decided on these, so a single failed call raises instead of counting as a wrong answer.
+    """
+    judged = assess_programs(cases, [program], models).select("example_id", "response", "correct", "error")
+    judged, n_failed = materialize_measured(judged, F.count_if(is_failed_call("error")))
+    if n_failed:
+        raise ModelUnavailable(f"{n_failed} calls failed under program {program.program_id}.")
+    return judged.drop("error")
 
 
 def side_by_side(incumbent: DataFrame, challenger: DataFrame) -> DataFrame:

@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from askloom.functions.hashing import DEFAULT_SEED, lot
 from askloom.models import Models
+from askloom.models.batch import ModelUnavailable, is_failed_call
 from askloom.operators.candidates import candidate_grid
 from askloom.operators.evaluation import assess_programs, judged_responses, release_gate, side_by_side
 from askloom.operators.examples import in_split
 from askloom.program import Program, iterate_programs
-from askloom.session import materialize, single_row
+from askloom.session import materialize, materialize_measured, single_row
 
 PROGRAMS_PER_PASS = 32
+# If more of a program's calls fail, its score says more about the endpoint than about the program.
+MAX_FAILED_SHARE = 0.02
 WEEKLY_SCHEMA = """
     week_start date, n_examples bigint, incumbent_id bigint, challenger_id bigint, n_questions bigint,
     incumbent_correct bigint, challenger_correct bigint, n_wins bigint, n_losses bigint, promoted boolean"""
@@ -36,7 +39,7 @@ def _score_page(programs: Sequence[Program], cases: DataFrame, models: Models) -
     # A row without a verdict for each program gives it a score even if there are no cases.
     ids = F.lit([program.program_id for program in programs]).cast("array<bigint>")
     entrants = single_row(cases.sparkSession, F.explode(ids).alias("program_id"))
-    return materialize(
+    scores = (
         assess_programs(cases, programs, models)
         .select("program_id", "correct", "error")
         .unionByName(entrants, allowMissingColumns=True)
@@ -45,8 +48,13 @@ def _score_page(programs: Sequence[Program], cases: DataFrame, models: Models) -
             F.count("correct").alias("n_pairs"),
             F.count_if("correct").alias("n_correct"),
             F.count("error").alias("n_errors"),
+            F.count_if(is_failed_call("error")).alias("n_failed_calls"),
         )
     )
+    scores, failed_share = materialize_measured(scores, F.max(F.try_divide("n_failed_calls", "n_pairs")))
+    if failed_share > MAX_FAILED_SHARE:
+        raise ModelUnavailable(f"{failed_share:.0%} of a program's calls failed, so the scores mean nothing.")
+    return scores.drop("n_failed_calls")
 
 
 def score_candidates(programs: Iterable[Program], cases: DataFrame, models: Models) -> DataFrame:
@@ -142,13 +150,17 @@ def race_programs(programs: DataFrame, cases: DataFrame, models: Models, seed: i
     return reduce(DataFrame.unionByName, history)
 
 
-def _promise(candidate: Program, tried: Sequence[tuple[Program, float]]) -> float:
-    """The mean score of the trials that share a part with the candidate. An untried part is hoped to be best."""
+def _promise(candidate: Program, tried: Sequence[tuple[Program, float]]) -> tuple[float, int]:
+    """The mean score of the trials that share a part with the candidate, and then its number of untried parts.
+
+    An untried part is hoped to be as good as the best.
+    """
     best = max(score for _, score in tried)
-    return fmean(
-        fmean([score for program, score in tried if getattr(program, part) == getattr(candidate, part)] or [best])
+    by_part = [
+        [score for program, score in tried if getattr(program, part) == getattr(candidate, part)]
         for part in ("instructions", "demos")
-    )
+    ]
+    return fmean(fmean(scores or [best]) for scores in by_part), by_part.count([])
 
 
 def guided_search(candidates: Sequence[Program], cases: DataFrame, models: Models, n_trials: int) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askloom.models import OFFLINE_MODELS, Models
+from askloom.models.batch import is_failed_call
 from askloom.operators import examples
 from askloom.operators.evaluation import evaluate_program, summarize_run
 from askloom.operators.requests import last_message
@@ -18,6 +19,7 @@ from askloom.workspace import Workspace, open_workspace
 
 RUN_RESULTS = "evaluations/results"
 RUN_SUMMARIES = "evaluations/summaries"
+MAX_UNWRITTEN_SHARE = 0.5
 
 
 def save_eval_set(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
@@ -47,17 +49,19 @@ def synthesize_eval_set(
 ) -> DataFrame:
     """Make 100 questions from the corpus and store them as the evaluation table, so later runs score the same ones.
 
-    Questions that the writer failed on are quarantined. If it failed on all, the stored table is kept.
+    Questions that the writer failed on are quarantined. If a call went wrong, or most passages gave no
+    question, the job fails and the stored table is kept.
     """
     workspace = open_workspace(spark, workspace)
     docs = project_eval_docs(spark, data_dir)
-    written, all_failed = materialize_measured(
+    written, unwritten_share, n_failed_calls = materialize_measured(
         examples.synthesize_evals(docs, models.question_writer, examples.NUM_EVALS, agent_description, guidelines),
-        F.min(F.col("error").isNotNull().cast("int")),
+        F.avg(F.col("error").isNotNull().cast("int")),
+        F.count_if(is_failed_call("error")),
     )
     failures = write_version(written.dropna(subset="error"), workspace.path("quarantine/evals"))
-    if all_failed:
-        raise RuntimeError(f"The question writer failed on every passage: {failures.first().error}")
+    if n_failed_calls or unwritten_share > MAX_UNWRITTEN_SHARE:
+        raise RuntimeError(f"The writer failed on {unwritten_share:.0%} of the passages: {failures.first().error}")
     stored = catalog.save_eval_set(spark, written.where(F.col("error").isNull()), workspace)
     return last_message(stored).select(
         F.col("eval_id").alias("eval_no"),

@@ -1,24 +1,27 @@
 """Jobs for hosted models, whose calls are slow, limited and paid for.
 
 They use the endpoints that the session names (see ``askloom.models.hosted``). Where none is named
-they rehearse with a dry-run client, and ``model_id`` says so. Results are stored as they come in, so
-a run in the same workspace pays only for what is missing or failed.
+they rehearse with a dry-run client, and ``model_id`` says so. Results are stored as they come in, under
+a digest of what the model was asked, so a restart pays only for what is missing, changed or failed.
 """
 
+from dataclasses import dataclass
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askloom.functions.columns import comma_joined
+from askloom.functions.hashing import digest
 from askloom.models import Models
+from askloom.models.embedders import Embedder
 from askloom.models.hosted import hosted_models
 from askloom.operators.answering import limit_context, respond, with_own_program
 from askloom.operators.candidates import candidate_grid
-from askloom.operators.chunks import CHUNK_KEY, keyed_chunks, text_digest
+from askloom.operators.chunks import CHUNK_COLUMNS, CHUNK_KEY
 from askloom.operators.evaluation import example_cases, judge_correctness
 from askloom.operators.examples import in_split
-from askloom.operators.index import IndexNotReady, embed_text
+from askloom.operators.index import IndexNotReady, build_index, embed_text
 from askloom.operators.optimization import guided_search
 from askloom.operators.requests import distinct_requests, logged_question
 from askloom.operators.retrieval import retrieve_context
@@ -30,13 +33,17 @@ from askloom.plans.optimization import record_search
 from askloom.program import PLAIN_PROGRAM, programs_literal
 from askloom.session import materialize, materialize_measured
 from askloom.sources.catalog import overwrite_table
+from askloom.sources.folders import next_version, write_version
 from askloom.sources.resumable import compute_resumably
 from askloom.sources.tables import read_table
 from askloom.workspace import Workspace, open_workspace
 
-VECTOR_SCHEMA = "text_digest binary, model_id string, embedding array<float>, norm2 double, error string"
-ANSWER_SCHEMA = "request_id bigint, program_id bigint, question string, chunk_ids string, response string, error string"
-VERDICT_SCHEMA = "attempt_id bigint, verdict string, correct boolean, error string"
+VECTOR_SCHEMA = "asked binary, embedding array<float>, norm2 double, error string"
+ANSWER_SCHEMA = """
+    asked binary, request_id bigint, program_id bigint, question string, chunk_ids string, response string,
+    error string"""
+VERDICT_SCHEMA = "asked binary, attempt_id bigint, verdict string, correct boolean, error string"
+FINISHED_RUNS = "hosted/finished_runs"
 QUESTION_GUIDELINES = "Ask as a newcomer or a seasoned operator would: briefly, and without quoting the passage."
 SEARCH_TRIALS = 6
 
@@ -45,23 +52,38 @@ def _results_folder(workspace: Workspace, kind: str, model_id: str) -> str:
     return workspace.path("hosted", kind, quote(model_id, safe=""))
 
 
-def _embed_once_per_text(chunks: DataFrame, workspace: Workspace, models: Models) -> DataFrame:
-    """Add vectors to keyed chunks. A text that several clouds share, or an earlier run embedded, costs no call."""
+def _asked(*columns: str) -> Column:
+    return digest(F.to_json(F.struct(*columns))).alias("asked")
 
-    def embed(texts: DataFrame) -> DataFrame:
-        embedded = embed_text(texts, "page_content", models.embedder, keep_errors=True)
-        return embedded.withColumnRenamed("embedding_error", "error")
 
-    keyed = chunks.select(CHUNK_KEY, "page_content", "source", text_digest())
-    texts = keyed.select("text_digest", "page_content").dropna().distinct()
-    folder = _results_folder(workspace, "vectors", models.embedder.model_id)
-    vectors = compute_resumably(texts, "text_digest", embed, VECTOR_SCHEMA, folder)
-    return join_hot_keys(keyed, vectors, "text_digest", "left", spread_by=CHUNK_KEY).drop("text_digest")
+@dataclass(frozen=True)
+class _StoringEmbedder:
+    """An embedder that keeps its vectors in a workspace. A text that recurs, or was embedded before, costs no call."""
 
+    embedder: Embedder
+    workspace: Workspace
+    number_type = "double"
 
-def _searchable_entries(spark: SparkSession, data_dir: str, workspace: Workspace, models: Models) -> DataFrame:
-    entries = _embed_once_per_text(read_table(spark, data_dir, "index_entries"), workspace, models)
-    index, n_failed = materialize_measured(entries, F.count("error"))
+    @property
+    def model_id(self) -> str:
+        return self.embedder.model_id
+
+    def embed(self, rows: DataFrame, text_col: str) -> DataFrame:
+        def embed_part(texts: DataFrame) -> DataFrame:
+            return self.embedder.embed(texts, text_col).withColumnRenamed("embedding_error", "error")
+
+        keyed = materialize(rows.withColumn("asked", digest(text_col)))
+        texts = keyed.select("asked", text_col).dropna().distinct()
+        folder = _results_folder(self.workspace, "vectors", self.model_id)
+        vectors = compute_resumably(texts, "asked", embed_part, VECTOR_SCHEMA, folder)
+        vectors = vectors.withColumnRenamed("error", "embedding_error")
+        return join_hot_keys(keyed, vectors, "asked", "left", spread_by=F.struct(*rows.columns)).drop("asked")
+
+
+def _searchable_entries(spark: SparkSession, data_dir: str, embedder: Embedder) -> DataFrame:
+    chunks = read_table(spark, data_dir, "index_entries").select(*CHUNK_COLUMNS)
+    entries = embed_text(chunks, "page_content", embedder, keep_errors=True)
+    index, n_failed = materialize_measured(entries, F.count("embedding_error"))
     if n_failed:
         raise IndexNotReady(f"{n_failed} entries could not be embedded. Run again to retry them.")
     return index
@@ -72,37 +94,48 @@ def embed_with_hosted_model(
 ) -> DataFrame:
     """Store a vector for every sound chunk. Returns each key's vector length and sum of squares, or error."""
     workspace, models = open_workspace(spark, workspace), models or hosted_models(spark)
-    chunks = materialize(keyed_chunks(read_table(spark, data_dir, "doc_chunks")))
-    entries = _embed_once_per_text(chunks, workspace, models).withColumn("model_id", F.lit(models.embedder.model_id))
+    entries = build_index(read_table(spark, data_dir, "doc_chunks"), _StoringEmbedder(models.embedder, workspace))
+    entries = entries.withColumnRenamed("embedding_error", "error")
     return overwrite_table(entries, workspace, "chunk_vectors").select(
         CHUNK_KEY, "model_id", F.array_size("embedding").cast("bigint").alias("n_dimensions"), "norm2", "error"
     )
 
 
 def answer_with_hosted_model(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, models: Models | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    models: Models | None = None,
+    run_name: str | None = None,
 ) -> DataFrame:
     """Answer every logged request under its own program, or the plain one if that is unreadable.
 
-    No response is cached: a question that is asked twice is sent to the chat model twice.
+    No response is cached: a question that is asked twice is sent to the chat model twice, and each run asks
+    afresh. A run keeps its own answers for as long as their program and context stay the same. Without a
+    ``run_name``, a run that was stopped is continued. Name a finished one to retry only its failures.
     """
     workspace, models = open_workspace(spark, workspace), models or hosted_models(spark)
-    index = _searchable_entries(spark, data_dir, workspace, models)
+    embedder, model_id = _StoringEmbedder(models.embedder, workspace), models.language_model.model_id
+    index = _searchable_entries(spark, data_dir, embedder)
     programs, k = load_programs(spark, data_dir)
+    requests = distinct_requests(read_table(spark, data_dir, "inference_log"), "program_id", logged_question())
+    found = retrieve_context(materialize(requests), "request_id", index, embedder, max(k, PLAIN_PROGRAM.k))
+    program = F.coalesce("program", programs_literal([PLAIN_PROGRAM])[0])
+    prompts = limit_context(with_own_program(found, programs, "left").withColumn("program", program))
 
-    def answer(requests: DataFrame) -> DataFrame:
-        program = F.coalesce("program", programs_literal([PLAIN_PROGRAM])[0])
-        found = retrieve_context(requests, "request_id", index, models.embedder, max(k, PLAIN_PROGRAM.k))
-        prompts = limit_context(with_own_program(found, programs, "left").withColumn("program", program))
-        return respond(prompts, models.language_model).withColumns(
+    def answer(part: DataFrame) -> DataFrame:
+        return respond(part, models.language_model).withColumns(
             {"program_id": F.col("program.program_id"), "chunk_ids": comma_joined("context.chunk_id")}
         )
 
-    requests = distinct_requests(read_table(spark, data_dir, "inference_log"), "program_id", logged_question())
-    model_id = models.language_model.model_id
-    folder = _results_folder(workspace, "answers", model_id)
-    answers = compute_resumably(requests, "request_id", answer, ANSWER_SCHEMA, folder)
-    return answers.withColumn("model_id", F.lit(model_id))
+    run = run_name or f"run-{next_version(spark, workspace.path(FINISHED_RUNS))}"
+    keyed = prompts.select("*", _asked("request_id", "question", "program", "context"))
+    folder = f"{_results_folder(workspace, 'answers', model_id)}/{run}"
+    answers = compute_resumably(keyed, "asked", answer, ANSWER_SCHEMA, folder).drop("asked")
+    if run_name is None:
+        summary = answers.agg(F.lit(run).alias("run_name"), F.count("error").alias("n_errors"))
+        write_version(summary, workspace.path(FINISHED_RUNS))
+    return answers.withColumns({"model_id": F.lit(model_id), "run_name": F.lit(run)})
 
 
 def judge_with_hosted_model(
@@ -112,14 +145,15 @@ def judge_with_hosted_model(
     workspace, models = open_workspace(spark, workspace), models or hosted_models(spark)
     recorded = read_table(spark, data_dir, "judged_responses")
     attempts = with_expected_response(recorded, read_table(spark, data_dir, "eval_set"))
+    case = ("attempt_id", "question", "response", "expected_response")
     verdicts = compute_resumably(
-        attempts.select("attempt_id", "question", "response", "expected_response"),
-        "attempt_id",
+        attempts.select(*case, _asked(*case)),
+        "asked",
         lambda cases: judge_correctness(cases, models.judge).withColumnRenamed("judge_error", "error"),
         VERDICT_SCHEMA,
         _results_folder(workspace, "verdicts", models.judge.model_id),
     )
-    return verdicts.withColumn("model_id", F.lit(models.judge.model_id))
+    return verdicts.drop("asked").withColumn("model_id", F.lit(models.judge.model_id))
 
 
 def synthesize_with_hosted_model(
@@ -140,12 +174,13 @@ def optimize_with_hosted_models(
 ) -> DataFrame:
     """Search instructions and demos in a few trials, each guided by the scores so far, and save the best."""
     workspace, models = open_workspace(spark, workspace), models or hosted_models(spark)
-    index = _searchable_entries(spark, data_dir, workspace, models)
-    cases = materialize(example_cases(load_curated(spark, data_dir), index, models.embedder))
+    embedder = _StoringEmbedder(models.embedder, workspace)
+    index = _searchable_entries(spark, data_dir, embedder)
+    cases = materialize(example_cases(load_curated(spark, data_dir), index, embedder))
     programs = candidate_grid(PLAIN_PROGRAM, in_split(cases, "train"), models)
     scores = guided_search(programs, in_split(cases, "val"), models, n_trials)
     return (
         record_search(programs, scores, workspace, "guided_search")
-        .select("trial_no", "candidate_id", "state_json", "n_val", "n_correct", "chosen")
+        .select("trial_no", "candidate_id", "state_json", "n_val", "n_correct", "n_errors", "chosen")
         .withColumn("model_id", F.lit(models.language_model.model_id))
     )

@@ -5,13 +5,15 @@ import json
 import time
 import urllib.request
 from dataclasses import replace
+from pathlib import Path
 from urllib.error import HTTPError
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from askloom.models import Models, dry_run
-from askloom.models.batch import BatchModel, CallLimits, Refused
+from askloom.models.batch import BatchModel, Busy, CallLimits, ModelUnavailable, Refused
 from askloom.models.embedders import ModelEmbedder
 from askloom.models.hosted import Endpoint, hosted_models
 from askloom.models.judges import ChatJudge
@@ -19,10 +21,11 @@ from askloom.models.language import ChatModel
 from askloom.models.writers import ChatInstructionWriter, ChatQuestionWriter
 from askloom.operators.evaluation import judge_correctness
 from askloom.operators.index import IndexNotReady
-from askloom.plans import answering, evaluation, hosted, indexing, optimization, search
+from askloom.plans import answering, evaluation, hosted, indexing, optimization, release, search
 from askloom.sources.catalog import restore_table
 from askloom.sources.folders import read_latest_version
-from tests.support import frame, tuples
+from tests.odd_tables import chat, request
+from tests.support import frame, tuples, write_tables
 
 QUICK = CallLimits(concurrency=2, batch_size=4, first_backoff_s=0)
 ONE_BY_ONE = replace(QUICK, batch_size=1)
@@ -39,10 +42,10 @@ def model(client, counter=None, limits=QUICK):
     return BatchModel("test/model", lambda: counting, limits)
 
 
-def refusing(client, word):
+def refusing(client, word, failure=Refused):
     def picky(inputs):
         if any(word in str(item) for item in inputs):
-            raise Refused(word)
+            raise failure(word)
         return client(inputs)
 
     return picky
@@ -84,9 +87,9 @@ def test_passing_failures_are_retried_and_refusals_are_not(spark, calls):
 
 def test_tasks_share_the_throughput_limit(spark):
     limits = CallLimits(concurrency=2, batch_size=1, inputs_per_second=20)
-    clock = model(lambda inputs: [time.time()], limits=limits)
-    timed = clock.call(spark.range(20, numPartitions=1), F.col("id"), "double", "at", "error")
-    spans = timed.groupBy(F.spark_partition_id()).agg(F.max("at") - F.min("at")).collect()
+    clock = model(lambda inputs: [(TaskContext.get().partitionId(), time.time())], limits=limits)
+    timed = clock.call(spark.range(20, numPartitions=1), F.col("id"), "struct<task: int, at: double>", "call", "error")
+    spans = timed.groupBy("call.task").agg(F.max("call.at") - F.min("call.at")).collect()
     assert len(spans) == 2 and all(seconds >= 0.89 for _, seconds in spans)
 
 
@@ -113,7 +116,10 @@ def test_an_endpoint_sends_and_reads_the_common_formats(monkeypatch):
     ]
 
 
-@pytest.mark.parametrize(("code", "raised"), [(400, Refused), (429, HTTPError), (503, HTTPError)])
+@pytest.mark.parametrize(
+    ("code", "raised"),
+    [(400, Refused), (401, ModelUnavailable), (404, ModelUnavailable), (429, HTTPError), (503, HTTPError)],
+)
 def test_only_the_callers_own_faults_are_final(monkeypatch, code, raised):
     def urlopen(request, timeout):
         raise HTTPError(request.full_url, code, "no", None, None)
@@ -123,6 +129,78 @@ def test_only_the_callers_own_faults_are_final(monkeypatch, code, raised):
         Endpoint("https://models.example/v1", "m").embed(["a"])
 
 
+def test_the_pause_that_an_endpoint_asks_for_is_kept(spark, monkeypatch):
+    def urlopen(request, timeout):
+        raise HTTPError(request.full_url, 429, "slow down", {"Retry-After": "1"}, None)
+
+    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+    with pytest.raises(Busy) as busy:
+        Endpoint("https://models.example/v1", "m").embed(["a"])
+    seconds, tries = busy.value.seconds, []
+
+    def waited(inputs):
+        tries.append(time.monotonic())
+        if len(tries) == 1:
+            raise Busy("slow down", seconds)
+        return [tries[1] - tries[0]]
+
+    assert model(waited).call(spark.range(1), F.col("id"), "double", "waited", "error").first().waited >= 1
+
+
+@pytest.mark.parametrize("failure", [ModelUnavailable, ConnectionError])
+@pytest.mark.parametrize("job", [hosted.optimize_with_hosted_models, release.promote_best_program])
+def test_nothing_is_saved_or_released_when_the_model_fails(spark, odd_dir, workspace, job, failure):
+    def fail(prompts):
+        raise failure("calls failed")
+
+    with pytest.raises(Exception, match="calls failed"):
+        job(spark, odd_dir, workspace, Models(language_model=ChatModel(model(fail))))
+    assert not Path(workspace.path("programs")).exists()
+
+
+def test_a_stopped_embedding_run_keeps_most_of_its_work_at_default_settings(spark, sample_dir, workspace, tmp_path):
+    def run(stop_after):
+        def embed(texts):
+            with (tmp_path / "calls").open("a") as tally:
+                if tally.tell() >= stop_after:
+                    raise ModelUnavailable("stopped")
+                tally.write("." * len(texts))
+            return dry_run.embed(texts)
+
+        return hosted.embed_with_hosted_model(spark, sample_dir, workspace, Models(ModelEmbedder(model(embed))))
+
+    with pytest.raises(Exception, match="stopped"):
+        run(stop_after=400)
+    run(stop_after=10_000)
+    n_texts = spark.table("askloom.chunk_vectors").select("page_content").dropna().distinct().count()
+    assert 0 <= (tmp_path / "calls").stat().st_size - n_texts < 200
+
+
+def test_a_changed_case_is_judged_again_and_an_unchanged_one_is_not(spark, tmp_path, workspace, calls):
+    attempts = [{"attempt_id": n, "eval_id": n, "response": "red apple"} for n in (1, 2)]
+    models = Models(judge=ChatJudge(model(dry_run.judge, calls)))
+    for expected, verdict in [("red apple", "YES"), ("blue whale", "NO")]:
+        eval_set = [(1, chat("q"), "red apple", []), (2, chat("q"), expected, [])]
+        data_dir = write_tables(tmp_path / expected, judged_responses=attempts, eval_set=eval_set)
+        verdicts = hosted.judge_with_hosted_model(spark, data_dir, workspace, models)
+        assert [row[:2] for row in tuples(verdicts)] == [(1, "YES"), (2, verdict)]
+    assert calls.value == 3
+
+
+def test_answers_are_kept_only_within_a_run_and_for_the_same_context(spark, tmp_path, workspace, calls):
+    def answer(text, run_name):
+        calls.value, entries = 0, [(1, text, None, "old", None)]
+        folder = tmp_path / str(len(list(tmp_path.iterdir())))
+        write_tables(folder, index_entries=entries, inference_log=[request(1, chat("Quota?"))], saved_programs=[])
+        models = Models(language_model=ChatModel(model(dry_run.answer, calls)))
+        answers = hosted.answer_with_hosted_model(spark, str(folder), workspace, models, run_name)
+        return answers.first().response, calls.value
+
+    assert answer("Quota one.", None) == answer("Quota one.", None) == ("Quota one.", 1)
+    assert answer("Quota one.", "run-1") == ("Quota one.", 0)
+    assert answer("Quota two.", "run-1") == ("Quota two.", 1)
+
+
 def test_session_settings_name_the_endpoints(spark):
     session = spark.newSession()
     for name, value in {"url": "https://models.example/v1", "model": "big", "inputsPerSecond": "2.5"}.items():
@@ -215,8 +293,10 @@ def test_the_question_writer_is_briefed_and_its_failures_are_quarantined(spark,
     assert tuples(failed.select("error").distinct()) == [("missing_field",)]
     assert written.count() + failed.count() == 100
     broken = Models(question_writer=ChatQuestionWriter(model(refusing(write, "Passage"))))
-    with pytest.raises(RuntimeError, match="every passage"):
-        evaluation.synthesize_eval_set(spark, odd_dir, workspace, broken)
+    flaky = Models(question_writer=ChatQuestionWriter(model(refusing(write, "widget2", ConnectionError))))
+    for failing in (broken, flaky):
+        with pytest.raises(RuntimeError, match="of the passages"):
+            evaluation.synthesize_eval_set(spark, odd_dir, workspace, failing, "A help desk.", "Be short.")
     assert spark.table("askloom.eval_set").count() == written.count()
 
 

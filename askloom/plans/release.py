@@ -1,5 +1,7 @@
 """Jobs that decide which program serves. A challenger must win on the evaluation set, which tuning never sees."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from askloom.plans.inputs import load_curated, load_programs, searchable_entries
 from askloom.plans.optimization import CURATED_EXAMPLES, OPTIMIZED_PROGRAM, load_curated_examples, record_search
 from askloom.program import PLAIN_PROGRAM, Program, iterate_programs
 from askloom.session import materialize
-from askloom.sources.folders import latest_version_folder, read_latest_version, write_version
+from askloom.sources.folders import latest_version_folder, matching_paths, read_latest_version, write_version
 from askloom.sources.program_files import load_program, newest_program, save_program
 from askloom.sources.tables import read_table
 from askloom.workspace import Workspace, open_workspace
@@ -34,42 +36,77 @@ def _cases(examples: DataFrame, data_dir: str, models: Models, k: int) -> tuple[
     return tuning_and_eval_cases(examples, eval_set, index, models.embedder, k)
 
 
-def _release_if_better(best: Program, held_out: DataFrame, workspace: Workspace, models: Models) -> DataFrame:
-    """Store the plain and the best program's answers side by side, and save the winner as the one to serve."""
-    paired = side_by_side(judged_responses(held_out, PLAIN_PROGRAM, models), judged_responses(held_out, best, models))
+def _has_release(spark: SparkSession, workspace: Workspace) -> bool:
+    return latest_version_folder(spark, workspace.path(SERVING_PROGRAM)) is not None
+
+
+def _first_free_id(spark: SparkSession, data_dir: str, workspace: Workspace) -> int:
+    """An id above that of every saved and every released program, so that logs can tell releases apart."""
+    folders = matching_paths(spark, f"{workspace.path(SERVING_PROGRAM)}/*/program_id=*")
+    released = [int(folder.rpartition("=")[2]) for folder in folders]
+    saved = read_table(spark, data_dir, "saved_programs").agg(F.max("program_id")).first()[0]
+    return max(PLAIN_PROGRAM.program_id, saved or 0, *released) + 1
+
+
+def _contest(
+    incumbent: Program, challenger: Program, cases: DataFrame, workspace: Workspace, models: Models
+) -> DataFrame:
+    """Store two programs' answers side by side, and say whether the challenger is ``promoted``."""
+    paired = side_by_side(judged_responses(cases, incumbent, models), judged_responses(cases, challenger, models))
     gate = release_gate(write_version(paired, workspace.path("promotions")))
-    decision = materialize(gate.select(F.lit(best.program_id).cast("bigint").alias("program_id"), "*"))
-    winner = best if decision.first().promoted else PLAIN_PROGRAM
-    save_program(held_out.sparkSession, winner, workspace.path(SERVING_PROGRAM))
-    return decision.withColumnsRenamed({"incumbent_correct": "plain_correct", "challenger_correct": "best_correct"})
+    ids = {"incumbent_id": incumbent.program_id, "challenger_id": challenger.program_id}
+    return materialize(gate.select(*(F.lit(value).cast("bigint").alias(name) for name, value in ids.items()), "*"))
+
+
+def _release_if_better(challenger: Program, cases: DataFrame, workspace: Workspace, models: Models) -> DataFrame:
+    """Put a program up against the one that is serving, which stays unless it is beaten."""
+    spark = cases.sparkSession
+    decision = _contest(released_program(spark, workspace), challenger, cases, workspace, models)
+    if decision.first().promoted:
+        save_program(spark, challenger, workspace.path(SERVING_PROGRAM))
+    return decision
 
 
 def promote_best_program(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, models: Models = OFFLINE_MODELS
 ) -> DataFrame:
-    """Pick the best saved program on the curated pairs, and release it if it beats the plain one."""
+    """Pick the best saved program on the curated pairs, and release it if it beats the plain one.
+
+    Where another program is serving already, it has to beat that one as well.
+    """
     workspace = open_workspace(spark, workspace)
-    programs, k = load_programs(spark, data_dir)
-    if programs.isEmpty():
+    serving, (programs, k) = released_program(spark, workspace), load_programs(spark, data_dir)
+    decision = spark.createDataFrame([], PROMOTION_SCHEMA)
+    if not programs.isEmpty():
+        curated, held_out = _cases(load_curated(spark, data_dir), data_dir, models, max(k, serving.k, PLAIN_PROGRAM.k))
+        scores = optimization.score_candidates(iterate_programs(programs), curated, models)
+        is_best = F.col("program_id") == optimization.best_program_id(scores)
+        best = Program.from_row(programs.where(is_best).first().program)
+        contest = _contest(PLAIN_PROGRAM, best, held_out, workspace, models)
+        decision = contest.drop("incumbent_id").toDF(*decision.columns)
+        if contest.first().promoted:
+            if serving == PLAIN_PROGRAM:
+                save_program(spark, best, workspace.path(SERVING_PROGRAM))
+            elif serving != best:
+                _release_if_better(best, held_out, workspace, models)
+    if not _has_release(spark, workspace):
         save_program(spark, PLAIN_PROGRAM, workspace.path(SERVING_PROGRAM))
-        return spark.createDataFrame([], PROMOTION_SCHEMA)
-    curated, held_out = _cases(load_curated(spark, data_dir), data_dir, models, max(k, PLAIN_PROGRAM.k))
-    best_id = optimization.best_program_id(optimization.score_candidates(iterate_programs(programs), curated, models))
-    best = Program.from_row(programs.where(F.col("program_id") == best_id).first().program)
-    return _release_if_better(best, held_out, workspace, models)
+    return decision
 
 
 def run_sheets_to_release(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, models: Models = OFFLINE_MODELS
 ) -> DataFrame:
-    """Tune a program on the uploaded CSV sheets, reload it from its file, and release it if it beats the plain one."""
+    """Tune a program on the uploaded CSV sheets, reload it, and release it if it beats the serving one."""
     workspace = open_workspace(spark, workspace)
     load_curated_examples(spark, data_dir, workspace)
     examples = read_latest_version(spark, workspace.path(CURATED_EXAMPLES))
-    cases, held_out = _cases(examples, data_dir, models, PLAIN_PROGRAM.k)
+    cases, held_out = _cases(examples, data_dir, models, max(PLAIN_PROGRAM.k, released_program(spark, workspace).k))
     candidates, scores = optimization.optimize_program(PLAIN_PROGRAM, cases, models)
     record_search(candidates, scores, workspace, "sheets")
-    return _release_if_better(load_program(spark, workspace.path(OPTIMIZED_PROGRAM)), held_out, workspace, models)
+    best = load_program(spark, workspace.path(OPTIMIZED_PROGRAM))
+    challenger = replace(best, program_id=_first_free_id(spark, data_dir, workspace))
+    return _release_if_better(challenger, held_out, workspace, models)
 
 
 def optimize_from_feedback(
@@ -77,15 +114,19 @@ def optimize_from_feedback(
 ) -> DataFrame:
     """Week by week, tune the serving program on that week's approved answers and keep the result only if better.
 
-    Starts from the newest saved program. Returns one decision per week, and releases the program that
-    serves after the last.
+    Returns one decision per week, and releases the last winner if there was one. Before the workspace's first
+    release, tuning starts from the newest saved program, and its result must beat the plain one as well.
     """
     workspace = open_workspace(spark, workspace)
-    saved = read_table(spark, data_dir, "saved_programs")
-    start = newest_program(saved) or PLAIN_PROGRAM
-    first_free_id = (saved.agg(F.max("program_id")).first()[0] or 0) + 1
+    start = serving = released_program(spark, workspace)
+    if not _has_release(spark, workspace):
+        start = newest_program(read_table(spark, data_dir, "saved_programs")) or serving
     log, feedback = read_table(spark, data_dir, "inference_log"), read_table(spark, data_dir, "review_feedback")
-    cases, held_out = _cases(materialize(weekly_trainsets(log, feedback)), data_dir, models, start.k)
-    serving, decisions = optimization.optimize_weekly(start, cases, held_out, models, first_free_id)
-    save_program(spark, serving, workspace.path(SERVING_PROGRAM))
+    cases, held_out = _cases(materialize(weekly_trainsets(log, feedback)), data_dir, models, max(start.k, serving.k))
+    first_free_id = _first_free_id(spark, data_dir, workspace)
+    winner, decisions = optimization.optimize_weekly(start, cases, held_out, models, first_free_id)
+    if winner != start and start == serving:
+        save_program(spark, winner, workspace.path(SERVING_PROGRAM))
+    elif winner != start:
+        _release_if_better(winner, held_out, workspace, models)
     return write_version(decisions, workspace.path("weekly_decisions"))

@@ -1,15 +1,17 @@
 """Searching for, choosing and releasing programs. The chat turns are made up for the tests."""
 
 import json
+from itertools import product
 
 import pytest
 
+from askloom.operators.optimization import guided_search
 from askloom.plans import hosted, optimization, optimization_sql, release, streams
-from askloom.program import PLAIN_PROGRAM
+from askloom.program import PLAIN_PROGRAM, Demo, Program
 from askloom.sources.folders import read_latest_version
 from askloom.sources.program_files import load_program
 from tests.odd_tables import chat, request, state
-from tests.support import at, run_sql, table_rows, tuples, write_tables
+from tests.support import at, frame, run_sql, table_rows, tuples, write_tables
 
 
 @pytest.fixture
@@ -85,6 +87,34 @@ def test_feedback_improves_the_serving_program_once_and_it_then_stays(spark, two
     assert serving.program_id == first.challenger_id and len(serving.demos) == 4
 
 
+def test_a_good_release_survives_a_newer_but_worse_saved_program(spark, two_sentence_tables, workspace, tmp_path):
+    good, worse = (7, at(), state(demos=[{"response": "One. Two."}])), (8, at(days=1), state())
+    tables = two_sentence_tables | {"saved_programs": [good, worse], "review_feedback": []}
+    release.promote_best_program(spark, write_tables(tmp_path / "both", **tables), workspace)
+    release.optimize_from_feedback(spark, str(tmp_path / "both"), workspace)
+    only_worse = write_tables(tmp_path / "worse", **tables | {"saved_programs": [worse]})
+    release.promote_best_program(spark, only_worse, workspace)
+    assert release.released_program(spark, workspace).program_id == 7
+
+
+@pytest.mark.parametrize(("accuracies", "third"), [((0.9, 0.1), "a"), ((0.1, 0.9), "b")])
+def test_scores_decide_the_order_of_trials(spark, monkeypatch, accuracies, third):
+    parts = product("ab", [(Demo(name),) for name in "xyz"])
+    grid = [Program(n, instructions=instructions, demos=demos) for n, (instructions, demos) in enumerate(parts)]
+
+    def score(programs, *_):
+        accuracy = accuracies["ab".index(programs[0].instructions)]
+        return frame(spark, "program_id bigint, accuracy double", [(programs[0].program_id, accuracy)])
+
+    monkeypatch.setattr("askloom.operators.optimization.score_candidates", score)
+    tried = [grid[row.program_id] for row in guided_search(grid, None, None, 3).sort("trial_no").collect()]
+    assert [(program.instructions, program.demos[0].question) for program in tried] == [
+        ("a", "x"),
+        ("b", "y"),
+        (third, "z"),
+    ]
+
+
 def test_guided_search_starts_plain_and_tries_no_candidate_twice(spark, sample_dir, workspace):
     trials = sorted(hosted.optimize_with_hosted_models(spark, sample_dir, workspace, n_trials=4).collect())
     assert [row.trial_no for row in trials] == [1, 2, 3, 4]
@@ -99,6 +129,8 @@ def test_a_program_tuned_on_the_sheets_is_released_and_then_serves(spark, two_se
     sheet = [(n, "qa", "sheet.csv", line) for n, line in enumerate(lines)]
     data_dir = write_tables(tmp_path, upload_lines=sheet, **two_sentence_tables)
     decision = release.run_sheets_to_release(spark, data_dir, workspace).first()
-    assert (decision.plain_correct, decision.best_correct, decision.promoted) == (0, 10, True)
+    assert (decision.incumbent_correct, decision.challenger_correct, decision.promoted) == (0, 10, True)
+    again = release.run_sheets_to_release(spark, data_dir, workspace).first()
+    assert (decision.challenger_id, again.incumbent_id, again.challenger_id, again.promoted) == (2, 2, 3, False)
     served = tuples(streams.serve_request_stream(spark, data_dir, workspace))
     assert served == [(n, True, answer) for n, _, answer in two_sentence_tables["qa_pairs"]]

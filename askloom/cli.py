@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,7 @@ from askloom.plans import (
     traces,
     traffic,
 )
+from askloom.plans.own_tables import OWN_TABLES, reading_own
 from askloom.session import create_session
 from askloom.workspace import Workspace
 
@@ -45,11 +47,11 @@ JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that start with ``(spark, data_dir)``, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -68,16 +70,26 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     parser.add_argument("--workspace", help="where output is kept and streams resume; by default a new folder")
     parser.add_argument("--catalog", default=Workspace.catalog, help="the catalog of the workspace's tables")
     parser.add_argument("--schema", default=Workspace.schema, help="the schema of the workspace's tables")
+    own_help = "an earlier job's output in the workspace, to read in place of the data folder's table"
+    parser.add_argument("--own", action="append", default=[], choices=OWN_TABLES, help=own_help)
+    parser.add_argument("--run-name", help="the run to start or resume, for jobs that keep runs apart")
     parser.add_argument("--hosted", action="store_true", help="use the model endpoints named in the session")
     parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     parser.add_argument("--output", help="a new folder for the result as Parquet; without it, 20 rows are shown")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run the job that the arguments name, in the given session or a new one."""
-    jobs = all_jobs()
-    options = _parser(jobs).parse_args(arguments)
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    modules: Sequence[ModuleType] = JOB_MODULES,
+) -> None:
+    """Run the job of ``modules`` that the arguments name, in the given session or a new one."""
+    jobs = all_jobs(modules)
+    parser = _parser(jobs)
+    options = parser.parse_args(arguments)
+    if options.own and not options.workspace:
+        parser.error("--own needs --workspace")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("askloom").setLevel(logging.INFO)
     spark = spark or create_session(settings=dict(setting.split("=", 1) for setting in options.conf))
@@ -87,8 +99,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         offered["workspace"] = Workspace(options.workspace, options.catalog, options.schema)
     if options.hosted:
         offered["models"] = hosted_models(spark)
+    if options.run_name:
+        offered["run_name"] = options.run_name
     accepted = inspect.signature(job).parameters
-    result = job(spark, options.data_dir, **{name: value for name, value in offered.items() if name in accepted})
+    with reading_own(spark, offered.get("workspace"), *options.own):
+        result = job(spark, options.data_dir, **{name: value for name, value in offered.items() if name in accepted})
     if options.output:
         result.write.parquet(options.output)
     else:

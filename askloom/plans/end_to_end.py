@@ -1,5 +1,6 @@
 """Jobs that run several stages in order, from a corpus to its evaluation."""
 
+import hashlib
 import logging
 from collections.abc import Callable
 
@@ -14,7 +15,7 @@ from askloom.program import PLAIN_PROGRAM
 from askloom.session import single_row
 from askloom.sources.catalog import CHANGE_TRACKING, restore_table, scan_table
 from askloom.sources.folders import latest_version_folder, read_latest_version, write_version
-from askloom.sources.tables import read_table
+from askloom.sources.tables import read_table, table_version
 from askloom.workspace import Workspace, open_workspace
 
 logger = logging.getLogger(__name__)
@@ -47,19 +48,26 @@ def _evaluate(spark: SparkSession, data_dir: str, workspace: Workspace, models:
 STAGES: dict[str, Stage] = {"ingest": _ingest, "index": _index, "evaluate": _evaluate}
 
 
+def _name_after_inputs(spark: SparkSession, data_dir: str, models: Models) -> str:
+    versions = [table_version(spark, data_dir, table) for table in ("upload_lines", "eval_set")]
+    model_ids = [model.model_id for model in (models.embedder, models.language_model, models.judge)]
+    return hashlib.sha256(repr(versions + model_ids).encode()).hexdigest()[:16]
+
+
 def run_files_to_evaluation(
     spark: SparkSession,
     data_dir: str,
     workspace: Workspace | None = None,
     models: Models = OFFLINE_MODELS,
-    run_name: str = "first",
+    run_name: str | None = None,
 ) -> DataFrame:
     """Ingest, index and evaluate, and return the stages' figures as one row.
 
     A stage is finished once its figures are stored. Starting again with the same workspace and
-    ``run_name`` skips the finished stages; a new ``run_name`` does them all afresh.
+    ``run_name`` skips the finished stages; a new ``run_name`` does them all afresh. By default a run
+    is named after its input files and models, so a new export starts a new run.
     """
-    workspace = open_workspace(spark, workspace)
+    workspace, run_name = open_workspace(spark, workspace), run_name or _name_after_inputs(spark, data_dir, models)
     figures = []
     for name, stage in STAGES.items():
         path = workspace.path("runs", run_name, name)

@@ -1,23 +1,39 @@
 """Jobs that read the service's tables as streams. Run one again in the same workspace to take in new files."""
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askloom.functions.columns import comma_joined
 from askloom.models import OFFLINE_MODELS, Models
 from askloom.operators.chunks import CHUNK_COLUMNS
+from askloom.plans.corpus import ingest_chunk_files
 from askloom.plans.inputs import searchable_entries
 from askloom.plans.release import released_program
-from askloom.session import materialize
-from askloom.sources.tables import read_table, stream_table
+from askloom.session import single_row
+from askloom.sources.folders import latest_version_folder, read_latest_version, write_version
+from askloom.sources.tables import read_table, stream_table, table_version
 from askloom.sources.uploads import chunk_export_lines
 from askloom.streaming import corpus, feedback, monitoring, serving
 from askloom.workspace import Workspace, open_workspace
 
+INDEX_SYNC, SERVING = "streams/index_sync", "streams/serving"
+
 
 def _stream_folder(spark: SparkSession, workspace: Workspace | None, name: str) -> str:
     return open_workspace(spark, workspace).path("streams", name)
 
 
+def _embedded_entries(spark: SparkSession, data_dir: str, workspace: Workspace, models: Models) -> DataFrame:
+    """The index entries under the embedder, which are stored once for each version of the index and each model."""
+    version, model = table_version(spark, data_dir, "index_entries"), quote(models.embedder.model_id, safe="")
+    path = workspace.path("embedded", version, model)
+    if latest_version_folder(spark, path):
+        return read_latest_version(spark, path)
+    return write_version(searchable_entries(spark, data_dir, models), path)
+
+
 def ingest_chunk_stream(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Pick up export lines as they land and upsert them into a keyed chunk table."""
     lines = chunk_export_lines(stream_table(spark, data_dir, "upload_lines"))
@@ -29,7 +45,7 @@ def sync_index_stream(
 ) -> DataFrame:
     """Keep the vector index up to date from the chunk table's change feed."""
     changes, chunks = stream_table(spark, data_dir, "chunk_changes"), read_table(spark, data_dir, "doc_chunks")
-    index = corpus.sync_index(changes, chunks, models.embedder, _stream_folder(spark, workspace, "index_sync"))
+    index = corpus.sync_index(changes, chunks, models.embedder, open_workspace(spark, workspace).path(INDEX_SYNC))
     return index.select(*CHUNK_COLUMNS, "commit_version", F.round("norm2").cast("bigint").alias("norm2"))
 
 
@@ -39,11 +55,31 @@ def serve_request_stream(
     """Validate, answer and log each arriving chat request once, with the workspace's released program."""
     workspace = open_workspace(spark, workspace)
     requests, program = stream_table(spark, data_dir, "inference_log"), released_program(spark, workspace)
-    index = materialize(searchable_entries(spark, data_dir, models))
-    log = serving.answer_stream(requests, program, index, models, _stream_folder(spark, workspace, "serving"))
+    index = _embedded_entries(spark, data_dir, workspace, models)
+    log = serving.answer_stream(requests, program, index, models, workspace.path(SERVING))
     return log.select("request_id", "valid", "response")
 
 
+def serve_newest_export(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, models: Models = OFFLINE_MODELS
+) -> DataFrame:
+    """Load the export if it is new, sync the index with what changed in it, and answer the requests that arrived.
+
+    Only revised and added chunks are embedded, and nothing is if the export is the same as at the last trigger.
+    """
+    workspace = open_workspace(spark, workspace)
+    path = workspace.path("streams/export_sync", quote(models.embedder.model_id, safe=""))
+    version, loaded = table_version(spark, data_dir, "upload_lines"), f"{path}/loaded"
+    if not latest_version_folder(spark, loaded) or read_latest_version(spark, loaded).first().version != version:
+        corpus.follow_chunks(ingest_chunk_files(spark, data_dir, workspace), models.embedder, path)
+        write_version(single_row(spark, F.lit(version).alias("version")), loaded)
+    index = corpus.repaired_index(spark, models.embedder, path)
+    requests, program = stream_table(spark, data_dir, "inference_log"), released_program(spark, workspace)
+    log = serving.answer_stream(requests, program, index, models, workspace.path(SERVING))
+    chunk_ids = comma_joined("hits.chunk_id").alias("chunk_ids")
+    return log.select("request_id", "program_id", "status_code", chunk_ids, "response")
+
+
 def stream_vector_search(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Answer searches from the stored index as they arrive, and log their hits."""
     searches = stream_table(spark, data_dir, "search_requests")

@@ -1,15 +1,18 @@
 """Keeping the chunk table and the vector index up to date."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askloom.functions.columns import is_true
 from askloom.models.embedders import Embedder
-from askloom.operators.changes import change_order, latest_changes
+from askloom.operators.changes import change_feed, change_order, latest_changes
 from askloom.operators.chunks import CHUNK_KEY, rename_chunk_key
 from askloom.operators.index import build_index, embed_text
+from askloom.session import materialize_measured
 from askloom.sources.chunk_files import parse_chunk_lines
-from askloom.sources.folders import BatchLog
+from askloom.sources.folders import BatchLog, next_version, write_version
 from askloom.streaming.keyed_table import KeyedTable
 from askloom.streaming.runner import run_available
 
@@ -70,21 +73,49 @@ def _changed_entries(winners: DataFrame, stored: DataFrame, embedder: Embedder)
     )
 
 
+def _retry_failed_embeddings(table: KeyedTable, embedder: Embedder) -> None:
+    failed, n_failed = materialize_measured(table.read_where(F.col("embedding_error").isNotNull()))
+    if n_failed:
+        table.amend(embed_text(failed, "page_content", embedder, keep_errors=True))
+
+
+def _apply(table: KeyedTable, embedder: Embedder, changes: DataFrame, batch_id: int) -> None:
+    if not table.has_batch(batch_id):
+        table.upsert(_changed_entries(latest_changes(changes), table.read_matching(changes), embedder), batch_id)
+
+
+def follow_chunks(chunks: DataFrame, embedder: Embedder, path: str) -> None:
+    """Bring the index under ``path`` to the state of a chunk table, embedding only the texts that differ.
+
+    The differences are kept as the next version of ``<path>/change_feed``. They are taken against the index
+    itself, so a run that was stopped is made good by the next.
+    """
+    spark, feed = chunks.sparkSession, f"{path}/change_feed"
+    version = next_version(spark, feed)
+    changes = write_version(change_feed(read_synced_index(spark, path), chunks, version), feed)
+    _apply(_index_table(spark, path), embedder, changes, version)
+
+
+def repaired_index(spark: SparkSession, embedder: Embedder, path: str) -> DataFrame:
+    """The live entries under ``path``, after another try at those that could not be embedded."""
+    _retry_failed_embeddings(_index_table(spark, path), embedder)
+    return read_synced_index(spark, path)
+
+
 def sync_index(changes: DataFrame, chunks: DataFrame, embedder: Embedder, path: str) -> DataFrame:
     """Apply a stream of changes to the index under ``path``, first building it from ``chunks`` if it is new.
 
     Every key keeps the version of its last change, deletes included, so an older change that arrives
-    late neither overwrites a newer one nor revives a deleted key. A text that the model refuses is
-    stored with its ``embedding_error`` and does not hold up the feed. Returns the live entries.
+    late neither overwrites a newer one nor revives a deleted key. A text that the model fails on is
+    stored with its ``embedding_error``, does not hold up the feed, and is tried again at every later
+    trigger. Returns the live entries.
     """
     table = _index_table(changes.sparkSession, path)
-    if not table.is_started():
+    if table.is_started():
+        _retry_failed_embeddings(table, embedder)
+    else:
         unversioned = F.lit(None).cast("bigint")
         as_loaded = {"commit_version": unversioned, "change_id": unversioned, "deleted": F.lit(False)}
         table.start_from(build_index(chunks, embedder).withColumns(as_loaded))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(_changed_entries(latest_changes(batch), table.read_matching(batch), embedder), batch_id)
-
-    run_available(changes, path, apply)
+    run_available(changes, path, partial(_apply, table, embedder))
     return read_synced_index(changes.sparkSession, path)

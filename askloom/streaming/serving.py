@@ -1,50 +1,124 @@
 """Answering chat requests and searches as they arrive."""
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from askloom.functions.clock import MILLISECOND, floor_div, micros_between
 from askloom.models import Models
-from askloom.operators.answering import rag_answer
+from askloom.operators.answering import TRACE_STEPS, respond
 from askloom.operators.requests import validate_requests
-from askloom.operators.retrieval import summarize_hits, vector_search
+from askloom.operators.retrieval import retrieve_context, summarize_hits, vector_search
 from askloom.program import Program
+from askloom.session import materialize
 from askloom.sources.folders import BatchLog
+from askloom.sources.tables import SCHEMAS
+from askloom.streaming.keyed_table import KeyedTable
 from askloom.streaming.runner import first_arrivals, run_available
 
-ANSWER_SCHEMA = """
-    request_id bigint, program_id bigint, question string, hits array<struct<chunk_id: bigint, score: double>>,
-    response string, error string"""
+REQUEST_COLUMNS = ("request_id", "user_id", "conversation_id", "requested_at", "request_json")
+LOG_SCHEMA = f"""
+    {SCHEMAS["inference_log"]}, question string, completion string, error string, failed_step string,
+    received_at timestamp, retrieved_at timestamp"""
 REFUSED_SCHEMA = "request_id bigint, reason string, request_json string"
 SEARCH_LOG_SCHEMA = "search_id bigint, n_hits bigint, chunk_ids string, top_score double"
+ANSWERED, REFUSED, FAILED = 200, 400, 500
+
+
+def _now() -> Column:
+    return F.lit(dt.datetime.now(dt.UTC))
+
+
+def served_log(spark: SparkSession, path: str) -> DataFrame:
+    """Every request that ``answer_stream`` has handled, with the columns of the inference log and some more."""
+    return BatchLog(spark, f"{path}/log", LOG_SCHEMA).read()
+
+
+def served_spans(spark: SparkSession, path: str) -> DataFrame:
+    """The trace of every request that was not refused, with the columns of the span table.
+
+    A micro-batch goes through each step together, so its requests share their times. Formatting and parsing
+    are fused with the model's call and take no time of their own.
+    """
+    times = {
+        "root": ("received_at", "logged_at"),
+        "retrieve": ("received_at", "retrieved_at"),
+        "format": ("retrieved_at", "retrieved_at"),
+        "parse": ("logged_at", "logged_at"),
+    }
+    outputs = {"retrieve": "hits", "format": "program_id", "lm_call": "completion"}
+    failed_below = {"root": ["retrieve", "lm_call", "parse"], "predict": ["lm_call", "parse"]}
+
+    def span_id(number: int | None) -> Column:
+        return F.xxhash64("request_id", F.lit(number)) if number else F.lit(None).cast("bigint")
+
+    def span(number: int, step: str, parent: int | None) -> Column:
+        start, end = times.get(step, ("retrieved_at", "logged_at"))
+        fields = {
+            "span_id": span_id(number),
+            "parent_span_id": span_id(parent),
+            "step": F.lit(step),
+            "started_at": F.col(start),
+            "ended_at": F.col(end),
+            "inputs": F.to_json(F.struct("completion" if step == "parse" else "question")),
+            "outputs": F.to_json(F.struct(outputs.get(step, "response"))),
+            "error_text": F.when(F.col("failed_step").isin(failed_below.get(step, [step])), F.col("error")),
+        }
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    spans = F.array(*(span(number, *step) for number, step in enumerate(TRACE_STEPS, start=1)))
+    traced = served_log(spark, path).where(F.col("status_code") != REFUSED)
+    return traced.select("request_id", "user_id", F.inline(spans))
 
 
 def answer_stream(requests: DataFrame, program: Program, index: DataFrame, models: Models, path: str) -> DataFrame:
     """Answer each arriving request once. Returns the log, where refused requests are not ``valid``.
 
-    Answers go to ``<path>/log``, and bodies of the wrong shape to ``<path>/quarantine``.
+    Every request goes to ``<path>/log``, and bodies of the wrong shape also to ``<path>/quarantine``.
     """
-    log = BatchLog(requests.sparkSession, f"{path}/log", ANSWER_SCHEMA)
+    log = BatchLog(requests.sparkSession, f"{path}/log", LOG_SCHEMA)
     quarantine = BatchLog(requests.sparkSession, f"{path}/quarantine", REFUSED_SCHEMA)
+    error = F.col("error")
+    outcome = {
+        "status_code": F.when(error.isNull(), ANSWERED).otherwise(FAILED),
+        "hits": F.transform("context", lambda hit: hit.dropFields("source", "page_content")),
+        "failed_step": F.when(F.col("retrieval_error").isNotNull(), "retrieve")
+        .when(error.isNotNull() & F.col("completion").isNull(), "lm_call")
+        .when(error.isNotNull(), "parse"),
+    }
 
     def serve(batch: DataFrame, batch_id: int) -> None:
-        quarantine.append(batch.where(~F.col("valid")), batch_id)
-        questions = batch.where("valid").select("request_id", "question")
-        answers = rag_answer(questions, "request_id", index, models, program, agent_mode=False)
-        hits = F.transform("context", lambda hit: hit.dropFields("source", "page_content"))
-        log.append(answers.withColumns({"hits": hits, "program_id": F.col("program.program_id")}), batch_id)
+        if batch_id in log.batches():
+            return
+        times = {"received_at": _now()}
+        refused = batch.where(~F.col("valid"))
+        quarantine.append(refused, batch_id)
+        found = retrieve_context(batch.where("valid"), "request_id", index, models.embedder, program.k)
+        times["retrieved_at"] = _now()
+        answers = respond(found, models.language_model, [program]).withColumns(outcome)
+        answers = materialize(answers.select(*REQUEST_COLUMNS, *outcome, "question", "completion", "response", "error"))
+        times["logged_at"] = _now()
+        refusals = refused.select(*REQUEST_COLUMNS, F.lit(REFUSED).alias("status_code"), F.col("reason").alias("error"))
+        rows = answers.unionByName(refusals, allowMissingColumns=True).withColumns(times)
+        latency = floor_div(micros_between("received_at", "logged_at"), MILLISECOND)
+        program_id = F.lit(program.program_id).cast("bigint")
+        log.append(rows.withColumns({"latency_ms": latency, "program_id": program_id}), batch_id)
 
-    new_requests = first_arrivals(requests.select("request_id", "request_json"), "request_id")
-    run_available(validate_requests(new_requests), path, serve)
-    logged = log.read().unionByName(quarantine.read().drop("request_json"), allowMissingColumns=True)
-    return logged.withColumn("valid", F.col("reason").isNull())
+    run_available(validate_requests(first_arrivals(requests.select(*REQUEST_COLUMNS), "request_id")), path, serve)
+    return log.read().withColumn("valid", F.col("status_code") != REFUSED)
 
 
 def search_stream(searches: DataFrame, index: DataFrame, path: str) -> DataFrame:
-    """Answer each arriving search once from the index's stored vectors. Returns the search log."""
-    log = BatchLog(searches.sparkSession, f"{path}/log", SEARCH_LOG_SCHEMA)
+    """Answer arriving searches from the index's stored vectors. Returns the search log.
+
+    The stream keeps no state. A search that is delivered again just replaces its own row.
+    """
+    log = KeyedTable(searches.sparkSession, f"{path}/log", SEARCH_LOG_SCHEMA, ["search_id"])
 
     def search(batch: DataFrame, batch_id: int) -> None:
-        log.append(summarize_hits(batch, vector_search(batch, index)), batch_id)
+        asked = batch.dropDuplicates(["search_id"])
+        log.upsert(summarize_hits(asked, vector_search(asked, index)), batch_id)
 
-    run_available(first_arrivals(searches.drop("requested_at", "query_text"), "search_id"), path, search)
+    run_available(searches.drop("requested_at", "query_text"), path, search)
     return log.read()

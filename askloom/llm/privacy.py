@@ -76,13 +76,14 @@ class DisclosurePolicy:
     """When a term gives an entity away, and what may stand in for it.
 
     A term and an entity occur together where at most ``window`` characters beside the entity hold the term.
-    That counts as evidence once it has happened in ``min_support`` different texts and wordings, so that
-    copies prove nothing. ``generalise`` maps a term to a broader label that is not itself a term.
+    By default one such text is enough, since a name that the corpus has only once, beside an address, is as
+    revealing as a term can be. Raise ``min_texts`` to spare words that are merely rare. ``generalise`` maps a
+    term to a broader label that is not itself a term.
     """
 
-    max_disclosure: float = 0.9
-    window: int = 120
-    min_support: int = 2
+    max_disclosure: float = 0.95
+    window: int = 60
+    min_texts: int = 1
     generalise: Callable[[Column], Column] = first_letters
 
 
@@ -134,35 +135,26 @@ def _mentions(texts: DataFrame, window: int) -> DataFrame:
 
 def _disclosures(texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """``text_key``, ``term`` and the term's ``disclosure`` of an entity that it stands beside in that text."""
-    in_context = mentions.dropna(subset="context").distinct()
-    entities = (
-        mentions.where(F.col("context").isNull())
-        .groupBy("entity")
-        .agg(F.count("*").alias("n_entity"), F.count_distinct("text_key").alias("n_texts"))
-        .where(F.col("n_texts") >= policy.min_support)
-        .drop("n_texts")
-    )
     copies = mentions.where(F.col("context").isNull()).groupBy("entity", "text_key").agg(F.count("*").alias("n_copies"))
+    entities = copies.groupBy("entity").agg(F.sum("n_copies").alias("n_entity"))
     sightings = materialize(
-        Lookup.of(entities)
-        .attach(copies, "entity")
-        .join(in_context, ["entity", "text_key"])
-        .withColumn("wording", F.xxhash64("context"))
+        join_hot_keys(copies, entities, "entity", spread_by="text_key")
+        .join(mentions.dropna(subset="context").distinct(), ["entity", "text_key"])
         .withColumn("term", F.explode(_terms_and_labels(F.col("context"), _INNER_TERM, policy)))
-        .groupBy("entity", "text_key", "term", "n_entity", "n_copies")
-        .agg(F.min("wording").alias("wording"))
+        .drop("context")
+        .distinct()
     )
     pairs = materialize(
         sightings.groupBy("entity", "term", "n_entity")
-        .agg(F.sum("n_copies").alias("n_together"), F.count_distinct("wording").alias("support"))
-        .where(F.col("support") >= policy.min_support)
+        .agg(F.sum("n_copies").alias("n_together"), F.count("*").alias("n_texts"))
+        .where(F.col("n_texts") >= policy.min_texts)
     )
 
     occurrences = texts.select(F.explode(_terms_and_labels(F.col("text"), _TERM, policy)).alias("term"))
     frequencies = occurrences.groupBy("term").agg(F.count("*").alias("n_term"))
     # Counting one document more than there are leaves some information even to an entity that is in all of them.
     rarity = F.lit(texts.count() + 1) / F.col("n_entity")
-    disclosure = F.log(rarity * F.col("n_together") / F.col("n_term")) / F.log(rarity)
+    disclosure = 1 + F.log(F.col("n_together") / F.col("n_term")) / F.log(rarity)
     scored = join_hot_keys(pairs, frequencies, "term", spread_by="entity").withColumn("disclosure", disclosure)
     revealing = scored.where(F.col("disclosure") > policy.max_disclosure).select("entity", "term", "disclosure")
     return Lookup.of(revealing).attach(sightings, ["entity", "term"]).select("text_key", "term", "disclosure")

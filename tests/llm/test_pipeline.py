@@ -12,8 +12,9 @@ from tests.support import tuples
 
 
 def test_every_stage_takes_effect(spark, tmp_path, workspace):
-    clean = {n: sentence(n) for n in range(60)}
-    private = {60: f"{sentence(60)} Write to ann@example.com."}
+    closing = "If there is any matter that is still unclear, please do write to"
+    clean = {n: f"{sentence(n)} {closing} us." for n in range(60)}
+    private = {60: f"{sentence(60)} {closing} Marlow, ann@example.com."}
     copies = {70: clean[0], 71: clean[1] + " More."}
     toxic = {n: f"{sentence(n)} Grobnik!" for n in range(100, 120)}
     junk = {200: None, 201: "", 202: sentence(202).upper()}
@@ -21,7 +22,7 @@ def test_every_stage_takes_effect(spark, tmp_path, workspace):
     data_dir = write_corpus(tmp_path, (clean | private | copies | toxic | junk).items(), labels)
     packed = corpus_pipeline.run(spark, data_dir, workspace)
 
-    sanitised = {60: f"{sentence(60)} Write to [EMAIL]."}
+    sanitised = {60: f"{sentence(60)} {closing} ma*, [EMAIL]."}
     expected = [clean | private | copies | toxic, clean | private | copies, clean | private, clean | sanitised]
     for (name, _), texts in zip(corpus_pipeline.STAGES[:-1], expected, strict=True):
         stored = read_latest_version(spark, workspace.path("corpus", name))

@@ -7,7 +7,7 @@ import pytest
 
 from askloom.llm.jobs import find_personal_data
 from askloom.llm.privacy import DisclosurePolicy, find_private_spans, sanitise
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, jumbles, sentence, sha256, spell, write_corpus
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, jumbles, sha256, spell, write_corpus
 from tests.support import plan_of
 
 
@@ -49,7 +49,7 @@ def test_overlaps_long_lists_and_clean_texts(spark):
         "10.0.0.1@host.example.": "[EMAIL].",
         "é 10.0.0.1," * 20_000: "é [IP]," * 20_000,
     }
-    rows = by_id(sanitise(documents(spark, [*changes, *ODD_TEXTS])))
+    rows = by_id(sanitise(documents(spark, [*changes, *ODD_TEXTS]), DisclosurePolicy(max_disclosure=1)))
     assert [row["text"] for row in rows] == [*changes.values(), *ODD_TEXTS]
 
 
@@ -74,9 +74,16 @@ def test_the_threshold_applies_to_pointwise_mutual_information(spark, margin, n_
     assert [len(row["spans"]) for row in rows[:5]] == [n_spans, n_spans, 1, 0, 0]
 
 
-def test_copies_are_no_evidence(spark):
-    texts = ["Marlow has ann@example.com"] * 5 + [sentence(n, 5) for n in range(30)]
-    assert by_id(sanitise(documents(spark, texts)))[0]["text"] == "Marlow has [EMAIL]"
+@pytest.mark.parametrize(("min_texts", "name"), [(1, "ma*"), (2, "Marlow")])
+def test_copies_count_as_one_text(spark, min_texts, name):
+    docs = documents(spark, ["Marlow has ann@example.com"] * 5 + ["a man has a hat"] * 30)
+    assert by_id(sanitise(docs, DisclosurePolicy(min_texts=min_texts)))[0]["text"] == f"{name} has [EMAIL]"
+
+
+def test_only_whole_terms_inside_the_window_are_weighed(spark):
+    docs = documents(spark, ["marsh maple 10.0.0.1 mango march"] + ["many"] * 30)
+    for window, expected in [(11, "marsh ma* [IP] ma* march"), (12, "ma* ma* [IP] ma* ma*")]:
+        assert by_id(sanitise(docs, DisclosurePolicy(window=window)))[0]["text"] == expected
 
 
 def test_salted_joins_give_the_same_texts_and_no_python_runs(letters, set_limits, capsys):

@@ -1,26 +1,23 @@
 """Jobs that build the vector index and keep watch over it."""
 
-from collections.abc import Callable
-from dataclasses import replace
-from urllib.parse import quote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askloom.functions.vectors import is_usable
 from askloom.models import OFFLINE_MODELS, Models
 from askloom.operators import cells, index, retrieval
-from askloom.operators.approximate import CellIndex, build_cell_index, index_cells
+from askloom.operators.approximate import index_cells
 from askloom.operators.changes import latest_changes
 from askloom.operators.chunks import CHUNK_COLUMNS, CHUNK_KEY, checked_keys, keyed_chunks, rejected_chunks, sound_keys
 from askloom.operators.neighbors import as_entries
 from askloom.operators.requests import last_message
 from askloom.operators.skew import KeySet
 from askloom.plans.inputs import CURRENT_MODEL, CURRENT_SPACE
+from askloom.plans.stored_cells import cell_index_path, save_cell_index
 from askloom.session import materialize
 from askloom.sources.catalog import overwrite_table
-from askloom.sources.folders import latest_version_folder, new_folder, read_latest_version, write_version
-from askloom.sources.tables import read_table, table_version
+from askloom.sources.folders import write_version
+from askloom.sources.tables import read_table
 from askloom.workspace import Workspace, open_workspace
 
 
@@ -80,36 +77,6 @@ def retrieval_shift_after_sync(spark: SparkSession, data_dir: str, models: Model
     return retrieval.retrieval_shift(questions, "eval_id", entries, changes, models.embedder)
 
 
-def cell_index_path(spark: SparkSession, data_dir: str, workspace: Workspace, model_id: str = "stored") -> str:
-    """Where the cells for the present version of the index entries are kept, under their stored or other vectors."""
-    return workspace.path("cells", table_version(spark, data_dir, "index_entries"), quote(model_id, safe=""))
-
-
-def save_cell_index(cell_index: CellIndex, path: str) -> CellIndex:
-    """Store the centres, and the entries in cell order, as one version. Returns the stored index."""
-    spark, entries = cell_index.entries.sparkSession, cell_index.entries
-    with new_folder(spark, path) as folder:
-        write_version(cell_index.centres.table, f"{folder}/centres")
-        # Ranges of cell and key keep a cell's entries together, yet split a crowded cell over several files.
-        entries.orderBy("space", "cell_id", CHUNK_KEY).write.parquet(f"{folder}/entries")
-    return replace(cell_index, entries=spark.read.schema(entries.schema).parquet(f"{folder}/entries"))
-
-
-def save_efforts(cell_index: CellIndex, path: str) -> None:
-    """Store a tuned index's efforts with the cells that were last saved under ``path``."""
-    centres = cell_index.centres.table
-    write_version(centres, f"{latest_version_folder(centres.sparkSession, path)}/centres")
-
-
-def stored_cell_index(spark: SparkSession, path: str, entries: Callable[[], DataFrame]) -> CellIndex:
-    """The cells last saved under ``path``. Only if there are none are they built from ``entries`` and saved."""
-    folder = latest_version_folder(spark, path)
-    if folder is None:
-        return save_cell_index(build_cell_index(as_entries(entries(), [CHUNK_KEY]), [CHUNK_KEY]), path)
-    centres = cells.Centres.of(read_latest_version(spark, f"{folder}/centres"))
-    return CellIndex(spark.read.parquet(f"{folder}/entries"), [CHUNK_KEY], centres)
-
-
 def train_index_cells(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Group all vectors into well-settled cells and store them for searching. Returns the current model's."""
     entries = as_entries(read_table(spark, data_dir, "index_entries"), [CHUNK_KEY])

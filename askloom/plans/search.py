@@ -12,8 +12,8 @@ from askloom.operators.chunks import chunk_documents
 from askloom.operators.index import embed_text
 from askloom.operators.neighbors import space_and_vector
 from askloom.operators.topics import cluster_topics
-from askloom.plans.indexing import cell_index_path, save_efforts, stored_cell_index
 from askloom.plans.inputs import CURRENT_SPACE, searchable_entries
+from askloom.plans.stored_cells import cell_index_path, save_efforts, stored_cell_index
 from askloom.program import DEFAULT_K
 from askloom.session import materialize
 from askloom.sources.tables import read_table

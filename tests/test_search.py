@@ -12,7 +12,7 @@ from askloom.operators import retrieval
 from askloom.operators.approximate import build_cell_index, recall_curve, search_cells
 from askloom.operators.cells import train_cells
 from askloom.operators.neighbors import Queries, nearest_neighbors, without_surplus_copies
-from askloom.plans import indexing, search
+from askloom.plans import indexing, search, stored_cells
 from askloom.plans.inputs import searchable_entries
 from tests.support import add_file, assert_same_rows, at, frame, plan_of, table_rows, tuples, write_tables
 
@@ -153,7 +153,7 @@ def test_searches_of_every_depth_in_six_spaces_get_nine_good_hits_in_ten(spark,
         assert good_share([hit for hit in hits if searches[hit[0]][3] == depth], exact) >= 0.9
     for model in range(6):
         assert good_share([hit for hit in hits if hit[0] % 6 == model], exact) >= 0.9
-    stored = indexing.stored_cell_index(spark, indexing.cell_index_path(spark, data_dir, workspace), None)
+    stored = stored_cells.stored_cell_index(spark, stored_cells.cell_index_path(spark, data_dir, workspace), None)
     assert [n_cells > 50 for _, n_cells in stored.centres.table.groupBy("space").count().collect()] == [True] * 6
 
 
@@ -184,7 +184,7 @@ def test_tuning_stores_the_cheapest_effort_and_later_searches_train_nothing(spar
     cheapest = next(row for row in curve if row.recall >= 0.8)
     assert [row for row in curve if row.chosen] == [cheapest]
     assert cheapest.share_read < 0.25
-    monkeypatch.delattr(indexing, "build_cell_index")
+    monkeypatch.delattr(stored_cells, "build_cell_index")
     hits = set(tuples(search.vector_search_approx(spark, large_dir, workspace).drop("rank")))
     exact = set(tuples(search.vector_search_exact(spark, large_dir).drop("rank")))
     assert len(hits & exact) / len(exact) == pytest.approx(cheapest.recall, abs=0.01)
@@ -208,7 +208,7 @@ def test_index_cells_are_settled_and_then_serve_searches(spark, sample_dir, work
     own, nearest = distances_to_centres([vectors[key] for key in keys], cell_ids)
     assert distances == pytest.approx(own, abs=1e-12)
     assert np.mean(own <= nearest) >= 0.95
-    monkeypatch.delattr(indexing, "build_cell_index")
+    monkeypatch.delattr(stored_cells, "build_cell_index")
     hits = tuples(search.vector_search_approx(spark, sample_dir, workspace))
     assert good_share(hits, tuples(search.vector_search_exact(spark, sample_dir))) >= 0.9
 

@@ -9,7 +9,7 @@ from askloom.models.batch import BatchModel, Refused
 from askloom.models.embedders import ModelEmbedder
 from askloom.operators.index import embed_text
 from askloom.operators.retrieval import retrieve_context
-from askloom.plans import end_to_end, evaluation, feedback, runs, search, streams, traces
+from askloom.plans import end_to_end, feedback, runs, search, streams, traces
 from askloom.plans.optimization import OPTIMIZED_PROGRAM
 from askloom.plans.own_tables import reading_own
 from askloom.program import Demo, Program

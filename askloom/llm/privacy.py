@@ -169,7 +169,7 @@ def _term_spans(text: Column, revealing: Column, policy: DisclosurePolicy) -> Co
             label = policy.generalise(F.lower(excerpt(span["start"], span["end"])))
             return span.withField("kind", F.when(F.array_contains(revealing, label), REMOVED).otherwise(GENERALISED))
 
-        return F.transform(found, with_remedy)
+        return F.sort_array(F.transform(found, with_remedy))
 
     return F.when(revealing.isNull(), no_spans()).otherwise(with_excerpts(text, decide))
 
@@ -188,7 +188,7 @@ def _with_spans(docs: DataFrame, carried: Column, policy: DisclosurePolicy) -> D
 
 
 def find_private_spans(docs: DataFrame, policy: DisclosurePolicy = DEFAULT_POLICY) -> DataFrame:
-    """Add ``spans``: each text's entities by kind and start, then the terms to generalise or remove, by start.
+    """Add ``spans``: each text's entities, then its terms to generalise or remove, all by kind and start.
 
     Frequencies are counted over all rows of ``docs``. A term that gives away an entity beside it is marked
     throughout that text. A text without an entity, or a null one, has no spans.

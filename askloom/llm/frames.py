@@ -1,4 +1,4 @@
-"""How the operators attach their results to a table, whatever other columns it has."""
+"""Expressions that the operators share, and how they attach results to a table with any other columns."""
 
 import pickle
 from collections.abc import Callable, Iterable
@@ -17,6 +17,16 @@ def as_text(text: ColumnOrName) -> Column:
     return F.make_valid_utf8(F.coalesce(as_column(text).cast("string"), F.lit("")))
 
 
+def count_smaller(ascending: Column, value: Column) -> Column:
+    """How many items of a sorted list lie below a value, by binary search. None lies below null."""
+
+    def advance(count: Column, power: Column) -> Column:
+        further = count + F.pow(2, power).cast("int")
+        return F.when(F.get(ascending, further - 1) < value, further).otherwise(count)
+
+    return F.aggregate(F.sequence(F.floor(F.log2(F.size(ascending) + 1)), F.lit(0)), F.lit(0), advance)
+
+
 def sliced_udf(function: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column], Column]:
     """An Arrow UDF over strings or binaries without nulls that hands ``function`` a few megabytes at a time."""
 

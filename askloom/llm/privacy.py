@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askloom.functions.columns import computed_once, is_true, let
-from askloom.llm.frames import as_text, columns_except
+from askloom.llm.frames import as_text, columns_except, count_smaller
 from askloom.llm.spans import find_spans, no_spans, placeholder, redact, with_excerpts
 from askloom.operators.skew import Lookup, join_hot_keys
 from askloom.session import materialize
@@ -123,14 +123,10 @@ def _mentions(texts: DataFrame, window: int) -> DataFrame:
         bare = F.transform(entities, lambda entity: F.struct(entity.alias("entity"), F.lit(None).alias("context")))
         return F.concat(mentions, bare)
 
-    return (
-        texts.withColumn("spans", computed_once(entity_spans(text)))
-        .where(F.size("spans") > 0)
-        .select(
-            F.xxhash64(text).alias("text_key"),
-            F.inline(let(with_excerpts(F.concat(F.lit(" "), text, F.lit(" ")), describe), with_presences)),
-        )
-    )
+    found = texts.withColumn("spans", computed_once(entity_spans(text))).where(F.size("spans") > 0)
+    mentions = let(with_excerpts(F.concat(F.lit(" "), text, F.lit(" ")), describe), with_presences)
+    # The key is made in a step of its own, or else the text would be hashed again for every mention.
+    return found.withColumn("text_key", F.xxhash64(text)).select("text_key", F.inline(mentions))
 
 
 def _disclosures(texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
@@ -161,13 +157,17 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy
 
 
 def _term_spans(text: Column, revealing: Column, policy: DisclosurePolicy) -> Column:
-    """Where a text has revealing terms. One is removed if its generalisation is revealing too."""
-    found = find_spans(text, GENERALISED, _TERM, lambda term: F.array_contains(revealing, F.lower(term)))
+    """Where a text has one of its sorted ``revealing`` terms. It is removed if its generalisation reveals too."""
+
+    def reveals(term: Column) -> Column:
+        return let(term, lambda sought: F.get(revealing, count_smaller(revealing, sought)).eqNullSafe(sought))
+
+    found = find_spans(text, GENERALISED, _TERM, lambda term: reveals(F.lower(term)))
 
     def decide(excerpt: Callable[[Column, Column], Column]) -> Column:
         def with_remedy(span: Column) -> Column:
             label = policy.generalise(F.lower(excerpt(span["start"], span["end"])))
-            return span.withField("kind", F.when(F.array_contains(revealing, label), REMOVED).otherwise(GENERALISED))
+            return span.withField("kind", F.when(reveals(label), REMOVED).otherwise(GENERALISED))
 
         return F.sort_array(F.transform(found, with_remedy))
 
@@ -177,7 +177,7 @@ def _term_spans(text: Column, revealing: Column, policy: DisclosurePolicy) -> Co
 def _with_spans(docs: DataFrame, carried: Column, policy: DisclosurePolicy) -> DataFrame:
     texts = docs.select(as_text("text").alias("text"))
     disclosures = _disclosures(texts, materialize(_mentions(texts, policy.window)), policy)
-    by_text = disclosures.groupBy("text_key").agg(F.collect_set("term").alias("revealing"))
+    by_text = disclosures.groupBy("text_key").agg(F.sort_array(F.collect_set("term")).alias("revealing"))
     keyed = docs.select(carried.alias("carried"), F.xxhash64(as_text("text")).alias("text_key"))
     # A short term weighs about as much as an id.
     size = F.sum(F.size("revealing") + F.floor(F.octet_length(F.concat_ws("", "revealing")) / 32))

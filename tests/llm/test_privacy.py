@@ -53,6 +53,11 @@ def test_overlaps_long_lists_and_clean_texts(spark):
     assert [row["text"] for row in rows] == [*changes.values(), *ODD_TEXTS]
 
 
+def test_a_long_address_book_takes_no_quadratic_time(spark):
+    book = "".join(f"name{n} u{n}@example.com\n" for n in range(20_000))
+    assert by_id(sanitise(documents(spark, [book] + ["name"] * 9)))[0]["text"] == "na* [EMAIL]\n" * 20_000
+
+
 @pytest.fixture
 def letters(spark):
     """Two surnames go only with one address. Many other words start like the second, and none like the first."""

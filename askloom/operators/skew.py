@@ -32,8 +32,8 @@ def _salter(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> Callabl
     if not few:
         return None
     if len(few) <= _INLINE_HOT_KEYS:
-        salts = F.create_map(*(F.lit(number) for entry in few for number in entry))[key_hash]
-        return lambda table, _: table.withColumn("_salts", F.coalesce(salts, F.lit(1)))
+        salts = F.create_map(*(F.lit(number) for entry in few for number in entry)).cast("map<bigint, int>")
+        return lambda table, _: table.withColumn("_salts", F.coalesce(salts[key_hash], F.lit(1)))
 
     hot, n_hot = materialize_measured(hot)
 

@@ -31,6 +31,12 @@ def test_a_salted_join_equals_the_plain_join(spark, skewed, set_limits, how):
     assert_same_rows(salted, skewed.join(lookup, "key", how))
 
 
+def test_null_may_be_the_only_hot_key(spark, skewed, set_limits):
+    set_limits(rowsPerSalt=100)
+    rows, lookup = skewed.where(~F.col("key").eqNullSafe(0)), spark.range(50).toDF("key")
+    assert_same_rows(join_hot_keys(rows, lookup, "key", "left", spread_by="id"), rows.join(lookup, "key", "left"))
+
+
 def test_a_salted_join_spreads_the_hot_key(spark, skewed, set_limits):
     set_limits(rowsPerSalt=30)
     lookup = spark.range(100).toDF("key").hint("merge")

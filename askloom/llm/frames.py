@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askloom.functions.columns import ColumnOrName, as_column
-from askloom.llm.buffers import slices
+from askloom.llm.buffers import release_memory, slices
 
 
 def as_text(text: ColumnOrName) -> Column:
@@ -31,7 +31,9 @@ def sliced_udf(function: Callable[[pa.Array], pa.Array], result_type: str) -> Ca
     """An Arrow UDF over strings or binaries without nulls that hands ``function`` a few megabytes at a time."""
 
     def over_slices(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in slices(values)])
+        results = pa.concat_arrays([function(part) for part in slices(values)])
+        release_memory()
+        return results
 
     return F.arrow_udf(over_slices, result_type)
 

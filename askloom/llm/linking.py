@@ -140,10 +140,10 @@ def group_near_copies(
     groups = _groups(canopies, materialize(_texts_of(canopies, nodes, docs)), measure, block_weight)
 
     with_roots = groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct())
-    linked = materialize(nodes.select("node", "digest", "identity").join(with_roots, "node"))
+    linked = materialize(nodes.select("node", "identity").join(with_roots, "node"))
     keepers = linked.groupBy("root").agg(F.min("identity").alias("keeper"))
-    moved = join_hot_keys(linked, keepers, "root", spread_by="node").select("digest", "keeper")
-    by_digest = nodes.join(moved, "digest", "left").select("digest", F.coalesce("keeper", "identity").alias("keeper"))
+    moved = join_hot_keys(linked, keepers, "root", spread_by="node").select("node", "keeper")
+    by_digest = nodes.join(moved, "node", "left").select("digest", F.coalesce("keeper", "identity").alias("keeper"))
     grouped = join_hot_keys(rows.drop("signature"), by_digest, "digest", "left", spread_by="identity")
     return grouped.select("identity", "size", F.coalesce("keeper", "identity").alias("keeper"))
 

@@ -6,26 +6,14 @@ from pyspark.sql import functions as F
 from askloom.llm import bpe, language, minhash, packing, privacy, quality, secrets, toxicity
 from askloom.llm.sampling import in_fold
 from askloom.llm.spans import of_kinds, spelled_out
+from askloom.llm.tables import read_documents, read_labels
 from askloom.llm.toxicity_training import labelled_texts, train_toxicity_model
 from askloom.session import materialize
-from askloom.sources.tables import read_parquet
 
-DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-LABELS = "doc_id bigint, toxic bigint"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 2
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus, ready for costly work on each text."""
-    return read_parquet(spark, f"{data_dir}/documents.parquet", DOCUMENTS, spread=True)
-
-
-def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The toxicity labels that some documents have."""
-    return read_parquet(spark, f"{data_dir}/labels.parquet", LABELS)
-
-
 def _span_report(*kinds: str) -> list[Column]:
     """The number of spans of each given kind, a digest of those spans, and all spans as text."""
     spans = F.col("spans")

@@ -10,13 +10,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from askloom.functions.hashing import DEFAULT_SEED, lot
 from askloom.llm.buffers import cut_list, record
 from askloom.llm.frames import as_text, sliced_udf, with_fields
 from askloom.llm.fuzzy import MAX_WORD_LENGTH, LexiconTrie
 from askloom.llm.sampling import bounded_sample
 from askloom.llm.toxicity import PRIOR_WEIGHTS, ToxicityModel, Words, score_toxicity
 from askloom.operators.skew import Lookup
-from askloom.session import materialize
+from askloom.session import materialize, materialize_measured
 
 # An abusive term is taken to be this many times as frequent in toxic texts as in clean ones.
 _LIFT = 100
@@ -30,10 +31,17 @@ _PRIOR_OBSERVATIONS, _CURVE_STIFFNESS = 1.0, 0.2
 _NEWTON_STEPS = 50
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``toxic`` for the documents whose ``doc_id`` has a label of 0 or 1. Where both occur, 1 holds."""
+def labelled_texts(docs: DataFrame, labels: DataFrame, ids_per_label: int = 150_000) -> DataFrame:
+    """``text`` and ``toxic`` for documents whose ``doc_id`` has a label of 0 or 1. Where both occur, 1 holds.
+
+    Of a label with more ids than ``ids_per_label``, about so many are drawn. That is plenty to learn from,
+    and few enough to send to the documents, so no text is shuffled.
+    """
     verdicts = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    return Lookup.of(verdicts).attach(docs.select("doc_id", "text"), "doc_id").drop("doc_id")
+    verdicts, n_clean, n_toxic = materialize_measured(verdicts, F.sum(1 - F.col("toxic")), F.sum("toxic"))
+    n_alike = F.when(F.col("toxic") == 1, n_toxic).otherwise(n_clean)
+    drawn = verdicts.where(lot(DEFAULT_SEED, "doc_id") * n_alike < ids_per_label)
+    return Lookup.of(drawn).attach(docs.select("doc_id", "text"), "doc_id").drop("doc_id")
 
 
 def _split_words(texts: pa.Array) -> pa.Array:

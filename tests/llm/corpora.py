@@ -6,7 +6,7 @@ import string
 
 import pyarrow.parquet as pq
 
-from askloom.llm.jobs import DOCUMENTS, LABELS
+from askloom.llm.tables import DOCUMENTS, LABELS
 from tests.support import arrow_rows, frame
 
 ODD_TEXTS = [

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from askloom.cli import all_jobs, main
 from askloom.llm import bpe, fingerprints, jobs, language, minhash, packing, privacy, quality, secrets, toxicity
 from tests.llm.corpora import ODD_TEXTS, documents, sentence, write_corpus
 from tests.support import frame, tuples
@@ -63,3 +64,9 @@ def test_extra_columns_and_broken_utf8_change_nothing(spark, operators, name):
     expected = operators[name](docs).drop("text")
     crowded = operators[name](docs.select("doc_id", broken, *(F.lit("x").alias(column) for column in CLASHING)))
     assert tuples(crowded.select(expected.columns)) == tuples(expected)
+
+
+def test_the_command_line_offers_exactly_these_jobs(spark, tmp_path):
+    assert list(all_jobs([jobs]).values()) == JOBS
+    main(["rate_quality", write_corpus(tmp_path, [(1, sentence(1))]), "--output", f"{tmp_path}/out"], spark, [jobs])
+    assert spark.read.parquet(f"{tmp_path}/out").first().kept

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from askloom.llm.jobs import read_documents
+from askloom.llm.tables import read_documents
 from askloom.sources.folders import read_latest_version
 from tests.llm.corpora import ODD_TEXTS, by_id, sentence, write_corpus
 from tests.llm.test_odd_tables import CLASHING

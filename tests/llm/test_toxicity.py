@@ -11,7 +11,7 @@ import pytest
 from askloom.llm.fuzzy import LexiconTrie, allowed_edits
 from askloom.llm.jobs import rate_toxicity
 from askloom.llm.toxicity import THRESHOLD, ToxicityModel, drop_toxic
-from askloom.llm.toxicity_training import train_toxicity_model
+from askloom.llm.toxicity_training import labelled_texts, train_toxicity_model
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, jumbles, prose, sentence, write_corpus
 from tests.support import frame, table_rows
 
@@ -76,6 +76,12 @@ def test_training_ignores_near_copies_and_spares_ordinary_words(spark):
     assert [is_toxic(model, text) for text in texts] == [True, True, True, False, False]
 
 
+def test_only_the_common_label_is_thinned_out(spark):
+    docs = spark.range(5_000).selectExpr("id AS doc_id", "'text' AS text", "CAST(id < 50 AS INT) AS toxic")
+    counts = dict(labelled_texts(docs, docs, ids_per_label=200).groupBy("toxic").count().collect())
+    assert counts[1] == 50 and 150 < counts[0] < 250
+
+
 def test_held_out_labels_are_predicted(spark, large_dir):
     labels = {row["doc_id"]: row for row in table_rows(large_dir, "labels")}
     rows = [row for row in by_id(rate_toxicity(spark, large_dir)) if row["held_out"] and row["doc_id"] in labels]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askloom.llm import jobs, minhash, privacy, quality, toxicity
+from askloom.llm.tables import read_documents, read_labels
 from askloom.llm.toxicity_training import labelled_texts, train_toxicity_model
 from askloom.session import apply_job_defaults
 from askloom.sources.folders import write_version
@@ -21,7 +22,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic documents, as learned from the labelled ones of the whole corpus. Null and empty texts stay."""
-    examples = labelled_texts(jobs.read_documents(spark, sf_dir), jobs.read_labels(spark, sf_dir))
+    examples = labelled_texts(read_documents(spark, sf_dir), read_labels(spark, sf_dir))
     return toxicity.drop_toxic(docs, train_toxicity_model(examples))
 
 
@@ -59,7 +60,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Run all stages over the documents. Each result is stored under ``corpus/<stage>`` and read back for the next."""
     workspace = open_workspace(spark, workspace)
-    docs = jobs.read_documents(spark, sf_dir)
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = write_version(stage(spark, docs, sf_dir), workspace.path("corpus", name))
     return docs

@@ -28,7 +28,7 @@ _AFTER_THE_END = 0
 _TAPE_LENGTH = 2**16
 # Once only so many texts are still being walked, a plain loop is faster than arrays.
 _FEW_TEXTS = 12
-_WALKED_BYTES = 8_000_000
+_WALKED_BYTES = 12_000_000
 _HEX_DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 _GRAM = 4
 
@@ -141,20 +141,20 @@ class EditEmbedding:
         longest_first = np.argsort(-np.diff(offsets))
         starts, lengths = offsets[longest_first], np.diff(offsets)[longest_first].tolist()
         first_places = np.arange(self.n_walks) * (_TAPE_LENGTH // self.n_walks)
-        clocks = np.repeat(first_places.astype(np.uint16)[:, None], len(lengths), axis=1)
-        done = 0
+        clocks, done = np.tile(first_places.astype(np.uint16), len(lengths)), 0
+        whole_rows = stays.view(f"V{self.n_walks}").ravel()
         for n_active in range(len(lengths), _FEW_TEXTS, -1):
-            clocks, starts = clocks[:, :n_active], starts[:n_active]
+            clocks, starts = clocks[: n_active * self.n_walks], starts[:n_active]
             for position in range(done, lengths[n_active - 1]):
                 here = starts + position
-                waits = self._waits.take(clocks + tape_offsets.take(here))
+                waits = self._waits.take(clocks + tape_offsets.take(here).repeat(self.n_walks))
                 clocks += waits
-                stays[here] = waits.T
+                whole_rows[here] = waits.view(whole_rows.dtype)
             done = lengths[n_active - 1]
 
         for text in range(min(_FEW_TEXTS, len(lengths))):
             rest = slice(starts[text] + done, starts[text] + lengths[text])
-            self._walk_alone(tape_offsets[rest], clocks[:, text].tolist(), stays[rest])
+            self._walk_alone(tape_offsets[rest], clocks.reshape(-1, self.n_walks)[text].tolist(), stays[rest])
         return stays
 
     def _walk_alone(self, tape_offsets: np.ndarray, clocks: list[int], stays: np.ndarray) -> None:

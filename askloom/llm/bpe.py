@@ -16,10 +16,10 @@ from typing import Self
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askloom.llm.buffers import cut_bytes, flat_bytes, offsets_of, ranges
+from askloom.llm.buffers import cut_bytes, flat_bytes, offsets_of, ranges, record
 from askloom.llm.frames import as_text, model_udf, with_fields
 from askloom.llm.pretokenizer import word_bounds
 
@@ -230,6 +230,15 @@ class Tokenizer:
         texts = cut_bytes(data, token_offsets[offsets // ID_BYTES]).to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, and what they decode to."""
+        ids = self.encode(texts)
+        return record(ids=ids, decoded=self.decode(ids))
+
+
+def _n_tokens() -> Column:
+    return F.floor(F.length("ids") / ID_BYTES)
+
 
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add each whole text's ``ids``, a binary of little-endian unsigned 32-bit integers, and ``n_tokens``.
@@ -238,7 +247,7 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """
     encode = model_udf(docs.sparkSession, tokenizer.encode, "binary")
     encoded = with_fields(docs, F.struct(encode(as_text("text")).alias("ids")))
-    return encoded.withColumn("n_tokens", F.floor(F.length("ids") / ID_BYTES))
+    return encoded.withColumn("n_tokens", _n_tokens())
 
 
 def decode_ids(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -248,3 +257,9 @@ def decode_ids(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """
     decode = model_udf(rows.sparkSession, tokenizer.decode, "string")
     return with_fields(rows, F.struct(decode(F.coalesce("ids", F.lit(b""))).alias("decoded")))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """``encode_texts`` followed by ``decode_ids``, with one Python worker for each task instead of two."""
+    both = model_udf(docs.sparkSession, tokenizer.round_trip, "ids binary, decoded string")
+    return with_fields(docs, both(as_text("text"))).withColumn("n_tokens", _n_tokens())

@@ -81,7 +81,6 @@ def rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trip_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and report digests of the ids and of the decoded text."""
-    tokenizer = bpe.Tokenizer.load(TOKENIZER_FILE, tokenizer_dir)
-    both = bpe.decode_ids(bpe.encode_texts(read_documents(spark, data_dir), tokenizer), tokenizer)
+    both = bpe.encode_and_decode(read_documents(spark, data_dir), bpe.Tokenizer.load(TOKENIZER_FILE, tokenizer_dir))
     digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return both.select("doc_id", "n_tokens", *digests)

@@ -4,13 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askloom.operators.skew import join_hot_keys
-from askloom.session import materialize, materialize_measured
-
-
-def _without_estimates(stored: DataFrame) -> DataFrame:
-    """A checkpoint keeps its plan's size estimate. Each self-join squares that number, until planning stalls on it."""
-    spark = stored.sparkSession
-    return DataFrame(spark._jsparkSession.createDataFrame(stored._jdf.javaRDD(), stored._jdf.schema()), spark)
+from askloom.session import materialize_measured
+from askloom.sources.folders import write_version
+from askloom.workspace import open_workspace
 
 
 def _with_root_of(rows: DataFrame, column: str, forest: DataFrame, spread_by: str) -> DataFrame:
@@ -20,12 +16,18 @@ def _with_root_of(rows: DataFrame, column: str, forest: DataFrame, spread_by: st
 
 
 def _flattened(forest: DataFrame) -> DataFrame:
-    """Let each node point to its pointer's target until all point to roots. Every pass halves the depth."""
-    forest, n_moved = materialize(forest), 1
-    while n_moved:
-        jumped, n_moved = materialize_measured(_with_root_of(forest, "root", forest, "node"), F.count("above"))
-        forest = _without_estimates(jumped.select("node", F.coalesce("above", "root").alias("root")))
-    return forest
+    """Let each node point to its pointer's target until all point to roots. Every pass halves the depth.
+
+    Each pass is written as a table in the shared folder. A checkpoint would keep its plan's size estimate,
+    which every self-join squares until planning stalls on the number.
+    """
+    path = open_workspace(forest.sparkSession).path("forest")
+    forest = write_version(forest, path)
+    while True:
+        jumped = write_version(_with_root_of(forest, "root", forest, "node"), path)
+        if jumped.where(F.col("above").isNotNull()).isEmpty():
+            return forest
+        forest = jumped.select("node", F.coalesce("above", "root").alias("root"))
 
 
 def _between_trees(links: DataFrame, forest: DataFrame) -> DataFrame:

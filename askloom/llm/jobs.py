@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askloom.llm import bpe, language, minhash, packing, privacy, quality, secrets, toxicity
+from askloom.llm import bpe, fingerprints, language, minhash, packing, privacy, quality, secrets, toxicity
 from askloom.llm.sampling import in_fold
 from askloom.llm.spans import of_kinds, spelled_out
 from askloom.llm.tables import read_documents, read_labels
@@ -65,6 +65,16 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return minhash.near_duplicate_groups(read_documents(spark, data_dir), banding)
 
 
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a fingerprint that a few edits change only a little."""
+    return fingerprints.fingerprint_texts(read_documents(spark, data_dir)).select("doc_id", "fingerprint")
+
+
+def group_edited_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that differ by a few edited characters."""
+    return fingerprints.edited_copy_groups(read_documents(spark, data_dir))
+
+
 def scan_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the credentials and keys in every document."""
     found = secrets.find_secrets(read_documents(spark, data_dir))
@@ -79,6 +89,11 @@ def rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*first, *(name for name in judged.columns if name not in first))
 
 
+def ablate_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the documents and words that each quality rule alone decides, under each policy."""
+    return quality.rule_ablations(quality.build_ledger(read_documents(spark, data_dir)))
+
+
 def round_trip_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and report digests of the ids and of the decoded text."""
     both = bpe.encode_and_decode(read_documents(spark, data_dir), bpe.Tokenizer.load(TOKENIZER_FILE, tokenizer_dir))

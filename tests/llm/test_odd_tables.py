@@ -14,6 +14,8 @@ JOBS = [
     jobs.pack_documents,
     jobs.rate_toxicity,
     jobs.group_near_duplicates,
+    jobs.fingerprint_documents,
+    jobs.group_edited_copies,
     jobs.scan_for_secrets,
     jobs.rate_quality,
     jobs.round_trip_tokens,
@@ -24,7 +26,7 @@ CLASHING = """
 """.split()
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", [*JOBS, jobs.ablate_quality_rules])
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path, [])).collect() == []
 
@@ -67,6 +69,6 @@ def test_extra_columns_and_broken_utf8_change_nothing(spark, operators, name):
 
 
 def test_the_command_line_offers_exactly_these_jobs(spark, tmp_path):
-    assert list(all_jobs([jobs]).values()) == JOBS
+    assert set(all_jobs([jobs]).values()) == {*JOBS, jobs.ablate_quality_rules}
     main(["rate_quality", write_corpus(tmp_path, [(1, sentence(1))]), "--output", f"{tmp_path}/out"], spark, [jobs])
     assert spark.read.parquet(f"{tmp_path}/out").first().kept

@@ -1,6 +1,7 @@
 """Models that complete prompts."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from askloom.functions.columns import computed_once, let
 from askloom.functions.text import sentences, shared_count, token_runs, tokens
 from askloom.models.batch import ModelRole
-from askloom.program import field_prefix
+from askloom.program import Program, field_prefix
 
 
 class LanguageModel(ABC):
@@ -19,8 +20,11 @@ class LanguageModel(ABC):
     # Whether a completion is the response prefix and a quotation, which may hold that prefix again.
     quotes_context = False
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        """Add whatever depends only on ``question`` and ``context``, before programs multiply the rows."""
+    def prepare(self, rows: DataFrame, programs: Sequence[Program] | None = None) -> DataFrame:
+        """Do the work that all prompts with one ``question`` and ``context`` share. Prepared rows stay as they are.
+
+        The rows will run under each of ``programs``, or else under their own ``program`` column.
+        """
         return rows
 
     @abstractmethod
@@ -48,9 +52,16 @@ class ExtractiveModel(LanguageModel):
     model_id = "extractive"
     quotes_context = True
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        """Split every hit into sentences and compare those with the question."""
-        return rows.withColumn("_sentences", _compared_sentences())
+    def prepare(self, rows: DataFrame, programs: Sequence[Program] | None = None) -> DataFrame:
+        """Compare each hit's sentences with the question, and keep those of their tokens that instructions hold."""
+        if "_sentences" in rows.columns:
+            return rows
+        if programs is None:
+            instructions = F.col("program.instructions")
+        else:
+            instructions = F.lit(" ".join(program.instructions or "" for program in programs))
+        instructed = rows.withColumn("_instructed", tokens(instructions))
+        return instructed.withColumn("_sentences", _compared_sentences()).drop("_instructed")
 
     def complete(self, prompts: DataFrame) -> DataFrame:
         """Quote the best passage behind the program's response prefix."""
@@ -60,15 +71,16 @@ class ExtractiveModel(LanguageModel):
 # The expressions below are the same for every table, and building them takes many calls into the JVM.
 @cache
 def _compared_sentences() -> Column:
-    def compare(asked: Column) -> Column:
+    def compare(asked: Column, instructed: Column) -> Column:
         def describe(held: Column) -> Column:
-            return F.struct(held.alias("tokens"), shared_count(held, asked).alias("n_asked"))
+            relevant = F.array_intersect(held, instructed)
+            return F.struct(relevant.alias("tokens"), shared_count(held, asked).alias("n_asked"))
 
         return F.transform(
             "context.page_content", lambda text: F.transform(F.transform(sentences(text), token_runs), describe)
         )
 
-    return let(tokens("question"), compare)
+    return let(tokens("question"), lambda asked: let(F.col("_instructed"), lambda told: compare(asked, told)))
 
 
 @cache

@@ -1,7 +1,7 @@
 """The question-answering program over a table: retrieve, format, call the model, parse."""
 
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,7 +74,7 @@ def generate(rows: DataFrame, model: LanguageModel, programs: Sequence[Program]
     obstacle = F.when(F.col("question").isNull(), "no_question")
     if "retrieval_error" in rows.columns:
         obstacle = obstacle.otherwise(F.col("retrieval_error"))
-    prepared = model.prepare(rows)
+    prepared = model.prepare(rows, programs)
     prompts = render_prompt(prepared if programs is None else with_programs(prepared, programs))
     return model.complete(prompts.withColumn("prompt", F.when(obstacle.isNull(), F.col("prompt")))).withColumns(
         {"completion": F.when(obstacle.isNull(), F.col("completion")), "error": F.coalesce(obstacle, "error")}
@@ -94,6 +94,14 @@ def respond(rows: DataFrame, model: LanguageModel, programs: Sequence[Program] |
     return parse_completion(completed, field_prefix(F.col("program"), "response"), model.quotes_context)
 
 
+def retrieve_for_program(
+    questions: DataFrame, id_col: str, index: DataFrame, models: Models, program: Program, method: Method = "exact"
+) -> DataFrame:
+    """Add the ``context`` that a program asks for. The model prepares it once for each different question."""
+    prepare = partial(models.language_model.prepare, programs=[program])
+    return retrieve_context(questions, id_col, index, models.embedder, program.k, method, per_question=prepare)
+
+
 def rag_answer(
     requests: DataFrame,
     id_col: str,
@@ -111,7 +119,7 @@ def rag_answer(
     """
     if agent_mode:
         requests = materialize(last_message(requests).drop("messages").dropDuplicates([id_col]))
-    found = retrieve_context(requests, id_col, index, models.embedder, program.k, method)
+    found = retrieve_for_program(requests, id_col, index, models, program, method)
     answers = respond(found, models.language_model, [program])
     return answers.withColumn("prediction", F.col("response") if agent_mode else F.struct("response"))
 

@@ -1,6 +1,6 @@
 """Finding the chunks nearest to questions and packing them into context."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,6 +80,7 @@ def _question_queries(questions: DataFrame, embedder: Embedder, k: int, keep_err
             digest("question").alias("query_id"),
             *space_and_vector("embedding"),
             F.lit(k).cast("bigint").alias("k"),
+            "question",
             "embedding_error",
         )
     )
@@ -161,22 +162,27 @@ def retrieve_context(
     method: Method = "exact",
     text_col: str = "page_content",
     columns: Sequence[str] = HIT_COLUMNS,
+    per_question: Callable[[DataFrame], DataFrame] = lambda contexts: contexts,
 ) -> DataFrame:
     """Add to every row the ``context`` for its ``question``, an empty list if nothing matches.
 
     A hit holds its key and score, the index's ``columns``, and its ``text_col`` as ``page_content``. These
     are fetched for the winners alone. ``retrieval_error`` says why a question could not be embedded.
+    ``per_question`` may add columns from ``question`` and ``context``. It sees a recurring question only once.
     """
     queries = _question_queries(questions, embedder, k, keep_errors=True)
     hits, n_hits = materialize_measured(_search(queries, index, [CHUNK_KEY], method))
-    failures = queries.rows.select("query_id", "embedding_error").dropna()
     contexts = (
         attach_chunks(hits.withColumnRenamed(CHUNK_KEY, "chunk_id"), "query_id", index, n_hits, text_col, columns)
-        .unionByName(failures, allowMissingColumns=True)
+        .unionByName(queries.rows.select("query_id", "question", "embedding_error"), allowMissingColumns=True)
         .groupBy("query_id")
-        .agg(_ranked_hits(columns).alias("context"), F.max("embedding_error").alias("retrieval_error"))
+        .agg(
+            F.max("question").alias("question"),
+            _ranked_hits(columns).alias("context"),
+            F.max("embedding_error").alias("retrieval_error"),
+        )
     )
-    found = _join_by_question(questions, id_col, contexts, "left")
+    found = _join_by_question(questions, id_col, per_question(contexts).drop("question"), "left")
     return found.withColumn("context", F.coalesce("context", F.array()))
 
 

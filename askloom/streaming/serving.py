@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from askloom.functions.clock import MILLISECOND, floor_div, micros_between
 from askloom.models import Models
-from askloom.operators.answering import TRACE_STEPS, respond
+from askloom.operators.answering import TRACE_STEPS, respond, retrieve_for_program
 from askloom.operators.requests import validate_requests
-from askloom.operators.retrieval import retrieve_context, summarize_hits, vector_search
+from askloom.operators.retrieval import summarize_hits, vector_search
 from askloom.program import Program
 from askloom.session import materialize
 from askloom.sources.folders import BatchLog
@@ -94,7 +94,7 @@ def answer_stream(requests: DataFrame, program: Program, index: DataFrame, model
         times = {"received_at": _now()}
         refused = batch.where(~F.col("valid"))
         quarantine.append(refused, batch_id)
-        found = retrieve_context(batch.where("valid"), "request_id", index, models.embedder, program.k)
+        found = retrieve_for_program(batch.where("valid"), "request_id", index, models, program)
         times["retrieved_at"] = _now()
         answers = respond(found, models.language_model, [program]).withColumns(outcome)
         answers = materialize(answers.select(*REQUEST_COLUMNS, *outcome, "question", "completion", "response", "error"))

@@ -10,7 +10,7 @@ from askloom.models import OFFLINE_MODELS
 from askloom.operators.answering import rag_answer
 from askloom.operators.chunks import chunk_documents
 from askloom.operators.requests import last_message
-from askloom.operators.retrieval import collect_context
+from askloom.operators.retrieval import collect_context, retrieve_context
 from askloom.plans import answering, answering_sql, shared_sql
 from askloom.plans.inputs import searchable_entries
 from tests.odd_tables import chat
@@ -35,6 +35,20 @@ def test_agent_mode_gives_a_string_and_the_other_mode_a_record(spark, odd_dir):
     assert prediction == Row(response="Never share a gateway token!")
 
 
+def test_work_on_a_context_is_done_once_for_a_recurring_question(spark, odd_dir):
+    popular, seen = "May I share a gateway token?", []
+
+    def count_hits(contexts):
+        seen.extend(row.question for row in contexts.collect())
+        return contexts.withColumn("n_hits", F.size("context"))
+
+    asked = frame(spark, "id bigint, question string", enumerate([popular] * 600 + ["?", None]))
+    index = searchable_entries(spark, odd_dir, OFFLINE_MODELS)
+    found = retrieve_context(asked, "id", index, OFFLINE_MODELS.embedder, k=2, per_question=count_hits)
+    assert sorted(seen) == ["?", popular]
+    assert tuples(found.groupBy("question", "n_hits").count()) == [(None, None, 1), ("?", 0, 1), (popular, 2, 600)]
+
+
 def test_context_is_a_list_of_records_or_a_record_of_lists(spark):
     schema = "id bigint, rank bigint, chunk_id bigint, score double, source string, page_content string"
     hits = frame(spark, schema, [(1, 2, 7, 0.9, None, "second"), (1, 1, 8, None, "a.html", "first")])

@@ -15,6 +15,8 @@ DEFAULT_LIMITS = {
     "rowsPerSalt": 20_000,
     # The same for a question. Each of its rows is answered on its own, which is slow work.
     "questionsPerSalt": 250,
+    # The same for the entities of a text. Each is weighed against all of the text's terms.
+    "entitiesPerSalt": 64,
     # Rows of one trace, conversation or sheet that are handled together.
     "spansPerTrace": 128,
     "messagesPerPart": 10_000,

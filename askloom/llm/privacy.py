@@ -1,7 +1,7 @@
 """Information-theoretic sanitisation of personal data, in DataFrame functions only.
 
 Patterns find the *entities* to protect: addresses and numbers that identify someone. Removing them is not
-enough where a word beside them, such as a rare surname, gives them away. Following Sánchez and Batet (2016),
+enough where a word in their text, such as a rare surname, gives them away. Following Sánchez and Batet (2016),
 the *disclosure* of an entity by a term is their pointwise mutual information over the corpus, as a share
 of the entity's own information content. It is 1 when the term never occurs without the entity.
 """
@@ -14,15 +14,13 @@ from pyspark.sql import functions as F
 
 from askloom.functions.columns import computed_once, is_true, let
 from askloom.llm.frames import as_text, columns_except, count_smaller
-from askloom.llm.spans import find_spans, no_spans, placeholder, redact, with_excerpts
+from askloom.llm.spans import find_spans, no_spans, placeholder, redact, running, with_excerpts
 from askloom.operators.skew import Lookup, join_hot_keys
 from askloom.session import materialize
 
 GENERALISED, REMOVED = "generalised", "removed"
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _TERM = f"{_TERM_CHARACTER}++"
-# The first and the last run in an excerpt may be parts of longer terms.
-_INNER_TERM = rf"(?<!^|{_TERM_CHARACTER}){_TERM}(?!\z)"
 
 
 def _digits(match: Column) -> Column:
@@ -75,14 +73,13 @@ def first_letters(term: Column) -> Column:
 class DisclosurePolicy:
     """When a term gives an entity away, and what may stand in for it.
 
-    A term and an entity occur together where at most ``window`` characters beside the entity hold the term.
-    By default one such text is enough, since a name that the corpus has only once, beside an address, is as
-    revealing as a term can be. Raise ``min_texts`` to spare words that are merely rare. ``generalise`` maps a
-    term to a broader label that is not itself a term.
+    A term and an entity occur together in every document that holds both, however far apart. They must share
+    ``min_texts`` different texts. By default one is enough, since a name that the corpus has only once, in a text
+    with an address, is as revealing as a term can be. Raise it to spare words that are merely rare, and such
+    names with them. ``generalise`` maps a term to a broader label that is not itself a term.
     """
 
     max_disclosure: float = 0.95
-    window: int = 60
     min_texts: int = 1
     generalise: Callable[[Column], Column] = first_letters
 
@@ -99,61 +96,94 @@ def entity_spans(text: Column) -> Column:
     return F.when(text.rlike("[0-9@]"), F.concat(*by_kind)).otherwise(no_spans())
 
 
-def _terms_and_labels(text: Column, pattern: str, policy: DisclosurePolicy) -> Column:
-    distinct_terms = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pattern), 0))
+def _terms_and_labels(text: Column, policy: DisclosurePolicy) -> Column:
+    distinct_terms = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
     return let(distinct_terms, lambda terms: F.concat(terms, F.array_distinct(F.transform(terms, policy.generalise))))
 
 
-def _mentions(texts: DataFrame, window: int) -> DataFrame:
-    """Each mention of an ``entity`` with its ``context``, and a row without context for each entity of a document."""
+def _holders(texts: DataFrame) -> DataFrame:
+    """Each different ``text`` that has entities, with its ``text_key``, ``n_copies`` and distinct ``entities``."""
     text = F.col("text")
 
-    def describe(excerpt: Callable[[Column, Column], Column]) -> Column:
-        def mention(span: Column) -> Column:
-            start, end = span["start"] + 1, span["end"] + 1
-            value = F.when(span["kind"] == "email", F.lower(excerpt(start, end))).otherwise(excerpt(start, end))
+    def identify(excerpt: Callable[[Column, Column], Column]) -> Column:
+        def entity(span: Column) -> Column:
+            match = excerpt(span["start"], span["end"])
+            value = F.when(span["kind"] == "email", F.lower(match)).otherwise(match)
             value = F.when(span["kind"].isin("card", "phone"), _digits(value)).otherwise(value)
-            sides = excerpt(F.greatest(start - window - 1, F.lit(0)), start), excerpt(end, end + window + 1)
-            return F.struct(F.xxhash64(span["kind"], value).alias("entity"), F.concat_ws(" ", *sides).alias("context"))
+            return F.xxhash64(span["kind"], value)
 
-        return F.transform("spans", mention)
+        return F.array_distinct(F.transform("spans", entity))
 
-    def with_presences(mentions: Column) -> Column:
-        entities = F.array_distinct(mentions["entity"])
-        bare = F.transform(entities, lambda entity: F.struct(entity.alias("entity"), F.lit(None).alias("context")))
-        return F.concat(mentions, bare)
+    return (
+        texts.withColumn("spans", computed_once(entity_spans(text)))
+        .where(F.size("spans") > 0)
+        .groupBy(F.xxhash64(text).alias("text_key"), text, with_excerpts(text, identify).alias("entities"))
+        .agg(F.count("*").alias("n_copies"))
+    )
+
+
+def _presences(holders: DataFrame) -> DataFrame:
+    """``text_key``, ``n_copies``, an ``entity`` of that text and the number of its documents, ``n_entity``.
 
-    found = texts.withColumn("spans", computed_once(entity_spans(text))).where(F.size("spans") > 0)
-    mentions = let(with_excerpts(F.concat(F.lit(" "), text, F.lit(" ")), describe), with_presences)
-    # The key is made in a step of its own, or else the text would be hashed again for every mention.
-    return found.withColumn("text_key", F.xxhash64(text)).select("text_key", F.inline(mentions))
+    Entities that stand in exactly the same texts are given away by the same terms, so one represents them all.
+    """
+    held = holders.select("text_key", "n_copies", F.explode("entities").alias("entity"))
+    texts_digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "text_key")) for half in range(2)))
+    representatives = (
+        held.groupBy("entity")
+        .agg(F.sum("n_copies").alias("n_entity"), texts_digest.alias("texts"))
+        .groupBy("texts", "n_entity")
+        .agg(F.min("entity").alias("entity"))
+    )
+    return join_hot_keys(held, representatives.drop("texts"), "entity", spread_by="text_key")
+
+
+def _revealing_terms(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """``text_key`` and each ``term`` of that text that gives one of its entities away, possibly repeated."""
+    # Counting one document more than there are leaves some information even to an entity that is in all of them.
+    rarity = F.lit(texts.count() + 1) / F.col("n_entity")
 
+    def reveals(n_together: Column) -> Column:
+        return 1 + F.log(n_together / F.col("n_term")) / F.log(rarity) > policy.max_disclosure
 
-def _disclosures(texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """``text_key``, ``term`` and the term's ``disclosure`` of an entity that it stands beside in that text."""
-    copies = mentions.where(F.col("context").isNull()).groupBy("entity", "text_key").agg(F.count("*").alias("n_copies"))
-    entities = copies.groupBy("entity").agg(F.sum("n_copies").alias("n_entity"))
+    holders = materialize(_holders(texts))
+    term = F.explode(_terms_and_labels(F.col("text"), policy)).alias("term")
+    frequencies = texts.select(term).groupBy("term").agg(F.count("*").alias("n_term"))
+    vocabularies = (
+        join_hot_keys(holders.select("text_key", term), frequencies, "term", spread_by="text_key")
+        .groupBy("text_key")
+        .agg(F.collect_list(F.struct("term", "n_term")).alias("terms"))
+    )
+    presences = materialize(_presences(holders))
+    # A pair shares no more documents than its rarer half has. If even that many would not reveal, it needs no count.
     sightings = materialize(
-        join_hot_keys(copies, entities, "entity", spread_by="text_key")
-        .join(mentions.dropna(subset="context").distinct(), ["entity", "text_key"])
-        .withColumn("term", F.explode(_terms_and_labels(F.col("context"), _INNER_TERM, policy)))
-        .drop("context")
-        .distinct()
+        join_hot_keys(presences, vocabularies, "text_key", spread_by="entity", limit="entitiesPerSalt")
+        .select(*presences.columns, F.inline("terms"))
+        .where(reveals(F.least("n_entity", "n_term")))
     )
-    pairs = materialize(
-        sightings.groupBy("entity", "term", "n_entity")
+    revealing = (
+        sightings.groupBy("entity", "term", "n_entity", "n_term")
         .agg(F.sum("n_copies").alias("n_together"), F.count("*").alias("n_texts"))
-        .where(F.col("n_texts") >= policy.min_texts)
+        .where((F.col("n_texts") >= policy.min_texts) & reveals(F.col("n_together")))
+        .select("entity", "term")
     )
+    return Lookup.of(revealing).attach(sightings, ["entity", "term"]).select("text_key", "term")
 
-    occurrences = texts.select(F.explode(_terms_and_labels(F.col("text"), _TERM, policy)).alias("term"))
-    frequencies = occurrences.groupBy("term").agg(F.count("*").alias("n_term"))
-    # Counting one document more than there are leaves some information even to an entity that is in all of them.
-    rarity = F.lit(texts.count() + 1) / F.col("n_entity")
-    disclosure = 1 + F.log(F.col("n_together") / F.col("n_term")) / F.log(rarity)
-    scored = join_hot_keys(pairs, frequencies, "term", spread_by="entity").withColumn("disclosure", disclosure)
-    revealing = scored.where(F.col("disclosure") > policy.max_disclosure).select("entity", "term", "disclosure")
-    return Lookup.of(revealing).attach(sightings, ["entity", "term"]).select("text_key", "term", "disclosure")
+
+def _outside(entities: Column, spans: Column) -> Column:
+    """The spans that do not lie wholly within one of the ``entities``."""
+
+    def uncovered(starts: Column, ends: Column) -> Column:
+        def sticks_out(span: Column) -> Column:
+            return ~is_true(F.get(ends, count_smaller(starts, span["start"] + 1) - 1) >= span["end"])
+
+        return F.filter(spans, sticks_out)
+
+    def against(ordered: Column) -> Column:
+        covered = running(ordered["end"], F.greatest)
+        return let(ordered["start"], lambda starts: let(covered, lambda ends: uncovered(starts, ends)))
+
+    return let(F.sort_array(F.transform(entities, lambda span: span.dropFields("kind"))), against)
 
 
 def _term_spans(text: Column, revealing: Column, policy: DisclosurePolicy) -> Column:
@@ -176,13 +206,14 @@ def _term_spans(text: Column, revealing: Column, policy: DisclosurePolicy) -> Co
 
 def _with_spans(docs: DataFrame, carried: Column, policy: DisclosurePolicy) -> DataFrame:
     texts = docs.select(as_text("text").alias("text"))
-    disclosures = _disclosures(texts, materialize(_mentions(texts, policy.window)), policy)
-    by_text = disclosures.groupBy("text_key").agg(F.sort_array(F.collect_set("term")).alias("revealing"))
+    terms = _revealing_terms(texts, policy)
+    by_text = terms.groupBy("text_key").agg(F.sort_array(F.collect_set("term")).alias("revealing"))
     keyed = docs.select(carried.alias("carried"), F.xxhash64(as_text("text")).alias("text_key"))
     # A short term weighs about as much as an id.
     size = F.sum(F.size("revealing") + F.floor(F.octet_length(F.concat_ws("", "revealing")) / 32))
     text = as_text("carried.text")
-    spans = F.concat(let(text, entity_spans), _term_spans(text, F.col("revealing"), policy))
+    term_spans = _term_spans(text, F.col("revealing"), policy)
+    spans = let(let(text, entity_spans), lambda entities: F.concat(entities, _outside(entities, term_spans)))
     joined = Lookup.of(by_text, size).attach(keyed, "text_key", "left")
     return joined.select("carried", computed_once(spans).alias("spans"))
 
@@ -190,8 +221,8 @@ def _with_spans(docs: DataFrame, carried: Column, policy: DisclosurePolicy) -> D
 def find_private_spans(docs: DataFrame, policy: DisclosurePolicy = DEFAULT_POLICY) -> DataFrame:
     """Add ``spans``: each text's entities, then its terms to generalise or remove, all by kind and start.
 
-    Frequencies are counted over all rows of ``docs``. A term that gives away an entity beside it is marked
-    throughout that text. A text without an entity, or a null one, has no spans.
+    Frequencies are counted over all rows of ``docs``. A term that gives an entity away is marked throughout
+    every text that holds that entity, except within an entity. A text without one, or a null text, has no spans.
     """
     return _with_spans(docs, F.struct(*columns_except(docs, ["spans"])), policy).select("carried.*", "spans")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from askloom.llm.tables import read_documents
 from askloom.sources.folders import read_latest_version
-from tests.llm.corpora import ODD_TEXTS, by_id, sentence, write_corpus
+from tests.llm.corpora import ODD_TEXTS, by_id, prose, sentence, write_corpus
 from tests.llm.test_odd_tables import CLASHING
 from tests.support import tuples
 
@@ -22,7 +22,10 @@ def test_every_stage_takes_effect(spark, tmp_path, workspace):
     data_dir = write_corpus(tmp_path, (clean | private | copies | toxic | junk).items(), labels)
     packed = corpus_pipeline.run(spark, data_dir, workspace)
 
-    sanitised = {60: f"{sentence(60)} {closing} ma*, [EMAIL]."}
+    # Like the surname, the random words of that text occur only with its address.
+    common_starts = {word[:2] for text in clean.values() for word in text.lower().split()}
+    hidden = " ".join(f"{word[:2]}*" if word[:2] in common_starts else "[REMOVED]" for word in prose(60, 80))
+    sanitised = {60: f"{hidden}. {closing} ma*, [EMAIL]."}
     expected = [clean | private | copies | toxic, clean | private | copies, clean | private, clean | sanitised]
     for (name, _), texts in zip(corpus_pipeline.STAGES[:-1], expected, strict=True):
         stored = read_latest_version(spark, workspace.path("corpus", name))

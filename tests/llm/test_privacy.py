@@ -85,10 +85,40 @@ def test_copies_count_as_one_text(spark, min_texts, name):
     assert by_id(sanitise(docs, DisclosurePolicy(min_texts=min_texts)))[0]["text"] == f"{name} has [EMAIL]"
 
 
-def test_only_whole_terms_inside_the_window_are_weighed(spark):
-    docs = documents(spark, ["marsh maple 10.0.0.1 mango march"] + ["many"] * 30)
-    for window, expected in [(11, "marsh ma* [IP] ma* march"), (12, "ma* ma* [IP] ma* ma*")]:
-        assert by_id(sanitise(docs, DisclosurePolicy(window=window)))[0]["text"] == expected
+def test_terms_are_weighed_at_any_distance(spark):
+    gaps = [" ", " many" * 500 + " "]
+    docs = documents(spark, [f"marsh{gap}maple 10.0.0.1 mango{gap}march" for gap in gaps] + ["many"] * 30)
+    assert [row["text"] for row in by_id(sanitise(docs))[:2]] == [f"ma*{gap}ma* [IP] ma*{gap}ma*" for gap in gaps]
+
+
+def test_distant_mentions_count_towards_disclosure(spark):
+    gaps = [" many" * n for n in (0, 1, 2, 3, 4, 5, 50, 60, 70, 80)]
+    docs = documents(spark, [f"Marlow{gap} ann@example.com" for gap in gaps] + ["many"] * 90)
+    assert [row["text"] for row in by_id(sanitise(docs))[:10]] == [f"ma*{gap} [EMAIL]" for gap in gaps]
+
+
+@pytest.mark.parametrize(("min_texts", "limits"), [(1, {}), (2, {"entitiesPerSalt": 1})])
+def test_marked_terms_are_those_of_counting_all_pairs(spark, set_limits, min_texts, limits):
+    pieces = [f"w{n} " for n in range(90)] + [f"w{n}@example.com " for n in range(12)] + ["and " * 20] * 20
+    texts = jumbles([*pieces, "10.0.0.1 twin 10.0.0.2 "], 70, 8)
+    texts += texts[:9]
+    terms = [set(re.findall(r"\w+", text)) for text in texts]
+    entities = [{text[start:end] for _, start, end in plain_spans(text)} for text in texts]
+
+    def reveals(term, entity):
+        shared = [text for n, text in enumerate(texts) if term in terms[n] and entity in entities[n]]
+        rarity = (len(texts) + 1) / sum(entity in held for held in entities)
+        share = len(shared) / sum(term in held for held in terms)
+        return len(set(shared)) >= min_texts and 1 + math.log(share, rarity) > 0.95
+
+    set_limits(**limits)
+    rows = by_id(find_private_spans(documents(spark, texts), DisclosurePolicy(min_texts=min_texts)))
+    marked = [sorted(span["start"] for span in row["spans"] if span["kind"] not in PLAIN_KINDS) for row in rows]
+    words = [re.finditer(r"(?<!\S)\w+(?!\S)", text) for text in texts]
+    assert any(marked) and marked == [
+        [word.start() for word in words[n] if any(reveals(word[0], entity) for entity in held)]
+        for n, held in enumerate(entities)
+    ]
 
 
 def test_salted_joins_give_the_same_texts_and_no_python_runs(letters, set_limits, capsys):

@@ -3,7 +3,8 @@
 A *walk* reads a text from the left. At each step it writes down the current character, and a random bit that
 depends on the step and the character says whether it moves on. All texts share those bits, so after an edit
 two walks soon fall into step again. A fingerprint samples a few bits at evenly spaced steps of several walks.
-Bands of those samples find candidates, and the true edit distance verifies them.
+Bands of those samples find candidates, and the true edit distance verifies them. Walks drift apart for good
+after some tens of edits, which a long text may well have, so bands of character grams find candidates too.
 """
 
 import math
@@ -31,6 +32,13 @@ _FEW_TEXTS = 12
 _WALKED_BYTES = 12_000_000
 _HEX_DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 _GRAM = 4
+_PAIR_SLOTS = 4_096
+_COMPARED_AT_ONCE = 2**20
+_NO_CHARACTER = 0x110000
+# Near copies keep 76% of their banded grams or more. They then share a band of 4 with a chance of
+# (76 / 124) ** 4, and none of 64 bands about once in 17,000 times.
+_EDITED_GRAMS_PERCENT = 24
+_GRAM_BANDS, _GRAMS_PER_BAND = 64, 4
 
 
 def _levels(n_chars: np.ndarray) -> np.ndarray:
@@ -74,24 +82,68 @@ class Fingerprints:
         return cls(packed[:, 0].astype(np.int64), samples.reshape(len(packed), -1, SAMPLES))
 
 
+def _grams(text: str, width: int) -> np.ndarray:
+    return window_hashes(np.pad(code_points(text).astype(np.uint64), (0, width - 1)), width)
+
+
+def _pair_counts(characters: np.ndarray) -> np.ndarray:
+    """Hashed counts of adjacent characters. An edit removes at most two such pairs and adds at most two."""
+    return np.bincount((characters[:-1] * 251 + characters[1:]) % _PAIR_SLOTS, minlength=_PAIR_SLOTS)
+
+
+def _slide(left: np.ndarray, right: np.ndarray, rows: np.ndarray, diagonals: np.ndarray) -> None:
+    """Advance each of ``rows`` along its diagonal while the texts agree. Each text ends in a mark of its own."""
+    moving, width = np.arange(len(rows)), 1
+    while len(moving):
+        width = min(8 * width, _COMPARED_AT_ONCE // len(moving) + 1)
+        places = rows[moving, None] + np.arange(width)
+        differs = left.take(places, mode="clip") != right.take(places + diagonals[moving, None], mode="clip")
+        stopped = differs.any(axis=1)
+        rows[moving] += np.where(stopped, differs.argmax(axis=1), width)
+        moving = moving[~stopped]
+
+
 @dataclass(frozen=True)
 class EditDistance:
-    """Texts are near copies when at most ``max_edits`` edits, and ``max_percent`` of the shorter one, part them."""
+    """Texts are near copies when edits of at most ``max_percent`` of the shorter one's length part them.
 
-    max_edits: int = 10
+    ``max_edits``, if given, also bounds the edits however long the texts are.
+    """
+
+    max_edits: int | None = None
     max_percent: int = 2
 
     def features(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's character grams, one for each character, repeats included."""
-        padded = (np.pad(code_points(text).astype(np.uint64), (0, _GRAM - 1)) for text in texts.to_pylist())
-        return [window_hashes(characters, _GRAM) for characters in padded]
+        return [_grams(text, _GRAM) for text in texts.to_pylist()]
 
     def slack(self, size: int, other_sizes: np.ndarray) -> np.ndarray:
         """An edit removes and adds at most as many grams as a gram has characters."""
-        return 2 * _GRAM * self._allowed(np.minimum(size, other_sizes))
+        return 2 * _GRAM * self.allowed(np.minimum(size, other_sizes))
+
+    def allowed(self, n_chars: np.ndarray | int) -> np.ndarray | int:
+        """How many edits may part near copies of which the shorter has so many characters."""
+        share = n_chars * self.max_percent // 100
+        return share if self.max_edits is None else np.minimum(self.max_edits, share)
+
+    def gram_bands(self, text: str, seed: int) -> np.ndarray:
+        """Hashes of which near copies almost surely share one, whatever their length.
 
-    def _allowed(self, n_chars: np.ndarray | int) -> np.ndarray:
-        return np.minimum(self.max_edits, n_chars * self.max_percent // 100)
+        Grams are dealt to slots until none is empty, and a slot keeps the smallest of the first that reach it
+        (Dahlgaard, Knudsen and Thorup, 2017). A text that is too short for any edit needs no band.
+        """
+        if not self.allowed(len(text)):
+            return np.empty(0, np.int64)
+        grams = np.sort(_grams(text, max(_EDITED_GRAMS_PERCENT // self.max_percent, 1)))
+        # Repeats are numbered, or else a few edits would outweigh the rest of a repetitive text.
+        grams += (np.arange(len(grams)) - np.searchsorted(grams, grams)).astype(np.uint64)
+        unfilled, salt = np.iinfo(np.uint64).max, random_numbers(seed, 1)
+        smallest = np.full(_GRAM_BANDS * _GRAMS_PER_BAND, unfilled, np.uint64)
+        while (is_empty := smallest == unfilled).any():
+            grams = mix(grams + salt)
+            slots = (grams % len(smallest)).astype(np.int64)
+            np.minimum.at(smallest, slots[is_empty[slots]], grams[is_empty[slots]])
+        return mix(smallest).reshape(_GRAM_BANDS, -1).sum(axis=1).view(np.int64)
 
     def confirm(self, one: Item, other: Item) -> bool:
         """Whether two texts are within the allowed distance."""
@@ -101,19 +153,22 @@ class EditDistance:
         """Follow each diagonal of the edit table as far as 0, 1, 2 and more edits reach (Ukkonen, 1985)."""
         if one == other:
             return True
+        allowed, last_diagonal = self.allowed(min(len(one), len(other))), len(other) - len(one)
         left, right = code_points(one), code_points(other)
-
-        def slide(row: int, diagonal: int) -> int:
-            end = min(len(left), len(right) - diagonal)
-            differs = np.flatnonzero(left[row:end] != right[row + diagonal : end + diagonal])
-            return row + differs[0] if len(differs) else end
-
-        reach = {0: slide(0, 0)}
-        for edits in range(1, self._allowed(min(len(left), len(right))) + 1):
-            diagonals = range(max(-edits, -len(left)), min(edits, len(right)) + 1)
-            starts = (max(reach.get(d - 1, -2), reach.get(d, -2) + 1, reach.get(d + 1, -2) + 1) for d in diagonals)
-            reach = {diagonal: slide(row, diagonal) for diagonal, row in zip(diagonals, starts, strict=True)}
-        return reach.get(len(right) - len(left)) == len(left)
+        if abs(last_diagonal) > allowed or np.abs(_pair_counts(left) - _pair_counts(right)).sum() > 4 * allowed:
+            return False
+
+        left, right = np.append(left, _NO_CHARACTER), np.append(right, _NO_CHARACTER + 1)
+        reach = np.zeros(1, np.int64)
+        for edits in range(allowed + 1):
+            diagonals = np.arange(-edits, edits + 1)
+            reach = np.minimum(reach, np.minimum(len(one), len(other) - diagonals))
+            _slide(left, right, reach, diagonals)
+            if abs(last_diagonal) <= edits and reach[edits + last_diagonal] == len(one):
+                return True
+            padded = np.concatenate([[-2, -2], reach, [-2, -2]])
+            reach = np.maximum(padded[:-2], np.maximum(padded[1:-1], padded[2:]) + 1)
+        return False
 
 
 @dataclass(frozen=True)
@@ -234,16 +289,16 @@ def compare_texts(
     """Add the ``fingerprint`` of ``text``, and ``comparisons`` of it with the texts in other columns of its row.
 
     That struct has a field for each of those columns, with its ``fingerprint``, the ``likeness`` of the two,
-    and ``is_near_copy``: whether they share a band and pass verification. Null counts as the empty text.
+    and ``is_near_copy``: whether they are within ``distance``, which is exact. Null counts as the empty text.
     """
 
     def compare(*columns: pa.Array) -> pa.Array:
         embedded = embedding.embed(pa.concat_arrays([column.cast(pa.large_string()) for column in columns]))
         own, *theirs = (embedded[rows] for rows in np.arange(len(embedded.levels)).reshape(len(columns), -1))
+        n_chars, *lengths = (pc.utf8_length(column).to_numpy().astype(np.int64) for column in columns)
         comparisons = {}
-        for name, texts, other in zip(others, columns[1:], theirs, strict=True):
-            levels = np.maximum(own.levels, other.levels)
-            is_near = (embedding.band_keys(own, levels) == embedding.band_keys(other, levels)).any(axis=1)
+        for name, texts, other, n_other in zip(others, columns[1:], theirs, lengths, strict=True):
+            is_near = np.abs(n_chars - n_other) <= distance.allowed(np.minimum(n_chars, n_other))
             for row in np.flatnonzero(is_near):
                 is_near[row] = distance.within(columns[0][row].as_py(), texts[row].as_py())
             likeness = own.likeness(other)
@@ -264,16 +319,19 @@ def edited_copy_groups(
 ) -> DataFrame:
     """For each row only ``doc_id``, the smallest id it is linked to as ``component_id``, and ``kept``.
 
-    Every link is verified. A true one can be missed, the likelier the more edits it has. Empty and null texts
-    link with nothing, and a null id counts as larger than any other.
+    Every link is verified. A true one is missed less than once in 10,000 times, at any length, as long as
+    ``max_percent`` is at most 24. Empty and null texts link with nothing, and a null id counts as larger than
+    any other.
     """
 
     def sketch(texts: pa.Array) -> pa.Array:
         fingerprints, n_chars = embedding.embed(texts), pc.utf8_length(texts).to_numpy().astype(np.int64)
         # A slightly longer copy may lie on the next level, so a text near the border is banded there too.
-        own, next_up = (embedding.band_keys(fingerprints, _levels(n)) for n in (n_chars, n_chars + distance.max_edits))
+        longest = n_chars + distance.allowed(n_chars)
+        own, next_up = (embedding.band_keys(fingerprints, _levels(n)) for n in (n_chars, longest))
+        by_grams = (distance.gram_bands(text, embedding.seed) for text in texts.to_pylist())
         digests = [xxhash.xxh3_128_digest(text.encode()) if text else None for text in texts.to_pylist()]
-        keys = pa.array(map(np.union1d, own, next_up), pa.list_(pa.int64()))
+        keys = pa.array(map(np.union1d, np.hstack([own, next_up]), by_grams), pa.list_(pa.int64()))
         return record(size=n_chars, digest=pa.array(digests, pa.binary()), signature=keys)
 
     def bands(nodes: DataFrame) -> DataFrame:

@@ -56,13 +56,37 @@ def test_verification_is_the_true_edit_distance():
 def test_edited_copies_are_grouped_and_texts_just_too_far_apart_are_not(spark):
     originals = [sentence(n, 100 + 2 * n) for n in range(100)]
     copies = [with_typos(text, 1 + n % 10, n) for n, text in enumerate(originals)]
-    too_far = [text[:-22] + "#" * 22 for text in originals]
+    n_replaced = [len(text) // 50 + 1 for text in originals]
+    too_far = [text[:-n] + "%" * n for text, n in zip(originals, n_replaced, strict=True)]
     grouped = edited_copy_groups(documents(spark, originals + copies + too_far))
     components = [row["component_id"] for row in by_id(grouped)]
     assert components[:100] == list(range(100)) and components[200:] == list(range(200, 300))
     assert sum(component == n for n, component in enumerate(components[100:200])) >= 97
 
 
+def with_even_typos(text, count, mark):
+    places = set(np.linspace(0, len(text) - 1, count).astype(int))
+    return "".join(mark if place in places else character for place, character in enumerate(text))
+
+
+def test_the_allowed_edits_grow_with_the_text(spark):
+    text = sentence(1, 4_000)[:20_000]
+    others = [with_even_typos(text, count, "#") for count in (11, 400, 401)] + [text + "#" * n for n in (400, 401)]
+    rows = frame(spark, "doc_id int, text string, other string", [(n, text, other) for n, other in enumerate(others)])
+    verdicts = [row["comparisons"]["other"]["is_near_copy"] for row in by_id(compare_texts(rows, "other"))]
+    assert verdicts == [True, True, False, True, False]
+
+
+def test_long_copies_with_all_the_allowed_edits_are_grouped(spark):
+    originals = [sentence(n, 100 + 150 * n) for n in range(20)] + ["again and again " * 500]
+    copies = [
+        with_even_typos(text, len(text) // 51, "") if n % 2 else with_even_typos(text, len(text) // 50, "#")
+        for n, text in enumerate(originals)
+    ]
+    rows = by_id(edited_copy_groups(documents(spark, originals + copies)))
+    assert [row["component_id"] for row in rows] == list(range(len(originals))) * 2
+
+
 def test_equal_odd_texts_are_grouped_unless_they_are_empty(spark):
     rows = by_id(edited_copy_groups(documents(spark, ODD_TEXTS * 2)))
     assert [row["kept"] for row in rows] == [True] * len(ODD_TEXTS) + [not text for text in ODD_TEXTS]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from askloom.llm.chat_templates import Template, instruction_template, render_with_spans
+from askloom.llm.chat_templates import LocalTemplate, Template, instruction_template, render_with_spans
 from askloom.llm.frames import as_text
 from askloom.operators.skew import KeySet, running_sum
 
@@ -21,11 +21,15 @@ _TURNS_PER_BLOCK = 4_096
 _LAST = 2**63 - 1
 
 
+def _whole(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"part": F.lit(0), "is_context": F.lit(False), "is_whole": F.lit(True)})
+
+
 def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
     """Add each row's ``part``. The last turns of a part are repeated in the next, marked as ``is_context``."""
     sizes = rows.groupBy("conversation").count()
     long = KeySet.of(sizes.where(F.col("count") > turns_per_part).select("conversation"))
-    whole = long.exclude(rows).withColumns({"part": F.lit(0), "is_context": F.lit(False), "is_whole": F.lit(True)})
+    whole = _whole(long.exclude(rows))
     if not long.size:
         return whole
 
@@ -46,9 +50,10 @@ def format_conversations(
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``formatted`` text with spans.
 
     ``turns`` locates each turn, ``loss_mask`` holds the texts of the ``loss_roles``, and ``rewrites_history``
-    warns that the template changed earlier output when a turn was added. A conversation of more than
-    ``turns_per_part`` turns is not ``is_whole``: it comes as rows numbered by ``part``, which different tasks
-    render. Joined, they are the whole rendering if the template looks no more than two turns back.
+    warns that the template changed earlier output when a turn was added. With a ``LocalTemplate``, a conversation
+    of more than ``turns_per_part`` turns is not ``is_whole``: it comes as rows numbered by ``part``, which
+    different tasks render and which join to the whole rendering. Any other template gets the true prefixes of
+    the whole conversation in one task, which takes time quadratic in its turns.
 
     Rows go by ``turn`` with null last, then by role and text. A null role or text is empty, a repeated row
     is a turn of its own, and the rows without a ``conv_id`` are one conversation. Other columns are ignored.
@@ -72,9 +77,9 @@ def format_conversations(
         F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("conversation"),
         F.struct(turn, as_text("role").alias("role"), as_text("text").alias("text")).alias("entry"),
     )
+    parts = _in_parts(rows, turns_per_part) if isinstance(template, LocalTemplate) else _whole(rows)
     return (
-        _in_parts(rows, turns_per_part)
-        .groupBy("conversation.conv_id", "part", "is_whole")
+        parts.groupBy("conversation.conv_id", "part", "is_whole")
         .agg(F.sort_array(F.collect_list("entry")).alias("entries"), F.count_if("is_context").alias("n_context"))
         .where(F.size("entries") > F.col("n_context"))
         .mapInArrow(render_batches, schema)

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import count
 from typing import NamedTuple
 
@@ -26,6 +27,22 @@ def unescape(text: str) -> str:
     return _ESCAPE.sub("", text) if "\\" in text else text
 
 
+@dataclass(frozen=True)
+class LocalTemplate:
+    """Declares that a template may be rendered in parts.
+
+    Each turn must only append to the output, and what it appends may depend on nothing but itself and the two
+    turns before it: not on its number, on the first turn, or on whether it is the last.
+    """
+
+    render: Template
+
+    def __call__(self, turns: Sequence[Turn]) -> str:
+        """The template's output."""
+        return self.render(turns)
+
+
+@LocalTemplate
 def instruction_template(turns: Sequence[Turn]) -> str:
     """``<s>[SYS] rules [/SYS][INST] question [/INST] answer</s>``. Any other role is spelled out."""
     pieces = [_OPENING]

@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -58,5 +59,25 @@ def test_the_parts_of_long_conversations_join_to_the_whole(spark):
         assert masked == [text for role, text in said[:length] if role == "assistant"]
 
 
+def numbers_turns(turns):
+    return "".join(f"{n}. <{role}>{text};" for n, (role, text) in enumerate(turns))
+
+
+def repeats_the_system_turn(turns):
+    return "".join(f"({turns[0][1]})<{role}>{text};" for role, text in turns)
+
+
+@pytest.mark.parametrize("template", [numbers_turns, repeats_the_system_turn, hides_old_reasoning])
+def test_templates_that_are_not_local_see_all_of_a_long_conversation(spark, template):
+    said = [("system", "rules")] + [(["user", "assistant"][n % 2], f"hm|{n}") for n in range(1, 150)]
+    rows = [(1, n, *turn) for n, turn in enumerate(said)]
+    parts = format_conversations(frame(spark, "conversations", rows), template).sort("part").collect()
+    assert "".join(part.formatted for part in parts) == template(said)
+    answers, hides = [text for role, text in said if role == "assistant"], template is hides_old_reasoning
+    expected = [text.removeprefix("hm|") if hides else text for text in answers[:-1]] + answers[-1:]
+    assert [part.formatted[start:end] for part in parts for start, end in part.loss_mask] == expected
+    assert [(part.is_whole, part.rewrites_history) for part in parts] == [(True, hides)]
+
+
 def test_no_conversations_give_no_rows(spark):
     assert format_conversations(frame(spark, "conversations", [])).collect() == []

@@ -13,7 +13,6 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,13 +20,13 @@ from askloom.functions.hashing import DEFAULT_SEED, lot
 from askloom.functions.vectors import is_usable
 from askloom.limits import size_limit
 from askloom.operators.cells import Cells, Centres, remoteness, train_cells, with_values
-from askloom.operators.matrices import VectorBlock
+from askloom.operators.matrices import VectorBlock, cell_bits, padded_matrix
 from askloom.operators.neighbors import (
     QUERY_COLUMNS,
     Queries,
     nearest_in_place,
+    nearest_in_tiles,
     nearest_neighbors,
-    nearest_within_buckets,
     search_by_depth,
     without_surplus_copies,
 )
@@ -66,13 +65,6 @@ def _entries_to_read(effort: np.ndarray | float, mean_size: float, k: np.ndarray
     return np.maximum(effort * (mean_size * k**0.25 + k), k)
 
 
-def _padded(lists: pa.ChunkedArray, filler: float) -> np.ndarray:
-    lengths, values = pc.list_value_length(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
-    matrix = np.full((len(lengths), lengths.max()), filler, values.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix
-
-
 def _keep_nearest_cells(block: VectorBlock, centres: pa.Table) -> Iterator[pa.Table]:
     """Merge a page's cells into each query's list of the cells to read, nearest first."""
     effort, mean_size = centres["effort"][0].as_py(), centres["mean_size"][0].as_py()
@@ -81,7 +73,7 @@ def _keep_nearest_cells(block: VectorBlock, centres: pa.Table) -> Iterator[pa.Ta
         wanted = _entries_to_read(effort, mean_size, rows["k"].to_numpy())[:, None]
         offered = centres["cell_id"].to_numpy(), matrix, centres["size"].to_numpy()
         columns = [
-            np.hstack([_padded(rows[name], filler), np.broadcast_to(new, matrix.shape)])
+            np.hstack([padded_matrix(rows[name], filler), np.broadcast_to(new, matrix.shape)])
             for name, filler, new in zip(_VISIT_COLUMNS, (-1, math.inf, 0), offered, strict=True)
         ]
         # Sorting every cell is needless where a few times the expected number hold enough.
@@ -102,22 +94,34 @@ def _visits(queries: Queries, index: CellIndex) -> DataFrame:
     return index.centres.sweep(queries.rows.select(*QUERY_COLUMNS).withColumns(none_yet), _keep_nearest_cells)
 
 
+def _probes(queries: Queries, index: CellIndex) -> Queries:
+    """The queries with the cells to read as ``cell_bits``, which stay small however many of them are set."""
+
+    def to_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(QUERY_COLUMNS).append_column("cell_bits", cell_bits(batch["cell_ids"]))
+
+    visits = _visits(queries, index).select(*QUERY_COLUMNS, "cell_ids")
+    schema = visits.select(*QUERY_COLUMNS, F.lit(None).cast("array<int>").alias("cell_bits")).schema
+    return Queries.of(visits.mapInArrow(to_bits, schema))
+
+
 def _search_in_tiles(probes: Queries, index: CellIndex) -> DataFrame:
-    """Send each query to its cells. Those so crowded that they probably hold many copies are thinned out first."""
+    """Pass the queries by cell after cell. Those so crowded that they probably hold many copies are thinned out."""
     bucket = F.xxhash64("space", "cell_id").alias("bucket")
-    entries = index.entries.select(*index.keys, "space", "vector", bucket)
+    entries = index.entries.select(*index.keys, "space", "vector", "cell_id", bucket)
     is_crowded = F.col("size") > CROWDED_TIMES_MEAN * F.col("mean_size")
     crowded = KeySet.of(index.centres.table.where(is_crowded).select(bucket))
     if crowded.size:
         thinned = without_surplus_copies(crowded.keep(entries), index.keys, probes)
         entries = crowded.exclude(entries).unionByName(materialize(thinned))
-    asked = probes.rows.withColumn("cell_id", F.explode("cell_ids")).select(*QUERY_COLUMNS, bucket)
-    return nearest_within_buckets(replace(probes, rows=asked), entries, index.keys)
+    in_cell_order = entries.drop("bucket").orderBy("space", "cell_id", *index.keys)
+    return nearest_in_tiles(probes, in_cell_order, index.keys)
 
 
 def search_cells(queries: Queries, index: CellIndex) -> DataFrame:
     """Like ``nearest_neighbors``, comparing each query only with the entries of its nearest cells."""
-    probes = Queries.of(_visits(queries, index).select(*QUERY_COLUMNS, "cell_ids"))
+    probes = _probes(queries, index)
     if probes.n_numbers <= size_limit(probes.rows, "broadcastNumbers"):
         return nearest_in_place(probes, index.entries.select(*index.keys, "space", "vector", "cell_id"), index.keys)
     return search_by_depth(probes, lambda alike: _search_in_tiles(alike, index))

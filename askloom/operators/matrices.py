@@ -11,6 +11,7 @@ from askloom.functions.vectors import SCORE_DECIMALS
 
 SCORES_AT_ONCE = 1 << 22
 ENTRIES_PER_GROUP = 32
+CELLS_PER_WORD = 32
 
 
 def row_slices(n_rows: int, n_columns: int) -> Iterator[slice]:
@@ -34,6 +35,54 @@ def as_matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
+def padded_matrix(lists: pa.ChunkedArray, filler: float) -> np.ndarray:
+    """Lists of any lengths as the rows of a matrix."""
+    lengths, values = pc.list_value_length(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
+    matrix = np.full((len(lengths), lengths.max(initial=0)), filler, values.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
+    return matrix
+
+
+def cell_bits(cell_ids: pa.ListArray) -> pa.ListArray:
+    """Lists of cells as lists of integers that have one bit for each cell, set if it is listed."""
+    cells = cell_ids.flatten().to_numpy()
+    n_words = int(cells.max(initial=0)) // CELLS_PER_WORD + 1
+    is_listed = np.zeros((len(cell_ids), n_words * CELLS_PER_WORD), dtype=bool)
+    is_listed[np.repeat(np.arange(len(cell_ids)), cell_ids.value_lengths().to_numpy()), cells] = True
+    words = np.packbits(is_listed, bitorder="little").view("<i4")
+    return pa.ListArray.from_arrays(np.arange(len(cell_ids) + 1, dtype=np.int32) * n_words, words)
+
+
+def cells_read(bits: pa.ChunkedArray) -> list[int]:
+    """The cells that are set in any of the given ``cell_bits``."""
+    words = np.bitwise_or.reduce(padded_matrix(bits, 0), axis=0).astype("<i4")
+    return np.flatnonzero(np.unpackbits(words.view(np.uint8), bitorder="little")).tolist()
+
+
+def _as_bytes(numbers: np.ndarray) -> np.ndarray:
+    """The numbers in one byte each. Only small whole numbers keep their value."""
+    with np.errstate(invalid="ignore"):
+        return numbers.astype(np.int8, copy=False)
+
+
+def pack(batches: Sequence[pa.RecordBatch]) -> bytes:
+    """Rows as one compressed value. Their ``vector`` takes a byte for each number if that loses nothing."""
+    rows = pa.Table.from_batches(batches)
+    numbers = (batch["vector"].flatten().to_numpy(zero_copy_only=False) for batch in batches)
+    if all(np.array_equal(part, _as_bytes(part)) for part in numbers):
+        rows = rows.drop_columns("vector").append_column("vector", rows["vector"].cast(pa.list_(pa.int8())))
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write_table(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(value: pa.BinaryScalar) -> pa.Table:
+    """The rows that were given to ``pack``."""
+    return pa.ipc.open_stream(value.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+
+
 class VectorBlock:
     """The rows of one space whose ``vector`` is usable: not all zero and only finite numbers."""
 
@@ -92,19 +141,16 @@ class _Leaders:
         self.pairs: list[pa.Table] = []
 
     @cached_property
-    def _visits(self) -> tuple[np.ndarray, np.ndarray]:
-        """The cells that the queries read in ascending order, and the query that reads each."""
-        lists = self.queries.rows["cell_ids"]
-        cells = pc.list_flatten(lists).to_numpy()
-        order = np.argsort(cells, kind="stable")
-        return cells[order], np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())[order]
+    def _cell_words(self) -> np.ndarray:
+        """The queries' ``cell_bits``, one row for each word."""
+        return np.ascontiguousarray(padded_matrix(self.queries.rows["cell_bits"], 0).T)
 
     def visitors(self, cell: int | None) -> np.ndarray:
         """The queries that read a cell, or all of them if the entries are not in cells."""
         if cell is None:
             return np.arange(len(self.queries))
-        cells, queries = self._visits
-        return queries[slice(*np.searchsorted(cells, [cell, cell + 1]))]
+        word, bit = divmod(cell, CELLS_PER_WORD)
+        return np.flatnonzero(self._cell_words[word : word + 1] >> bit & 1)
 
     def _contenders(self, among: np.ndarray, rough_entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Screen in single precision for the queries and entries of the pairs that could be among the best.
@@ -171,14 +217,14 @@ def best_matches(
 ) -> Iterator[pa.RecordBatch]:
     """Each query's ``k`` best entries of its own space by rounded cosine, ties to the lower key.
 
-    Queries with ``cell_ids`` are compared only with the entries whose ``cell_id`` they list.
+    Queries with ``cell_bits`` are compared only with the entries whose ``cell_id`` is set there.
     """
     leaders: dict[str, list[_Leaders]] = {}
     for space, in_space in split_by(queries, "space"):
         blocks = [(VectorBlock(rows), k) for k, rows in split_by(in_space, "k")]
         leaders[space] = [_Leaders(block, k, keys) for block, k in blocks if len(block)]
     for space, block in vector_blocks(entries):
-        by_cell = split_by(block.rows, "cell_id") if "cell_ids" in queries.column_names else [(None, block.rows)]
+        by_cell = split_by(block.rows, "cell_id") if "cell_bits" in queries.column_names else [(None, block.rows)]
         for cell, rows in by_cell:
             visits = [(group, among) for group in leaders.get(space, []) if len(among := group.visitors(cell))]
             if visits:

@@ -8,18 +8,17 @@ and emits only each query's ``k`` best, and a window merges those.
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from askloom.functions.vectors import vector_space
 from askloom.limits import size_limit
-from askloom.operators.matrices import best_matches
-from askloom.operators.skew import MAX_EARLY_LIMIT, Lookup, first_per_group, running_sum
+from askloom.operators.matrices import best_matches, cells_read, pack, unpack
+from askloom.operators.skew import MAX_EARLY_LIMIT, first_per_group, running_sum
 from askloom.session import materialize, materialize_measured, task_slots
 
 QUERY_COLUMNS = ("query_id", "space", "vector", "k")
@@ -27,8 +26,8 @@ QUERY_COLUMNS = ("query_id", "space", "vector", "k")
 # Sizes are counted in vector numbers. A row's ids take about as much room as this many of them.
 NUMBERS_PER_ROW_OVERHEAD = 16
 ENTRIES_AT_ONCE = 8_192
-MAX_TILE_TASKS = 200_000
-SPACE_BUCKETS = 1_024
+# One task reads entries worth at most so many blocks, which bounds its time.
+BLOCKS_PER_STRETCH = 128
 SCORE_BANDS = 10_000
 # Up to so many cells are named in the scan's filter, so that Parquet skips the others.
 MAX_NAMED_CELLS = 1_000
@@ -45,12 +44,13 @@ class Queries:
     rows: DataFrame
     n_numbers: int
     max_k: int
+    n_rows: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Queries":
         """Store and measure rows that have the ``QUERY_COLUMNS``. Those that want no hit are left out."""
-        size = _total_numbers() + (2 * F.sum(F.size("cell_ids")) if "cell_ids" in rows.columns else 0)
-        return cls(*materialize_measured(rows.where(F.col("k") > 0), size, F.max("k")))
+        size = _total_numbers() + (F.sum(F.size("cell_bits")) if "cell_bits" in rows.columns else 0)
+        return cls(*materialize_measured(rows.where(F.col("k") > 0), size, F.max("k"), F.count("*")))
 
 
 def space_and_vector(vector: str) -> list[Column]:
@@ -86,7 +86,7 @@ def _rank(matches: DataFrame, keys: Sequence[str], max_k: int) -> DataFrame:
 def without_surplus_copies(entries: DataFrame, keys: Sequence[str], queries: Queries) -> DataFrame:
     """Leave out the entries that can be no query's hit because ``k`` lower keys have the very same vector.
 
-    Otherwise a flood of copies would be replicated to every block of queries. For a very large ``k``
+    Otherwise a flood of copies would be read by every block of queries. For a very large ``k``
     that would gather the copies in one task, so they all stay.
     """
     if queries.max_k > MAX_EARLY_LIMIT:
@@ -104,10 +104,10 @@ def search_by_depth(queries: Queries, search: Callable[[Queries], DataFrame]) ->
 
 
 def nearest_in_place(queries: Queries, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Send queries within the broadcast limit to the entries. If they list ``cell_ids``, they read only those."""
+    """Send queries within the broadcast limit to the entries. If they have ``cell_bits``, they read only those."""
     asked = queries.rows.toArrow()
-    if "cell_ids" in asked.column_names:
-        cells = pc.unique(pc.list_flatten(asked["cell_ids"])).to_pylist()
+    if "cell_bits" in asked.column_names:
+        cells = cells_read(asked["cell_bits"])
         if len(cells) <= MAX_NAMED_CELLS:
             entries = entries.where(f"cell_id IN ({', '.join(map(str, cells)) or 'NULL'})")
     shared = entries.sparkSession.sparkContext.broadcast(asked)
@@ -128,64 +128,50 @@ def nearest_neighbors(queries: Queries, entries: DataFrame, keys: Sequence[str])
     queries = replace(queries, rows=queries.rows.select(*QUERY_COLUMNS))
     if queries.n_numbers <= size_limit(entries, "broadcastNumbers"):
         return nearest_in_place(queries, entries, keys)
+    return search_by_depth(
+        queries, lambda alike: nearest_in_tiles(alike, without_surplus_copies(entries, keys, alike), keys)
+    )
 
-    def search_in_tiles(alike: Queries) -> DataFrame:
-        by_space = F.pmod(F.xxhash64("space"), F.lit(SPACE_BUCKETS))
-        held = materialize(without_surplus_copies(entries, keys, alike)).withColumn("bucket", by_space)
-        return nearest_within_buckets(replace(alike, rows=alike.rows.withColumn("bucket", by_space)), held, keys)
 
-    return search_by_depth(queries, search_in_tiles)
+def _pack_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in pa.table(batch).to_batches(ENTRIES_AT_ONCE):
+            yield pa.record_batch({"held": [pack([part])], "n_numbers": [len(part["vector"].flatten())]})
 
 
-def _tile_layout(queries: DataFrame, entries: DataFrame) -> tuple[Lookup, int]:
-    """Into how many blocks each bucket's queries and entries are cut, and how many tasks should share the tiles.
+def _pack_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if block := list(batches):
+        yield pa.record_batch({"asked": [pack(block)]})
 
-    Blocks are as large as memory allows, since that replicates least, unless cores would stand idle.
-    The window runs over one row per bucket.
-    """
-    asked = queries.groupBy("bucket").agg(_total_numbers().alias("asked"))
-    held = entries.groupBy("bucket").agg(_total_numbers().alias("held"))
-    work = F.col("asked").cast("double") * F.col("held")
-    sizes, total_work = materialize_measured(asked.join(held, "bucket"), F.sum(work))
-    n_tasks = max(task_slots(queries.sparkSession), math.ceil(total_work / size_limit(queries, "numbersPerBlock") ** 2))
-    side = max(math.sqrt(total_work / n_tasks / 2), 1)
-    n_tiles = F.col("query_blocks") * F.col("entry_blocks")
-    largest_tiles_first = Window.orderBy((work / n_tiles).desc(), "bucket")
-    layout = sizes.withColumns(
-        {"query_blocks": F.ceil(F.col("asked") / side), "entry_blocks": F.ceil(F.col("held") / side)}
-    ).withColumn("first_tile", F.sum(n_tiles).over(largest_tiles_first) - n_tiles)
-    return Lookup.of(layout), min(n_tasks, MAX_TILE_TASKS)
-
-
-def nearest_within_buckets(queries: Queries, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like ``nearest_neighbors``, comparing a query only with entries of the same ``bucket``.
-
-    A query may be listed under several buckets. Each bucket is cut into tiles of one query block and
-    one entry block by hashing ids, so a crowded or popular one is shared among many tasks, and tiles
-    are dealt to tasks in turn.
+
+def _query_blocks(queries: Queries) -> DataFrame:
+    """One stored row and partition for each block of queries. Blocks fit in memory and fill all cores evenly."""
+    slots = task_slots(queries.rows.sparkSession)
+    n_blocks = slots * math.ceil(queries.n_numbers / size_limit(queries.rows, "numbersPerBlock") / slots)
+    dealt = queries.rows.repartition(max(min(n_blocks, queries.n_rows), 1), "query_id")
+    return materialize(dealt.mapInArrow(_pack_queries, "asked binary"))
+
+
+def nearest_in_tiles(queries: Queries, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``nearest_in_place``, for any number of queries.
+
+    Both sides are stored once, packed many to a row. A task holds one block of queries and reads a stretch
+    of the stored entries past it, so no vector is ever copied through a shuffle for each block or cell it meets.
     """
-    layout, n_tasks = _tile_layout(queries.rows, entries)
-    tile = F.col("first_tile") + F.col("query_block") * F.col("entry_blocks") + F.col("entry_block")
-
-    def by_tile(rows: DataFrame, identity: Sequence[str], own: str, other: str) -> GroupedData:
-        # Queries may be drawn from the entries, and a cogroup refuses columns that both its sides share.
-        fresh_columns = [F.col(name).alias(name) for name in rows.columns]
-        return (
-            layout.attach(rows, "bucket")
-            .withColumn(own, F.pmod(F.xxhash64(*identity), f"{own}s"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .select(*fresh_columns, tile.alias("tile"), (tile % n_tasks).cast("int").alias("task"))
-            .repartitionById(n_tasks, "task")
-            .groupBy("task", "tile")
-        )
-
-    schema = _match_schema(queries.rows, entries, keys)
-    arrow_schema = to_arrow_schema(schema)
-
-    def search(asked: pa.Table, held: pa.Table) -> pa.Table:
-        matches = best_matches(asked, held.to_batches(ENTRIES_AT_ONCE), keys)
-        return pa.Table.from_batches([batch.cast(arrow_schema) for batch in matches], arrow_schema)
-
-    asked = by_tile(queries.rows, ["query_id"], "query_block", "entry_block")
-    held = by_tile(entries, keys, "entry_block", "query_block")
-    return _rank(asked.cogroup(held).applyInArrow(search, schema), keys, queries.max_k)
+    held, n_numbers = materialize_measured(
+        entries.mapInArrow(_pack_entries, "held binary, n_numbers bigint"), F.sum("n_numbers")
+    )
+    # Long stretches leave few matches to merge, but would gather a very large ``k`` of them in one task.
+    if queries.max_k <= MAX_EARLY_LIMIT:
+        held = held.coalesce(n_numbers // (BLOCKS_PER_STRETCH * size_limit(entries, "numbersPerBlock")) + 1)
+    tiles = held.crossJoin(_query_blocks(queries).hint("shuffle_replicate_nl"))
+    # The id's lower 33 bits number a task's rows. Only the first needs to carry the queries to Python.
+    is_first = F.monotonically_increasing_id() % 2**33 == 0
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is not None:
+            blocks = (unpack(block).to_batches() for batch in chain([first], batches) for block in batch["held"])
+            yield from best_matches(unpack(first["asked"][0]), chain.from_iterable(blocks), keys)
+
+    tiles = tiles.select("held", F.when(is_first, F.col("asked")).alias("asked"))
+    return _rank(tiles.mapInArrow(search, _match_schema(queries.rows, entries, keys)), keys, queries.max_k)

@@ -1,7 +1,5 @@
 """NumPy views of Arrow columns, with which a task works on many texts at once."""
 
-import ctypes
-import platform
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -63,13 +61,6 @@ def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]
         yield values[start:end]
 
 
-def release_memory() -> None:
-    """Hand freed memory back to the system. A worker outlives its task, and would sit on its peak while idle."""
-    pa.default_memory_pool().release_unused()
-    if platform.libc_ver()[0] == "glibc":
-        ctypes.CDLL(None).malloc_trim(0)
-
-
 def code_points(text: str) -> np.ndarray:
     """The Unicode numbers of a text's characters."""
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)

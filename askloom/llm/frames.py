@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askloom.functions.columns import ColumnOrName, as_column
-from askloom.llm.buffers import release_memory, slices
+from askloom.llm.buffers import slices
+from askloom.memory import release_memory
 
 
 def as_text(text: ColumnOrName) -> Column:

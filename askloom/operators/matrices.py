@@ -8,14 +8,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from askloom.functions.vectors import SCORE_DECIMALS
+from askloom.memory import release_memory
 
-SCORES_AT_ONCE = 1 << 22
+SCORES_AT_ONCE = 1 << 19
+VECTORS_AT_ONCE = 4_096
 ENTRIES_PER_GROUP = 32
 CELLS_PER_WORD = 32
+PAIRS_AT_ONCE = 1 << 15
+
+# The positions of some queries, and of one entry for each.
+Pairs = tuple[np.ndarray, np.ndarray]
 
 
 def row_slices(n_rows: int, n_columns: int) -> Iterator[slice]:
-    """Stretches of rows for which a matrix of ``n_columns`` takes some tens of megabytes at most."""
+    """Stretches of rows for which a matrix of ``n_columns`` takes a few megabytes."""
     step = max(SCORES_AT_ONCE // max(n_columns, 1), 32)
     return (slice(start, start + step) for start in range(0, n_rows, step))
 
@@ -103,12 +109,14 @@ class VectorBlock:
 
 
 def vector_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, VectorBlock]]:
-    """The usable vectors of a task's batches, space by space."""
+    """The usable vectors of a task's batches, space by space and a bounded number at a time."""
     for batch in batches:
-        for space, rows in split_by(pa.table(batch), "space"):
-            block = VectorBlock(rows)
-            if len(block):
-                yield space, block
+        for start in range(0, len(batch), VECTORS_AT_ONCE):
+            for space, rows in split_by(pa.table(batch.slice(start, VECTORS_AT_ONCE)), "space"):
+                block = VectorBlock(rows)
+                if len(block):
+                    yield space, block
+    release_memory()
 
 
 def _rank_in_runs(values: np.ndarray) -> np.ndarray:
@@ -128,6 +136,19 @@ def _copy_numbers(entries: VectorBlock, keys: Sequence[str]) -> np.ndarray:
     return numbers
 
 
+def _gathered(found: Iterable[Pairs]) -> Iterator[Pairs]:
+    """The same pairs in fewer lots, none of them empty and none much larger than needed."""
+    lot, n_pairs = [], 0
+    for pairs in found:
+        lot.append(pairs)
+        n_pairs += len(pairs[0])
+        if n_pairs >= PAIRS_AT_ONCE:
+            yield tuple(np.hstack(lot))
+            lot, n_pairs = [], 0
+    if n_pairs:
+        yield tuple(np.hstack(lot))
+
+
 class _Leaders:
     """The ``k`` best entries seen so far for each of a block of queries."""
 
@@ -139,6 +160,7 @@ class _Leaders:
         self.score_to_beat = np.full(len(queries), -2.0, dtype=np.float32)
         # The best pairs in order, and then the pairs found since they were sorted.
         self.pairs: list[pa.Table] = []
+        self.n_unsorted = 0
 
     @cached_property
     def _cell_words(self) -> np.ndarray:
@@ -152,7 +174,7 @@ class _Leaders:
         word, bit = divmod(cell, CELLS_PER_WORD)
         return np.flatnonzero(self._cell_words[word : word + 1] >> bit & 1)
 
-    def _contenders(self, among: np.ndarray, rough_entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _contenders(self, among: np.ndarray, rough_entries: np.ndarray) -> Iterator[Pairs]:
         """Screen in single precision for the queries and entries of the pairs that could be among the best.
 
         Entries are dealt into groups. The ``k``-th best of a query's group maxima is a close bound on
@@ -161,7 +183,6 @@ class _Leaders:
         n_entries = len(rough_entries)
         n_groups = min(max(n_entries // ENTRIES_PER_GROUP, 8 * self.k), n_entries)
         padded = np.pad(rough_entries, ((0, -n_entries % n_groups), (0, 0)), constant_values=np.nan)
-        found = []
         for part in map(among.__getitem__, row_slices(len(among), n_entries)):
             scores = (self.rough[part] @ padded.T).reshape(-1, len(padded) // n_groups, n_groups)
             maxima, cut = np.fmax.reduce(scores, axis=1), self.score_to_beat[part]
@@ -170,8 +191,7 @@ class _Leaders:
             cut = (cut - self.margin)[:, None]
             query, group = np.nonzero(maxima >= cut)
             pair, member = np.nonzero(scores[query, :, group] >= cut[query])
-            found.append([part[query[pair]], member * n_groups + group[pair]])
-        return tuple(np.hstack(found))
+            yield part[query[pair]], member * n_groups + group[pair]
 
     def _exact_scores(self, query: np.ndarray, entries: VectorBlock, entry: np.ndarray) -> np.ndarray:
         cosines = np.empty(len(query))
@@ -185,12 +205,17 @@ class _Leaders:
     def consider(self, among: np.ndarray, entries: VectorBlock, copy_numbers: np.ndarray) -> None:
         """Compare some queries with a block of entries. Of equal vectors only the ``k`` lowest keys can win."""
         eligible = np.flatnonzero(copy_numbers < self.k)
-        query, position = self._contenders(among, entries.unit(np.float32)[eligible])
-        entry = eligible[position]
+        rough_entries = entries.unit(np.float32)[eligible]
+        for query, position in _gathered(self._contenders(among, rough_entries)):
+            self._enter(query, entries, eligible[position])
+
+    def _enter(self, query: np.ndarray, entries: VectorBlock, entry: np.ndarray) -> None:
+        """Score pairs exactly. Losers are dropped as soon as the new pairs are as many as the best can be."""
         pairs = entries.rows.select(self.keys).take(entry)
         pairs = pairs.append_column("score", pa.array(self._exact_scores(query, entries, entry)))
         self.pairs.append(pairs.append_column("_query", pa.array(query)))
-        if sum(map(len, self.pairs[1:] or self.pairs)) >= len(self.pairs[0]):
+        self.n_unsorted += len(pairs)
+        if self.n_unsorted >= self.k * len(self.queries):
             self._keep_best()
 
     def _keep_best(self) -> pa.Table:
@@ -199,7 +224,7 @@ class _Leaders:
         query = pairs["_query"].to_numpy()
         rank = _rank_in_runs(query) + 1
         self.score_to_beat[query[rank == self.k]] = pairs["score"].to_numpy()[rank == self.k]
-        self.pairs = [pairs.filter(rank <= self.k)]
+        self.pairs, self.n_unsorted = [pairs.filter(rank <= self.k)], 0
         return self.pairs[0]
 
     def matches(self) -> list[pa.RecordBatch]:

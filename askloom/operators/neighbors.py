@@ -17,7 +17,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from askloom.functions.vectors import vector_space
 from askloom.limits import size_limit
-from askloom.operators.matrices import best_matches, cells_read, pack, unpack
+from askloom.memory import release_memory
+from askloom.operators.matrices import VECTORS_AT_ONCE, best_matches, cells_read, pack, unpack
 from askloom.operators.skew import MAX_EARLY_LIMIT, first_per_group, running_sum
 from askloom.session import materialize, materialize_measured, task_slots
 
@@ -25,7 +26,10 @@ QUERY_COLUMNS = ("query_id", "space", "vector", "k")
 
 # Sizes are counted in vector numbers. A row's ids take about as much room as this many of them.
 NUMBERS_PER_ROW_OVERHEAD = 16
-ENTRIES_AT_ONCE = 8_192
+# A search task holds a query's vector up to three times, and each of its hits several times while sorting them.
+COPIES_PER_VECTOR, NUMBERS_PER_HIT = 3, 32
+# The hits of a query that wants more than so many are spread over many tasks.
+MAX_HITS_COUNTED = 50_000
 # One task reads entries worth at most so many blocks, which bounds its time.
 BLOCKS_PER_STRETCH = 128
 SCORE_BANDS = 10_000
@@ -34,7 +38,9 @@ MAX_NAMED_CELLS = 1_000
 
 
 def _total_numbers() -> Column:
-    return F.sum(F.coalesce(F.array_size("vector"), F.lit(0)) + NUMBERS_PER_ROW_OVERHEAD)
+    """The room that queries take in a search task, with their hits."""
+    vector = COPIES_PER_VECTOR * F.coalesce(F.array_size("vector"), F.lit(0))
+    return F.sum(vector + NUMBERS_PER_HIT * F.least("k", F.lit(MAX_HITS_COUNTED)) + NUMBERS_PER_ROW_OVERHEAD)
 
 
 @dataclass(frozen=True)
@@ -135,8 +141,9 @@ def nearest_neighbors(queries: Queries, entries: DataFrame, keys: Sequence[str])
 
 def _pack_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in pa.table(batch).to_batches(ENTRIES_AT_ONCE):
+        for part in pa.table(batch).to_batches(VECTORS_AT_ONCE):
             yield pa.record_batch({"held": [pack([part])], "n_numbers": [len(part["vector"].flatten())]})
+    release_memory()
 
 
 def _pack_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

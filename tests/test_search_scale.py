@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from askloom.operators import neighbors
 from askloom.operators.approximate import build_cell_index, search_cells
 from askloom.operators.neighbors import Queries, nearest_neighbors
 from tests.support import frame, tuples
@@ -35,3 +36,11 @@ def test_hits_from_several_stretches_of_the_index_are_merged(spark, set_limits):
     queries, entries = random_rows(6, 4_000)
     hits = nearest_neighbors(Queries.of(frame(spark, QUERY_SCHEMA, queries)), frame(spark, ENTRY_SCHEMA, entries), KEYS)
     assert tuples(hits) == brute_force(queries, entries)
+
+
+def test_queries_whose_hits_would_fill_a_worker_are_not_sent_to_every_task(spark, set_limits, monkeypatch):
+    set_limits(broadcastNumbers=20_000)
+    queries, entries = random_rows(50, 300, length=4, k=200)
+    monkeypatch.delattr(neighbors, "nearest_in_place")
+    hits = nearest_neighbors(Queries.of(frame(spark, QUERY_SCHEMA, queries)), frame(spark, ENTRY_SCHEMA, entries), KEYS)
+    assert tuples(hits) == brute_force(queries, entries)

@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 
 from askloom.functions.vectors import SCORE_DECIMALS
 from askloom.memory import release_memory
+from askloom.operators.term_sums import QueryTerms, as_bytes
 
 SCORES_AT_ONCE = 1 << 19
 VECTORS_AT_ONCE = 4_096
@@ -65,17 +66,11 @@ def cells_read(bits: pa.ChunkedArray) -> list[int]:
     return np.flatnonzero(np.unpackbits(words.view(np.uint8), bitorder="little")).tolist()
 
 
-def _as_bytes(numbers: np.ndarray) -> np.ndarray:
-    """The numbers in one byte each. Only small whole numbers keep their value."""
-    with np.errstate(invalid="ignore"):
-        return numbers.astype(np.int8, copy=False)
-
-
 def pack(batches: Sequence[pa.RecordBatch]) -> bytes:
     """Rows as one compressed value. Their ``vector`` takes a byte for each number if that loses nothing."""
     rows = pa.Table.from_batches(batches)
     numbers = (batch["vector"].flatten().to_numpy(zero_copy_only=False) for batch in batches)
-    if all(np.array_equal(part, _as_bytes(part)) for part in numbers):
+    if all(np.array_equal(part, as_bytes(part)) for part in numbers):
         rows = rows.drop_columns("vector").append_column("vector", rows["vector"].cast(pa.list_(pa.int8())))
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
@@ -154,7 +149,7 @@ class _Leaders:
 
     def __init__(self, queries: VectorBlock, k: int, keys: Sequence[str]):
         self.queries, self.k, self.keys = queries, k, keys
-        self.rough = queries.unit(np.float32)
+        self.terms, self.norms = QueryTerms(queries.matrix), np.sqrt(queries.norm2)
         # Covers the error of two single-precision cosines and one step of rounding.
         self.margin = np.float32(2e-6 + 2.4e-7 * queries.matrix.shape[1])
         self.score_to_beat = np.full(len(queries), -2.0, dtype=np.float32)
@@ -162,6 +157,10 @@ class _Leaders:
         self.pairs: list[pa.Table] = []
         self.n_unsorted = 0
 
+    @cached_property
+    def _rough(self) -> np.ndarray:
+        return self.queries.unit(np.float32)
+
     @cached_property
     def _cell_words(self) -> np.ndarray:
         """The queries' ``cell_bits``, one row for each word."""
@@ -184,7 +183,7 @@ class _Leaders:
         n_groups = min(max(n_entries // ENTRIES_PER_GROUP, 8 * self.k), n_entries)
         padded = np.pad(rough_entries, ((0, -n_entries % n_groups), (0, 0)), constant_values=np.nan)
         for part in map(among.__getitem__, row_slices(len(among), n_entries)):
-            scores = (self.rough[part] @ padded.T).reshape(-1, len(padded) // n_groups, n_groups)
+            scores = (self._rough[part] @ padded.T).reshape(-1, len(padded) // n_groups, n_groups)
             maxima, cut = np.fmax.reduce(scores, axis=1), self.score_to_beat[part]
             if n_groups > self.k:
                 cut = np.maximum(cut, np.partition(maxima, -self.k, axis=1)[:, -self.k])
@@ -193,6 +192,35 @@ class _Leaders:
             pair, member = np.nonzero(scores[query, :, group] >= cut[query])
             yield part[query[pair]], member * n_groups + group[pair]
 
+    def _contenders_by_terms(self, among: np.ndarray, counts: np.ndarray, norms: np.ndarray) -> Iterator[Pairs]:
+        """Like ``_contenders``, for queries of a few terms and entries of small whole numbers.
+
+        Scores stay multiplied by the query's norm. Where many entries pass a query's bar, as at first
+        all do, the bar is raised to the ``k``-th best of them.
+        """
+        bars, margins = (self.score_to_beat - self.margin) * self.norms, self.margin * self.norms
+        scales = (1 / norms).astype(np.float32)
+        for members, strip, dots, least in self.terms.dot_products(among, bars[among], counts, norms):
+            passed = dots >= least
+            if np.count_nonzero(passed) > (ENTRIES_PER_GROUP + self.k) * len(members):
+                scores = dots * scales[strip]
+                kth_best = np.partition(scores, -self.k, axis=1)[:, -self.k]
+                bars[members] = np.maximum(bars[members], kth_best - margins[members])
+                passed = scores >= bars[members, None].astype(np.float32)
+            row, column = np.divmod(np.flatnonzero(passed), dots.shape[1])
+            query, entry = members[row], column + strip.start
+            reaches = dots[row, column] * scales[entry] >= bars[query]
+            yield query[reaches], entry[reaches]
+
+    def _screen(self, among: np.ndarray, entries: VectorBlock, eligible: np.ndarray) -> Iterator[Pairs]:
+        """The contenders among the eligible entries, found for each query in the cheapest way that it allows."""
+        has_terms = self.terms.n_terms[among] > 0
+        if has_terms.any() and np.array_equal(counts := as_bytes(entries.matrix), entries.matrix):
+            yield from self._contenders_by_terms(among[has_terms], counts[eligible], np.sqrt(entries.norm2[eligible]))
+            among = among[~has_terms]
+        if len(among):
+            yield from self._contenders(among, entries.unit(np.float32)[eligible])
+
     def _exact_scores(self, query: np.ndarray, entries: VectorBlock, entry: np.ndarray) -> np.ndarray:
         cosines = np.empty(len(query))
         for part in row_slices(len(query), entries.matrix.shape[1]):
@@ -205,8 +233,7 @@ class _Leaders:
     def consider(self, among: np.ndarray, entries: VectorBlock, copy_numbers: np.ndarray) -> None:
         """Compare some queries with a block of entries. Of equal vectors only the ``k`` lowest keys can win."""
         eligible = np.flatnonzero(copy_numbers < self.k)
-        rough_entries = entries.unit(np.float32)[eligible]
-        for query, position in _gathered(self._contenders(among, rough_entries)):
+        for query, position in _gathered(self._screen(among, entries, eligible)):
             self._enter(query, entries, eligible[position])
 
     def _enter(self, query: np.ndarray, entries: VectorBlock, entry: np.ndarray) -> None:

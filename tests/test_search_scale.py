@@ -1,11 +1,12 @@
 """What searching costs in shuffled rows, memory and arithmetic. All vectors and texts are made up for the tests."""
 
 import numpy as np
+import pytest
 
-from askloom.operators import neighbors
+from askloom.operators import matrices, neighbors
 from askloom.operators.approximate import build_cell_index, search_cells
 from askloom.operators.neighbors import Queries, nearest_neighbors
-from tests.support import frame, tuples
+from tests.support import arrow_rows, frame, tuples
 from tests.test_search import ENTRY_SCHEMA, KEYS, QUERY_SCHEMA, brute_force
 
 
@@ -44,3 +45,33 @@ def test_queries_whose_hits_would_fill_a_worker_are_not_sent_to_every_task(spark
     monkeypatch.delattr(neighbors, "nearest_in_place")
     hits = nearest_neighbors(Queries.of(frame(spark, QUERY_SCHEMA, queries)), frame(spark, ENTRY_SCHEMA, entries), KEYS)
     assert tuples(hits) == brute_force(queries, entries)
+
+
+def count_rows(largest):
+    """Queries of a few signed slots, and entries of counts up to ``largest``, some of them parallel to a query."""
+    draw = np.random.default_rng(5)
+    asked = draw.integers(-2, 3, (40, 64)) * (draw.random((40, 64)) < 0.1)
+    held = draw.integers(-largest, largest + 1, (2_500, 64)) * (draw.random((2_500, 64)) < 0.3)
+    held[-40:] = np.sign(asked) * largest
+    queries = [(n, "m", vector, (1, 5, 30)[n % 3]) for n, vector in enumerate(asked.astype(float).tolist())]
+    return queries, [("p", -n, "m", vector) for n, vector in enumerate(held.astype(float).tolist())]
+
+
+def assert_best_matches_are_exact(queries, entries):
+    batches = arrow_rows(ENTRY_SCHEMA, entries).to_batches(1_200)
+    found = matrices.best_matches(arrow_rows(QUERY_SCHEMA, queries), batches, KEYS)
+    hits = [(row["query_id"], row["part"], row["score"]) for batch in found for row in batch.to_pylist()]
+    assert sorted(hits) == sorted((hit[0], *hit[3:]) for hit in brute_force(queries, entries))
+
+
+@pytest.mark.parametrize("largest", [1, 3, 127])
+def test_short_queries_of_counts_are_searched_exactly_without_a_matrix_product(spark, monkeypatch, largest):
+    monkeypatch.delattr(matrices._Leaders, "_contenders")
+    assert_best_matches_are_exact(*count_rows(largest))
+
+
+def test_counts_may_be_mixed_with_fractions_large_numbers_and_long_queries(spark):
+    queries, entries = count_rows(3)
+    odd = [[0.5] + [0.0] * 63, [257.0, 1.0] + [0.0] * 62, [-128.0] + [0.0] * 63, [1.0] * 64]
+    queries += [(100 + n, "m", vector, 5) for n, vector in enumerate(odd)] + [(200, "m", queries[0][2], 2_400)]
+    assert_best_matches_are_exact(queries, entries + [("q", n, "m", vector) for n, vector in enumerate(odd, 1)])

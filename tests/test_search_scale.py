@@ -1,8 +1,12 @@
 """What searching costs in shuffled rows, memory and arithmetic. All vectors and texts are made up for the tests."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from askloom.models.embedders import hash_tokens
 from askloom.operators import matrices, neighbors
 from askloom.operators.approximate import build_cell_index, search_cells
 from askloom.operators.neighbors import Queries, nearest_neighbors
@@ -75,3 +79,19 @@ def test_counts_may_be_mixed_with_fractions_large_numbers_and_long_queries(spark
     odd = [[0.5] + [0.0] * 63, [257.0, 1.0] + [0.0] * 62, [-128.0] + [0.0] * 63, [1.0] * 64]
     queries += [(100 + n, "m", vector, 5) for n, vector in enumerate(odd)] + [(200, "m", queries[0][2], 2_400)]
     assert_best_matches_are_exact(queries, entries + [("q", n, "m", vector) for n, vector in enumerate(odd, 1)])
+
+
+def peak_bytes(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_hashing_a_batch_takes_little_more_memory_than_its_vectors():
+    texts = pa.array([[f"w{(n + place) % 500}" for place in range(n % 200)] for n in range(10_000)])
+    matrix, peak = peak_bytes(lambda: hash_tokens(texts, 256))
+    assert peak < 2 * matrix.nbytes
+    for n in (0, 511, 512, 9_999):
+        assert matrix[n].tolist() == hash_tokens(texts[n : n + 1], 256)[0].tolist()

@@ -202,6 +202,8 @@ class _Leaders:
         scales = (1 / norms).astype(np.float32)
         for members, strip, dots, least in self.terms.dot_products(among, bars[among], counts, norms):
             passed = dots >= least
+            hopeful = np.flatnonzero(passed.any(axis=1))
+            members, dots, passed = members[hopeful], dots[hopeful], passed[hopeful]
             if np.count_nonzero(passed) > (ENTRIES_PER_GROUP + self.k) * len(members):
                 scores = dots * scales[strip]
                 kth_best = np.partition(scores, -self.k, axis=1)[:, -self.k]

@@ -16,6 +16,8 @@ SLOTS_PER_TERM = 3
 MAX_TERMS = 255
 # A strip of entries and the sums for a group of queries fit in a core's cache together.
 ENTRIES_PER_STRIP, QUERIES_PER_GROUP = 1_024, 192
+# Two terms that so many queries have in common are added once for all of them. The search for such pairs is bounded.
+MIN_SHARERS, PAIR_ATTEMPTS = 32, 192
 
 
 def as_bytes(numbers: np.ndarray) -> np.ndarray:
@@ -24,6 +26,27 @@ def as_bytes(numbers: np.ndarray) -> np.ndarray:
         return numbers.astype(np.int8, copy=False)
 
 
+def _share_pairs(terms: np.ndarray, first_free: int) -> list[tuple[int, int]]:
+    """Replace pairs of terms that many rows hold by one new term each, and return the pairs in order."""
+    pairs, spent = [], [0]
+    for _ in range(PAIR_ATTEMPTS):
+        uses = np.bincount(terms.ravel(), minlength=first_free + len(pairs))
+        uses[spent] = 0
+        if uses[first := uses.argmax()] < MIN_SHARERS:
+            break
+        rows = np.flatnonzero((terms == first).any(axis=1))
+        beside = np.bincount(terms[rows].ravel())
+        beside[[0, first]] = 0
+        if beside[second := beside.argmax()] < MIN_SHARERS:
+            spent.append(first)
+            continue
+        rows = rows[(terms[rows] == second).any(axis=1)]
+        terms[rows, (terms[rows] == first).argmax(axis=1)] = first_free + len(pairs)
+        terms[rows, (terms[rows] == second).argmax(axis=1)] = 0
+        pairs.append((first, second))
+    return pairs
+
+
 class QueryTerms:
     """The terms of a block of queries. ``n_terms`` is 0 for a query that has fractions or too many of them."""
 
@@ -31,13 +54,26 @@ class QueryTerms:
         counts, n_slots = as_bytes(matrix), matrix.shape[1]
         n_terms = np.abs(counts, dtype=np.int16).sum(axis=1)
         is_short = (counts == matrix).all(axis=1) & (n_terms <= min(n_slots // SLOTS_PER_TERM, MAX_TERMS))
-        self.n_terms = n_terms * is_short
+        self.weights = n_terms * is_short
         query, slot = np.nonzero(counts * is_short[:, None])
         count = counts[query, slot].astype(np.int64)
-        # A term is the number of its slot, or that plus the number of slots if it is subtracted.
-        self.terms = np.zeros((len(matrix), self.n_terms.max()), dtype=np.intp)
-        is_term = np.arange(self.terms.shape[1]) < self.n_terms[:, None]
-        self.terms[is_term] = np.repeat(slot + n_slots * (count < 0), np.abs(count))
+        # Term 0 is nothing. It is followed by the added slots, the subtracted ones and the shared pairs.
+        terms = np.zeros((len(matrix), self.weights.max()), dtype=np.intp)
+        is_term = np.arange(terms.shape[1]) < self.weights[:, None]
+        terms[is_term] = np.repeat(1 + slot + n_slots * (count < 0), np.abs(count))
+        self.pairs = _share_pairs(terms, 1 + 2 * n_slots)
+        self.terms, self.n_terms = -np.sort(-terms), np.count_nonzero(terms, axis=1)
+
+    def _by_term(self, counts: np.ndarray, dtype: np.dtype) -> np.ndarray:
+        """One row for each term, with what it adds to the dot product with each entry."""
+        n_entries, n_slots = counts.shape
+        table = np.zeros((1 + 2 * n_slots + len(self.pairs), n_entries), dtype)
+        _, added, subtracted, shared = np.split(table, [1, 1 + n_slots, 1 + 2 * n_slots])
+        added[:] = counts.T
+        np.negative(added, out=subtracted)
+        for (first, second), row in zip(self.pairs, shared, strict=True):
+            np.add(table[first], table[second], out=row)
+        return table
 
     def _groups(self, among: np.ndarray, bars: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, float]]:
         """Queries with equally many terms and similar bars, with their terms and their lowest bar."""
@@ -56,12 +92,11 @@ class QueryTerms:
 
         A query has no use for a product below its bar times the entry's norm.
         """
-        largest_sum = int(self.n_terms[among].max()) * max(int(counts.max()), -int(counts.min()))
+        largest_sum = int(self.weights[among].max()) * max(int(counts.max()), -int(counts.min()))
         whole = np.iinfo(np.int8 if largest_sum <= np.iinfo(np.int8).max else np.int16)
         groups, n_strips = self._groups(among, bars), -(-len(counts) // ENTRIES_PER_STRIP)
         for start, end in pairwise(np.arange(n_strips + 1) * len(counts) // n_strips):
-            by_slot = counts[start:end].T.astype(whole.dtype, order="C")
-            by_term = np.vstack([by_slot, -by_slot])
+            by_term = self._by_term(counts[start:end], whole.dtype)
             least = np.ceil(np.outer([bar for _, _, bar in groups], norms[start:end]))
             least = least.clip(whole.min, whole.max).astype(whole.dtype)
             scratch = np.empty((2, QUERIES_PER_GROUP, end - start), whole.dtype)

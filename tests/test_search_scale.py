@@ -10,6 +10,7 @@ from askloom.models.embedders import hash_tokens
 from askloom.operators import matrices, neighbors
 from askloom.operators.approximate import build_cell_index, search_cells
 from askloom.operators.neighbors import Queries, nearest_neighbors
+from askloom.operators.term_sums import QueryTerms
 from tests.support import arrow_rows, frame, tuples
 from tests.test_search import ENTRY_SCHEMA, KEYS, QUERY_SCHEMA, brute_force
 
@@ -95,3 +96,11 @@ def test_hashing_a_batch_takes_little_more_memory_than_its_vectors():
     assert peak < 2 * matrix.nbytes
     for n in (0, 511, 512, 9_999):
         assert matrix[n].tolist() == hash_tokens(texts[n : n + 1], 256)[0].tolist()
+
+
+def test_slots_that_many_queries_share_are_added_once_for_all_of_them(spark):
+    queries, entries = count_rows(3)
+    queries = [(n, space, [1.0, -1.0, 1.0, 1.0] + vector[4:], 5) for n, space, vector, _ in queries]
+    terms = QueryTerms(np.array([query[2] for query in queries], dtype=np.float32))
+    assert terms.n_terms.tolist() == [sum(map(abs, query[2])) - 3 for query in queries]
+    assert_best_matches_are_exact(queries, entries)

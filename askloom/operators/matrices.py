@@ -98,9 +98,10 @@ class VectorBlock:
     def __len__(self) -> int:
         return len(self.rows)
 
-    def unit(self, precision: type = np.float64) -> np.ndarray:
-        """The vectors scaled to length 1."""
-        return np.divide(self.matrix, np.sqrt(self.norm2)[:, None], out=np.empty(self.matrix.shape, precision))
+    def unit(self, precision: type = np.float64, rows: np.ndarray | slice = np.s_[:]) -> np.ndarray:
+        """The vectors, or some of them, scaled to length 1."""
+        matrix = self.matrix[rows]
+        return np.divide(matrix, np.sqrt(self.norm2[rows])[:, None], out=np.empty(matrix.shape, precision))
 
 
 def vector_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, VectorBlock]]:
@@ -157,10 +158,6 @@ class _Leaders:
         self.pairs: list[pa.Table] = []
         self.n_unsorted = 0
 
-    @cached_property
-    def _rough(self) -> np.ndarray:
-        return self.queries.unit(np.float32)
-
     @cached_property
     def _cell_words(self) -> np.ndarray:
         """The queries' ``cell_bits``, one row for each word."""
@@ -183,7 +180,7 @@ class _Leaders:
         n_groups = min(max(n_entries // ENTRIES_PER_GROUP, 8 * self.k), n_entries)
         padded = np.pad(rough_entries, ((0, -n_entries % n_groups), (0, 0)), constant_values=np.nan)
         for part in map(among.__getitem__, row_slices(len(among), n_entries)):
-            scores = (self._rough[part] @ padded.T).reshape(-1, len(padded) // n_groups, n_groups)
+            scores = (self.queries.unit(np.float32, part) @ padded.T).reshape(-1, len(padded) // n_groups, n_groups)
             maxima, cut = np.fmax.reduce(scores, axis=1), self.score_to_beat[part]
             if n_groups > self.k:
                 cut = np.maximum(cut, np.partition(maxima, -self.k, axis=1)[:, -self.k])

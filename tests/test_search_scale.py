@@ -104,3 +104,25 @@ def test_slots_that_many_queries_share_are_added_once_for_all_of_them(spark):
     terms = QueryTerms(np.array([query[2] for query in queries], dtype=np.float32))
     assert terms.n_terms.tolist() == [sum(map(abs, query[2])) - 3 for query in queries]
     assert_best_matches_are_exact(queries, entries)
+
+
+def vector_table(matrix, id_col, **constants):
+    vectors = pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+    repeated = {name: [value] * len(matrix) for name, value in constants.items()}
+    return pa.table({id_col: np.arange(len(matrix)), "space": ["m"] * len(matrix), "vector": vectors, **repeated})
+
+
+@pytest.mark.parametrize("n_entries", [1_000, 10_000])
+def test_a_search_task_keeps_no_copy_of_its_queries_however_many_entries_pass(n_entries):
+    asked, held = np.split(np.random.default_rng(3).standard_normal((20_000 + n_entries, 512), np.float32), [20_000])
+    leaders = matrices._Leaders(matrices.VectorBlock(vector_table(asked, "query_id", k=1)), 1, ["part"])
+    blocks = [matrices.VectorBlock(pa.table(batch)) for batch in vector_table(held, "part").to_batches(1_000)]
+
+    def search():
+        for block in blocks:
+            leaders.consider(leaders.visitors(None), block, np.zeros(len(block)))
+        return sum(map(len, leaders.matches()))
+
+    n_hits, peak = peak_bytes(search)
+    assert n_hits == len(asked)
+    assert peak < asked.nbytes / 2

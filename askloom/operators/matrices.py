@@ -1,6 +1,7 @@
 """The matrix arithmetic that search tasks do on their Arrow batches."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Sequence
+from copy import copy
 from functools import cached_property
 
 import numpy as np
@@ -9,10 +10,11 @@ import pyarrow.compute as pc
 
 from askloom.functions.vectors import SCORE_DECIMALS
 from askloom.memory import release_memory
-from askloom.operators.term_sums import QueryTerms, as_bytes
+from askloom.operators.term_sums import QueryTerms, TermSums, as_bytes, pieces
 
 SCORES_AT_ONCE = 1 << 19
 VECTORS_AT_ONCE = 4_096
+COUNTS_AT_ONCE = 1 << 24
 ENTRIES_PER_GROUP = 32
 CELLS_PER_WORD = 32
 PAIRS_AT_ONCE = 1 << 15
@@ -103,6 +105,11 @@ class VectorBlock:
         matrix = self.matrix[rows]
         return np.divide(matrix, np.sqrt(self.norm2[rows])[:, None], out=np.empty(matrix.shape, precision))
 
+    def counts(self) -> np.ndarray | None:
+        """The vectors in a byte for each number, unless that would change one."""
+        counts = as_bytes(self.matrix)
+        return counts if counts is self.matrix or np.array_equal(counts, self.matrix) else None
+
 
 def vector_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, VectorBlock]]:
     """The usable vectors of a task's batches, space by space and a bounded number at a time."""
@@ -115,20 +122,54 @@ def vector_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Vect
     release_memory()
 
 
+def _joined(blocks: list[VectorBlock]) -> VectorBlock:
+    """Empty a list of blocks into a single one."""
+    joined = copy(blocks[0])
+    joined.rows = pa.concat_tables(block.rows for block in blocks).combine_chunks()
+    joined.matrix = np.concatenate([block.matrix for block in blocks])
+    joined.norm2 = np.concatenate([block.norm2 for block in blocks])
+    blocks.clear()
+    return joined
+
+
+def _join_counts(
+    blocks: Iterable[tuple[str, VectorBlock]], spaces: Container[str]
+) -> Iterator[tuple[str, VectorBlock]]:
+    """Join the blocks of counts of some spaces, since ruling out entries only pays among many.
+
+    Joined blocks double in size up to a bound, so that the bars have risen before a large one is read.
+    """
+    waiting, n_waiting, n_done = {}, 0, 0
+    for space, block in blocks:
+        if space not in spaces or (counts := block.counts()) is None:
+            yield space, block
+            continue
+        # Taking the rows copies them, which lets go of the batch that they came in.
+        block.rows, block.matrix = block.rows.drop_columns("vector").take(np.arange(len(block))), counts
+        waiting.setdefault(space, []).append(block)
+        n_waiting += counts.size
+        if n_waiting >= min(n_done, COUNTS_AT_ONCE):
+            yield from ((name, _joined(held)) for name, held in waiting.items())
+            waiting, n_waiting, n_done = {}, 0, n_done + n_waiting
+    yield from ((name, _joined(held)) for name, held in waiting.items())
+
+
 def _rank_in_runs(values: np.ndarray) -> np.ndarray:
     """For sorted values, how many equal ones come before each."""
     return np.arange(len(values)) - np.searchsorted(values, values)
 
 
 def _copy_numbers(entries: VectorBlock, keys: Sequence[str]) -> np.ndarray:
-    """For each entry, how many entries with a lower key have the very same vector."""
+    """For each entry, how many entries of its stretch of the block have a lower key and the very same vector."""
     width = entries.matrix.shape[1] * entries.matrix.itemsize
-    raw = pa.Array.from_buffers(pa.binary(width), len(entries), [None, pa.py_buffer(entries.matrix)])
-    group = raw.dictionary_encode().indices
-    grouped = entries.rows.select(keys).append_column("_group", group)
-    order = pc.sort_indices(grouped, [(name, "ascending") for name in ("_group", *keys)]).to_numpy()
     numbers = np.empty(len(entries), dtype=np.int64)
-    numbers[order] = _rank_in_runs(group.to_numpy()[order])
+    for start in range(0, len(entries), VECTORS_AT_ONCE):
+        matrix = entries.matrix[start : start + VECTORS_AT_ONCE]
+        raw = pa.Array.from_buffers(pa.binary(width), len(matrix), [None, pa.py_buffer(matrix)])
+        group = raw.dictionary_encode().indices
+        grouped = entries.rows.select(keys).slice(start, len(matrix)).append_column("_group", group)
+        order = pc.sort_indices(grouped, [(name, "ascending") for name in ("_group", *keys)]).to_numpy()
+        numbers[start + order] = _rank_in_runs(group.to_numpy()[order])
     return numbers
 
 
@@ -189,36 +230,32 @@ class _Leaders:
             pair, member = np.nonzero(scores[query, :, group] >= cut[query])
             yield part[query[pair]], member * n_groups + group[pair]
 
-    def _contenders_by_terms(self, among: np.ndarray, counts: np.ndarray, norms: np.ndarray) -> Iterator[Pairs]:
+    def _contenders_by_terms(
+        self, among: np.ndarray, counts: np.ndarray, norms: np.ndarray, eligible: np.ndarray
+    ) -> Iterator[Pairs]:
         """Like ``_contenders``, for queries of a few terms and entries of small whole numbers.
 
-        Scores stay multiplied by the query's norm. Where many entries pass a query's bar, as at first
-        all do, the bar is raised to the ``k``-th best of them.
+        Scores stay multiplied by the query's norm. No dot product exceeds the product of the two norms, so
+        only the longest entries need two bytes for their sums.
         """
-        bars, margins = (self.score_to_beat - self.margin) * self.norms, self.margin * self.norms
-        scales = (1 / norms).astype(np.float32)
-        for members, strip, dots, least in self.terms.dot_products(among, bars[among], counts, norms):
-            passed = dots >= least
-            hopeful = np.flatnonzero(passed.any(axis=1))
-            members, dots, passed = members[hopeful], dots[hopeful], passed[hopeful]
-            if np.count_nonzero(passed) > (ENTRIES_PER_GROUP + self.k) * len(members):
-                scores = dots * scales[strip]
-                kth_best = np.partition(scores, -self.k, axis=1)[:, -self.k]
-                bars[members] = np.maximum(bars[members], kth_best - margins[members])
-                passed = scores >= bars[members, None].astype(np.float32)
-            row, column = np.divmod(np.flatnonzero(passed), dots.shape[1])
-            query, entry = members[row], column + strip.start
-            reaches = dots[row, column] * scales[entry] >= bars[query]
-            yield query[reaches], entry[reaches]
+        bars = ((self.score_to_beat - self.margin) * self.norms).astype(np.float32)
+        fits_byte = norms[eligible] * self.norms[self.terms.n_terms > 0].max() < np.iinfo(np.int8).max
+        for dtype, alike in ((np.int8, eligible[fits_byte]), (np.int16, eligible[~fits_byte])):
+            if len(alike):
+                sums = TermSums(self.terms, counts[alike].astype(dtype, copy=False), norms[alike])
+                for query, entry in sums.contenders(among, bars, self.margin * self.norms, self.k):
+                    yield query, alike[entry]
 
     def _screen(self, among: np.ndarray, entries: VectorBlock, eligible: np.ndarray) -> Iterator[Pairs]:
         """The contenders among the eligible entries, found for each query in the cheapest way that it allows."""
         has_terms = self.terms.n_terms[among] > 0
-        if has_terms.any() and np.array_equal(counts := as_bytes(entries.matrix), entries.matrix):
-            yield from self._contenders_by_terms(among[has_terms], counts[eligible], np.sqrt(entries.norm2[eligible]))
+        if has_terms.any() and (counts := entries.counts()) is not None:
+            yield from self._contenders_by_terms(among[has_terms], counts, np.sqrt(entries.norm2), eligible)
             among = among[~has_terms]
         if len(among):
-            yield from self._contenders(among, entries.unit(np.float32)[eligible])
+            for part in pieces(eligible, VECTORS_AT_ONCE):
+                for query, entry in self._contenders(among, entries.unit(np.float32, part)):
+                    yield query, part[entry]
 
     def _exact_scores(self, query: np.ndarray, entries: VectorBlock, entry: np.ndarray) -> np.ndarray:
         cosines = np.empty(len(query))
@@ -232,8 +269,8 @@ class _Leaders:
     def consider(self, among: np.ndarray, entries: VectorBlock, copy_numbers: np.ndarray) -> None:
         """Compare some queries with a block of entries. Of equal vectors only the ``k`` lowest keys can win."""
         eligible = np.flatnonzero(copy_numbers < self.k)
-        for query, position in _gathered(self._screen(among, entries, eligible)):
-            self._enter(query, entries, eligible[position])
+        for query, entry in _gathered(self._screen(among, entries, eligible)):
+            self._enter(query, entries, entry)
 
     def _enter(self, query: np.ndarray, entries: VectorBlock, entry: np.ndarray) -> None:
         """Score pairs exactly. Losers are dropped as soon as the new pairs are as many as the best can be."""
@@ -274,8 +311,10 @@ def best_matches(
     for space, in_space in split_by(queries, "space"):
         blocks = [(VectorBlock(rows), k) for k, rows in split_by(in_space, "k")]
         leaders[space] = [_Leaders(block, k, keys) for block, k in blocks if len(block)]
-    for space, block in vector_blocks(entries):
-        by_cell = split_by(block.rows, "cell_id") if "cell_bits" in queries.column_names else [(None, block.rows)]
+    in_cells, blocks = "cell_bits" in queries.column_names, vector_blocks(entries)
+    with_terms = {space for space, groups in leaders.items() if any(group.terms.n_terms.any() for group in groups)}
+    for space, block in blocks if in_cells else _join_counts(blocks, with_terms):
+        by_cell = split_by(block.rows, "cell_id") if in_cells else [(None, block.rows)]
         for cell, rows in by_cell:
             visits = [(group, among) for group in leaders.get(space, []) if len(among := group.visitors(cell))]
             if visits:

@@ -1,12 +1,15 @@
-"""Screening vectors of counts without multiplying them.
+"""Screening vectors of counts without multiplying them, and without looking at most pairs.
 
 The vector of a short text under a counting embedder is a few *terms*: slots that are added or subtracted.
 Its dot products with many entries are then sums of a few rows of bytes, which are exact and take a fraction
 of the time of a matrix product over all slots.
+
+Terms that many queries hold together are a *stem*, which is added up once for all of them. Each of a query's
+own terms adds at most 1 to that, unless the entry *repeats* the term. So a query only needs the entries that
+repeat one of its own terms, and those that its stem leaves within so many steps of its bar.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 
@@ -14,10 +17,20 @@ import numpy as np
 SLOTS_PER_TERM = 3
 # So many terms of a byte each cannot overflow two bytes.
 MAX_TERMS = 255
-# A strip of entries and the sums for a group of queries fit in a core's cache together.
-ENTRIES_PER_STRIP, QUERIES_PER_GROUP = 1_024, 192
-# Two terms that so many queries have in common are added once for all of them. The search for such pairs is bounded.
-MIN_SHARERS, PAIR_ATTEMPTS = 32, 192
+# A strip of entries and so many sums fit in a core's cache together.
+ENTRIES_PER_STRIP, SUMS_AT_ONCE = 1_024, 1 << 18
+ROWS_PER_TURN = 128
+# A stem needs so many queries, and is only made longer for the larger number of them.
+MIN_SHARERS, MIN_BRANCH = 32, 256
+# Picking out an entry for some queries, and starting on a tile, cost about as much as so many pairs.
+PAIRS_PER_PICK, PAIRS_PER_TILE = 600, 200_000
+# Bars are rounded down to so many levels, so that queries share the least sums that can pass.
+BAR_LEVELS = 32
+# Bars are raised on the spot if a strip holds so many more contenders for each query than it wants.
+MAX_SURPLUS = 16
+
+# The positions of some queries, and of the entries that each of them is compared with.
+Tile = tuple[np.ndarray, np.ndarray]
 
 
 def as_bytes(numbers: np.ndarray) -> np.ndarray:
@@ -26,83 +39,182 @@ def as_bytes(numbers: np.ndarray) -> np.ndarray:
         return numbers.astype(np.int8, copy=False)
 
 
-def _share_pairs(terms: np.ndarray, first_free: int) -> list[tuple[int, int]]:
-    """Replace pairs of terms that many rows hold by one new term each, and return the pairs in order."""
-    pairs, spent = [], [0]
-    for _ in range(PAIR_ATTEMPTS):
-        uses = np.bincount(terms.ravel(), minlength=first_free + len(pairs))
-        uses[spent] = 0
-        if uses[first := uses.argmax()] < MIN_SHARERS:
-            break
-        rows = np.flatnonzero((terms == first).any(axis=1))
-        beside = np.bincount(terms[rows].ravel())
-        beside[[0, first]] = 0
-        if beside[second := beside.argmax()] < MIN_SHARERS:
-            spent.append(first)
-            continue
-        rows = rows[(terms[rows] == second).any(axis=1)]
-        terms[rows, (terms[rows] == first).argmax(axis=1)] = first_free + len(pairs)
-        terms[rows, (terms[rows] == second).argmax(axis=1)] = 0
-        pairs.append((first, second))
-    return pairs
+def pieces(items: np.ndarray, most: int) -> Iterator[np.ndarray]:
+    """The items in as few stretches of similar length as have at most ``most`` each."""
+    n_pieces = -(-len(items) // most)
+    return (items[n * len(items) // n_pieces : (n + 1) * len(items) // n_pieces] for n in range(n_pieces))
+
+
+def _members_by(labels: np.ndarray, members: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(labels, kind="stable")
+    values, starts = np.unique(labels[order], return_index=True)
+    return dict(zip(values.tolist(), np.split(members[order], starts)[1:], strict=True))
+
+
+def _transpose(matrix: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """Fill ``out`` with the transpose, a few rows at a time so that they stay in the nearest cache."""
+    for start in range(0, len(matrix), ROWS_PER_TURN):
+        out[:, start : start + ROWS_PER_TURN] = matrix[start : start + ROWS_PER_TURN].T
+    return out
+
+
+def _find_stems(holds: np.ndarray) -> np.ndarray:
+    """The empty stem and then the others, from splitting the queries again and again by their commonest term."""
+    stems, waiting = [np.zeros(holds.shape[1], dtype=bool)], [(np.flatnonzero(holds.any(axis=1)), holds.sum(axis=0))]
+    while waiting:
+        rows, uses = waiting.pop()
+        in_all = uses == len(rows)
+        term = np.where(in_all, 0, uses).argmax()
+        if MIN_BRANCH <= uses[term] < len(rows):
+            has_term = holds[rows, term]
+            in_branch = holds[rows[has_term]].sum(axis=0)
+            waiting += [(rows[has_term], in_branch), (rows[~has_term], uses - in_branch)]
+        elif len(rows) >= MIN_SHARERS and in_all.any():
+            stems.append(in_all)
+    return np.array(stems)
+
+
+def _nearest_stems(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stems as vectors, and for each query the one that leaves it the fewest terms of its own."""
+    holds = np.hstack([counts > 0, counts < 0])
+    stems = _find_stems(holds).astype(np.float32)
+    nearest = [(2 * (part @ stems.T) - stems.sum(axis=1)).argmax(axis=1) for part in pieces(holds, ENTRIES_PER_STRIP)]
+    return as_bytes(np.subtract(*np.hsplit(stems, 2))), np.concatenate(nearest)
 
 
 class QueryTerms:
     """The terms of a block of queries. ``n_terms`` is 0 for a query that has fractions or too many of them."""
 
     def __init__(self, matrix: np.ndarray):
-        counts, n_slots = as_bytes(matrix), matrix.shape[1]
-        n_terms = np.abs(counts, dtype=np.int16).sum(axis=1)
-        is_short = (counts == matrix).all(axis=1) & (n_terms <= min(n_slots // SLOTS_PER_TERM, MAX_TERMS))
-        self.weights = n_terms * is_short
-        query, slot = np.nonzero(counts * is_short[:, None])
-        count = counts[query, slot].astype(np.int64)
-        # Term 0 is nothing. It is followed by the added slots, the subtracted ones and the shared pairs.
-        terms = np.zeros((len(matrix), self.weights.max()), dtype=np.intp)
-        is_term = np.arange(terms.shape[1]) < self.weights[:, None]
-        terms[is_term] = np.repeat(1 + slot + n_slots * (count < 0), np.abs(count))
-        self.pairs = _share_pairs(terms, 1 + 2 * n_slots)
-        self.terms, self.n_terms = -np.sort(-terms), np.count_nonzero(terms, axis=1)
-
-    def _by_term(self, counts: np.ndarray, dtype: np.dtype) -> np.ndarray:
+        counts, self.n_slots = as_bytes(matrix), matrix.shape[1]
+        most = min(self.n_slots // SLOTS_PER_TERM, MAX_TERMS)
+        is_short = (counts == matrix).all(axis=1) & (np.abs(counts, dtype=np.int16).sum(axis=1) <= most)
+        counts = counts * is_short[:, None]
+        self.stems, self.stem = _nearest_stems(counts)
+        own = np.subtract(counts, self.stems[self.stem], dtype=np.int16)
+        query, slot = np.nonzero(own)
+        count = own[query, slot]
+        self.n_own = np.bincount(np.repeat(query, np.abs(count)), minlength=len(matrix))
+        self.n_terms = (self.n_own + 1) * is_short
+        # Term 0 is nothing. It is followed by the subtracted slots, the added ones and the stems.
+        terms = 1 + slot + self.n_slots * (count > 0)
+        self.own = np.zeros((len(matrix), self.n_own.max()), np.min_scalar_type(2 * self.n_slots))
+        self.own[np.arange(self.own.shape[1]) < self.n_own[:, None]] = np.repeat(terms, np.abs(count))
+        longest_first = np.argsort(-self.n_own[query], kind="stable")
+        self.holders = _members_by(terms[longest_first], query[longest_first])
+
+    def steps(self, longest_first: np.ndarray) -> list[np.ndarray]:
+        """The stems of some queries, then the first own terms of those that have one, and so on."""
+        own = self.own[longest_first, : self.n_own[longest_first[0]]].T.astype(np.intp, order="C")
+        return [1 + 2 * self.n_slots + self.stem[longest_first], *(terms[: np.count_nonzero(terms)] for terms in own)]
+
+
+def _add_up(by_term: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
+    sums = by_term.take(steps[0], 0)
+    for terms in steps[1:]:
+        sums[: len(terms)] += by_term.take(terms, 0)
+    return sums
+
+
+def _few_nonzero(matrix: np.ndarray) -> np.ndarray:
+    """``np.flatnonzero``, faster where most rows are empty."""
+    rows = np.flatnonzero(matrix.any(axis=1))
+    row, column = np.divmod(np.flatnonzero(matrix.take(rows, 0)), matrix.shape[1])
+    return rows[row] * matrix.shape[1] + column
+
+
+def _levels(bars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Some of the bars in order, and for each bar the position of the highest one that does not exceed it."""
+    levels = np.sort(bars)[:: -(-len(bars) // BAR_LEVELS)]
+    return levels, levels.searchsorted(bars, "right") - 1
+
+
+class TermSums:
+    """The dot products of ``QueryTerms`` with a block of entries, which must all fit the type of ``counts``."""
+
+    def __init__(self, queries: QueryTerms, counts: np.ndarray, norms: np.ndarray):
+        self.queries, self.norms = queries, norms.astype(np.float32)
+        self.by_slot = _transpose(counts, np.empty(counts.shape[::-1], counts.dtype))
+        self.by_stem = np.zeros((len(queries.stems), len(counts)), counts.dtype)
+        for stem, slot in zip(*np.nonzero(queries.stems), strict=True):
+            step = np.add if queries.stems[stem, slot] > 0 else np.subtract
+            step(self.by_stem[stem], self.by_slot[slot], out=self.by_stem[stem])
+        self.by_entry = np.empty((len(counts), queries.n_slots + len(queries.stems)), counts.dtype)
+        for start in range(0, len(counts), ENTRIES_PER_STRIP):
+            strip = slice(start, start + ENTRIES_PER_STRIP)
+            np.concatenate([counts[strip], self.by_stem[:, strip].copy().T], axis=1, out=self.by_entry[strip])
+
+    def _repeaters(self, term: int) -> np.ndarray:
+        is_added, slot = divmod(term - 1, self.queries.n_slots)
+        return np.flatnonzero(self.by_slot[slot] > 1 if is_added else self.by_slot[slot] < -1)
+
+    def _within_reach(self, stem: int, members: np.ndarray, bars: np.ndarray) -> list[Tile] | None:
+        """Tiles of all pairs that could pass if each own term added 1; None if these are too many to pick out."""
+        steps, kind = np.unique(self.queries.n_own[members].astype(np.float32), return_inverse=True)
+        sums, is_near = self.by_stem[stem].astype(np.float32), np.zeros(len(self.norms), dtype=bool)
+        for n, step in enumerate(steps):
+            is_near |= sums + step >= bars[members[kind == n]].min() * self.norms
+        near = np.flatnonzero(is_near)
+        if len(near) * (PAIRS_PER_PICK + len(members) // 2) >= len(self.norms) * len(members):
+            return None
+        near, tiles = near[np.argsort((sums[near] + np.median(steps[kind])) / self.norms[near])], []
+        for strip in pieces(near, ENTRIES_PER_STRIP):
+            reach = ((sums[strip] + steps[:, None]) / self.norms[strip]).max(axis=1)
+            tiles.append((members[reach[kind] >= bars[members]], strip))
+        return tiles
+
+    def _tiles(self, among: np.ndarray, bars: np.ndarray) -> Iterator[tuple[Tile, int | None]]:
+        """Tiles that cover all pairs that could pass.
+
+        A pair may lie in several, so it counts only in the one that names the highest own term that the entry
+        repeats, or 0 for none. A tile without such a name has its queries to itself.
+        """
+        queries, everything = self.queries, np.arange(len(self.norms))
+        is_pruned = np.zeros(len(bars), dtype=bool)
+        spare = len(among) * len(everything) // 2 - PAIRS_PER_TILE * len(queries.holders)
+        repeaters = {term: self._repeaters(term) for term in queries.holders if spare > 0}
+        if spare > sum(len(held) * (PAIRS_PER_PICK + len(queries.holders[term])) for term, held in repeaters.items()):
+            for stem, members in _members_by(queries.stem[among], among).items():
+                if (tiles := self._within_reach(stem, members, bars)) is not None:
+                    is_pruned[members] = True
+                    yield from ((tile, 0) for tile in tiles)
+            for term, holders in queries.holders.items():
+                yield (holders[is_pruned[holders]], repeaters[term]), term
+        yield (among[~is_pruned[among]], everything), None
+
+    def _by_term(self, strip: np.ndarray) -> np.ndarray:
         """One row for each term, with what it adds to the dot product with each entry."""
-        n_entries, n_slots = counts.shape
-        table = np.zeros((1 + 2 * n_slots + len(self.pairs), n_entries), dtype)
-        _, added, subtracted, shared = np.split(table, [1, 1 + n_slots, 1 + 2 * n_slots])
-        added[:] = counts.T
-        np.negative(added, out=subtracted)
-        for (first, second), row in zip(self.pairs, shared, strict=True):
-            np.add(table[first], table[second], out=row)
+        n_slots = self.queries.n_slots
+        table = np.empty((1 + n_slots + self.by_entry.shape[1], len(strip)), self.by_entry.dtype)
+        table[0] = 0
+        added = _transpose(self.by_entry.take(strip, 0), table[1 + n_slots :])
+        np.negative(added[:n_slots], out=table[1 : 1 + n_slots])
         return table
 
-    def _groups(self, among: np.ndarray, bars: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, float]]:
-        """Queries with equally many terms and similar bars, with their terms and their lowest bar."""
-        order = np.lexsort([bars, self.n_terms[among]])
-        among, bars, groups = among[order], bars[order], []
-        for first, end in pairwise(np.flatnonzero(np.diff(self.n_terms[among], prepend=0, append=0))):
-            for start in range(first, end, QUERIES_PER_GROUP):
-                members = among[start : min(start + QUERIES_PER_GROUP, end)]
-                groups.append((members, self.terms[members, : self.n_terms[members[0]]].T.copy(), bars[start]))
-        return groups
-
-    def dot_products(
-        self, among: np.ndarray, bars: np.ndarray, counts: np.ndarray, norms: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, slice, np.ndarray, np.ndarray]]:
-        """For groups of the queries and strips of the entries: all dot products, and the least that matters.
-
-        A query has no use for a product below its bar times the entry's norm.
+    def contenders(self, among: np.ndarray, bars: np.ndarray, margins: np.ndarray, k: int) -> Iterator[Tile]:
+        """The queries and entries of the pairs whose dot product reaches the query's bar times the entry's norm.
+
+        Where many entries pass a query's bar, as at first all do, it is raised to a margin below the ``k``-th best.
         """
-        largest_sum = int(self.weights[among].max()) * max(int(counts.max()), -int(counts.min()))
-        whole = np.iinfo(np.int8 if largest_sum <= np.iinfo(np.int8).max else np.int16)
-        groups, n_strips = self._groups(among, bars), -(-len(counts) // ENTRIES_PER_STRIP)
-        for start, end in pairwise(np.arange(n_strips + 1) * len(counts) // n_strips):
-            by_term = self._by_term(counts[start:end], whole.dtype)
-            least = np.ceil(np.outer([bar for _, _, bar in groups], norms[start:end]))
-            least = least.clip(whole.min, whole.max).astype(whole.dtype)
-            scratch = np.empty((2, QUERIES_PER_GROUP, end - start), whole.dtype)
-            for (members, terms, _), needed in zip(groups, least, strict=True):
-                sums, rows = scratch[:, : len(members)]
-                by_term.take(terms[0], 0, sums, "clip")
-                for term in terms[1:]:
-                    sums += by_term.take(term, 0, rows, "clip")
-                yield members, slice(start, end), sums, needed
+        queries, whole = self.queries, np.iinfo(self.by_entry.dtype)
+        for (members, entries), name in self._tiles(among[np.argsort(-queries.n_own[among], kind="stable")], bars):
+            if not len(members) or not len(entries):
+                continue
+            lots = list(pieces(np.arange(len(members)), SUMS_AT_ONCE // min(len(entries), ENTRIES_PER_STRIP)))
+            lots = [(places, members[places], queries.steps(members[places])) for places in lots]
+            for strip in pieces(entries, ENTRIES_PER_STRIP):
+                by_term, norms, (levels, level) = self._by_term(strip), self.norms[strip], _levels(bars[members])
+                least = np.ceil(levels[:, None] * norms).clip(whole.min, whole.max).astype(whole.dtype)
+                for places, lot, steps in lots:
+                    dots = _add_up(by_term, steps)
+                    passed = _few_nonzero(dots >= least.take(level[places], 0))
+                    if len(passed) > (MAX_SURPLUS + k) * len(lot):
+                        scores = dots / norms
+                        bars[lot] = np.maximum(bars[lot], np.partition(scores, -k, axis=1)[:, -k] - margins[lot])
+                        passed = np.flatnonzero(scores >= bars[lot, None])
+                    row, column = np.divmod(passed, len(strip))
+                    is_found = dots.take(passed) / norms[column] >= bars[query := lot[row]]
+                    if name is not None and is_found.any():
+                        own = queries.own[query, : len(steps) - 1]
+                        is_found &= (own * (by_term[own, column[:, None]] > 1)).max(axis=1, initial=0) == name
+                    yield query[is_found], strip[column[is_found]]

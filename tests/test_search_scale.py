@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from askloom.models.embedders import hash_tokens
-from askloom.operators import matrices, neighbors
+from askloom.operators import matrices, neighbors, term_sums
 from askloom.operators.approximate import build_cell_index, search_cells
 from askloom.operators.neighbors import Queries, nearest_neighbors
 from askloom.operators.term_sums import QueryTerms
@@ -126,3 +126,55 @@ def test_a_search_task_keeps_no_copy_of_its_queries_however_many_entries_pass(n_
     n_hits, peak = peak_bytes(search)
     assert n_hits == len(asked)
     assert peak < asked.nbytes / 2
+
+
+def hashed_texts(n_queries, n_entries, n_slots):
+    """Counts of texts that are made of a few common phrases and other words."""
+    draw = np.random.default_rng(11)
+
+    def words(n_texts, n_words):
+        counts = np.zeros((n_texts, n_slots), np.int8)
+        for _ in range(n_words):
+            signs = draw.choice(np.int8([-1, -1, 0, 1, 1]), n_texts)
+            counts[np.arange(n_texts), draw.integers(n_slots, size=n_texts)] += signs
+        return counts
+
+    phrases = words(12, 6)
+    asked = phrases[draw.integers(3, size=n_queries)] + words(n_queries, 4)
+    return asked, phrases[draw.integers(12, size=n_entries)] + words(n_entries, 20)
+
+
+def hits_of(asked, held, k):
+    entries = vector_table(held, "part").to_batches(500)
+    found = matrices.best_matches(vector_table(asked, "query_id", k=k), entries, ["part"])
+    return pa.Table.from_batches(found)["part"].to_numpy().reshape(-1, k).tolist()
+
+
+def hits_by_product(asked, held, k):
+    asked, held = asked.astype(float), held.astype(float)
+    cosines = asked @ held.T / np.sqrt(np.outer(np.square(asked).sum(axis=1), np.square(held).sum(axis=1)))
+    return np.argsort(-cosines.round(6), kind="stable")[:, :k].tolist()
+
+
+def test_most_pairs_of_a_large_search_are_never_added_up(monkeypatch):
+    asked, held = hashed_texts(12_000, 200_000, 256)
+    n_sums, add_up = [], term_sums._add_up
+
+    def counted(by_term, steps):
+        n_sums.append(by_term.shape[1] * len(steps[0]))
+        return add_up(by_term, steps)
+
+    monkeypatch.setattr(term_sums, "_add_up", counted)
+    assert hits_of(asked, held, 5)[::400] == hits_by_product(asked[::400], held, 5)
+    assert sum(n_sums) < len(asked) * len(held) / 3
+
+
+@pytest.mark.parametrize("k", [1, 5, 60])
+def test_ruling_out_pairs_loses_no_hit_and_finds_none_twice(monkeypatch, k):
+    monkeypatch.setattr(term_sums, "PAIRS_PER_TILE", 0)
+    monkeypatch.setattr(term_sums, "PAIRS_PER_PICK", 0)
+    asked, held = hashed_texts(1_200, 5_000, 64)
+    # Entries that match by one repeated slot alone, by sums too large for a byte, and as copies.
+    held[-128:] = np.vstack([9 * np.eye(64), -128 * np.eye(64)])
+    held[3_000:3_100], held[4_000:4_100] = np.sign(asked[:100]) * 100, asked[100]
+    assert hits_of(asked, held, k) == hits_by_product(asked, held, k)

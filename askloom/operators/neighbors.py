@@ -151,10 +151,20 @@ def _pack_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"asked": [pack(block)]})
 
 
+def _room_saved_by_bytes(queries: Queries) -> int:
+    """How much less room packed queries take: if all vectors are counts, their copies are a byte for each number."""
+    vector = F.col("vector")
+    is_counts = vector.eqNullSafe(vector.try_cast("array<tinyint>").cast("array<float>"))
+    n_counts = queries.rows.agg(F.when(F.every(is_counts), F.sum(F.array_size(vector)))).first()[0]
+    return (COPIES_PER_VECTOR - 1) * (n_counts or 0)
+
+
 def _query_blocks(queries: Queries) -> DataFrame:
     """One stored row and partition for each block of queries. Blocks fit in memory and fill all cores evenly."""
-    slots = task_slots(queries.rows.sparkSession)
-    n_blocks = slots * math.ceil(queries.n_numbers / size_limit(queries.rows, "numbersPerBlock") / slots)
+    slots, n_numbers = task_slots(queries.rows.sparkSession), queries.n_numbers
+    if n_numbers > (room := slots * size_limit(queries.rows, "numbersPerBlock")):
+        n_numbers -= _room_saved_by_bytes(queries)
+    n_blocks = slots * math.ceil(n_numbers / room)
     dealt = queries.rows.repartition(max(min(n_blocks, queries.n_rows), 1), "query_id")
     return materialize(dealt.mapInArrow(_pack_queries, "asked binary"))
 

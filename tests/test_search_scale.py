@@ -178,3 +178,18 @@ def test_ruling_out_pairs_loses_no_hit_and_finds_none_twice(monkeypatch, k):
     held[-128:] = np.vstack([9 * np.eye(64), -128 * np.eye(64)])
     held[3_000:3_100], held[4_000:4_100] = np.sign(asked[:100]) * 100, asked[100]
     assert hits_of(asked, held, k) == hits_by_product(asked, held, k)
+
+
+def test_queries_of_counts_need_fewer_passes_over_the_index(spark, set_limits):
+    set_limits(broadcastNumbers=0, numbersPerBlock=10_000)
+    asked, held = (counts.astype(float).tolist() for counts in hashed_texts(88, 50, 256))
+    queries = [(n, "m", vector, 5) for n, vector in enumerate(asked)]
+    entries = [("p", n, "m", vector) for n, vector in enumerate(held)]
+
+    def n_blocks(number):
+        rows = frame(spark, QUERY_SCHEMA, [*queries, (-1, "m", [number] * 256, 5)])
+        return neighbors._query_blocks(Queries.of(rows)).rdd.getNumPartitions()
+
+    assert [n_blocks(number) for number in (-128.0, 0.5, 128.0, float("nan"))] == [4, 12, 12, 12]
+    hits = nearest_neighbors(Queries.of(frame(spark, QUERY_SCHEMA, queries)), frame(spark, ENTRY_SCHEMA, entries), KEYS)
+    assert tuples(hits) == brute_force(queries, entries)

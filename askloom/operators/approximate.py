@@ -89,9 +89,9 @@ def _keep_nearest_cells(block: VectorBlock, centres: pa.Table) -> Iterator[pa.Ta
         yield with_values(rows, **dict(zip(_VISIT_COLUMNS, lists, strict=True)))
 
 
-def _visits(queries: Queries, index: CellIndex) -> DataFrame:
+def _visits(queries: DataFrame, index: CellIndex) -> DataFrame:
     none_yet = {name: F.array().cast(f"array<{item}>") for name, item in _VISIT_COLUMNS.items()}
-    return index.centres.sweep(queries.rows.select(*QUERY_COLUMNS).withColumns(none_yet), _keep_nearest_cells)
+    return index.centres.sweep(queries.withColumns(none_yet), _keep_nearest_cells)
 
 
 def _probes(queries: Queries, index: CellIndex) -> Queries:
@@ -101,7 +101,7 @@ def _probes(queries: Queries, index: CellIndex) -> Queries:
         for batch in batches:
             yield batch.select(QUERY_COLUMNS).append_column("cell_bits", cell_bits(batch["cell_ids"]))
 
-    visits = _visits(queries, index).select(*QUERY_COLUMNS, "cell_ids")
+    visits = _visits(queries.rows.select(*QUERY_COLUMNS), index).select(*QUERY_COLUMNS, "cell_ids")
     schema = visits.select(*QUERY_COLUMNS, F.lit(None).cast("array<int>").alias("cell_bits")).schema
     return Queries.of(visits.mapInArrow(to_bits, schema))
 
@@ -147,11 +147,10 @@ def _curve_for_hits(queries: Queries, exact_hits: DataFrame, index: CellIndex) -
             columns = [[space] * len(efforts), efforts, *totals[space]]
             yield pa.record_batch(columns, ["space", "effort", "found", "wanted", "read", "held"])
 
+    # The hits are joined first, so that no query takes its list of all cells through a shuffle.
     return (
-        _visits(queries, index.with_effort(math.inf))
-        .select("query_id", "space", "k", "cell_ids", "sizes")
-        .join(hit_cells, "query_id")
-        .drop("query_id")
+        _visits(queries.rows.select(*QUERY_COLUMNS).join(hit_cells, "query_id"), index.with_effort(math.inf))
+        .select("space", "k", "cell_ids", "sizes", "hits")
         .mapInArrow(measure, "space string, effort double, found double, wanted double, read double, held double")
         .groupBy("space", "effort")
         .agg((F.sum("found") / F.sum("wanted")).alias("recall"), (F.sum("read") / F.sum("held")).alias("share_read"))

@@ -1,5 +1,6 @@
 """What searching costs in shuffled rows, memory and arithmetic. All vectors and texts are made up for the tests."""
 
+import re
 import tracemalloc
 
 import numpy as np
@@ -8,10 +9,10 @@ import pytest
 
 from askloom.models.embedders import hash_tokens
 from askloom.operators import matrices, neighbors, term_sums
-from askloom.operators.approximate import build_cell_index, search_cells
+from askloom.operators.approximate import build_cell_index, recall_curve, search_cells
 from askloom.operators.neighbors import Queries, nearest_neighbors
 from askloom.operators.term_sums import QueryTerms
-from tests.support import arrow_rows, frame, tuples
+from tests.support import arrow_rows, frame, plan_of, tuples
 from tests.test_search import ENTRY_SCHEMA, KEYS, QUERY_SCHEMA, brute_force
 
 
@@ -193,3 +194,17 @@ def test_queries_of_counts_need_fewer_passes_over_the_index(spark, set_limits):
     assert [n_blocks(number) for number in (-128.0, 0.5, 128.0, float("nan"))] == [4, 12, 12, 12]
     hits = nearest_neighbors(Queries.of(frame(spark, QUERY_SCHEMA, queries)), frame(spark, ENTRY_SCHEMA, entries), KEYS)
     assert tuples(hits) == brute_force(queries, entries)
+
+
+def test_measuring_recall_shuffles_no_list_of_all_cells(spark, capsys):
+    queries, entries = random_rows(50, 400)
+    asked, held = Queries.of(frame(spark, QUERY_SCHEMA, queries)), frame(spark, ENTRY_SCHEMA, entries)
+    index = build_cell_index(held, KEYS)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        curve = recall_curve(asked, index)
+        shuffled = re.findall(r"\) Exchange\nInput (.*)", plan_of(curve, capsys))
+        assert shuffled and not any("cell_ids" in columns for columns in shuffled)
+        assert tuples(curve)[-1][2:] == (1.0, 1.0)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -18,6 +18,10 @@ COUNTS_AT_ONCE = 1 << 24
 ENTRIES_PER_GROUP = 32
 CELLS_PER_WORD = 32
 PAIRS_AT_ONCE = 1 << 15
+# The scores of so many queries with as many entries stay in a core's cache.
+SIDE_OF_SQUARE = 512
+# After so many blocks for each hit that a query wants, most blocks hold nothing new for it.
+BLOCKS_TO_SETTLE = 3
 
 # The positions of some queries, and of one entry for each.
 Pairs = tuple[np.ndarray, np.ndarray]
@@ -198,6 +202,8 @@ class _Leaders:
         # The best pairs in order, and then the pairs found since they were sorted.
         self.pairs: list[pa.Table] = []
         self.n_unsorted = 0
+        # The entries that every one of the queries has been compared with.
+        self.n_seen = 0
 
     @cached_property
     def _cell_words(self) -> np.ndarray:
@@ -211,6 +217,15 @@ class _Leaders:
         word, bit = divmod(cell, CELLS_PER_WORD)
         return np.flatnonzero(self._cell_words[word : word + 1] >> bit & 1)
 
+    def _hopeful(self, among: np.ndarray, rough_entries: np.ndarray) -> np.ndarray:
+        """The queries whose score to beat any of the entries could reach. This is half the work of screening."""
+        hopeful = []
+        for part in pieces(among, SIDE_OF_SQUARE):
+            rough = self.queries.unit(np.float32, part).T
+            best = np.max([(strip @ rough).max(axis=0) for strip in pieces(rough_entries, SIDE_OF_SQUARE)], axis=0)
+            hopeful.append(part[best >= self.score_to_beat[part] - self.margin])
+        return np.concatenate(hopeful)
+
     def _contenders(self, among: np.ndarray, rough_entries: np.ndarray) -> Iterator[Pairs]:
         """Screen in single precision for the queries and entries of the pairs that could be among the best.
 
@@ -254,7 +269,9 @@ class _Leaders:
             among = among[~has_terms]
         if len(among):
             for part in pieces(eligible, VECTORS_AT_ONCE):
-                for query, entry in self._contenders(among, entries.unit(np.float32, part)):
+                rough = entries.unit(np.float32, part)
+                is_settled = self.n_seen >= BLOCKS_TO_SETTLE * self.k * len(part)
+                for query, entry in self._contenders(self._hopeful(among, rough) if is_settled else among, rough):
                     yield query, part[entry]
 
     def _exact_scores(self, query: np.ndarray, entries: VectorBlock, entry: np.ndarray) -> np.ndarray:
@@ -271,6 +288,8 @@ class _Leaders:
         eligible = np.flatnonzero(copy_numbers < self.k)
         for query, entry in _gathered(self._screen(among, entries, eligible)):
             self._enter(query, entries, entry)
+        if len(among) == len(self.queries):
+            self.n_seen += len(eligible)
 
     def _enter(self, query: np.ndarray, entries: VectorBlock, entry: np.ndarray) -> None:
         """Score pairs exactly. Losers are dropped as soon as the new pairs are as many as the best can be."""

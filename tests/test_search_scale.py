@@ -208,3 +208,16 @@ def test_measuring_recall_shuffles_no_list_of_all_cells(spark, capsys):
         assert tuples(curve)[-1][2:] == (1.0, 1.0)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_queries_that_a_block_cannot_improve_are_not_screened(monkeypatch):
+    asked, held = np.split(np.random.default_rng(3).standard_normal((50_100, 16), np.float32), [100])
+    n_screened, contenders = [], matrices._Leaders._contenders
+
+    def counted(leaders, among, entries):
+        n_screened.append(len(among) * len(entries))
+        return contenders(leaders, among, entries)
+
+    monkeypatch.setattr(matrices._Leaders, "_contenders", counted)
+    assert hits_of(asked, held, 3) == hits_by_product(asked, held, 3)
+    assert sum(n_screened) < len(asked) * len(held) / 3

@@ -10,22 +10,18 @@ import pyarrow.compute as pc
 
 from askloom.functions.vectors import SCORE_DECIMALS
 from askloom.memory import release_memory
-from askloom.operators.term_sums import QueryTerms, TermSums, as_bytes, pieces
+from askloom.operators.term_sums import Pairs, QueryTerms, TermSums, as_bytes, gathered, pieces
 
 SCORES_AT_ONCE = 1 << 19
 VECTORS_AT_ONCE = 4_096
 COUNTS_AT_ONCE = 1 << 24
 ENTRIES_PER_GROUP = 32
 CELLS_PER_WORD = 32
-PAIRS_AT_ONCE = 1 << 15
 # The scores of so many queries with as many entries stay in a core's cache.
 SIDE_OF_SQUARE = 512
 # After so many blocks for each hit that a query wants, most blocks hold nothing new for it.
 BLOCKS_TO_SETTLE = 3
 
-# The positions of some queries, and of one entry for each.
-Pairs = tuple[np.ndarray, np.ndarray]
-
 
 def row_slices(n_rows: int, n_columns: int) -> Iterator[slice]:
     """Stretches of rows for which a matrix of ``n_columns`` takes a few megabytes."""
@@ -177,19 +173,6 @@ def _copy_numbers(entries: VectorBlock, keys: Sequence[str]) -> np.ndarray:
     return numbers
 
 
-def _gathered(found: Iterable[Pairs]) -> Iterator[Pairs]:
-    """The same pairs in fewer lots, none of them empty and none much larger than needed."""
-    lot, n_pairs = [], 0
-    for pairs in found:
-        lot.append(pairs)
-        n_pairs += len(pairs[0])
-        if n_pairs >= PAIRS_AT_ONCE:
-            yield tuple(np.hstack(lot))
-            lot, n_pairs = [], 0
-    if n_pairs:
-        yield tuple(np.hstack(lot))
-
-
 class _Leaders:
     """The ``k`` best entries seen so far for each of a block of queries."""
 
@@ -286,18 +269,18 @@ class _Leaders:
     def consider(self, among: np.ndarray, entries: VectorBlock, copy_numbers: np.ndarray) -> None:
         """Compare some queries with a block of entries. Of equal vectors only the ``k`` lowest keys can win."""
         eligible = np.flatnonzero(copy_numbers < self.k)
-        for query, entry in _gathered(self._screen(among, entries, eligible)):
+        for query, entry in gathered(self._screen(among, entries, eligible)):
             self._enter(query, entries, entry)
         if len(among) == len(self.queries):
             self.n_seen += len(eligible)
 
     def _enter(self, query: np.ndarray, entries: VectorBlock, entry: np.ndarray) -> None:
-        """Score pairs exactly. Losers are dropped as soon as the new pairs are as many as the best can be."""
+        """Score pairs exactly. Losers are dropped, and bars raised, once the new pairs are half as many as the best."""
         pairs = entries.rows.select(self.keys).take(entry)
         pairs = pairs.append_column("score", pa.array(self._exact_scores(query, entries, entry)))
         self.pairs.append(pairs.append_column("_query", pa.array(query)))
         self.n_unsorted += len(pairs)
-        if self.n_unsorted >= self.k * len(self.queries):
+        if 2 * self.n_unsorted >= self.k * len(self.queries):
             self._keep_best()
 
     def _keep_best(self) -> pa.Table:

@@ -5,14 +5,19 @@ Its dot products with many entries are then sums of a few rows of bytes, which a
 of the time of a matrix product over all slots.
 
 Terms that many queries hold together are a *stem*, which is added up once for all of them. Each of a query's
-own terms adds at most 1 to that, unless the entry *repeats* the term. So a query only needs the entries that
-repeat one of its own terms, and those that its stem leaves within so many steps of its bar.
+own terms adds at most 1 to that, unless the entry *repeats* the term. So the stem tells how many own terms an
+entry *needs* to reach the query's bar. Most entries need more than there are, and for the others they are counted
+in bits. The few pairs in which two own terms are repeated are looked up by those two.
 """
 
-from collections.abc import Iterator
+from collections.abc import Generator, Iterable, Iterator
+from functools import cached_property
+from itertools import chain, combinations, pairwise
 
 import numpy as np
 
+from askloom.operators.term_bits import BITS_PER_WORD, hold_enough, pack_flags, rows_by_flag, set_bits
+
 # Adding up a term costs about as much as multiplying so many slots.
 SLOTS_PER_TERM = 3
 # So many terms of a byte each cannot overflow two bytes.
@@ -20,17 +25,25 @@ MAX_TERMS = 255
 # A strip of entries and so many sums fit in a core's cache together.
 ENTRIES_PER_STRIP, SUMS_AT_ONCE = 1_024, 1 << 18
 ROWS_PER_TURN = 128
+# So many strips of bits are counted together, and so many pairs are checked or scored together.
+ROWS_AT_ONCE, PAIRS_AT_ONCE = 768, 1 << 15
 # A stem needs so many queries, and is only made longer for the larger number of them.
 MIN_SHARERS, MIN_BRANCH = 32, 256
 # Picking out an entry for some queries, and starting on a tile, cost about as much as so many pairs.
-PAIRS_PER_PICK, PAIRS_PER_TILE = 600, 200_000
-# Bars are rounded down to so many levels, so that queries share the least sums that can pass.
-BAR_LEVELS = 32
+PAIRS_PER_PICK, PAIRS_PER_TILE = 100, 1_000_000
+# Counting rules out too little if fewer terms are needed, a query has more own terms, or an entry repeats more.
+MIN_NEED, MAX_OWN, MAX_REPEATS = 3, 10, 24
+# Couples of terms are hashed into so many buckets, a power of two.
+N_BUCKETS = 1 << 18
+# Bars are rounded down to so many levels, so that queries share the least sums that can pass, and their needs.
+BAR_LEVELS, NEED_LEVELS = 32, 8
+# Needs are lowered by more than single precision can be off.
+ROUNDING = 1e-3
 # Bars are raised on the spot if a strip holds so many more contenders for each query than it wants.
 MAX_SURPLUS = 16
 
-# The positions of some queries, and of the entries that each of them is compared with.
-Tile = tuple[np.ndarray, np.ndarray]
+# The positions of some queries, and of one entry for each.
+Pairs = tuple[np.ndarray, np.ndarray]
 
 
 def as_bytes(numbers: np.ndarray) -> np.ndarray:
@@ -45,12 +58,30 @@ def pieces(items: np.ndarray, most: int) -> Iterator[np.ndarray]:
     return (items[n * len(items) // n_pieces : (n + 1) * len(items) // n_pieces] for n in range(n_pieces))
 
 
+def gathered(found: Iterable[Pairs]) -> Iterator[Pairs]:
+    """The same pairs in fewer lots, none of them empty and none much larger than needed."""
+    lot, n_pairs = [], 0
+    for pairs in found:
+        lot.append(pairs)
+        n_pairs += len(pairs[0])
+        if n_pairs >= PAIRS_AT_ONCE:
+            yield tuple(np.hstack(lot))
+            lot, n_pairs = [], 0
+    if n_pairs:
+        yield tuple(np.hstack(lot))
+
+
 def _members_by(labels: np.ndarray, members: np.ndarray) -> dict[int, np.ndarray]:
     order = np.argsort(labels, kind="stable")
     values, starts = np.unique(labels[order], return_index=True)
     return dict(zip(values.tolist(), np.split(members[order], starts)[1:], strict=True))
 
 
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The given ranges of whole numbers, one after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - lengths.cumsum() + lengths, lengths)
+
+
 def _transpose(matrix: np.ndarray, out: np.ndarray) -> np.ndarray:
     """Fill ``out`` with the transpose, a few rows at a time so that they stay in the nearest cache."""
     for start in range(0, len(matrix), ROWS_PER_TURN):
@@ -100,8 +131,29 @@ class QueryTerms:
         terms = 1 + slot + self.n_slots * (count > 0)
         self.own = np.zeros((len(matrix), self.n_own.max()), np.min_scalar_type(2 * self.n_slots))
         self.own[np.arange(self.own.shape[1]) < self.n_own[:, None]] = np.repeat(terms, np.abs(count))
-        longest_first = np.argsort(-self.n_own[query], kind="stable")
-        self.holders = _members_by(terms[longest_first], query[longest_first])
+
+    def bucket(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The bucket of each couple of terms, given in the order of their slots."""
+        return (first.astype(np.intp) * (2 * self.n_slots + 1) + second) & (N_BUCKETS - 1)
+
+    @cached_property
+    def couples(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The queries listed under the bucket of every two of their own terms, two more of these, and the starts."""
+        own = self.own[:, :MAX_OWN] * (self.n_own <= MAX_OWN)[:, None]
+        own = np.pad(own, ((0, 0), (0, max(4 - own.shape[1], 0))))
+        places = np.array([list(dict.fromkeys([*two, *range(4)]))[:4] for two in combinations(range(own.shape[1]), 2)])
+        query, couple = np.nonzero(own[:, places[:, 1]])
+        first, second, *more = (own[query, place[couple]] for place in places.T)
+        order = np.argsort(buckets := self.bucket(first, second))
+        starts = np.bincount(buckets + 1, minlength=N_BUCKETS + 1).cumsum()
+        return query[order].astype(np.int32), np.take(more, order, 1), starts.astype(np.int32)
+
+    @cached_property
+    def slots_and_signs(self) -> tuple[np.ndarray, np.ndarray]:
+        """One row for the first own term of every query, one for the second, and so on up to ``MAX_OWN``."""
+        own = self.own[:, :MAX_OWN].T.astype(np.int32, order="C")
+        is_added, slots = np.divmod(own - 1, self.n_slots)
+        return slots.astype(self.own.dtype), as_bytes((2 * is_added - 1) * (own > 0))
 
     def steps(self, longest_first: np.ndarray) -> list[np.ndarray]:
         """The stems of some queries, then the first own terms of those that have one, and so on."""
@@ -116,16 +168,9 @@ def _add_up(by_term: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
     return sums
 
 
-def _few_nonzero(matrix: np.ndarray) -> np.ndarray:
-    """``np.flatnonzero``, faster where most rows are empty."""
-    rows = np.flatnonzero(matrix.any(axis=1))
-    row, column = np.divmod(np.flatnonzero(matrix.take(rows, 0)), matrix.shape[1])
-    return rows[row] * matrix.shape[1] + column
-
-
-def _levels(bars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _levels(bars: np.ndarray, n_levels: int = BAR_LEVELS) -> tuple[np.ndarray, np.ndarray]:
     """Some of the bars in order, and for each bar the position of the highest one that does not exceed it."""
-    levels = np.sort(bars)[:: -(-len(bars) // BAR_LEVELS)]
+    levels = np.sort(bars)[:: -(-len(bars) // n_levels)]
     return levels, levels.searchsorted(bars, "right") - 1
 
 
@@ -133,88 +178,169 @@ class TermSums:
     """The dot products of ``QueryTerms`` with a block of entries, which must all fit the type of ``counts``."""
 
     def __init__(self, queries: QueryTerms, counts: np.ndarray, norms: np.ndarray):
-        self.queries, self.norms = queries, norms.astype(np.float32)
-        self.by_slot = _transpose(counts, np.empty(counts.shape[::-1], counts.dtype))
+        self.queries, self.counts, self.norms = queries, counts, norms.astype(np.float32)
+        by_slot = _transpose(counts, np.empty(counts.shape[::-1], counts.dtype))
         self.by_stem = np.zeros((len(queries.stems), len(counts)), counts.dtype)
         for stem, slot in zip(*np.nonzero(queries.stems), strict=True):
             step = np.add if queries.stems[stem, slot] > 0 else np.subtract
-            step(self.by_stem[stem], self.by_slot[slot], out=self.by_stem[stem])
-        self.by_entry = np.empty((len(counts), queries.n_slots + len(queries.stems)), counts.dtype)
-        for start in range(0, len(counts), ENTRIES_PER_STRIP):
-            strip = slice(start, start + ENTRIES_PER_STRIP)
-            np.concatenate([counts[strip], self.by_stem[:, strip].copy().T], axis=1, out=self.by_entry[strip])
-
-    def _repeaters(self, term: int) -> np.ndarray:
-        is_added, slot = divmod(term - 1, self.queries.n_slots)
-        return np.flatnonzero(self.by_slot[slot] > 1 if is_added else self.by_slot[slot] < -1)
-
-    def _within_reach(self, stem: int, members: np.ndarray, bars: np.ndarray) -> list[Tile] | None:
-        """Tiles of all pairs that could pass if each own term added 1; None if these are too many to pick out."""
-        steps, kind = np.unique(self.queries.n_own[members].astype(np.float32), return_inverse=True)
-        sums, is_near = self.by_stem[stem].astype(np.float32), np.zeros(len(self.norms), dtype=bool)
-        for n, step in enumerate(steps):
-            is_near |= sums + step >= bars[members[kind == n]].min() * self.norms
-        near = np.flatnonzero(is_near)
-        if len(near) * (PAIRS_PER_PICK + len(members) // 2) >= len(self.norms) * len(members):
-            return None
-        near, tiles = near[np.argsort((sums[near] + np.median(steps[kind])) / self.norms[near])], []
-        for strip in pieces(near, ENTRIES_PER_STRIP):
-            reach = ((sums[strip] + steps[:, None]) / self.norms[strip]).max(axis=1)
-            tiles.append((members[reach[kind] >= bars[members]], strip))
-        return tiles
-
-    def _tiles(self, among: np.ndarray, bars: np.ndarray) -> Iterator[tuple[Tile, int | None]]:
-        """Tiles that cover all pairs that could pass.
-
-        A pair may lie in several, so it counts only in the one that names the highest own term that the entry
-        repeats, or 0 for none. A tile without such a name has its queries to itself.
-        """
-        queries, everything = self.queries, np.arange(len(self.norms))
-        is_pruned = np.zeros(len(bars), dtype=bool)
-        spare = len(among) * len(everything) // 2 - PAIRS_PER_TILE * len(queries.holders)
-        repeaters = {term: self._repeaters(term) for term in queries.holders if spare > 0}
-        if spare > sum(len(held) * (PAIRS_PER_PICK + len(queries.holders[term])) for term, held in repeaters.items()):
-            for stem, members in _members_by(queries.stem[among], among).items():
-                if (tiles := self._within_reach(stem, members, bars)) is not None:
-                    is_pruned[members] = True
-                    yield from ((tile, 0) for tile in tiles)
-            for term, holders in queries.holders.items():
-                yield (holders[is_pruned[holders]], repeaters[term]), term
-        yield (among[~is_pruned[among]], everything), None
-
-    def _by_term(self, strip: np.ndarray) -> np.ndarray:
-        """One row for each term, with what it adds to the dot product with each entry."""
+            step(self.by_stem[stem], by_slot[slot], out=self.by_stem[stem])
+        # A repeated term is counted as 2, and may be worth this much more.
+        self.uncounted = np.maximum(by_slot.max(axis=0), -by_slot.min(axis=0).astype(np.float32)).clip(2) - 2
+
+    def _terms_from(self, least: int) -> np.ndarray:
+        """For each entry one bit for each term from 1 on, set if the term adds at least so much."""
+        parts = pieces(self.counts, ENTRIES_PER_STRIP)
+        return np.vstack([pack_flags(np.hstack([part <= -least, part >= least])) for part in parts])
+
+    def _by_term(self, strip: np.ndarray, stems: np.ndarray) -> np.ndarray:
+        """One row for each term, with what it adds to the dot product with each entry. Other stems are left out."""
         n_slots = self.queries.n_slots
-        table = np.empty((1 + n_slots + self.by_entry.shape[1], len(strip)), self.by_entry.dtype)
+        table = np.empty((1 + 2 * n_slots + len(self.by_stem), len(strip)), self.counts.dtype)
         table[0] = 0
-        added = _transpose(self.by_entry.take(strip, 0), table[1 + n_slots :])
-        np.negative(added[:n_slots], out=table[1 : 1 + n_slots])
+        added = _transpose(self.counts.take(strip, 0), table[1 + n_slots : 1 + 2 * n_slots])
+        np.negative(added, out=table[1 : 1 + n_slots])
+        for stem in stems:
+            table[1 + 2 * n_slots + stem] = self.by_stem[stem].take(strip)
         return table
 
-    def contenders(self, among: np.ndarray, bars: np.ndarray, margins: np.ndarray, k: int) -> Iterator[Tile]:
+    def _added(
+        self, members: np.ndarray, entries: np.ndarray, bars: np.ndarray, margins: np.ndarray, k: int
+    ) -> Iterator[Pairs]:
+        """The pairs that pass among all of some queries, longest first, with all of some entries."""
+        if not len(members) or not len(entries):
+            return
+        queries, whole = self.queries, np.iinfo(self.counts.dtype)
+        lots = list(pieces(np.arange(len(members)), SUMS_AT_ONCE // min(len(entries), ENTRIES_PER_STRIP)))
+        lots = [(places, members[places], queries.steps(members[places])) for places in lots]
+        stems = np.flatnonzero(np.bincount(queries.stem[members]))
+        for strip in pieces(entries, ENTRIES_PER_STRIP):
+            by_term, norms, (levels, level) = self._by_term(strip, stems), self.norms[strip], _levels(bars[members])
+            least = np.ceil(levels[:, None] * norms).clip(whole.min, whole.max).astype(whole.dtype)
+            for places, lot, steps in lots:
+                dots = _add_up(by_term, steps)
+                passes = pack_flags((dots >= least.take(level[places], 0)).reshape(1, -1))
+                if np.bitwise_count(passes).sum() > (MAX_SURPLUS + k) * len(lot):
+                    scores = dots / norms
+                    bars[lot] = np.maximum(bars[lot], np.partition(scores, -k, axis=1)[:, -k] - margins[lot])
+                    passes = pack_flags((scores >= bars[lot, None]).reshape(1, -1))
+                passed = set_bits(passes)
+                row, column = np.divmod(passed, len(strip))
+                is_found = dots.take(passed) / norms[column] >= bars[query := lot[row]]
+                yield query[is_found], strip[column[is_found]]
+
+    def _checked(self, query: np.ndarray, entry: np.ndarray, bars: np.ndarray, looked_up: bool = False) -> Pairs:
+        """The pairs that pass. Those with two repeated terms count only if ``looked_up``, the others only if not."""
+        dots = self.by_stem.take(self.queries.stem.take(query) * len(self.norms) + entry)
+        n_repeated, first_slot = np.zeros(len(query), np.int8), entry * self.queries.n_slots
+        for slots, signs in zip(*self.queries.slots_and_signs, strict=True):
+            added = self.counts.take(first_slot + slots.take(query)) * signs.take(query)
+            dots += added
+            n_repeated += added > 1
+        is_found = (dots / self.norms.take(entry) >= bars.take(query)) & ((n_repeated > 1) == looked_up)
+        return query[is_found], entry[is_found]
+
+    def _looked_up(self, entries: np.ndarray, bars: np.ndarray) -> Iterator[Pairs]:
+        """The pairs in which the entry repeats two own terms of the query, unless two more rule them out."""
+        queries, (holders, more, starts) = self.queries, self.queries.couples
+        n_unseen, first_sum = (queries.n_own - 2).clip(2).astype(np.float32), queries.stem * len(self.norms)
+        for part in pieces(entries, ENTRIES_PER_STRIP):
+            counts = self.counts.take(part, 0)
+            by_term = np.hstack([np.zeros_like(counts[:, :1]), -counts, counts])
+            row, slot = np.divmod(set_bits(pack_flags(np.abs(counts).reshape(1, -1) > 1)), queries.n_slots)
+            term, places = 1 + slot + queries.n_slots * (counts[row, slot] > 0), np.arange(len(row))
+            # A term is coupled with itself too, since a query may hold it twice.
+            n_partners = np.bincount(row).cumsum()[row] - places
+            bucket = queries.bucket(term.repeat(n_partners), term[_ranges(places, n_partners)])
+            row, start = row.repeat(n_partners), starts.take(bucket)
+            n_holders = starts.take(bucket + 1) - start
+            # An entry's couples stay together, since several of them may lead to the same query.
+            lot = (np.bincount(row, n_holders).cumsum() // PAIRS_AT_ONCE)[row]
+            for begin, end in pairwise([0, *np.flatnonzero(np.diff(lot)) + 1, len(row)]):
+                listed = _ranges(start[begin:end], lengths := n_holders[begin:end])
+                query, entry = holders.take(listed).astype(np.intp), part.take(rows := row[begin:end].repeat(lengths))
+                most = (2 + self.uncounted.take(entry)) * n_unseen.take(query)
+                most += self.by_stem.take(first_sum.take(query) + entry)
+                rows *= by_term.shape[1]
+                for terms in more:
+                    most += by_term.take(rows + terms.take(listed))
+                hopeful = np.flatnonzero(most / self.norms.take(entry) >= bars.take(query))
+                yield query.take(hopeful), entry.take(hopeful)
+
+    def _strips(self, stem: int, entries: np.ndarray, bar: float) -> np.ndarray:
+        """Rows of the entries, those nearest to a bar first. The last entry is repeated to fill its row."""
+        need = (bar * self.norms - self.by_stem[stem] - self.uncounted).take(entries)
+        order = np.argsort((16 * need).clip(0, 255).astype(np.uint8), kind="stable")
+        return np.pad(entries.take(order), (0, -len(order) % ENTRIES_PER_STRIP), "edge").reshape(-1, ENTRIES_PER_STRIP)
+
+    def _needs(self, stem: int, strips: np.ndarray, bars: np.ndarray) -> np.ndarray:
+        """For each strip and bar, how many own terms its entries need at least."""
+        levels, level = _levels(bars, NEED_LEVELS)
+        norms, start = self.norms.take(strips), (self.by_stem[stem] + self.uncounted).take(strips)
+        at_level = np.column_stack([(bar * norms - start).min(axis=1) for bar in levels])
+        least = at_level.take(level, 1) + norms.min(axis=1)[:, None] * (bars - levels[level])
+        return as_bytes(np.ceil(least - ROUNDING).clip(0, MAX_OWN + 2))
+
+    def _counted(
+        self, members: np.ndarray, strips: np.ndarray, needs: np.ndarray, held: np.ndarray, repeated: np.ndarray
+    ) -> Iterator[Pairs]:
+        """Queries and places in the strips of the entries that hold what they need, from ``MIN_NEED`` on."""
+        n_own, n_rows = self.queries.n_own[members], held.shape[1] * BITS_PER_WORD
+        n_lenient = np.flatnonzero((needs <= n_own).any(axis=1)).max(initial=-1) + 1
+        held, repeated = rows_by_flag(held, strips), rows_by_flag(repeated, strips[:n_lenient])
+        for n_terms, alike in _members_by(n_own, np.arange(len(members))).items():
+            asking, their_needs = members[alike], needs.take(alike, 1)
+            own = self.queries.own[asking, :n_terms].T.astype(np.intp, order="C") - 1
+            for need in range(MIN_NEED, n_terms + 2):
+                for lot in pieces(np.flatnonzero(their_needs == need), ROWS_AT_ONCE):
+                    strip, query = np.divmod(lot, len(alike))
+                    found = set_bits(hold_enough(held, repeated, own.take(query, 1) + strip * n_rows, need))
+                    row, column = np.divmod(found, ENTRIES_PER_STRIP)
+                    yield asking[query[row]], strip[row] * ENTRIES_PER_STRIP + column
+
+    def _pruned(
+        self, among: np.ndarray, bars: np.ndarray, margins: np.ndarray, k: int
+    ) -> Generator[Pairs, None, np.ndarray]:
+        """The contenders of the queries for which ruling out entries pays. Returns the other queries."""
+        queries, is_pruned = self.queries, np.zeros(len(bars), dtype=bool)
+        held, repeated = self._terms_from(1), self._terms_from(2)
+        is_plain = np.bitwise_count(repeated).sum(axis=1) <= MAX_REPEATS
+        plain, short = np.flatnonzero(is_plain), among[queries.n_own[among] <= MAX_OWN]
+        for stem, members in _members_by(queries.stem[short], short).items():
+            if (len(members) - PAIRS_PER_PICK // 2) * len(plain) <= PAIRS_PER_TILE:
+                continue
+            strips = self._strips(stem, plain, np.median(bars[members]))
+            needs = self._needs(stem, strips, bars[members])
+            # A few queries with low bars are cheaper to compare with everything than to pick more strips for.
+            depths = np.arange(len(strips) + 1)
+            depth = ((needs <= queries.n_own[members] + 1) * depths[1:, None]).max(axis=0)
+            n_served = np.bincount(depth, minlength=len(depths)).cumsum()
+            n_strips = (n_served * len(strips) - depths * PAIRS_PER_PICK).argmax()
+            members, strips, needs = members[depth <= n_strips], strips[:n_strips], needs[:n_strips, depth <= n_strips]
+            is_pruned[members], in_order = True, strips.ravel()[: len(plain)]
+            is_close = needs < np.minimum(queries.n_own[members] + 2, MIN_NEED)
+            added = (
+                self._added(members[is_close[n]], in_order[n * strips.shape[1] :][: strips.shape[1]], bars, margins, k)
+                for n in np.flatnonzero(is_close.any(axis=1))
+            )
+            counted = (
+                (query[place < len(plain)], in_order[place[place < len(plain)]])
+                for query, place in self._counted(members, strips, needs, held, repeated)
+            )
+            for query, entry in gathered(chain(*added, counted)):
+                yield self._checked(query, entry, bars)
+        if is_pruned.any():
+            for pairs in gathered(self._looked_up(plain, np.where(is_pruned, bars, np.inf))):
+                query, entry = self._checked(*pairs, bars, looked_up=True)
+                yield np.divmod(np.unique(query * len(self.norms) + entry), len(self.norms))
+            yield from self._added(among[is_pruned[among]], np.flatnonzero(~is_plain), bars, margins, k)
+        return among[~is_pruned[among]]
+
+    def contenders(self, among: np.ndarray, bars: np.ndarray, margins: np.ndarray, k: int) -> Iterator[Pairs]:
         """The queries and entries of the pairs whose dot product reaches the query's bar times the entry's norm.
 
         Where many entries pass a query's bar, as at first all do, it is raised to a margin below the ``k``-th best.
         """
-        queries, whole = self.queries, np.iinfo(self.by_entry.dtype)
-        for (members, entries), name in self._tiles(among[np.argsort(-queries.n_own[among], kind="stable")], bars):
-            if not len(members) or not len(entries):
-                continue
-            lots = list(pieces(np.arange(len(members)), SUMS_AT_ONCE // min(len(entries), ENTRIES_PER_STRIP)))
-            lots = [(places, members[places], queries.steps(members[places])) for places in lots]
-            for strip in pieces(entries, ENTRIES_PER_STRIP):
-                by_term, norms, (levels, level) = self._by_term(strip), self.norms[strip], _levels(bars[members])
-                least = np.ceil(levels[:, None] * norms).clip(whole.min, whole.max).astype(whole.dtype)
-                for places, lot, steps in lots:
-                    dots = _add_up(by_term, steps)
-                    passed = _few_nonzero(dots >= least.take(level[places], 0))
-                    if len(passed) > (MAX_SURPLUS + k) * len(lot):
-                        scores = dots / norms
-                        bars[lot] = np.maximum(bars[lot], np.partition(scores, -k, axis=1)[:, -k] - margins[lot])
-                        passed = np.flatnonzero(scores >= bars[lot, None])
-                    row, column = np.divmod(passed, len(strip))
-                    is_found = dots.take(passed) / norms[column] >= bars[query := lot[row]]
-                    if name is not None and is_found.any():
-                        own = queries.own[query, : len(steps) - 1]
-                        is_found &= (own * (by_term[own, column[:, None]] > 1)).max(axis=1, initial=0) == name
-                    yield query[is_found], strip[column[is_found]]
+        among = among[np.argsort(-self.queries.n_own[among], kind="stable")]
+        if np.count_nonzero(bars[among] > 0) * len(self.norms) > PAIRS_PER_TILE:
+            among = yield from self._pruned(among, bars, margins, k)
+        yield from self._added(among, np.arange(len(self.norms)), bars, margins, k)

@@ -221,3 +221,27 @@ def test_queries_that_a_block_cannot_improve_are_not_screened(monkeypatch):
     monkeypatch.setattr(matrices._Leaders, "_contenders", counted)
     assert hits_of(asked, held, 3) == hits_by_product(asked, held, 3)
     assert sum(n_screened) < len(asked) * len(held) / 3
+
+
+def test_a_large_search_adds_up_under_a_tenth_of_its_pairs(monkeypatch):
+    asked, held = hashed_texts(3_000, 200_000, 256)
+    n_sums, add_up = [], term_sums._add_up
+
+    def counted(by_term, steps):
+        n_sums.append(by_term.shape[1] * len(steps[0]))
+        return add_up(by_term, steps)
+
+    monkeypatch.setattr(term_sums, "_add_up", counted)
+    assert hits_of(asked, held, 5)[::200] == hits_by_product(asked[::200], held, 5)
+    assert sum(n_sums) < len(asked) * len(held) / 10
+
+
+@pytest.mark.parametrize("n_slots", [50, 700])
+def test_counting_in_bits_keeps_the_hits_that_rest_on_repeated_terms(monkeypatch, n_slots):
+    monkeypatch.setattr(term_sums, "PAIRS_PER_TILE", 0)
+    monkeypatch.setattr(term_sums, "PAIRS_PER_PICK", 0)
+    asked, held = hashed_texts(900, 9_000, n_slots)
+    draw = np.random.default_rng(2)
+    asked[:30, :8], asked[30:90] = 1, 2 * asked[30:90]
+    held[-1_800:] += np.tile(np.sign(asked), (2, 1)) * draw.choice(np.int8([0, 0, 0, 1, 1, 2, 4]), (1_800, n_slots))
+    assert hits_of(asked, held, 3) == hits_by_product(asked, held, 3)

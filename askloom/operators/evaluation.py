@@ -4,13 +4,15 @@ A case is a row of ``example_id``, ``question``, ``expected_response`` and retri
 Prompts have no bearing on retrieval, so cases are made once and serve any number of programs.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askloom.functions.columns import ColumnOrName, is_true
-from askloom.functions.text import shared_count
+from askloom.functions.text import shared_count, tokens
+from askloom.limits import size_limit
 from askloom.models import Models
 from askloom.models.batch import ModelUnavailable, is_failed_call
 from askloom.models.embedders import Embedder
@@ -19,7 +21,7 @@ from askloom.operators.answering import respond
 from askloom.operators.requests import last_message
 from askloom.operators.retrieval import retrieve_context
 from askloom.program import DEFAULT_K, Program
-from askloom.session import materialize, materialize_measured
+from askloom.session import materialize, materialize_measured, task_slots
 
 
 def is_yes(verdict: str = "verdict") -> Column:
@@ -55,6 +57,13 @@ def example_cases(examples: DataFrame, index: DataFrame, embedder: Embedder, k:
     return retrieve_context(_from_examples(examples), "example_id", index, embedder, k)
 
 
+def store_cases(cases: DataFrame, n_cases: int) -> DataFrame:
+    """Materialize so many cases in equal parts, as many for each core, so that no pass over them leaves cores idle."""
+    slots = task_slots(cases.sparkSession)
+    n_waves = max(math.ceil(n_cases / (slots * size_limit(cases, "casesPerTask"))), 1)
+    return materialize(cases.repartition(slots * n_waves, "example_id"))
+
+
 def tuning_and_eval_cases(
     examples: DataFrame, eval_set: DataFrame, index: DataFrame, embedder: Embedder, k: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -62,7 +71,7 @@ def tuning_and_eval_cases(
     text_id = F.col("example_id").cast("string")
     held_out = _from_eval_set(eval_set).withColumns({"example_id": text_id, "held_out": F.lit(True)})
     both = _from_examples(examples).withColumn("example_id", text_id).unionByName(held_out, allowMissingColumns=True)
-    cases = materialize(retrieve_context(both, "example_id", index, embedder, k))
+    cases = store_cases(retrieve_context(both, "example_id", index, embedder, k), both.count())
     return cases.where(F.col("held_out").isNull()), cases.where("held_out")
 
 

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from askloom.functions.columns import comma_joined
 from askloom.models import OFFLINE_MODELS, Models
 from askloom.operators import candidates, examples, optimization
-from askloom.operators.evaluation import example_cases
+from askloom.operators.evaluation import example_cases, store_cases
 from askloom.operators.examples import in_split
 from askloom.plans.inputs import load_curated, load_programs, searchable_entries
 from askloom.program import PLAIN_PROGRAM, Program, iterate_programs, program_table
-from askloom.session import materialize
 from askloom.sources.folders import write_version
 from askloom.sources.program_files import save_program, state_json
 from askloom.sources.qa_sheets import read_qa_csv
@@ -23,8 +22,8 @@ OPTIMIZED_PROGRAM = "programs/optimized"
 
 
 def _curated_cases(spark: SparkSession, data_dir: str, models: Models, k: int) -> DataFrame:
-    index = searchable_entries(spark, data_dir, models)
-    return materialize(example_cases(load_curated(spark, data_dir), index, models.embedder, k))
+    curated, index = load_curated(spark, data_dir), searchable_entries(spark, data_dir, models)
+    return store_cases(example_cases(curated, index, models.embedder, k), curated.count())
 
 
 def read_qa_sheets(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:

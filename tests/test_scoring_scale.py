@@ -37,3 +37,9 @@ def test_stored_cases_give_every_core_the_same_work(spark, tmp_path, set_limits)
     sizes = [size for _, size in tuples(cases.groupBy(F.spark_partition_id()).count())]
     assert (len(sizes), sum(sizes)) == (8, 1_000)
     assert max(sizes) < 1.6 * min(sizes)
+
+
+def test_instructions_and_demos_are_not_split_again_for_every_case(spark, capsys):
+    answers = respond(one_case(spark), OFFLINE_MODELS.language_model, PROGRAMS).select("program.program_id", "response")
+    assert tuples(answers) == [(1, "Rotate it."), (2, "Ask the vault owner first."), (3, "Rotate it. Then wait.")]
+    assert not re.search(r"lower\(program#\d+\.instructions|aggregate\(", plan_of(answers, capsys))

@@ -129,11 +129,12 @@ def nearest_neighbors(queries: Queries, entries: DataFrame, keys: Sequence[str])
 
     The score is the cosine rounded to six decimals, and ties go to the lower key. Vectors that are
     null, zero or not finite match nothing. Queries within the broadcast limit are sent to the
-    index, which is then scanned in place. More queries meet the index in tiles.
+    index, which is then scanned in place. More queries meet the index in tiles. If they have a
+    ``sort_key``, neighbours in its order share a tile, and with it the work for the terms they have in common.
     """
-    queries = replace(queries, rows=queries.rows.select(*QUERY_COLUMNS))
     if queries.n_numbers <= size_limit(entries, "broadcastNumbers"):
-        return nearest_in_place(queries, entries, keys)
+        return nearest_in_place(replace(queries, rows=queries.rows.select(*QUERY_COLUMNS)), entries, keys)
+    queries = replace(queries, rows=queries.rows.select(*QUERY_COLUMNS, *{"sort_key"} & set(queries.rows.columns)))
     return search_by_depth(
         queries, lambda alike: nearest_in_tiles(alike, without_surplus_copies(entries, keys, alike), keys)
     )
@@ -164,8 +165,11 @@ def _query_blocks(queries: Queries) -> DataFrame:
     slots, n_numbers = task_slots(queries.rows.sparkSession), queries.n_numbers
     if n_numbers > (room := slots * size_limit(queries.rows, "numbersPerBlock")):
         n_numbers -= _room_saved_by_bytes(queries)
-    n_blocks = slots * math.ceil(n_numbers / room)
-    dealt = queries.rows.repartition(max(min(n_blocks, queries.n_rows), 1), "query_id")
+    n_blocks = max(min(slots * math.ceil(n_numbers / room), queries.n_rows), 1)
+    if "sort_key" in queries.rows.columns:
+        dealt = queries.rows.repartitionByRange(n_blocks, "sort_key", "query_id").drop("sort_key")
+    else:
+        dealt = queries.rows.repartition(n_blocks, "query_id")
     return materialize(dealt.mapInArrow(_pack_queries, "asked binary"))
 
 

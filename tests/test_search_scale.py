@@ -245,3 +245,10 @@ def test_counting_in_bits_keeps_the_hits_that_rest_on_repeated_terms(monkeypatch
     asked[:30, :8], asked[30:90] = 1, 2 * asked[30:90]
     held[-1_800:] += np.tile(np.sign(asked), (2, 1)) * draw.choice(np.int8([0, 0, 0, 1, 1, 2, 4]), (1_800, n_slots))
     assert hits_of(asked, held, 3) == hits_by_product(asked, held, 3)
+
+
+def test_queries_with_neighbouring_sort_keys_share_a_block(spark):
+    rows = [(*query, "abcd"[query[0] % 4]) for query in random_rows(80, 0)[0]]
+    blocks = neighbors._query_blocks(Queries.of(frame(spark, f"{QUERY_SCHEMA}, sort_key string", rows))).toArrow()
+    kinds = [{n % 4 for n in matrices.unpack(block)["query_id"].to_pylist()} for block in blocks["asked"]]
+    assert kinds == [{0}, {1}, {2}, {3}]

@@ -43,3 +43,12 @@ def test_instructions_and_demos_are_not_split_again_for_every_case(spark, capsys
     answers = respond(one_case(spark), OFFLINE_MODELS.language_model, PROGRAMS).select("program.program_id", "response")
     assert tuples(answers) == [(1, "Rotate it."), (2, "Ask the vault owner first."), (3, "Rotate it. Then wait.")]
     assert not re.search(r"lower\(program#\d+\.instructions|aggregate\(", plan_of(answers, capsys))
+
+
+def test_sentences_are_found_and_trimmed_in_one_scan(spark, capsys):
+    texts = ["".join(letters) for length in range(6) for letters in product("a \x0b.?\xa0", repeat=length)]
+    found = materialize(frame(spark, "text string", zip(texts))).select("text", text.sentences("text").alias("parts"))
+    for whole, parts in tuples(found):
+        trimmed = (part.strip(text.WHITE_SPACE) for part in re.findall(text.SENTENCE_PATTERN, whole))
+        assert parts == list(filter(None, trimmed))
+    assert "trim(" not in plan_of(found, capsys)

@@ -77,7 +77,9 @@ def tuning_and_eval_cases(
 
 def assess_programs(cases: DataFrame, programs: Sequence[Program], models: Models) -> DataFrame:
     """One row per case and program, with ``program_id``, ``response``, ``error`` and ``correct``."""
-    judged = judge_correctness(respond(cases, models.language_model, programs), models.judge)
+    # The tokens are found once for all programs, and not at all for a judge that does not read them.
+    cases = cases.withColumn("expected_tokens", tokens("expected_response"))
+    judged = judge_correctness(respond(cases, models.language_model, programs), models.judge).drop("expected_tokens")
     return judged.withColumns({"program_id": F.col("program.program_id"), "error": F.coalesce("error", "judge_error")})
 
 

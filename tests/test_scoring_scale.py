@@ -52,3 +52,10 @@ def test_sentences_are_found_and_trimmed_in_one_scan(spark, capsys):
         trimmed = (part.strip(text.WHITE_SPACE) for part in re.findall(text.SENTENCE_PATTERN, whole))
         assert parts == list(filter(None, trimmed))
     assert "trim(" not in plan_of(found, capsys)
+
+
+def test_the_expected_response_is_split_once_for_all_programs(spark, capsys):
+    judged = assess_programs(one_case(spark), PROGRAMS, OFFLINE_MODELS).select("program_id", "f1")
+    assert tuples(judged) == [(1, 2 / 3), (2, 0.0), (3, 1.0)]
+    plan = plan_of(judged, capsys)
+    assert plan.rindex("lower(expected_response") < plan.index(") Generate")

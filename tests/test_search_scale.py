@@ -252,3 +252,8 @@ def test_queries_with_neighbouring_sort_keys_share_a_block(spark):
     blocks = neighbors._query_blocks(Queries.of(frame(spark, f"{QUERY_SCHEMA}, sort_key string", rows))).toArrow()
     kinds = [{n % 4 for n in matrices.unpack(block)["query_id"].to_pylist()} for block in blocks["asked"]]
     assert kinds == [{0}, {1}, {2}, {3}]
+
+
+def test_hashing_drops_repeated_and_empty_tokens_itself():
+    spaced = pa.array([["", "a", "b", "", "a", "зоте", ""], ["", ""], [], ["b"]])
+    assert hash_tokens(spaced, 256).tolist() == hash_tokens(pa.array([["a", "b", "зоте"], [], [], ["b"]]), 256).tolist()

@@ -254,6 +254,16 @@ def test_queries_with_neighbouring_sort_keys_share_a_block(spark):
     assert kinds == [{0}, {1}, {2}, {3}]
 
 
+@pytest.mark.parametrize("n_entries", [150_000, 450_000])
+def test_a_search_over_counts_takes_the_same_room_however_long_the_index_is(n_entries):
+    asked, held = hashed_texts(1_000, n_entries, 256)
+    queries, entries = vector_table(asked, "query_id", k=5), vector_table(held, "part").to_batches(4_096)
+    n_hits, peak = peak_bytes(lambda: sum(map(len, matrices.best_matches(queries, entries, ["part"]))))
+    assert n_hits == 5 * len(asked)
+    assert peak < 4 * matrices.COUNTS_AT_ONCE
+
+
 def test_hashing_drops_repeated_and_empty_tokens_itself():
     spaced = pa.array([["", "a", "b", "", "a", "зоте", ""], ["", ""], [], ["b"]])
-    assert hash_tokens(spaced, 256).tolist() == hash_tokens(pa.array([["a", "b", "зоте"], [], [], ["b"]]), 256).tolist()
+    distinct = pa.array([["a", "b", "зоте"], [], [], ["b"]])
+    assert hash_tokens(spaced, 256).tolist() == hash_tokens(distinct, 256).tolist()

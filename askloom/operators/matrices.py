@@ -10,11 +10,12 @@ import pyarrow.compute as pc
 
 from askloom.functions.vectors import SCORE_DECIMALS
 from askloom.memory import release_memory
-from askloom.operators.term_sums import Pairs, QueryTerms, TermSums, as_bytes, gathered, pieces
+from askloom.operators.term_sums import BundleSizes, Pairs, QueryTerms, TermSums, as_bytes, gathered, pieces
 
 SCORES_AT_ONCE = 1 << 19
 VECTORS_AT_ONCE = 4_096
-COUNTS_AT_ONCE = 1 << 24
+COUNTS_AT_ONCE = 1 << 23
+HITS_AT_ONCE = 1 << 14
 ENTRIES_PER_GROUP = 32
 CELLS_PER_WORD = 32
 # The scores of so many queries with as many entries stay in a core's cache.
@@ -151,6 +152,7 @@ def _join_counts(
         if n_waiting >= min(n_done, COUNTS_AT_ONCE):
             yield from ((name, _joined(held)) for name, held in waiting.items())
             waiting, n_waiting, n_done = {}, 0, n_done + n_waiting
+            release_memory()
     yield from ((name, _joined(held)) for name, held in waiting.items())
 
 
@@ -179,6 +181,7 @@ class _Leaders:
     def __init__(self, queries: VectorBlock, k: int, keys: Sequence[str]):
         self.queries, self.k, self.keys = queries, k, keys
         self.terms, self.norms = QueryTerms(queries.matrix), np.sqrt(queries.norm2)
+        self.bundle_sizes = BundleSizes()
         # Covers the error of two single-precision cosines and one step of rounding.
         self.margin = np.float32(2e-6 + 2.4e-7 * queries.matrix.shape[1])
         self.score_to_beat = np.full(len(queries), -2.0, dtype=np.float32)
@@ -237,11 +240,12 @@ class _Leaders:
         only the longest entries need two bytes for their sums.
         """
         bars = ((self.score_to_beat - self.margin) * self.norms).astype(np.float32)
+        eligible = eligible[np.argsort(norms[eligible], kind="stable")]
         fits_byte = norms[eligible] * self.norms[self.terms.n_terms > 0].max() < np.iinfo(np.int8).max
         for dtype, alike in ((np.int8, eligible[fits_byte]), (np.int16, eligible[~fits_byte])):
             if len(alike):
-                sums = TermSums(self.terms, counts[alike].astype(dtype, copy=False), norms[alike])
-                for query, entry in sums.contenders(among, bars, self.margin * self.norms, self.k):
+                sums = TermSums(self.terms, counts, norms, alike, dtype)
+                for query, entry in sums.contenders(among, self.bundle_sizes, bars, self.margin * self.norms, self.k):
                     yield query, alike[entry]
 
     def _screen(self, among: np.ndarray, entries: VectorBlock, eligible: np.ndarray) -> Iterator[Pairs]:
@@ -285,21 +289,25 @@ class _Leaders:
 
     def _keep_best(self) -> pa.Table:
         order = [("_query", "ascending"), ("score", "descending"), *[(key, "ascending") for key in self.keys]]
-        pairs = pa.concat_tables(self.pairs).combine_chunks().sort_by(order)
-        query = pairs["_query"].to_numpy()
-        rank = _rank_in_runs(query) + 1
-        self.score_to_beat[query[rank == self.k]] = pairs["score"].to_numpy()[rank == self.k]
-        self.pairs, self.n_unsorted = [pairs.filter(rank <= self.k)], 0
+        pairs, self.pairs = pa.concat_tables(self.pairs).combine_chunks(), []
+        places = pc.sort_indices(pairs, order).to_numpy()
+        counts = np.bincount(pairs["_query"].to_numpy())
+        starts, full = counts.cumsum() - counts, np.flatnonzero(counts >= self.k)
+        self.score_to_beat[full] = pairs["score"].to_numpy()[places[starts[full] + (self.k - 1)]]
+        n_kept = np.minimum(counts, self.k)
+        is_kept = np.tile([True, False], len(counts)).repeat(np.column_stack([n_kept, counts - n_kept]).ravel())
+        self.pairs, self.n_unsorted = [pairs.take(places[is_kept])], 0
         return self.pairs[0]
 
-    def matches(self) -> list[pa.RecordBatch]:
+    def matches(self) -> Iterator[pa.RecordBatch]:
         """The entries' keys, ``score``, ``query_id`` and ``k`` of the best pairs."""
         if not self.pairs:
-            return []
-        best = self._keep_best()
-        asked = self.queries.rows.select(["query_id", "k"]).take(best["_query"])
-        pairs = best.drop_columns("_query").append_column("query_id", asked["query_id"])
-        return pairs.append_column("k", asked["k"]).to_batches()
+            return
+        queries = self.queries.rows.select(["query_id", "k"]).combine_chunks()
+        for best in self._keep_best().to_batches(HITS_AT_ONCE):
+            asked = queries.take(best["_query"])
+            pairs = pa.table(best).drop_columns("_query").append_column("query_id", asked["query_id"])
+            yield from pairs.append_column("k", asked["k"]).to_batches()
 
 
 def best_matches(

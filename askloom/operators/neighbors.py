@@ -119,7 +119,8 @@ def nearest_in_place(queries: Queries, entries: DataFrame, keys: Sequence[str])
     shared = entries.sparkSession.sparkContext.broadcast(asked)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return best_matches(shared.value, batches, keys)
+        yield from best_matches(shared.value, batches, keys)
+        release_memory()
 
     return _rank(entries.mapInArrow(scan, _match_schema(queries.rows, entries, keys)), keys, queries.max_k)
 
@@ -152,6 +153,14 @@ def _pack_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"asked": [pack(block)]})
 
 
+def _unpack_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A tile's queries, and then its blocks of entries. No batch is kept once its blocks are read."""
+    for n, batch in enumerate(batches):
+        if n == 0:
+            yield unpack(batch["asked"][0])
+        yield from map(unpack, batch["held"])
+
+
 def _room_saved_by_bytes(queries: Queries) -> int:
     """How much less room packed queries take: if all vectors are counts, their copies are a byte for each number."""
     vector = F.col("vector")
@@ -190,9 +199,10 @@ def nearest_in_tiles(queries: Queries, entries: DataFrame, keys: Sequence[str])
     is_first = F.monotonically_increasing_id() % 2**33 == 0
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is not None:
-            blocks = (unpack(block).to_batches() for batch in chain([first], batches) for block in batch["held"])
-            yield from best_matches(unpack(first["asked"][0]), chain.from_iterable(blocks), keys)
+        tables = _unpack_tile(batches)
+        if (asked := next(tables, None)) is not None:
+            yield from best_matches(asked, chain.from_iterable(map(pa.Table.to_batches, tables)), keys)
+        release_memory()
 
     tiles = tiles.select("held", F.when(is_first, F.col("asked")).alias("asked"))
     return _rank(tiles.mapInArrow(search, _match_schema(queries.rows, entries, keys)), keys, queries.max_k)

@@ -1,8 +1,11 @@
-"""Counting the terms that entries hold, 64 entries at a time. Each entry is one bit of a term's row."""
+"""Small sums in four bits each, so that one addition of machine words adds sixteen of them."""
 
 import numpy as np
 
-BITS_PER_WORD = 64
+FIELDS_PER_WORD = 16
+# A field has reached the goal once its highest bit is set. No row but the first adds more than a step to it.
+GOAL, MAX_STEP = 8, 2
+_GOAL_BITS = np.uint64(0x8888_8888_8888_8888)
 
 
 def pack_flags(flags: np.ndarray) -> np.ndarray:
@@ -13,46 +16,32 @@ def pack_flags(flags: np.ndarray) -> np.ndarray:
     return packed.view("<u8")
 
 
-def rows_by_flag(packed: np.ndarray, strips: np.ndarray) -> np.ndarray:
-    """Turn the ``pack_flags`` of entries into, for each strip of entries and each flag, a row of the entries' bits."""
-    n_words = strips.shape[1] // BITS_PER_WORD
-    rows = np.empty((len(strips), packed.shape[1], BITS_PER_WORD, n_words), packed.dtype)
-    for start in range(0, len(strips), 8):
-        words = packed.take(strips[start : start + 8].reshape(-1, BITS_PER_WORD).T, 0)
-        # A square of bits is transposed by swapping the corners of ever smaller squares within it.
-        for side in (32, 16, 8, 4, 2, 1):
-            upper, lower = words.reshape(-1, 2, side * words[0].size).swapaxes(0, 1)
-            swapped = upper >> side
-            swapped ^= lower
-            swapped &= (2**BITS_PER_WORD - 1) // (2**side + 1)
-            lower ^= swapped
-            swapped <<= side
-            upper ^= swapped
-        rows[start : start + 8] = words.reshape(BITS_PER_WORD, -1, n_words, packed.shape[1]).transpose(1, 3, 0, 2)
-    return rows.reshape(-1, n_words)
-
-
-def hold_enough(held: np.ndarray, repeated: np.ndarray, terms: np.ndarray, need: int) -> np.ndarray:
-    """For each column of row numbers, the entries that hold all, or ``need``, or one fewer but repeat one."""
-    complete, n_spare = held.take(terms[0], 0), len(terms) - need
-    if n_spare < 0:
-        for term in terms[1:]:
-            complete &= held.take(term, 0)
-        return complete
-    # The entries that have missed no term so far, then those that have missed at most one, and so on.
-    within, repeats = [complete], repeated.take(terms[0], 0)
-    for term in terms[1:]:
-        holds = held.take(term, 0)
-        laxest = [within[-1] | holds] if len(within) < n_spare + 2 else []
-        for n_missed in reversed(range(len(within))):
-            within[n_missed] &= holds
-            if n_missed:
-                within[n_missed] |= within[n_missed - 1]
-        within += laxest
-        repeats |= repeated.take(term, 0)
-    repeats &= within[n_spare + 1]
-    repeats |= within[n_spare]
-    return repeats
+def pack_fields(numbers: np.ndarray) -> np.ndarray:
+    """Rows of numbers from 0 to 15 as rows of words. Their length must be a multiple of ``FIELDS_PER_WORD``."""
+    couples = np.ascontiguousarray(numbers, np.int8).view("<u2")
+    return (couples | couples >> 4).astype(np.uint8).view("<u8")
+
+
+def reach_goal(fields: np.ndarray, first: np.ndarray, steps: list[np.ndarray], highest: int) -> np.ndarray:
+    """Add up rows of fields, and keep only the highest bit of those that reach ``GOAL``.
+
+    Sums start from the ``first`` rows, whose fields are at most ``highest``. A step names one more row for
+    each of the leading sums, and is no longer than the step before it.
+    """
+    sums, set_aside = fields.take(first, 0), []
+    for rows in steps:
+        growing = sums[: len(rows)]
+        # A field that overflowed would lose its highest bit.
+        if highest + MAX_STEP >= 2 * GOAL:
+            set_aside.append(growing.copy())
+            growing &= ~_GOAL_BITS
+            highest = GOAL - 1
+        growing += fields.take(rows, 0)
+        highest += MAX_STEP
+    for earlier in set_aside:
+        sums[: len(earlier)] |= earlier
+    sums &= _GOAL_BITS
+    return sums
 
 
 def set_bits(words: np.ndarray) -> np.ndarray:

@@ -4,19 +4,17 @@ The vector of a short text under a counting embedder is a few *terms*: slots tha
 Its dot products with many entries are then sums of a few rows of bytes, which are exact and take a fraction
 of the time of a matrix product over all slots.
 
-Terms that many queries hold together are a *stem*, which is added up once for all of them. Each of a query's
-own terms adds at most 1 to that, unless the entry *repeats* the term. So the stem tells how many own terms an
-entry *needs* to reach the query's bar. Most entries need more than there are, and for the others they are counted
-in bits. The few pairs in which two own terms are repeated are looked up by those two.
+Terms that many queries hold together are a *stem*, which is added up once for all of them. A few entries of
+similar length form a *bundle*, to which each term adds the most that it adds to any of them. These bounds are
+added up sixteen bundles at a time, and only the bundles that reach a query's bar are opened. The higher the bars
+rise, the larger bundles can be, so a pair costs less in a long index than in a short one.
 """
 
 from collections.abc import Generator, Iterable, Iterator
-from functools import cached_property
-from itertools import chain, combinations, pairwise
 
 import numpy as np
 
-from askloom.operators.term_bits import BITS_PER_WORD, hold_enough, pack_flags, rows_by_flag, set_bits
+from askloom.operators.term_bits import FIELDS_PER_WORD, GOAL, MAX_STEP, pack_fields, pack_flags, reach_goal, set_bits
 
 # Adding up a term costs about as much as multiplying so many slots.
 SLOTS_PER_TERM = 3
@@ -25,25 +23,33 @@ MAX_TERMS = 255
 # A strip of entries and so many sums fit in a core's cache together.
 ENTRIES_PER_STRIP, SUMS_AT_ONCE = 1_024, 1 << 18
 ROWS_PER_TURN = 128
-# So many strips of bits are counted together, and so many pairs are checked or scored together.
-ROWS_AT_ONCE, PAIRS_AT_ONCE = 768, 1 << 15
+# Splitting a query into terms takes several times the room of its vector, so only so many are split together.
+QUERIES_AT_ONCE = 512
+# So many words of bounds are added up together, and so many pairs are checked or scored together.
+WORDS_AT_ONCE, PAIRS_AT_ONCE = 20_000, 1 << 15
 # A stem needs so many queries, and is only made longer for the larger number of them.
 MIN_SHARERS, MIN_BRANCH = 32, 256
-# Picking out an entry for some queries, and starting on a tile, cost about as much as so many pairs.
+# Picking out an entry for its bundle, and starting on a tile, cost about as much as so many pairs.
 PAIRS_PER_PICK, PAIRS_PER_TILE = 100, 1_000_000
-# Counting rules out too little if fewer terms are needed, a query has more own terms, or an entry repeats more.
-MIN_NEED, MAX_OWN, MAX_REPEATS = 3, 10, 24
-# Couples of terms are hashed into so many buckets, a power of two.
-N_BUCKETS = 1 << 18
-# Bars are rounded down to so many levels, so that queries share the least sums that can pass, and their needs.
-BAR_LEVELS, NEED_LEVELS = 32, 8
-# Needs are lowered by more than single precision can be off.
-ROUNDING = 1e-3
+# Bounds rule out too little if a query has more own terms.
+MAX_OWN = 10
+# Bundles grow, up to a limit, while fewer are opened for each word of bounds, and shrink when more are.
+FEW_OPENED, MANY_OPENED, MAX_BUNDLE = 0.012, 0.05, 8
+# If even more would be opened, it is cheaper to add up all pairs.
+TOO_MANY_OPENED = 0.5
+# Entries share a size of bundles if their norms lie between the same two of these.
+NORM_CLASSES = np.geomspace(1, 128, 96)
+# Bars are rounded down to so many levels, so that queries share the least sums that can pass.
+BAR_LEVELS = 32
+# The sum that a bundle needs is lowered by more than single precision can be off, and to below ``N_NEEDS``.
+ROUNDING, N_NEEDS = 1e-3, 128
 # Bars are raised on the spot if a strip holds so many more contenders for each query than it wants.
 MAX_SURPLUS = 16
 
 # The positions of some queries, and of one entry for each.
 Pairs = tuple[np.ndarray, np.ndarray]
+# A stretch of queries, longest first, and the ``steps`` of their own terms.
+Lot = tuple[slice, list[np.ndarray]]
 
 
 def as_bytes(numbers: np.ndarray) -> np.ndarray:
@@ -89,78 +95,97 @@ def _transpose(matrix: np.ndarray, out: np.ndarray) -> np.ndarray:
     return out
 
 
-def _find_stems(holds: np.ndarray) -> np.ndarray:
-    """The empty stem and then the others, from splitting the queries again and again by their commonest term."""
-    stems, waiting = [np.zeros(holds.shape[1], dtype=bool)], [(np.flatnonzero(holds.any(axis=1)), holds.sum(axis=0))]
+def _holds(counts: np.ndarray) -> np.ndarray:
+    """For each vector, which slots it adds and then which it subtracts."""
+    return np.hstack([counts > 0, counts < 0])
+
+
+def _find_stems(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The empty stem and then the others, from splitting some queries again and again by their commonest term."""
+    n_slots = matrix.shape[1]
+
+    def count_uses(among: np.ndarray) -> np.ndarray:
+        by_part = (_holds(matrix[part]).sum(axis=0) for part in pieces(among, QUERIES_AT_ONCE))
+        return sum(by_part, np.zeros(2 * n_slots, dtype=int))
+
+    stems, waiting = [np.zeros(2 * n_slots, dtype=bool)], [(rows, count_uses(rows))]
     while waiting:
         rows, uses = waiting.pop()
         in_all = uses == len(rows)
         term = np.where(in_all, 0, uses).argmax()
         if MIN_BRANCH <= uses[term] < len(rows):
-            has_term = holds[rows, term]
-            in_branch = holds[rows[has_term]].sum(axis=0)
+            has_term = matrix[rows, term] > 0 if term < n_slots else matrix[rows, term - n_slots] < 0
+            in_branch = count_uses(rows[has_term])
             waiting += [(rows[has_term], in_branch), (rows[~has_term], uses - in_branch)]
         elif len(rows) >= MIN_SHARERS and in_all.any():
             stems.append(in_all)
     return np.array(stems)
 
 
-def _nearest_stems(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The stems as vectors, and for each query the one that leaves it the fewest terms of its own."""
-    holds = np.hstack([counts > 0, counts < 0])
-    stems = _find_stems(holds).astype(np.float32)
-    nearest = [(2 * (part @ stems.T) - stems.sum(axis=1)).argmax(axis=1) for part in pieces(holds, ENTRIES_PER_STRIP)]
-    return as_bytes(np.subtract(*np.hsplit(stems, 2))), np.concatenate(nearest)
+def _is_short(matrix: np.ndarray) -> np.ndarray:
+    """Whether each vector is made of so few terms that adding them is cheaper than multiplying it."""
+    counts, most = as_bytes(matrix), min(matrix.shape[1] // SLOTS_PER_TERM, MAX_TERMS)
+    return (counts == matrix).all(axis=1) & (np.abs(counts, dtype=np.int16).sum(axis=1) <= most)
+
+
+def _listed_terms(counts: np.ndarray) -> np.ndarray:
+    """A row of terms for each vector. Term 0 is nothing, and is followed by the subtracted slots and the added ones."""
+    row, slot = np.nonzero(counts)
+    count, n_slots = counts[row, slot], counts.shape[1]
+    n_terms = np.bincount(np.repeat(row, np.abs(count)), minlength=len(counts))
+    terms = np.zeros((len(counts), n_terms.max()), np.min_scalar_type(2 * n_slots))
+    terms[np.arange(terms.shape[1]) < n_terms[:, None]] = np.repeat(1 + slot + n_slots * (count > 0), np.abs(count))
+    return terms
 
 
 class QueryTerms:
     """The terms of a block of queries. ``n_terms`` is 0 for a query that has fractions or too many of them."""
 
     def __init__(self, matrix: np.ndarray):
-        counts, self.n_slots = as_bytes(matrix), matrix.shape[1]
-        most = min(self.n_slots // SLOTS_PER_TERM, MAX_TERMS)
-        is_short = (counts == matrix).all(axis=1) & (np.abs(counts, dtype=np.int16).sum(axis=1) <= most)
-        counts = counts * is_short[:, None]
-        self.stems, self.stem = _nearest_stems(counts)
-        own = np.subtract(counts, self.stems[self.stem], dtype=np.int16)
-        query, slot = np.nonzero(own)
-        count = own[query, slot]
-        self.n_own = np.bincount(np.repeat(query, np.abs(count)), minlength=len(matrix))
+        is_short = np.concatenate([_is_short(part) for part in pieces(matrix, QUERIES_AT_ONCE)])
+        in_stem = _find_stems(matrix, np.flatnonzero(is_short)).astype(np.float32)
+        self.n_slots, self.stems = matrix.shape[1], np.subtract(*np.hsplit(in_stem, 2)).astype(np.int16)
+        self.stem, repeats, own = np.zeros(len(matrix), np.intp), np.zeros(len(matrix), np.intp), []
+        for part in pieces(np.arange(len(matrix)), QUERIES_AT_ONCE):
+            counts = as_bytes(matrix[part]) * is_short[part, None]
+            # Each query takes the stem that leaves it the fewest terms of its own.
+            self.stem[part] = (2 * (_holds(counts) @ in_stem.T) - in_stem.sum(axis=1)).argmax(axis=1)
+            rest = counts - self.stems[self.stem[part]]
+            repeats[part] = np.abs(rest).max(axis=1)
+            own.append(_listed_terms(rest))
+        width = max(terms.shape[1] for terms in own)
+        self.own = np.vstack([np.pad(terms, ((0, 0), (0, width - terms.shape[1]))) for terms in own])
+        self.stem_terms, self.n_own = _listed_terms(self.stems), np.count_nonzero(self.own, axis=1)
         self.n_terms = (self.n_own + 1) * is_short
-        # Term 0 is nothing. It is followed by the subtracted slots, the added ones and the stems.
-        terms = 1 + slot + self.n_slots * (count > 0)
-        self.own = np.zeros((len(matrix), self.n_own.max()), np.min_scalar_type(2 * self.n_slots))
-        self.own[np.arange(self.own.shape[1]) < self.n_own[:, None]] = np.repeat(terms, np.abs(count))
-
-    def bucket(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """The bucket of each couple of terms, given in the order of their slots."""
-        return (first.astype(np.intp) * (2 * self.n_slots + 1) + second) & (N_BUCKETS - 1)
-
-    @cached_property
-    def couples(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The queries listed under the bucket of every two of their own terms, two more of these, and the starts."""
-        own = self.own[:, :MAX_OWN] * (self.n_own <= MAX_OWN)[:, None]
-        own = np.pad(own, ((0, 0), (0, max(4 - own.shape[1], 0))))
-        places = np.array([list(dict.fromkeys([*two, *range(4)]))[:4] for two in combinations(range(own.shape[1]), 2)])
-        query, couple = np.nonzero(own[:, places[:, 1]])
-        first, second, *more = (own[query, place[couple]] for place in places.T)
-        order = np.argsort(buckets := self.bucket(first, second))
-        starts = np.bincount(buckets + 1, minlength=N_BUCKETS + 1).cumsum()
-        return query[order].astype(np.int32), np.take(more, order, 1), starts.astype(np.int32)
-
-    @cached_property
-    def slots_and_signs(self) -> tuple[np.ndarray, np.ndarray]:
-        """One row for the first own term of every query, one for the second, and so on up to ``MAX_OWN``."""
-        own = self.own[:, :MAX_OWN].T.astype(np.int32, order="C")
-        is_added, slots = np.divmod(own - 1, self.n_slots)
-        return slots.astype(self.own.dtype), as_bytes((2 * is_added - 1) * (own > 0))
+        # Queries are of one kind if they have the same stem and hold an own term equally often at most.
+        kinds, self.kind = np.unique(repeats * len(self.stems) + self.stem, return_inverse=True)
+        self.repeats_of_kind, self.stem_of_kind = np.divmod(kinds.astype(np.int32), len(self.stems))
 
     def steps(self, longest_first: np.ndarray) -> list[np.ndarray]:
         """The stems of some queries, then the first own terms of those that have one, and so on."""
-        own = self.own[longest_first, : self.n_own[longest_first[0]]].T.astype(np.intp, order="C")
+        own = self.own.take(longest_first, 0)[:, : self.n_own[longest_first[0]]].T.astype(np.intp, order="C")
         return [1 + 2 * self.n_slots + self.stem[longest_first], *(terms[: np.count_nonzero(terms)] for terms in own)]
 
 
+class BundleSizes:
+    """How many entries of each norm to bundle, learned while searching. It affects only the time taken."""
+
+    def __init__(self):
+        self.sizes = np.ones(len(NORM_CLASSES) + 1, dtype=int)
+
+    def at(self, norm: float) -> int:
+        """The size for entries of at least this norm."""
+        return int(self.sizes[NORM_CLASSES.searchsorted(norm)])
+
+    def learn(self, norm: float, opened: float) -> None:
+        """Take note of how many bundles were opened for each word. Longer entries never get smaller bundles."""
+        place, size = NORM_CLASSES.searchsorted(norm), self.at(norm)
+        if opened < FEW_OPENED:
+            self.sizes[place:] = np.maximum(self.sizes[place:], min(size + 1, MAX_BUNDLE))
+        elif opened > MANY_OPENED:
+            self.sizes[: place + 1] = np.minimum(self.sizes[: place + 1], max(size - 1, 1))
+
+
 def _add_up(by_term: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
     sums = by_term.take(steps[0], 0)
     for terms in steps[1:]:
@@ -175,32 +200,26 @@ def _levels(bars: np.ndarray, n_levels: int = BAR_LEVELS) -> tuple[np.ndarray, n
 
 
 class TermSums:
-    """The dot products of ``QueryTerms`` with a block of entries, which must all fit the type of ``counts``."""
-
-    def __init__(self, queries: QueryTerms, counts: np.ndarray, norms: np.ndarray):
-        self.queries, self.counts, self.norms = queries, counts, norms.astype(np.float32)
-        by_slot = _transpose(counts, np.empty(counts.shape[::-1], counts.dtype))
-        self.by_stem = np.zeros((len(queries.stems), len(counts)), counts.dtype)
-        for stem, slot in zip(*np.nonzero(queries.stems), strict=True):
-            step = np.add if queries.stems[stem, slot] > 0 else np.subtract
-            step(self.by_stem[stem], by_slot[slot], out=self.by_stem[stem])
-        # A repeated term is counted as 2, and may be worth this much more.
-        self.uncounted = np.maximum(by_slot.max(axis=0), -by_slot.min(axis=0).astype(np.float32)).clip(2) - 2
-
-    def _terms_from(self, least: int) -> np.ndarray:
-        """For each entry one bit for each term from 1 on, set if the term adds at least so much."""
-        parts = pieces(self.counts, ENTRIES_PER_STRIP)
-        return np.vstack([pack_flags(np.hstack([part <= -least, part >= least])) for part in parts])
-
-    def _by_term(self, strip: np.ndarray, stems: np.ndarray) -> np.ndarray:
-        """One row for each term, with what it adds to the dot product with each entry. Other stems are left out."""
+    """The dot products of ``QueryTerms`` with some ``rows`` of counts, in order of their norms.
+
+    Entries are numbered by their place in ``rows``. Their dot products must all fit the ``dtype``.
+    """
+
+    def __init__(self, queries: QueryTerms, counts: np.ndarray, norms: np.ndarray, rows: np.ndarray, dtype: type):
+        self.queries, self.counts, self.rows, self.dtype = queries, counts, rows, dtype
+        self.norms = norms[rows].astype(np.float32)
+
+    def _counts_of(self, entries: np.ndarray) -> np.ndarray:
+        return self.counts.take(self.rows[entries], 0).astype(self.dtype, copy=False)
+
+    def _by_term(self, strip: np.ndarray) -> np.ndarray:
+        """One row for each term and stem, with what it adds to the dot product with each entry."""
         n_slots = self.queries.n_slots
-        table = np.empty((1 + 2 * n_slots + len(self.by_stem), len(strip)), self.counts.dtype)
+        table = np.empty((1 + 2 * n_slots + len(self.queries.stems), len(strip)), self.dtype)
         table[0] = 0
-        added = _transpose(self.counts.take(strip, 0), table[1 + n_slots : 1 + 2 * n_slots])
+        added = _transpose(self._counts_of(strip), table[1 + n_slots : 1 + 2 * n_slots])
         np.negative(added, out=table[1 : 1 + n_slots])
-        for stem in stems:
-            table[1 + 2 * n_slots + stem] = self.by_stem[stem].take(strip)
+        table[1 + 2 * n_slots :] = sum(table.take(terms, 0) for terms in self.queries.stem_terms.T)
         return table
 
     def _added(
@@ -209,12 +228,11 @@ class TermSums:
         """The pairs that pass among all of some queries, longest first, with all of some entries."""
         if not len(members) or not len(entries):
             return
-        queries, whole = self.queries, np.iinfo(self.counts.dtype)
+        queries, whole = self.queries, np.iinfo(self.dtype)
         lots = list(pieces(np.arange(len(members)), SUMS_AT_ONCE // min(len(entries), ENTRIES_PER_STRIP)))
         lots = [(places, members[places], queries.steps(members[places])) for places in lots]
-        stems = np.flatnonzero(np.bincount(queries.stem[members]))
         for strip in pieces(entries, ENTRIES_PER_STRIP):
-            by_term, norms, (levels, level) = self._by_term(strip, stems), self.norms[strip], _levels(bars[members])
+            by_term, norms, (levels, level) = self._by_term(strip), self.norms[strip], _levels(bars[members])
             least = np.ceil(levels[:, None] * norms).clip(whole.min, whole.max).astype(whole.dtype)
             for places, lot, steps in lots:
                 dots = _add_up(by_term, steps)
@@ -228,119 +246,96 @@ class TermSums:
                 is_found = dots.take(passed) / norms[column] >= bars[query := lot[row]]
                 yield query[is_found], strip[column[is_found]]
 
-    def _checked(self, query: np.ndarray, entry: np.ndarray, bars: np.ndarray, looked_up: bool = False) -> Pairs:
-        """The pairs that pass. Those with two repeated terms count only if ``looked_up``, the others only if not."""
-        dots = self.by_stem.take(self.queries.stem.take(query) * len(self.norms) + entry)
-        n_repeated, first_slot = np.zeros(len(query), np.int8), entry * self.queries.n_slots
-        for slots, signs in zip(*self.queries.slots_and_signs, strict=True):
-            added = self.counts.take(first_slot + slots.take(query)) * signs.take(query)
-            dots += added
-            n_repeated += added > 1
-        is_found = (dots / self.norms.take(entry) >= bars.take(query)) & ((n_repeated > 1) == looked_up)
-        return query[is_found], entry[is_found]
-
-    def _looked_up(self, entries: np.ndarray, bars: np.ndarray) -> Iterator[Pairs]:
-        """The pairs in which the entry repeats two own terms of the query, unless two more rule them out."""
-        queries, (holders, more, starts) = self.queries, self.queries.couples
-        n_unseen, first_sum = (queries.n_own - 2).clip(2).astype(np.float32), queries.stem * len(self.norms)
-        for part in pieces(entries, ENTRIES_PER_STRIP):
-            counts = self.counts.take(part, 0)
-            by_term = np.hstack([np.zeros_like(counts[:, :1]), -counts, counts])
-            row, slot = np.divmod(set_bits(pack_flags(np.abs(counts).reshape(1, -1) > 1)), queries.n_slots)
-            term, places = 1 + slot + queries.n_slots * (counts[row, slot] > 0), np.arange(len(row))
-            # A term is coupled with itself too, since a query may hold it twice.
-            n_partners = np.bincount(row).cumsum()[row] - places
-            bucket = queries.bucket(term.repeat(n_partners), term[_ranges(places, n_partners)])
-            row, start = row.repeat(n_partners), starts.take(bucket)
-            n_holders = starts.take(bucket + 1) - start
-            # An entry's couples stay together, since several of them may lead to the same query.
-            lot = (np.bincount(row, n_holders).cumsum() // PAIRS_AT_ONCE)[row]
-            for begin, end in pairwise([0, *np.flatnonzero(np.diff(lot)) + 1, len(row)]):
-                listed = _ranges(start[begin:end], lengths := n_holders[begin:end])
-                query, entry = holders.take(listed).astype(np.intp), part.take(rows := row[begin:end].repeat(lengths))
-                most = (2 + self.uncounted.take(entry)) * n_unseen.take(query)
-                most += self.by_stem.take(first_sum.take(query) + entry)
-                rows *= by_term.shape[1]
-                for terms in more:
-                    most += by_term.take(rows + terms.take(listed))
-                hopeful = np.flatnonzero(most / self.norms.take(entry) >= bars.take(query))
-                yield query.take(hopeful), entry.take(hopeful)
-
-    def _strips(self, stem: int, entries: np.ndarray, bar: float) -> np.ndarray:
-        """Rows of the entries, those nearest to a bar first. The last entry is repeated to fill its row."""
-        need = (bar * self.norms - self.by_stem[stem] - self.uncounted).take(entries)
-        order = np.argsort((16 * need).clip(0, 255).astype(np.uint8), kind="stable")
-        return np.pad(entries.take(order), (0, -len(order) % ENTRIES_PER_STRIP), "edge").reshape(-1, ENTRIES_PER_STRIP)
-
-    def _needs(self, stem: int, strips: np.ndarray, bars: np.ndarray) -> np.ndarray:
-        """For each strip and bar, how many own terms its entries need at least."""
-        levels, level = _levels(bars, NEED_LEVELS)
-        norms, start = self.norms.take(strips), (self.by_stem[stem] + self.uncounted).take(strips)
-        at_level = np.column_stack([(bar * norms - start).min(axis=1) for bar in levels])
-        least = at_level.take(level, 1) + norms.min(axis=1)[:, None] * (bars - levels[level])
-        return as_bytes(np.ceil(least - ROUNDING).clip(0, MAX_OWN + 2))
-
-    def _counted(
-        self, members: np.ndarray, strips: np.ndarray, needs: np.ndarray, held: np.ndarray, repeated: np.ndarray
-    ) -> Iterator[Pairs]:
-        """Queries and places in the strips of the entries that hold what they need, from ``MIN_NEED`` on."""
-        n_own, n_rows = self.queries.n_own[members], held.shape[1] * BITS_PER_WORD
-        n_lenient = np.flatnonzero((needs <= n_own).any(axis=1)).max(initial=-1) + 1
-        held, repeated = rows_by_flag(held, strips), rows_by_flag(repeated, strips[:n_lenient])
-        for n_terms, alike in _members_by(n_own, np.arange(len(members))).items():
-            asking, their_needs = members[alike], needs.take(alike, 1)
-            own = self.queries.own[asking, :n_terms].T.astype(np.intp, order="C") - 1
-            for need in range(MIN_NEED, n_terms + 2):
-                for lot in pieces(np.flatnonzero(their_needs == need), ROWS_AT_ONCE):
-                    strip, query = np.divmod(lot, len(alike))
-                    found = set_bits(hold_enough(held, repeated, own.take(query, 1) + strip * n_rows, need))
-                    row, column = np.divmod(found, ENTRIES_PER_STRIP)
-                    yield asking[query[row]], strip[row] * ENTRIES_PER_STRIP + column
+    def _bounds(
+        self, members: np.ndarray, bundles: np.ndarray, by_term: np.ndarray, bars: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """Rows with a field for each bundle, the row that each query starts from, and the highest start.
+
+        The first rows hold the most that each term adds, up to ``MAX_STEP``. A start holds the stem and all that
+        terms could add beyond that step, shifted so that the sum which the query needs lies at ``GOAL``.
+        """
+        queries, beyond = self.queries, np.empty(bundles.T.shape, np.int32)
+        low, high = np.zeros((2, len(bundles), queries.n_slots), self.dtype)
+        for place, counts in enumerate(map(self._counts_of, bundles.T)):
+            capped = counts.clip(-MAX_STEP, MAX_STEP)
+            low, high = np.minimum(low, capped), np.maximum(high, capped)
+            beyond[place] = np.abs(counts - capped).sum(axis=1, dtype=np.int32)
+        most = np.zeros((1 + 2 * queries.n_slots, len(bundles)), np.int8)
+        _transpose(np.hstack([-low, high]), most[1:])
+        by_stem = by_term[len(most) :].reshape(-1, *bundles.shape).swapaxes(1, 2).astype(np.int32, order="C")
+        by_kind = (by_stem[queries.stem_of_kind] + queries.repeats_of_kind[:, None, None] * beyond).max(axis=1)
+        needs = np.ceil(bars[members] * self.norms[bundles[0, 0]] - ROUNDING).clip(0, N_NEEDS - 1).astype(np.intp)
+        is_used = np.bincount(wanted := queries.kind[members] * N_NEEDS + needs) > 0
+        kind, need = np.divmod(np.flatnonzero(is_used).astype(np.int32), N_NEEDS)
+        starts = (by_kind[kind] + (GOAL - need)[:, None]).clip(0, GOAL)
+        first = (len(most) - 1 + is_used.cumsum())[wanted]
+        return np.vstack([pack_fields(most), pack_fields(starts)]), first, int(starts.max())
+
+    def _opened(
+        self, query: np.ndarray, bundle: np.ndarray, bundles: np.ndarray, by_term: np.ndarray, bars: np.ndarray
+    ) -> Pairs:
+        """Add up one bundle for each query, longest first. Gives the places in ``bundles`` of the pairs that pass."""
+        n_bundles, size = bundles.shape
+        steps = [terms * n_bundles + bundle[: len(terms)] for terms in self.queries.steps(query)]
+        scores = _add_up(by_term.reshape(-1, size), steps) / self.norms[bundles].take(bundle, 0)
+        row, column = np.divmod(np.flatnonzero(scores.ravel() >= bars.take(query).repeat(size)), size)
+        return query[row], bundle[row] * size + column
+
+    def _bundled(
+        self, members: np.ndarray, lots: list[Lot], strip: np.ndarray, size: int, bars: np.ndarray
+    ) -> Generator[Pairs, None, tuple[np.ndarray, float]]:
+        """The pairs that pass in a strip of entries, taken in bundles of a ``size``.
+
+        Returns the queries that were left out because too little is ruled out for them, and the number of
+        bundles that reached a bar for each word of bounds.
+        """
+        bundles = np.pad(strip, (0, -len(strip) % (size * FIELDS_PER_WORD)), "edge").reshape(-1, size)
+        by_term, n_words = self._by_term(bundles.ravel()), len(bundles) // FIELDS_PER_WORD
+        fields, first, highest = self._bounds(members, bundles, by_term, bars)
+        is_left, n_reached = np.zeros(len(members), dtype=bool), []
+
+        def reaching_words() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for places, steps in lots:
+                words = reach_goal(fields, first[places], steps, highest).ravel()
+                words = words.take(filled := (words != 0).nonzero()[0])
+                n_reached.append(int(np.bitwise_count(words).sum()))
+                if n_reached[-1] > TOO_MANY_OPENED * n_words * (places.stop - places.start):
+                    is_left[places] = True
+                else:
+                    yield filled + places.start * n_words, words.view(np.int64)
+
+        for filled, words in gathered(reaching_words()):
+            word, field = np.divmod(set_bits(words) >> 2, FIELDS_PER_WORD)
+            member, bundle = np.divmod(filled[word] * FIELDS_PER_WORD + field, len(bundles))
+            query, place = self._opened(members[member], bundle, bundles, by_term, bars)
+            yield query[place < len(strip)], strip[place[place < len(strip)]]
+        return members[is_left], sum(n_reached) / (len(members) * n_words)
 
     def _pruned(
-        self, among: np.ndarray, bars: np.ndarray, margins: np.ndarray, k: int
-    ) -> Generator[Pairs, None, np.ndarray]:
-        """The contenders of the queries for which ruling out entries pays. Returns the other queries."""
-        queries, is_pruned = self.queries, np.zeros(len(bars), dtype=bool)
-        held, repeated = self._terms_from(1), self._terms_from(2)
-        is_plain = np.bitwise_count(repeated).sum(axis=1) <= MAX_REPEATS
-        plain, short = np.flatnonzero(is_plain), among[queries.n_own[among] <= MAX_OWN]
-        for stem, members in _members_by(queries.stem[short], short).items():
-            if (len(members) - PAIRS_PER_PICK // 2) * len(plain) <= PAIRS_PER_TILE:
-                continue
-            strips = self._strips(stem, plain, np.median(bars[members]))
-            needs = self._needs(stem, strips, bars[members])
-            # A few queries with low bars are cheaper to compare with everything than to pick more strips for.
-            depths = np.arange(len(strips) + 1)
-            depth = ((needs <= queries.n_own[members] + 1) * depths[1:, None]).max(axis=0)
-            n_served = np.bincount(depth, minlength=len(depths)).cumsum()
-            n_strips = (n_served * len(strips) - depths * PAIRS_PER_PICK).argmax()
-            members, strips, needs = members[depth <= n_strips], strips[:n_strips], needs[:n_strips, depth <= n_strips]
-            is_pruned[members], in_order = True, strips.ravel()[: len(plain)]
-            is_close = needs < np.minimum(queries.n_own[members] + 2, MIN_NEED)
-            added = (
-                self._added(members[is_close[n]], in_order[n * strips.shape[1] :][: strips.shape[1]], bars, margins, k)
-                for n in np.flatnonzero(is_close.any(axis=1))
-            )
-            counted = (
-                (query[place < len(plain)], in_order[place[place < len(plain)]])
-                for query, place in self._counted(members, strips, needs, held, repeated)
-            )
-            for query, entry in gathered(chain(*added, counted)):
-                yield self._checked(query, entry, bars)
-        if is_pruned.any():
-            for pairs in gathered(self._looked_up(plain, np.where(is_pruned, bars, np.inf))):
-                query, entry = self._checked(*pairs, bars, looked_up=True)
-                yield np.divmod(np.unique(query * len(self.norms) + entry), len(self.norms))
-            yield from self._added(among[is_pruned[among]], np.flatnonzero(~is_plain), bars, margins, k)
-        return among[~is_pruned[among]]
-
-    def contenders(self, among: np.ndarray, bars: np.ndarray, margins: np.ndarray, k: int) -> Iterator[Pairs]:
+        self, members: np.ndarray, sizes: BundleSizes, bars: np.ndarray, margins: np.ndarray, k: int
+    ) -> Iterator[Pairs]:
+        """Like ``_added`` for all entries, ruling out most of them by their bundle. The bars must be positive."""
+        lots = pieces(np.arange(len(members)), WORDS_AT_ONCE * FIELDS_PER_WORD // ENTRIES_PER_STRIP)
+        lots = [(slice(int(lot[0]), int(lot[-1]) + 1), self.queries.steps(members[lot])[1:]) for lot in lots]
+        waiting = np.arange(len(self.norms))
+        while len(waiting):
+            size = sizes.at(norm := self.norms[waiting[0]])
+            strip = next(pieces(waiting, size * ENTRIES_PER_STRIP))
+            left, opened = yield from self._bundled(members, lots, strip, size, bars)
+            yield from self._added(left, strip, bars, margins, k)
+            sizes.learn(norm, opened)
+            waiting = waiting[len(strip) :]
+
+    def contenders(
+        self, among: np.ndarray, sizes: BundleSizes, bars: np.ndarray, margins: np.ndarray, k: int
+    ) -> Iterator[Pairs]:
         """The queries and entries of the pairs whose dot product reaches the query's bar times the entry's norm.
 
         Where many entries pass a query's bar, as at first all do, it is raised to a margin below the ``k``-th best.
         """
         among = among[np.argsort(-self.queries.n_own[among], kind="stable")]
-        if np.count_nonzero(bars[among] > 0) * len(self.norms) > PAIRS_PER_TILE:
-            among = yield from self._pruned(among, bars, margins, k)
+        can_prune = (bars[among] > 0) & (self.queries.n_own[among] <= MAX_OWN)
+        if (np.count_nonzero(can_prune) - PAIRS_PER_PICK) * len(self.norms) > PAIRS_PER_TILE:
+            yield from self._pruned(among[can_prune], sizes, bars, margins, k)
+            among = among[~can_prune]
         yield from self._added(among, np.arange(len(self.norms)), bars, margins, k)

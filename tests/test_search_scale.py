@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from askloom.models.embedders import hash_tokens
-from askloom.operators import matrices, neighbors, term_sums
+from askloom.operators import matrices, neighbors, term_bits, term_sums
 from askloom.operators.approximate import build_cell_index, recall_curve, search_cells
 from askloom.operators.neighbors import Queries, nearest_neighbors
 from askloom.operators.term_sums import QueryTerms
@@ -267,3 +267,46 @@ def test_hashing_drops_repeated_and_empty_tokens_itself():
     spaced = pa.array([["", "a", "b", "", "a", "зоте", ""], ["", ""], [], ["b"]])
     distinct = pa.array([["a", "b", "зоте"], [], [], ["b"]])
     assert hash_tokens(spaced, 256).tolist() == hash_tokens(distinct, 256).tolist()
+
+
+def test_splitting_queries_into_terms_takes_less_room_than_their_vectors():
+    asked, _ = hashed_texts(30_000, 1, 256)
+    terms, peak = peak_bytes(lambda: QueryTerms(asked))
+    assert terms.n_terms.all()
+    assert peak < asked.nbytes
+
+
+def test_a_full_block_of_queries_is_searched_in_a_few_tens_of_megabytes():
+    asked, held = hashed_texts(30_000, 140_000, 256)
+    queries, entries = vector_table(asked, "query_id", k=8), vector_table(held, "part").to_batches(4_096)
+    n_hits, peak = peak_bytes(lambda: sum(map(len, matrices.best_matches(queries, entries, ["part"]))))
+    assert n_hits == 8 * len(asked)
+    assert peak < 40 * 2**20
+
+
+@pytest.mark.parametrize("highest", [0, 7, 8])
+def test_sums_of_four_bits_reach_the_goal_however_far_they_overshoot(highest):
+    draw = np.random.default_rng(4)
+    starts, terms = draw.integers(0, highest + 1, (5, 64)), draw.integers(0, 3, (20, 64))
+    terms[:, ::3], terms[:, 1::3] = 2, 0
+    numbers, first = np.vstack([starts, terms]), draw.integers(0, 5, 130)
+    steps = [draw.integers(5, 25, n_sums) for n_sums in range(120, 0, -10)]
+    sums = numbers[first]
+    for rows in steps:
+        sums[: len(rows)] += numbers[rows]
+    reached = term_bits.reach_goal(term_bits.pack_fields(numbers), first, steps, highest)
+    assert (term_bits.set_bits(reached) // 4).tolist() == np.flatnonzero(sums >= 8).tolist()
+
+
+@pytest.mark.parametrize("too_many", [0.5, 16])
+@pytest.mark.parametrize("size", [1, 3, 8])
+def test_bundles_of_any_size_give_the_same_hits(monkeypatch, size, too_many):
+    monkeypatch.setattr(term_sums, "PAIRS_PER_TILE", 0)
+    monkeypatch.setattr(term_sums, "TOO_MANY_OPENED", too_many)
+    monkeypatch.setattr(term_sums.BundleSizes, "at", lambda sizes, norm: size)
+    asked, held = hashed_texts(900, 9_001, 128)
+    draw = np.random.default_rng(2)
+    asked[:30, :8], asked[30:90, 9], asked[90:120, 10] = 1, 2, -3
+    held[-1_800:] += np.tile(np.sign(asked), (2, 1)) * draw.choice(np.int8([0, 0, 0, 1, 1, 2, 4]), (1_800, 128))
+    held[5_000:5_256] = np.vstack([9 * np.eye(128), -128 * np.eye(128)])
+    assert hits_of(asked, held, 3) == hits_by_product(asked, held, 3)

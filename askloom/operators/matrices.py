@@ -123,6 +123,38 @@ def vector_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Vect
     release_memory()
 
 
+def _row_bytes(matrix: np.ndarray) -> pa.FixedSizeBinaryArray:
+    width = matrix.shape[1] * matrix.itemsize
+    return pa.Array.from_buffers(pa.binary(width), len(matrix), [None, pa.py_buffer(matrix)])
+
+
+def to_binary(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows whose ``vector`` is usable, with it as one binary value.
+
+    Counts take a byte each, and their sum of squares is the ``sort_key``. Other vectors stay floats, under the key 0.
+    """
+    for _, block in vector_blocks(batches):
+        counts = as_bytes(block.matrix)
+        is_counts = (counts == block.matrix).all(axis=1)
+        sort_keys = np.where(is_counts, block.norm2, 0).astype(np.int64)
+        for chosen, matrix in ((is_counts, counts), (~is_counts, block.matrix.astype(np.float32, copy=False))):
+            if chosen.any():
+                rows = block.rows.drop_columns("vector").filter(chosen)
+                rows = rows.append_column("vector", _row_bytes(matrix[chosen]).cast(pa.binary()))
+                yield from rows.append_column("sort_key", pa.array(sort_keys[chosen])).to_batches()
+
+
+def from_binary(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Undo ``to_binary``, for the counts and the floats apart. Each part comes with its middle ``sort_key``."""
+    is_counts = batch["sort_key"].to_numpy() > 0
+    for chosen, dtype in ((is_counts, np.dtype(np.int8)), (~is_counts, np.dtype(np.float32))):
+        if len(rows := batch.take(np.flatnonzero(chosen))):
+            offsets = np.append(0, pc.binary_length(rows["vector"])).cumsum() // dtype.itemsize
+            vectors = pa.ListArray.from_arrays(offsets, np.frombuffer(rows["vector"].buffers()[-1], dtype, offsets[-1]))
+            middle = rows["sort_key"][len(rows) // 2].as_py()
+            yield middle, rows.drop_columns(["vector", "sort_key"]).append_column("vector", vectors)
+
+
 def _joined(blocks: list[VectorBlock]) -> VectorBlock:
     """Empty a list of blocks into a single one."""
     joined = copy(blocks[0])
@@ -163,12 +195,10 @@ def _rank_in_runs(values: np.ndarray) -> np.ndarray:
 
 def _copy_numbers(entries: VectorBlock, keys: Sequence[str]) -> np.ndarray:
     """For each entry, how many entries of its stretch of the block have a lower key and the very same vector."""
-    width = entries.matrix.shape[1] * entries.matrix.itemsize
     numbers = np.empty(len(entries), dtype=np.int64)
     for start in range(0, len(entries), VECTORS_AT_ONCE):
         matrix = entries.matrix[start : start + VECTORS_AT_ONCE]
-        raw = pa.Array.from_buffers(pa.binary(width), len(matrix), [None, pa.py_buffer(matrix)])
-        group = raw.dictionary_encode().indices
+        group = _row_bytes(matrix).dictionary_encode().indices
         grouped = entries.rows.select(keys).slice(start, len(matrix)).append_column("_group", group)
         order = pc.sort_indices(grouped, [(name, "ascending") for name in ("_group", *keys)]).to_numpy()
         numbers[start + order] = _rank_in_runs(group.to_numpy()[order])

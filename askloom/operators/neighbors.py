@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from askloom.functions.vectors import vector_space
 from askloom.limits import size_limit
 from askloom.memory import release_memory
-from askloom.operators.matrices import VECTORS_AT_ONCE, best_matches, cells_read, pack, unpack
+from askloom.operators.matrices import VECTORS_AT_ONCE, best_matches, cells_read, from_binary, pack, to_binary, unpack
 from askloom.operators.skew import MAX_EARLY_LIMIT, first_per_group, running_sum
 from askloom.session import materialize, materialize_measured, task_slots
 
@@ -69,6 +69,10 @@ def as_entries(index: DataFrame, keys: Sequence[str]) -> DataFrame:
     return index.select(*keys, *space_and_vector("embedding"))
 
 
+def _sort_key(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name == "sort_key"]
+
+
 def _match_schema(queries: DataFrame, entries: DataFrame, keys: Sequence[str]) -> StructType:
     types = {key: entries.schema[key].dataType for key in keys} | {"score": DoubleType()}
     types |= {name: queries.schema[name].dataType for name in ("query_id", "k")}
@@ -93,11 +97,11 @@ def without_surplus_copies(entries: DataFrame, keys: Sequence[str], queries: Que
     """Leave out the entries that can be no query's hit because ``k`` lower keys have the very same vector.
 
     Otherwise a flood of copies would be read by every block of queries. For a very large ``k``
-    that would gather the copies in one task, so they all stay.
+    that would gather the copies in one task, so they all stay. Copies have the same ``sort_key``, if any.
     """
     if queries.max_k > MAX_EARLY_LIMIT:
         return entries
-    same_vector = [F.xxhash64("vector"), "space", "vector"]
+    same_vector = [*_sort_key(entries), F.xxhash64("vector"), "space", "vector"]
     return first_per_group(entries, same_vector, keys, queries.max_k, "copy_no").drop("copy_no")
 
 
@@ -132,19 +136,29 @@ def nearest_neighbors(queries: Queries, entries: DataFrame, keys: Sequence[str])
     null, zero or not finite match nothing. Queries within the broadcast limit are sent to the
     index, which is then scanned in place. More queries meet the index in tiles. If they have a
     ``sort_key``, neighbours in its order share a tile, and with it the work for the terms they have in common.
+    Tiles read short vectors of counts first. They hold most hits, after which long ones are ruled out in bundles.
     """
     if queries.n_numbers <= size_limit(entries, "broadcastNumbers"):
         return nearest_in_place(replace(queries, rows=queries.rows.select(*QUERY_COLUMNS)), entries, keys)
-    queries = replace(queries, rows=queries.rows.select(*QUERY_COLUMNS, *{"sort_key"} & set(queries.rows.columns)))
+    queries = replace(queries, rows=queries.rows.select(*QUERY_COLUMNS, *_sort_key(queries.rows)))
+    entries = _binary_entries(entries, keys)
     return search_by_depth(
         queries, lambda alike: nearest_in_tiles(alike, without_surplus_copies(entries, keys, alike), keys)
     )
 
 
+def _binary_entries(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The entries as ``to_binary`` gives them. To group by a list of floats, Spark would go through it one by one."""
+    added = F.lit(None).cast("binary").alias("vector"), F.lit(None).cast("bigint").alias("sort_key")
+    return entries.select(*keys, "space", "vector").mapInArrow(to_binary, entries.select(*keys, "space", *added).schema)
+
+
 def _pack_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in pa.table(batch).to_batches(VECTORS_AT_ONCE):
-            yield pa.record_batch({"held": [pack([part])], "n_numbers": [len(part["vector"].flatten())]})
+            for sort_key, rows in from_binary(part) if "sort_key" in part.column_names else [(0, part)]:
+                n_numbers = len(rows["vector"].flatten())
+                yield pa.record_batch({"held": [pack([rows])], "n_numbers": [n_numbers], "sort_key": [sort_key]})
     release_memory()
 
 
@@ -182,19 +196,31 @@ def _query_blocks(queries: Queries) -> DataFrame:
     return materialize(dealt.mapInArrow(_pack_queries, "asked binary"))
 
 
+def _entry_stretches(entries: DataFrame, max_k: int) -> DataFrame:
+    """One stored row for each block of entries, and one partition for each stretch, in order of any ``sort_key``."""
+    is_ordered = "sort_key" in entries.columns
+    if is_ordered:
+        entries = entries.sortWithinPartitions("sort_key")
+    held, n_numbers = materialize_measured(
+        entries.mapInArrow(_pack_entries, "held binary, n_numbers bigint, sort_key bigint"), F.sum("n_numbers")
+    )
+    # Long stretches leave few matches to merge, but would gather a very large ``k`` of them in one task.
+    if max_k > MAX_EARLY_LIMIT:
+        return held
+    n_stretches = n_numbers // (BLOCKS_PER_STRETCH * size_limit(entries, "numbersPerBlock")) + 1
+    if is_ordered:
+        # Sorting the entries themselves would embed them twice, once for the sample that divides the sort.
+        held = materialize(held.orderBy(F.pmod(F.xxhash64("held"), F.lit(n_stretches)), "sort_key"))
+    return held.coalesce(n_stretches)
+
+
 def nearest_in_tiles(queries: Queries, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like ``nearest_in_place``, for any number of queries.
 
     Both sides are stored once, packed many to a row. A task holds one block of queries and reads a stretch
     of the stored entries past it, so no vector is ever copied through a shuffle for each block or cell it meets.
     """
-    held, n_numbers = materialize_measured(
-        entries.mapInArrow(_pack_entries, "held binary, n_numbers bigint"), F.sum("n_numbers")
-    )
-    # Long stretches leave few matches to merge, but would gather a very large ``k`` of them in one task.
-    if queries.max_k <= MAX_EARLY_LIMIT:
-        held = held.coalesce(n_numbers // (BLOCKS_PER_STRETCH * size_limit(entries, "numbersPerBlock")) + 1)
-    tiles = held.crossJoin(_query_blocks(queries).hint("shuffle_replicate_nl"))
+    tiles = _entry_stretches(entries, queries.max_k).crossJoin(_query_blocks(queries).hint("shuffle_replicate_nl"))
     # The id's lower 33 bits number a task's rows. Only the first needs to carry the queries to Python.
     is_first = F.monotonically_increasing_id() % 2**33 == 0
 

@@ -6,10 +6,14 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from askloom.models.embedders import hash_tokens
-from askloom.operators import matrices, neighbors, term_bits, term_sums
+from askloom.functions.text import tokens
+from askloom.models import embedders
+from askloom.models.embedders import HashEmbedder, hash_tokens
+from askloom.operators import matrices, neighbors, retrieval, term_bits, term_sums
 from askloom.operators.approximate import build_cell_index, recall_curve, search_cells
+from askloom.operators.index import embed_text
 from askloom.operators.neighbors import Queries, nearest_neighbors
 from askloom.operators.term_sums import QueryTerms
 from tests.support import arrow_rows, frame, plan_of, tuples
@@ -310,3 +314,78 @@ def test_bundles_of_any_size_give_the_same_hits(monkeypatch, size, too_many):
     held[-1_800:] += np.tile(np.sign(asked), (2, 1)) * draw.choice(np.int8([0, 0, 0, 1, 1, 2, 4]), (1_800, 128))
     held[5_000:5_256] = np.vstack([9 * np.eye(128), -128 * np.eye(128)])
     assert hits_of(asked, held, 3) == hits_by_product(asked, held, 3)
+
+
+def test_a_large_search_reads_short_entries_first(spark, set_limits, monkeypatch):
+    texts = [(n, " ".join(f"w{n + place}" for place in range(1 + n % 60))) for n in range(3_000)] + [(-1, None)]
+    index = embed_text(frame(spark, "unique_chunk_index bigint, text string", texts), "text", HashEmbedder())
+    questions = frame(spark, "id bigint, question string", [(n, f"w{n} w{7 * n}") for n in range(40)])
+    in_place = tuples(retrieval.retrieve_topk(questions, "id", index, HashEmbedder()))
+    stored, entry_stretches = [], neighbors._entry_stretches
+
+    def recorded(entries, max_k):
+        stored.append(entry_stretches(entries, max_k))
+        return stored[-1]
+
+    monkeypatch.setattr(neighbors, "_entry_stretches", recorded)
+    set_limits(broadcastNumbers=0)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        assert tuples(retrieval.retrieve_topk(questions, "id", index, HashEmbedder())) == in_place
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    read = np.vstack([matrices.as_matrix(matrices.unpack(block)["vector"]) for block in stored[0].toArrow()["held"]])
+    first, _, last = np.array_split(np.linalg.norm(read, axis=1), 3)
+    assert len(read) == index.where("norm2 > 0").count()
+    assert first.max() < last.min()
+
+
+def test_four_times_the_entries_take_well_under_four_times_the_additions(monkeypatch):
+    asked, held = hashed_texts(1_500, 400_000, 256)
+    n_words, reach_goal = [], term_sums.reach_goal
+
+    def counted(fields, first, steps, highest):
+        n_words[-1] += fields.shape[1] * len(first)
+        return reach_goal(fields, first, steps, highest)
+
+    monkeypatch.setattr(term_sums, "reach_goal", counted)
+    for entries in (held[:100_000], held):
+        n_words.append(0)
+        entries = entries[np.einsum("ij,ij->i", entries, entries, dtype=np.int32).argsort()]
+        assert hits_of(asked, entries, 5)[::150] == hits_by_product(asked[::150], entries, 5)
+    assert n_words[1] < 3.5 * n_words[0]
+
+
+def test_ascii_text_gets_the_same_vector_without_a_pattern_search(spark, monkeypatch):
+    plain = [f"Ab{chr(code)}9z {chr(code)}" for code in range(128)] + [""]
+    others = [None, "Zår—É_x", "ΟΔΟΣ.Α İ²", "ユゾ、ケ\xa0K"]
+
+    def assert_tokens_are_hashed(texts):
+        rows = HashEmbedder().embed(frame(spark, "text string", zip(texts)), "text")
+        found = rows.select("embedding", tokens("text").alias("tokens")).toArrow()
+        assert found["embedding"].to_pylist() == hash_tokens(found["tokens"].combine_chunks(), 256).tolist()
+
+    assert_tokens_are_hashed(plain + others)
+    monkeypatch.setattr(embedders, "spaced_tokens", lambda text: F.raise_error(text))
+    assert_tokens_are_hashed(plain)
+
+
+def test_copies_are_found_by_their_bytes_among_counts_and_fractions(spark, set_limits, monkeypatch):
+    queries, entries = count_rows(3)
+    odd = [[0.5] + [0.0] * 63, [257.0, 1.0] + [0.0] * 62, [-128.0] + [0.0] * 63, [0.0] * 64]
+    queries += [(100 + n, "m", vector, 30) for n, vector in enumerate(odd)] + [(200, "s", [1.0, 2.0], 2)]
+    entries += [("q", n, "m", vector) for n, vector in enumerate(odd * 40)]
+    entries += [("r", n, "s", [n / 2, 1.0]) for n in range(6)]
+    grouped_by, thin_out = [], neighbors.without_surplus_copies
+
+    def recorded(rows, keys, asked):
+        grouped_by.append(dict(rows.dtypes)["vector"])
+        return thin_out(rows, keys, asked)
+
+    monkeypatch.setattr(neighbors, "without_surplus_copies", recorded)
+    set_limits(broadcastNumbers=0)
+    unusable = [("u", 1, "s", [float("nan"), 1.0]), ("u", 2, "s", [None, 1.0]), ("u", 3, "none", None)]
+    asked, held = Queries.of(frame(spark, QUERY_SCHEMA, queries)), frame(spark, ENTRY_SCHEMA, entries + unusable)
+    assert tuples(nearest_neighbors(asked, held, KEYS)) == brute_force(queries, entries)
+    assert grouped_by == ["binary"]
+    assert nearest_neighbors(asked, frame(spark, ENTRY_SCHEMA, unusable), KEYS).isEmpty()

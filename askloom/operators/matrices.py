stream_vector_search: skip entries that cannot be among the hits

Symptom: With ten times the searches and entries (0.02 to 0.23 GB), CPU rose from 9.3 to 413 s, as the input to the power 1.44.
Evidence: The search stage took 361 task seconds at 0.23 GB, because it multiplied every search with every entry of its model.
Fix: A task groups entries that point alike into cones and skips a cone when the triangle inequality shows that it holds no hit. Hits stay exact, and vector_search_exact uses the same search.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 637 -> 480 s, shuffle 0.31 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.38 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 140 -> 140 MB; at 6 GB of input CPU 8612 -> 5517 s, shuffle 1.86 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 2.22 GB, longest task 264 -> 167 s, peak JVM execution memory of a task 503 -> 160 MB; with hot keys, at 1 GB of input CPU 533 -> 495 s, shuffle 0.31 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.38 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 140 -> 140 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Container, Iterable, Iterator, Sequence
 from copy import copy
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +10,13 @@ import pyarrow.compute as pc
 
 from askloom.functions.vectors import SCORE_DECIMALS
 from askloom.memory import release_memory
+from askloom.operators.cones import ROWS_AT_ONCE, Cones
 from askloom.operators.term_sums import BundleSizes, Pairs, QueryTerms, TermSums, as_bytes, gathered, pieces
 
 SCORES_AT_ONCE = 1 << 19
 VECTORS_AT_ONCE = 4_096
 COUNTS_AT_ONCE = 1 << 23
+FLOATS_AT_ONCE = 1 << 20
 HITS_AT_ONCE = 1 << 14
 ENTRIES_PER_GROUP = 32
 CELLS_PER_WORD = 32
@@ -22,6 +24,10 @@ CELLS_PER_WORD = 32
 SIDE_OF_SQUARE = 512
 # After so many blocks for each hit that a query wants, most blocks hold nothing new for it.
 BLOCKS_TO_SETTLE = 3
+# Forming cones pays from so many queries of a space on, and searching them from so many that want the same ``k``.
+QUERIES_TO_FORM_CONES, QUERIES_TO_SEARCH_CONES = 2_048, 256
+# The best scores of cones bound a query's ``k``-th best closely only if there are so many cones for each hit.
+CONES_PER_HIT, MAX_HITS_BY_CONES = 4, 64
 
 
 def row_slices(n_rows: int, n_columns: int) -> Iterator[slice]:
@@ -106,6 +112,10 @@ class VectorBlock:
         matrix = self.matrix[rows]
         return np.divide(matrix, np.sqrt(self.norm2[rows])[:, None], out=np.empty(matrix.shape, precision))
 
+    def has_floats(self) -> bool:
+        """Whether the vectors are held as floats rather than in a byte for each number."""
+        return self.matrix.dtype.kind == "f"
+
     def counts(self) -> np.ndarray | None:
         """The vectors in a byte for each number, unless that would change one."""
         counts = as_bytes(self.matrix)
@@ -165,27 +175,31 @@ def _joined(blocks: list[VectorBlock]) -> VectorBlock:
     return joined
 
 
-def _join_counts(
-    blocks: Iterable[tuple[str, VectorBlock]], spaces: Container[str]
+def _join_blocks(
+    blocks: Iterable[tuple[str, VectorBlock]], by_terms: Container[str], by_cones: Container[str]
 ) -> Iterator[tuple[str, VectorBlock]]:
-    """Join the blocks of counts of some spaces, since ruling out entries only pays among many.
+    """Join the blocks of spaces that are searched by terms or cones, since ruling out entries only pays among many.
 
-    Joined blocks double in size up to a bound, so that the bars have risen before a large one is read.
+    Joined blocks of counts double in size up to a bound, so that the bars have risen before a large one is read.
     """
     waiting, n_waiting, n_done = {}, 0, 0
     for space, block in blocks:
-        if space not in spaces or (counts := block.counts()) is None:
+        if space in by_terms and (counts := block.counts()) is not None:
+            matrix, n_wanted = counts, min(n_done, COUNTS_AT_ONCE)
+        elif space in by_cones and block.has_floats():
+            matrix, n_wanted = block.matrix.copy(), FLOATS_AT_ONCE
+        else:
             yield space, block
             continue
         # Taking the rows copies them, which lets go of the batch that they came in.
-        block.rows, block.matrix = block.rows.drop_columns("vector").take(np.arange(len(block))), counts
-        waiting.setdefault(space, []).append(block)
-        n_waiting += counts.size
-        if n_waiting >= min(n_done, COUNTS_AT_ONCE):
-            yield from ((name, _joined(held)) for name, held in waiting.items())
+        block.rows, block.matrix = block.rows.drop_columns("vector").take(np.arange(len(block))), matrix
+        waiting.setdefault((space, matrix.dtype), []).append(block)
+        n_waiting += matrix.size
+        if n_waiting >= n_wanted:
+            yield from ((name, _joined(held)) for (name, _), held in waiting.items())
             waiting, n_waiting, n_done = {}, 0, n_done + n_waiting
             release_memory()
-    yield from ((name, _joined(held)) for name, held in waiting.items())
+    yield from ((name, _joined(held)) for (name, _), held in waiting.items())
 
 
 def _rank_in_runs(values: np.ndarray) -> np.ndarray:
@@ -212,6 +226,8 @@ class _Leaders:
         self.queries, self.k, self.keys = queries, k, keys
         self.terms, self.norms = QueryTerms(queries.matrix), np.sqrt(queries.norm2)
         self.bundle_sizes = BundleSizes()
+        self.n_dense = np.count_nonzero(self.terms.n_terms == 0)
+        self.wants_cones = self.n_dense >= QUERIES_TO_SEARCH_CONES and k <= MAX_HITS_BY_CONES
         # Covers the error of two single-precision cosines and one step of rounding.
         self.margin = np.float32(2e-6 + 2.4e-7 * queries.matrix.shape[1])
         self.score_to_beat = np.full(len(queries), -2.0, dtype=np.float32)
@@ -278,13 +294,24 @@ class _Leaders:
                 for query, entry in sums.contenders(among, self.bundle_sizes, bars, self.margin * self.norms, self.k):
                     yield query, alike[entry]
 
-    def _screen(self, among: np.ndarray, entries: VectorBlock, eligible: np.ndarray) -> Iterator[Pairs]:
+    def _contenders_by_cones(self, among: np.ndarray, cones: Cones) -> Iterator[Pairs]:
+        """Like ``_contenders``, multiplying each query only with the cones that could hold a hit."""
+        for part in pieces(among, ROWS_AT_ONCE):
+            rough = self.queries.unit(np.float32, part)
+            for query, entry in cones.contenders(rough, self.score_to_beat[part], self.k, self.margin):
+                yield part[query], entry
+
+    def _screen(
+        self, among: np.ndarray, entries: VectorBlock, eligible: np.ndarray, cones: Cones | None
+    ) -> Iterator[Pairs]:
         """The contenders among the eligible entries, found for each query in the cheapest way that it allows."""
         has_terms = self.terms.n_terms[among] > 0
         if has_terms.any() and (counts := entries.counts()) is not None:
             yield from self._contenders_by_terms(among[has_terms], counts, np.sqrt(entries.norm2), eligible)
             among = among[~has_terms]
-        if len(among):
+        if cones and len(cones) >= CONES_PER_HIT * self.k and len(among) >= QUERIES_TO_SEARCH_CONES:
+            yield from self._contenders_by_cones(among, cones)
+        elif len(among):
             for part in pieces(eligible, VECTORS_AT_ONCE):
                 rough = entries.unit(np.float32, part)
                 is_settled = self.n_seen >= BLOCKS_TO_SETTLE * self.k * len(part)
@@ -300,10 +327,12 @@ class _Leaders:
         scale = 10.0**SCORE_DECIMALS
         return np.trunc(cosines * scale + np.copysign(0.5, cosines)) / scale + 0.0
 
-    def consider(self, among: np.ndarray, entries: VectorBlock, copy_numbers: np.ndarray) -> None:
+    def consider(
+        self, among: np.ndarray, entries: VectorBlock, copy_numbers: np.ndarray, cones: Cones | None = None
+    ) -> None:
         """Compare some queries with a block of entries. Of equal vectors only the ``k`` lowest keys can win."""
         eligible = np.flatnonzero(copy_numbers < self.k)
-        for query, entry in gathered(self._screen(among, entries, eligible)):
+        for query, entry in gathered(self._screen(among, entries, eligible, cones)):
             self._enter(query, entries, entry)
         if len(among) == len(self.queries):
             self.n_seen += len(eligible)
@@ -340,6 +369,32 @@ class _Leaders:
             yield from pairs.append_column("k", asked["k"]).to_batches()
 
 
+def _leaders_by_k(queries: pa.Table, keys: Sequence[str]) -> Iterator[_Leaders]:
+    """The leaders of one space's queries. They keep the vectors only as a matrix."""
+    for k, rows in split_by(queries, "k"):
+        if len(block := VectorBlock(rows)):
+            block.rows = block.rows.drop_columns("vector")
+            yield _Leaders(block, k, keys)
+
+
+def _cone_depth(groups: Iterable[_Leaders]) -> int:
+    """The largest ``k`` for which a space is searched by cones; 0 if forming them would not pay."""
+    served = [group for group in groups if group.wants_cones]
+    return max(group.k for group in served) if sum(group.n_dense for group in served) >= QUERIES_TO_FORM_CONES else 0
+
+
+def _compare(groups: Sequence[_Leaders], block: VectorBlock, keys: Sequence[str], in_cells: bool) -> None:
+    """Show a block of entries to all queries of its space."""
+    for cell, rows in split_by(block.rows, "cell_id") if in_cells else [(None, block.rows)]:
+        if visits := [(group, among) for group in groups if len(among := group.visitors(cell))]:
+            held = block if cell is None else VectorBlock(rows)
+            copy_numbers, cones = _copy_numbers(held, keys), None
+            if not in_cells and held.has_floats() and (depth := _cone_depth(groups)):
+                cones = Cones(partial(held.unit, np.float32), np.flatnonzero(copy_numbers < depth))
+            for group, among in visits:
+                group.consider(among, held, copy_numbers, cones if group.wants_cones else None)
+
+
 def best_matches(
     queries: pa.Table, entries: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
@@ -347,21 +402,15 @@ def best_matches(
 
     Queries with ``cell_bits`` are compared only with the entries whose ``cell_id`` is set there.
     """
-    leaders: dict[str, list[_Leaders]] = {}
-    for space, in_space in split_by(queries, "space"):
-        blocks = [(VectorBlock(rows), k) for k, rows in split_by(in_space, "k")]
-        leaders[space] = [_Leaders(block, k, keys) for block, k in blocks if len(block)]
+    leaders = {space: list(_leaders_by_k(rows, keys)) for space, rows in split_by(queries, "space")}
+    release_memory()
     in_cells, blocks = "cell_bits" in queries.column_names, vector_blocks(entries)
     with_terms = {space for space, groups in leaders.items() if any(group.terms.n_terms.any() for group in groups)}
-    for space, block in blocks if in_cells else _join_counts(blocks, with_terms):
-        by_cell = split_by(block.rows, "cell_id") if in_cells else [(None, block.rows)]
-        for cell, rows in by_cell:
-            visits = [(group, among) for group in leaders.get(space, []) if len(among := group.visitors(cell))]
-            if visits:
-                held = block if cell is None else VectorBlock(rows)
-                copy_numbers = _copy_numbers(held, keys)
-                for group, among in visits:
-                    group.consider(among, held, copy_numbers)
+    with_cones = {space for space, groups in leaders.items() if _cone_depth(groups)}
+    for space, block in blocks if in_cells else _join_blocks(blocks, with_terms, with_cones):
+        _compare(leaders.get(space, []), block, keys, in_cells)
+        # The next block is joined in the room of this one.
+        del block
     for groups in leaders.values():
         for group in groups:
             yield from group.matches()

promote_best_program: send retrieved texts straight to their case

Symptom: The job wrote and read 245 MB of shuffle for 19 MB of input.
Evidence: Retrieved texts went through three shuffles in a row: into contexts (73 MB), to their questions (50 MB) and into equal stored parts (59 MB).
Fix: Each case gets its hits while they are only keys. The texts are fetched afterwards and go once, to the part that stores the case. The number of parts follows the number of hits, and no broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1219 -> 1066 s, shuffle 2.54 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.22 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 136 -> 120 MB; at 6 GB of input CPU 5397 -> 4834 s, shuffle 15.06 -> 7.75 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.31 GB, longest task 42 -> 37 s, peak JVM execution memory of a task 201 -> 591 MB; with hot keys, at 1 GB of input CPU 1141 -> 1057 s, shuffle 2.53 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.22 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 136 -> 120 MB.

@@ -19,6 +19,8 @@ DEFAULT_LIMITS = {
     "entitiesPerSalt": 64,
     # Stored cases that one task answers.
     "casesPerTask": 20_000,
+    # Hits whose texts one task gathers into contexts: some tens of megabytes.
+    "textsPerTask": 30_000,
     # Rows of one trace, conversation or sheet that are handled together.
     "spansPerTrace": 128,
     "messagesPerPart": 10_000,

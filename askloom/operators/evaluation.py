@@ -57,11 +57,17 @@ def example_cases(examples: DataFrame, index: DataFrame, embedder: Embedder, k:
     return retrieve_context(_from_examples(examples), "example_id", index, embedder, k)
 
 
-def store_cases(cases: DataFrame, n_cases: int) -> DataFrame:
-    """Materialize so many cases in equal parts, as many for each core, so that no pass over them leaves cores idle."""
+def _n_parts(cases: DataFrame, n_cases: int) -> int:
     slots = task_slots(cases.sparkSession)
-    n_waves = max(math.ceil(n_cases / (slots * size_limit(cases, "casesPerTask"))), 1)
-    return materialize(cases.repartition(slots * n_waves, "example_id"))
+    return slots * max(math.ceil(n_cases / (slots * size_limit(cases, "casesPerTask"))), 1)
+
+
+def store_cases(cases: DataFrame, n_cases: int | None = None) -> DataFrame:
+    """Materialize so many cases in equal parts, as many for each core, so that no pass over them leaves cores idle.
+
+    Leave out ``n_cases`` if they come in such parts already.
+    """
+    return materialize(cases if n_cases is None else cases.repartition(_n_parts(cases, n_cases), "example_id"))
 
 
 def tuning_and_eval_cases(
@@ -71,7 +77,10 @@ def tuning_and_eval_cases(
     text_id = F.col("example_id").cast("string")
     held_out = _from_eval_set(eval_set).withColumns({"example_id": text_id, "held_out": F.lit(True)})
     both = _from_examples(examples).withColumn("example_id", text_id).unionByName(held_out, allowMissingColumns=True)
-    cases = store_cases(retrieve_context(both, "example_id", index, embedder, k), both.count())
+    # An example and a record can have the same id. Storing the rows fixes a number that is each one's own.
+    numbered, n_cases = materialize_measured(both.withColumn("case_no", F.monotonically_increasing_id()))
+    found = retrieve_context(numbered, "case_no", index, embedder, k, n_parts=_n_parts(numbered, n_cases))
+    cases = store_cases(found.drop("case_no"))
     return cases.where(F.col("held_out").isNull()), cases.where("held_out")
 
 

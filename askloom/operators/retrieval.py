@@ -1,5 +1,6 @@
 """Finding the chunks nearest to questions and packing them into context."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -156,6 +157,36 @@ def context_text(context: Column) -> Column:
     return F.when(F.array_size(context) > 0, F.array_join(context["page_content"], "\n"))
 
 
+def _context_by_row(
+    questions: DataFrame,
+    id_col: str,
+    queries: Queries,
+    hits: DataFrame,
+    index: DataFrame,
+    text_col: str,
+    columns: Sequence[str],
+    n_parts: int,
+) -> DataFrame:
+    """Hand each row its hits while they are mere keys. The texts then go straight to the part that holds the row."""
+    hit = F.struct("rank", F.col(CHUNK_KEY).alias("chunk_id"), "score")
+    listed = hits.groupBy("query_id").agg(F.collect_list(hit).alias("hits"))
+    failed = queries.rows.select("query_id", "embedding_error").dropna()
+    outcomes = listed.unionByName(failed, allowMissingColumns=True)
+    found = _join_by_question(questions.select(id_col, "question"), id_col, outcomes, "inner")
+    found, n_hits = materialize_measured(found.drop("question"), F.sum(F.array_size("hits")))
+    n_waves = max(math.ceil(n_hits / (n_parts * size_limit(found, "textsPerTask"))), 1)
+    row = F.first("row", ignorenulls=True).alias("row")
+    return (
+        attach_chunks(found.select(id_col, F.inline("hits")), id_col, index, n_hits, text_col, columns)
+        .unionByName(found.select(id_col, "embedding_error").dropna(), allowMissingColumns=True)
+        .unionByName(questions.select(id_col, F.struct("*").alias("row")), allowMissingColumns=True)
+        .repartition(n_parts * n_waves, id_col)
+        .groupBy(id_col)
+        .agg(row, _ranked_hits(columns).alias("context"), F.max("embedding_error").alias("retrieval_error"))
+        .select("row.*", "context", "retrieval_error")
+    )
+
+
 def retrieve_context(
     questions: DataFrame,
     id_col: str,
@@ -166,15 +197,22 @@ def retrieve_context(
     text_col: str = "page_content",
     columns: Sequence[str] = HIT_COLUMNS,
     per_question: Callable[[DataFrame], DataFrame] = lambda contexts: contexts,
+    n_parts: int | None = None,
 ) -> DataFrame:
     """Add to every row the ``context`` for its ``question``, an empty list if nothing matches.
 
     A hit holds its key and score, the index's ``columns``, and its ``text_col`` as ``page_content``. These
     are fetched for the winners alone. ``retrieval_error`` says why a question could not be embedded.
     ``per_question`` may add columns from ``question`` and ``context``. It sees a recurring question only once.
+
+    With ``n_parts`` the rows come in a multiple of so many equal parts, and ``id_col`` must be unique and never null.
+    A hit's text is then shuffled only once, but contexts are put together, and shown to ``per_question``, row by row.
     """
     queries = _question_queries(questions, embedder, k, keep_errors=True)
-    hits, n_hits = materialize_measured(_search(queries, index, [CHUNK_KEY], method))
+    hits = _search(queries, index, [CHUNK_KEY], method)
+    if n_parts:
+        return per_question(_context_by_row(questions, id_col, queries, hits, index, text_col, columns, n_parts))
+    hits, n_hits = materialize_measured(hits)
     contexts = (
         attach_chunks(hits.withColumnRenamed(CHUNK_KEY, "chunk_id"), "query_id", index, n_hits, text_col, columns)
         .unionByName(queries.rows.select("query_id", "question", "embedding_error"), allowMissingColumns=True)

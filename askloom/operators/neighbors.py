vector_search_exact: leave the index in place in large searches

Symptom: With ten times the searches and entries (0.02 to 0.23 GB), shuffle rose from 8 to 268 MB.
Evidence: All stored vectors were shuffled to find surplus copies (134 MB), and again into an order that only vectors of counts need (82 MB, read by one task).
Fix: Copies are counted by hash, and only vectors with more copies than any search wants are shuffled. The others are packed where they are read, at the price of two more scans of the index.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 492 -> 464 s, shuffle 0.27 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.21 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 101 -> 38 MB; at 6 GB of input CPU 8407 -> 5369 s, shuffle 1.63 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 1.24 GB, longest task 240 -> 148 s, peak JVM execution memory of a task 503 -> 50 MB; with hot keys, at 1 GB of input CPU 515 -> 429 s, shuffle 0.27 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.21 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 101 -> 38 MB.

@@ -19,7 +19,7 @@ from askloom.functions.vectors import vector_space
 from askloom.limits import size_limit
 from askloom.memory import release_memory
 from askloom.operators.matrices import VECTORS_AT_ONCE, best_matches, cells_read, from_binary, pack, to_binary, unpack
-from askloom.operators.skew import MAX_EARLY_LIMIT, first_per_group, running_sum
+from askloom.operators.skew import MAX_EARLY_LIMIT, KeySet, first_per_group, running_sum
 from askloom.session import materialize, materialize_measured, task_slots
 
 QUERY_COLUMNS = ("query_id", "space", "vector", "k")
@@ -129,7 +129,7 @@ def nearest_in_place(queries: Queries, entries: DataFrame, keys: Sequence[str])
     return _rank(entries.mapInArrow(scan, _match_schema(queries.rows, entries, keys)), keys, queries.max_k)
 
 
-def nearest_neighbors(queries: Queries, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+def nearest_neighbors(queries: Queries, entries: DataFrame, keys: Sequence[str], stored: bool = False) -> DataFrame:
     """``query_id``, ``rank``, the keys and ``score`` of each query's ``k`` nearest entries.
 
     The score is the cosine rounded to six decimals, and ties go to the lower key. Vectors that are
@@ -137,14 +137,38 @@ def nearest_neighbors(queries: Queries, entries: DataFrame, keys: Sequence[str])
     index, which is then scanned in place. More queries meet the index in tiles. If they have a
     ``sort_key``, neighbours in its order share a tile, and with it the work for the terms they have in common.
     Tiles read short vectors of counts first. They hold most hits, after which long ones are ruled out in bundles.
+    Other vectors need no order. If they are ``stored``, and so cheap to read again, only floods of copies are shuffled.
     """
     if queries.n_numbers <= size_limit(entries, "broadcastNumbers"):
         return nearest_in_place(replace(queries, rows=queries.rows.select(*QUERY_COLUMNS)), entries, keys)
     queries = replace(queries, rows=queries.rows.select(*QUERY_COLUMNS, *_sort_key(queries.rows)))
-    entries = _binary_entries(entries, keys)
-    return search_by_depth(
-        queries, lambda alike: nearest_in_tiles(alike, without_surplus_copies(entries, keys, alike), keys)
-    )
+    thin_out = _thin_out_floods if stored and not queries.rows.where(~_is_counts()).isEmpty() else _thin_out_all
+    return search_by_depth(queries, lambda alike: nearest_in_tiles(alike, thin_out(entries, keys, alike), keys))
+
+
+def _is_counts() -> Column:
+    vector = F.col("vector")
+    return vector.eqNullSafe(vector.try_cast("array<tinyint>").cast("array<float>"))
+
+
+def _thin_out_all(entries: DataFrame, keys: Sequence[str], queries: Queries) -> DataFrame:
+    return without_surplus_copies(_binary_entries(entries, keys), keys, queries)
+
+
+def _thin_out_floods(entries: DataFrame, keys: Sequence[str], queries: Queries) -> DataFrame:
+    """Like ``_thin_out_all``, shuffling only the vectors whose hash occurs more often than any query wants hits.
+
+    A collision only sends a vector through that shuffle needlessly.
+    """
+    entries = entries.select(*keys, "space", "vector")
+    hashed = entries.withColumn("vector_hash", F.xxhash64("space", "vector"))
+    counted = hashed.groupBy("vector_hash").count()
+    floods = KeySet.of(counted.where(F.col("count") > queries.max_k).select("vector_hash"))
+    # Dividing the entries by more hashes than can be broadcast would shuffle them twice.
+    if floods.size > size_limit(entries, "broadcastKeys"):
+        return _thin_out_all(entries, keys, queries)
+    thinned = _listed_entries(_thin_out_all(floods.keep(hashed), keys, queries), keys)
+    return floods.exclude(hashed).drop("vector_hash").unionByName(thinned)
 
 
 def _binary_entries(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -153,6 +177,17 @@ def _binary_entries(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     return entries.select(*keys, "space", "vector").mapInArrow(to_binary, entries.select(*keys, "space", *added).schema)
 
 
+def _listed_entries(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Undo ``_binary_entries``."""
+
+    def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in chain.from_iterable(map(from_binary, batches)):
+            yield rows.drop_columns("vector").append_column("vector", rows["vector"].cast(pa.list_(pa.float32())))
+
+    vector = F.lit(None).cast("array<float>").alias("vector")
+    return entries.mapInArrow(restore, entries.select(*keys, "space", vector).schema)
+
+
 def _pack_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in pa.table(batch).to_batches(VECTORS_AT_ONCE):
@@ -177,9 +212,7 @@ def _unpack_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _room_saved_by_bytes(queries: Queries) -> int:
     """How much less room packed queries take: if all vectors are counts, their copies are a byte for each number."""
-    vector = F.col("vector")
-    is_counts = vector.eqNullSafe(vector.try_cast("array<tinyint>").cast("array<float>"))
-    n_counts = queries.rows.agg(F.when(F.every(is_counts), F.sum(F.array_size(vector)))).first()[0]
+    n_counts = queries.rows.agg(F.when(F.every(_is_counts()), F.sum(F.array_size("vector")))).first()[0]
     return (COPIES_PER_VECTOR - 1) * (n_counts or 0)
 
 

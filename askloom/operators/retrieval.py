@@ -29,7 +29,7 @@ Method = str | CellIndex
 OPENING_LENGTH = 32
 
 
-def _search(queries: Queries, index: DataFrame, keys: Sequence[str], method: Method) -> DataFrame:
+def _search(queries: Queries, index: DataFrame, keys: Sequence[str], method: Method, stored: bool = False) -> DataFrame:
     if isinstance(method, CellIndex):
         return search_cells(queries, method)
     if method not in SEARCH_METHODS:
@@ -37,7 +37,7 @@ def _search(queries: Queries, index: DataFrame, keys: Sequence[str], method: Met
     entries = as_entries(index, keys)
     if method == "ivf":
         return search_cells(queries, build_cell_index(entries, keys))
-    return nearest_neighbors(queries, entries, keys)
+    return nearest_neighbors(queries, entries, keys, stored)
 
 
 def similarity_search(
@@ -72,7 +72,7 @@ def search_queries(searches: DataFrame) -> Queries:
 
 def vector_search(searches: DataFrame, index: DataFrame, method: Method = "exact") -> DataFrame:
     """``search_id``, ``rank``, key and ``score`` of each search's hits among its own model's vectors."""
-    hits = _search(search_queries(searches), index, [CHUNK_KEY], method)
+    hits = _search(search_queries(searches), index, [CHUNK_KEY], method, stored=True)
     return hits.withColumnRenamed("query_id", "search_id")
 
 
